@@ -1,0 +1,427 @@
+"""Expected rows of the batch jobs. Columns that hold derived ids or re-serialised JSON are left out."""
+
+import json
+import re
+from collections import Counter
+from datetime import datetime
+from xml.sax.saxutils import escape
+
+from tests.brute_force.run import (
+    STATUS_CODES,
+    differences,
+    drain,
+    is_invalid,
+    new_values,
+    route,
+    run,
+    values_of,
+    wants_body,
+)
+from tests.brute_force.world import (
+    Record,
+    dig,
+    first_of_each,
+    fold,
+    grouped,
+    is_braced,
+    json_object,
+    local_time,
+    number,
+    present,
+)
+
+
+def entries_of(pages):
+    return [
+        Record(
+            event_id=entry["EventId"],
+            box_id=entry.get("BoxId"),
+            party_id=entry.get("PartyId"),
+            event_datetime=entry.get("EventDateTime"),
+            event_type=entry.get("EventType"),
+            event_raw=json.dumps(entry),
+            is_processed=False,
+            page_seq=page.page_seq,
+            pos=pos,
+        )
+        for page in pages
+        for pos, entry in enumerate(page.entries)
+        if dig(entry, "EventId") is not None
+    ]
+
+
+def envelope(row):
+    return row.event_id, row.box_id, row.party_id, row.event_datetime, row.event_type
+
+
+def new_inbox_rows(world):
+    unread, known = [], {row.event_id for row in world.inbox}
+    for box in world.boxes:
+        entries = entries_of(page for page in world.pages if page.box_id == box.box_id)
+        ids = [entry.event_id for entry in entries]
+        unread += entries[ids.index(box.last_event_id) + 1 :] if box.last_event_id in ids else entries
+    unread.sort(key=lambda row: (row.page_seq, row.pos))
+    return [row for row in first_of_each(unread, lambda row: row.event_id) if row.event_id not in known]
+
+
+def expect_ingest_events(world):
+    return [(*envelope(row), False, row.page_seq, row.pos) for row in new_inbox_rows(world)]
+
+
+def expect_advance_mailbox_offsets(world):
+    for box in world.boxes:
+        offset, page_seq = box.last_event_id, None
+        for page in world.pages:
+            if page.box_id == box.box_id and dig(page.content, "LastEventId") is not None:
+                offset, page_seq = page.content["LastEventId"], page.page_seq
+        yield box.box_id, box.last_event_id, offset, page_seq, offset != box.last_event_id
+
+
+def expect_compact_inbox(world):
+    copies = Counter(row.event_id for row in world.inbox)
+    newest = max(present(event.time for event in world.events), default=None)
+    for event in world.events:
+        day = event.time and event.time.date()
+        tier = "archive" if event.is_processed and day and (newest.date() - day).days > 70 else "live"
+        yield event.event_id, event.page_seq, event.pos, event.is_processed, copies[event.event_id], day, tier
+
+
+def expect_process_events(world):
+    return [(r.event.event_id, r.outcome, r.doc_id, r.processed) for r in run(world)]
+
+
+def applied_by_order(results):
+    return grouped((result for result in results if result.outcome in STATUS_CODES), lambda result: result.doc_id)
+
+
+def with_outcome(results, *outcomes):
+    return [result for result in results if result.outcome in outcomes]
+
+
+def expect_ingest_and_process(world):
+    world.inbox += new_inbox_rows(world)
+    applied = applied_by_order(run(world))
+    for order in world.purchase_orders:
+        outcomes = [result.outcome for result in applied[order.order_id]]
+        volumes = [line.volume for line in world.lines_of[order.order_id]]
+        sums = present(line.net_sum for line in world.lines_of[order.order_id])
+        activity = outcomes[-1] if outcomes else None, len(outcomes), outcomes.count("DESPATCHED")
+        yield order.order_id, order.status_code, *activity, sum(volumes) if volumes else None, sum(sums) if sums else None
+
+
+def expect_retry_pending_events(world):
+    world.see([row for row in world.registry if row.doc_date and row.doc_date < datetime(2024, 2, 15)])
+    first = run(world)
+    world.see(world.registry)
+    second = {result.event.event_id: result for result in run(world)}
+    for result in first:
+        retry = second.get(result.event.event_id)
+        last = retry or result
+        yield result.event.event_id, result.outcome, retry and retry.outcome, last.doc_id, last.processed, 1 + bool(retry)
+
+
+def expect_drain_backlog_with_reexport(world):
+    attempts = {
+        result.event.event_id: (number if result.processed else None, result.outcome, result.doc_id)
+        for number, results in enumerate(drain(world), 1)
+        for result in results
+    }
+    return [(event_id, *last) for event_id, last in attempts.items()]
+
+
+def expect_apply_order_status(world):
+    before = {order.order_id: order.status_code for order in world.purchase_orders}
+    applied = applied_by_order(run(world))
+    for order in world.purchase_orders:
+        cause = [(None, None), *((r.event.event_id, r.outcome) for r in applied[order.order_id])][-1]
+        yield order.order_id, before[order.order_id], order.status_code, *cause
+
+
+def expect_apply_line_changes(world):
+    events = {stored.line_id: r.event.event_id for r in with_outcome(run(world), "CHANGED") for _, stored in r.lines}
+    return [(line.line_id, events.get(line.line_id), *values_of(line)) for line in world.order_lines]
+
+
+def expect_detach_registry(world):
+    hit = {row.msg_id for result in run(world) for row in result.detached}
+    return [(row.msg_id, row.doc_id, row.doc_id_original, row.msg_id in hit) for row in world.registry]
+
+
+def notes_of(world, results):
+    fixed = {"rejected": "Отвергнута поставщиком", "accepted": "Принята поставщиком"}
+    note_type, object_type = world.settings.log_note_type_id, world.settings.order_object_type_id
+    for result in with_outcome(results, "CHANGED"):
+        for line, stored in result.lines:
+            note = differences(world, line, stored)[2] if line.status == "changed" else fixed.get(line.status, stored.comment)
+            yield result.event.event_id, line.pos, note_type, stored.order_id, stored.line_id, note and note[:4000], object_type
+
+
+def expect_write_change_notes(world):
+    return notes_of(world, run(world))
+
+
+def expect_document_status_history(world):
+    fixed = {"CHANGED": "Пришли изменения от поставщика", "REJECTED": "Отвергнута", "ACCEPTED": "Принята"}
+    results = with_outcome(run(world), "STATUS_APPLIED", *STATUS_CODES)
+    latest = {(result.doc_type, result.doc_id): result for result in results}
+    for result in results:
+        text = result.description if result.outcome == "STATUS_APPLIED" else fixed.get(result.outcome)
+        if result.outcome == "DESPATCHED" and result.document.number is not None and result.document.day:
+            text = f"Создана приходная накладная N{result.document.number} дата {result.document.day:%d.%m.%Y}"
+        yield result.event.event_id, result.doc_id, result.doc_type, text, latest[result.doc_type, result.doc_id] is result
+
+
+def expect_queue_acknowledgements(world):
+    results = with_outcome(run(world), "ACCEPTED", "REJECTED", "DESPATCHED")
+    return [(r.event.event_id, r.event.box_id, r.outcome, "Ok", "Сообщение доставлено") for r in results]
+
+
+def expect_change_acknowledgements(world):
+    refusal = "Fail", "При обработке сообщения произошла ошибка", "Изменение заказов не поддерживается учетной системой"
+    for result in with_outcome(run(world), "CHANGED"):
+        yield result.event.event_id, True, result.event.box_id, result.doc_id, "Ok", "Сообщение доставлено", None
+        yield result.event.event_id, False, result.event.box_id, result.doc_id, *refusal
+
+
+def _error_messages(result):
+    event, document = result.event, result.document
+    if result.outcome == "LINE_NOT_FOUND":
+        text = "Не найдена позиция заявки c GTIN [{}]. Пока ошибка, возможно нужно делать создание новой позиции?"
+        missing = [line for line, stored in result.lines if stored is None]
+        return [(line.pos, None if line.gtin is None else text.format(line.gtin)) for line in missing]
+    if result.outcome == "ORDER_NOT_FOUND":
+        if document is None or None in (document.origin_number, document.origin_date):
+            return [(None, None)]
+        return [(None, f"{event.document_type} Не найден документ N{document.origin_number} от {document.origin_date}")]
+    text, value = {
+        "UNKNOWN_EVENT_TYPE": ('Неизвестный тип сообщения "{}"', event.event_type),
+        "UNSUPPORTED_FORMAT": ('Формат сообщения "{}" не поддерживается', event.format),
+        "UNKNOWN_DOC_TYPE": ('Неизвестный тип документа "{}"', event.document_type),
+        "UNKNOWN_RESPONSE_STATUS": ('Неизвестное событие "{}"', document and document.raw_status),
+    }.get(result.outcome, ("{}", result.outcome))
+    return [(None, text.format("<null>" if value is None else value))]
+
+
+def expect_write_error_log(world):
+    failed = [result for result in run(world) if not result.processed]
+    return [(r.event.event_id, pos, r.outcome, 50001, message) for r in failed for pos, message in _error_messages(r)]
+
+
+def expect_mark_processed(world):
+    results = run(world)
+    processed = {result.event.event_id for result in results if result.processed}
+    fetched = {result.event.event_id for result in results if result.xml is not None}
+    return {
+        (row.page_seq, row.pos, row.event_id, row.event_id in processed or row.is_processed, row.event_id in fetched)
+        for row in world.inbox
+    }
+
+
+def expect_create_goods_receipts(world):
+    results = with_outcome(run(world), "DESPATCHED")
+    return [(r.event.event_id, r.doc_id, r.document.number, local_time(r.document.date), r.event.box_id) for r in results]
+
+
+def expect_message_audit_log(world):
+    found = "ACCEPTED", "REJECTED", "CHANGED", "UNKNOWN_RESPONSE_STATUS", "LINE_NOT_FOUND", "INVALID_LINE"
+    results = with_outcome(run(world), *found)
+    return [(r.event.event_id, r.event.message_id, r.doc_id, "Получено подтверждение заказа", r.xml) for r in results]
+
+
+def expect_match_outbox_events(world):
+    sent = grouped(world.registry, lambda row: (row.message_id, row.circulation_id))
+    for event in world.pending:
+        if event.type == "newoutboxmessage":
+            ids = dig(event.outbox_meta, "MessageId"), dig(event.outbox_meta, "DocumentCirculationId")
+            rows = [row for row in sent[ids] if None not in (*ids, row.doc_id, row.doc_type)]
+            row = max(rows, key=lambda row: (row.doc_id, row.msg_id), default=None)
+            match = (row.doc_id, row.doc_type, "Отправка исходящего сообщения", None) if row else (None, None, None, 50001)
+            yield event.event_id, event.time, *match
+
+
+def expect_revise_orders(world):
+    for result in with_outcome(run(world), "CHANGED"):
+        if order := world.orders.get(result.doc_id):
+            matched = [row for row in world.fitting_rows(result.document) if any(row is hit for hit in result.detached)]
+            old = None if order.name is None else f"{order.name}_20240501000000"
+            new = max(matched, key=lambda row: row.msg_id).doc_name
+            same = 10, order.order_date, order.partner_id
+            yield order.order_id, "OLD", old, *same, "Пришли изменения от поставщика. СОздана новая заявка"
+            yield order.order_id, "NEW", new, *same, old and f"Создана на основе заявки N {old}"
+
+
+def expect_revise_order_lines(world):
+    for result in with_outcome(run(world), "CHANGED"):
+        for line, stored in result.lines:
+            state = 2 if line.status == "rejected" else 0
+            yield stored.order_id, line.pos, stored.line_id, stored.product_id, state, *new_values(world, line, stored)
+
+
+def expect_reexport_queue(world):
+    messages = Counter(order_id for row in world.order_rows for order_id in {row.doc_id, row.doc_id_original})
+    changed = {result.doc_id for result in with_outcome(run(world), "CHANGED")}
+    attached = {row.doc_id for row in world.order_rows}
+    for order_id, order in world.orders.items():
+        if order_id not in attached:
+            reason = "CHANGED_NOW" if order_id in changed else "DETACHED_BEFORE" if messages[order_id] else "NEVER_SENT"
+            yield order_id, reason, messages[order_id], world.mailbox_of(order)[0]
+
+
+def expect_resolve_partner_mailboxes(world):
+    return [(order.order_id, order.partner_id, *world.mailbox_of(order)) for order in world.purchase_orders]
+
+
+def expect_validate_payloads(world):
+    records = [("event_pages", str(page.page_seq), page.payload) for page in world.event_pages]
+    records += [("bodies", body.message_id, body.payload) for body in world.bodies]
+    for (source, record_id, payload), copies in Counter(records).items():
+        verdict = "NON_OBJECT" if not is_braced(payload) else "MALFORMED" if json_object(payload) is None else "VALID"
+        yield source, record_id, verdict, copies
+
+
+def _elements(key, value):
+    if not re.fullmatch(r"[^\W\d][\w.:-]*", key):
+        raise ValueError(key)
+    if isinstance(value, list):
+        return "".join(_elements(key, item) for item in value)
+    if isinstance(value, tuple):
+        return f"<{key}>{''.join(_elements(*member) for member in value)}</{key}>"
+    return "" if value is None else f"<{key}>{escape(str(value).lower() if isinstance(value, bool) else value)}</{key}>"
+
+
+def as_xml(payload):
+    members = json_object(payload, object_pairs_hook=tuple, parse_int=str, parse_float=str) if is_braced(payload) else ()
+    try:
+        return None if members is None else _elements("root", members)
+    except ValueError:
+        return None
+
+
+def expect_convert_json_to_xml(world):
+    return [(page.page_seq, as_xml(page.payload)) for page in world.pages]
+
+
+def expect_route_inbox_events(world):
+    return [(e.event_id, e.time, e.message_id, e.circulation_id, e.format, e.document_type, route(e)) for e in world.pending]
+
+
+def expect_decode_message_bodies(world):
+    for event in filter(wants_body, world.pending):
+        body = world.body.get((event.box_id, event.message_id), Record(state="MISSING", text=None))
+        yield event.event_id, event.message_id, body.state, body.text
+
+
+def expect_order_response_headers(world):
+    return [(r.message_id, *r.envelope, r.number, r.date, r.raw_status, r.origin_number, r.origin_date) for r in world.responses]
+
+
+def expect_despatch_advice_headers(world):
+    for a in world.advices:
+        yield a.message_id, *a.envelope, a.number, local_time(a.date), a.raw_status, a.origin_number, a.origin_date
+
+
+def expect_order_response_lines(world):
+    texts = "gtin internalBuyerCode internalSupplierCode serialNumber orderLineNumber typeOfUnit description comment"
+    amounts = "netPrice netPriceWithVAT netAmount exciseDuty vATRate vATAmount amount"
+    for response in world.responses:
+        for line in response.lines:
+            node = line.node
+            ordered, confirmed, pack = node["orderedQuantity"], node["confirmedQuantity"], node["onePlaceQuantity"]
+            yield (
+                *(response.message_id, line.pos, node.attribute("status")),
+                *(node[name].text for name in texts.split()),
+                *(line.ordered, ordered.attribute("unitOfMeasure"), line.confirmed, confirmed.attribute("unitOfMeasure")),
+                *(pack.text, pack.attribute("unitOfMeasure"), node["expireDate"].text, node["manufactoringDate"].text),
+                *(number(node[name].text) for name in amounts.split()),
+            )
+
+
+def expect_status_report_items(world):
+    for body in world.body.values():
+        for place, item in enumerate(body.status_items):
+            row = world.sent_row(item[2])
+            yield body.message_id, *item, place == 0, row and row.doc_id, row and row.doc_type
+
+
+def expect_match_documents_to_orders(world):
+    for document in world.responses + world.advices:
+        results = {
+            "MATCHED": world.order_of(document) is not None,
+            "NO_REFERENCE": document.origin_number is None or document.origin_day is None,
+            "DETACHED": world.fitting_rows(document),
+            "WRONG_DATE": world.namesakes(document),
+            "UNKNOWN_NUMBER": True,
+        }
+        yield document.message_id, document.kind, world.order_of(document), next(filter(results.get, results))
+
+
+def expect_supplier_line_changes(world):
+    for response, order_id in world.changes:
+        for line in response.lines:
+            stored = world.order_line(order_id, line.gtin)
+            if line.status == "changed" and stored and stored.product_id in world.product_ids and world.rate_of(stored):
+                volume, price, _, vat, _ = new_values(world, line, stored)
+                place = response.message_id, line.pos, order_id, stored.line_id
+                yield *place, stored.volume, volume, stored.price, price, vat, *differences(world, line, stored)
+
+
+def expect_gate_changed_responses(world):
+    for response, order_id in world.changes:
+        pairs = [(line, world.order_line(order_id, line.gtin)) for line in response.lines]
+        unmatched = sum(stored is None for _, stored in pairs)
+        invalid = sum(is_invalid(world, line, stored) for line, stored in pairs if stored)
+        verdict = "LINE_NOT_FOUND" if unmatched else "INVALID_LINE" if invalid else "PASS"
+        yield response.message_id, order_id, len(pairs), unmatched, invalid, verdict
+
+
+def expect_line_coverage_by_gtin(world):
+    for response, order_id in world.changes:
+        left = {stored.line_id: stored for stored in world.lines_of[order_id]}
+        for line in response.lines:
+            line_id = (stored := world.order_line(order_id, line.gtin)) and stored.line_id
+            left.pop(line_id, None)
+            yield response.message_id, line.pos, line_id, order_id, line.gtin, "MATCHED" if stored else "ADDED"
+        for stored in left.values():
+            yield response.message_id, None, stored.line_id, order_id, stored.identifier_code, "OMITTED"
+
+
+def expect_line_coverage_by_buyer_code(world):
+    for response, order_id in world.changes:
+        left = {stored.line_id for stored in world.lines_of[order_id]}
+        for line in response.lines:
+            code = fold(line.node["internalBuyerCode"].text)
+            matches = {stored.line_id for stored in world.lines_of[order_id] if fold(stored.product_id) == code}
+            left -= matches
+            for line_id in matches or [None]:
+                yield response.message_id, line.pos, line_id, order_id, "MATCHED" if matches else "ADDED"
+        for line_id in left:
+            yield response.message_id, None, line_id, order_id, "OMITTED"
+
+
+def _unmatched(world):
+    lines = ((response.message_id, line, order_id) for response, order_id in world.changes for line in response.lines)
+    return [(message_id, line, order_id) for message_id, line, order_id in lines if not world.order_line(order_id, line.gtin)]
+
+
+def expect_match_by_catalog(world):
+    catalogs = grouped(world.partner_items, lambda item: item.partner_id)
+    for message_id, line, order_id in _unmatched(world):
+        catalog = catalogs[world.orders[order_id].partner_id] if order_id in world.orders else []
+        products = set(present(item.product_id for item in catalog if fold(line.gtin) in world.gtins_of(item)))
+        product_id = min(products, default=None)
+        line_id = next((stored.line_id for stored in world.lines_of[order_id] if stored.product_id == product_id), None)
+        yield message_id, line.pos, order_id, line.gtin, len(products), product_id, line_id
+
+
+def _words(text):
+    return set("".join(c if c.isalpha() or c.isdecimal() else " " for c in (text or "").lower()).split())
+
+
+def expect_suggest_lines_by_description(world):
+    for message_id, line, order_id in _unmatched(world):
+        asked, best = _words(line.node["description"].text), (None, None)
+        for stored in world.lines_of[order_id]:
+            similarity = len(asked & _words(stored.item_name)) / (len(asked | _words(stored.item_name)) or 1)
+            if similarity >= 0.5 and similarity > (best[1] or 0):
+                best = stored.line_id, similarity
+        yield message_id, line.pos, order_id, *best
