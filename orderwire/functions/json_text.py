@@ -2,6 +2,7 @@
 
 from orderwire.functions.codes import quote
 
+_WHITE_SPACE = r"' \t\r\n'"
 _STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -12,26 +13,24 @@ def json_value(text: str, path: str) -> str:
 
 def is_braced(text: str) -> str:
     """Whether ``text``, white space around it aside, starts and ends like an object. Never null."""
-    trimmed = rf"btrim({text}, ' \t\r\n')"
+    trimmed = f"btrim({text}, {_WHITE_SPACE})"
     return f"((startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')) IS TRUE)"
 
 
-def _is_one_value(text: str) -> str:
-    # Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
-    # item of an array: only if it is exactly one value does our seal come back as the second item. The seal
-    # is the text's own hash, which the text cannot contain.
+def is_json(text: str) -> str:
+    """Whether the whole of ``text`` is one standard JSON value. Never null.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first item of
+    an array: only if it is exactly one value does our seal come back as the second item. The seal is the text's
+    own hash, which the text will not contain.
+    """
     seal = f"CAST(xxhash64({text}) AS STRING)"
     sealed = f"""concat('[', {text}, ',{{"__seal":"', {seal}, '"}}]')"""
     return f"(get(from_json({sealed}, 'ARRAY<STRUCT<__seal: STRING>>', {_STANDARD_ONLY}), 1).__seal <=> {seal})"
 
 
-def is_json_object(text: str) -> str:
-    """Whether the whole of ``text`` is one standard JSON object. Never null."""
-    return f"({is_braced(text)} AND {_is_one_value(text)})"
-
-
 def json_verdict(text: str) -> str:
     """VALID for one standard JSON object, MALFORMED for other text in braces, else NON_OBJECT."""
-    return f"""CASE WHEN NOT {is_braced(text)} THEN 'NON_OBJECT'
-                    WHEN {_is_one_value(text)} THEN 'VALID'
-                    ELSE 'MALFORMED' END"""
+    return f"""CASE WHEN startswith(trim(LEADING {_WHITE_SPACE} FROM {text}), '{{') AND {is_json(text)} THEN 'VALID'
+                    WHEN {is_braced(text)} THEN 'MALFORMED'
+                    ELSE 'NON_OBJECT' END"""

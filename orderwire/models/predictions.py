@@ -32,8 +32,8 @@ def _train_and_score(
 
     with warehouse.transaction(f"train {name}") as transaction:
         transaction.marks[name] = transaction.new_folder(name)
-        order_model.train(described.where(is_example), family, f"{warehouse.output_dir}/{transaction.marks[name]}")
-    return order_model.score(new_orders, f"{warehouse.output_dir}/{warehouse.marks[name]}")
+        order_model.train(described.where(is_example), family, warehouse.path(transaction.marks[name]))
+    return order_model.score(new_orders, warehouse.path(warehouse.marks[name]))
 
 
 def predict_order_change(

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from orderwire.functions.json_text import is_json_object, json_value
+from orderwire.functions.json_text import is_json, json_value
 from orderwire.functions.xml_tree import ROOT_NAME, read_xml
 from orderwire.operators.inbox import HAS_BODY
 from orderwire.operators.keyed import lookup
 
 BODY_KEY = ["box_id", "message_id"]
 
-# Stricter than Spark's decoder, which skips foreign characters and does without padding.
-_IS_BASE64 = r"octet_length(_encoded) % 4 = 0 AND _encoded RLIKE r'^[A-Za-z0-9+/]*+={0,2}\z'"
+# Spark's decoder lets spaces and missing padding pass; both show in the length. A pattern would be far slower.
+_IS_PLAIN_BASE64 = """octet_length(_encoded) = (octet_length(_decoded) + 2) DIV 3 * 4
+                      AND endswith(_encoded, repeat('=', pmod(-octet_length(_decoded), 3)))"""
 
 
 def requested_bodies(bodies: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
@@ -36,12 +37,13 @@ def decode_bodies(bodies: DataFrame, shape: dict | None = None) -> DataFrame:
     return (
         bodies.selectExpr(
             "*",
-            f"IF({is_json_object('payload')}, {encoded}, NULL) AS _encoded",
-            f"IF({_IS_BASE64}, unbase64(_encoded), NULL) AS _bytes",
+            f"IF({is_json('payload')}, {encoded}, NULL) AS _encoded",
+            "try_to_binary(_encoded, 'base64') AS _decoded",
+            f"IF({_IS_PLAIN_BASE64}, _decoded, NULL) AS _bytes",
             "IF(substring(_bytes, 1, 3) = X'EFBBBF', substring(_bytes, 4), _bytes) AS _unmarked",
             "try_validate_utf8(CAST(_unmarked AS STRING)) AS _text",
         )
-        .selectExpr("* EXCEPT (_encoded, _bytes, _unmarked)", f"{state} AS _failure")
+        .selectExpr("* EXCEPT (_encoded, _decoded, _bytes, _unmarked)", f"{state} AS _failure")
         .withColumn("doc", read_xml("_text", shape or {"root_name": ROOT_NAME}))
         .selectExpr(
             "* EXCEPT (_text, _failure)",

@@ -12,7 +12,7 @@ from orderwire.functions.numbers import read_number
 from orderwire.functions.times import read_date, read_local_time
 from orderwire.functions.xml_tree import Each, First
 from orderwire.operators.bodies import decode_bodies
-from orderwire.operators.keyed import parse_once
+from orderwire.operators.scans import parse_once
 
 # Where the fields are in the provider's XML formats.
 MESSAGE_ROOT = "eDIMessage"

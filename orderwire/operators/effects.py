@@ -57,9 +57,9 @@ def line_changes(staged: DataFrame) -> DataFrame:
     return last_per_key(reconciled, ["line_id"], "seq, line_pos").drop("seq", "line_pos")
 
 
-def apply_line_changes(order_lines: DataFrame, staged: DataFrame) -> DataFrame:
-    """The next order lines, with ``old_<value>`` columns and the ``event_id`` that mentioned each, if any."""
-    return order_lines.join(line_changes(staged), "line_id", "left").selectExpr(
+def apply_line_changes(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The order lines after ``line_changes``, with ``old_<value>`` columns and the ``event_id`` that mentioned each."""
+    return order_lines.join(changes, "line_id", "left").selectExpr(
         *(column for column in order_lines.columns if column not in LINE_VALUES),
         "event_id",
         *(f"{column} AS old_{column}" for column in LINE_VALUES),
@@ -229,13 +229,24 @@ def _with_documents(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -> DataFrame:
-    """The next inbox: all copies of a successful event are flagged, and keep its document even if it failed."""
+    """The next inbox: all copies of a successful event are flagged, and keep its document even if it failed.
+
+    ``marked`` tells the rows that differ. Rows that are flagged and hold their document cannot change, so they
+    go round the join and the XML of earlier runs is never shuffled.
+    """
+    is_done = "(is_processed AND document_xml IS NOT NULL) IS TRUE"
     attempts = _with_documents(outcomes, messages).selectExpr("event_id", "processed", "document_xml AS fetched")
-    return inbox.join(attempts, "event_id", "left").selectExpr(
-        "* EXCEPT (is_processed, document_xml, processed, fetched)",
-        "IF(processed, true, is_processed) AS is_processed",
-        "coalesce(fetched, document_xml) AS document_xml",
+    marked = (
+        inbox.where(f"NOT {is_done}")
+        .join(attempts, "event_id", "left")
+        .selectExpr(
+            "* EXCEPT (is_processed, document_xml, processed, fetched)",
+            "IF(processed, true, is_processed) AS is_processed",
+            "coalesce(document_xml, fetched) AS document_xml",
+            "processed OR (document_xml IS NULL AND fetched IS NOT NULL) AS marked",
+        )
     )
+    return marked.unionByName(inbox.where(is_done).selectExpr("*", "false AS marked"))
 
 
 def message_log(outcomes: DataFrame, messages: DataFrame) -> DataFrame:

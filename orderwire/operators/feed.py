@@ -36,16 +36,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_entries(parsed_pages: DataFrame) -> DataFrame:
-    """One row per entry that has an id: page_box_id, page_seq, pos, event_raw, event_id."""
-    # The outer form keeps the optimizer from parsing each page a second time just to skip the empty ones.
-    return (
-        parsed_pages.selectExpr("box_id AS page_box_id", "page_seq", "posexplode_outer(entries) AS (pos, event_raw)")
-        .selectExpr("*", f"{json_value('event_raw', 'EventId')} AS event_id")
-        .where("event_id IS NOT NULL")
+def explode_pages(parsed_pages: DataFrame) -> DataFrame:
+    """One row per entry with its page's columns, pos, event_raw and event_id. A page without entries keeps one row."""
+    return parsed_pages.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, event_raw)").selectExpr(
+        "*", f"{json_value('event_raw', 'EventId')} AS event_id"
     )
 
 
+def explode_events(parsed_pages: DataFrame) -> DataFrame:
+    """The rows of ``explode_pages`` that have an event id. ``box_id`` is still that of the mailbox asked."""
+    return explode_pages(parsed_pages).where("event_id IS NOT NULL")
+
+
 def as_inbox_rows(entries: DataFrame) -> DataFrame:
     """Entries as pending inbox rows, with the envelope fields read from their JSON."""
     envelope = [f"{json_value('event_raw', key)} AS {column}" for column, key in ENTRY_FIELDS.items()]
@@ -57,14 +59,14 @@ def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Event ids are opaque, so the offset is first turned into a position in the feed.
     """
-    offsets = boxes.selectExpr("box_id AS page_box_id", "last_event_id AS event_id")
+    offsets = boxes.selectExpr("box_id", "last_event_id AS event_id")
     positions = aggregate(
-        entries.join(offsets, ["page_box_id", "event_id"], "left_semi"),
-        ["page_box_id"],
+        entries.join(offsets, ["box_id", "event_id"], "left_semi"),
+        ["box_id"],
         "min(struct(page_seq, pos)) AS read_up_to",
     )
     return (
-        lookup(entries, positions, ["page_box_id"])
+        lookup(entries, positions, ["box_id"])
         .where("read_up_to IS NULL OR struct(page_seq, pos) > read_up_to")
         .drop("read_up_to")
     )

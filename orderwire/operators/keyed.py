@@ -1,6 +1,7 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,24 +65,10 @@ def lookup_nulls_equal(rows: DataFrame, index: DataFrame, keys: Sequence[str], h
     return rows.join(packed, F.expr(f"struct({names}) = _key"), how).drop("_key")
 
 
-def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, which have one row per key, plus the ``rows`` whose key they do not have."""
-    return lookup_nulls_equal(rows, changes, keys, "left_anti").unionByName(changes)
-
-
-def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a costly row-by-row ``parse`` to raw rows, keeping one result for rows that are copies by ``keys``.
-
-    Large inputs are parsed where they are read, so that only the narrow results are shuffled. An input with
-    fewer splits than the cluster has cores loses its copies first, as that shuffle also spreads the parsing.
-    """
-    if _fills_cluster(rows):
-        return parse(rows).dropDuplicates(list(keys))
-    return parse(rows.dropDuplicates(list(keys)))
-
-
-def _fills_cluster(rows: DataFrame) -> bool:
-    spark = rows.sparkSession
-    scanned_bytes = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return scanned_bytes >= split_bytes * spark.sparkContext.defaultParallelism
+def overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``rows`` with each of ``changes`` laid over them in turn: for every key, the rows of the last layer that has it."""
+    layers = [rows, *changes]
+    visible = [layers[-1]]
+    for depth, layer in enumerate(layers[:-1], start=1):
+        visible.append(lookup_nulls_equal(layer, reduce(DataFrame.union, layers[depth:]), keys, "left_anti"))
+    return reduce(DataFrame.unionByName, visible)

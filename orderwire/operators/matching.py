@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from orderwire.functions.codes import fold, is_code, quote
 from orderwire.functions.times import read_date
 from orderwire.operators import documents
-from orderwire.operators.keyed import aggregate, first_per_key, last_per_key, lookup
+from orderwire.operators.keyed import aggregate, first_per_key, last_per_key, lookup, with_keys_in
 from orderwire.vocabulary import ORDER_DOC_TYPE
 
 IS_ORDER_ROW = is_code("doc_type", ORDER_DOC_TYPE)
@@ -47,6 +47,21 @@ def held_order_index(registry: DataFrame, starting_registry: DataFrame) -> DataF
     )
 
 
+def rows_named_by(headers: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry rows whose document number is the origin_number of one of ``headers``."""
+    return _rows_with_code(registry, "doc_name", headers, "origin_number")
+
+
+def rows_reported_on(items: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry rows whose msg_id is the sent_msg_id of one of ``items``."""
+    return _rows_with_code(registry, "msg_id", items, "sent_msg_id")
+
+
+def _rows_with_code(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
+    codes = other.selectExpr(f"{fold(other_column)} AS _code")
+    return with_keys_in(rows.selectExpr("*", f"{fold(column)} AS _code"), codes, ["_code"]).drop("_code")
+
+
 def match_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the ``order_id`` that origin_number and origin_date have in an ``order_index``; null for a miss."""
     return lookup(headers.selectExpr("*", *REFERRED_AS), orders, ORDER_KEY).drop(*ORDER_KEY)

@@ -11,10 +11,11 @@ from orderwire.functions.codes import fold, folded, is_code, one_of, quote
 from orderwire.functions.times import read_local_time
 from orderwire.operators import documents
 from orderwire.operators.bodies import BODY_KEY, decode_bodies, requested_bodies
-from orderwire.operators.keyed import aggregate, lookup, parse_once
+from orderwire.operators.keyed import aggregate, lookup
 from orderwire.operators.matching import IS_ORDER_ROW, match_orders, match_status_reports
 from orderwire.operators.reconcile import RESPONSE_FIELDS, gate_messages
 from orderwire.operators.running import running
+from orderwire.operators.scans import parse_once
 from orderwire.vocabulary import APPLIED, DOCUMENT_TYPES, ORDER_DOC_TYPE, PROCESSED
 
 MESSAGE_KEY = [*BODY_KEY, "route"]
@@ -95,51 +96,49 @@ def classify_messages(messages: DataFrame, compared_lines: DataFrame) -> DataFra
     )
 
 
-def judge_alone(events: DataFrame, classified_messages: DataFrame, order: str = BY_EVENT_TIME) -> DataFrame:
-    """Routed events with their message's columns, the outcome each would have alone, and ``seq`` in ``order``."""
-    placed = events.selectExpr("*", f"{order} AS seq")
-    with_document = lookup(placed.where(_IS_DOCUMENT), classified_messages, MESSAGE_KEY).selectExpr(
-        "* EXCEPT (outcome)", "coalesce(outcome, 'BAD_BODY') AS outcome"
-    )
-    by_envelope = placed.where(f"NOT {_IS_DOCUMENT}").selectExpr("*", "route AS outcome")
-    return with_document.unionByName(by_envelope, allowMissingColumns=True)
-
-
-def _settle(judged: DataFrame, for_orders: DataFrame) -> DataFrame:
-    """Final outcomes, given the events that have an order and whether each finds it ``detached``."""
-    events = for_orders.unionByName(judged.where("order_id IS NULL"), allowMissingColumns=True)
-    return events.selectExpr(
-        "* EXCEPT (outcome, doc_id, order_id, detached)",
-        "IF(detached, IF(route = 'STSMSG', 'STATUS_IGNORED', 'ORDER_NOT_FOUND'), outcome) AS outcome",
-        "IF(detached, NULL, doc_id) AS doc_id",
-        "IF(detached, NULL, order_id) AS order_id",
-        f"(detached AND {one_of('outcome', APPLIED)}) IS TRUE AS awaits_reexport",
-    ).selectExpr("*", f"{one_of('outcome', PROCESSED)} AS processed")
-
-
-def sequence_events(judged: DataFrame, run_id: int) -> DataFrame:
-    """The outcomes of one run: after an order's first valid change, later events no longer find it."""
-    judged = judged.selectExpr("*", f"{run_id:d}L AS run_id")
-    changes = judged.where("route = 'ORDRSP' AND order_id IS NOT NULL AND outcome = 'CHANGED'")
+def judge_alone(events: DataFrame, classified_messages: DataFrame) -> DataFrame:
+    """The events that are routed to a document, with their message's columns and the outcome each would have alone."""
+    return lookup(events.where(_IS_DOCUMENT), classified_messages, MESSAGE_KEY)
+
+
+def sequence_events(judged: DataFrame) -> DataFrame:
+    """Add ``detached``: whether the event comes, by ``seq``, after the first valid change to its order."""
+    changes = judged.where("outcome = 'CHANGED' AND route = 'ORDRSP'")
     first_changes = aggregate(changes, ["order_id"], "min(seq) AS changed_at")
-    for_orders = lookup(judged.where("order_id IS NOT NULL"), first_changes, ["order_id"])
-    return _settle(judged, for_orders.selectExpr("* EXCEPT (changed_at)", "seq > changed_at AS detached"))
+    return lookup(judged, first_changes, ["order_id"]).selectExpr("* EXCEPT (changed_at)", "seq > changed_at AS detached")
 
 
-def sequence_with_reexports(judged: DataFrame, first_run_id: int, runs: int | None = None) -> DataFrame:
-    """The outcomes of successive runs, with changed orders sent again in between; all of them unless ``runs``.
+def sequence_with_reexports(judged: DataFrame, runs: int | None = None) -> DataFrame:
+    """``sequence_events`` for successive runs with changed orders sent again in between; all of them unless ``runs``.
 
     Each run gets one change further in every order, so an answer's ``run_id`` follows from the number of valid
     changes before it and no run has to be played through. Reports never wait: all are settled by the first run.
     """
-    counted = running(
-        judged.where("order_id IS NOT NULL"), ["order_id"], ["seq"], changes=("sum", "IF(outcome = 'CHANGED', 1L, 0L)")
-    )
     waits = f"IF({one_of('outcome', APPLIED)}, coalesce(changes, 0), 0)"
     out_of_reach = "false" if runs is None else f"{waits} >= {runs:d}"
-    for_orders = counted.selectExpr(
-        "* EXCEPT (changes)",
+    return running(judged, ["order_id"], ["seq"], changes=("sum", "IF(outcome = 'CHANGED', 1L, 0L)")).selectExpr(
+        "* EXCEPT (changes, run_id)",
         f"(route = 'STSMSG' AND changes > 0) OR {out_of_reach} AS detached",
-        f"{first_run_id:d}L + IF({out_of_reach}, 0, {waits}) AS run_id",
+        f"run_id + IF({out_of_reach}, 0, {waits}) AS run_id",
+    )
+
+
+def settle(events: DataFrame, sequenced: DataFrame) -> DataFrame:
+    """One row per event with its final ``outcome`` and ``processed``.
+
+    ``awaits_reexport`` marks the events that failed only because an earlier one had detached their order.
+    """
+    outcome = f"""CASE WHEN NOT {_IS_DOCUMENT} THEN route
+                       WHEN detached THEN IF(route = 'STSMSG', 'STATUS_IGNORED', 'ORDER_NOT_FOUND')
+                       ELSE coalesce(outcome, 'BAD_BODY') END"""
+    return (
+        sequenced.unionByName(events.where(f"NOT {_IS_DOCUMENT}"), allowMissingColumns=True)
+        .selectExpr(
+            "* EXCEPT (outcome, doc_id, order_id, detached)",
+            f"{outcome} AS outcome",
+            "IF(detached, NULL, doc_id) AS doc_id",
+            "IF(detached, NULL, order_id) AS order_id",
+            f"(detached AND {one_of('outcome', APPLIED)}) IS TRUE AS awaits_reexport",
+        )
+        .selectExpr("*", f"{one_of('outcome', PROCESSED)} AS processed")
     )
-    return _settle(judged.selectExpr("*", f"{first_run_id:d}L AS run_id"), for_orders)

@@ -25,5 +25,5 @@ def json_to_xml(rows: DataFrame, column: str = "payload") -> DataFrame:
     Text that is not in braces gives an empty root. Text that is, but cannot be converted, gives null.
     """
     return rows.withColumn("_converted", object_as_xml(column)).selectExpr(
-        "* EXCEPT (_converted)", f"IF({is_braced(column)}, _converted, '<root></root>') AS xml"
+        "* EXCEPT (_converted)", f"coalesce(_converted, IF({is_braced(column)}, NULL, '<root></root>')) AS xml"
     )

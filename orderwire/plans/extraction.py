@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwire.functions.codes import quote
 from orderwire.operators import documents, inbox, matching, payloads
 from orderwire.operators.bodies import BODY_KEY, decode_bodies, requested_bodies
-from orderwire.operators.keyed import aggregate, lookup, parse_once
+from orderwire.operators.keyed import aggregate, lookup
+from orderwire.operators.scans import files_with, parse_once
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -69,7 +70,8 @@ def decode_message_bodies(
     with scratch_scope(), warehouse.transaction("decode_message_bodies") as transaction:
         routed = inbox.route_pending(warehouse.read("inbox"), message_format)
         events = materialize(routed.where(inbox.HAS_BODY).selectExpr("event_id", *BODY_KEY, "route"))
-        decoded = materialize(parse_once(requested_bodies(warehouse.read("bodies"), events), BODY_KEY, decode))
+        bodies = files_with(warehouse.given("bodies"), lambda scan: requested_bodies(scan, events))
+        decoded = materialize(parse_once(requested_bodies(bodies, events), BODY_KEY, decode))
         refused = payloads.quarantine_rows(decoded.where("state != 'OK'"), "bodies", "message_id", "state")
         transaction.replace("decoded_documents", lookup(events, decoded, BODY_KEY).fillna({"state": "MISSING"}))
         transaction.replace("body_quarantine", refused)

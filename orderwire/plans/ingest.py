@@ -7,6 +7,7 @@ from orderwire.operators import feed
 from orderwire.operators.inbox import FEED_ORDER
 from orderwire.operators.keyed import aggregate, first_per_key, overall
 from orderwire.operators.payloads import quarantine_rows
+from orderwire.operators.scans import files_with
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 
@@ -29,10 +30,14 @@ def ingest(warehouse: Warehouse) -> DataFrame:
     boxes = warehouse.read("boxes").join(
         warehouse.read("feed_positions").withColumnRenamed("page_seq", "last_page_seq"), "box_id", "left"
     )
-    unread = warehouse.read("event_pages").join(boxes.selectExpr("box_id", "last_page_seq"), "box_id")
-    pages = materialize(feed.parse_pages(unread.where("last_page_seq IS NULL OR page_seq > last_page_seq")))
+
+    def unread(pages: DataFrame) -> DataFrame:
+        listed = pages.join(boxes.selectExpr("box_id", "last_page_seq"), "box_id")
+        return listed.where("last_page_seq IS NULL OR page_seq > last_page_seq")
+
+    pages = materialize(feed.parse_pages(unread(files_with(warehouse.given("event_pages"), unread))))
     known = warehouse.read("inbox").select("event_id").union(warehouse.read("inbox_archive").select("event_id"))
-    events = feed.new_events(feed.explode_entries(pages), boxes.where("last_page_seq IS NULL"), known)
+    events = feed.new_events(feed.explode_events(pages), boxes.where("last_page_seq IS NULL"), known)
     with warehouse.transaction("ingest_events") as transaction:
         transaction.append("inbox", events)
         record_pages(transaction, pages)

@@ -137,9 +137,8 @@ class _RunsWithReexports(Run):
         self.require_unstarted()
         self._runs = runs
 
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        return materialize(outcomes.sequence_with_reexports(materialize(self.judged), self.id, self._runs))
+    def _sequence(self, judged: DataFrame) -> DataFrame:
+        return outcomes.sequence_with_reexports(judged, self._runs)
 
     @cached_property
     def staged(self) -> DataFrame:

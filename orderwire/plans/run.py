@@ -1,25 +1,38 @@
 """A processing run: working out its outcomes, and storing its effects.
 
-A run's effects can be stored all at once or one step at a time. Either way they are worked out from the tables
-as they stood when the run began, each is stored once, and events are flagged only together with the last of them.
-The warehouse's marks keep the score: ``finished_runs``, and ``open_run`` while only some steps are stored.
+A run's effects can be stored all at once or one step at a time. Either way they all follow from the same
+outcomes, each is stored once, and events are flagged only together with the last of them. The warehouse's
+marks keep the score: ``finished_runs``, and ``open_run`` while only some steps are stored.
 """
 
-from collections.abc import Callable
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from orderwire.operators import effects, inbox, matching, outcomes, reconcile
+from orderwire.operators.bodies import requested_bodies
 from orderwire.operators.keyed import with_keys_in
+from orderwire.operators.scans import files_with
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
+@dataclass(frozen=True)
+class Step:
+    """One way to store one ``effect`` of a run. Steps with the same effect are alternatives."""
+
+    effect: str
+    name: str
+    write: Callable[[Transaction, Run], None]
+
+
 class Run:
-    """The next run over a warehouse's pending events. Each stage is computed when first needed, and only once.
+    """The current run over a warehouse's pending events. Each stage is computed when first needed, and once.
 
     ``keep_xml`` carries the decoded documents along, which only the inbox and the audit log need.
     ``visible`` is a condition on the registry rows that the run may see.
@@ -35,81 +48,81 @@ class Run:
         self.keep_xml = keep_xml
         self.visible = visible
         self.id: int = warehouse.marks.get("finished_runs", 0) + 1
-        self.start = warehouse.at(warehouse.marks.get("open_run", {}).get("start", warehouse.commit))
+        so_far = warehouse.marks.get("open_run", {})
+        self.start = warehouse.at(so_far.get("start", warehouse.commit))
+        self._stored_steps: dict[str, str] = dict(so_far.get("steps", {}))
+        self._kept_stages: dict[str, str] = dict(so_far.get("stages", {}))
+        self._keep_stages_in: str | None = None
 
     @cached_property
     def events(self) -> DataFrame:
         """The routed events to act on."""
-        return materialize(inbox.route_pending(self.start.read("inbox"), self.message_format))
+        return self._stage("events", lambda: inbox.route_pending(self.start.read("inbox"), self.message_format))
 
     @cached_property
     def registry(self) -> DataFrame:
         """The registry rows that documents are resolved against."""
         return self.start.read("registry").where(self.visible)
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        """The order that each order number and day stands for."""
-        return matching.order_index(self.registry)
-
     @cached_property
     def messages(self) -> DataFrame:
         """The events' documents, parsed and resolved."""
-        parsed = outcomes.read_messages(self.events, self.start.read("bodies"), self.keep_xml)
-        return materialize(outcomes.resolve_messages(parsed, self.registry, self.orders))
+        return self._stage("messages", lambda: self._resolve(self._read_messages(self.keep_xml)))
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """The lines of the Changed responses, compared with their order lines."""
-        changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")
-        compared = reconcile.compare_lines(
-            changes.selectExpr("message_id", "order_id", "lines"),
-            with_keys_in(self.start.read("order_lines"), changes, ["order_id"]),
-            self.start.read("products"),
-            self.start.read("measure_units"),
-            self.start.settings.gtin_type_id,
-            *reconcile.LINE_VALUES,
-            "comment",
-        )
-        return materialize(compared)
+    def documents(self) -> DataFrame:
+        """The decoded XML of the events' documents."""
+        if "document_xml" in self.messages.columns:
+            return self.messages
+        return self._stage("documents", lambda: self._read_messages(keep_xml=True))
 
     @cached_property
-    def judged(self) -> DataFrame:
-        """The outcome that each event would have if it were the only one."""
-        return outcomes.judge_alone(self.events, outcomes.classify_messages(self.messages, self.lines), self.event_order)
+    def lines(self) -> DataFrame:
+        """The lines of the Changed responses, compared with their order lines."""
+        return self._stage("lines", self._compare_lines)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per event with its final outcome."""
-        return materialize(outcomes.sequence_events(self.judged, self.id))
+        return self._stage("outcomes", self._decide)
 
     @cached_property
     def staged(self) -> DataFrame:
         """The lines of the changes that are applied."""
         return effects.stage_lines(self.outcomes, self.lines)
 
+    @cached_property
+    def line_changes(self) -> DataFrame:
+        """The new values of the order lines that the applied changes mention."""
+        return self._stage("line_changes", lambda: effects.line_changes(self.staged))
+
     @cached_property
     def sending_notices(self) -> DataFrame:
         """The pending notices that a message of ours went out, with the document it carried."""
-        notices = matching.match_outbox_events(inbox.pending_sending_notices(self.start.read("inbox")), self.registry)
-        return materialize(notices.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq"))
+        return self._stage("sending_notices", self._match_sending_notices)
 
     @property
     def last_id(self) -> int:
         """The last run id that this run uses up."""
         return self.id
 
-    def store(self, *steps: "Step") -> None:
-        """Commit those of ``steps`` that are not stored yet, leaving the run open."""
-        todo = self._not_stored(steps)
-        if todo:
-            with self.warehouse.transaction(", ".join(step.name for step in todo)) as transaction:
-                progress = transaction.marks.setdefault("open_run", {"start": self.start.commit, "steps": {}})
-                for step in todo:
-                    step.write(transaction, self)
-                    progress["steps"][step.effect] = step.name
-
-    def finish(self, transaction: Transaction, steps: list["Step"]) -> None:
+    def store(self, step: Step) -> None:
+        """Commit ``step`` unless it is stored already, leaving the run open.
+
+        The stages that it needed are kept with it. Later steps start from those, so they parse nothing again
+        and agree with this one even if more bodies have landed in the meantime.
+        """
+        if not self._not_stored([step]):
+            return
+        with self.warehouse.transaction(step.name) as transaction:
+            self._keep_stages_in = transaction.new_folder("_runs")
+            step.write(transaction, self)
+            self._keep_stages_in = None
+            steps = self._stored_steps | {step.effect: step.name}
+            transaction.marks["open_run"] = {"start": self.start.commit, "steps": steps, "stages": self._kept_stages}
+        self._stored_steps = steps
+
+    def finish(self, transaction: Transaction, steps: Sequence[Step]) -> None:
         """Add those of ``steps`` that are not stored yet to ``transaction``, and close the run with it."""
         for step in self._not_stored(steps):
             step.write(transaction, self)
@@ -122,21 +135,53 @@ class Run:
 
     def require_unstarted(self) -> None:
         """Refuse to take over a run of which steps are stored, since they were worked out by other rules."""
-        if "open_run" in self.warehouse.marks:
+        if self._stored_steps:
             raise RuntimeError(f"Run {self.id} is partly stored; finish it with process_events first")
 
-    def _not_stored(self, steps) -> list["Step"]:
-        stored = self.warehouse.marks.get("open_run", {}).get("steps", {})
+    def _not_stored(self, steps: Sequence[Step]) -> list[Step]:
         for step in steps:
-            if stored.get(step.effect, step.name) != step.name:
-                raise RuntimeError(f"Run {self.id} has stored '{stored[step.effect]}', which rules out '{step.name}'")
-        return [step for step in steps if step.effect not in stored]
+            if (stored := self._stored_steps.get(step.effect, step.name)) != step.name:
+                raise RuntimeError(f"Run {self.id} has stored '{stored}', which rules out '{step.name}'")
+        return [step for step in steps if step.effect not in self._stored_steps]
+
+    def _stage(self, name: str, work_out: Callable[[], DataFrame]) -> DataFrame:
+        reader = self.warehouse.spark.read
+        if name not in self._kept_stages:
+            rows = work_out()
+            if self._keep_stages_in is None:
+                return materialize(rows)
+            rows.write.parquet(self.warehouse.path(f"{self._keep_stages_in}/{name}"))
+            self._kept_stages[name] = f"{self._keep_stages_in}/{name}"
+            reader = reader.schema(rows.schema)
+        return reader.parquet(self.warehouse.path(self._kept_stages[name]))
+
+    def _read_messages(self, keep_xml: bool) -> DataFrame:
+        bodies = files_with(self.start.given("bodies"), lambda scan: requested_bodies(scan, self.events))
+        return outcomes.read_messages(self.events, bodies, keep_xml)
+
+    def _resolve(self, messages: DataFrame) -> DataFrame:
+        return outcomes.resolve_messages(messages, self.registry, matching.order_index(self.registry))
+
+    def _compare_lines(self) -> DataFrame:
+        changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")
+        return reconcile.compare_lines(
+            changes.selectExpr("message_id", "order_id", "lines"),
+            with_keys_in(self.start.read("order_lines"), changes, ["order_id"]),
+            self.start.read("products"),
+            self.start.read("measure_units"),
+            self.start.settings.gtin_type_id,
+            *reconcile.LINE_VALUES,
+            "comment",
+        )
 
+    def _decide(self) -> DataFrame:
+        events = self.events.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")
+        judged = outcomes.judge_alone(events, outcomes.classify_messages(self.messages, self.lines))
+        return outcomes.settle(events, self._sequence(judged))
 
-@dataclass(frozen=True)
-class Step:
-    """One way to store one ``effect`` of a run. Steps with the same effect are alternatives."""
+    def _sequence(self, judged: DataFrame) -> DataFrame:
+        return outcomes.sequence_events(judged)
 
-    effect: str
-    name: str
-    write: Callable[[Transaction, Run], None]
+    def _match_sending_notices(self) -> DataFrame:
+        notices = matching.match_outbox_events(inbox.pending_sending_notices(self.start.read("inbox")), self.registry)
+        return notices.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from datetime import datetime
 
 from orderwire.operators import effects, revisions
-from orderwire.operators.keyed import overlay
 from orderwire.plans.run import Run, Step
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction
@@ -22,7 +21,7 @@ def set_order_status(transaction: Transaction, run: Run) -> None:
 
 @_stores("changed lines")
 def edit_lines(transaction: Transaction, run: Run) -> None:
-    lines = effects.apply_line_changes(transaction.read("order_lines"), run.staged)
+    lines = effects.apply_line_changes(transaction.read("order_lines"), run.line_changes)
     transaction.update("order_lines", lines, touched="event_id IS NOT NULL")
 
 
@@ -50,9 +49,9 @@ def retire_orders(as_of: datetime) -> Step:
         versions = materialize(
             revisions.order_versions(run.start.read("purchase_orders"), run.outcomes, run.registry, as_of)
         )
-        orders = transaction.read("purchase_orders")
-        transaction.replace("purchase_orders", overlay(orders, versions.selectExpr(*orders.columns), ["order_id"]))
-        transaction.update("registry", revisions.rename_registry_rows(transaction.read("registry"), versions), "renamed")
+        registry = revisions.rename_registry_rows(transaction.read("registry"), versions)
+        transaction.upsert("purchase_orders", versions)
+        transaction.update("registry", registry, touched="renamed")
         transaction.append("status_history", revisions.version_history(versions))
 
     return Step("changed orders", f"retire_orders as of {as_of.isoformat()}", write)
@@ -97,7 +96,7 @@ def add_errors(transaction: Transaction, run: Run) -> None:
 
 @_stores("audit log")
 def add_audit_log(transaction: Transaction, run: Run) -> None:
-    transaction.append("audit_log", effects.message_log(run.outcomes, run.messages))
+    transaction.append("audit_log", effects.message_log(run.outcomes, run.documents))
 
 
 @_stores("notices of sending")
@@ -113,7 +112,8 @@ def add_outcomes(transaction: Transaction, run: Run) -> None:
 
 @_stores("inbox")
 def flag_events(transaction: Transaction, run: Run) -> None:
-    transaction.replace("inbox", effects.mark_processed(transaction.read("inbox"), run.outcomes, run.messages))
+    inbox = effects.mark_processed(transaction.read("inbox"), run.outcomes, run.documents)
+    transaction.update("inbox", inbox, touched="marked")
 
 
 # What every finished run stores, however it treats changed orders and wherever its events came from.

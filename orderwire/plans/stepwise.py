@@ -35,7 +35,7 @@ def apply_line_changes(
     """Merge changed quantities, prices and VAT into the order lines; returns every line's values afterwards."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.edit_lines)
-    return effects.apply_line_changes(run.start.read("order_lines"), run.staged).selectExpr(
+    return effects.apply_line_changes(run.start.read("order_lines"), run.line_changes).selectExpr(
         "line_id", "event_id", *LINE_VALUES
     )
 

@@ -10,8 +10,9 @@ from orderwire.functions.times import utc_day
 from orderwire.operators import feed
 from orderwire.operators.bodies import BODY_KEY
 from orderwire.operators.inbox import EVENT_TIME, first_copies, inbox_meta, outbox_meta
-from orderwire.operators.keyed import aggregate, parse_once
+from orderwire.operators.keyed import aggregate
 from orderwire.operators.running import running
+from orderwire.operators.scans import parse_once
 from orderwire.sources.warehouse import Warehouse
 from orderwire.vocabulary import INBOX_MESSAGE
 
@@ -73,7 +74,7 @@ def reconcile_events_and_bodies(spark: SparkSession, input_dir: str, output_dir:
     """List announced messages whose body must be fetched again (NO_BODY, EMPTY_BODY) and bodies with NO_EVENT."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     announces = ["box_id", f"IF({is_code('event_type', INBOX_MESSAGE)}, {inbox_meta('MessageId')}, NULL) AS message_id"]
-    landed = feed.as_inbox_rows(feed.explode_entries(feed.parse_pages(warehouse.read("event_pages"))))
+    landed = feed.as_inbox_rows(feed.explode_events(feed.parse_pages(warehouse.read("event_pages"))))
     announcements = (
         first_copies(warehouse.read("inbox"), *announces)
         .selectExpr("event_id", *BODY_KEY)

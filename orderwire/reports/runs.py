@@ -94,7 +94,7 @@ def order_value_impact(
     changed = run.outcomes.where("outcome = 'CHANGED'").selectExpr("order_id")
     lines = lookup(run.start.read("order_lines"), changed, ["order_id"], "left_semi")
     # The bare order rows give an order without lines its row of zeros.
-    rows = effects.apply_line_changes(lines, run.staged).unionByName(changed, allowMissingColumns=True)
+    rows = effects.apply_line_changes(lines, run.line_changes).unionByName(changed, allowMissingColumns=True)
     return aggregate(
         rows,
         ["order_id"],
@@ -118,7 +118,7 @@ def stockout_risk(
 ) -> DataFrame:
     """Warn of lines that the run cuts so far that stock and delivery last under ``min_cover_days``."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
-    at_risk = effects.apply_line_changes(run.start.read("order_lines"), run.staged).where(
+    at_risk = effects.apply_line_changes(run.start.read("order_lines"), run.line_changes).where(
         f"""event_id IS NOT NULL AND volume < old_volume AND remains IS NOT NULL AND consumption_per_day > 0
             AND greatest(remains, 0) + volume < {min_cover_days:d} * consumption_per_day"""
     )

@@ -23,7 +23,7 @@ _SEQ = """STRUCT<untimed: BOOLEAN, event_ts: TIMESTAMP, unboxed: BOOLEAN, box_id
 INPUTS = {
     "event_pages": Table("page_seq BIGINT, box_id STRING, payload STRING"),
     "bodies": Table("message_id STRING, box_id STRING, payload STRING"),
-    "inbox": Table(_INBOX),
+    "inbox": Table(_INBOX, key=("page_seq", "pos", "event_id")),
     "registry": Table(
         """msg_id STRING, doc_id STRING, doc_id_original STRING, doc_type STRING, doc_name STRING,
         doc_date TIMESTAMP_NTZ, message_id STRING, circulation_id STRING""",

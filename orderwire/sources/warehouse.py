@@ -20,7 +20,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from orderwire.operators.keyed import last_per_key, overlay
+from orderwire.operators.keyed import overlay
+from orderwire.operators.scans import fills_cluster
 from orderwire.session import apply_defaults
 from orderwire.sources import landing
 from orderwire.sources.files import HadoopPath
@@ -82,19 +83,16 @@ class Warehouse:
         if layout["folders"]:
             parts.append(self._scan(table, layout["folders"]))
         rows = reduce(DataFrame.union, parts) if parts else self.empty(table)
-        if not layout["upserts"]:
-            return rows
-        key = TABLES[table].key
-        versions = [
-            self._scan(table, [folder]).selectExpr("*", f"{version} AS _version")
-            for version, folder in enumerate(layout["upserts"])
-        ]
-        return overlay(rows, last_per_key(reduce(DataFrame.union, versions), key, "_version").drop("_version"), key)
+        return overlay(rows, [self._scan(table, [folder]) for folder in layout["upserts"]], TABLES[table].key)
 
     def empty(self, table: str) -> DataFrame:
         """No rows, with the columns of ``table``."""
         return self.spark.range(0).limit(0).to(_schema(table))
 
+    def path(self, relative: str) -> str:
+        """The full path of something in the output folder."""
+        return f"{self.output_dir}/{relative}"
+
     def is_stored(self, table: str) -> bool:
         """Whether some job has written to ``table``."""
         return table in self._manifest["tables"]
@@ -111,19 +109,14 @@ class Warehouse:
             earlier._manifest = self._load(commit)
         return earlier
 
-    def history(self) -> Iterator[dict]:
-        """The manifests, newest first."""
-        return (self._load(commit) for commit in range(self.commit, 0, -1))
-
     @contextmanager
-    def transaction(self, job: str, incremental: bool = False) -> Iterator[Transaction]:
+    def transaction(self, job: str) -> Iterator[Transaction]:
         """Gather writes and, unless the block raises, commit them together and move this view forward.
 
-        With ``incremental``, updates store only the rows they touch, which suits frequent small batches.
         Of two jobs that write to one output folder at the same time, the second to commit fails.
         """
         manifest = copy.deepcopy(self._manifest) | {"commit": self.commit + 1, "job": job}
-        transaction = Transaction(self, manifest, incremental)
+        transaction = Transaction(self, manifest)
         yield transaction
         transaction._write_folders()
         self._manifest_file(manifest["commit"]).publish_text(json.dumps(manifest, indent=1))
@@ -137,17 +130,17 @@ class Warehouse:
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(TABLES[table].columns)
-        paths = [f"{self.output_dir}/{folder}" for folder in folders]
+        paths = [self.path(folder) for folder in folders]
         if TABLES[table].partition_by:
             # Spark discovers partitions under one root at a time.
             return reduce(DataFrame.union, map(reader.parquet, paths))
         return reader.parquet(*paths)
 
     def _manifest_file(self, commit: int) -> HadoopPath:
-        return HadoopPath(self.spark, f"{self.output_dir}/_commits/{commit:010d}.json")
+        return HadoopPath(self.spark, self.path(f"_commits/{commit:010d}.json"))
 
     def _latest_commit(self) -> int:
-        name = (HadoopPath(self.spark, f"{self.output_dir}/_commits").last_child() or "").removesuffix(".json")
+        name = (HadoopPath(self.spark, self.path("_commits")).last_child() or "").removesuffix(".json")
         return int(name) if name.isdigit() else 0
 
     def _load(self, commit: int) -> dict:
@@ -159,11 +152,10 @@ class Warehouse:
 class Transaction:
     """Writes that become visible together. Rows are fitted to the table's declared columns by name."""
 
-    def __init__(self, warehouse: Warehouse, manifest: dict, incremental: bool):
+    def __init__(self, warehouse: Warehouse, manifest: dict):
         self.marks: dict = manifest["marks"]
         self._warehouse = warehouse
         self._manifest = manifest
-        self._incremental = incremental
         self._current: dict[str, DataFrame] = {}
         self._appended: dict[str, list[DataFrame]] = {}
         self._writes: dict[str, dict[str, DataFrame]] = {}
@@ -185,22 +177,13 @@ class Transaction:
         self._appended.setdefault(table, []).append(self._plan_write(table, rows, "folders"))
 
     def upsert(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows``, one per key, in place of the stored rows with the same key."""
-        layout = self._layout_of(table)
-        merged = overlay(self.read(table), rows.to(_schema(table)), TABLES[table].key)
-        if len(layout["upserts"]) >= MAX_UPSERT_FOLDERS or layout == _layout(from_input=False):
-            self.replace(table, merged)
-        else:
-            self._plan_write(table, rows, "upserts")
-            self._appended.pop(table, None)
-            self._current[table] = merged
+        """Add ``rows`` in place of the stored rows with the same key."""
+        merged = overlay(self.read(table), [rows.to(_schema(table))], TABLES[table].key)
+        self._store_change(table, merged, rows)
 
     def update(self, table: str, rows: DataFrame, touched: str) -> None:
         """Make ``rows`` the whole table, where only those that meet ``touched`` differ from what is stored."""
-        if self._incremental:
-            self.upsert(table, rows.where(touched))
-        else:
-            self.replace(table, rows)
+        self._store_change(table, rows, rows.where(touched))
 
     def written(self, table: str) -> DataFrame:
         """After the commit: the rows that this transaction stored in ``table``."""
@@ -210,6 +193,15 @@ class Transaction:
         """An unused folder, relative to the output folder."""
         return f"{name}/{self._manifest['commit']:010d}-{uuid4().hex[:12]}"
 
+    def _store_change(self, table: str, whole: DataFrame, changed: DataFrame) -> None:
+        """Rewrite a small table; of a large one store only the changed rows, which readers lay over the rest."""
+        if len(self._layout_of(table)["upserts"]) < MAX_UPSERT_FOLDERS and fills_cluster(self._warehouse.read(table)):
+            self._plan_write(table, changed, "upserts")
+            self._appended.pop(table, None)
+            self._current[table] = whole.to(_schema(table))
+        else:
+            self.replace(table, whole)
+
     def _layout_of(self, table: str) -> dict:
         return self._manifest["tables"].setdefault(table, _layout(table in INPUTS))
 
@@ -221,7 +213,7 @@ class Transaction:
 
     def _write_folders(self) -> None:
         def write(table: str, folder: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{self._warehouse.output_dir}/{folder}", partitionBy=TABLES[table].partition_by)
+            rows.write.parquet(self._warehouse.path(folder), partitionBy=TABLES[table].partition_by)
 
         # The writes are independent and many are small, so together they fill the cluster better.
         with ThreadPoolExecutor() as pool:

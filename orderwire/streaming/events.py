@@ -34,17 +34,14 @@ def stream_ingest_events(
         raise RuntimeError(f"{warehouse.output_dir} already has an inbox that this stream did not load")
 
     pages = feed.parse_pages(stream.read("event_pages").join(warehouse.read("boxes"), "box_id", "left_semi"))
-    entries = with_copy_counts(feed.explode_entries(pages).drop("page_box_id"))
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        events = feed.as_inbox_rows(new_events(batch.where("event_id IS NOT NULL").selectExpr(*entries.columns)))
-        if warehouse.is_stored("inbox"):
-            transaction.append("inbox", events)
-        else:
-            transaction.replace("inbox", events)
-        record_pages(transaction, batch.where("event_id IS NULL"))
-
-    stream.run(entries.unionByName(pages.drop("entries"), allowMissingColumns=True), load)
+        copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "event_raw", "copies_so_far")
+        store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
+        store("inbox", feed.as_inbox_rows(new_events(copies)))
+        record_pages(transaction, batch.where("page_seq IS NOT NULL AND coalesce(pos, 0) = 0"))
+
+    stream.run(with_copy_counts(feed.explode_pages(pages)), load)
     loaded = warehouse.read("inbox") if warehouse.is_stored("inbox") else warehouse.empty("inbox")
     return loaded.drop("is_processed", "document_xml")
 
@@ -54,19 +51,22 @@ class _MicroBatchRun(Run):
 
     event_order = outcomes.BY_ARRIVAL
 
-    def __init__(self, warehouse: Warehouse, arrived: DataFrame, stream_start: Warehouse):
+    def __init__(self, warehouse: Warehouse, arrived: DataFrame, starting_registry: DataFrame):
         super().__init__(warehouse)
         self.require_unstarted()
         self._arrived = arrived
-        self._stream_start = stream_start
+        self._starting_registry = starting_registry
 
     @cached_property
     def events(self) -> DataFrame:
         return self._arrived.where("NOT is_processed").unionByName(self.start.read("failed_events"))
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        return matching.held_order_index(self.registry, self._stream_start.read("registry"))
+    def _resolve(self, messages: DataFrame) -> DataFrame:
+        # A batch is small beside the registry, so that is narrowed to the rows in question before it is indexed.
+        messages = materialize(messages)
+        now, at_start = (matching.rows_named_by(messages, rows) for rows in (self.registry, self._starting_registry))
+        reported = matching.rows_reported_on(messages, self.registry)
+        return outcomes.resolve_messages(messages, reported, matching.held_order_index(now, at_start))
 
 
 def stream_process_events(
@@ -88,7 +88,7 @@ def stream_process_events(
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
         stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
-        run = _MicroBatchRun(warehouse, arrived, stream_start)
+        run = _MicroBatchRun(warehouse, arrived, stream_start.read("registry"))
         run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
         transaction.replace("failed_events", run.outcomes.where("NOT processed"))
 
@@ -137,7 +137,7 @@ def stream_attach_bodies(
     stream = Stream("stream_attach_bodies", warehouse, files_per_batch, interval)
     routed = inbox.route_events(inbox.extract_message_meta(stream.read("inbox")), message_format)
     copies = with_copy_counts(routed.selectExpr(*inbox.COPY_KEY, *BODY_KEY, "document_type", "route"))
-    decoded = decode_bodies(stream.read("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
+    decoded = decode_bodies(stream.read_spread("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
 
     def attach(transaction: Transaction, batch: DataFrame) -> None:
         announced = materialize(

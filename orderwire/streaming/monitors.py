@@ -196,7 +196,7 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep the last confirmed price of each supplier and GTIN. An older quote that lands later changes nothing."""
     stream = Stream("stream_latest_prices", Warehouse(spark, input_dir, output_dir), files_per_batch, interval)
-    quotes = documents.quotes(stream.read("bodies"), "vat_rate")
+    quotes = documents.quotes(stream.read_spread("bodies"), "vat_rate")
     latest = last_per_key(quotes, ["sender_gln", "gtin"], "quote_day, message_id, line_pos")
     stream.run(latest, lambda transaction, prices: transaction.upsert("latest_prices", prices))
     return stream.warehouse.read("latest_prices")

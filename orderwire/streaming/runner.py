@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from orderwire.operators.inbox import FEED_ORDER
 from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal
+from orderwire.operators.scans import fills_cluster
 from orderwire.sources.landing import stream_table
 from orderwire.sources.schemas import TABLES
 from orderwire.sources.scratch import materialize, scratch_scope
@@ -36,6 +37,12 @@ class Stream:
         """An input table as a streaming DataFrame."""
         return stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
 
+    def read_spread(self, table: str) -> DataFrame:
+        """``read`` for rows that are costly to parse: a table of few files is dealt out over all cores."""
+        if fills_cluster(self.warehouse.given(table)):
+            return self.read(table)
+        return self.read(table).repartition(self.warehouse.spark.sparkContext.defaultParallelism)
+
     @property
     def last_batch(self) -> int:
         """The id of the last committed batch; -1 before the first."""
@@ -53,7 +60,7 @@ class Stream:
                 # The batch must still be computed, or the stream's own state would miss it.
                 batch.write.save(format="noop", mode="append")
                 return
-            with scratch_scope(), self.warehouse.transaction(self.name, incremental=True) as transaction:
+            with scratch_scope(), self.warehouse.transaction(self.name) as transaction:
                 # Read back through our own session: the stream's copy of it has adaptive execution off.
                 handle(transaction, materialize(reduce(batch) if reduce else batch, self.warehouse.spark))
                 transaction.marks[self.name] = batch_id
@@ -61,7 +68,7 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.output_dir}/_streams/{self.name}")
+            .option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}"))
             .trigger(**trigger)
             .foreachBatch(on_batch)
             .start()
