@@ -6,29 +6,18 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from orderwire import models, plans, reports, streaming
+from orderwire.plans import upkeep
 from orderwire.session import build_session
 from orderwire.sources.landing import FORMATS
-from orderwire.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming, reports, models) for name in package.__all__
 }
 
 
-def read_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
-    """Return the current rows of a table, for instance to hand them to another system with --result-dir."""
-    return Warehouse(spark, input_dir, output_dir).read(table)
-
-
-def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
-    """Rewrite a table that many small commits have added to as one folder of well-sized files."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.save(table, warehouse.read(table).hint("rebalance"))
-
-
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
@@ -46,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A sub-command for each job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="orderwire", description="Supplier EDI traffic and order reconciliation.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [*JOBS.values(), read_table, rewrite_table]:
+    for job in [*JOBS.values(), upkeep.read_table, upkeep.merge_into_table, upkeep.rewrite_table]:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

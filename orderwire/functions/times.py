@@ -15,17 +15,26 @@ def read_date(text: str) -> str:
     return _if_readable(text, f"try_cast(left({text}, 10) AS DATE)")
 
 
+def _has_offset(text: str) -> str:
+    return f"(length({text}) > 10 AND substring({text}, -6, 1) IN ('+', '-'))"
+
+
+def _without_zone(text: str) -> str:
+    return f"IF({_has_offset(text)}, left({text}, length({text}) - 6), replace({text}, 'Z'))"
+
+
 def read_local_time(text: str) -> str:
     """The wall-clock time as written, zone ignored; midnight for a bare date."""
-    return _if_readable(text, f"try_cast({text} AS TIMESTAMP_NTZ)")
+    return _if_readable(text, f"try_cast({_without_zone(text)} AS TIMESTAMP_NTZ)")
 
 
 def read_instant(text: str) -> str:
     """The instant that ``text`` names; without a zone it is in UTC."""
-    missing_zone = f"""CASE WHEN length({text}) = 10 THEN 'T00:00:00Z'
-                            WHEN endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-') THEN ''
-                            ELSE 'Z' END"""
-    return _if_readable(text, f"try_cast(concat({text}, {missing_zone}) AS TIMESTAMP_LTZ)")
+    as_utc = f"try_cast(concat({_without_zone(text)}, IF(length({text}) = 10, 'T00:00:00Z', 'Z')) AS TIMESTAMP_LTZ)"
+    # The offset is applied by hand, as a cast refuses those beyond 18 hours.
+    minutes = f"(CAST(substring({text}, -5, 2) AS BIGINT) * 60 + CAST(right({text}, 2) AS BIGINT))"
+    offset = f"IF({_has_offset(text)}, IF(substring({text}, -6, 1) = '-', -1, 1) * {minutes}, 0)"
+    return _if_readable(text, f"timestamp_micros(unix_micros({as_utc}) - {offset} * 60000000)")
 
 
 def utc_day(instant: str) -> str:

@@ -27,6 +27,9 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column costs a dozen JVM round trips each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A run compiles several hundred classes. These two let the next run or micro-batch reuse them.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         **(settings or {}),
     }
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

@@ -20,14 +20,6 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.path)
 
-    def last_child(self) -> str | None:
-        """The greatest name in this folder; None if it is empty or missing."""
-        children = self.file_system.listStatus(self.path) if self.exists() else []
-        if not len(children):
-            return None
-        getattr(self._jvm, "java.util.Arrays").sort(children)
-        return children[len(children) - 1].getPath().getName()
-
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

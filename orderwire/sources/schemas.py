@@ -42,14 +42,15 @@ INPUTS = {
         line_no INT""",
         key=("line_id",),
     ),
-    "boxes": Table("box_id STRING, last_event_id STRING, gln STRING"),
-    "partners": Table("partner_id STRING, name STRING, gln STRING, box_id STRING"),
+    "boxes": Table("box_id STRING, last_event_id STRING, gln STRING", key=("box_id",)),
+    "partners": Table("partner_id STRING, name STRING, gln STRING, box_id STRING", key=("partner_id",)),
     "partner_items": Table(
         """item_id STRING, partner_id STRING, product_id STRING,
-        identifiers ARRAY<STRUCT<identifier_type_id: STRING, code: STRING>>"""
+        identifiers ARRAY<STRUCT<identifier_type_id: STRING, code: STRING>>""",
+        key=("item_id",),
     ),
-    "products": Table("product_id STRING, name STRING, category STRING"),
-    "measure_units": Table("unit_id STRING, code STRING, rate DECIMAL(18,6)"),
+    "products": Table("product_id STRING, name STRING, category STRING", key=("product_id",)),
+    "measure_units": Table("unit_id STRING, code STRING, rate DECIMAL(18,6)", key=("unit_id",)),
     "edi_settings": Table(
         "gtin_type_id STRING, log_note_type_id STRING, order_object_type_id STRING, default_box_id STRING"
     ),

@@ -100,7 +100,7 @@ class Warehouse:
     def refresh(self) -> None:
         """Move this view to the latest commit and to the files that are now in the input folder."""
         self._inputs = {}
-        self._manifest = self._load(self._latest_commit())
+        self._manifest = self._load(self._latest_commit(self.commit))
 
     def at(self, commit: int) -> Warehouse:
         """A view of the tables as they stood after ``commit``."""
@@ -139,9 +139,15 @@ class Warehouse:
     def _manifest_file(self, commit: int) -> HadoopPath:
         return HadoopPath(self.spark, self.path(f"_commits/{commit:010d}.json"))
 
-    def _latest_commit(self) -> int:
-        name = (HadoopPath(self.spark, self.path("_commits")).last_child() or "").removesuffix(".json")
-        return int(name) if name.isdigit() else 0
+    def _latest_commit(self, known: int = 0) -> int:
+        """Commits are numbered without gaps, so the last is found in a few probes however many there are."""
+        stride = 1
+        while stride:
+            if self._manifest_file(known + stride).exists():
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
 
     def _load(self, commit: int) -> dict:
         if commit == 0:

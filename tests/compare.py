@@ -39,3 +39,9 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, (
         f"{len(surplus)} unexpected rows, e.g. {surplus[:3]}\n{len(missing)} missing rows, e.g. {missing[:3]}"
     )
+
+
+def assert_business_tables(warehouse, world) -> None:
+    """The warehouse's orders, lines and registry equal those of a brute-force world in every column."""
+    for table in "purchase_orders", "order_lines", "registry":
+        assert_same_rows(warehouse.read(table), [tuple(vars(row).values()) for row in getattr(world, table)])
