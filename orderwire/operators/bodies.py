@@ -6,21 +6,28 @@ from orderwire.functions.json_text import is_json, json_value
 from orderwire.functions.xml_tree import ROOT_NAME, read_xml
 from orderwire.operators.inbox import HAS_BODY
 from orderwire.operators.keyed import lookup
+from orderwire.operators.scans import files_with, fits_broadcast
 
 BODY_KEY = ["box_id", "message_id"]
+# A body is read as the type of document that its event announces.
+MESSAGE_KEY = [*BODY_KEY, "route"]
 
 # Spark's decoder lets spaces and missing padding pass; both show in the length. A pattern would be far slower.
 _IS_PLAIN_BASE64 = """octet_length(_encoded) = (octet_length(_decoded) + 2) DIV 3 * 4
                       AND endswith(_encoded, repeat('=', pmod(-octet_length(_decoded), 3)))"""
 
 
-def requested_bodies(bodies: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
-    """The bodies that routed ``events`` announce, with each distinct value of the events' ``columns``.
+def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
+    """The bodies that routed ``events`` announce, once per route however many copies and events there are.
 
-    However many events name a body, it is decoded for them once.
+    A few requests pick their bodies out as those are read, so that only they are shuffled. Otherwise copies are
+    dropped on the way into the one shuffle that the join needs anyway.
     """
-    requests = events.where(HAS_BODY).selectExpr(*BODY_KEY, *columns).distinct()
-    return lookup(bodies, requests, BODY_KEY, "inner")
+    requests = events.where(HAS_BODY).selectExpr(*MESSAGE_KEY).distinct()
+    bodies = files_with(bodies, lambda scan: lookup(scan, requests, BODY_KEY, "left_semi"))
+    if fits_broadcast(requests):
+        return bodies.join(requests, BODY_KEY).dropDuplicates(MESSAGE_KEY)
+    return bodies.dropDuplicates(BODY_KEY).join(requests, BODY_KEY)
 
 
 def decode_bodies(bodies: DataFrame, shape: dict | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from orderwire import texts
 from orderwire.functions.codes import fold, one_of, quote, render, stable_id
+from orderwire.operators.bodies import MESSAGE_KEY
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, lookup_nulls_equal
 from orderwire.operators.matching import IS_ORDER_ROW
-from orderwire.operators.outcomes import MESSAGE_KEY
 from orderwire.operators.reconcile import LINE_VALUES, describe_changes, reconcile_lines
 from orderwire.vocabulary import ACKNOWLEDGED, APPLIED, CONFIRMING, ERROR_NUMBER, ORDER_CONFIRMED, ORDER_NOT_READY
 
@@ -225,7 +225,9 @@ def error_log(outcomes: DataFrame, compared_lines: DataFrame) -> DataFrame:
 
 
 def _with_documents(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
-    return outcomes.join(messages.selectExpr(*MESSAGE_KEY, "document_xml"), MESSAGE_KEY, "left")
+    documents = messages.selectExpr(*MESSAGE_KEY, "document_xml")
+    found = outcomes.where("message_id IS NOT NULL").join(documents, MESSAGE_KEY, "left")
+    return found.unionByName(outcomes.where("message_id IS NULL"), allowMissingColumns=True)
 
 
 def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -> DataFrame:
@@ -252,7 +254,7 @@ def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -
 def message_log(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
     """An audit row with the whole XML of each response that found its order, even if it then failed."""
     found = outcomes.where("route = 'ORDRSP' AND order_id IS NOT NULL")
-    return _with_documents(found, messages).selectExpr(
+    return found.join(messages.selectExpr(*MESSAGE_KEY, "document_xml"), MESSAGE_KEY).selectExpr(
         "run_id",
         "event_id",
         "message_id",

@@ -6,6 +6,7 @@ from orderwire.functions.json_text import json_value
 from orderwire.operators.inbox import first_copies
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
 from orderwire.operators.payloads import validate_payloads
+from orderwire.sources.scratch import materialize
 
 # Inbox columns and the keys of a feed entry that fill them.
 ENTRY_FIELDS = {
@@ -57,7 +58,8 @@ def as_inbox_rows(entries: DataFrame) -> DataFrame:
 def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
     """The entries behind their mailbox's ``last_event_id``; all of them if that is null or not among them.
 
-    Event ids are opaque, so the offset is first turned into a position in the feed.
+    Event ids are opaque, so the offset is first turned into a position in the feed. The positions are stored to
+    let Spark see how few they are; else it would shuffle all entries by mailbox, the most lopsided key there is.
     """
     offsets = boxes.selectExpr("box_id", "last_event_id AS event_id")
     positions = aggregate(
@@ -66,7 +68,7 @@ def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
         "min(struct(page_seq, pos)) AS read_up_to",
     )
     return (
-        lookup(entries, positions, ["box_id"])
+        lookup(entries, materialize(positions), ["box_id"])
         .where("read_up_to IS NULL OR struct(page_seq, pos) > read_up_to")
         .drop("read_up_to")
     )
@@ -75,8 +77,8 @@ def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
 def new_events(entries: DataFrame, boxes: DataFrame, known: DataFrame) -> DataFrame:
     """Inbox rows for the first unread entry of each event whose id is not in ``known``."""
     unread = first_copies(entries_after_offset(entries, boxes), "event_raw")
-    # Narrowed to this load's ids first, so that a small load never shuffles the ids of the whole inbox.
-    repeats = with_keys_in(known.select("event_id"), entries, ["event_id"]).distinct()
+    # Spark moves this join below the distinct if it can broadcast, so a small load never shuffles the inbox's ids.
+    repeats = with_keys_in(known.select("event_id").distinct(), entries, ["event_id"])
     return as_inbox_rows(unread.join(repeats, "event_id", "left_anti"))
 
 

@@ -21,6 +21,9 @@ ORDER_KEY = ["order_number", "order_day"]
 REGISTERED_AS = [f"{fold('doc_name')} AS order_number", "CAST(doc_date AS DATE) AS order_day"]
 REFERRED_AS = [f"{fold('origin_number')} AS order_number", f"{read_date('origin_date')} AS order_day"]
 
+# Reports name a message that we sent by its id.
+REPORTED_AS = f"{fold('sent_msg_id')} AS msg_key"
+
 # Which of several fitting order lines wins.
 LINE_ORDER = "line_no IS NULL, line_no, line_id"
 
@@ -130,11 +133,15 @@ def enrich_lines(lines: DataFrame, products: DataFrame, units: DataFrame) -> Dat
     return attach_units(lines.join(known, "product_id", "left"), units)
 
 
+def sent_message_index(registry: DataFrame) -> DataFrame:
+    """(msg_key, doc_id, doc_type) of every sent message. Of ids that fold alike, the greatest counts."""
+    sent = registry.selectExpr(f"{fold('msg_id')} AS msg_key", "msg_id", "doc_id", "doc_type")
+    return last_per_key(sent, ["msg_key"], "msg_id").drop("msg_id")
+
+
 def match_status_reports(items: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``doc_id`` and ``doc_type`` of the sent message that ``sent_msg_id`` names, of any type."""
-    sent = registry.selectExpr(f"{fold('msg_id')} AS msg_key", "msg_id", "doc_id", "doc_type")
-    index = last_per_key(sent, ["msg_key"], "msg_id").drop("msg_id")
-    return lookup(items.selectExpr("*", f"{fold('sent_msg_id')} AS msg_key"), index, ["msg_key"]).drop("msg_key")
+    return lookup(items.selectExpr("*", REPORTED_AS), sent_message_index(registry), ["msg_key"]).drop("msg_key")
 
 
 def match_outbox_events(events: DataFrame, registry: DataFrame) -> DataFrame:

@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from orderwire.functions.codes import fold, folded, is_code, one_of, quote
 from orderwire.functions.times import read_local_time
 from orderwire.operators import documents
-from orderwire.operators.bodies import BODY_KEY, decode_bodies, requested_bodies
+from orderwire.operators.bodies import MESSAGE_KEY, decode_bodies, requested_bodies
 from orderwire.operators.keyed import aggregate, lookup
-from orderwire.operators.matching import IS_ORDER_ROW, match_orders, match_status_reports
+from orderwire.operators.matching import REFERRED_AS, REPORTED_AS
 from orderwire.operators.reconcile import RESPONSE_FIELDS, gate_messages
 from orderwire.operators.running import running
-from orderwire.operators.scans import parse_once
 from orderwire.vocabulary import APPLIED, DOCUMENT_TYPES, ORDER_DOC_TYPE, PROCESSED
 
-MESSAGE_KEY = [*BODY_KEY, "route"]
-
 # The two orders in which events can act, as sortable values of one type. Nulls come last.
 BY_EVENT_TIME = "struct(event_ts IS NULL AS untimed, event_ts, box_id IS NULL AS unboxed, box_id, page_seq, pos)"
 BY_ARRIVAL = """struct(true AS untimed, CAST(NULL AS TIMESTAMP_LTZ) AS event_ts,
@@ -44,37 +41,38 @@ def read_messages(events: DataFrame, bodies: DataFrame, keep_xml: bool = False)
         for name in documents.ORIGIN
     ]
     is_change = f"route = 'ORDRSP' AND {is_code('doc.response.status', 'Changed')}"
-
-    def parse(rows: DataFrame) -> DataFrame:
-        return (
-            decode_bodies(rows, _MESSAGE_SHAPE)
-            .where("doc IS NOT NULL")
-            .selectExpr(
-                *MESSAGE_KEY,
-                *origin,
-                "doc.response.status",
-                f"IF({is_change}, doc.response.lines, NULL) AS lines",
-                "doc.advice.number AS advice_number",
-                f"{read_local_time('doc.advice.document_date')} AS despatched_at",
-                f"IF(route = 'STSMSG', {sent_msg_id}, NULL) AS sent_msg_id",
-                f"{report_text} AS report_text",
-                *(["document_xml"] if keep_xml else []),
-            )
+    return (
+        decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE)
+        .where("doc IS NOT NULL")
+        .selectExpr(
+            *MESSAGE_KEY,
+            *origin,
+            "doc.response.status",
+            f"IF({is_change}, doc.response.lines, NULL) AS lines",
+            "doc.advice.number AS advice_number",
+            f"{read_local_time('doc.advice.document_date')} AS despatched_at",
+            f"IF(route = 'STSMSG', {sent_msg_id}, NULL) AS sent_msg_id",
+            f"{report_text} AS report_text",
+            *(["document_xml"] if keep_xml else []),
         )
-
-    return parse_once(requested_bodies(bodies, events, "route"), MESSAGE_KEY, parse)
+    )
 
 
-def resolve_messages(messages: DataFrame, registry: DataFrame, orders: DataFrame) -> DataFrame:
+def resolve_messages(messages: DataFrame, orders: DataFrame, sent_messages: DataFrame) -> DataFrame:
     """Add the sent document that each message is about: doc_id, doc_type (folded) and, for an order, order_id.
 
-    Responses and advices are looked up in the order index ``orders``, reports in ``registry``.
+    Responses and advices are found in an ``order_index`` and reports in a ``sent_message_index``. The two are
+    searched as one, so that messages are shuffled once and not on a key that most of them lack.
     """
-    return match_status_reports(match_orders(messages, orders), registry).selectExpr(
-        "* EXCEPT (order_id, doc_id, doc_type)",
-        "coalesce(order_id, doc_id) AS doc_id",
-        f"IF(order_id IS NULL, {fold('doc_type')}, {quote(folded(ORDER_DOC_TYPE))}) AS doc_type",
-        f"coalesce(order_id, IF({IS_ORDER_ROW}, doc_id, NULL)) AS order_id",
+    by_number = "concat('order ', order_day, ' ', order_number)"
+    by_message = "concat('message ', msg_key)"
+    order_type = quote(folded(ORDER_DOC_TYPE))
+    index = orders.selectExpr(f"{by_number} AS reference", "order_id AS doc_id", f"{order_type} AS doc_type").union(
+        sent_messages.selectExpr(by_message, "doc_id", fold("doc_type"))
+    )
+    keyed = messages.selectExpr("*", *REFERRED_AS, REPORTED_AS, f"coalesce({by_number}, {by_message}) AS reference")
+    return lookup(keyed, index, ["reference"]).selectExpr(
+        *messages.columns, "doc_id", "doc_type", f"IF(doc_type = {order_type}, doc_id, NULL) AS order_id"
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from orderwire.functions.codes import one_of
@@ -10,13 +11,25 @@ from orderwire.functions.codes import one_of
 MAX_PICKED_FILES = 10_000
 
 
+def _bytes_read(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` give every core of the cluster a full split to read."""
-    spark = rows.sparkSession
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return size >= split_size * spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * cores
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are within the session's broadcast threshold."""
+    return _bytes_read(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -31,15 +44,18 @@ def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame]
 
 
 def files_with(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A large file ``scan`` narrowed to the files in which ``wanted`` finds a row; otherwise all of it.
+    """A large file ``scan`` narrowed to the files in which ``wanted`` finds a row. Anything else is left whole.
 
     Landed payloads pile up for years while a run needs the last few. Searching the id columns first costs a
     small share of the bytes and spares reading the payloads of every other file.
     """
     if not fills_cluster(scan):
         return scan
-    found = wanted(scan.selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
-    files = [row[0] for row in found.take(MAX_PICKED_FILES + 1)]
+    try:
+        located = scan.withColumn("_file", scan.metadataColumn("_metadata").file_path)
+    except AnalysisException:
+        return scan
+    files = [row[0] for row in wanted(located).select("_file").distinct().take(MAX_PICKED_FILES + 1)]
     if len(files) > MAX_PICKED_FILES:
         return scan
     return scan.where(one_of("_metadata.file_path", files) if files else "false")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.functions.codes import quote
 from orderwire.operators import documents, inbox, matching, payloads
-from orderwire.operators.bodies import BODY_KEY, decode_bodies, requested_bodies
+from orderwire.operators.bodies import MESSAGE_KEY, decode_bodies, requested_bodies
 from orderwire.operators.keyed import aggregate, lookup
-from orderwire.operators.scans import files_with, parse_once
+from orderwire.operators.scans import parse_once
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -61,19 +61,16 @@ def decode_message_bodies(
 ) -> DataFrame:
     """Decode each pending message's body to XML, or say at which layer it fails; quarantine the bad ones."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-
-    def decode(bodies: DataFrame) -> DataFrame:
-        return decode_bodies(bodies).selectExpr(
-            *BODY_KEY, "state", "document_xml", "IF(state = 'OK', NULL, payload) AS payload"
-        )
-
     with scratch_scope(), warehouse.transaction("decode_message_bodies") as transaction:
         routed = inbox.route_pending(warehouse.read("inbox"), message_format)
-        events = materialize(routed.where(inbox.HAS_BODY).selectExpr("event_id", *BODY_KEY, "route"))
-        bodies = files_with(warehouse.given("bodies"), lambda scan: requested_bodies(scan, events))
-        decoded = materialize(parse_once(requested_bodies(bodies, events), BODY_KEY, decode))
+        events = materialize(routed.where(inbox.HAS_BODY).selectExpr("event_id", *MESSAGE_KEY))
+        decoded = materialize(
+            decode_bodies(requested_bodies(warehouse.read("bodies"), events)).selectExpr(
+                *MESSAGE_KEY, "state", "document_xml", "IF(state = 'OK', NULL, payload) AS payload"
+            )
+        )
         refused = payloads.quarantine_rows(decoded.where("state != 'OK'"), "bodies", "message_id", "state")
-        transaction.replace("decoded_documents", lookup(events, decoded, BODY_KEY).fillna({"state": "MISSING"}))
+        transaction.replace("decoded_documents", lookup(events, decoded, MESSAGE_KEY).fillna({"state": "MISSING"}))
         transaction.replace("body_quarantine", refused)
     return warehouse.read("decoded_documents")
 

@@ -12,12 +12,13 @@ from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 
 
-def record_pages(transaction: Transaction, parsed_pages: DataFrame) -> None:
-    """Store what reading pages leads to besides events: offsets, how far each feed is read, and quarantine."""
-    transaction.replace("boxes", feed.advance_offsets(transaction.read("boxes"), parsed_pages))
-    positions = transaction.read("feed_positions").union(parsed_pages.selectExpr("box_id", "page_seq"))
+def record_pages(transaction: Transaction, entries: DataFrame) -> None:
+    """Store what exploded pages lead to besides events: offsets, how far each feed is read, and quarantine."""
+    pages = entries.where("coalesce(pos, 0) = 0")
+    transaction.replace("boxes", feed.advance_offsets(transaction.read("boxes"), pages))
+    positions = transaction.read("feed_positions").union(pages.selectExpr("box_id", "page_seq"))
     transaction.replace("feed_positions", aggregate(positions, ["box_id"], "max(page_seq) AS page_seq"))
-    refused = parsed_pages.where("verdict != 'VALID'")
+    refused = pages.where("verdict != 'VALID'")
     transaction.append("page_quarantine", quarantine_rows(refused, "event_pages", "page_seq"))
 
 
@@ -35,12 +36,13 @@ def ingest(warehouse: Warehouse) -> DataFrame:
         listed = pages.join(boxes.selectExpr("box_id", "last_page_seq"), "box_id")
         return listed.where("last_page_seq IS NULL OR page_seq > last_page_seq")
 
-    pages = materialize(feed.parse_pages(unread(files_with(warehouse.given("event_pages"), unread))))
+    pages = unread(files_with(warehouse.read("event_pages"), unread))
+    entries = materialize(feed.explode_pages(feed.parse_pages(pages)))
     known = warehouse.read("inbox").select("event_id").union(warehouse.read("inbox_archive").select("event_id"))
-    events = feed.new_events(feed.explode_events(pages), boxes.where("last_page_seq IS NULL"), known)
+    events = feed.new_events(entries.where("event_id IS NOT NULL"), boxes.where("last_page_seq IS NULL"), known)
     with warehouse.transaction("ingest_events") as transaction:
         transaction.append("inbox", events)
-        record_pages(transaction, pages)
+        record_pages(transaction, entries)
     return transaction.written("inbox")
 
 

@@ -14,9 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from orderwire.operators import effects, inbox, matching, outcomes, reconcile
-from orderwire.operators.bodies import requested_bodies
 from orderwire.operators.keyed import with_keys_in
-from orderwire.operators.scans import files_with
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -34,7 +32,7 @@ class Step:
 class Run:
     """The current run over a warehouse's pending events. Each stage is computed when first needed, and once.
 
-    ``keep_xml`` carries the decoded documents along, which only the inbox and the audit log need.
+    ``keep_xml`` says that ``documents`` will be needed, so that bodies are decoded once for all stages.
     ``visible`` is a condition on the registry rows that the run may see.
     """
 
@@ -64,18 +62,16 @@ class Run:
         """The registry rows that documents are resolved against."""
         return self.start.read("registry").where(self.visible)
 
-    @cached_property
-    def messages(self) -> DataFrame:
-        """The events' documents, parsed and resolved."""
-        return self._stage("messages", lambda: self._resolve(self._read_messages(self.keep_xml)))
-
     @cached_property
     def documents(self) -> DataFrame:
-        """The decoded XML of the events' documents."""
-        if "document_xml" in self.messages.columns:
-            return self.messages
+        """The events' documents, parsed and with their decoded XML."""
         return self._stage("documents", lambda: self._read_messages(keep_xml=True))
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The events' documents, parsed and resolved. The XML stays behind, so the joins do not move it."""
+        return self._stage("messages", self._resolve_messages)
+
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of the Changed responses, compared with their order lines."""
@@ -156,11 +152,12 @@ class Run:
         return reader.parquet(self.warehouse.path(self._kept_stages[name]))
 
     def _read_messages(self, keep_xml: bool) -> DataFrame:
-        bodies = files_with(self.start.given("bodies"), lambda scan: requested_bodies(scan, self.events))
-        return outcomes.read_messages(self.events, bodies, keep_xml)
+        return outcomes.read_messages(self.events, self.start.read("bodies"), keep_xml)
 
-    def _resolve(self, messages: DataFrame) -> DataFrame:
-        return outcomes.resolve_messages(messages, self.registry, matching.order_index(self.registry))
+    def _resolve_messages(self) -> DataFrame:
+        parsed = self.documents.drop("document_xml") if self.keep_xml else self._read_messages(keep_xml=False)
+        orders, sent = matching.order_index(self.registry), matching.sent_message_index(self.registry)
+        return outcomes.resolve_messages(parsed, orders, sent)
 
     def _compare_lines(self) -> DataFrame:
         changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")

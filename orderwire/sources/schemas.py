@@ -135,9 +135,7 @@ _STREAMED = {
         event_ts TIMESTAMP, message_id STRING, circulation_id STRING, message_format STRING,
         document_type STRING, route STRING, event_raw STRING"""
     ),
-    "landed_documents": Table(
-        "batch_id BIGINT, box_id STRING, message_id STRING, root_name STRING, document_xml STRING"
-    ),
+    "landed_documents": Table("box_id STRING, message_id STRING, root_name STRING, document_xml STRING"),
     "waiting_events": Table("event_id STRING, box_id STRING, message_id STRING, document_type STRING"),
     "event_documents": Table(
         """event_id STRING, box_id STRING, message_id STRING, document_type STRING, readable BOOLEAN,

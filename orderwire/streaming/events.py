@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwire.operators import effects, feed, inbox, matching, outcomes
 from orderwire.operators.bodies import BODY_KEY, decode_bodies
 from orderwire.operators.keyed import lookup, with_keys_in
+from orderwire.operators.scans import files_with
 from orderwire.plans import steps
 from orderwire.plans.ingest import record_pages
 from orderwire.plans.run import Run
@@ -39,7 +40,7 @@ def stream_ingest_events(
         copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "event_raw", "copies_so_far")
         store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
         store("inbox", feed.as_inbox_rows(new_events(copies)))
-        record_pages(transaction, batch.where("page_seq IS NOT NULL AND coalesce(pos, 0) = 0"))
+        record_pages(transaction, batch.where("page_seq IS NOT NULL"))
 
     stream.run(with_copy_counts(feed.explode_pages(pages)), load)
     loaded = warehouse.read("inbox") if warehouse.is_stored("inbox") else warehouse.empty("inbox")
@@ -61,12 +62,12 @@ class _MicroBatchRun(Run):
     def events(self) -> DataFrame:
         return self._arrived.where("NOT is_processed").unionByName(self.start.read("failed_events"))
 
-    def _resolve(self, messages: DataFrame) -> DataFrame:
+    def _resolve_messages(self) -> DataFrame:
         # A batch is small beside the registry, so that is narrowed to the rows in question before it is indexed.
-        messages = materialize(messages)
-        now, at_start = (matching.rows_named_by(messages, rows) for rows in (self.registry, self._starting_registry))
-        reported = matching.rows_reported_on(messages, self.registry)
-        return outcomes.resolve_messages(messages, reported, matching.held_order_index(now, at_start))
+        parsed = materialize(self._read_messages(keep_xml=False))
+        now, at_start = (matching.rows_named_by(parsed, rows) for rows in (self.registry, self._starting_registry))
+        sent = matching.sent_message_index(matching.rows_reported_on(parsed, self.registry))
+        return outcomes.resolve_messages(parsed, matching.held_order_index(now, at_start), sent)
 
 
 def stream_process_events(
@@ -107,16 +108,12 @@ def stream_process_events(
 
 
 def _landed_earlier(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Stored documents among which are all that ``events`` name.
+    """The documents of earlier batches that ``events`` name, each once."""
 
-    Only the id columns of the whole store are searched. The XML is then read from the oldest batch needed
-    onwards, and as a body lands about when its event does, that is a small part of the store.
-    """
-    stored = warehouse.read("landed_documents")
-    if not warehouse.is_stored("landed_documents"):
-        return stored
-    oldest = with_keys_in(stored, events, BODY_KEY).selectExpr("min(batch_id)").first()[0]
-    return stored.where("false" if oldest is None else f"batch_id >= {oldest}")
+    def named(documents: DataFrame) -> DataFrame:
+        return with_keys_in(documents, events, BODY_KEY)
+
+    return named(files_with(warehouse.read("landed_documents"), named)).dropDuplicates(BODY_KEY)
 
 
 def stream_attach_bodies(
@@ -139,21 +136,20 @@ def stream_attach_bodies(
     copies = with_copy_counts(routed.selectExpr(*inbox.COPY_KEY, *BODY_KEY, "document_type", "route"))
     decoded = decode_bodies(stream.read_spread("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
 
+    def without_repeats(batch: DataFrame) -> DataFrame:
+        """A row for each new event and each distinct body. One shuffle serves both, as only events have an id."""
+        body = f"IF(event_id IS NULL, struct({', '.join(BODY_KEY)}), NULL) AS body"
+        return new_events(batch.selectExpr("*", body), also_by=["body"]).drop("body")
+
     def attach(transaction: Transaction, batch: DataFrame) -> None:
-        announced = materialize(
-            new_events(batch.where("event_id IS NOT NULL").selectExpr(*copies.columns))
-            .where(f"{inbox.HAS_BODY} AND box_id IS NOT NULL AND message_id IS NOT NULL")
-            .selectExpr("event_id", *BODY_KEY, "document_type")
-        )
-        landed = batch.where("event_id IS NULL").selectExpr(f"{stream.last_batch + 1}L AS batch_id", *decoded.columns)
+        landed = batch.where("event_id IS NULL").selectExpr(*decoded.columns)
+        announced = batch.where(inbox.HAS_BODY).selectExpr("event_id", *BODY_KEY, "document_type").dropna(subset=BODY_KEY)
+        documents = landed.unionByName(_landed_earlier(warehouse, announced).join(landed, BODY_KEY, "left_anti"))
         events = announced.union(warehouse.read("waiting_events"))
-        documents = with_keys_in(landed.union(_landed_earlier(warehouse, announced)), events, BODY_KEY)
-        pairs = lookup(events, documents.dropDuplicates(BODY_KEY), BODY_KEY)
+        pairs = lookup(events, documents, BODY_KEY, "inner").selectExpr("*", "root_name IS NOT NULL AS readable")
         transaction.append("landed_documents", landed)
-        transaction.replace("waiting_events", pairs.where("batch_id IS NULL"))
-        transaction.append(
-            "event_documents", pairs.where("batch_id IS NOT NULL").selectExpr("*", "root_name IS NOT NULL AS readable")
-        )
+        transaction.append("event_documents", pairs)
+        transaction.replace("waiting_events", lookup(events, documents, BODY_KEY, "left_anti"))
 
-    stream.run(copies.unionByName(decoded, allowMissingColumns=True), attach)
+    stream.run(copies.unionByName(decoded, allowMissingColumns=True), attach, reduce=without_repeats)
     return warehouse.read("event_documents").drop("document_xml")

@@ -4,7 +4,7 @@ No stream has a watermark, because an event counts however late it comes and a r
 it comes. Results are therefore kept in warehouse tables, which a late event can still correct.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -93,14 +93,16 @@ def with_copy_counts(copies: DataFrame) -> DataFrame:
     return copies.unionByName(counts, allowMissingColumns=True)
 
 
-def new_events(batch: DataFrame) -> DataFrame:
-    """From a batch of ``with_copy_counts``: the first copy of each event whose copies are all in this batch."""
+def new_events(batch: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """From a batch of ``with_copy_counts``: the first copy of each event whose copies are all in this batch.
+
+    Rows that are no events pass too, one for each value of the columns ``also_by``.
+    """
+    seen_before = "max(copies_so_far) > count(page_seq) AS seen_before"
     return (
-        first_per_key(
-            batch, ["event_id"], f"page_seq IS NULL, {FEED_ORDER}", "count(page_seq) = max(copies_so_far) AS is_new"
-        )
-        .where("is_new")
-        .drop("is_new", "copies_so_far")
+        first_per_key(batch, ["event_id", *also_by], f"page_seq IS NULL, {FEED_ORDER}", seen_before)
+        .where("seen_before IS NOT TRUE")
+        .drop("seen_before", "copies_so_far")
     )
 
 
