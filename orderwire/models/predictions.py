@@ -12,44 +12,56 @@ from orderwire.sources.warehouse import Warehouse
 TRAIN_BEFORE = date(2024, 4, 1)
 
 
-def _train_and_score(
-    warehouse: Warehouse, name: str, target: str, family: str, untrained: float, train_before: date
+def _predict(
+    warehouse: Warehouse, name: str, target: str, family: str, untrained: float, train_before: date, retrain: bool
 ) -> DataFrame:
     """(order_id, target, prediction) from ``train_before`` on; ``untrained`` if there is nothing to learn from.
 
-    The model is saved in the output folder, and the commit's mark ``name`` says where.
+    The model is saved in the output folder, and the commit's mark ``name`` says where. Unless ``retrain``, one
+    that is already there is used as it is.
     """
-    orders = with_document_history(warehouse.read("purchase_orders"), warehouse.read("bodies"), warehouse.read("registry"))
+    orders = with_document_history(*map(warehouse.read, ["purchase_orders", "bodies", "registry"]))
     known = orders.selectExpr("order_id", "partner_id", "store_id", "order_date", "due_date", f"{target} AS target")
     is_past = f"order_date < TIMESTAMP_NTZ '{train_before.isoformat()}'"
     is_example = f"{is_past} AND target IS NOT NULL"
     described, (examples,) = materialize_counting(
         order_model.describe_orders(known, warehouse.read("order_lines")), is_example
     )
+    if examples and (retrain or name not in warehouse.marks):
+        with warehouse.transaction(f"train {name}") as transaction:
+            transaction.marks[name] = transaction.new_folder(name)
+            order_model.train(described.where(is_example), family, warehouse.path(transaction.marks[name]))
+
     new_orders = described.where(f"NOT {is_past}")
-    if not examples:
+    if name not in warehouse.marks:
         return new_orders.selectExpr("*", f"{untrained!r}D AS prediction")
-
-    with warehouse.transaction(f"train {name}") as transaction:
-        transaction.marks[name] = transaction.new_folder(name)
-        order_model.train(described.where(is_example), family, warehouse.path(transaction.marks[name]))
     return order_model.score(new_orders, warehouse.path(warehouse.marks[name]))
 
 
 def predict_order_change(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: date = TRAIN_BEFORE,
+    retrain: bool = True,
 ) -> DataFrame:
     """Give each order from ``train_before`` on its probability of being changed or rejected, and its true label."""
     label = "IF(responses > 0, CAST(was_changed OR was_rejected AS INT), NULL)"
     warehouse = Warehouse(spark, input_dir, output_dir)
-    scored = _train_and_score(warehouse, "order_change_model", label, "binomial", 0.5, train_before)
+    scored = _predict(warehouse, "order_change_model", label, "binomial", 0.5, train_before, retrain)
     return scored.selectExpr("order_id", "target AS label", "prediction AS probability")
 
 
 def predict_despatch_lead_time(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: date = TRAIN_BEFORE,
+    retrain: bool = True,
 ) -> DataFrame:
     """Give each order from ``train_before`` on the days expected until its despatch, and the days it took."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    scored = _train_and_score(warehouse, "lead_time_model", "lead_days", "gaussian", 0.0, train_before)
+    scored = _predict(warehouse, "lead_time_model", "lead_days", "gaussian", 0.0, train_before, retrain)
     return scored.selectExpr("order_id", "target AS lead_days", "greatest(prediction, 0) AS predicted_days")

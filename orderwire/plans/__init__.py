@@ -25,7 +25,7 @@ from orderwire.plans.extraction import (
     status_report_items,
     validate_payloads,
 )
-from orderwire.plans.ingest import advance_mailbox_offsets, compact_inbox, ingest_events
+from orderwire.plans.ingest import advance_mailbox_offsets, compact_inbox, ingest_events, list_fetch_requests
 from orderwire.plans.processing import (
     drain_backlog_with_reexport,
     ingest_and_process,
@@ -69,6 +69,7 @@ __all__ = [
     "ingest_events",
     "line_coverage_by_buyer_code",
     "line_coverage_by_gtin",
+    "list_fetch_requests",
     "mark_processed",
     "match_by_catalog",
     "match_documents_to_orders",

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.functions.times import read_instant, utc_day
 from orderwire.operators import feed
-from orderwire.operators.inbox import FEED_ORDER
+from orderwire.operators.bodies import BODY_KEY
+from orderwire.operators.inbox import FEED_ORDER, HAS_BODY, route_pending
 from orderwire.operators.keyed import aggregate, first_per_key, overall
 from orderwire.operators.payloads import quarantine_rows
 from orderwire.operators.scans import files_with
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
+from orderwire.vocabulary import MESSAGE_FORMAT
 
 
 def record_pages(transaction: Transaction, entries: DataFrame) -> None:
@@ -67,6 +69,23 @@ def advance_mailbox_offsets(spark: SparkSession, input_dir: str, output_dir: str
     return boxes.selectExpr("box_id", "previous_event_id", "last_event_id", "page_seq", "moved")
 
 
+def list_fetch_requests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, message_format: str = MESSAGE_FORMAT
+) -> DataFrame:
+    """Store and return what the mailbox client should fetch next.
+
+    That is a PAGE for each mailbox, after its offset, and the BODY of each pending message in a supported format
+    that has not landed, with the number of events waiting for it.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    pages = warehouse.read("boxes").selectExpr("'PAGE' AS kind", "box_id", "last_event_id AS after_event_id")
+    waiting = route_pending(warehouse.read("inbox"), message_format).where(HAS_BODY).dropna(subset=BODY_KEY)
+    bodies = aggregate(waiting, BODY_KEY, "'BODY' AS kind", "count(*) AS waiting_events").join(
+        warehouse.read("bodies").selectExpr(*BODY_KEY).distinct(), BODY_KEY, "left_anti"
+    )
+    return warehouse.save("fetch_requests", pages.unionByName(bodies, allowMissingColumns=True))
+
+
 def compact_inbox(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keep_days: int = 70
 ) -> DataFrame:

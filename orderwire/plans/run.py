@@ -55,6 +55,8 @@ class Run:
     @cached_property
     def events(self) -> DataFrame:
         """The routed events to act on."""
+        if "stream_start" in self.warehouse.marks:
+            raise RuntimeError(f"A stream applies the events in {self.warehouse.output_dir}; they would act twice")
         return self._stage("events", lambda: inbox.route_pending(self.start.read("inbox"), self.message_format))
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from orderwire.reports.audits import (
     check_recipient,
+    check_sender,
     duplicate_documents,
     line_amount_audit,
     shelf_life_check,
@@ -37,6 +38,7 @@ __all__ = [
     "approx_frequent_changed_gtins",
     "approx_response_latency",
     "check_recipient",
+    "check_sender",
     "confirmed_price_history",
     "conflicting_order_events",
     "duplicate_documents",

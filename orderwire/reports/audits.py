@@ -31,6 +31,32 @@ def check_recipient(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+def check_sender(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find responses and advices whose sender is MISSING or FOREIGN, that is, not their order's supplier.
+
+    A run goes by order number and date alone, so it would let such a document change the order. Orders whose
+    supplier or its GLN is unknown cannot be checked.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    headers = documents.responses_and_advices(warehouse.read("bodies"), "sender_gln", *documents.ORIGIN)
+    glns = warehouse.read("partners").selectExpr("partner_id", "gln AS partner_gln").dropna()
+    suppliers = warehouse.read("purchase_orders").selectExpr("order_id", "partner_id").join(glns, "partner_id")
+    matched = matching.match_orders(headers, matching.order_index(warehouse.read("registry"), historic=True))
+    return (
+        lookup(matched, suppliers, ["order_id"], "inner")
+        .where(f"{fold('sender_gln')} IS DISTINCT FROM {fold('partner_gln')}")
+        .selectExpr(
+            "message_id",
+            "kind",
+            "order_id",
+            "partner_id",
+            "partner_gln",
+            "sender_gln",
+            f"IF({fold('sender_gln')} != '', 'FOREIGN', 'MISSING') AS reason",
+        )
+    )
+
+
 def line_amount_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find response lines whose net, VAT or gross amount is off by more than 0.01; a run copies them unchecked."""
     lines = documents.response_lines(

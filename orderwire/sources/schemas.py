@@ -90,6 +90,9 @@ _LOGS = {
 # Tables that the other batch jobs write.
 _DERIVED = {
     "feed_positions": Table("box_id STRING, page_seq BIGINT"),
+    "fetch_requests": Table(
+        "kind STRING, box_id STRING, after_event_id STRING, message_id STRING, waiting_events BIGINT"
+    ),
     "inbox_archive": Table(f"{_INBOX}, event_day DATE", partition_by="event_day"),
     "page_quarantine": Table(_QUARANTINE),
     "body_quarantine": Table(_QUARANTINE),

@@ -1,6 +1,11 @@
 """Structured Streaming jobs."""
 
-from orderwire.streaming.events import stream_attach_bodies, stream_ingest_events, stream_process_events
+from orderwire.streaming.events import (
+    stream_attach_bodies,
+    stream_ingest_and_process,
+    stream_ingest_events,
+    stream_process_events,
+)
 from orderwire.streaming.monitors import (
     stream_delivery_state,
     stream_hourly_event_counts,
@@ -14,6 +19,7 @@ __all__ = [
     "stream_attach_bodies",
     "stream_delivery_state",
     "stream_hourly_event_counts",
+    "stream_ingest_and_process",
     "stream_ingest_events",
     "stream_latest_prices",
     "stream_mailbox_sessions",

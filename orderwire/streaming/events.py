@@ -1,6 +1,6 @@
 """The continuous forms of loading and processing events."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,24 @@ from orderwire.streaming.runner import Stream, new_events, with_copy_counts
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
+def _landing_entries(stream: Stream) -> DataFrame:
+    """The exploded pages of the listed mailboxes, with copy counts, for a stream that owns the inbox."""
+    if stream.last_batch < 0 and stream.warehouse.is_stored("inbox"):
+        raise RuntimeError(f"{stream.warehouse.output_dir} already has an inbox that this stream did not load")
+    pages = stream.read_spread("event_pages").join(stream.warehouse.read("boxes"), "box_id", "left_semi")
+    return with_copy_counts(feed.explode_pages(feed.parse_pages(pages)))
+
+
+def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> DataFrame:
+    """Store a batch of ``_landing_entries``; returns the inbox rows that it adds."""
+    copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "event_raw", "copies_so_far")
+    events = feed.as_inbox_rows(new_events(copies))
+    store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
+    store("inbox", events)
+    record_pages(transaction, batch.where("page_seq IS NOT NULL"))
+    return events
+
+
 def stream_ingest_events(
     spark: SparkSession,
     input_dir: str,
@@ -28,21 +46,11 @@ def stream_ingest_events(
     """Load pages as they land into an inbox that starts empty, each event once; returns that inbox.
 
     Offsets are kept current and bad pages quarantined, but the stream itself resumes from its checkpoint.
+    It reads the mailboxes that are listed when it starts.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_ingest_events", warehouse, files_per_batch, interval)
-    if stream.last_batch < 0 and warehouse.is_stored("inbox"):
-        raise RuntimeError(f"{warehouse.output_dir} already has an inbox that this stream did not load")
-
-    pages = feed.parse_pages(stream.read("event_pages").join(warehouse.read("boxes"), "box_id", "left_semi"))
-
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "event_raw", "copies_so_far")
-        store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
-        store("inbox", feed.as_inbox_rows(new_events(copies)))
-        record_pages(transaction, batch.where("page_seq IS NOT NULL"))
-
-    stream.run(with_copy_counts(feed.explode_pages(pages)), load)
+    stream.run(_landing_entries(stream), partial(_load, warehouse))
     loaded = warehouse.read("inbox") if warehouse.is_stored("inbox") else warehouse.empty("inbox")
     return loaded.drop("is_processed", "document_xml")
 
@@ -70,6 +78,33 @@ class _MicroBatchRun(Run):
         return outcomes.resolve_messages(parsed, matching.held_order_index(now, at_start), sent)
 
 
+def _apply(warehouse: Warehouse, transaction: Transaction, arrived: DataFrame) -> None:
+    """Store a run over the routed events that have ``arrived`` and those that failed before."""
+    stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
+    run = _MicroBatchRun(warehouse, arrived, stream_start.read("registry"))
+    run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
+    transaction.replace("failed_events", run.outcomes.where("NOT processed"))
+
+
+def _require_unprocessed(stream: Stream) -> None:
+    if stream.last_batch < 0 and "finished_runs" in stream.warehouse.marks:
+        raise RuntimeError(f"Other runs have applied events in {stream.warehouse.output_dir}; they would act twice")
+
+
+def _order_standings(warehouse: Warehouse) -> DataFrame:
+    return (
+        warehouse.read("purchase_orders")
+        .join(effects.order_activity(warehouse.read("outcomes")), "order_id", "left")
+        .selectExpr(
+            "order_id",
+            "status_code",
+            "event_id AS last_event_id",
+            "coalesce(applied_events, 0) AS applied_events",
+            "coalesce(changed, false) AS changed",
+        )
+    )
+
+
 def stream_process_events(
     spark: SparkSession,
     input_dir: str,
@@ -81,30 +116,40 @@ def stream_process_events(
 ) -> DataFrame:
     """Apply inbox events to orders as they arrive; returns where each order stands.
 
-    Each batch is a processing run whose events act in arrival order. It stores only the order, line and registry
-    rows that it touches. Events that fail are kept in ``failed_events`` and tried again with every later batch.
+    Each batch is a processing run whose events act in arrival order. Events that fail are kept in
+    ``failed_events`` and tried again with every later batch. That table, not the inbox's flags, then says what is
+    pending, so an output folder is processed either by a stream or by batch runs.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_process_events", warehouse, files_per_batch, interval)
+    _require_unprocessed(stream)
+    stream.run_on_new_events(inbox.route_copies(stream.read("inbox"), message_format), partial(_apply, warehouse))
+    return _order_standings(warehouse)
 
-    def apply(transaction: Transaction, arrived: DataFrame) -> None:
-        stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
-        run = _MicroBatchRun(warehouse, arrived, stream_start.read("registry"))
-        run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
-        transaction.replace("failed_events", run.outcomes.where("NOT processed"))
 
-    stream.run_on_new_events(inbox.route_copies(stream.read("inbox"), message_format), apply)
-    return (
-        warehouse.read("purchase_orders")
-        .join(effects.order_activity(warehouse.read("outcomes")), "order_id", "left")
-        .selectExpr(
-            "order_id",
-            "status_code",
-            "event_id AS last_event_id",
-            "coalesce(applied_events, 0) AS applied_events",
-            "coalesce(changed, false) AS changed",
-        )
-    )
+def stream_ingest_and_process(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    message_format: str = MESSAGE_FORMAT,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Go from landing pages to updated orders continuously; returns where each order stands.
+
+    This is ``stream_ingest_events`` feeding ``stream_process_events``, with one commit per batch for both.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    stream = Stream("stream_ingest_and_process", warehouse, files_per_batch, interval)
+    _require_unprocessed(stream)
+
+    def load_and_apply(transaction: Transaction, batch: DataFrame) -> None:
+        events = _load(warehouse, transaction, batch)
+        _apply(warehouse, transaction, materialize(inbox.route_copies(events, message_format)))
+
+    stream.run(_landing_entries(stream), load_and_apply)
+    return _order_standings(warehouse)
 
 
 def _landed_earlier(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from orderwire.sources.schemas import TABLES
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Transaction, Warehouse
 
-BatchHandler = Callable[[Transaction, DataFrame], None]
+BatchHandler = Callable[[Transaction, DataFrame], object]
 
 
 @dataclass(frozen=True)

@@ -335,6 +335,15 @@ def expect_check_recipient(world):
             yield body.message_id, body.box_id, sender, recipient, "FOREIGN" if fold(recipient) else "MISSING"
 
 
+def expect_check_sender(world):
+    for order, responses, advices in order_documents(world):
+        gln = world.partner[order.partner_id].gln if order.partner_id in world.partner else None
+        for found in responses + advices:
+            if gln is not None and found.sender != fold(gln):
+                reason = "FOREIGN" if found.sender else "MISSING"
+                yield found.message_id, found.kind, order.order_id, order.partner_id, gln, found.envelope[1], reason
+
+
 def expect_line_amount_audit(world):
     for response, line in _lines(world):
         rules = [

@@ -77,6 +77,13 @@ def expect_advance_mailbox_offsets(world):
         yield box.box_id, box.last_event_id, offset, page_seq, offset != box.last_event_id
 
 
+def expect_list_fetch_requests(world):
+    waiting = Counter((event.box_id, event.message_id) for event in world.pending if wants_body(event))
+    missing = [pair for pair in waiting if None not in pair and pair not in world.body]
+    pages = [("PAGE", box.box_id, box.last_event_id, None, None) for box in world.boxes]
+    return pages + [("BODY", box_id, None, message_id, waiting[box_id, message_id]) for box_id, message_id in missing]
+
+
 def expect_compact_inbox(world):
     copies = Counter(row.event_id for row in world.inbox)
     newest = max(present(event.time for event in world.events), default=None)

@@ -17,10 +17,18 @@ def _hour(event):
     return event.time.replace(minute=0, second=0, microsecond=0)
 
 
-def expect_stream_ingest_events(world):
+def _loaded(world):
     listed = {box.box_id for box in world.boxes}
-    entries = entries_of(page for page in world.pages if page.box_id in listed)
-    return [(*envelope(row), row.page_seq, row.pos) for row in first_of_each(entries, lambda row: row.event_id)]
+    return first_of_each(entries_of(page for page in world.pages if page.box_id in listed), lambda row: row.event_id)
+
+
+def expect_stream_ingest_events(world):
+    return [(*envelope(row), row.page_seq, row.pos) for row in _loaded(world)]
+
+
+def expect_stream_ingest_and_process(world):
+    world.inbox = _loaded(world)
+    return expect_stream_process_events(world)
 
 
 def expect_stream_process_events(world):

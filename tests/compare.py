@@ -2,8 +2,13 @@
 
 from collections import Counter
 
+from datetime import datetime
+
+import duckdb
 from pyspark.sql import DataFrame
 
+from orderwire.sources.schemas import INPUTS
+
 # Result columns whose values the brute-force versions leave open; other tests check what must hold for them.
 OPEN_COLUMNS = {
     "ingest_events": ["event_raw"],
@@ -21,6 +26,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def naive(value):
+    """``value``, without its zone if it is a time."""
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
+def run_duckdb(statement: str, folder: str):
+    connection = duckdb.connect()
+    for table in INPUTS:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    return connection.execute(statement)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value * 1.000000123:.10g}")

@@ -1,12 +1,13 @@
-"""Every job with an exact result, against its brute-force version on tables full of odd rows."""
+"""Every job with an exact result, against its brute-force version and its SQL, on tables full of odd rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from orderwire.cli import JOBS
+from orderwire.statements import duckdb_statements
 from tests.brute_force import EXPECTED, World
-from tests.compare import OPEN_COLUMNS, assert_same_rows, rows_of
+from tests.compare import OPEN_COLUMNS, assert_same_rows, naive, rows_of, run_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,12 @@ def test_job_matches_brute_force(job, results, unruly_dir):
     assert_same_rows(results[job].result(), expected)
 
 
+@pytest.mark.parametrize("job", duckdb_statements())
+def test_job_matches_its_sql(job, results, unruly_dir):
+    in_utc = [[naive(value) for value in row] for row in results[job].result()]
+    assert_same_rows(in_utc, run_duckdb(duckdb_statements()[job], unruly_dir).fetchall())
+
+
 @pytest.mark.parametrize("job", ["supplier_line_changes", "order_response_lines", "ingest_and_process"])
 def test_job_matches_brute_force_on_the_sample_data(job, spark, sample_data):
     folder = sample_data / "sf0.01"
