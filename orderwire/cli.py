@@ -41,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="folder with the landed data and the starting tables")
         command.add_argument("output_dir", help="folder that holds what jobs write; keep it between runs")
-        command.add_argument("--result-dir", help="write the job's result to this new folder instead of showing its top")
+        command.add_argument(
+            "--result-dir", help="write the job's result to this new folder instead of showing its top"
+        )
         command.add_argument("--result-format", choices=FORMATS, default="parquet")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

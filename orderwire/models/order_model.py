@@ -35,7 +35,9 @@ _FEATURES = [
 
 def describe_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Add the size and value of each order."""
-    sizes = aggregate(order_lines, ["order_id"], "count(*) AS line_count", "CAST(sum(net_sum) AS DOUBLE) AS order_value")
+    sizes = aggregate(
+        order_lines, ["order_id"], "count(*) AS line_count", "CAST(sum(net_sum) AS DOUBLE) AS order_value"
+    )
     return orders.join(sizes, "order_id", "left").fillna({"line_count": 0})
 
 
@@ -60,7 +62,9 @@ def _with_features(orders: DataFrame, model_dir: str) -> DataFrame:
     effects = orders.sparkSession.read.schema(_EFFECT_COLUMNS).parquet(f"{model_dir}/effects")
     for factor in _FACTORS:
         own = effects.where(f"factor = {quote(factor)}")
-        orders = lookup(orders, own.selectExpr(f"level AS {factor}", "fold", f"effect AS {factor}_effect"), [factor, "fold"])
+        orders = lookup(
+            orders, own.selectExpr(f"level AS {factor}", "fold", f"effect AS {factor}_effect"), [factor, "fold"]
+        )
     values = ", ".join(f"coalesce(CAST({feature} AS DOUBLE), 0)" for feature in _FEATURES)
     return orders.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
@@ -69,7 +73,9 @@ def train(examples: DataFrame, family: str, model_dir: str) -> None:
     """Learn the integer ``target`` of described orders, and save the model in the new folder ``model_dir``."""
     examples = examples.selectExpr("*", f"CAST(pmod(xxhash64(order_id), {_FOLDS}) AS INT) AS fold")
     _effects(examples).write.parquet(f"{model_dir}/effects")
-    training = materialize(_with_features(examples, model_dir).selectExpr("features", "CAST(target AS DOUBLE) AS label"))
+    training = materialize(
+        _with_features(examples, model_dir).selectExpr("features", "CAST(target AS DOUBLE) AS label")
+    )
     GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training).save(f"{model_dir}/regression")
 
 

@@ -36,7 +36,7 @@ def _supplier_habits(bodies: DataFrame, min_responses: int) -> DataFrame:
 
 
 def _standardized(suppliers: DataFrame) -> DataFrame:
-    moments = suppliers.selectExpr(*(f"struct(avg({name}), stddev_pop({name})) AS {name}" for name in _FEATURES)).first()
+    moments = suppliers.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()
     scores = [
         f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in zip(_FEATURES, moments)
     ]
@@ -62,7 +62,8 @@ def segment_suppliers(
     if not count:
         return suppliers.selectExpr("*", "0 AS segment")
     partitions = count // _SUPPLIERS_PER_PARTITION + 1
-    points = _standardized(suppliers.repartition(partitions, "sender_gln").sortWithinPartitions("sender_gln").checkpoint())
+    in_fixed_order = suppliers.repartition(partitions, "sender_gln").sortWithinPartitions("sender_gln").checkpoint()
+    points = _standardized(in_fixed_order)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)

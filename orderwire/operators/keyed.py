@@ -66,7 +66,7 @@ def lookup_nulls_equal(rows: DataFrame, index: DataFrame, keys: Sequence[str], h
 
 
 def overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """``rows`` with each of ``changes`` laid over them in turn: for every key, the rows of the last layer that has it."""
+    """``rows`` with ``changes`` laid over them in turn: for every key, the rows of the last layer that has it."""
     layers = [rows, *changes]
     visible = [layers[-1]]
     for depth, layer in enumerate(layers[:-1], start=1):

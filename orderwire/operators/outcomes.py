@@ -103,7 +103,9 @@ def sequence_events(judged: DataFrame) -> DataFrame:
     """Add ``detached``: whether the event comes, by ``seq``, after the first valid change to its order."""
     changes = judged.where("outcome = 'CHANGED' AND route = 'ORDRSP'")
     first_changes = aggregate(changes, ["order_id"], "min(seq) AS changed_at")
-    return lookup(judged, first_changes, ["order_id"]).selectExpr("* EXCEPT (changed_at)", "seq > changed_at AS detached")
+    return lookup(judged, first_changes, ["order_id"]).selectExpr(
+        "* EXCEPT (changed_at)", "seq > changed_at AS detached"
+    )
 
 
 def sequence_with_reexports(judged: DataFrame, runs: int | None = None) -> DataFrame:

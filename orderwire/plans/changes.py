@@ -94,5 +94,7 @@ def suggest_lines_by_description(
     Similarity is the share of the two texts' words that both have.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    suggested = coverage.suggest_lines(_unmatched(warehouse, "description"), warehouse.read("order_lines"), min_similarity)
+    suggested = coverage.suggest_lines(
+        _unmatched(warehouse, "description"), warehouse.read("order_lines"), min_similarity
+    )
     return suggested.selectExpr("message_id", "line_pos", "order_id", "line_id", "similarity")

@@ -60,7 +60,9 @@ def retire_orders(as_of: datetime) -> Step:
 @_stores("notes")
 def add_notes(transaction: Transaction, run: Run) -> None:
     settings = run.start.settings
-    transaction.append("notes", effects.change_notes(run.staged, settings.log_note_type_id, settings.order_object_type_id))
+    transaction.append(
+        "notes", effects.change_notes(run.staged, settings.log_note_type_id, settings.order_object_type_id)
+    )
 
 
 @_stores("status history")

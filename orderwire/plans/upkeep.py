@@ -13,7 +13,9 @@ def read_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: s
     return Warehouse(spark, input_dir, output_dir).read(table)
 
 
-def merge_into_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str, changes_dir: str) -> DataFrame:
+def merge_into_table(
+    spark: SparkSession, input_dir: str, output_dir: str, *, table: str, changes_dir: str
+) -> DataFrame:
     """Add or replace rows by key, such as new orders or mailboxes; returns the rows merged.
 
     Once a job has written a table, its copy in the input folder is only the starting state. This is how later

@@ -73,12 +73,12 @@ def order_revision_lineage(spark: SparkSession, input_dir: str, output_dir: str
         )
     )
     successors = trace_roots(links)
-    originals = orders.selectExpr("order_id AS node", "order_id AS root", "0L AS depth").join(links, "node", "left_anti")
+    nodes = orders.selectExpr("order_id AS node")
+    originals = nodes.join(links, "node", "left_anti").selectExpr("node", "node AS root", "0L AS depth")
     families = aggregate(successors, ["root"], "count(*) AS successors")
     replaced = links.selectExpr("parent AS node", "true AS replaced").distinct()
     return (
-        orders.selectExpr("order_id AS node")
-        .join(lookup(successors.union(originals), families, ["root"]), "node", "left")
+        nodes.join(lookup(successors.union(originals), families, ["root"]), "node", "left")
         .join(replaced, "node", "left")
         .selectExpr(
             "node AS order_id",
@@ -104,7 +104,8 @@ def product_identity_clusters(spark: SparkSession, input_dir: str, output_dir: s
     )
     # Each product is linked to one carrier of its GTIN, not to all of them.
     hubs = aggregate(carried, ["gtin_key"], "min(product_id) AS hub_id")
-    components = connected_components(lookup(carried, hubs, ["gtin_key"], "inner").selectExpr("product_id AS a", "hub_id AS b"))
+    links = lookup(carried, hubs, ["gtin_key"], "inner").selectExpr("product_id AS a", "hub_id AS b")
+    components = connected_components(links)
 
     members = (
         products.join(components.withColumnRenamed("node", "product_id"), "product_id", "left")
@@ -112,4 +113,6 @@ def product_identity_clusters(spark: SparkSession, input_dir: str, output_dir: s
         .selectExpr("product_id", "coalesce(component, product_id) AS cluster_id", "coalesce(gtins, 0) AS gtins")
     )
     clusters = aggregate(members, ["cluster_id"], "count(*) AS cluster_size", "sum(gtins) AS gtin_count")
-    return lookup(members, clusters, ["cluster_id"]).selectExpr("product_id", "cluster_id", "cluster_size", "gtin_count")
+    return lookup(members, clusters, ["cluster_id"]).selectExpr(
+        "product_id", "cluster_id", "cluster_size", "gtin_count"
+    )

@@ -15,7 +15,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def _orders_with_history(warehouse: Warehouse) -> DataFrame:
-    return with_document_history(warehouse.read("purchase_orders"), warehouse.read("bodies"), warehouse.read("registry"))
+    return with_document_history(*map(warehouse.read, ["purchase_orders", "bodies", "registry"]))
 
 
 def order_lifecycle(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +80,9 @@ def open_orders_by_day(spark: SparkSession, input_dir: str, output_dir: str | No
         )
         .where("opens < closes")
     )
-    spans = materialize(aggregate(orders, ["partner_id", "opens", "closes"], "count(*) AS orders", "sum(value) AS value"))
+    spans = materialize(
+        aggregate(orders, ["partner_id", "opens", "closes"], "count(*) AS orders", "sum(value) AS value")
+    )
     movements = spans.selectExpr(
         "partner_id", "stack(2, opens, orders, value, closes, -orders, -value) AS (day, orders, value)"
     )

@@ -27,7 +27,8 @@ def product_fill_rate(spark: SparkSession, input_dir: str, output_dir: str | Non
         .selectExpr("order_id", "message_id", "status", "lines", f"{documents.DOCUMENT_DAY} AS day")
         .where("order_id IS NOT NULL AND day IS NOT NULL")
     )
-    confirmed = f"IF({IS_REJECTED} OR {is_code('status', 'Rejected')}, 0, coalesce(confirmed_quantity, ordered_quantity))"
+    rejected = f"{IS_REJECTED} OR {is_code('status', 'Rejected')}"
+    confirmed = f"IF({rejected}, 0, coalesce(confirmed_quantity, ordered_quantity))"
     lines = (
         documents.explode_lines(last_per_key(dated, ["order_id"], "day, message_id"))
         .where("gtin IS NOT NULL AND ordered_quantity > 0")

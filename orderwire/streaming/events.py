@@ -188,7 +188,9 @@ def stream_attach_bodies(
 
     def attach(transaction: Transaction, batch: DataFrame) -> None:
         landed = batch.where("event_id IS NULL").selectExpr(*decoded.columns)
-        announced = batch.where(inbox.HAS_BODY).selectExpr("event_id", *BODY_KEY, "document_type").dropna(subset=BODY_KEY)
+        announced = (
+            batch.where(inbox.HAS_BODY).dropna(subset=BODY_KEY).selectExpr("event_id", *BODY_KEY, "document_type")
+        )
         documents = landed.unionByName(_landed_earlier(warehouse, announced).join(landed, BODY_KEY, "left_anti"))
         events = announced.union(warehouse.read("waiting_events"))
         pairs = lookup(events, documents, BODY_KEY, "inner").selectExpr("*", "root_name IS NOT NULL AS readable")

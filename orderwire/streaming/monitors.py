@@ -28,7 +28,8 @@ def stream_hourly_event_counts(
 
     def count(transaction: Transaction, events: DataFrame) -> None:
         timed = events.where("event_ts IS NOT NULL").selectExpr("*", _HOUR_START, "1L AS event_count")
-        transaction.upsert("hourly_event_counts", accumulate(transaction, "hourly_event_counts", timed, event_count="sum"))
+        counts = accumulate(transaction, "hourly_event_counts", timed, event_count="sum")
+        transaction.upsert("hourly_event_counts", counts)
 
     copies = stream.read("inbox").selectExpr(*COPY_KEY, "box_id", f"{fold('event_type')} AS event_type", EVENT_TIME)
     stream.run_on_new_events(copies, count)
@@ -92,9 +93,8 @@ def stream_unanswered_alerts(
             f"{deadline} < {clock} AND (answered_at IS NULL OR unix_micros(answered_at) > {deadline})"
         )
         watched = with_keys_in(overdue, transaction.read("registry").where(IS_ORDER_ROW), ["circulation_id"])
-        transaction.replace(
-            "unanswered_alerts", watched.selectExpr("*", "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE') AS alert")
-        )
+        kind = "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE')"
+        transaction.replace("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"))
 
     stream.run_on_new_events(stream.read("inbox").selectExpr(*COPY_KEY, EVENT_TIME, *exchange_columns()), alert)
     return stream.warehouse.read("unanswered_alerts")

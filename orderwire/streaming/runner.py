@@ -48,7 +48,9 @@ class Stream:
         """The id of the last committed batch; -1 before the first."""
         return self.warehouse.marks.get(self.name, -1)
 
-    def run(self, rows: DataFrame, handle: BatchHandler, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def run(
+        self, rows: DataFrame, handle: BatchHandler, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Give each micro-batch of ``rows``, after ``reduce``, to ``handle`` in a transaction of its own.
 
         The batch's id is committed with its writes, so a batch that Spark replays after a stop is skipped.

@@ -32,7 +32,9 @@ def quotes(world):
     """(sender, GTIN) -> its (day, message id, position, line), oldest first."""
     found = defaultdict(list)
     for response, line in _lines(world):
-        if line.status in ("accepted", "changed") and None not in (line.gtin, line.price, response.sender, response.day):
+        if line.status in ("accepted", "changed") and None not in (
+            line.gtin, line.price, response.sender, response.day
+        ):
             found[response.sender, fold(line.gtin)].append((response.day, response.message_id, line.pos, line))
     return {item: sorted(history) for item, history in found.items()}
 
@@ -65,7 +67,9 @@ def expect_feed_page_audit(world):
         failed = sum(page.content is None for page in pages)
         empty = sum(page.content is not None and page.content.get("Events") in (None, []) for page in pages)
         distinct, listed = len(set(present(ids))), any(box.box_id == box_id for box in world.boxes)
-        yield box_id, listed, len(pages), failed, empty, len(ids), ids.count(None), distinct, len(present(ids)) - distinct
+        yield (
+            box_id, listed, len(pages), failed, empty, len(ids), ids.count(None), distinct, len(present(ids)) - distinct
+        )
 
 
 def _leaves(path, value):
@@ -94,7 +98,9 @@ def expect_reconcile_events_and_bodies(world):
         announced[event.box_id, event.message_id].add(event.event_id)
     for entry in (entry for page in world.pages for entry in page.entries):
         if dig(entry, "EventId") is not None and fold(entry.get("EventType")) == "newinboxmessage":
-            announced[entry.get("BoxId"), dig(entry, "EventContent", "InboxMessageMeta", "MessageId")].add(entry["EventId"])
+            announced[
+                entry.get("BoxId"), dig(entry, "EventContent", "InboxMessageMeta", "MessageId")
+            ].add(entry["EventId"])
     payloads = {(body.box_id, body.message_id): body.payload for body in world.bodies}
     for pair in {*announced, *payloads}:
         if None not in pair and (not announced[pair] or payloads.get(pair) is None):
@@ -223,7 +229,9 @@ def expect_order_revision_lineage(world):
         traced[order_id] = (None, None) if order.order_id in seen else (order.order_id, len(seen))
     sizes = Counter(present(root for root, _ in traced.values()))
     replaced = {order.previous_order_id for order in world.purchase_orders}
-    return [(order_id, root, depth, sizes.get(root), order_id not in replaced) for order_id, (root, depth) in traced.items()]
+    return [
+        (order_id, root, depth, sizes.get(root), order_id not in replaced) for order_id, (root, depth) in traced.items()
+    ]
 
 
 def expect_product_identity_clusters(world):
@@ -242,7 +250,8 @@ def expect_order_lifecycle(world):
     sent = {order_id for row in world.order_rows for order_id in (row.doc_id, row.doc_id_original)}
     for order, responses, advices in order_documents(world):
         last = max(responses, key=lambda response: (nulls_first(response.day), response.message_id), default=None)
-        stage = "DESPATCHED" if advices else "ANSWERED" if responses else "SENT" if order.order_id in sent else "NOT_SENT"
+        reached = {"DESPATCHED": advices, "ANSWERED": responses, "SENT": order.order_id in sent, "NOT_SENT": True}
+        stage = next(filter(reached.get, reached))
         dates = first_day(responses), first_day(advices)
         late = days_between(first_day(advices), day(order.due_date))
         yield order.order_id, len(responses), len(advices), *dates, last and last.status, late, stage
@@ -254,7 +263,9 @@ def expect_supplier_scorecard(world):
         statuses, late = {r.status for r in responses}, days_between(first_day(advices), day(order.due_date))
         flags = True, responses, "changed" in statuses, "rejected" in statuses, advices, late is not None and late <= 0
         month = order.order_date and day(order.order_date).replace(day=1)
-        cards[order.partner_id, month].append((*map(bool, flags), days_between(first_day(advices), day(order.order_date))))
+        cards[order.partner_id, month].append(
+            (*map(bool, flags), days_between(first_day(advices), day(order.order_date)))
+        )
     for (partner_id, month), orders in cards.items():
         *flags, leads = zip(*orders)
         name = world.partner[partner_id].name if partner_id in world.partner else None
@@ -262,14 +273,18 @@ def expect_supplier_scorecard(world):
 
 
 def expect_open_orders_by_day(world):
-    last, open_on = day(max(present(order.order_date for order in world.purchase_orders), default=None)), defaultdict(list)
+    last, open_on = day(
+        max(present(order.order_date for order in world.purchase_orders), default=None)
+    ), defaultdict(list)
     for order, responses, advices in order_documents(world):
         closes = first_day(advices + [response for response in responses if response.status == "rejected"])
         value, today = sum(line.net_sum or 0 for line in world.lines_of[order.order_id]), day(order.order_date)
         while today and today <= last and (closes is None or today < closes):
             open_on[order.partner_id, today].append((value, (today - day(order.order_date)).days))
             today += timedelta(days=1)
-    return [(*key, len(rows), sum(value for value, _ in rows), max(age for _, age in rows)) for key, rows in open_on.items()]
+    return [
+        (*key, len(rows), sum(value for value, _ in rows), max(age for _, age in rows)) for key, rows in open_on.items()
+    ]
 
 
 def expect_confirmed_price_history(world):
@@ -287,7 +302,9 @@ def expect_order_price_vs_last_confirmed(world):
         price = None if None in (line.price, rate) else rounded(line.price * rate, 6, 18)
         if order and order.order_date and order.partner_id in world.partner:
             offers = history.get((fold(world.partner[order.partner_id].gln), world.gtin_of(line)), [])
-            earlier += [(quote_day, quote.price) for quote_day, _, _, quote in offers if quote_day < day(order.order_date)]
+            earlier += [
+                (quote_day, quote.price) for quote_day, _, _, quote in offers if quote_day < day(order.order_date)
+            ]
         quote_day, quoted = earlier[-1]
         yield line.line_id, price, quote_day, quoted, None if None in (price, quoted) else price - quoted
 
@@ -319,7 +336,9 @@ def expect_top_shorted_products(world):
     losses = defaultdict(lambda: defaultdict(list))
     for response, line in _lines(world):
         kept = {"rejected": 0, "changed": line.confirmed}.get(line.status)
-        if None not in (response.sender, line.gtin, line.ordered, kept) and (line.price or 0) > 0 and line.ordered > kept:
+        if None not in (
+            response.sender, line.gtin, line.ordered, kept
+        ) and (line.price or 0) > 0 and line.ordered > kept:
             losses[response.sender][fold(line.gtin)].append(rounded((line.ordered - kept) * line.price, 2))
     for sender, gtins in losses.items():
         for place, (gtin, lost) in enumerate(sorted(gtins.items(), key=lambda item: (-sum(item[1]), item[0]))[:5], 1):
@@ -360,7 +379,9 @@ def expect_unit_and_pack_audit(world):
     for response, order_id in world.changes:
         for line in response.lines:
             if line.status == "changed" and (stored := world.order_line(order_id, line.gtin)):
-                theirs, pack = line.node["confirmedQuantity"].attribute("unitOfMeasure"), number(line.node["onePlaceQuantity"].text)
+                theirs, pack = line.node["confirmedQuantity"].attribute("unitOfMeasure"), number(
+                    line.node["onePlaceQuantity"].text
+                )
                 ours = world.units[stored.unit_id].code if stored.unit_id in world.units else None
                 facts = stored.line_id, theirs, ours, line.confirmed, pack
                 if None not in (theirs, ours) and fold(theirs) != fold(ours):

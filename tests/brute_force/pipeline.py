@@ -113,7 +113,9 @@ def expect_ingest_and_process(world):
         volumes = [line.volume for line in world.lines_of[order.order_id]]
         sums = present(line.net_sum for line in world.lines_of[order.order_id])
         activity = outcomes[-1] if outcomes else None, len(outcomes), outcomes.count("DESPATCHED")
-        yield order.order_id, order.status_code, *activity, sum(volumes) if volumes else None, sum(sums) if sums else None
+        yield (
+            order.order_id, order.status_code, *activity, sum(volumes) if volumes else None, sum(sums) if sums else None
+        )
 
 
 def expect_retry_pending_events(world):
@@ -124,7 +126,9 @@ def expect_retry_pending_events(world):
     for result in first:
         retry = second.get(result.event.event_id)
         last = retry or result
-        yield result.event.event_id, result.outcome, retry and retry.outcome, last.doc_id, last.processed, 1 + bool(retry)
+        yield (
+            result.event.event_id, result.outcome, retry and retry.outcome, last.doc_id, last.processed, 1 + bool(retry)
+        )
 
 
 def expect_drain_backlog_with_reexport(world):
@@ -159,8 +163,18 @@ def notes_of(world, results):
     note_type, object_type = world.settings.log_note_type_id, world.settings.order_object_type_id
     for result in with_outcome(results, "CHANGED"):
         for line, stored in result.lines:
-            note = differences(world, line, stored)[2] if line.status == "changed" else fixed.get(line.status, stored.comment)
-            yield result.event.event_id, line.pos, note_type, stored.order_id, stored.line_id, note and note[:4000], object_type
+            note = differences(world, line, stored)[2] if line.status == "changed" else fixed.get(
+                line.status, stored.comment
+            )
+            yield (
+                result.event.event_id,
+                line.pos,
+                note_type,
+                stored.order_id,
+                stored.line_id,
+                note and note[:4000],
+                object_type,
+            )
 
 
 def expect_write_change_notes(world):
@@ -175,7 +189,13 @@ def expect_document_status_history(world):
         text = result.description if result.outcome == "STATUS_APPLIED" else fixed.get(result.outcome)
         if result.outcome == "DESPATCHED" and result.document.number is not None and result.document.day:
             text = f"Создана приходная накладная N{result.document.number} дата {result.document.day:%d.%m.%Y}"
-        yield result.event.event_id, result.doc_id, result.doc_type, text, latest[result.doc_type, result.doc_id] is result
+        yield (
+            result.event.event_id,
+            result.doc_id,
+            result.doc_type,
+            text,
+            latest[result.doc_type, result.doc_id] is result,
+        )
 
 
 def expect_queue_acknowledgements(world):
@@ -226,7 +246,9 @@ def expect_mark_processed(world):
 
 def expect_create_goods_receipts(world):
     results = with_outcome(run(world), "DESPATCHED")
-    return [(r.event.event_id, r.doc_id, r.document.number, local_time(r.document.date), r.event.box_id) for r in results]
+    return [
+        (r.event.event_id, r.doc_id, r.document.number, local_time(r.document.date), r.event.box_id) for r in results
+    ]
 
 
 def expect_message_audit_log(world):
@@ -242,7 +264,9 @@ def expect_match_outbox_events(world):
             ids = dig(event.outbox_meta, "MessageId"), dig(event.outbox_meta, "DocumentCirculationId")
             rows = [row for row in sent[ids] if None not in (*ids, row.doc_id, row.doc_type)]
             row = max(rows, key=lambda row: (row.doc_id, row.msg_id), default=None)
-            match = (row.doc_id, row.doc_type, "Отправка исходящего сообщения", None) if row else (None, None, None, 50001)
+            match = (
+                row.doc_id, row.doc_type, "Отправка исходящего сообщения", None
+            ) if row else (None, None, None, 50001)
             yield event.event_id, event.time, *match
 
 
@@ -297,7 +321,9 @@ def _elements(key, value):
 
 
 def as_xml(payload):
-    members = json_object(payload, object_pairs_hook=tuple, parse_int=str, parse_float=str) if is_braced(payload) else ()
+    members = json_object(
+        payload, object_pairs_hook=tuple, parse_int=str, parse_float=str
+    ) if is_braced(payload) else ()
     try:
         return None if members is None else _elements("root", members)
     except ValueError:
@@ -309,7 +335,9 @@ def expect_convert_json_to_xml(world):
 
 
 def expect_route_inbox_events(world):
-    return [(e.event_id, e.time, e.message_id, e.circulation_id, e.format, e.document_type, route(e)) for e in world.pending]
+    return [
+        (e.event_id, e.time, e.message_id, e.circulation_id, e.format, e.document_type, route(e)) for e in world.pending
+    ]
 
 
 def expect_decode_message_bodies(world):
@@ -319,7 +347,10 @@ def expect_decode_message_bodies(world):
 
 
 def expect_order_response_headers(world):
-    return [(r.message_id, *r.envelope, r.number, r.date, r.raw_status, r.origin_number, r.origin_date) for r in world.responses]
+    return [
+        (r.message_id, *r.envelope, r.number, r.date, r.raw_status, r.origin_number, r.origin_date)
+        for r in world.responses
+    ]
 
 
 def expect_despatch_advice_headers(world):
@@ -337,7 +368,12 @@ def expect_order_response_lines(world):
             yield (
                 *(response.message_id, line.pos, node.attribute("status")),
                 *(node[name].text for name in texts.split()),
-                *(line.ordered, ordered.attribute("unitOfMeasure"), line.confirmed, confirmed.attribute("unitOfMeasure")),
+                *(
+                    line.ordered,
+                    ordered.attribute("unitOfMeasure"),
+                    line.confirmed,
+                    confirmed.attribute("unitOfMeasure"),
+                ),
                 *(pack.text, pack.attribute("unitOfMeasure"), node["expireDate"].text, node["manufactoringDate"].text),
                 *(number(node[name].text) for name in amounts.split()),
             )
@@ -407,7 +443,11 @@ def expect_line_coverage_by_buyer_code(world):
 
 def _unmatched(world):
     lines = ((response.message_id, line, order_id) for response, order_id in world.changes for line in response.lines)
-    return [(message_id, line, order_id) for message_id, line, order_id in lines if not world.order_line(order_id, line.gtin)]
+    return [
+        (message_id, line, order_id)
+        for message_id, line, order_id in lines
+        if not world.order_line(order_id, line.gtin)
+    ]
 
 
 def expect_match_by_catalog(world):

@@ -80,7 +80,9 @@ def expect_stream_mailbox_sessions(world):
 
 def expect_stream_undelivered_spikes(world):
     notices = [event for event in _timed(world) if event.type in ("messagedelivered", "messageundelivered")]
-    windows = grouped(((_hour(e) - timedelta(hours=back), e) for e in notices for back in range(6)), lambda pair: pair[0])
+    windows = grouped(
+        ((_hour(e) - timedelta(hours=back), e) for e in notices for back in range(6)), lambda pair: pair[0]
+    )
     for start, pairs in windows.items():
         failed = [event.box_id for _, event in pairs if event.type == "messageundelivered"]
         if len(failed) >= 3 and 5 * len(failed) >= len(pairs):

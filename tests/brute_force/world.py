@@ -224,7 +224,9 @@ class World:
         self.product_ids = {product.product_id for product in self.products}
         self.partner = {partner.partner_id: partner for partner in self.partners}
         self.lines_of = grouped(
-            sorted(self.order_lines, key=lambda line: (nulls_last(line.line_no), line.line_id)), lambda line: line.order_id
+            sorted(
+                self.order_lines, key=lambda line: (nulls_last(line.line_no), line.line_id)
+            ), lambda line: line.order_id
         )
         self.see(self.registry)
 

@@ -28,7 +28,9 @@ def line_item(status="Changed", **fields):
     """A response line that confirms 8 of 10 at 55 instead of 50, unless ``fields`` say otherwise."""
     usual = {"gtin": GTIN, "confirmedQuantity": "8", "netPrice": "55", "netAmount": "440", "vATRate": "18"}
     children = usual | {"vATAmount": "79.2"} | fields
-    return element("lineItem", *(element(name, text) for name, text in children.items() if text is not None), status=status)
+    return element(
+        "lineItem", *(element(name, text) for name, text in children.items() if text is not None), status=status
+    )
 
 
 def business_message(*documents, sender="0000000000017", recipient="0000000000024", root="eDIMessage"):

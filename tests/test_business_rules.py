@@ -18,13 +18,17 @@ CUT_AND_DEARER = CUT + " Цена [50.00->55.00]"
 # Order: (how its line differs from the usual, the response's lines, outcome, the line afterwards, notes).
 CHANGES = {
     "plain change": ({}, [line_item()], "CHANGED", OFFERED, [CUT_AND_DEARER]),
-    "rejected line keeps amounts": ({}, [line_item("Rejected")], "CHANGED", ("0", *STORED[1:]), ["Отвергнута поставщиком"]),
+    "rejected line keeps amounts": (
+        {}, [line_item("Rejected")], "CHANGED", ("0", *STORED[1:]), ["Отвергнута поставщиком"]
+    ),
     "accepted line ignores numbers": ({}, [line_item("Accepted")], "CHANGED", STORED, ["Принята поставщиком"]),
     "no line status": ({"comment": "x" * 4001}, [line_item(None)], "CHANGED", STORED, ["x" * 4000]),
     "missing price overwrites": ({}, [line_item(netPrice=None)], "CHANGED", ("80", None, *OFFERED[2:]), [CUT]),
     "no vat": ({}, [line_item(vATRate="NOT_APPLICABLE")], "CHANGED", (*OFFERED[:3], None, "79.2"), [CUT_AND_DEARER]),
     "no lines": ({}, [], "CHANGED", STORED, []),
-    "last repeat wins": ({}, [line_item(), line_item("Accepted")], "CHANGED", STORED, [CUT_AND_DEARER, "Принята поставщиком"]),
+    "last repeat wins": (
+        {}, [line_item(), line_item("Accepted")], "CHANGED", STORED, [CUT_AND_DEARER, "Принята поставщиком"]
+    ),
     "prices compare unrounded": (
         {"unit_id": "three", "volume": 24, "price": "0.3333333333"},
         [line_item(netPrice="1")],

@@ -9,7 +9,9 @@ def test_keyword_parameters_become_options():
     line = ["process_events", "in", "out", "--revise-as-of", "2024-05-01T08:00", "--no-accept-changes"]
     arguments = cli.build_parser().parse_args(line)
     assert arguments.job is plans.process_events
-    assert (arguments.revise_as_of, arguments.accept_changes, arguments.audit) == (datetime(2024, 5, 1, 8), False, False)
+    assert (arguments.revise_as_of, arguments.accept_changes, arguments.audit) == (
+        datetime(2024, 5, 1, 8), False, False
+    )
 
 
 def test_a_job_runs_and_its_tables_can_be_handed_on(spark, tables, tmp_path, monkeypatch, capsys):
@@ -18,5 +20,7 @@ def test_a_job_runs_and_its_tables_can_be_handed_on(spark, tables, tmp_path, mon
     folders = [tables.write(tmp_path / "in"), str(tmp_path / "out")]
     cli.main(["advance_mailbox_offsets", *folders])
     assert "first" in capsys.readouterr().out
-    cli.main(["read_table", *folders, "--table", "boxes", "--result-dir", f"{tmp_path}/boxes", "--result-format", "json"])
+    cli.main(
+        ["read_table", *folders, "--table", "boxes", "--result-dir", f"{tmp_path}/boxes", "--result-format", "json"]
+    )
     assert rows_of(spark.read.json(f"{tmp_path}/boxes"), "last_event_id", "gln") == [("first", "0000000000024")]

@@ -89,7 +89,9 @@ def test_predictions_beat_the_suppliers_mean_on_later_orders(spark, large_dir, w
     means = {partner: fmean(t for _, t in group) for partner, group in grouped(past, lambda p: p[0]).items() if partner}
 
     rows = rows_of(job(spark, large_dir))
-    assert_same_rows([row[:2] for row in rows], [(o.order_id, target) for o, target in orders if o.order_date >= CUT_OFF])
+    assert_same_rows(
+        [row[:2] for row in rows], [(o.order_id, target) for o, target in orders if o.order_date >= CUT_OFF]
+    )
     assert all(0 <= prediction < math.inf for _, _, prediction in rows)
     known = [(t, p, means.get(world.orders[order_id].partner_id, overall)) for order_id, t, p in rows if t is not None]
     assert len(known) > 1000
@@ -122,9 +124,18 @@ def _least_scatter(points, starts=300):
 
 
 def test_segments_are_close_to_the_best_of_many_searches(spark, large_dir, world):
-    dated = [document for document in world.responses if None not in (document.sender, document.day, document.origin_day)]
+    dated = [
+        document for document in world.responses if None not in (document.sender, document.day, document.origin_day)
+    ]
     habits = [
-        (sender, len(group), *map(fmean, zip(*((d.status == "changed", d.status == "rejected", (d.day - d.origin_day).days) for d in group))))
+        (
+            sender,
+            len(group),
+            *map(
+                fmean,
+                zip(*((d.status == "changed", d.status == "rejected", (d.day - d.origin_day).days) for d in group)),
+            ),
+        )
         for sender, group in grouped(dated, lambda document: document.sender).items()
         if len(group) >= 3
     ]

@@ -96,7 +96,10 @@ def test_an_event_behind_a_change_waits_for_the_reexport_not_for_a_namesake(spar
 
     def statuses_after(number):
         land(folders[0], "inbox", number, [events[number]])
-        return [code for _, code in sorted(rows_of(streaming.stream_process_events(spark, *folders), "order_id", "status_code"))]
+        return [
+            code
+            for _, code in sorted(rows_of(streaming.stream_process_events(spark, *folders), "order_id", "status_code"))
+        ]
 
     assert statuses_after(0) == statuses_after(1) == [1, 10]
     plans.export_order_messages(spark, *folders)

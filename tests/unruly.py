@@ -27,7 +27,8 @@ BROKEN_JSON = [
 ]
 ODD_JSON = [
     *["{}", ' {"Events":null}\n', '{"Events":7}', '{"Events":[1,null,[],{},"x"]}', '{"Events":{}}', '{"1st":null}'],
-    '{"b":1.50,"a":[[1e2,-0],[],null,{"c":""}],"b":"x<y&\\u0416\\"","имя":{},"t":true,"LastEventId":"a","LastEventId":"b"}',
+    '{"b":1.50,"a":[[1e2,-0],[],null,{"c":""}],"b":"x<y&\\u0416\\"","имя":{},"t":true}',
+    '{"LastEventId":"a","LastEventId":"b"}',
 ]
 
 
@@ -47,7 +48,9 @@ class _Dice(random.Random):
         return self.rarely(f"{when:%Y-%m-%d}{tail}", *NOT_TIMES, chance=0.06)
 
     def event_time(self):
-        when = self.choice([datetime(2024, 1, 1), datetime(2024, 3, 9, 22), datetime(2024, 3, 10, 22), datetime(2024, 3, 17)])
+        when = self.choice(
+            [datetime(2024, 1, 1), datetime(2024, 3, 9, 22), datetime(2024, 3, 10, 22), datetime(2024, 3, 17)]
+        )
         when += timedelta(minutes=30 * self.randrange(8))
         tail = self.choice(["Z", "Z", "Z", "", "+03:00", "-00:30", ".0000019Z", ".5"])
         return self.rarely(f"{when:%Y-%m-%dT%H:%M:%S}{tail}", f"{when:%Y-%m-%d}", *NOT_TIMES)
@@ -65,13 +68,17 @@ def _add_master_data(tables, dice):
         tables.add("products", product_id=product_id)
     for product_id in "pair-1", "pair-2", "gone":
         codes = [{"identifier_type_id": "gtin", "code": dice.spelled("shared")}, None]
-        tables.add("partner_items", item_id=product_id, partner_id="partner-1", product_id=product_id, identifiers=codes)
+        tables.add(
+            "partner_items", item_id=product_id, partner_id="partner-1", product_id=product_id, identifiers=codes
+        )
     for number in range(14):
         codes = [
             {"identifier_type_id": dice.rarely("gtin", "sku", None), "code": dice.rarely(dice.spelled(gtin), None)}
             for gtin in dice.choices(GTINS, k=dice.randrange(3))
         ]
-        item = {"partner_id": f"partner-{1 + number % 2}", "product_id": dice.rarely(dice.choice(PRODUCTS), None, "gone")}
+        item = {
+            "partner_id": f"partner-{1 + number % 2}", "product_id": dice.rarely(dice.choice(PRODUCTS), None, "gone")
+        }
         tables.add("partner_items", item_id=f"item-{number}", identifiers=dice.rarely(codes, None), **item)
 
 
@@ -143,7 +150,9 @@ def _line_item(dice, gtins):
         *map(field, ("expireDate", "manufactoringDate"), some_day),
         *(field(name, dice.number(0.02)) for name in ("netPrice", "netAmount", "vATAmount")),
         *(field(name, dice.number(0.3)) for name in ("exciseDuty", "amount")),
-        field("vATRate", dice.rarely(dice.choice(["10", "18.05", dice.spelled("NOT_APPLICABLE"), None]), "", chance=0.02)),
+        field(
+            "vATRate", dice.rarely(dice.choice(["10", "18.05", dice.spelled("NOT_APPLICABLE"), None]), "", chance=0.02)
+        ),
     ]
     dice.shuffle(fields)
     status = dice.choice(["Changed"] * 5 + ["Rejected", "Accepted"] * 2 + ["OnHold", None])
@@ -154,7 +163,9 @@ def _document(dice, kind, order):
     number, when, gtins = order
     named = dice.rarely(dice.spelled(number), None, "other", chance=0.05)
     origin = element("originOrder", number=named, date=dice.written_date(dice.rarely(when, *ORDER_DAYS)))
-    groups = [[_line_item(dice, gtins) for _ in range(dice.randrange(4))] for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))]
+    groups = [
+        [_line_item(dice, gtins) for _ in range(dice.randrange(4))] for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
+    ]
     status = dice.choice(["Changed"] * 5 + ["Accepted", "Rejected"] * 3 + [" Accepted", "", None])
     return element(
         kind,
@@ -179,7 +190,9 @@ def _report(dice, order_ids):
 
 
 def _payload(dice, xml):
-    sound = wrap(dice.rarely(xml, "﻿" + xml, f'<?xml version="1.0" encoding="utf-8"?>\r\n{xml}<!-- end -->', chance=0.3))
+    sound = wrap(
+        dice.rarely(xml, "﻿" + xml, f'<?xml version="1.0" encoding="utf-8"?>\r\n{xml}<!-- end -->', chance=0.3)
+    )
     in_lines = json.dumps({"Data": {"MessageBody": base64.encodebytes(xml.encode()).decode().replace("\n", "\r\n")}})
     damaged = [
         *[dice.choice(BROKEN_JSON), sound[:-3], sound + "}", '{"Data":{"MessageBody":null}}', '{"data":{}}'],
@@ -204,7 +217,11 @@ def _message_entry(tables, dice, event_id, orders):
             root=dice.rarely("eDIMessage", "EDIMessage", chance=0.02),
         )
     box_id, message_id = dice.choice(BOXES), f"in-{event_id}"
-    body = {"message_id": message_id, "box_id": dice.rarely(box_id, "elsewhere", chance=0.02), "payload": _payload(dice, xml)}
+    body = {
+        "message_id": message_id,
+        "box_id": dice.rarely(box_id, "elsewhere", chance=0.02),
+        "payload": _payload(dice, xml),
+    }
     tables.rows["bodies"] += [body] * dice.rarely(1, 0, 2, 3)
     if dice.random() < 0.08 and tables.rows["bodies"]:
         earlier = dice.choice(tables.rows["bodies"])
@@ -216,7 +233,9 @@ def _message_entry(tables, dice, event_id, orders):
         dice.rarely(f"circ-{dice.randrange(150)}", None),
     )
     content = dice.rarely(content, None, {"InboxMessageMeta": {}}, chance=0.02)
-    return entry(event_id, dice.spelled("NewInboxMessage"), dice.event_time(), dice.rarely(box_id, None, chance=0.02), content)
+    return entry(
+        event_id, dice.spelled("NewInboxMessage"), dice.event_time(), dice.rarely(box_id, None, chance=0.02), content
+    )
 
 
 def _entry(tables, dice, event_id, orders):
@@ -224,7 +243,9 @@ def _entry(tables, dice, event_id, orders):
         return _message_entry(tables, dice, event_id, orders)
     sent = dice.choice(tables.rows["registry"])
     extras = dice.rarely({}, {"Hops": [[1, 2.5], [], None]}, {"Timings": [{"Stage": "a"}, {}], "Ok": True}, chance=0.3)
-    event_type = dice.rarely(dice.spelled(dice.choice(NOTICES)), "RecognizeMessage", "MessageCheckingOk", None, chance=0.12)
+    event_type = dice.rarely(
+        dice.spelled(dice.choice(NOTICES)), "RecognizeMessage", "MessageCheckingOk", None, chance=0.12
+    )
     content = outgoing(sent["message_id"], sent["circulation_id"]) | extras
     return entry(event_id, event_type, dice.event_time(), dice.rarely(dice.choice(BOXES), None), content)
 
@@ -244,10 +265,14 @@ def unruly_tables(seed: int) -> Tables:
     landed = [_entry(tables, dice, f"new-{number}", orders) for number in range(90)]
     for page_seq in range(1000, 1180, 3):
         entries = [
-            dice.rarely(chosen, chosen | {"EventId": None}, chosen | {"EventId": "ev-1"}, chosen | {"PartyId": "again"}, {})
+            dice.rarely(
+                chosen, chosen | {"EventId": None}, chosen | {"EventId": "ev-1"}, chosen | {"PartyId": "again"}, {}
+            )
             for chosen in dice.choices(landed, k=dice.randrange(6))
         ]
-        members = dice.rarely({}, {"LastEventId": None}, {"LastEventId": "ahead"}, {"Events": dice.choice(landed)}, chance=0.3)
+        members = dice.rarely(
+            {}, {"LastEventId": None}, {"LastEventId": "ahead"}, {"Events": dice.choice(landed)}, chance=0.3
+        )
         tables.page(page_seq, *entries, box_id=dice.choice(BOXES), **members)
     for place, payload in enumerate(BROKEN_JSON + ODD_JSON):
         tables.add("event_pages", page_seq=1001 + 9 * place, box_id=dice.choice(BOXES), payload=payload)
