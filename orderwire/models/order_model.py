@@ -18,7 +18,8 @@ _FACTORS = ("partner_id", "store_id")
 _FOLDS = 10
 # A supplier or store starts out as if it had this many average orders.
 _PRIOR_ORDERS = 3
-_RIDGE = 1e-4
+# The pull of the coefficients towards zero weighs as much as this many orders, so it fades as history grows.
+_RIDGE_ORDERS = 10
 _EFFECT_COLUMNS = "factor STRING, level STRING, fold INT, effect DOUBLE"
 
 _NOTICE_DAYS = "datediff(CAST(due_date AS DATE), CAST(order_date AS DATE))"
@@ -73,10 +74,10 @@ def train(examples: DataFrame, family: str, model_dir: str) -> None:
     """Learn the integer ``target`` of described orders, and save the model in the new folder ``model_dir``."""
     examples = examples.selectExpr("*", f"CAST(pmod(xxhash64(order_id), {_FOLDS}) AS INT) AS fold")
     _effects(examples).write.parquet(f"{model_dir}/effects")
-    training = materialize(
-        _with_features(examples, model_dir).selectExpr("features", "CAST(target AS DOUBLE) AS label")
-    )
-    GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training).save(f"{model_dir}/regression")
+    labelled = _with_features(examples, model_dir).selectExpr("features", "CAST(target AS DOUBLE) AS label")
+    training = materialize(labelled)
+    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE_ORDERS / training.count())
+    regression.fit(training).save(f"{model_dir}/regression")
 
 
 def score(orders: DataFrame, model_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.models import order_model
 from orderwire.operators.history import with_document_history
-from orderwire.sources.scratch import materialize_counting
+from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Warehouse
 
 TRAIN_BEFORE = date(2024, 4, 1)
@@ -23,14 +23,12 @@ def _predict(
     orders = with_document_history(*map(warehouse.read, ["purchase_orders", "bodies", "registry"]))
     known = orders.selectExpr("order_id", "partner_id", "store_id", "order_date", "due_date", f"{target} AS target")
     is_past = f"order_date < TIMESTAMP_NTZ '{train_before.isoformat()}'"
-    is_example = f"{is_past} AND target IS NOT NULL"
-    described, (examples,) = materialize_counting(
-        order_model.describe_orders(known, warehouse.read("order_lines")), is_example
-    )
-    if examples and (retrain or name not in warehouse.marks):
+    described = materialize(order_model.describe_orders(known, warehouse.read("order_lines")))
+    examples = described.where(f"{is_past} AND target IS NOT NULL")
+    if (retrain or name not in warehouse.marks) and not examples.isEmpty():
         with warehouse.transaction(f"train {name}") as transaction:
             transaction.marks[name] = transaction.new_folder(name)
-            order_model.train(described.where(is_example), family, warehouse.path(transaction.marks[name]))
+            order_model.train(examples, family, warehouse.path(transaction.marks[name]))
 
     new_orders = described.where(f"NOT {is_past}")
     if name not in warehouse.marks:

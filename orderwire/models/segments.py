@@ -12,7 +12,7 @@ from orderwire.functions.codes import fold, is_code
 from orderwire.functions.times import read_date
 from orderwire.operators import documents
 from orderwire.operators.keyed import aggregate
-from orderwire.sources.scratch import materialize_counting
+from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Warehouse
 
 _FEATURES = ("changed_share", "rejected_share", "mean_delay_days")
@@ -50,7 +50,7 @@ def segment_suppliers(
     *,
     segments: int = 4,
     min_responses: int = 3,
-    restarts: int = 8,
+    restarts: int = 5,
 ) -> DataFrame:
     """Group suppliers by their shares of changed and rejected responses and their mean delay in answering.
 
@@ -58,7 +58,8 @@ def segment_suppliers(
     is kept. Seeds and row order are fixed, so a rerun gives the same grouping.
     """
     bodies = Warehouse(spark, input_dir, output_dir).read("bodies")
-    suppliers, (count,) = materialize_counting(_supplier_habits(bodies, min_responses), "true")
+    suppliers = materialize(_supplier_habits(bodies, min_responses))
+    count = suppliers.count()
     if not count:
         return suppliers.selectExpr("*", "0 AS segment")
     partitions = count // _SUPPLIERS_PER_PARTITION + 1

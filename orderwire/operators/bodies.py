@@ -30,31 +30,36 @@ def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
     return bodies.dropDuplicates(BODY_KEY).join(requests, BODY_KEY)
 
 
-def decode_bodies(bodies: DataFrame, shape: dict | None = None) -> DataFrame:
-    """Add ``state``, ``document_xml`` and ``doc``, the document read by ``shape`` (by default its root's name).
+def unwrap_bodies(bodies: DataFrame) -> DataFrame:
+    """Add each body's ``text``, as sent but for a leading byte-order mark, or else the layer of its ``fault``.
 
-    ``state`` is OK or names the first layer that fails: BAD_ENVELOPE, BAD_BASE64, BAD_TEXT, BAD_XML.
-    The other two are null unless it is OK. The text is kept as sent, but for a leading byte-order mark.
+    The faults are BAD_ENVELOPE, BAD_BASE64 and BAD_TEXT.
     """
     encoded = rf"replace(replace({json_value('payload', 'Data.MessageBody')}, '\r'), '\n')"
-    state = """CASE WHEN _encoded IS NULL THEN 'BAD_ENVELOPE'
+    fault = """CASE WHEN _encoded IS NULL THEN 'BAD_ENVELOPE'
                     WHEN _bytes IS NULL THEN 'BAD_BASE64'
-                    WHEN _text IS NULL THEN 'BAD_TEXT'
-                    ELSE 'BAD_XML' END"""
+                    WHEN text IS NULL THEN 'BAD_TEXT' END"""
+    return bodies.selectExpr(
+        "*",
+        f"IF({is_json('payload')}, {encoded}, NULL) AS _encoded",
+        "try_to_binary(_encoded, 'base64') AS _decoded",
+        f"IF({_IS_PLAIN_BASE64}, _decoded, NULL) AS _bytes",
+        "IF(substring(_bytes, 1, 3) = X'EFBBBF', substring(_bytes, 4), _bytes) AS _unmarked",
+        "try_validate_utf8(CAST(_unmarked AS STRING)) AS text",
+    ).selectExpr("* EXCEPT (_encoded, _decoded, _bytes, _unmarked)", f"{fault} AS fault")
+
+
+def decode_bodies(bodies: DataFrame, shape: dict | None = None) -> DataFrame:
+    """Add ``state``, ``document_xml`` and ``doc``, the document read by ``shape`` (by default its root's name).
+
+    ``state`` is OK, a fault of ``unwrap_bodies``, or BAD_XML. The other two are null unless it is OK.
+    """
     return (
-        bodies.selectExpr(
-            "*",
-            f"IF({is_json('payload')}, {encoded}, NULL) AS _encoded",
-            "try_to_binary(_encoded, 'base64') AS _decoded",
-            f"IF({_IS_PLAIN_BASE64}, _decoded, NULL) AS _bytes",
-            "IF(substring(_bytes, 1, 3) = X'EFBBBF', substring(_bytes, 4), _bytes) AS _unmarked",
-            "try_validate_utf8(CAST(_unmarked AS STRING)) AS _text",
-        )
-        .selectExpr("* EXCEPT (_encoded, _decoded, _bytes, _unmarked)", f"{state} AS _failure")
-        .withColumn("doc", read_xml("_text", shape or {"root_name": ROOT_NAME}))
+        unwrap_bodies(bodies)
+        .withColumn("doc", read_xml("text", shape or {"root_name": ROOT_NAME}))
         .selectExpr(
-            "* EXCEPT (_text, _failure)",
-            "IF(doc IS NULL, _failure, 'OK') AS state",
-            "IF(doc IS NULL, NULL, _text) AS document_xml",
+            "* EXCEPT (text, fault)",
+            "IF(doc IS NULL, coalesce(fault, 'BAD_XML'), 'OK') AS state",
+            "IF(doc IS NULL, NULL, text) AS document_xml",
         )
     )

@@ -3,19 +3,21 @@
 Callers name the fields they need, and only those are taken from the XML.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderwire.functions.codes import fold, is_code
+from orderwire.functions.codes import fold, is_code, quote
 from orderwire.functions.numbers import read_number
 from orderwire.functions.times import read_date, read_local_time
-from orderwire.functions.xml_tree import Each, First
-from orderwire.operators.bodies import decode_bodies
+from orderwire.functions.xml_tree import Each, First, read_xml
+from orderwire.operators.bodies import unwrap_bodies
 from orderwire.operators.scans import parse_once
 
 # Where the fields are in the provider's XML formats.
 MESSAGE_ROOT = "eDIMessage"
+REPORT_ROOT = "statusReport"
 KIND_ELEMENTS = {"ORDRSP": "orderResponse", "DESADV": "despatchAdvice"}
 ENVELOPE_FIELDS = {
     "msg_id": "@id",
@@ -61,7 +63,7 @@ LINE_NUMBERS = {
 }
 LINE_FIELDS = LINE_TEXTS | LINE_NUMBERS
 REPORT_SHAPE = Each(
-    "statusReport/reportItem",
+    f"{REPORT_ROOT}/reportItem",
     {"sent_msg_id": "messageId", "items": Each("statusItem", {"date_time": "dateTime", "description": "description"})},
 )
 
@@ -82,14 +84,21 @@ def _envelope_shape(fields: Sequence[str]) -> dict:
     return {"envelope": First(MESSAGE_ROOT, wanted)} if wanted else {}
 
 
-def _read(bodies: DataFrame, shape: dict, *columns: str) -> DataFrame:
-    """message_id, the top-level fields of ``shape`` and ``columns``, once per message.
+def _read(bodies: DataFrame, elements: Iterable[str], shape: dict, *columns: str) -> DataFrame:
+    """message_id, the top-level fields of ``shape`` and ``columns``, once per document that may hold ``elements``.
 
-    On a stream the copies stay: remembering every message id would cost more state than they do harm.
+    A text that spells out none of their names is not parsed. On a stream the copies of a message stay, since
+    remembering every message id would cost more than they do.
     """
+    may_hold = " OR ".join(f"contains(text, {quote(name)})" for name in elements)
 
     def parse(rows: DataFrame) -> DataFrame:
-        return decode_bodies(rows, shape).selectExpr("message_id", "doc.*", *columns)
+        return (
+            unwrap_bodies(rows)
+            .withColumn("doc", read_xml(F.expr(f"IF({may_hold}, text, NULL)"), shape))
+            .where("doc IS NOT NULL")
+            .selectExpr("message_id", "doc.*", *columns)
+        )
 
     return parse(bodies) if bodies.isStreaming else parse_once(bodies, ["message_id"], parse)
 
@@ -101,7 +110,7 @@ def _columns(fields: Sequence[str]) -> list[str]:
 def envelopes(bodies: DataFrame, *fields: str) -> DataFrame:
     """message_id, box_id and the envelope ``fields`` of every business message, whatever document it holds."""
     return (
-        _read(bodies, _envelope_shape(fields), "box_id")
+        _read(bodies, [MESSAGE_ROOT], _envelope_shape(fields), "box_id")
         .where("envelope IS NOT NULL")
         .selectExpr("message_id", "box_id", "envelope.*")
     )
@@ -110,7 +119,7 @@ def envelopes(bodies: DataFrame, *fields: str) -> DataFrame:
 def _of_kind(bodies: DataFrame, kind: str, fields: Sequence[str], line_fields: Sequence[str] = ()) -> DataFrame:
     shape = _envelope_shape(fields) | {"header": document_shape(kind, fields, line_fields)}
     columns = _columns([*fields, "lines"] if line_fields else fields)
-    return _read(bodies, shape).where("header IS NOT NULL").selectExpr("message_id", *columns)
+    return _read(bodies, [KIND_ELEMENTS[kind]], shape).where("header IS NOT NULL").selectExpr("message_id", *columns)
 
 
 def responses(bodies: DataFrame, *fields: str, lines: Sequence[str] = ()) -> DataFrame:
@@ -121,9 +130,9 @@ def responses(bodies: DataFrame, *fields: str, lines: Sequence[str] = ()) -> Dat
 def responses_and_advices(bodies: DataFrame, *fields: str, digest: bool = False) -> DataFrame:
     """One row per response or advice with its ``kind`` and ``fields``, and optionally a ``digest`` of its text."""
     shape = _envelope_shape(fields) | {kind: document_shape(kind, fields) for kind in KIND_ELEMENTS}
-    extras = {"digest": "unhex(sha2(document_xml, 256))"} if digest else {}
+    extras = {"digest": "unhex(sha2(text, 256))"} if digest else {}
     return (
-        _read(bodies, shape, *(f"{value} AS {name}" for name, value in extras.items()))
+        _read(bodies, KIND_ELEMENTS.values(), shape, *(f"{value} AS {name}" for name, value in extras.items()))
         .selectExpr("*", "stack(2, 'ORDRSP', ORDRSP, 'DESADV', DESADV) AS (kind, header)")
         .where("header IS NOT NULL")
         .selectExpr("message_id", "kind", *_columns(fields), *extras)
@@ -171,7 +180,7 @@ def status_report_items(bodies: DataFrame) -> DataFrame:
     """One row per status item, with its place in the report and whether it is the one that a run acts on."""
     first_filled = "array_position(transform(report, entry -> size(entry.items) > 0), true) - 1"
     return (
-        _read(bodies, {"report": REPORT_SHAPE})
+        _read(bodies, [REPORT_ROOT], {"report": REPORT_SHAPE})
         .selectExpr("*", f"{first_filled} AS first_filled")
         .selectExpr("message_id", "first_filled", "posexplode(report) AS (report_pos, entry)")
         .selectExpr("* EXCEPT (entry)", "entry.sent_msg_id", "posexplode(entry.items) AS (item_pos, item)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from orderwire.functions.codes import quote, stable_id
-from orderwire.operators.documents import MESSAGE_ROOT
+from orderwire.operators.documents import MESSAGE_ROOT, REPORT_ROOT
 from orderwire.operators.keyed import aggregate, lookup
 from orderwire.operators.matching import IS_ORDER_ROW, attach_units
 from orderwire.operators.running import running
@@ -183,5 +183,5 @@ def report_messages(acknowledgements: DataFrame, addressed_orders: DataFrame, de
         "*",
         f"{stable_id('report message', 'event_id')} AS msg_id",
         "'STSMSG' AS kind",
-        f"{_xml('statusReport', reportItem=item)} AS xml",
+        f"{_xml(REPORT_ROOT, reportItem=item)} AS xml",
     )

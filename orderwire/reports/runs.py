@@ -129,6 +129,6 @@ def stockout_risk(
         "store_id",
         "product_id",
         "old_volume - volume AS shortfall",
-        "CAST(greatest(remains, 0) + old_volume AS DOUBLE) / consumption_per_day AS cover_before",
-        "CAST(greatest(remains, 0) + volume AS DOUBLE) / consumption_per_day AS cover_after",
+        "CAST((greatest(remains, 0) + old_volume) / consumption_per_day AS DOUBLE) AS cover_before",
+        "CAST((greatest(remains, 0) + volume) / consumption_per_day AS DOUBLE) AS cover_after",
     )

@@ -314,7 +314,7 @@ def expect_price_outliers(world):
     for gtin, lines in grouped(priced, lambda pair: fold(pair[1].gtin)).items():
         median = median_low(line.price for _, line in lines)
         for response, line in lines:
-            if line.price >= 3 * median or 3 * line.price <= median:
+            if len(lines) >= 3 and (line.price >= 3 * median or 3 * line.price <= median):
                 direction = "HIGH" if line.price > median else "LOW"
                 yield response.message_id, line.pos, gtin, line.price, median, len(lines), direction
 
