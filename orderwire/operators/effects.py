@@ -234,7 +234,7 @@ def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -
     """The next inbox: all copies of a successful event are flagged, and keep its document even if it failed.
 
     ``marked`` tells the rows that differ. Rows that are flagged and hold their document cannot change, so they
-    go round the join and the XML of earlier runs is never shuffled.
+    bypass the join and the XML of earlier runs is never shuffled.
     """
     is_done = "(is_processed AND document_xml IS NOT NULL) IS TRUE"
     attempts = _with_documents(outcomes, messages).selectExpr("event_id", "processed", "document_xml AS fetched")

@@ -67,11 +67,11 @@ def resolve_messages(messages: DataFrame, orders: DataFrame, sent_messages: Data
     by_number = "concat('order ', order_day, ' ', order_number)"
     by_message = "concat('message ', msg_key)"
     order_type = quote(folded(ORDER_DOC_TYPE))
-    index = orders.selectExpr(f"{by_number} AS reference", "order_id AS doc_id", f"{order_type} AS doc_type").union(
+    index = orders.selectExpr(f"{by_number} AS sent_as", "order_id AS doc_id", f"{order_type} AS doc_type").union(
         sent_messages.selectExpr(by_message, "doc_id", fold("doc_type"))
     )
-    keyed = messages.selectExpr("*", *REFERRED_AS, REPORTED_AS, f"coalesce({by_number}, {by_message}) AS reference")
-    return lookup(keyed, index, ["reference"]).selectExpr(
+    keyed = messages.selectExpr("*", *REFERRED_AS, REPORTED_AS, f"coalesce({by_number}, {by_message}) AS sent_as")
+    return lookup(keyed, index, ["sent_as"]).selectExpr(
         *messages.columns, "doc_id", "doc_type", f"IF(doc_type = {order_type}, doc_id, NULL) AS order_id"
     )
 

@@ -137,7 +137,7 @@ class _RunsWithReexports(Run):
         self.require_unstarted()
         self._runs = runs
 
-    def _sequence(self, judged: DataFrame) -> DataFrame:
+    def sequence(self, judged: DataFrame) -> DataFrame:
         return outcomes.sequence_with_reexports(judged, self._runs)
 
     @cached_property

@@ -67,12 +67,12 @@ class Run:
     @cached_property
     def documents(self) -> DataFrame:
         """The events' documents, parsed and with their decoded XML."""
-        return self._stage("documents", lambda: self._read_messages(keep_xml=True))
+        return self._stage("documents", lambda: self.read_messages(keep_xml=True))
 
     @cached_property
     def messages(self) -> DataFrame:
         """The events' documents, parsed and resolved. The XML stays behind, so the joins do not move it."""
-        return self._stage("messages", self._resolve_messages)
+        return self._stage("messages", self.resolve_messages)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -104,6 +104,20 @@ class Run:
         """The last run id that this run uses up."""
         return self.id
 
+    def read_messages(self, keep_xml: bool) -> DataFrame:
+        """Parse the bodies that the events announce."""
+        return outcomes.read_messages(self.events, self.start.read("bodies"), keep_xml)
+
+    def resolve_messages(self) -> DataFrame:
+        """Find the sent document that each message is about. Streams do this differently."""
+        parsed = self.documents.drop("document_xml") if self.keep_xml else self.read_messages(keep_xml=False)
+        orders, sent = matching.order_index(self.registry), matching.sent_message_index(self.registry)
+        return outcomes.resolve_messages(parsed, orders, sent)
+
+    def sequence(self, judged: DataFrame) -> DataFrame:
+        """Bring in the order of events. A drain does this differently."""
+        return outcomes.sequence_events(judged)
+
     def store(self, step: Step) -> None:
         """Commit ``step`` unless it is stored already, leaving the run open.
 
@@ -153,14 +167,6 @@ class Run:
             reader = reader.schema(rows.schema)
         return reader.parquet(self.warehouse.path(self._kept_stages[name]))
 
-    def _read_messages(self, keep_xml: bool) -> DataFrame:
-        return outcomes.read_messages(self.events, self.start.read("bodies"), keep_xml)
-
-    def _resolve_messages(self) -> DataFrame:
-        parsed = self.documents.drop("document_xml") if self.keep_xml else self._read_messages(keep_xml=False)
-        orders, sent = matching.order_index(self.registry), matching.sent_message_index(self.registry)
-        return outcomes.resolve_messages(parsed, orders, sent)
-
     def _compare_lines(self) -> DataFrame:
         changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")
         return reconcile.compare_lines(
@@ -176,10 +182,7 @@ class Run:
     def _decide(self) -> DataFrame:
         events = self.events.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")
         judged = outcomes.judge_alone(events, outcomes.classify_messages(self.messages, self.lines))
-        return outcomes.settle(events, self._sequence(judged))
-
-    def _sequence(self, judged: DataFrame) -> DataFrame:
-        return outcomes.sequence_events(judged)
+        return outcomes.settle(events, self.sequence(judged))
 
     def _match_sending_notices(self) -> DataFrame:
         notices = matching.match_outbox_events(inbox.pending_sending_notices(self.start.read("inbox")), self.registry)

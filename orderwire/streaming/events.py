@@ -70,9 +70,9 @@ class _MicroBatchRun(Run):
     def events(self) -> DataFrame:
         return self._arrived.where("NOT is_processed").unionByName(self.start.read("failed_events"))
 
-    def _resolve_messages(self) -> DataFrame:
+    def resolve_messages(self) -> DataFrame:
         # A batch is small beside the registry, so that is narrowed to the rows in question before it is indexed.
-        parsed = materialize(self._read_messages(keep_xml=False))
+        parsed = materialize(self.read_messages(keep_xml=False))
         now, at_start = (matching.rows_named_by(parsed, rows) for rows in (self.registry, self._starting_registry))
         sent = matching.sent_message_index(matching.rows_reported_on(parsed, self.registry))
         return outcomes.resolve_messages(parsed, matching.held_order_index(now, at_start), sent)

@@ -54,19 +54,26 @@ class Stream:
         """Give each micro-batch of ``rows``, after ``reduce``, to ``handle`` in a transaction of its own.
 
         The batch's id is committed with its writes, so a batch that Spark replays after a stop is skipped.
+        If another job, such as an export, commits first, the batch is handled again on top of that commit.
         """
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.warehouse.refresh()
-            if batch_id <= self.last_batch:
-                # The batch must still be computed, or the stream's own state would miss it.
-                batch.write.save(format="noop", mode="append")
-                return
-            with scratch_scope(), self.warehouse.transaction(self.name) as transaction:
-                # Read back through our own session: the stream's copy of it has adaptive execution off.
-                handle(transaction, materialize(reduce(batch) if reduce else batch, self.warehouse.spark))
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            with self.warehouse.transaction(self.name) as transaction:
+                handle(transaction, batch)
                 transaction.marks[self.name] = batch_id
 
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                # Even a replayed batch is computed, or the stream's own state would miss it. It is read back
+                # through our session, as the stream's copy of that has adaptive execution off.
+                batch = materialize(reduce(batch) if reduce else batch, self.warehouse.spark)
+                self.warehouse.refresh()
+                while self.last_batch < batch_id:
+                    try:
+                        commit(batch, batch_id)
+                    except FileExistsError:
+                        self.warehouse.refresh()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             rows.writeStream.outputMode("update")

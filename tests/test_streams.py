@@ -8,6 +8,7 @@ import pytest
 
 from orderwire import plans, streaming
 from orderwire.sources.warehouse import Warehouse
+from orderwire.streaming.runner import Stream
 from tests.brute_force import EXPECTED, World
 from tests.brute_force.run import run
 from tests.brute_force.world import feed_order
@@ -118,3 +119,26 @@ def test_a_timely_answer_that_arrives_late_withdraws_the_alert(spark, tables, tm
     assert alerts == [("circ-1", datetime(2024, 1, 1, tzinfo=UTC), None, "UNANSWERED")]
     land(folders[0], "inbox", 1, [answer])
     assert rows_of(streaming.stream_unanswered_alerts(spark, *folders)) == []
+
+
+def test_a_batch_is_handled_again_if_another_job_commits_first(spark, unruly_dir, tmp_path):
+    stream, seen = Stream("test", Warehouse(spark, unruly_dir, tmp_path)), []
+
+    def handle(transaction, batch):
+        seen.append(stream.warehouse.commit)
+        transaction.append("feed_positions", batch)
+        if len(seen) == 1:
+            with Warehouse(spark, unruly_dir, tmp_path).transaction("another job"):
+                pass
+
+    stream.run(stream.read("event_pages"), handle)
+    assert seen == [0, 1]
+    assert stream.warehouse.read("feed_positions").count() == stream.warehouse.read("event_pages").count()
+
+
+def test_a_stream_and_batch_runs_do_not_share_their_events(spark, interrupted):
+    _, streamed = interrupted["stream_process_events"]
+    with pytest.raises(RuntimeError, match="act twice"):
+        plans.process_events(spark, streamed.input_dir, streamed.output_dir)
+    with pytest.raises(RuntimeError, match="act twice"):
+        streaming.stream_ingest_and_process(spark, streamed.input_dir, streamed.output_dir)
