@@ -1,7 +1,10 @@
 """Validating JSON and reading values from it, with Spark's own parser."""
 
+from functools import reduce
+
 from orderwire.functions.codes import quote
 
+_MAX_STRING_LENGTH = 20_000_000
 _WHITE_SPACE = r"' \t\r\n'"
 _STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -11,6 +14,13 @@ def json_value(text: str, path: str) -> str:
     return f"get_json_object({text}, {quote('$.' + path)})"
 
 
+def long_json_value(text: str, path: str) -> str:
+    """``json_value`` for a string that may be longer than ``get_json_object`` is able to read."""
+    schema = reduce(lambda inner, key: f"STRUCT<{key}: {inner}>", reversed(path.split(".")), "STRING")
+    unlimited = f"from_json({text}, '{schema}', map('maxStringLen', '{2**31 - 1}')).{path}"
+    return f"IF(octet_length({text}) < {_MAX_STRING_LENGTH}, {json_value(text, path)}, {unlimited})"
+
+
 def is_braced(text: str) -> str:
     """Whether ``text``, white space around it aside, starts and ends like an object. Never null."""
     trimmed = f"btrim({text}, {_WHITE_SPACE})"

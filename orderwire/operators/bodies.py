@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from orderwire.functions.json_text import is_json, json_value
+from orderwire.functions.json_text import is_json, long_json_value
 from orderwire.functions.xml_tree import ROOT_NAME, read_xml
 from orderwire.operators.inbox import HAS_BODY
 from orderwire.operators.keyed import lookup
@@ -35,7 +35,7 @@ def unwrap_bodies(bodies: DataFrame) -> DataFrame:
 
     The faults are BAD_ENVELOPE, BAD_BASE64 and BAD_TEXT.
     """
-    encoded = rf"replace(replace({json_value('payload', 'Data.MessageBody')}, '\r'), '\n')"
+    encoded = rf"replace(replace({long_json_value('payload', 'Data.MessageBody')}, '\r'), '\n')"
     fault = """CASE WHEN _encoded IS NULL THEN 'BAD_ENVELOPE'
                     WHEN _bytes IS NULL THEN 'BAD_BASE64'
                     WHEN text IS NULL THEN 'BAD_TEXT' END"""

@@ -86,8 +86,8 @@ class Warehouse:
         return overlay(rows, [self._scan(table, [folder]) for folder in layout["upserts"]], TABLES[table].key)
 
     def empty(self, table: str) -> DataFrame:
-        """No rows, with the columns of ``table``."""
-        return self.spark.range(0).limit(0).to(_schema(table))
+        """No rows, with the columns of ``table``. The optimizer drops joins and unions with it."""
+        return self.spark.range(1).to(_schema(table)).where("false")
 
     def path(self, relative: str) -> str:
         """The full path of something in the output folder."""

@@ -7,7 +7,7 @@ from decimal import Decimal
 from itertools import accumulate, groupby, pairwise
 from statistics import fmean, median_low
 
-from tests.brute_force.pipeline import applied_by_order, with_outcome
+from tests.brute_force.batch import applied_by_order, with_outcome
 from tests.brute_force.run import run
 from tests.brute_force.world import (
     day,

@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 from tests.brute_force.analysis import exchanges, quotes
-from tests.brute_force.pipeline import applied_by_order, entries_of, envelope
+from tests.brute_force.batch import applied_by_order, entries_of, envelope
 from tests.brute_force.run import run, wants_body
 from tests.brute_force.world import dig, feed_order, first_of_each, grouped, present
 

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against simple baselines on orders that they have not seen."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean
@@ -9,26 +10,46 @@ import numpy as np
 import pytest
 
 from orderwire import models, reports
+from orderwire.sources.warehouse import Warehouse
 from tests.brute_force import World
 from tests.brute_force.analysis import exchanges, first_day, order_documents
 from tests.brute_force.world import day, days_between, dig, fold, grouped, present
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import response
+from tests.made_up import advice, line_item, response
+from tests.unruly import unruly_tables
 
 CUT_OFF = datetime(2024, 4, 1)
 
 
-@pytest.fixture(scope="module")
-def large_dir(sample_data):
-    return sample_data / "sf0.1"
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def folder(request, sample_data, tmp_path_factory, spark):
+    if request.param == "sample":
+        return sample_data / "sf0.1"
+    return with_supplier_habits(unruly_tables(seed=3)).write(tmp_path_factory.mktemp("habits"))
 
 
 @pytest.fixture(scope="module")
-def world(large_dir):
-    return World(large_dir)
-
-
-def test_distinct_circulations_are_within_five_percent(spark, large_dir, world):
+def world(folder):
+    return World(folder)
+
+
+def with_supplier_habits(tables):
+    """Add orders that suppliers change more often at short notice, and ship later when they come on a Friday."""
+    dice = random.Random(0)
+    for number in range(2600):
+        supplier, notice, name = dice.randrange(40), dice.choice([1, 3, 7]), f"habit-{number}"
+        placed = CUT_OFF + timedelta(hours=dice.randrange(-1000, 1000))
+        shipped = placed + timedelta(days=supplier % 4 + 2 * (placed.weekday() == 4) + dice.randrange(2))
+        status = "Changed" if dice.random() < supplier / 80 + 0.4 * (notice == 1) else "Accepted"
+        origin = {"order": name, "order_date": f"{placed:%Y-%m-%d}"}
+        item = line_item(gtin=str(int(dice.paretovariate(0.2))))
+        tables.order(name, date=placed, due_date=placed + timedelta(days=notice), partner_id=f"habit-{supplier}")
+        tables.message(name, response(status, item, date=f"{shipped:%Y-%m-%d}", sender=str(supplier), **origin))
+        tables.message(f"{name} advice", advice(date=f"{shipped:%Y-%m-%d}", **origin), "Desadv")
+    return tables
+
+
+def test_distinct_circulations_are_within_five_percent(spark, folder, world):
     groups = defaultdict(list)
     for event in world.events:
         ids = present(dig(meta, "DocumentCirculationId") for meta in (event.inbox_meta, event.outbox_meta))
@@ -36,21 +57,21 @@ def test_distinct_circulations_are_within_five_percent(spark, large_dir, world):
             box, week = event.box_id, day(event.time) - timedelta(days=event.time.weekday())
             for key in ("box_week", box, week), ("box", box, None), ("week", None, week), ("total", None, None):
                 groups[key].append(ids[0])
-    rows = rows_of(reports.approx_distinct_circulations(spark, large_dir))
+    rows = rows_of(reports.approx_distinct_circulations(spark, folder))
     assert_same_rows([row[:4] for row in rows], [(*key, len(ids)) for key, ids in groups.items()])
     for row in rows:
         exact = len(set(groups[row[:3]]))
         assert abs(row[4] - exact) <= max(2, 0.05 * exact)
 
 
-def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, large_dir, world):
+def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, folder, world):
     (sent, answered), latencies = exchanges(world), defaultdict(list)
     for circulation, rows in grouped(world.order_rows, lambda row: row.circulation_id).items():
         order = world.orders.get(max(present(row.doc_id or row.doc_id_original for row in rows), default=None))
         if order and order.partner_id and circulation in sent and circulation in answered:
             if (seconds := (answered[circulation] - sent[circulation]).total_seconds()) >= 0:
                 latencies[order.partner_id].append(seconds)
-    rows = rows_of(reports.approx_response_latency(spark, large_dir))
+    rows = rows_of(reports.approx_response_latency(spark, folder))
     assert_same_rows([row[:2] for row in rows], [(partner, len(values)) for partner, values in latencies.items()])
     for partner, count, *estimates in rows:
         values = sorted(latencies[partner])
@@ -60,10 +81,10 @@ def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, large_dir
 
 
 @pytest.mark.parametrize("share", [0.001, 0.02])
-def test_no_frequent_gtin_is_missed_even_by_a_small_sketch(spark, large_dir, world, share):
+def test_no_frequent_gtin_is_missed_even_by_a_small_sketch(spark, folder, world, share):
     lines = [line for document in world.responses if document.status == "changed" for line in document.lines]
     counts = Counter(present(fold(line.gtin) for line in lines if line.status in ("changed", "rejected")))
-    rows = rows_of(reports.approx_frequent_changed_gtins(spark, large_dir, min_share=share))
+    rows = rows_of(reports.approx_frequent_changed_gtins(spark, folder, min_share=share))
     threshold = share * counts.total()
     assert {row[0] for row in rows} >= {gtin for gtin in counts if counts[gtin] >= threshold} != set()
     for gtin, estimate, total in rows:
@@ -82,13 +103,13 @@ def _lead_days(order, responses, advices):
 @pytest.mark.parametrize(
     ("job", "target_of"), [(models.predict_order_change, _was_changed), (models.predict_despatch_lead_time, _lead_days)]
 )
-def test_predictions_beat_the_suppliers_mean_on_later_orders(spark, large_dir, world, job, target_of):
+def test_predictions_beat_the_suppliers_mean_on_later_orders(spark, folder, world, job, target_of):
     orders = [(found[0], target_of(*found)) for found in order_documents(world) if found[0].order_date]
     past = [(order.partner_id, target) for order, target in orders if order.order_date < CUT_OFF and target is not None]
     overall = fmean(target for _, target in past)
     means = {partner: fmean(t for _, t in group) for partner, group in grouped(past, lambda p: p[0]).items() if partner}
 
-    rows = rows_of(job(spark, large_dir))
+    rows = rows_of(job(spark, folder))
     assert_same_rows(
         [row[:2] for row in rows], [(o.order_id, target) for o, target in orders if o.order_date >= CUT_OFF]
     )
@@ -100,7 +121,9 @@ def test_predictions_beat_the_suppliers_mean_on_later_orders(spark, large_dir, w
 
 def test_training_again_on_odd_rows_gives_the_same_probabilities(spark, unruly_dir, tmp_path):
     first, second = (sorted(rows_of(models.predict_order_change(spark, unruly_dir, tmp_path))) for _ in range(2))
-    assert first == second and all(0 <= probability <= 1 for _, _, probability in first)
+    saved = sorted(rows_of(models.predict_order_change(spark, unruly_dir, tmp_path, retrain=False)))
+    assert Warehouse(spark, unruly_dir, tmp_path).commit == 2
+    assert first == second == saved and all(0 <= probability <= 1 for _, _, probability in first)
 
 
 def test_orders_are_scored_even_without_a_past(spark, tables, tmp_path):
@@ -123,7 +146,7 @@ def _least_scatter(points, starts=300):
     return best
 
 
-def test_segments_are_close_to_the_best_of_many_searches(spark, large_dir, world):
+def test_segments_are_close_to_the_best_of_many_searches(spark, folder, world):
     dated = [
         document for document in world.responses if None not in (document.sender, document.day, document.origin_day)
     ]
@@ -139,9 +162,9 @@ def test_segments_are_close_to_the_best_of_many_searches(spark, large_dir, world
         for sender, group in grouped(dated, lambda document: document.sender).items()
         if len(group) >= 3
     ]
-    rows = rows_of(models.segment_suppliers(spark, large_dir))
+    rows = rows_of(models.segment_suppliers(spark, folder))
     assert_same_rows([row[:5] for row in rows], habits)
-    assert_same_rows(models.segment_suppliers(spark, large_dir), rows)
+    assert_same_rows(models.segment_suppliers(spark, folder), rows)
     points, segments = np.array([row[2:5] for row in rows]), np.array([row[5] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == {0, 1, 2, 3}

@@ -5,6 +5,16 @@ import re
 import pytest
 
 from orderwire import plans, reports
+from orderwire.operators.keyed import overlay
+from orderwire.sources.warehouse import Warehouse
+
+DECODING_STEPS = {
+    "check the envelope": "allowSingleQuotes",
+    "open it": "get_json_object(",
+    "open it if very long": "maxStringLen",
+    "decode base64": "unbase64(",
+    "parse XML": "ArrowEvalPython",
+}
 
 
 @pytest.fixture
@@ -31,7 +41,7 @@ def plan_of(spark, unruly_dir, capsys, settings):
 )
 def test_bodies_are_decoded_and_parsed_once(plan_of, job):
     plan = plan_of(job)
-    assert (plan.count("unbase64("), plan.count("from_json("), plan.count("ArrowEvalPython")) == (1, 1, 1)
+    assert {step: plan.count(sign) for step, sign in DECODING_STEPS.items()} == dict.fromkeys(DECODING_STEPS, 1)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 
@@ -51,3 +61,11 @@ def test_nothing_is_broadcast_without_a_size_check(plan_of, settings):
 
 def test_a_top_list_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(reports.top_shorted_products))
+
+
+def test_a_table_that_nothing_has_written_costs_no_join(plan_of):
+    def first_upsert(spark, input_dir):
+        warehouse = Warehouse(spark, input_dir)
+        return overlay(warehouse.empty("boxes"), [warehouse.read("boxes")], ["box_id"])
+
+    assert "Join" not in plan_of(first_upsert)

@@ -9,7 +9,7 @@ from orderwire import plans
 from orderwire.sources.warehouse import Warehouse
 from tests.brute_force import EXPECTED, World
 from tests.brute_force import run as brute_force
-from tests.brute_force.pipeline import notes_of
+from tests.brute_force.batch import notes_of
 from tests.compare import assert_business_tables, assert_same_rows, rows_of
 from tests.made_up import advice, line_item, response
 from tests.stops import stopped_at_commit
