@@ -6,6 +6,7 @@ from orderwire.functions.json_text import json_value
 from orderwire.operators.inbox import first_copies
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
 from orderwire.operators.payloads import validate_payloads
+from orderwire.operators.scans import spread
 from orderwire.sources.scratch import materialize
 
 # Inbox columns and the keys of a feed entry that fill them.
@@ -26,7 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                       WHEN startswith(events, '[') THEN from_json(events, 'ARRAY<STRING>')
                       WHEN startswith(events, '{') THEN array(events) END"""
     return (
-        validate_payloads(pages)
+        validate_payloads(spread(pages))
         .selectExpr(
             "* EXCEPT (payload)",
             "IF(verdict = 'VALID', NULL, payload) AS payload",

@@ -9,6 +9,7 @@ from orderwire.functions.codes import is_code, one_of
 from orderwire.functions.json_text import json_value
 from orderwire.functions.times import read_instant
 from orderwire.operators.keyed import first_per_key
+from orderwire.operators.scans import spread
 from orderwire.vocabulary import DOCUMENT_TYPES, INBOX_MESSAGE, MESSAGE_FORMAT, NOTICE_TYPES, OUTBOX_MESSAGE
 
 COPY_KEY = ("event_id", "page_seq", "pos")
@@ -34,7 +35,7 @@ def first_copies(inbox: DataFrame, *columns: str) -> DataFrame:
 
     ``columns`` are evaluated before the shuffle, so the raw JSON does not travel unless it is asked for.
     """
-    return first_per_key(inbox.selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
+    return first_per_key(spread(inbox).selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
 
 
 def pending_events(inbox: DataFrame) -> DataFrame:
@@ -89,12 +90,12 @@ def route_copies(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> Data
 
 def route_pending(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
     """The pending events with the columns of ``route_copies``."""
-    return pending_events(route_copies(inbox, message_format))
+    return pending_events(route_copies(spread(inbox), message_format))
 
 
 def pending_sending_notices(inbox: DataFrame) -> DataFrame:
     """The pending notices that a message of ours went out, with the provider's message and circulation ids."""
-    copies = inbox.selectExpr(
+    copies = spread(inbox).selectExpr(
         *COPY_KEY,
         "is_processed",
         "box_id",

@@ -9,6 +9,8 @@ from orderwire.functions.codes import one_of
 
 # With more files than this in play, picking them out is not worth a list of their names.
 MAX_PICKED_FILES = 10_000
+# Files smaller than this are parsed sooner than they are shuffled.
+MIN_BYTES_TO_SPREAD = 2**18
 
 
 def _bytes_read(rows: DataFrame) -> int:
@@ -17,14 +19,17 @@ def _bytes_read(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` give every core of the cluster a full split to read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * cores
+    return _bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * _cores(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -32,6 +37,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes_read(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether ``rows`` are enough work to share, yet lie in too few files for a scan to use most cores."""
+    if rows.isStreaming or fills_cluster(rows) or _bytes_read(rows) < MIN_BYTES_TO_SPREAD:
+        return False
+    return len(rows.inputFiles()) < _cores(rows) / 2
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out raw rows before parsing them, if reading them (or the table ``like``) would leave cores idle."""
+    return rows.repartition(_cores(rows)) if _leaves_cores_idle(rows if like is None else like) else rows
+
+
 def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a costly row-by-row ``parse`` to raw rows, keeping one result for rows that are copies by ``keys``.
 

@@ -31,10 +31,11 @@ def similar_word_sets(probes: DataFrame, candidates: DataFrame, block: str, thre
         .selectExpr("*", "row_number() OVER (PARTITION BY is_probe, set_id ORDER BY frequency, word) AS rarity")
         .where(f"rarity <= n - ceil({threshold!r}D * n - 1e-9) + 1")
     )
+    offered = rarest.where("NOT is_probe").selectExpr(block, "word", "set_id AS candidate_id", "n AS candidate_n")
     pairs = (
         rarest.where("is_probe")
-        .selectExpr(block, "word", "set_id")
-        .join(rarest.where("NOT is_probe").selectExpr(block, "word", "set_id AS candidate_id"), [block, "word"])
+        .join(offered, [block, "word"])
+        .where(f"least(n, candidate_n) / greatest(n, candidate_n) >= {threshold!r}D")
         .selectExpr("set_id", "candidate_id")
         .distinct()
     )

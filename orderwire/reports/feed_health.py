@@ -12,7 +12,6 @@ from orderwire.operators.bodies import BODY_KEY
 from orderwire.operators.inbox import EVENT_TIME, first_copies, inbox_meta, outbox_meta
 from orderwire.operators.keyed import aggregate
 from orderwire.operators.running import running
-from orderwire.operators.scans import parse_once
 from orderwire.sources.warehouse import Warehouse
 from orderwire.vocabulary import INBOX_MESSAGE
 
@@ -23,14 +22,11 @@ _SKETCH_SIZE_LOG2 = 14
 def feed_page_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each mailbox's failed and empty fetches, entries without an id, and redelivered events."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-
-    def read_ids(pages: DataFrame) -> DataFrame:
-        return feed.parse_pages(pages).selectExpr(
-            "page_seq", "box_id", "verdict", f"transform(entries, entry -> {json_value('entry', 'EventId')}) AS ids"
-        )
-
+    ids = f"transform(entries, entry -> {json_value('entry', 'EventId')})"
     entries = (
-        parse_once(warehouse.read("event_pages"), ["page_seq"], read_ids)
+        feed.parse_pages(warehouse.read("event_pages"))
+        .selectExpr("page_seq", "box_id", "verdict", f"{ids} AS ids")
+        .dropDuplicates(["page_seq"])
         .selectExpr("*", "verdict = 'VALID' AND array_size(ids) = 0 AS is_empty")
         .selectExpr("box_id", "verdict", "is_empty", "posexplode_outer(ids) AS (pos, event_id)")
     )

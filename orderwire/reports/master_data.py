@@ -11,7 +11,10 @@ from orderwire.sources.warehouse import Warehouse
 
 
 def registry_conflicts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find order numbers and days that stand for several orders, of which answers reach only the chosen one."""
+    """Find order numbers and days that stand for several orders, of which answers reach only the chosen one.
+
+    Repeats of an order merge before the shuffle, so a group holds no more than the ids that its row reports.
+    """
     registry = Warehouse(spark, input_dir, output_dir).read("registry")
     rows = registry.where(matching.IS_ORDER_ROW).selectExpr(*matching.REGISTERED_AS, "doc_id").dropna()
     return (

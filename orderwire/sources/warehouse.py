@@ -156,7 +156,7 @@ class Warehouse:
 
 
 class Transaction:
-    """Writes that become visible together. Rows are fitted to the table's declared columns by name."""
+    """Writes that become visible together. Rows are fitted to the table's columns by name; missing ones are null."""
 
     def __init__(self, warehouse: Warehouse, manifest: dict):
         self.marks: dict = manifest["marks"]

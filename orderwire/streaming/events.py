@@ -21,7 +21,7 @@ def _landing_entries(stream: Stream) -> DataFrame:
     """The exploded pages of the listed mailboxes, with copy counts, for a stream that owns the inbox."""
     if stream.last_batch < 0 and stream.warehouse.is_stored("inbox"):
         raise RuntimeError(f"{stream.warehouse.output_dir} already has an inbox that this stream did not load")
-    pages = stream.read_spread("event_pages").join(stream.warehouse.read("boxes"), "box_id", "left_semi")
+    pages = stream.read("event_pages").join(stream.warehouse.read("boxes"), "box_id", "left_semi")
     return with_copy_counts(feed.explode_pages(feed.parse_pages(pages)))
 
 
@@ -179,7 +179,7 @@ def stream_attach_bodies(
     stream = Stream("stream_attach_bodies", warehouse, files_per_batch, interval)
     routed = inbox.route_events(inbox.extract_message_meta(stream.read("inbox")), message_format)
     copies = with_copy_counts(routed.selectExpr(*inbox.COPY_KEY, *BODY_KEY, "document_type", "route"))
-    decoded = decode_bodies(stream.read_spread("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
+    decoded = decode_bodies(stream.read("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
 
     def without_repeats(batch: DataFrame) -> DataFrame:
         """A row for each new event and each distinct body. One shuffle serves both, as only events have an id."""

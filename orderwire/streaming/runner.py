@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from orderwire.operators.inbox import FEED_ORDER
 from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal
-from orderwire.operators.scans import fills_cluster
+from orderwire.operators.scans import spread
 from orderwire.sources.landing import stream_table
 from orderwire.sources.schemas import TABLES
 from orderwire.sources.scratch import materialize, scratch_scope
@@ -35,13 +35,8 @@ class Stream:
 
     def read(self, table: str) -> DataFrame:
         """An input table as a streaming DataFrame."""
-        return stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
-
-    def read_spread(self, table: str) -> DataFrame:
-        """``read`` for rows that are costly to parse: a table of few files is dealt out over all cores."""
-        if fills_cluster(self.warehouse.given(table)):
-            return self.read(table)
-        return self.read(table).repartition(self.warehouse.spark.sparkContext.defaultParallelism)
+        rows = stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
+        return spread(rows, like=self.warehouse.given(table))
 
     @property
     def last_batch(self) -> int:

@@ -61,5 +61,5 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Take the paths that are meant for tables which fill a cluster."""
-    for module in "operators.scans", "sources.warehouse", "streaming.runner":
+    for module in "operators.scans", "sources.warehouse":
         monkeypatch.setattr(f"orderwire.{module}.fills_cluster", lambda rows: True)
