@@ -67,8 +67,11 @@ def lookup_nulls_equal(rows: DataFrame, index: DataFrame, keys: Sequence[str], h
 
 def overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """``rows`` with ``changes`` laid over them in turn: for every key, the rows of the last layer that has it."""
-    layers = [rows, *changes]
-    visible = [layers[-1]]
-    for depth, layer in enumerate(layers[:-1], start=1):
-        visible.append(lookup_nulls_equal(layer, reduce(DataFrame.union, layers[depth:]), keys, "left_anti"))
-    return reduce(DataFrame.unionByName, visible)
+    if not changes:
+        return rows
+    latest = changes[0]
+    if len(changes) > 1:
+        layers = reduce(DataFrame.union, (layer.selectExpr("*", f"{i} AS _layer") for i, layer in enumerate(changes)))
+        tops = aggregate(layers, keys, "max(_layer) AS _layer")
+        latest = lookup_nulls_equal(layers, tops, [*keys, "_layer"], "left_semi").drop("_layer")
+    return lookup_nulls_equal(rows, reduce(DataFrame.union, changes), keys, "left_anti").unionByName(latest)
