@@ -86,16 +86,17 @@ def read_xml(text: Column | str, shape: dict) -> Column:
     """A struct of ``shape`` read from ``text``; null unless the text is one well-formed XML document."""
     read, struct = _reader(shape)
 
-    def read_document(xml: str | None) -> tuple | None:
+    def read_document(xml: bytes) -> tuple | None:
         document = ElementTree.Element("document")
         try:
-            document.append(ElementTree.fromstring(xml or ""))
+            document.append(ElementTree.fromstring(xml, ElementTree.XMLParser(encoding="utf-8")))
         except ElementTree.ParseError:
             return None
         return read(document)
 
     def read_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([read_document(xml) for xml in texts.to_pylist()], struct)
+        encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return pa.array([None if xml is None else read_document(xml) for xml in encoded], struct)
 
     # The marker only stops the optimizer from copying the call into filters, which would parse twice.
     return F.arrow_udf(read_batch, from_arrow_type(struct)).asNondeterministic()(text)

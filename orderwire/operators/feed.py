@@ -56,7 +56,7 @@ def as_inbox_rows(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("event_id", *envelope, "event_raw", "false AS is_processed", "page_seq", "pos")
 
 
-def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
+def events_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
     """The entries behind their mailbox's ``last_event_id``; all of them if that is null or not among them.
 
     Event ids are opaque, so the offset is first turned into a position in the feed. The positions are stored to
@@ -77,7 +77,7 @@ def entries_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def new_events(entries: DataFrame, boxes: DataFrame, known: DataFrame) -> DataFrame:
     """Inbox rows for the first unread entry of each event whose id is not in ``known``."""
-    unread = first_copies(entries_after_offset(entries, boxes), "event_raw")
+    unread = first_copies(events_after_offset(entries, boxes), "event_raw")
     # Spark moves this join below the distinct if it can broadcast, so a small load never shuffles the inbox's ids.
     repeats = with_keys_in(known.select("event_id").distinct(), entries, ["event_id"])
     return as_inbox_rows(unread.join(repeats, "event_id", "left_anti"))

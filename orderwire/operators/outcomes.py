@@ -88,7 +88,7 @@ def classify_messages(messages: DataFrame, compared_lines: DataFrame) -> DataFra
     bad_lines = compared_lines.where("line_id IS NULL OR is_invalid")
     blocked = gate_messages(bad_lines).selectExpr("message_id", "verdict")
     return (
-        messages.drop("lines", "document_xml")
+        messages.drop("lines")
         .join(blocked, "message_id", "left")
         .selectExpr("* EXCEPT (verdict)", f"{outcome} AS outcome")
     )

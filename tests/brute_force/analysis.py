@@ -98,9 +98,8 @@ def expect_reconcile_events_and_bodies(world):
         announced[event.box_id, event.message_id].add(event.event_id)
     for entry in (entry for page in world.pages for entry in page.entries):
         if dig(entry, "EventId") is not None and fold(entry.get("EventType")) == "newinboxmessage":
-            announced[
-                entry.get("BoxId"), dig(entry, "EventContent", "InboxMessageMeta", "MessageId")
-            ].add(entry["EventId"])
+            message_id = dig(entry, "EventContent", "InboxMessageMeta", "MessageId")
+            announced[entry.get("BoxId"), message_id].add(entry["EventId"])
     payloads = {(body.box_id, body.message_id): body.payload for body in world.bodies}
     for pair in {*announced, *payloads}:
         if None not in pair and (not announced[pair] or payloads.get(pair) is None):
@@ -336,9 +335,8 @@ def expect_top_shorted_products(world):
     losses = defaultdict(lambda: defaultdict(list))
     for response, line in _lines(world):
         kept = {"rejected": 0, "changed": line.confirmed}.get(line.status)
-        if None not in (
-            response.sender, line.gtin, line.ordered, kept
-        ) and (line.price or 0) > 0 and line.ordered > kept:
+        usable = None not in (response.sender, line.gtin, line.ordered, line.price, kept)
+        if usable and line.price > 0 and line.ordered > kept:
             losses[response.sender][fold(line.gtin)].append(rounded((line.ordered - kept) * line.price, 2))
     for sender, gtins in losses.items():
         for place, (gtin, lost) in enumerate(sorted(gtins.items(), key=lambda item: (-sum(item[1]), item[0]))[:5], 1):

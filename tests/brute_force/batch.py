@@ -264,10 +264,10 @@ def expect_match_outbox_events(world):
             ids = dig(event.outbox_meta, "MessageId"), dig(event.outbox_meta, "DocumentCirculationId")
             rows = [row for row in sent[ids] if None not in (*ids, row.doc_id, row.doc_type)]
             row = max(rows, key=lambda row: (row.doc_id, row.msg_id), default=None)
-            match = (
-                row.doc_id, row.doc_type, "Отправка исходящего сообщения", None
-            ) if row else (None, None, None, 50001)
-            yield event.event_id, event.time, *match
+            if row:
+                yield event.event_id, event.time, row.doc_id, row.doc_type, "Отправка исходящего сообщения", None
+            else:
+                yield event.event_id, event.time, None, None, None, 50001
 
 
 def expect_revise_orders(world):
@@ -321,9 +321,9 @@ def _elements(key, value):
 
 
 def as_xml(payload):
-    members = json_object(
-        payload, object_pairs_hook=tuple, parse_int=str, parse_float=str
-    ) if is_braced(payload) else ()
+    if not is_braced(payload):
+        return "<root></root>"
+    members = json_object(payload, object_pairs_hook=tuple, parse_int=str, parse_float=str)
     try:
         return None if members is None else _elements("root", members)
     except ValueError:
