@@ -24,8 +24,9 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderwire-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="orderwire-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/orderwire-{purpose}-{uuid4().hex}"
 
 

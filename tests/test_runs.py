@@ -42,12 +42,17 @@ def test_a_run_stores_what_applying_the_events_one_by_one_gives(after_one_run, u
         assert_same_rows(rows_of(after_one_run.read(table), *columns.split()), EXPECTED[job](World(unruly_dir)))
 
 
-def test_a_run_over_large_tables_that_stops_and_is_rerun(spark, unruly_dir, after_one_run, tmp_path, as_if_large):
+def test_large_tables_through_a_stop_a_rerun_and_a_retry(spark, unruly_dir, after_one_run, tmp_path, as_if_large):
     with stopped_at_commit(1):
         plans.process_events(spark, unruly_dir, tmp_path)
     plans.process_events(spark, unruly_dir, tmp_path)
     assert_same_tables(Warehouse(spark, unruly_dir, tmp_path), after_one_run)
 
+    world = World(unruly_dir)
+    brute_force.run(world)
+    assert_same_rows(plans.process_events(spark, unruly_dir, tmp_path), EXPECTED["process_events"](world))
+    assert_business_tables(Warehouse(spark, unruly_dir, tmp_path), world)
+
 
 def test_steps_in_any_order_and_repeated_add_up_to_a_run(spark, unruly_dir, after_one_run, tmp_path):
     steps = [
