@@ -10,11 +10,14 @@ from orderwire.sources.scratch import materialize
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: tuple[str, str]) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = (), **totals: tuple[str, str]
+) -> DataFrame:
     """Add to each row aggregates over the strictly earlier rows of its key; null for a key's first row.
 
     ``totals`` maps each new column to ("sum", "min" or "max"; an expression). The ``order`` columns must tell
-    the rows of a key apart. The previous row itself is the maximum of a struct that starts with them.
+    the rows of a key apart, but for a few that the columns ``ties`` settle; those are never sampled, so they may be
+    long. The previous row itself is the maximum of a struct that starts with the ``order`` columns.
 
     A plain window would sort a whole key in one task. Here range partitioning cuts the rows into even slices,
     so that a hot key spans many. Each (key, slice) is scanned on its own, starting from one carried-in row
@@ -37,7 +40,8 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals
         .where(" OR ".join(f"_{name} IS NOT NULL" for name in totals))
     )
 
-    earlier_rows = f"PARTITION BY {by_key}, _slice ORDER BY _real NULLS FIRST, {', '.join(order)} {_EARLIER_ROWS}"
+    by_order = ", ".join([*order, *ties])
+    earlier_rows = f"PARTITION BY {by_key}, _slice ORDER BY _real NULLS FIRST, {by_order} {_EARLIER_ROWS}"
     return (
         sliced.unionByName(carried_in, allowMissingColumns=True)
         .selectExpr("*", *(f"{how}(_{name}) OVER ({earlier_rows}) AS {name}" for name, (how, _) in totals.items()))
