@@ -1,11 +1,20 @@
 """The corpus operators applied to the Parquet tables of an input folder, with their production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderwire.llm.bpe import encode_documents
+from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_segments, join_segments
+from orderwire.llm.license_templates import KEY_PHRASES
+from orderwire.llm.licenses import scan_licenses
+from orderwire.llm.line_dedup import remove_repeated_lines
+from orderwire.llm.near_dedup import near_duplicate_classes
 from orderwire.llm.packing import pack_documents
+from orderwire.llm.quality import judge_quality
 from orderwire.llm.token_store import audit_token_store, write_token_store
 from orderwire.llm.tokenizing import tokenizer_file
+from orderwire.llm.top_k import quantize, top_inner_products
+from orderwire.llm.url_filter import compile_pattern_rules, compile_site_rules, judge_urls
 from orderwire.operators.scans import spread
 from orderwire.session import apply_defaults
 from orderwire.sources.scratch import new_shared_folder
@@ -13,6 +22,31 @@ from orderwire.sources.scratch import new_shared_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The crawl's rules for whole sites: (host, path, verdict).
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+# Signs of gambling, adult content, spam, advertising and pages without prose: (pattern, verdict).
+PATTERN_RULES = [
+    ("^casino^", "block"),
+    ("^poker^", "block"),
+    ("^free^bets^", "block"),
+    ("^adult^", "block"),
+    ("^adult^education^", "allow"),
+    ("^porn^", "block"),
+    ("^xxx^", "block"),
+    ("^cheap^pills^", "block"),
+    ("^spam^", "block"),
+    ("^ads^", "block"),
+    ("/banner/*^click^", "block"),
+    ("/wp-login.php^", "block"),
+    ("^sessionid=", "block"),
+]
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """One of the tables documents, conversations, embeddings and pages."""
@@ -24,6 +58,80 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, input_dir, "documents"))
 
 
+def _literal_rows(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in rows)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
+def audit_formatted_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Format ``turns``, parse the text back and return digests of each conversation's turns and of its loss mask."""
+    read_back = join_segments(chat_segments(turns, template)).withColumns(
+        {
+            "turns": template.parse(F.col("text")),
+            "trained": template.unescaped(F.expr("concat_ws('', filter(segments, segment -> segment.loss).text)")),
+        }
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n')), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+        "valid",
+        "first_bad_turn",
+    )
+
+
+def report_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, where the key phrases stand, which licenses it names and how much of it is license wording."""
+    key_labels = ", ".join(f"'{label}'" for label, _ in KEY_PHRASES)
+    scanned = scan_licenses(_documents(spark, input_dir))
+    return scanned.selectExpr("*", f"filter(matches, found -> found.label IN ({key_labels})) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "score",
+    )
+
+
+def deduplicate_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents without later copies of repeated runs of lines."""
+    return remove_repeated_lines(read_corpus_table(spark, input_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str, *, query_every: int = 50) -> DataFrame:
+    """The five highest inner products among all embeddings, for each whose id is a multiple of ``query_every``."""
+    vectors = quantize(read_corpus_table(spark, input_dir, "embeddings"), 256)
+    return top_inner_products(vectors.where(f"vec_id % {query_every} = 0"), vectors, k=5)
+
+
+def report_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's statistics and whether it is kept."""
+    return judge_quality(_documents(spark, input_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def filter_page_urls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each page's verdict under ``SITE_RULES``, or under ``PATTERN_RULES`` where none of those fits."""
+    rules = compile_site_rules(_literal_rows(spark, SITE_RULES, "host", "path", "verdict")).union(
+        compile_pattern_rules(_literal_rows(spark, PATTERN_RULES, "pattern", "verdict"))
+    )
+    return judge_urls(read_corpus_table(spark, input_dir, "pages"), rules).selectExpr(
+        "page_id", "host", "path", "site_rule AS rule", "verdict", "pattern"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles and a similarity of 0.8."""
+    return near_duplicate_classes(_documents(spark, input_dir), shingle_words=5, threshold=0.8)
+
+
 def store_token_ids(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # A document's text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD.
 TEXT = "coalesce(make_valid_utf8(text), '')"
+# Tells documents apart, and orders them, even where ids are null or repeat.
+DOCUMENT_KEY = "named_struct('doc_id', CAST(doc_id AS long), 'variant', xxhash64(coalesce(text, '')))"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2**23
