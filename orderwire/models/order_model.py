@@ -29,7 +29,7 @@ _FEATURES = [
     *(f"hour(order_date) >= {hour}" for hour in (9, 12, 15, 18)),
     *(f"{_NOTICE_DAYS} <= {days}" for days in (1, 2, 4)),
     "due_date IS NULL",
-    "ln(1 + least(line_count, 100))",
+    "ln(1 + line_count)",
     "ln(1 + greatest(order_value, 0))",
 ]
 

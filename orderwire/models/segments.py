@@ -16,7 +16,8 @@ from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Warehouse
 
 _FEATURES = ("changed_share", "rejected_share", "mean_delay_days")
-_SUPPLIERS_PER_PARTITION = 100_000
+# Seeded k-means depends on the partitioning, so that is the same for any number of suppliers.
+_PARTITIONS = 4
 
 
 def _supplier_habits(bodies: DataFrame, min_responses: int) -> DataFrame:
@@ -62,8 +63,7 @@ def segment_suppliers(
     count = suppliers.count()
     if not count:
         return suppliers.selectExpr("*", "0 AS segment")
-    partitions = count // _SUPPLIERS_PER_PARTITION + 1
-    in_fixed_order = suppliers.repartition(partitions, "sender_gln").sortWithinPartitions("sender_gln").checkpoint()
+    in_fixed_order = suppliers.repartition(_PARTITIONS, "sender_gln").sortWithinPartitions("sender_gln").checkpoint()
     points = _standardized(in_fixed_order)
 
     def fit(seed: int) -> KMeansModel:
