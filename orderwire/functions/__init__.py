@@ -1,5 +1,5 @@
 """Scalar building blocks.
 
 Most take and return Spark SQL expression text, for use in ``selectExpr`` and ``where``, and so run as
-generated JVM code. ``xml_tree`` and ``json_tree`` hold the three Arrow-batched Python functions.
+generated JVM code. Only JSON and XML are read in Python, on Arrow batches; ``json_text`` and ``xml_tree`` say why.
 """

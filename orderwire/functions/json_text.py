@@ -1,46 +1,139 @@
-"""Validating JSON and reading values from it, with Spark's own parser."""
+"""Reading JSON whatever its size and depth, on Arrow batches.
 
-from functools import reduce
+Spark's own readers give up on strings over 20 MB, on long keys and numbers and on deep nesting, and then report
+nothing but a null. They also disagree on repeated keys, ignore trailing text and rewrite numbers. A feed that we do
+not control may hold any of these, so payloads are read by the standard library's C decoder, under one set of rules:
+the whole text must be one standard JSON object, and of repeated keys the first counts.
 
-from orderwire.functions.codes import quote
+A decoded object is a tuple of its (key, value) pairs, and a number is the bytes that it was written as.
+"""
 
-_MAX_STRING_LENGTH = 20_000_000
-_WHITE_SPACE = r"' \t\r\n'"
-_STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+import json
+import re
+import sys
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-def json_value(text: str, path: str) -> str:
-    """The value at the dotted ``path``. Of repeated keys the first counts; ``from_json`` keeps the last."""
-    return f"get_json_object({text}, {quote('$.' + path)})"
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WHITE_SPACE = " \t\r\n"
+_BETWEEN_VALUES = re.compile(f"[{_WHITE_SPACE},:]*")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])', re.DOTALL)
 
-def long_json_value(text: str, path: str) -> str:
-    """``json_value`` for a string that may be longer than ``get_json_object`` is able to read."""
-    schema = reduce(lambda inner, key: f"STRUCT<{key}: {inner}>", reversed(path.split(".")), "STRING")
-    unlimited = f"from_json({text}, '{schema}', map('maxStringLen', '{2**31 - 1}')).{path}"
-    return f"IF(octet_length({text}) < {_MAX_STRING_LENGTH}, {json_value(text, path)}, {unlimited})"
 
+class JsonReader:
+    """Decodes one text after another."""
+
+    def __init__(self):
+        self._inner: list = []
+        self._decoder = json.JSONDecoder(
+            object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=self._next_inner
+        )
+
+    def object(self, text: str | None) -> tuple | None:
+        """The object that ``text`` is; None if it is anything else."""
+        text = (text or "").strip(_WHITE_SPACE)
+        try:
+            value, end = self._value_at(text, 0)
+        except ValueError:
+            return None
+        return value if end == len(text) and isinstance(value, tuple) else None
+
+    def parts(self, container: str) -> Iterator[str]:
+        """The source text of each item of a valid array, or of each key and value of a valid object."""
+        container = container.strip(_WHITE_SPACE)
+        end = 1
+        while (start := _BETWEEN_VALUES.match(container, end).end()) < len(container) - 1:
+            _, end = self._value_at(container, start)
+            yield container[start:end]
+
+    def _value_at(self, text: str, start: int) -> tuple:
+        try:
+            return self._decoder.raw_decode(text, start)
+        except RecursionError:
+            return self._deep_value_at(text, start)
+
+    def _deep_value_at(self, text: str, start: int) -> tuple:
+        """Decode from the inside out. In a container's text, NaN stands in for each container within it."""
+        unclosed = [([], [])]
+        for token in _STRING_OR_BRACKET.finditer(text, start):
+            if token.lastgroup == "open":
+                unclosed[-1][0].append(text[start : token.start()])
+                unclosed.append(([], []))
+                start = token.start()
+            elif token.lastgroup == "close":
+                pieces, inner = unclosed.pop()
+                self._inner = inner[::-1]
+                try:
+                    value = self._decoder.decode(" NaN ".join([*pieces, text[start : token.end()]]))
+                finally:
+                    self._inner = []
+                start = token.end()
+                if len(unclosed) == 1:
+                    return value, start
+                unclosed[-1][1].append(value)
+        raise ValueError("A bracket is never closed")
+
+    def _next_inner(self, constant: str):
+        if not self._inner:
+            raise ValueError(f"{constant} is not standard JSON")
+        return self._inner.pop()
+
+
+def member(value, *keys: str):
+    """What lies under ``keys``, one inside the other; None if any is missing."""
+    for key in keys:
+        for name, value in value if isinstance(value, tuple) else ():
+            if name == key:
+                break
+        else:
+            return None
+    return value
 
-def is_braced(text: str) -> str:
-    """Whether ``text``, white space around it aside, starts and ends like an object. Never null."""
-    trimmed = f"btrim({text}, {_WHITE_SPACE})"
-    return f"((startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')) IS TRUE)"
 
+def leaf(value, *keys: str) -> bytes | None:
+    """The string or number under ``keys``, in UTF-8."""
+    value = member(value, *keys)
+    if isinstance(value, str):
+        return value.encode(errors="replace")
+    return value if isinstance(value, bytes) else None
 
-def is_json(text: str) -> str:
-    """Whether the whole of ``text`` is one standard JSON value. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first item of
-    an array: only if it is exactly one value does our seal come back as the second item. The seal is the text's
-    own hash, which the text will not contain.
-    """
-    seal = f"CAST(xxhash64({text}) AS STRING)"
-    sealed = f"""concat('[', {text}, ',{{"__seal":"', {seal}, '"}}]')"""
-    return f"(get(from_json({sealed}, 'ARRAY<STRUCT<__seal: STRING>>', {_STANDARD_ONLY}), 1).__seal <=> {seal})"
+def over_texts(read: Callable[[JsonReader, str], object], result_type: pa.DataType, text: Column | str) -> Column:
+    """The column of ``read`` applied to each text; null for null."""
 
+    def read_batch(texts: pa.Array) -> pa.Array:
+        reader, encoded = JsonReader(), texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        values = [None if raw is None else read(reader, raw.decode(errors="replace")) for raw in encoded]
+        return pa.array(values, result_type)
 
-def json_verdict(text: str) -> str:
-    """VALID for one standard JSON object, MALFORMED for other text in braces, else NON_OBJECT."""
-    return f"""CASE WHEN startswith(trim(LEADING {_WHITE_SPACE} FROM {text}), '{{') AND {is_json(text)} THEN 'VALID'
-                    WHEN {is_braced(text)} THEN 'MALFORMED'
-                    ELSE 'NON_OBJECT' END"""
+    # The marker only stops the optimizer from copying the call into filters, which would parse twice.
+    return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()(text)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the whole of ``text`` is one standard JSON object."""
+    return over_texts(lambda reader, source: reader.object(source) is not None, pa.bool_(), text)
+
+
+def json_values(text: Column | str, **paths: str) -> Column:
+    """A struct of the strings at the dotted ``paths``, from one parse."""
+    keys = [path.split(".") for path in paths.values()]
+
+    def read(reader: JsonReader, source: str) -> tuple:
+        members = reader.object(source)
+        return tuple([leaf(members, *path) for path in keys])
+
+    return over_texts(read, pa.struct(dict.fromkeys(paths, pa.string())), text)
+
+
+def is_braced(text: str) -> str:
+    """SQL for whether ``text``, white space around it aside, starts and ends like an object. Never null."""
+    trimmed = f"btrim({text}, {_WHITE_SPACE!r})"
+    return f"((startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')) IS TRUE)"

@@ -13,8 +13,8 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from orderwire.functions.json_text import JsonReader, over_texts
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,26 +30,6 @@ _LEAVES = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("le
 _KINDS = {str: "string", bytes: "number", bool: "boolean", type(None): "null", tuple: "object", list: "array"}
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
-
-
-def _objects(texts: pa.Array):
-    """Parse each text, giving None unless it is an object.
-
-    An object becomes a tuple of its (key, value) pairs and a number the bytes it was written as.
-    """
-    decoder = json.JSONDecoder(
-        object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
-    )
-    for text in texts.to_pylist():
-        try:
-            value = decoder.decode(text or "")
-        except (ValueError, RecursionError):
-            value = None
-        yield value if isinstance(value, tuple) else None
-
-
 def _as_xml(members: tuple) -> bytes | None:
     parts, names, todo = [], set(), [("root", members)]
     while todo:
@@ -83,11 +63,11 @@ def _leaves(members: tuple) -> list[tuple[bytes, str, int]]:
 
 
 def _over_objects(walk, result_type: pa.DataType, text: Column | str) -> Column:
-    def walk_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([None if members is None else walk(members) for members in _objects(texts)], result_type)
+    def read(reader: JsonReader, source: str):
+        members = reader.object(source)
+        return None if members is None else walk(members)
 
-    # The marker only stops the optimizer from copying the call into filters, which would parse twice.
-    return F.arrow_udf(walk_batch, from_arrow_type(result_type)).asNondeterministic()(text)
+    return over_texts(read, result_type, text)
 
 
 def object_as_xml(text: Column | str) -> Column:

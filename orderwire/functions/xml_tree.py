@@ -23,9 +23,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,8 +79,8 @@ def _reader(spec) -> tuple[Callable, pa.DataType]:
     return _at(path, (lambda element: element.get(attribute)) if attribute else _own_text), pa.string()
 
 
-def read_xml(text: Column | str, shape: dict) -> Column:
-    """A struct of ``shape`` read from ``text``; null unless the text is one well-formed XML document."""
+def xml_reader(shape: dict) -> tuple[Callable[[bytes], tuple | None], pa.DataType]:
+    """A function that reads ``shape`` from one well-formed XML document, or else gives None; and its result type."""
     read, struct = _reader(shape)
 
     def read_document(xml: bytes) -> tuple | None:
@@ -94,9 +91,4 @@ def read_xml(text: Column | str, shape: dict) -> Column:
             return None
         return read(document)
 
-    def read_batch(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return pa.array([None if xml is None else read_document(xml) for xml in encoded], struct)
-
-    # The marker only stops the optimizer from copying the call into filters, which would parse twice.
-    return F.arrow_udf(read_batch, from_arrow_type(struct)).asNondeterministic()(text)
+    return read_document, struct

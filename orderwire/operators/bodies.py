@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from orderwire.functions.json_text import is_json, long_json_value
-from orderwire.functions.xml_tree import ROOT_NAME, read_xml
+from orderwire.functions.provider_payloads import open_body
+from orderwire.functions.xml_tree import ROOT_NAME
 from orderwire.operators.inbox import HAS_BODY
 from orderwire.operators.keyed import lookup
 from orderwire.operators.scans import files_with, fits_broadcast
@@ -12,10 +12,6 @@ BODY_KEY = ["box_id", "message_id"]
 # A body is read as the type of document that its event announces.
 MESSAGE_KEY = [*BODY_KEY, "route"]
 
-# Spark's decoder lets spaces and missing padding pass; both show in the length. A pattern would be far slower.
-_IS_PLAIN_BASE64 = """octet_length(_encoded) = (octet_length(_decoded) + 2) DIV 3 * 4
-                      AND endswith(_encoded, repeat('=', pmod(-octet_length(_decoded), 3)))"""
-
 
 def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
     """The bodies that routed ``events`` announce, once per route however many copies and events there are.
@@ -30,36 +26,15 @@ def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
     return bodies.dropDuplicates(BODY_KEY).join(requests, BODY_KEY)
 
 
-def unwrap_bodies(bodies: DataFrame) -> DataFrame:
-    """Add each body's ``text``, as sent but for a leading byte-order mark, or else the layer of its ``fault``.
-
-    The faults are BAD_ENVELOPE, BAD_BASE64 and BAD_TEXT.
-    """
-    encoded = rf"replace(replace({long_json_value('payload', 'Data.MessageBody')}, '\r'), '\n')"
-    fault = """CASE WHEN _encoded IS NULL THEN 'BAD_ENVELOPE'
-                    WHEN _bytes IS NULL THEN 'BAD_BASE64'
-                    WHEN text IS NULL THEN 'BAD_TEXT' END"""
-    return bodies.selectExpr(
-        "*",
-        f"IF({is_json('payload')}, {encoded}, NULL) AS _encoded",
-        "try_to_binary(_encoded, 'base64') AS _decoded",
-        f"IF({_IS_PLAIN_BASE64}, _decoded, NULL) AS _bytes",
-        "IF(substring(_bytes, 1, 3) = X'EFBBBF', substring(_bytes, 4), _bytes) AS _unmarked",
-        "try_validate_utf8(CAST(_unmarked AS STRING)) AS text",
-    ).selectExpr("* EXCEPT (_encoded, _decoded, _bytes, _unmarked)", f"{fault} AS fault")
-
-
-def decode_bodies(bodies: DataFrame, shape: dict | None = None) -> DataFrame:
-    """Add ``state``, ``document_xml`` and ``doc``, the document read by ``shape`` (by default its root's name).
+def decode_bodies(bodies: DataFrame, shape: dict | None = None, keep_xml: bool = True) -> DataFrame:
+    """Add ``state``, ``doc``, the document read by ``shape`` (by default its root's name), and ``document_xml``.
 
-    ``state`` is OK, a fault of ``unwrap_bodies``, or BAD_XML. The other two are null unless it is OK.
+    ``state`` is OK or the layer that fails: BAD_ENVELOPE, BAD_BASE64, BAD_TEXT or BAD_XML. The other two are null
+    unless it is OK. The XML is as sent but for a leading byte-order mark, and is null without ``keep_xml``.
     """
-    return (
-        unwrap_bodies(bodies)
-        .withColumn("doc", read_xml("text", shape or {"root_name": ROOT_NAME}))
-        .selectExpr(
-            "* EXCEPT (text, fault)",
-            "IF(doc IS NULL, coalesce(fault, 'BAD_XML'), 'OK') AS state",
-            "IF(doc IS NULL, NULL, text) AS document_xml",
-        )
+    return bodies.withColumn("_body", open_body("payload", shape or {"root_name": ROOT_NAME}, keep_xml)).selectExpr(
+        "* EXCEPT (_body)",
+        "_body.doc",
+        "IF(_body IS NULL, 'BAD_ENVELOPE', coalesce(_body.fault, 'OK')) AS state",
+        "_body.xml AS document_xml",
     )

@@ -6,13 +6,12 @@ Callers name the fields they need, and only those are taken from the XML.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderwire.functions.codes import fold, is_code, quote
+from orderwire.functions.codes import fold, is_code
 from orderwire.functions.numbers import read_number
+from orderwire.functions.provider_payloads import open_body
 from orderwire.functions.times import read_date, read_local_time
-from orderwire.functions.xml_tree import Each, First, read_xml
-from orderwire.operators.bodies import unwrap_bodies
+from orderwire.functions.xml_tree import Each, First
 from orderwire.operators.scans import parse_once
 
 # Where the fields are in the provider's XML formats.
@@ -84,20 +83,18 @@ def _envelope_shape(fields: Sequence[str]) -> dict:
     return {"envelope": First(MESSAGE_ROOT, wanted)} if wanted else {}
 
 
-def _read(bodies: DataFrame, elements: Iterable[str], shape: dict, *columns: str) -> DataFrame:
+def _read(bodies: DataFrame, elements: Iterable[str], shape: dict, *columns: str, digest: bool = False) -> DataFrame:
     """message_id, the top-level fields of ``shape`` and ``columns``, once per document that may hold ``elements``.
 
     A text that spells out none of their names is not parsed. On a stream the copies of a message stay, since
     remembering every message id would cost more than they do.
     """
-    may_hold = " OR ".join(f"contains(text, {quote(name)})" for name in elements)
 
     def parse(rows: DataFrame) -> DataFrame:
         return (
-            unwrap_bodies(rows)
-            .withColumn("doc", read_xml(F.expr(f"IF({may_hold}, text, NULL)"), shape))
-            .where("doc IS NOT NULL")
-            .selectExpr("message_id", "doc.*", *columns)
+            rows.withColumn("body", open_body("payload", shape, keep_xml=digest, only_with=elements))
+            .where("body.doc IS NOT NULL")
+            .selectExpr("message_id", "body.doc.*", *columns, *["unhex(sha2(body.xml, 256)) AS digest"] * digest)
         )
 
     return parse(bodies) if bodies.isStreaming else parse_once(bodies, ["message_id"], parse)
@@ -130,12 +127,11 @@ def responses(bodies: DataFrame, *fields: str, lines: Sequence[str] = ()) -> Dat
 def responses_and_advices(bodies: DataFrame, *fields: str, digest: bool = False) -> DataFrame:
     """One row per response or advice with its ``kind`` and ``fields``, and optionally a ``digest`` of its text."""
     shape = _envelope_shape(fields) | {kind: document_shape(kind, fields) for kind in KIND_ELEMENTS}
-    extras = {"digest": "unhex(sha2(text, 256))"} if digest else {}
     return (
-        _read(bodies, KIND_ELEMENTS.values(), shape, *(f"{value} AS {name}" for name, value in extras.items()))
+        _read(bodies, KIND_ELEMENTS.values(), shape, digest=digest)
         .selectExpr("*", "stack(2, 'ORDRSP', ORDRSP, 'DESADV', DESADV) AS (kind, header)")
         .where("header IS NOT NULL")
-        .selectExpr("message_id", "kind", *_columns(fields), *extras)
+        .selectExpr("message_id", "kind", *_columns(fields), *["digest"] * digest)
     )
 
 

@@ -2,46 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from orderwire.functions.json_text import json_value
+from orderwire.functions.provider_payloads import open_page
 from orderwire.operators.inbox import first_copies
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
-from orderwire.operators.payloads import validate_payloads
+from orderwire.operators.payloads import json_verdict
 from orderwire.operators.scans import spread
 from orderwire.sources.scratch import materialize
 
-# Inbox columns and the keys of a feed entry that fill them.
-ENTRY_FIELDS = {
-    "box_id": "BoxId",
-    "party_id": "PartyId",
-    "event_datetime": "EventDateTime",
-    "event_type": "EventType",
-}
-
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``last_event_id`` and ``entries`` (raw JSON texts). Only a bad page keeps its payload.
-
-    A lone object in place of the array of events is one entry.
-    """
-    entries = """CASE WHEN events IS NULL THEN array()
-                      WHEN startswith(events, '[') THEN from_json(events, 'ARRAY<STRING>')
-                      WHEN startswith(events, '{') THEN array(events) END"""
+    """Add ``verdict`` and the ``last_event_id`` and ``entries`` of ``open_page``. Only a bad page keeps its payload."""
     return (
-        validate_payloads(spread(pages))
+        spread(pages)
+        .withColumn("_page", open_page("payload"))
         .selectExpr(
-            "* EXCEPT (payload)",
-            "IF(verdict = 'VALID', NULL, payload) AS payload",
-            f"IF(verdict = 'VALID', {json_value('payload', 'LastEventId')}, NULL) AS last_event_id",
-            f"IF(verdict = 'VALID', {json_value('payload', 'Events')}, NULL) AS events",
+            "* EXCEPT (payload, _page)",
+            f"{json_verdict('payload', '_page IS NOT NULL')} AS verdict",
+            "IF(_page IS NULL, payload, NULL) AS payload",
+            "_page.*",
         )
-        .selectExpr("* EXCEPT (events)", f"{entries} AS entries")
     )
 
 
 def explode_pages(parsed_pages: DataFrame) -> DataFrame:
-    """One row per entry with its page's columns, pos, event_raw and event_id. A page without entries keeps one row."""
-    return parsed_pages.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, event_raw)").selectExpr(
-        "*", f"{json_value('event_raw', 'EventId')} AS event_id"
+    """One row per entry with its page's columns, pos, entry and event_id. A page without entries keeps one row."""
+    return parsed_pages.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)").selectExpr(
+        "*", "entry.event_id"
     )
 
 
@@ -51,9 +37,8 @@ def explode_events(parsed_pages: DataFrame) -> DataFrame:
 
 
 def as_inbox_rows(entries: DataFrame) -> DataFrame:
-    """Entries as pending inbox rows, with the envelope fields read from their JSON."""
-    envelope = [f"{json_value('event_raw', key)} AS {column}" for column, key in ENTRY_FIELDS.items()]
-    return entries.selectExpr("event_id", *envelope, "event_raw", "false AS is_processed", "page_seq", "pos")
+    """Exploded entries as pending inbox rows."""
+    return entries.selectExpr("entry.*", "false AS is_processed", "page_seq", "pos")
 
 
 def events_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -77,7 +62,7 @@ def events_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def new_events(entries: DataFrame, boxes: DataFrame, known: DataFrame) -> DataFrame:
     """Inbox rows for the first unread entry of each event whose id is not in ``known``."""
-    unread = first_copies(events_after_offset(entries, boxes), "event_raw")
+    unread = first_copies(events_after_offset(entries, boxes), "entry")
     # Spark moves this join below the distinct if it can broadcast, so a small load never shuffles the inbox's ids.
     repeats = with_keys_in(known.select("event_id").distinct(), entries, ["event_id"])
     return as_inbox_rows(unread.join(repeats, "event_id", "left_anti"))

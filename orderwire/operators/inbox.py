@@ -4,9 +4,10 @@ The inbox may hold several copies of an event. The first in feed order, (page_se
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwire.functions.codes import is_code, one_of
-from orderwire.functions.json_text import json_value
+from orderwire.functions.json_text import json_values
 from orderwire.functions.times import read_instant
 from orderwire.operators.keyed import first_per_key
 from orderwire.operators.scans import spread
@@ -19,23 +20,32 @@ EVENT_TIME = f"{read_instant('event_datetime')} AS event_ts"
 # Routes of the messages whose body is fetched. A body of an unknown type is still kept with its event.
 HAS_BODY = one_of("route", [*DOCUMENT_TYPES, "UNKNOWN_DOC_TYPE"])
 
+IS_INCOMING = is_code("event_type", INBOX_MESSAGE)
+IS_SENDING = is_code("event_type", OUTBOX_MESSAGE)
 
-def inbox_meta(key: str) -> str:
-    """A value from the metadata of a message that we received."""
-    return json_value("event_raw", f"EventContent.InboxMessageMeta.{key}")
+# Where an event's JSON describes the message that we received, or the one that we sent.
+_METADATA = {
+    "message_id": "EventContent.InboxMessageMeta.MessageId",
+    "circulation_id": "EventContent.InboxMessageMeta.DocumentCirculationId",
+    "message_format": "EventContent.InboxMessageMeta.MessageFormat",
+    "document_type": "EventContent.InboxMessageMeta.DocumentDetails.DocumentType",
+    "sent_message_id": "EventContent.OutboxMessageMeta.MessageId",
+    "sent_circulation_id": "EventContent.OutboxMessageMeta.DocumentCirculationId",
+}
 
 
-def outbox_meta(key: str) -> str:
-    """A value from the metadata of a message that we sent."""
-    return json_value("event_raw", f"EventContent.OutboxMessageMeta.{key}")
+def with_metadata(events: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add the struct ``meta`` with the fields of ``_METADATA``. Only the JSON of ``wanted`` events is parsed."""
+    return events.withColumn("meta", json_values(F.expr(f"IF({wanted}, event_raw, NULL)"), **_METADATA))
 
 
-def first_copies(inbox: DataFrame, *columns: str) -> DataFrame:
-    """event_id, page_seq, pos and ``columns`` of each event.
+def first_copies(inbox: DataFrame, *columns: str, meta_of: str | None = None) -> DataFrame:
+    """event_id, page_seq, pos and ``columns`` of each event, which may use ``meta`` where ``meta_of`` holds.
 
     ``columns`` are evaluated before the shuffle, so the raw JSON does not travel unless it is asked for.
     """
-    return first_per_key(spread(inbox).selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
+    copies = with_metadata(spread(inbox), meta_of) if meta_of else spread(inbox)
+    return first_per_key(copies.selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
 
 
 def pending_events(inbox: DataFrame) -> DataFrame:
@@ -45,14 +55,13 @@ def pending_events(inbox: DataFrame) -> DataFrame:
 
 def extract_message_meta(events: DataFrame, wanted: str = "true") -> DataFrame:
     """Add message_id, circulation_id, message_format and document_type for ``wanted`` incoming messages."""
-    meta = {
-        "message_id": inbox_meta("MessageId"),
-        "circulation_id": inbox_meta("DocumentCirculationId"),
-        "message_format": inbox_meta("MessageFormat"),
-        "document_type": f"upper({inbox_meta('DocumentDetails.DocumentType')})",
-    }
-    incoming = f"{wanted} AND {is_code('event_type', INBOX_MESSAGE)}"
-    return events.selectExpr("*", *(f"IF({incoming}, {value}, NULL) AS {name}" for name, value in meta.items()))
+    return with_metadata(events, f"{wanted} AND {IS_INCOMING}").selectExpr(
+        "* EXCEPT (meta)",
+        "meta.message_id",
+        "meta.circulation_id",
+        "meta.message_format",
+        "upper(meta.document_type) AS document_type",
+    )
 
 
 def route_events(events: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
@@ -61,7 +70,7 @@ def route_events(events: DataFrame, message_format: str = MESSAGE_FORMAT) -> Dat
     A message that names no format is taken to be in the supported one.
     """
     route = f"""CASE WHEN {is_code("event_type", *NOTICE_TYPES)} THEN 'ACK_ONLY'
-                     WHEN {is_code("event_type", INBOX_MESSAGE)} IS NOT TRUE THEN 'UNKNOWN_EVENT_TYPE'
+                     WHEN {IS_INCOMING} IS NOT TRUE THEN 'UNKNOWN_EVENT_TYPE'
                      WHEN NOT {is_code("message_format", message_format)} THEN 'UNSUPPORTED_FORMAT'
                      WHEN {is_code("document_type", *DOCUMENT_TYPES)} THEN rtrim(document_type)
                      ELSE 'UNKNOWN_DOC_TYPE' END"""
@@ -95,32 +104,29 @@ def route_pending(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> Dat
 
 def pending_sending_notices(inbox: DataFrame) -> DataFrame:
     """The pending notices that a message of ours went out, with the provider's message and circulation ids."""
-    copies = spread(inbox).selectExpr(
+    copies = with_metadata(spread(inbox), f"NOT is_processed AND {IS_SENDING}").selectExpr(
         *COPY_KEY,
         "is_processed",
         "box_id",
         EVENT_TIME,
-        f"NOT is_processed AND {is_code('event_type', OUTBOX_MESSAGE)} AS is_sending",
-        f"IF(is_sending, {outbox_meta('MessageId')}, NULL) AS message_id",
-        f"IF(is_sending, {outbox_meta('DocumentCirculationId')}, NULL) AS circulation_id",
+        f"{IS_SENDING} AS is_sending",
+        "meta.sent_message_id AS message_id",
+        "meta.sent_circulation_id AS circulation_id",
     )
     return pending_events(copies).where("is_sending")
 
 
-def exchange_columns() -> list[str]:
-    """Columns that time an order's exchange: ``is_sending``, and the ``circulation_id`` of a sending or response."""
-    sending = is_code("event_type", OUTBOX_MESSAGE)
-    response = f"""{is_code("event_type", INBOX_MESSAGE)}
-                   AND {is_code(inbox_meta("DocumentDetails.DocumentType"), "ORDRSP")}"""
-    return [
-        f"{sending} AS is_sending",
-        f"""CASE WHEN {sending} THEN {outbox_meta("DocumentCirculationId")}
-                 WHEN {response} THEN {inbox_meta("DocumentCirculationId")} END AS circulation_id""",
-    ]
+# Which events time an order's exchange, and their columns ``is_sending`` and ``circulation_id``.
+IS_EXCHANGE = f"{IS_SENDING} OR {IS_INCOMING}"
+EXCHANGE_COLUMNS = (
+    f"{IS_SENDING} AS is_sending",
+    f"""CASE WHEN {IS_SENDING} THEN meta.sent_circulation_id
+             WHEN {is_code("meta.document_type", "ORDRSP")} THEN meta.circulation_id END AS circulation_id""",
+)
 
 
 def exchange_times(events: DataFrame) -> DataFrame:
-    """(circulation_id, sent_at, answered_at), one of the times set, for timed events with ``exchange_columns``."""
+    """(circulation_id, sent_at, answered_at), one of the times set, for timed events with ``EXCHANGE_COLUMNS``."""
     return events.where("circulation_id IS NOT NULL AND event_ts IS NOT NULL").selectExpr(
         "circulation_id",
         "IF(is_sending, event_ts, NULL) AS sent_at",

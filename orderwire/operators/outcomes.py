@@ -42,7 +42,7 @@ def read_messages(events: DataFrame, bodies: DataFrame, keep_xml: bool = False)
     ]
     is_change = f"route = 'ORDRSP' AND {is_code('doc.response.status', 'Changed')}"
     return (
-        decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE)
+        decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE, keep_xml)
         .where("doc IS NOT NULL")
         .selectExpr(
             *MESSAGE_KEY,

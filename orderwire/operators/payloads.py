@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame
 
 from orderwire.functions.codes import quote
-from orderwire.functions.json_text import is_braced, json_verdict
+from orderwire.functions.json_text import is_braced, is_json_object
 from orderwire.functions.json_tree import object_as_xml
 
 
+def json_verdict(text: str, is_valid: str) -> str:
+    """The verdict on ``text``, given the condition that it parsed as an object."""
+    return f"CASE WHEN {is_valid} THEN 'VALID' WHEN {is_braced(text)} THEN 'MALFORMED' ELSE 'NON_OBJECT' END"
+
+
 def validate_payloads(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """Add ``verdict``: VALID, NON_OBJECT or MALFORMED."""
-    return rows.selectExpr("*", f"{json_verdict(column)} AS verdict")
+    """Add ``verdict``: VALID for one standard JSON object, MALFORMED for other text in braces, else NON_OBJECT."""
+    return rows.withColumn("_valid", is_json_object(column)).selectExpr(
+        "* EXCEPT (_valid)", f"{json_verdict(column, '_valid')} AS verdict"
+    )
 
 
 def quarantine_rows(rows: DataFrame, source: str, key: str, verdict: str = "verdict") -> DataFrame:

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwire.functions.codes import fold, is_code
-from orderwire.functions.json_text import json_value
+from orderwire.functions.codes import fold
 from orderwire.functions.json_tree import object_leaves
 from orderwire.functions.times import utc_day
 from orderwire.operators import feed
 from orderwire.operators.bodies import BODY_KEY
-from orderwire.operators.inbox import EVENT_TIME, first_copies, inbox_meta, outbox_meta
+from orderwire.operators.inbox import EVENT_TIME, IS_INCOMING, first_copies, with_metadata
 from orderwire.operators.keyed import aggregate
 from orderwire.operators.running import running
 from orderwire.sources.warehouse import Warehouse
-from orderwire.vocabulary import INBOX_MESSAGE
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
@@ -22,10 +20,9 @@ _SKETCH_SIZE_LOG2 = 14
 def feed_page_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each mailbox's failed and empty fetches, entries without an id, and redelivered events."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    ids = f"transform(entries, entry -> {json_value('entry', 'EventId')})"
     entries = (
         feed.parse_pages(warehouse.read("event_pages"))
-        .selectExpr("page_seq", "box_id", "verdict", f"{ids} AS ids")
+        .selectExpr("page_seq", "box_id", "verdict", "entries.event_id AS ids")
         .dropDuplicates(["page_seq"])
         .selectExpr("*", "verdict = 'VALID' AND array_size(ids) = 0 AS is_empty")
         .selectExpr("box_id", "verdict", "is_empty", "posexplode_outer(ids) AS (pos, event_id)")
@@ -69,12 +66,11 @@ def event_schema_profile(spark: SparkSession, input_dir: str, output_dir: str |
 def reconcile_events_and_bodies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List announced messages whose body must be fetched again (NO_BODY, EMPTY_BODY) and bodies with NO_EVENT."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    announces = ["box_id", f"IF({is_code('event_type', INBOX_MESSAGE)}, {inbox_meta('MessageId')}, NULL) AS message_id"]
     landed = feed.as_inbox_rows(feed.explode_events(feed.parse_pages(warehouse.read("event_pages"))))
     announcements = (
-        first_copies(warehouse.read("inbox"), *announces)
+        first_copies(warehouse.read("inbox"), "box_id", "meta.message_id", meta_of=IS_INCOMING)
         .selectExpr("event_id", *BODY_KEY)
-        .union(landed.selectExpr("event_id", *announces))
+        .union(with_metadata(landed, IS_INCOMING).selectExpr("event_id", "box_id", "meta.message_id"))
     )
     bodies = warehouse.read("bodies").selectExpr(*BODY_KEY, "payload IS NOT NULL AS filled")
     problem = """CASE WHEN event_count = 0 THEN 'NO_EVENT' WHEN filled IS NULL THEN 'NO_BODY'
@@ -111,10 +107,10 @@ def approx_distinct_circulations(spark: SparkSession, input_dir: str, output_dir
 
     Events are summed into one HyperLogLog sketch per mailbox and week, and the totals are unions of those.
     """
-    circulation = f"coalesce({inbox_meta('DocumentCirculationId')}, {outbox_meta('DocumentCirculationId')})"
+    circulation = "coalesce(meta.circulation_id, meta.sent_circulation_id) AS circulation_id"
     inbox = Warehouse(spark, input_dir, output_dir).read("inbox")
     weekly = aggregate(
-        first_copies(inbox, "box_id", EVENT_TIME, f"{circulation} AS circulation_id").dropna(),
+        first_copies(inbox, "box_id", EVENT_TIME, circulation, meta_of="true").dropna(),
         ["box_id", f"trunc({utc_day('event_ts')}, 'WEEK') AS week_start"],
         "count(*) AS event_count",
         f"hll_sketch_agg(xxhash64(circulation_id), {_SKETCH_SIZE_LOG2}) AS sketch",

@@ -27,7 +27,7 @@ def _landing_entries(stream: Stream) -> DataFrame:
 
 def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> DataFrame:
     """Store a batch of ``_landing_entries``; returns the inbox rows that it adds."""
-    copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "event_raw", "copies_so_far")
+    copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "entry", "copies_so_far")
     events = feed.as_inbox_rows(new_events(copies))
     store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
     store("inbox", events)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwire.functions.codes import fold, is_code
 from orderwire.functions.times import slot_start
 from orderwire.operators import documents
-from orderwire.operators.inbox import COPY_KEY, EVENT_TIME, exchange_columns, exchange_times, outbox_meta
+from orderwire.operators.inbox import COPY_KEY, EVENT_TIME, EXCHANGE_COLUMNS, IS_EXCHANGE, exchange_times, with_metadata
 from orderwire.operators.keyed import aggregate, last_per_key, with_keys_in
 from orderwire.operators.matching import IS_ORDER_ROW
 from orderwire.sources.warehouse import Transaction, Warehouse
@@ -60,8 +60,8 @@ def stream_delivery_state(
         transaction.upsert("delivery_states", merged.selectExpr("*", f"{state} AS state"))
 
     is_notice = is_code("event_type", *milestones.values(), UNDELIVERED)
-    copies = stream.read("inbox").selectExpr(
-        *COPY_KEY, "event_type", EVENT_TIME, f"IF({is_notice}, {outbox_meta('MessageId')}, NULL) AS message_id"
+    copies = with_metadata(stream.read("inbox"), is_notice).selectExpr(
+        *COPY_KEY, "event_type", EVENT_TIME, "meta.sent_message_id AS message_id"
     )
     stream.run_on_new_events(copies, track)
     return stream.warehouse.read("delivery_states")
@@ -96,7 +96,8 @@ def stream_unanswered_alerts(
         kind = "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE')"
         transaction.replace("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"))
 
-    stream.run_on_new_events(stream.read("inbox").selectExpr(*COPY_KEY, EVENT_TIME, *exchange_columns()), alert)
+    copies = with_metadata(stream.read("inbox"), IS_EXCHANGE).selectExpr(*COPY_KEY, EVENT_TIME, *EXCHANGE_COLUMNS)
+    stream.run_on_new_events(copies, alert)
     return stream.warehouse.read("unanswered_alerts")
 
 
