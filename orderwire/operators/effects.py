@@ -23,6 +23,16 @@ def stage_lines(outcomes: DataFrame, compared_lines: DataFrame) -> DataFrame:
     return compared_lines.join(changes, "message_id")
 
 
+def answered_orders(outcomes: DataFrame) -> DataFrame:
+    """The order_id of each applied event."""
+    return outcomes.where(one_of("outcome", APPLIED)).select("order_id")
+
+
+def changed_documents(outcomes: DataFrame) -> DataFrame:
+    """Each changed order once, as a doc_id."""
+    return outcomes.where("outcome = 'CHANGED'").selectExpr("order_id AS doc_id").distinct()
+
+
 def order_activity(outcomes: DataFrame) -> DataFrame:
     """Per order: event_id and outcome of its last applied event, ``applied_events``, ``receipts`` and ``changed``."""
     applied = outcomes.where(one_of("outcome", APPLIED)).selectExpr("order_id", "event_id", "outcome", "run_id", "seq")
@@ -72,7 +82,7 @@ def detach_registry(registry: DataFrame, outcomes: DataFrame, visible: str = "tr
 
     An order without an attached row is due to be sent again.
     """
-    changed = outcomes.where("outcome = 'CHANGED'").selectExpr("order_id AS doc_id", "true AS changed").distinct()
+    changed = changed_documents(outcomes).selectExpr("*", "true AS changed")
     return lookup(registry, changed, ["doc_id"]).selectExpr(
         "* EXCEPT (doc_id, doc_id_original, changed)",
         f"(changed AND {IS_ORDER_ROW} AND {visible}) IS TRUE AS detached_now",
@@ -224,31 +234,27 @@ def error_log(outcomes: DataFrame, compared_lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_documents(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
-    documents = messages.selectExpr(*MESSAGE_KEY, "document_xml")
-    found = outcomes.where("message_id IS NOT NULL").join(documents, MESSAGE_KEY, "left")
-    return found.unionByName(outcomes.where("message_id IS NULL"), allowMissingColumns=True)
-
-
 def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -> DataFrame:
     """The next inbox: all copies of a successful event are flagged, and keep its document even if it failed.
 
-    ``marked`` tells the rows that differ. Rows that are flagged and hold their document cannot change, so they
-    bypass the join and the XML of earlier runs is never shuffled.
+    Rows that are flagged and hold their document cannot change, so the XML of earlier runs bypasses the joins.
+    New XML joins last and moves once. Rows without a message are spread by their event id.
     """
     is_done = "(is_processed AND document_xml IS NOT NULL) IS TRUE"
-    attempts = _with_documents(outcomes, messages).selectExpr("event_id", "processed", "document_xml AS fetched")
+    message = f"to_json(array({', '.join(MESSAGE_KEY)}))"
+    attempts = outcomes.selectExpr("event_id", "processed", f"IF(message_id IS NULL, NULL, {message}) AS announced")
     marked = (
         inbox.where(f"NOT {is_done}")
         .join(attempts, "event_id", "left")
+        .selectExpr("* EXCEPT (announced)", "coalesce(announced, concat('event ', event_id)) AS message")
+        .join(messages.selectExpr(f"{message} AS message", "document_xml AS fetched"), "message", "left")
         .selectExpr(
-            "* EXCEPT (is_processed, document_xml, processed, fetched)",
+            "* EXCEPT (is_processed, document_xml, processed, message, fetched)",
             "IF(processed, true, is_processed) AS is_processed",
             "coalesce(document_xml, fetched) AS document_xml",
-            "processed OR (document_xml IS NULL AND fetched IS NOT NULL) AS marked",
         )
     )
-    return marked.unionByName(inbox.where(is_done).selectExpr("*", "false AS marked"))
+    return marked.unionByName(inbox.where(is_done))
 
 
 def message_log(outcomes: DataFrame, messages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from orderwire.operators.keyed import aggregate, lookup
-from orderwire.sources.scratch import materialize
+from orderwire.sources.scratch import iterate, materialize
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -13,8 +13,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     Each pass doubles how far a node has looked, and always settles the open node nearest to a root.
     So once a pass settles nothing, only loops remain.
     """
-    paths = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS settled")
-    while True:
+
+    def jump(paths: DataFrame) -> DataFrame:
         onward = paths.selectExpr("node AS ancestor", "struct(ancestor, depth, settled) AS next")
         jumped = lookup(paths.where("NOT settled"), onward, ["ancestor"]).selectExpr(
             "node",
@@ -24,9 +24,10 @@ def trace_roots(links: DataFrame) -> DataFrame:
             "true AS jumped",
         )
         kept = paths.where("settled").selectExpr("node", "ancestor", "depth", "settled", "false AS jumped")
-        paths = materialize(kept.union(jumped))
-        if paths.where("settled AND jumped").isEmpty():
-            return paths.where("settled").selectExpr("node", "ancestor AS root", "depth")
+        return kept.union(jumped)
+
+    start = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS settled")
+    return iterate(start, jump, "settled AND jumped").where("settled").selectExpr("node", "ancestor AS root", "depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest nodes themselves are left out. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add to the edge count.
     """
-    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while True:
+
+    def contract(links: DataFrame) -> DataFrame:
         grandparents = aggregate(links, ["node"], "min(parent) AS above").selectExpr("node AS parent", "above")
         lifted = lookup(links, grandparents, ["parent"]).selectExpr(
             "node", "coalesce(above, parent) AS parent", "above IS NOT NULL AS moved"
@@ -44,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = lookup(lifted, aggregate(lifted, ["node"], "min(parent) AS lowest"), ["node"], "inner").selectExpr(
             "IF(parent = lowest, node, parent) AS node", "lowest AS parent", "moved OR parent != lowest AS moved"
         )
-        links = materialize(aggregate(merged, ["node", "parent"], "bool_or(moved) AS moved"))
-        if links.where("moved").isEmpty():
-            return links.selectExpr("node", "parent AS component")
+        return aggregate(merged, ["node", "parent"], "bool_or(moved) AS moved")
+
+    start = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    return iterate(start, contract, "moved").selectExpr("node", "parent AS component")

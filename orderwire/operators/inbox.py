@@ -10,7 +10,7 @@ from orderwire.functions.codes import is_code, one_of
 from orderwire.functions.json_text import json_values
 from orderwire.functions.times import read_instant
 from orderwire.operators.keyed import first_per_key
-from orderwire.operators.scans import spread
+from orderwire.operators.scans import Change, sift, spread
 from orderwire.vocabulary import DOCUMENT_TYPES, INBOX_MESSAGE, MESSAGE_FORMAT, NOTICE_TYPES, OUTBOX_MESSAGE
 
 COPY_KEY = ("event_id", "page_seq", "pos")
@@ -48,14 +48,21 @@ def first_copies(inbox: DataFrame, *columns: str, meta_of: str | None = None) ->
     return first_per_key(copies.selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
 
 
-def pending_events(inbox: DataFrame) -> DataFrame:
-    """The first copies that wait to be processed. A null flag is not pending."""
-    return first_per_key(inbox, ["event_id"], FEED_ORDER).where("NOT is_processed")
+def pending_events(inbox: DataFrame, describe: Change) -> DataFrame:
+    """The first copies that wait to be processed, as ``describe`` makes them. A null flag is not pending.
+
+    Only waiting copies are read in full. The others matter only if they come before one of those, so it is enough
+    to look at the positions of the few that may share its id.
+    """
+    waiting = inbox.where("is_processed = false")
+    others = inbox.where("is_processed IS NOT FALSE").selectExpr(*COPY_KEY, "is_processed")
+    copies = describe(spread(waiting)).unionByName(sift(others, waiting, ["event_id"]), allowMissingColumns=True)
+    return first_per_key(copies, ["event_id"], f"{FEED_ORDER}, is_processed IS FALSE").where("NOT is_processed")
 
 
-def extract_message_meta(events: DataFrame, wanted: str = "true") -> DataFrame:
-    """Add message_id, circulation_id, message_format and document_type for ``wanted`` incoming messages."""
-    return with_metadata(events, f"{wanted} AND {IS_INCOMING}").selectExpr(
+def extract_message_meta(events: DataFrame) -> DataFrame:
+    """Add message_id, circulation_id, message_format and document_type for incoming messages."""
+    return with_metadata(events, IS_INCOMING).selectExpr(
         "* EXCEPT (meta)",
         "meta.message_id",
         "meta.circulation_id",
@@ -78,11 +85,11 @@ def route_events(events: DataFrame, message_format: str = MESSAGE_FORMAT) -> Dat
 
 
 def route_copies(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
-    """Every inbox row with its time and, if it is pending, its metadata and route.
+    """Inbox rows with their time, metadata and route.
 
     ``event_raw`` is kept only for unknown document types, whose error entries quote it.
     """
-    return route_events(extract_message_meta(inbox, wanted="NOT is_processed"), message_format).selectExpr(
+    return route_events(extract_message_meta(inbox), message_format).selectExpr(
         *COPY_KEY,
         "is_processed",
         "box_id",
@@ -93,27 +100,30 @@ def route_copies(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> Data
         "message_format",
         "document_type",
         "route",
-        "IF(NOT is_processed AND route = 'UNKNOWN_DOC_TYPE', event_raw, NULL) AS event_raw",
+        "IF(route = 'UNKNOWN_DOC_TYPE', event_raw, NULL) AS event_raw",
     )
 
 
 def route_pending(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
     """The pending events with the columns of ``route_copies``."""
-    return pending_events(route_copies(spread(inbox), message_format))
+    return pending_events(inbox, lambda waiting: route_copies(waiting, message_format))
 
 
 def pending_sending_notices(inbox: DataFrame) -> DataFrame:
     """The pending notices that a message of ours went out, with the provider's message and circulation ids."""
-    copies = with_metadata(spread(inbox), f"NOT is_processed AND {IS_SENDING}").selectExpr(
-        *COPY_KEY,
-        "is_processed",
-        "box_id",
-        EVENT_TIME,
-        f"{IS_SENDING} AS is_sending",
-        "meta.sent_message_id AS message_id",
-        "meta.sent_circulation_id AS circulation_id",
-    )
-    return pending_events(copies).where("is_sending")
+
+    def describe(waiting: DataFrame) -> DataFrame:
+        return with_metadata(waiting, IS_SENDING).selectExpr(
+            *COPY_KEY,
+            "is_processed",
+            "box_id",
+            EVENT_TIME,
+            f"{IS_SENDING} AS is_sending",
+            "meta.sent_message_id AS message_id",
+            "meta.sent_circulation_id AS circulation_id",
+        )
+
+    return pending_events(inbox, describe).where("is_sending")
 
 
 # Which events time an order's exchange, and their columns ``is_sending`` and ``circulation_id``.

@@ -1,7 +1,6 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,15 +62,3 @@ def lookup_nulls_equal(rows: DataFrame, index: DataFrame, keys: Sequence[str], h
     names = ", ".join(keys)
     packed = splittable(index.selectExpr(f"struct({names}) AS _key", f"* EXCEPT ({names})"))
     return rows.join(packed, F.expr(f"struct({names}) = _key"), how).drop("_key")
-
-
-def overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """``rows`` with ``changes`` laid over them in turn: for every key, the rows of the last layer that has it."""
-    if not changes:
-        return rows
-    latest = changes[0]
-    if len(changes) > 1:
-        layers = reduce(DataFrame.union, (layer.selectExpr("*", f"{i} AS _layer") for i, layer in enumerate(changes)))
-        tops = aggregate(layers, keys, "max(_layer) AS _layer")
-        latest = lookup_nulls_equal(layers, tops, [*keys, "_layer"], "left_semi").drop("_layer")
-    return lookup_nulls_equal(rows, reduce(DataFrame.union, changes), keys, "left_anti").unionByName(latest)

@@ -12,6 +12,7 @@ from orderwire.functions.codes import fold, is_code, quote
 from orderwire.functions.times import read_date
 from orderwire.operators import documents
 from orderwire.operators.keyed import aggregate, first_per_key, last_per_key, lookup, with_keys_in
+from orderwire.operators.scans import sift
 from orderwire.vocabulary import ORDER_DOC_TYPE
 
 IS_ORDER_ROW = is_code("doc_type", ORDER_DOC_TYPE)
@@ -62,7 +63,13 @@ def rows_reported_on(items: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _rows_with_code(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     codes = other.selectExpr(f"{fold(other_column)} AS _code")
-    return with_keys_in(rows.selectExpr("*", f"{fold(column)} AS _code"), codes, ["_code"]).drop("_code")
+    coded = rows.selectExpr("*", f"{fold(column)} AS _code")
+    return with_keys_in(sift(coded, codes, ["_code"]), codes, ["_code"]).drop("_code")
+
+
+def lines_of(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The order lines whose order_id is that of one of ``orders``."""
+    return with_keys_in(sift(order_lines, orders, ["order_id"]), orders, ["order_id"])
 
 
 def match_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:

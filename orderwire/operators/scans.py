@@ -1,14 +1,19 @@
-"""Choices that depend on how much a DataFrame reads."""
+"""Choices that depend on how much a DataFrame reads. They change the plan, never the result."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderwire.functions.codes import one_of
+from orderwire.operators.keyed import aggregate, with_keys_in
+from orderwire.sources.scratch import materialize
 
-# With more files than this in play, picking them out is not worth a list of their names.
-MAX_PICKED_FILES = 10_000
+Change = Callable[[DataFrame], DataFrame]
+
+# A sieve has a 64-bit word for every four keys, up to 16 MB. With more keys it just lets more rows through.
+MAX_SIEVE_WORDS = 2**21
 # Files smaller than this are parsed sooner than they are shuffled.
 MIN_BYTES_TO_SPREAD = 2**18
 
@@ -27,6 +32,11 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are more than one task reads, so that sparing them pays for an extra job."""
+    return _bytes_read(rows) > _sql_settings(rows).filesMaxPartitionBytes()
+
+
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` give every core of the cluster a full split to read."""
     return _bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * _cores(rows)
@@ -49,7 +59,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(_cores(rows)) if _leaves_cores_idle(rows if like is None else like) else rows
 
 
-def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def parse_once(rows: DataFrame, keys: Sequence[str], parse: Change) -> DataFrame:
     """Apply a costly row-by-row ``parse`` to raw rows, keeping one result for rows that are copies by ``keys``.
 
     Large inputs are parsed where they are read, so that only the narrow results are shuffled. A small one
@@ -60,19 +70,66 @@ def parse_once(rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame]
     return parse(rows.dropDuplicates(list(keys)))
 
 
-def files_with(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def sieve(keys: DataFrame) -> Column:
+    """A condition on columns named like those of ``keys`` that holds for all its rows and for few others.
+
+    It is a Bloom filter of bounded size, tested where rows are read. So a table that has grown for years sheds
+    nearly all its rows before a join, even if the keys are too many to broadcast.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    digests = materialize(keys.selectExpr(f"{digest} AS digest"))
+    size = min(digests.count() // 4 + 1, MAX_SIEVE_WORDS)
+
+    def place(hashed: str) -> tuple[Column, Column]:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+        return F.expr(f"int(pmod(shiftright({hashed}, 24), {size}))"), F.expr(bits)
+
+    blank = keys.sparkSession.range(size).selectExpr("int(id) AS word", "0L AS bits")
+    words = aggregate(blank.union(digests.select(*place("digest"))), ["word"], "bit_or(bits) AS bits")
+    table = materialize(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS words")).scalar()
+    word, bits = place(digest)
+    return F.get(table, word).bitwiseAND(bits) == bits
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, of which large ones lose most of those whose key is not in ``wanted``. Nothing is shuffled."""
+    return rows.where(sieve(wanted.select(*keys))) if is_large(rows) else rows
+
+
+def change_where(rows: DataFrame, condition: Column, change: Change) -> DataFrame:
+    """Apply ``change`` to the rows that meet ``condition``. The others get null in any column that it adds."""
+    return change(rows.where(condition)).unionByName(rows.where(~condition), allowMissingColumns=True)
+
+
+def change_touched(rows: DataFrame, touched: DataFrame, change: Change) -> DataFrame:
+    """Apply a ``change`` that concerns only the keys ``touched``. Most other rows of a large table bypass it."""
+    return change_where(rows, sieve(touched), change) if is_large(rows) else change(rows)
+
+
+def files_holding(scan: DataFrame, wanted: Change) -> list[str]:
+    """The files of ``scan`` in which ``wanted`` finds a row: a part of the listing that planning holds anyway."""
+    located = scan.withColumn("_file", scan.metadataColumn("_metadata").file_path)
+    return [row[0] for row in wanted(located).select("_file").distinct().collect()]
+
+
+def files_with(scan: DataFrame, wanted: Change) -> DataFrame:
     """A large file ``scan`` narrowed to the files in which ``wanted`` finds a row. Anything else is left whole.
 
     Landed payloads pile up for years while a run needs the last few. Searching the id columns first costs a
     small share of the bytes and spares reading the payloads of every other file.
     """
-    if not fills_cluster(scan):
+    if not is_large(scan):
         return scan
     try:
-        located = scan.withColumn("_file", scan.metadataColumn("_metadata").file_path)
+        files = files_holding(scan, wanted)
     except AnalysisException:
         return scan
-    files = [row[0] for row in wanted(located).select("_file").distinct().take(MAX_PICKED_FILES + 1)]
-    if len(files) > MAX_PICKED_FILES:
-        return scan
     return scan.where(one_of("_metadata.file_path", files) if files else "false")
+
+
+def sift_payloads(scan: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``sift`` for a scan with wide rows, which are read only from ``files_with`` a wanted key."""
+    if not is_large(scan):
+        return scan
+    likely = sieve(wanted.select(*keys))
+    return files_with(scan, lambda rows: with_keys_in(rows.where(likely), wanted, keys)).where(likely)

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from orderwire.operators import effects, inbox, matching, outcomes, reconcile
-from orderwire.operators.keyed import with_keys_in
+from orderwire.operators import effects, inbox, matching, outcomes, reconcile, scans
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -72,7 +71,7 @@ class Run:
     @cached_property
     def messages(self) -> DataFrame:
         """The events' documents, parsed and resolved. The XML stays behind, so the joins do not move it."""
-        return self._stage("messages", self.resolve_messages)
+        return self._stage("messages", self._resolve_messages)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -108,11 +107,9 @@ class Run:
         """Parse the bodies that the events announce."""
         return outcomes.read_messages(self.events, self.start.read("bodies"), keep_xml)
 
-    def resolve_messages(self) -> DataFrame:
-        """Find the sent document that each message is about. Streams do this differently."""
-        parsed = self.documents.drop("document_xml") if self.keep_xml else self.read_messages(keep_xml=False)
-        orders, sent = matching.order_index(self.registry), matching.sent_message_index(self.registry)
-        return outcomes.resolve_messages(parsed, orders, sent)
+    def order_index(self, named: scans.Change) -> DataFrame:
+        """The orders by number and day, from the registry rows that ``named`` picks. Streams do this differently."""
+        return matching.order_index(named(self.registry))
 
     def sequence(self, judged: DataFrame) -> DataFrame:
         """Bring in the order of events. A drain does this differently."""
@@ -167,11 +164,21 @@ class Run:
             reader = reader.schema(rows.schema)
         return reader.parquet(self.warehouse.path(self._kept_stages[name]))
 
+    def _resolve_messages(self) -> DataFrame:
+        parsed = self.documents.drop("document_xml") if self.keep_xml else self.read_messages(keep_xml=False)
+        if scans.is_large(self.registry):
+            parsed = parsed if self.keep_xml else materialize(parsed)
+            orders = self.order_index(partial(matching.rows_named_by, parsed))
+            reported_on = matching.rows_reported_on(parsed, self.registry)
+        else:
+            orders, reported_on = self.order_index(lambda rows: rows), self.registry
+        return outcomes.resolve_messages(parsed, orders, matching.sent_message_index(reported_on))
+
     def _compare_lines(self) -> DataFrame:
         changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")
         return reconcile.compare_lines(
             changes.selectExpr("message_id", "order_id", "lines"),
-            with_keys_in(self.start.read("order_lines"), changes, ["order_id"]),
+            matching.lines_of(changes, self.start.read("order_lines")),
             self.start.read("products"),
             self.start.read("measure_units"),
             self.start.settings.gtin_type_id,

@@ -15,14 +15,14 @@ def _stores(effect: str) -> Callable[[Callable], Step]:
 
 @_stores("order status")
 def set_order_status(transaction: Transaction, run: Run) -> None:
-    orders = effects.apply_order_status(transaction.read("purchase_orders"), run.outcomes)
-    transaction.update("purchase_orders", orders, touched="event_id IS NOT NULL")
+    answered = effects.answered_orders(run.outcomes)
+    transaction.update("purchase_orders", answered, lambda orders: effects.apply_order_status(orders, run.outcomes))
 
 
 @_stores("changed lines")
 def edit_lines(transaction: Transaction, run: Run) -> None:
-    lines = effects.apply_line_changes(transaction.read("order_lines"), run.line_changes)
-    transaction.update("order_lines", lines, touched="event_id IS NOT NULL")
+    mentioned = run.line_changes.select("line_id")
+    transaction.update("order_lines", mentioned, lambda lines: effects.apply_line_changes(lines, run.line_changes))
 
 
 @_stores("changed lines")
@@ -32,14 +32,17 @@ def add_successor_lines(transaction: Transaction, run: Run) -> None:
 
 @_stores("changed orders")
 def detach_orders(transaction: Transaction, run: Run) -> None:
-    registry = effects.detach_registry(transaction.read("registry"), run.outcomes, run.visible)
-    transaction.update("registry", registry, touched="detached_now")
+    changed = effects.changed_documents(run.outcomes)
+    transaction.update("registry", changed, lambda rows: effects.detach_registry(rows, run.outcomes, run.visible))
 
 
 @_stores("changed orders")
 def detach_and_reattach_orders(transaction: Transaction, run: Run) -> None:
-    registry = effects.detach_registry(transaction.read("registry"), run.outcomes, run.visible)
-    transaction.update("registry", effects.reattach_registry(registry), touched="detached_now")
+    transaction.update(
+        "registry",
+        effects.changed_documents(run.outcomes),
+        lambda rows: effects.reattach_registry(effects.detach_registry(rows, run.outcomes, run.visible)),
+    )
 
 
 def retire_orders(as_of: datetime) -> Step:
@@ -49,9 +52,9 @@ def retire_orders(as_of: datetime) -> Step:
         versions = materialize(
             revisions.order_versions(run.start.read("purchase_orders"), run.outcomes, run.registry, as_of)
         )
-        registry = revisions.rename_registry_rows(transaction.read("registry"), versions)
+        changed = effects.changed_documents(run.outcomes)
         transaction.upsert("purchase_orders", versions)
-        transaction.update("registry", registry, touched="renamed")
+        transaction.update("registry", changed, lambda rows: revisions.rename_registry_rows(rows, versions))
         transaction.append("status_history", revisions.version_history(versions))
 
     return Step("changed orders", f"retire_orders as of {as_of.isoformat()}", write)
@@ -114,8 +117,8 @@ def add_outcomes(transaction: Transaction, run: Run) -> None:
 
 @_stores("inbox")
 def flag_events(transaction: Transaction, run: Run) -> None:
-    inbox = effects.mark_processed(transaction.read("inbox"), run.outcomes, run.documents)
-    transaction.update("inbox", inbox, touched="marked")
+    tried = run.outcomes.select("event_id")
+    transaction.update("inbox", tried, lambda inbox: effects.mark_processed(inbox, run.outcomes, run.documents))
 
 
 # What every finished run stores, however it treats changed orders and wherever its events came from.

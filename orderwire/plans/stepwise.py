@@ -12,6 +12,7 @@ from orderwire import texts
 from orderwire.functions.codes import quote
 from orderwire.operators import effects, revisions
 from orderwire.operators.reconcile import LINE_VALUES
+from orderwire.operators.scans import change_touched
 from orderwire.plans import steps
 from orderwire.plans.run import Run
 from orderwire.sources.warehouse import Warehouse
@@ -24,8 +25,10 @@ def apply_order_status(
     """Merge answers and advices into the order statuses; returns each order's old and new status and the cause."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.set_order_status)
-    return effects.apply_order_status(run.start.read("purchase_orders"), run.outcomes).selectExpr(
-        "order_id", "previous_status_code", "status_code", "event_id", "outcome"
+    orders, answered = run.start.read("purchase_orders"), effects.answered_orders(run.outcomes)
+    previous = "IF(outcome IS NULL, status_code, previous_status_code) AS previous_status_code"
+    return change_touched(orders, answered, lambda rows: effects.apply_order_status(rows, run.outcomes)).selectExpr(
+        "order_id", previous, "status_code", "event_id", "outcome"
     )
 
 
@@ -35,7 +38,8 @@ def apply_line_changes(
     """Merge changed quantities, prices and VAT into the order lines; returns every line's values afterwards."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.edit_lines)
-    return effects.apply_line_changes(run.start.read("order_lines"), run.line_changes).selectExpr(
+    lines, mentioned = run.start.read("order_lines"), run.line_changes.select("line_id")
+    return change_touched(lines, mentioned, lambda rows: effects.apply_line_changes(rows, run.line_changes)).selectExpr(
         "line_id", "event_id", *LINE_VALUES
     )
 
@@ -46,8 +50,9 @@ def detach_registry(
     """Mark changed orders for re-export by detaching their registry rows; returns every row's ids afterwards."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.detach_orders)
-    return effects.detach_registry(run.registry, run.outcomes).selectExpr(
-        "msg_id", "doc_id", "doc_id_original", "detached_now"
+    changed = effects.changed_documents(run.outcomes)
+    return change_touched(run.registry, changed, lambda rows: effects.detach_registry(rows, run.outcomes)).selectExpr(
+        "msg_id", "doc_id", "doc_id_original", "detached_now IS TRUE AS detached_now"
     )
 
 

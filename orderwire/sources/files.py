@@ -20,6 +20,9 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.path)
 
+    def size(self) -> int:
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

@@ -15,10 +15,12 @@ def _format_of(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"No {table}.{{{','.join(FORMATS)}}} in {folder}")
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The input table with its declared schema. A JSON line that does not fit it fails the read."""
+def read_table(spark: SparkSession, folder: str, table: str, files: list[str] | None = None) -> DataFrame:
+    """The input table, or some of its ``files``, with its declared schema. A JSON line that does not fit fails."""
     file_format = _format_of(spark, folder, table)
-    return spark.read.load(f"{folder}/{table}.{file_format}", file_format, INPUTS[table].columns, mode="FAILFAST")
+    root = f"{folder}/{table}.{file_format}"
+    options = {"basePath": root} if files else {}
+    return spark.read.load(files or root, file_format, INPUTS[table].columns, mode="FAILFAST", **options)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,5 +30,6 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     if HadoopPath(spark, f"{folder}/{name}").is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
         name = "{" + name + "}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default, a file that is a week older than the newest would be passed over.
+    options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     return spark.readStream.load(f"{folder}/{name}", file_format, INPUTS[table].columns, mode="FAILFAST", **options)

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """Columns in DDL form, the key that upserts go by, and the column that names sub-folders."""
+    """Columns in DDL form, the key that upserts go by, and the column that names sub-folders.
+
+    Rows that meet ``finished`` will not change again, and are kept in other files than those that will.
+    """
 
     columns: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    finished: str | None = None
 
 
 _INBOX = """event_id STRING, box_id STRING, party_id STRING, event_datetime STRING, event_type STRING,
@@ -23,7 +27,7 @@ _SEQ = """STRUCT<untimed: BOOLEAN, event_ts: TIMESTAMP, unboxed: BOOLEAN, box_id
 INPUTS = {
     "event_pages": Table("page_seq BIGINT, box_id STRING, payload STRING"),
     "bodies": Table("message_id STRING, box_id STRING, payload STRING"),
-    "inbox": Table(_INBOX, key=("page_seq", "pos", "event_id")),
+    "inbox": Table(_INBOX, key=("page_seq", "pos", "event_id"), finished="is_processed IS NOT FALSE"),
     "registry": Table(
         """msg_id STRING, doc_id STRING, doc_id_original STRING, doc_type STRING, doc_name STRING,
         doc_date TIMESTAMP_NTZ, message_id STRING, circulation_id STRING""",

@@ -5,7 +5,7 @@ size, so Spark can decide from facts whether it may be broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -30,12 +30,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/orderwire-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and return them without their lineage, through the session ``reader`` if given.
-
-    The files are removed at the end of the enclosing ``scratch_scope``, or else of the application.
-    """
-    spark = reader or rows.sparkSession
+def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, HadoopPath]:
     path = new_shared_folder(spark, "scratch")
     rows.write.parquet(path)
     folder, scope = HadoopPath(spark, path), _made_in_scope.get()
@@ -43,7 +38,20 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
         folder.file_system.deleteOnExit(folder.path)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), folder
+
+
+def _remove(made: list[HadoopPath]) -> None:
+    for folder in made:
+        folder.file_system.delete(folder.path, True)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them without their lineage, through the session ``reader`` if given.
+
+    The files are removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    return _write(rows, reader or rows.sparkSession)[0]
 
 
 @contextmanager
@@ -55,5 +63,18 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            folder.file_system.delete(folder.path, True)
+        _remove(made)
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str) -> DataFrame:
+    """Apply ``step`` to ``rows`` until no row of its result meets ``unfinished``, and return that result.
+
+    Each pass is written, and removed as soon as the next one is.
+    """
+    previous: list[HadoopPath] = []
+    while True:
+        rows, folder = _write(step(rows), rows.sparkSession)
+        _remove(previous)
+        previous = [folder]
+        if rows.where(unfinished).isEmpty():
+            return rows

@@ -3,33 +3,37 @@
 A run changes ten tables, and they must change together. So each write goes to a new Parquet folder,
 ``<output>/<table>/<commit>-<token>``, and one small JSON manifest in ``<output>/_commits`` then lists the folders
 that make up every table. A job that stops before its manifest has changed nothing and can simply be run again.
-Nothing is ever overwritten or removed, and the input folder is never written to.
+
+Rows are changed by writing the files that hold them anew; the manifest names the files so replaced. Reading a table
+is therefore always a plain scan. Nothing committed is ever overwritten or removed, and neither is any input.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property, partial, reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from orderwire.operators.keyed import overlay
-from orderwire.operators.scans import fills_cluster
+from orderwire.operators import scans
+from orderwire.operators.keyed import lookup_nulls_equal
 from orderwire.session import apply_defaults
 from orderwire.sources import landing
 from orderwire.sources.files import HadoopPath
 from orderwire.sources.schemas import INPUTS, TABLES
 from orderwire.sources.scratch import new_shared_folder
 
-# A table that has this many folders of upserted rows is rewritten whole at its next upsert.
-MAX_UPSERT_FOLDERS = 8
+# A Parquet file without rows is smaller than this.
+_EMPTY_FILE_BYTES = 2**12
 
 
 @cache
@@ -38,7 +42,16 @@ def _schema(table: str) -> StructType:
 
 
 def _layout(from_input: bool) -> dict:
-    return {"from_input": from_input, "folders": [], "upserts": []}
+    return {"from_input": from_input, "folders": [], "replaced": []}
+
+
+def _name(table: str, file: str) -> str:
+    """The path of one of ``table``'s files within the input or output folder."""
+    return re.fullmatch(rf".*/({table}(\.\w+|/\d+-\w+)(/.*)?)", file)[1]
+
+
+def _folder(name: str) -> str:
+    return "/".join(name.split("/")[:2])
 
 
 class Warehouse:
@@ -49,7 +62,7 @@ class Warehouse:
         self.spark = spark
         self.input_dir = str(input_dir).rstrip("/")
         self.output_dir = str(output_dir).rstrip("/") if output_dir else new_shared_folder(spark, "output")
-        self._inputs: dict[str, DataFrame] = {}
+        self._scanned: dict[tuple[str, ...], DataFrame] = {}
         self._manifest = self._load(self._latest_commit() if output_dir else 0)
 
     @property
@@ -72,18 +85,13 @@ class Warehouse:
 
     def given(self, table: str) -> DataFrame:
         """``table`` as it is in the input folder."""
-        if table not in self._inputs:
-            self._inputs[table] = landing.read_table(self.spark, self.input_dir, table)
-        return self._inputs[table]
+        if (table,) not in self._scanned:
+            self._scanned[table,] = landing.read_table(self.spark, self.input_dir, table)
+        return self._scanned[table,]
 
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``; none if it is not an input and nothing has written it."""
-        layout = self._manifest["tables"].get(table, _layout(table in INPUTS))
-        parts = [self.given(table)] if layout["from_input"] else []
-        if layout["folders"]:
-            parts.append(self._scan(table, layout["folders"]))
-        rows = reduce(DataFrame.union, parts) if parts else self.empty(table)
-        return overlay(rows, [self._scan(table, [folder]) for folder in layout["upserts"]], TABLES[table].key)
+        return self._union(table, self._scans(table, self._manifest))
 
     def empty(self, table: str) -> DataFrame:
         """No rows, with the columns of ``table``. The optimizer drops joins and unions with it."""
@@ -99,7 +107,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move this view to the latest commit and to the files that are now in the input folder."""
-        self._inputs = {}
+        self._scanned = {}
         self._manifest = self._load(self._latest_commit(self.commit))
 
     def at(self, commit: int) -> Warehouse:
@@ -128,13 +136,34 @@ class Warehouse:
             transaction.replace(table, rows)
         return self.read(table)
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(TABLES[table].columns)
-        paths = [self.path(folder) for folder in folders]
-        if TABLES[table].partition_by:
-            # Spark discovers partitions under one root at a time.
-            return reduce(DataFrame.union, map(reader.parquet, paths))
-        return reader.parquet(*paths)
+    def _union(self, table: str, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        if (key := (table, *paths)) not in self._scanned:
+            reader = self.spark.read.schema(TABLES[table].columns)
+            if TABLES[table].partition_by:
+                # Spark discovers partitions under one root at a time.
+                self._scanned[key] = reduce(DataFrame.union, map(reader.parquet, paths))
+            else:
+                self._scanned[key] = reader.parquet(*paths, recursiveFileLookup=True)
+        return self._scanned[key]
+
+    def _scans(self, table: str, manifest: dict, only: set[str] | None = None) -> list[DataFrame]:
+        """A scan of ``table``'s live files in the input folder and one of those in the output folder, if any."""
+        layout, sources, found = manifest["tables"].get(table, _layout(table in INPUTS)), [], []
+        if layout["from_input"]:
+            sources.append((self.given(table), partial(landing.read_table, self.spark, self.input_dir, table)))
+        if layout["folders"]:
+            sources.append((self._scan(table, [*map(self.path, layout["folders"])]), partial(self._scan, table)))
+        if only is None and not layout["replaced"]:
+            return [whole for whole, _ in sources]
+        for whole, read_files in sources:
+            names = {file: _name(table, file) for file in whole.inputFiles()}
+            live = set(names.values()).difference(layout["replaced"]) if only is None else only
+            if files := [unquote(file) for file, name in names.items() if name in live]:
+                found.append(whole if len(files) == len(names) else read_files(files))
+        return found
 
     def _manifest_file(self, commit: int) -> HadoopPath:
         return HadoopPath(self.spark, self.path(f"_commits/{commit:010d}.json"))
@@ -162,71 +191,89 @@ class Transaction:
         self.marks: dict = manifest["marks"]
         self._warehouse = warehouse
         self._manifest = manifest
-        self._current: dict[str, DataFrame] = {}
-        self._appended: dict[str, list[DataFrame]] = {}
-        self._writes: dict[str, dict[str, DataFrame]] = {}
+        self._new_rows: dict[str, list[DataFrame]] = {}
+        self._written: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
         """``table`` with this transaction's writes so far."""
-        rows = self._current[table] if table in self._current else self._warehouse.read(table)
-        return reduce(DataFrame.union, self._appended.get(table, []), rows)
+        return self._with_new_rows(table, self._warehouse._scans(table, self._manifest))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._manifest["tables"][table] = _layout(from_input=False)
-        self._writes.pop(table, None)
-        self._appended.pop(table, None)
-        self._current[table] = self._plan_write(table, rows, "folders")
+        self._new_rows[table] = [rows.to(_schema(table))]
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._appended.setdefault(table, []).append(self._plan_write(table, rows, "folders"))
+        self._new_rows.setdefault(table, []).append(rows.to(_schema(table)))
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` in place of the stored rows with the same key."""
-        merged = overlay(self.read(table), [rows.to(_schema(table))], TABLES[table].key)
-        self._store_change(table, merged, rows)
+    def update(self, table: str, touched: DataFrame, change: scans.Change) -> None:
+        """Apply to the table a ``change`` that concerns only rows which agree with one of ``touched`` in its columns.
 
-    def update(self, table: str, rows: DataFrame, touched: str) -> None:
-        """Make ``rows`` the whole table, where only those that meet ``touched`` differ from what is stored."""
-        self._store_change(table, rows, rows.where(touched))
+        A small table is written anew. Of a large one only the files with such a row are, and most of their other
+        rows are copied without passing through ``change``.
+        """
+        stored = self._warehouse._scans(table, self._manifest)
+        if any(map(scans.is_large, stored)):
+            likely = scans.sieve(touched)
+            change = partial(scans.change_where, condition=likely, change=change)
+
+            def matching(rows: DataFrame) -> DataFrame:
+                return lookup_nulls_equal(rows.where(likely), touched, touched.columns, "left_semi")
+
+            picked = {_name(table, file) for scan in stored for file in scans.files_holding(scan, matching)}
+            staying = {_name(table, file) for scan in stored for file in scan.inputFiles()} - picked
+            stored = self._warehouse._scans(table, self._manifest, picked)
+        else:
+            picked, staying = {_name(table, file) for scan in stored for file in scan.inputFiles()}, set()
+        self._new_rows[table] = [change(self._with_new_rows(table, stored)).to(_schema(table))]
+
+        layout = self._layout_of(table)
+        spent = set(layout["folders"]).difference(map(_folder, staying))
+        layout["folders"] = [folder for folder in layout["folders"] if folder not in spent]
+        layout["replaced"] = sorted(name for name in picked.union(layout["replaced"]) if _folder(name) not in spent)
+
+    def upsert(self, table: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of the stored rows that have their key, or else a key of ``instead_of``."""
+        key, rows = TABLES[table].key, rows.to(_schema(table))
+        touched = (rows if instead_of is None else instead_of).select(*key)
+        self.update(table, touched, lambda old: lookup_nulls_equal(old, touched, key, "left_anti").unionByName(rows))
 
     def written(self, table: str) -> DataFrame:
         """After the commit: the rows that this transaction stored in ``table``."""
-        return self._warehouse._scan(table, list(self._writes[table]))
+        return self._written[table] if table in self._written else self._warehouse.empty(table)
 
     def new_folder(self, name: str) -> str:
         """An unused folder, relative to the output folder."""
         return f"{name}/{self._manifest['commit']:010d}-{uuid4().hex[:12]}"
 
-    def _store_change(self, table: str, whole: DataFrame, changed: DataFrame) -> None:
-        """Rewrite a small table; of a large one store only the changed rows, which readers lay over the rest."""
-        if len(self._layout_of(table)["upserts"]) < MAX_UPSERT_FOLDERS and fills_cluster(self._warehouse.read(table)):
-            self._plan_write(table, changed, "upserts")
-            self._appended.pop(table, None)
-            self._current[table] = whole.to(_schema(table))
-        else:
-            self.replace(table, whole)
+    def _with_new_rows(self, table: str, stored: list[DataFrame]) -> DataFrame:
+        return self._warehouse._union(table, [*stored, *self._new_rows.get(table, [])])
 
     def _layout_of(self, table: str) -> dict:
         return self._manifest["tables"].setdefault(table, _layout(table in INPUTS))
 
-    def _plan_write(self, table: str, rows: DataFrame, role: str) -> DataFrame:
-        folder, fitted = self.new_folder(table), rows.to(_schema(table))
-        self._layout_of(table)[role].append(folder)
-        self._writes.setdefault(table, {})[folder] = fitted
-        return fitted
+    def _write_folder(self, table: str) -> None:
+        folder, rows, declared = self.new_folder(table), self._with_new_rows(table, []), TABLES[table]
+        path, layout = self._warehouse.path(folder), self._layout_of(table)
+        if declared.finished:
+            rows.selectExpr("*", f"{declared.finished} AS finished").write.parquet(path, partitionBy="finished")
+        else:
+            rows.write.parquet(path, partitionBy=declared.partition_by)
+        made, scan = HadoopPath(self._warehouse.spark, path), self._warehouse._scan(table, [path])
+        if made.size() < _EMPTY_FILE_BYTES and scan.isEmpty():
+            made.file_system.delete(made.path, True)
+        else:
+            layout["folders"].append(folder)
+            self._written[table] = scan
 
     def _write_folders(self) -> None:
-        def write(table: str, folder: str, rows: DataFrame) -> None:
-            rows.write.parquet(self._warehouse.path(folder), partitionBy=TABLES[table].partition_by)
-
         # The writes are independent and many are small, so together they fill the cluster better.
-        with ThreadPoolExecutor() as pool:
+        with ThreadPoolExecutor(len(TABLES)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self._warehouse.spark)(write), table, folder, rows)
-                for table, folders in self._writes.items()
-                for folder, rows in folders.items()
+                pool.submit(inheritable_thread_target(self._warehouse.spark)(self._write_folder), table)
+                for table in self._new_rows
             ]
         for finished in writes:
             finished.result()
+        self._manifest["wrote"] = sorted(self._written)

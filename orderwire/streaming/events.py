@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwire.operators import effects, feed, inbox, matching, outcomes
 from orderwire.operators.bodies import BODY_KEY, decode_bodies
 from orderwire.operators.keyed import lookup, with_keys_in
-from orderwire.operators.scans import files_with
+from orderwire.operators.scans import Change, sift_payloads
 from orderwire.plans import steps
 from orderwire.plans.ingest import record_pages
 from orderwire.plans.run import Run
@@ -70,12 +70,8 @@ class _MicroBatchRun(Run):
     def events(self) -> DataFrame:
         return self._arrived.where("NOT is_processed").unionByName(self.start.read("failed_events"))
 
-    def resolve_messages(self) -> DataFrame:
-        # A batch is small beside the registry, so that is narrowed to the rows in question before it is indexed.
-        parsed = materialize(self.read_messages(keep_xml=False))
-        now, at_start = (matching.rows_named_by(parsed, rows) for rows in (self.registry, self._starting_registry))
-        sent = matching.sent_message_index(matching.rows_reported_on(parsed, self.registry))
-        return outcomes.resolve_messages(parsed, matching.held_order_index(now, at_start), sent)
+    def order_index(self, named: Change) -> DataFrame:
+        return matching.held_order_index(named(self.registry), named(self._starting_registry))
 
 
 def _apply(warehouse: Warehouse, transaction: Transaction, arrived: DataFrame) -> None:
@@ -154,11 +150,8 @@ def stream_ingest_and_process(
 
 def _landed_earlier(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """The documents of earlier batches that ``events`` name, each once."""
-
-    def named(documents: DataFrame) -> DataFrame:
-        return with_keys_in(documents, events, BODY_KEY)
-
-    return named(files_with(warehouse.read("landed_documents"), named)).dropDuplicates(BODY_KEY)
+    documents = sift_payloads(warehouse.read("landed_documents"), events, BODY_KEY)
+    return with_keys_in(documents, events, BODY_KEY).dropDuplicates(BODY_KEY)
 
 
 def stream_attach_bodies(

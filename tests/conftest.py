@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,6 +62,6 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Take the paths that are meant for tables which fill a cluster."""
-    for module in "operators.scans", "sources.warehouse":
-        monkeypatch.setattr(f"orderwire.{module}.fills_cluster", lambda rows: True)
+    """Take the paths that are meant for large tables."""
+    for check in "is_large", "fills_cluster":
+        monkeypatch.setattr(f"orderwire.operators.scans.{check}", lambda rows: True)

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from orderwire import plans, reports
-from orderwire.operators.keyed import overlay
 from orderwire.sources.warehouse import Warehouse
 
 
@@ -56,8 +55,8 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
 
 
 def test_a_table_that_nothing_has_written_costs_no_join(plan_of):
-    def first_upsert(spark, input_dir):
+    def unarchived(spark, input_dir):
         warehouse = Warehouse(spark, input_dir)
-        return overlay(warehouse.empty("boxes"), [warehouse.read("boxes")], ["box_id"])
+        return warehouse.read("inbox").join(warehouse.read("inbox_archive"), "event_id", "left_anti")
 
-    assert "Join" not in plan_of(first_upsert)
+    assert "Join" not in plan_of(unarchived)

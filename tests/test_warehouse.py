@@ -4,10 +4,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from orderwire.sources import warehouse as warehouse_module
-from orderwire.sources.scratch import materialize, new_shared_folder, scratch_scope
+from orderwire.sources.scratch import iterate, materialize, new_shared_folder, scratch_scope
 from orderwire.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import write_rows
 from tests.stops import stopped_at_commit
 
 
@@ -53,13 +53,38 @@ def test_the_second_of_two_writers_is_refused(spark, reopen):
     assert statuses(reopen()) == [("first", 1)]
 
 
-def test_a_large_table_stores_changed_rows_until_they_pile_up(spark, reopen, as_if_large, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 2)
-    for status_code, rows_written in [(10, 1), (11, 1), (12, 2), (13, 1)]:
-        with reopen().transaction("test") as transaction:
-            transaction.upsert("purchase_orders", order(spark, "PO-1", status_code))
+def test_a_large_table_rewrites_only_touched_files_and_is_read_by_a_scan(spark, tmp_path, as_if_large, capsys):
+    folders = tmp_path / "it's 100% in", tmp_path / "out put"
+    for number in range(3):
+        rows = [{"order_id": f"PO-{number}{letter}", "status_code": 1} for letter in "ab"]
+        write_rows(folders[0] / f"purchase_orders.parquet/{number}.parquet", "purchase_orders", rows)
+    expected = dict(statuses(Warehouse(spark, *folders)))
+    for order_id, status_code, rows_written in [("PO-0a", 10, 2), ("PO-0b", 11, 1), ("PO-1a", 12, 2), ("new", 13, 1)]:
+        with Warehouse(spark, *folders).transaction("test") as transaction:
+            transaction.upsert("purchase_orders", order(spark, order_id, status_code))
+        expected[order_id] = status_code
         assert transaction.written("purchase_orders").count() == rows_written
-        assert statuses(reopen()) == [("PO-1", status_code), ("PO-2", 1)]
+        assert statuses(Warehouse(spark, *folders)) == sorted(expected.items())
+    Warehouse(spark, *folders).read("purchase_orders").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_upserts_apply_in_turn_and_match_null_keys(spark, reopen):
+    with reopen().transaction("test") as transaction:
+        for layer in [("PO-1", 10), (None, 10), ("PO-3", 10)], [("PO-1", 11), (None, 11)]:
+            transaction.upsert("purchase_orders", spark.createDataFrame(layer, "order_id STRING, status_code INT"))
+    stored = rows_of(reopen().read("purchase_orders"), "order_id", "status_code")
+    assert_same_rows(stored, [("PO-1", 11), ("PO-2", 1), ("PO-3", 10), (None, 11)])
+
+
+def test_no_folder_is_left_for_no_rows(spark, reopen, tmp_path):
+    warehouse = reopen()
+    with warehouse.transaction("test") as transaction:
+        for table in "errors", "inbox", "inbox_archive", "response_lines":
+            transaction.append(table, warehouse.empty(table))
+    assert [path.parent.name for path in (tmp_path / "out").glob("*/0*")] == ["_commits"]
+    assert transaction.written("errors").count() == reopen().read("errors").count() == 0
 
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
@@ -88,6 +113,17 @@ def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
     assert not folder.exists() and kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = []
+
+    def count_down(rows):
+        passes.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows.selectExpr("id - 1 AS id")
+
+    assert rows_of(iterate(spark.range(3, 4), count_down, "id > 0")) == [(0,)]
+    assert passes and not any(file.exists() for file in passes)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
