@@ -61,6 +61,7 @@ LINE_NUMBERS = {
     "amount": "amount",
 }
 LINE_FIELDS = LINE_TEXTS | LINE_NUMBERS
+ADVICE_LINE_FIELDS = {"gtin": "gtin", "despatched_quantity": "despatchedQuantity"}
 REPORT_SHAPE = Each(
     f"{REPORT_ROOT}/reportItem",
     {"sent_msg_id": "messageId", "items": Each("statusItem", {"date_time": "dateTime", "description": "description"})},
@@ -74,7 +75,8 @@ def document_shape(kind: str, fields: Sequence[str], line_fields: Sequence[str]
     """The shape of a response or advice with its status, the header ``fields`` and any ``lines``."""
     shape: dict = {name: path for name, path in HEADER_FIELDS.items() if name in ("status", *fields)}
     if line_fields:
-        shape["lines"] = Each(LINE_PATH, {name: LINE_FIELDS[name] for name in line_fields})
+        paths = LINE_FIELDS if kind == "ORDRSP" else ADVICE_LINE_FIELDS
+        shape["lines"] = Each(LINE_PATH, {name: paths[name] for name in line_fields})
     return First(f"{MESSAGE_ROOT}/{KIND_ELEMENTS[kind]}", shape)
 
 

@@ -197,6 +197,8 @@ def create_receipts(outcomes: DataFrame) -> DataFrame:
         "advice_number AS name",
         "despatched_at AS receipt_date",
         "box_id",
+        "message_id",
+        "itemised",
     )
 
 

@@ -1,12 +1,15 @@
 """From raw pages of the mailbox feed to inbox rows and resume offsets."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from orderwire.functions.provider_payloads import open_page
+from orderwire.functions.times import read_instant
 from orderwire.operators.inbox import first_copies
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
 from orderwire.operators.payloads import json_verdict
-from orderwire.operators.scans import spread
+from orderwire.operators.scans import sift, spread
 from orderwire.sources.scratch import materialize
 
 
@@ -63,8 +66,7 @@ def events_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
 def new_events(entries: DataFrame, boxes: DataFrame, known: DataFrame) -> DataFrame:
     """Inbox rows for the first unread entry of each event whose id is not in ``known``."""
     unread = first_copies(events_after_offset(entries, boxes), "entry")
-    # Spark moves this join below the distinct if it can broadcast, so a small load never shuffles the inbox's ids.
-    repeats = with_keys_in(known.select("event_id").distinct(), entries, ["event_id"])
+    repeats = with_keys_in(sift(known, entries, ["event_id"]).distinct(), entries, ["event_id"])
     return as_inbox_rows(unread.join(repeats, "event_id", "left_anti"))
 
 
@@ -73,7 +75,7 @@ def advance_offsets(boxes: DataFrame, parsed_pages: DataFrame) -> DataFrame:
 
     A page without an offset, such as a failed fetch, leaves the stored one (``previous_event_id``) in place.
     """
-    announced = parsed_pages.selectExpr("box_id", "last_event_id AS announced", "page_seq")
+    announced = parsed_pages.selectExpr("box_id", "last_event_id AS announced", "page_seq", "true AS has_pages")
     latest = last_per_key(announced, ["box_id"], "announced IS NOT NULL, page_seq")
     return boxes.join(latest, "box_id", "left").selectExpr(
         "* EXCEPT (last_event_id, announced, page_seq)",
@@ -82,3 +84,24 @@ def advance_offsets(boxes: DataFrame, parsed_pages: DataFrame) -> DataFrame:
         "IF(announced IS NULL, NULL, page_seq) AS page_seq",
         "announced IS NOT NULL AND announced IS DISTINCT FROM last_event_id AS moved",
     )
+
+
+def rewind_offsets(boxes: DataFrame, entries: DataFrame, to: datetime) -> DataFrame:
+    """``boxes`` with each offset just before the mailbox's first entry of the time ``to`` or later, UTC by default.
+
+    That is null if no entry comes before it. A mailbox without such an entry keeps its offset.
+    """
+    since = f"TIMESTAMP '{(to if to.tzinfo else to.replace(tzinfo=UTC)).isoformat()}'"
+    due = f"{read_instant('entry.event_datetime')} >= {since} AS due"
+    places = materialize(entries.selectExpr("box_id", "event_id", "struct(page_seq, pos) AS place", due))
+    cuts = materialize(aggregate(places.where("due"), ["box_id"], "min(place) AS cut"))
+    before = aggregate(
+        lookup(places, cuts, ["box_id"], "inner"),
+        ["box_id"],
+        "max_by(event_id, place) FILTER (WHERE place < cut) AS earlier_event_id",
+        "true AS rewound",
+    )
+    return boxes.join(before, "box_id", "left").selectExpr(
+        "* EXCEPT (last_event_id, earlier_event_id, rewound)",
+        "IF(rewound, earlier_event_id, last_event_id) AS last_event_id",
+    )

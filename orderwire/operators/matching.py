@@ -188,8 +188,8 @@ def match_by_catalog(
 
 
 def resolve_mailboxes(rows: DataFrame, partners: DataFrame, default_box_id: str | None) -> DataFrame:
-    """Add, by ``partner_id``, the supplier's ``box_id`` or else the default, ``is_default`` and ``partner_gln``."""
-    known = partners.selectExpr("partner_id", "box_id AS own_box_id", "gln AS partner_gln")
+    """Add, by ``partner_id``, the supplier's ``box_id`` or else the default, ``is_default``, its GLN and name."""
+    known = partners.selectExpr("partner_id", "box_id AS own_box_id", "gln AS partner_gln", "name AS partner_name")
     return rows.join(known, "partner_id", "left").selectExpr(
         "* EXCEPT (own_box_id)",
         f"coalesce(own_box_id, {quote(default_box_id)}) AS box_id",

@@ -1,11 +1,12 @@
 """Messages to suppliers: which orders are due to be sent, and the XML of orders, receipts and reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwire.functions.codes import quote, stable_id
 from orderwire.operators.documents import MESSAGE_ROOT, REPORT_ROOT
-from orderwire.operators.keyed import aggregate, lookup
-from orderwire.operators.matching import IS_ORDER_ROW, attach_units
+from orderwire.operators.keyed import aggregate, lookup, overall
+from orderwire.operators.matching import IS_ORDER_ROW, attach_units, lines_of
 from orderwire.operators.running import running
 from orderwire.vocabulary import ORDER_DOC_TYPE, RECEIPT_DOC_TYPE
 
@@ -30,11 +31,59 @@ def _xml(root: str, **content: str) -> str:
     return f"to_xml({_element(**content)}, map('rowTag', {quote(root)}))"
 
 
-def _business_message(document_type: str, sender_gln: str | None, **document: str) -> str:
-    header = _element(sender=quote(sender_gln), recipient=_text("partner_gln"), documentType=quote(document_type))
+def _business_message(document_type: str, **document: str) -> str:
+    header = _element(sender=_text("sender_gln"), recipient=_text("partner_gln"), documentType=quote(document_type))
     return _xml(MESSAGE_ROOT, _id="msg_id", interchangeHeader=header, **document)
 
 
+_PARTIES = {
+    "seller": _element(gln=_text("partner_gln"), name=_text("partner_name"), internalCode=_text("partner_id")),
+    "buyer": _element(gln=_text("sender_gln")),
+}
+_SHIP_TO = _element(gln=_text("store_gln"), name=_text("store_name"), internalCode=_text("store_id"))
+
+# Quantities and prices go out in order units; in base units, with no unit named, if the rate is unusable.
+_RATE = "IF(rate != 0, rate, 1)"
+
+
+def _quantity(value: str) -> str:
+    measured = _element(_unitOfMeasure=f"IF(rate != 0, {_text('unit_code')}, NULL)", _VALUE=f"CAST({value} AS STRING)")
+    return f"IF({value} IS NULL, NULL, {measured})"
+
+
+_GOODS = {
+    "gtin": _text("gtin"),
+    "internalBuyerCode": _text("product_id"),
+    "orderLineNumber": "line_no",
+    "description": _text("item_name"),
+    "orderedQuantity": _quantity(f"CAST(volume / {_RATE} AS DECIMAL(38,6))"),
+    "netPrice": f"CAST(price * {_RATE} AS STRING)",
+}
+
+
+def attach_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the receiving store's ``store_name``, ``store_gln`` and ``store_box_id``, the mailbox it orders from."""
+    known = stores.selectExpr("store_id", "name AS store_name", "gln AS store_gln", "box_id AS store_box_id")
+    return orders.join(known, "store_id", "left")
+
+
+def attach_senders(rows: DataFrame, boxes: DataFrame, box_id: str, sender_gln: str | None = None) -> DataFrame:
+    """Add ``sender_box_id`` and ``sender_gln`` of our mailbox ``box_id``, unless ``sender_gln`` is given for all.
+
+    In place of a mailbox that is not listed or has no GLN stands our main one: the first by id that has a GLN.
+    """
+    senders = boxes.where("trim(gln) != ''").selectExpr("struct(box_id, gln) AS sender")
+    return (
+        rows.join(senders, F.col(box_id) == F.col("sender.box_id"), "left")
+        .withColumn("sender", F.coalesce("sender", overall(senders, "min(sender)")))
+        .selectExpr(
+            "* EXCEPT (sender)",
+            "sender.box_id AS sender_box_id",
+            f"coalesce({quote(sender_gln)}, sender.gln) AS sender_gln",
+        )
+    )
+
+
 def sending_record(registry: DataFrame) -> DataFrame:
     """Per order that was ever sent: its ``messages``, and whether one of them is still ``attached`` to it."""
     mentions = registry.where(IS_ORDER_ROW).selectExpr(
@@ -63,67 +112,71 @@ def orders_to_send(orders: DataFrame, registry: DataFrame, outcomes: DataFrame |
     )
 
 
-def _line_items(order_lines: DataFrame, units: DataFrame, gtin_type_id: str) -> DataFrame:
-    """Order lines as XML structs in order units; in base units, with no unit named, if the rate is unusable."""
-    item = _element(
-        gtin=f"IF(identifier_type_id = {quote(gtin_type_id)}, {_text('identifier_code')}, NULL)",
-        internalBuyerCode=_text("product_id"),
-        orderLineNumber="line_no",
-        description=_text("item_name"),
-        orderedQuantity=_element(
-            _unitOfMeasure=f"IF(rate != 0, {_text('unit_code')}, NULL)",
-            _VALUE="CAST(CAST(volume / usable_rate AS DECIMAL(38,6)) AS STRING)",
-        ),
-        netPrice="CAST(price * usable_rate AS STRING)",
-        netAmount="CAST(net_sum AS STRING)",
-        vATRate="CAST(CAST(vat * 100 AS DECIMAL(20,1)) AS STRING)",
-        vATAmount="CAST(vat_sum AS STRING)",
+def with_successors(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """Add ``replaced_by``: the first other order that names each as the one it replaces, if any."""
+    successors = all_orders.where("previous_order_id != order_id").selectExpr(
+        "previous_order_id AS order_id", "order_id AS successor"
     )
+    return lookup(orders, aggregate(successors, ["order_id"], "min(successor) AS replaced_by"), ["order_id"])
+
+
+def _in_parts(documents: DataFrame, lines: DataFrame, key: str, item: str, lines_per_message: int) -> DataFrame:
+    """``documents`` with part, parts and ``items``: the expression ``item`` for that part's share of their ``lines``.
+
+    So no line is lost, and no message, row or task grows with the size of a document.
+    """
+    if lines_per_message < 1:
+        raise ValueError("lines_per_message must be at least 1")
+    items = lines.selectExpr(key, "line_no IS NULL AS unnumbered", "line_no", "line_id", "line_pos", f"{item} AS item")
+    numbered = running(items, [key], ["unnumbered", "line_no", "line_pos", "line_id"], place=("sum", "1L")).selectExpr(
+        key, "place", "item", f"CAST(coalesce(place, 0) DIV {lines_per_message:d} + 1 AS INT) AS part"
+    )
+    contents = aggregate(numbered, [key, "part"], "sort_array(collect_list(struct(place, item))).item AS items")
+    sizes = aggregate(items, [key], f"CAST((count(*) - 1) DIV {lines_per_message:d} + 1 AS INT) AS parts")
     return (
-        attach_units(order_lines, units)
-        .selectExpr("*", "IF(rate != 0, rate, 1) AS usable_rate")
-        .selectExpr("order_id", "line_no IS NULL AS unnumbered", "line_no", "line_id", f"{item} AS item")
+        documents.join(sizes, key, "left")
+        .fillna({"parts": 1})
+        .selectExpr("*", "explode(sequence(1, parts)) AS part")
+        .join(contents, [key, "part"], "left")
     )
 
 
 def order_messages(
-    orders: DataFrame,
-    order_lines: DataFrame,
-    units: DataFrame,
-    gtin_type_id: str,
-    sender_gln: str | None,
-    lines_per_message: int,
+    orders: DataFrame, order_lines: DataFrame, units: DataFrame, gtin_type_id: str, lines_per_message: int
 ) -> DataFrame:
-    """ORDERS messages for addressed ``orders_to_send``: their columns plus msg_id, part, parts and xml.
+    """ORDERS messages for ``orders_to_send`` with their supplier, store and sender: adds msg_id, part, parts and xml.
 
-    An order with more than ``lines_per_message`` lines goes out in several numbered parts, so no line is lost
-    and no message, row or task grows with the size of an order.
+    A line without a quantity, such as one that the supplier rejected, is marked Cancelled and its amounts are zero.
     """
-    if lines_per_message < 1:
-        raise ValueError("lines_per_message must be at least 1")
-    items = _line_items(lookup(order_lines, orders.select("order_id"), ["order_id"], "left_semi"), units, gtin_type_id)
-    numbered = running(items, ["order_id"], ["unnumbered", "line_no", "line_id"], place=("sum", "1L")).selectExpr(
-        "order_id", "place", "item", f"CAST(coalesce(place, 0) DIV {lines_per_message:d} + 1 AS INT) AS part"
+    lines = attach_units(lines_of(orders, order_lines), units).selectExpr(
+        "*", f"IF(identifier_type_id = {quote(gtin_type_id)}, identifier_code, NULL) AS gtin", "0 AS line_pos"
+    )
+    item = _element(
+        _status="IF(volume = 0, 'Cancelled', NULL)",
+        **_GOODS,
+        netAmount="CAST(IF(volume = 0, 0, net_sum) AS STRING)",
+        vATRate="CAST(CAST(vat * 100 AS DECIMAL(20,1)) AS STRING)",
+        vATAmount="CAST(IF(volume = 0, 0, vat_sum) AS STRING)",
     )
-    contents = aggregate(numbered, ["order_id", "part"], "sort_array(collect_list(struct(place, item))).item AS items")
-    sizes = aggregate(items, ["order_id"], f"CAST((count(*) - 1) DIV {lines_per_message:d} + 1 AS INT) AS parts")
-
     order = _element(
         _number=_text("name"),
         _date=_time("order_date"),
         _status="IF(earlier_messages = 0, 'Original', 'Replace')",
         _part="part",
         _parts="parts",
-        deliveryInfo=_element(requestedDeliveryDateTime=_time("due_date"), shipTo=_text("store_id")),
+        **_PARTIES,
+        deliveryInfo=_element(requestedDeliveryDateTime=_time("due_date"), shipTo=_SHIP_TO),
         lineItems=_element(lineItem="items"),
     )
     return (
-        orders.join(sizes, "order_id", "left")
-        .fillna({"parts": 1})
-        .selectExpr("*", "explode(sequence(1, parts)) AS part")
-        .join(contents, ["order_id", "part"], "left")
+        _in_parts(orders, lines, "order_id", item, lines_per_message)
         .selectExpr("*", f"{stable_id('order message', 'order_id', 'earlier_messages', 'part')} AS msg_id")
-        .selectExpr("* EXCEPT (items)", f"{_business_message('ORDERS', sender_gln, order=order)} AS xml")
+        .selectExpr(
+            "* EXCEPT (items)",
+            "sender_box_id AS from_box_id",
+            "box_id AS to_box_id",
+            f"{_business_message('ORDERS', order=order)} AS xml",
+        )
     )
 
 
@@ -138,35 +191,38 @@ def register_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-_RECEIPT_MSG_ID = f"{stable_id('receipt message', 'receipt_id')} AS msg_id"
-
-
-def _addressed(replies: DataFrame, addressed_orders: DataFrame, default_box_id: str | None) -> DataFrame:
+def address_replies(replies: DataFrame, addressed_orders: DataFrame, default_box_id: str | None) -> DataFrame:
     """Replies leave from the mailbox that their event came to, for the mailbox of the order's supplier."""
-    orders = addressed_orders.selectExpr("order_id", "name AS order_name", "order_date", "partner_gln", "box_id")
+    orders = addressed_orders.withColumnRenamed("name", "order_name")
     return lookup(replies.withColumnRenamed("box_id", "from_box_id"), orders, ["order_id"]).selectExpr(
-        "* EXCEPT (box_id)", f"coalesce(box_id, {quote(default_box_id)}) AS box_id"
+        "* EXCEPT (box_id)", f"coalesce(box_id, {quote(default_box_id)}) AS to_box_id"
     )
 
 
-def receipt_messages(
-    receipts: DataFrame, addressed_orders: DataFrame, default_box_id: str | None, sender_gln: str | None
-) -> DataFrame:
-    """A receiving advice (RECADV) for each goods receipt."""
+def receipt_messages(receipts: DataFrame, receipt_lines: DataFrame, lines_per_message: int) -> DataFrame:
+    """A receiving advice (RECADV) with its lines for each addressed goods receipt that has a store and a sender."""
+    item = _element(_status="verdict", **_GOODS, despatchedQuantity=_quantity("despatched_quantity"))
     advice = _element(
         _number=_text("name"),
         _date=_time("receipt_date"),
+        _part="part",
+        _parts="parts",
         originOrder=_element(_number=_text("order_name"), _date=_time("order_date")),
+        **_PARTIES,
+        deliveryInfo=_element(shipTo=_SHIP_TO),
+        lineItems=_element(lineItem="items"),
     )
-    return _addressed(receipts.selectExpr("*", _RECEIPT_MSG_ID), addressed_orders, default_box_id).selectExpr(
-        "*", "'RECADV' AS kind", f"{_business_message('RECADV', sender_gln, receivingAdvice=advice)} AS xml"
+    return (
+        _in_parts(receipts, receipt_lines, "receipt_id", item, lines_per_message)
+        .selectExpr("*", f"{stable_id('receipt message', 'receipt_id', 'part')} AS msg_id", "'RECADV' AS kind")
+        .selectExpr("* EXCEPT (items)", f"{_business_message('RECADV', receivingAdvice=advice)} AS xml")
     )
 
 
-def register_receipts(receipts: DataFrame) -> DataFrame:
+def register_receipts(messages: DataFrame) -> DataFrame:
     """Registry rows for ``receipt_messages``, so that status reports about them find their receipt."""
-    return receipts.selectExpr(
-        _RECEIPT_MSG_ID,
+    return messages.selectExpr(
+        "msg_id",
         "receipt_id AS doc_id",
         f"{quote(RECEIPT_DOC_TYPE)} AS doc_type",
         "name AS doc_name",
@@ -174,12 +230,12 @@ def register_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def report_messages(acknowledgements: DataFrame, addressed_orders: DataFrame, default_box_id: str | None) -> DataFrame:
-    """A status report (STSMSG) for each acknowledgement, about the supplier's message that it answers."""
+def report_messages(acknowledgements: DataFrame) -> DataFrame:
+    """A status report (STSMSG) for each addressed acknowledgement, about the supplier's message that it answers."""
     item = _element(
         messageId=_text("message_id"), statusItem=_element(state="state", description="ack_text", error="detail")
     )
-    return _addressed(acknowledgements, addressed_orders, default_box_id).selectExpr(
+    return acknowledgements.selectExpr(
         "*",
         f"{stable_id('report message', 'event_id')} AS msg_id",
         "'STSMSG' AS kind",

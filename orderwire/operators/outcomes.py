@@ -25,15 +25,17 @@ BY_ARRIVAL = """struct(true AS untimed, CAST(NULL AS TIMESTAMP_LTZ) AS event_ts,
 _IS_DOCUMENT = one_of("route", DOCUMENT_TYPES)
 _MESSAGE_SHAPE = {
     "response": documents.document_shape("ORDRSP", documents.ORIGIN, RESPONSE_FIELDS),
-    "advice": documents.document_shape("DESADV", ["number", "document_date", *documents.ORIGIN]),
+    "advice": documents.document_shape(
+        "DESADV", ["number", "document_date", *documents.ORIGIN], list(documents.ADVICE_LINE_FIELDS)
+    ),
     "report": documents.REPORT_SHAPE,
 }
 
 
 def read_messages(events: DataFrame, bodies: DataFrame, keep_xml: bool = False) -> DataFrame:
-    """One row per ``MESSAGE_KEY`` with a readable body, read as the document type that its event announces.
+    """One row per ``MESSAGE_KEY`` with a body, read as the document type that its event announces.
 
-    If the body holds another kind of document, the fields of the announced kind are null.
+    If the body is not ``readable`` or holds another kind of document, the fields of the announced kind are null.
     """
     sent_msg_id, report_text = documents.first_status_item("doc.report")
     origin = [
@@ -41,20 +43,18 @@ def read_messages(events: DataFrame, bodies: DataFrame, keep_xml: bool = False)
         for name in documents.ORIGIN
     ]
     is_change = f"route = 'ORDRSP' AND {is_code('doc.response.status', 'Changed')}"
-    return (
-        decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE, keep_xml)
-        .where("doc IS NOT NULL")
-        .selectExpr(
-            *MESSAGE_KEY,
-            *origin,
-            "doc.response.status",
-            f"IF({is_change}, doc.response.lines, NULL) AS lines",
-            "doc.advice.number AS advice_number",
-            f"{read_local_time('doc.advice.document_date')} AS despatched_at",
-            f"IF(route = 'STSMSG', {sent_msg_id}, NULL) AS sent_msg_id",
-            f"{report_text} AS report_text",
-            *(["document_xml"] if keep_xml else []),
-        )
+    return decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE, keep_xml).selectExpr(
+        *MESSAGE_KEY,
+        "doc IS NOT NULL AS readable",
+        *origin,
+        "doc.response.status",
+        f"IF({is_change}, doc.response.lines, NULL) AS lines",
+        "doc.advice.number AS advice_number",
+        f"{read_local_time('doc.advice.document_date')} AS despatched_at",
+        "IF(route = 'DESADV', doc.advice.lines, NULL) AS advice_lines",
+        f"IF(route = 'STSMSG', {sent_msg_id}, NULL) AS sent_msg_id",
+        f"{report_text} AS report_text",
+        *(["document_xml"] if keep_xml else []),
     )
 
 
@@ -88,7 +88,7 @@ def classify_messages(messages: DataFrame, compared_lines: DataFrame) -> DataFra
     bad_lines = compared_lines.where("line_id IS NULL OR is_invalid")
     blocked = gate_messages(bad_lines).selectExpr("message_id", "verdict")
     return (
-        messages.drop("lines")
+        messages.selectExpr("* EXCEPT (lines, advice_lines)", "array_size(advice_lines) > 0 AS itemised")
         .join(blocked, "message_id", "left")
         .selectExpr("* EXCEPT (verdict)", f"{outcome} AS outcome")
     )
@@ -108,26 +108,22 @@ def sequence_events(judged: DataFrame) -> DataFrame:
     )
 
 
-def sequence_with_reexports(judged: DataFrame, runs: int | None = None) -> DataFrame:
-    """``sequence_events`` for successive runs with changed orders sent again in between; all of them unless ``runs``.
+def sequence_with_reexports(judged: DataFrame) -> DataFrame:
+    """``sequence_events`` for all successive runs, with changed orders sent again in between.
 
     Each run gets one change further in every order, so an answer's ``run_id`` follows from the number of valid
     changes before it and no run has to be played through. Reports never wait: all are settled by the first run.
     """
     waits = f"IF({one_of('outcome', APPLIED)}, coalesce(changes, 0), 0)"
-    out_of_reach = "false" if runs is None else f"{waits} >= {runs:d}"
     return running(judged, ["order_id"], ["seq"], changes=("sum", "IF(outcome = 'CHANGED', 1L, 0L)")).selectExpr(
         "* EXCEPT (changes, run_id)",
-        f"(route = 'STSMSG' AND changes > 0) OR {out_of_reach} AS detached",
-        f"run_id + IF({out_of_reach}, 0, {waits}) AS run_id",
+        "route = 'STSMSG' AND changes > 0 AS detached",
+        f"run_id + {waits} AS run_id",
     )
 
 
 def settle(events: DataFrame, sequenced: DataFrame) -> DataFrame:
-    """One row per event with its final ``outcome`` and ``processed``.
-
-    ``awaits_reexport`` marks the events that failed only because an earlier one had detached their order.
-    """
+    """One row per event with its final ``outcome`` and ``processed``."""
     outcome = f"""CASE WHEN NOT {_IS_DOCUMENT} THEN route
                        WHEN detached THEN IF(route = 'STSMSG', 'STATUS_IGNORED', 'ORDER_NOT_FOUND')
                        ELSE coalesce(outcome, 'BAD_BODY') END"""
@@ -138,7 +134,6 @@ def settle(events: DataFrame, sequenced: DataFrame) -> DataFrame:
             f"{outcome} AS outcome",
             "IF(detached, NULL, doc_id) AS doc_id",
             "IF(detached, NULL, order_id) AS order_id",
-            f"(detached AND {one_of('outcome', APPLIED)}) IS TRUE AS awaits_reexport",
         )
         .selectExpr("*", f"{one_of('outcome', PROCESSED)} AS processed")
     )

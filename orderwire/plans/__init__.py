@@ -13,6 +13,7 @@ from orderwire.plans.exports import (
     export_receipts_and_reports,
     reexport_queue,
     resolve_partner_mailboxes,
+    run_exchange_cycle,
 )
 from orderwire.plans.extraction import (
     convert_json_to_xml,
@@ -25,7 +26,13 @@ from orderwire.plans.extraction import (
     status_report_items,
     validate_payloads,
 )
-from orderwire.plans.ingest import advance_mailbox_offsets, compact_inbox, ingest_events, list_fetch_requests
+from orderwire.plans.ingest import (
+    advance_mailbox_offsets,
+    compact_inbox,
+    ingest_events,
+    list_fetch_requests,
+    rewind_mailboxes,
+)
 from orderwire.plans.processing import (
     drain_backlog_with_reexport,
     ingest_and_process,
@@ -40,6 +47,7 @@ from orderwire.plans.stepwise import (
     create_goods_receipts,
     detach_registry,
     document_status_history,
+    goods_receipt_lines,
     match_outbox_events,
     message_audit_log,
     queue_acknowledgements,
@@ -65,6 +73,7 @@ __all__ = [
     "export_order_messages",
     "export_receipts_and_reports",
     "gate_changed_responses",
+    "goods_receipt_lines",
     "ingest_and_process",
     "ingest_events",
     "line_coverage_by_buyer_code",
@@ -84,7 +93,9 @@ __all__ = [
     "retry_pending_events",
     "revise_order_lines",
     "revise_orders",
+    "rewind_mailboxes",
     "route_inbox_events",
+    "run_exchange_cycle",
     "status_report_items",
     "suggest_lines_by_description",
     "supplier_line_changes",

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.operators import outbound
 from orderwire.operators.matching import resolve_mailboxes
+from orderwire.operators.scans import sift
+from orderwire.plans import steps
+from orderwire.plans.ingest import ingest
 from orderwire.plans.processing import process
 from orderwire.plans.run import Run
 from orderwire.sources.scratch import materialize, scratch_scope
-from orderwire.sources.warehouse import Warehouse
+from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
@@ -34,6 +37,45 @@ def reexport_queue(
         return run.warehouse.save("export_queue", due)
 
 
+def _export_orders(warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int) -> None:
+    due = outbound.orders_to_send(_addressed_orders(warehouse), warehouse.read("registry"))
+    due = outbound.with_successors(due, warehouse.read("purchase_orders"))
+    due = outbound.attach_stores(due, warehouse.read("stores"))
+    due = materialize(outbound.attach_senders(due, warehouse.read("boxes"), "store_box_id", sender_gln))
+    messages = materialize(
+        outbound.order_messages(
+            due.where("replaced_by IS NULL"),
+            warehouse.read("order_lines"),
+            warehouse.read("measure_units"),
+            warehouse.settings.gtin_type_id,
+            part_lines,
+        )
+    )
+    transaction.replace("held_orders", due.where("replaced_by IS NOT NULL"))
+    transaction.append("outgoing_orders", messages)
+    transaction.append("registry", outbound.register_orders(messages))
+
+
+def _export_replies(warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int) -> None:
+    exported, finished = warehouse.marks.get("exported_runs", 0), warehouse.marks.get("finished_runs", 0)
+
+    def due(table: str) -> DataFrame:
+        return warehouse.read(table).where(f"run_id > {exported} AND run_id <= {finished}")
+
+    def addressed(replies: DataFrame) -> DataFrame:
+        orders = sift(_addressed_orders(warehouse), replies, ["order_id"])
+        return outbound.address_replies(replies, orders, warehouse.settings.default_box_id)
+
+    receipts = addressed(due("receipts").join(due("receipt_queue"), "receipt_id", "left_semi"))
+    receipts = outbound.attach_stores(receipts, warehouse.read("stores"))
+    receipts = outbound.attach_senders(receipts, warehouse.read("boxes"), "from_box_id", sender_gln)
+    messages = materialize(outbound.receipt_messages(receipts, due("receipt_lines"), part_lines))
+    transaction.append("outgoing_replies", messages)
+    transaction.append("outgoing_replies", outbound.report_messages(addressed(due("acknowledgements"))))
+    transaction.append("registry", outbound.register_receipts(messages))
+    transaction.marks["exported_runs"] = finished
+
+
 def export_order_messages(
     spark: SparkSession,
     input_dir: str,
@@ -45,23 +87,13 @@ def export_order_messages(
     """Write every new or detached order as XML for its supplier's mailbox; returns the messages.
 
     They are registered in the same commit, so an order is exported once and the answers to it resolve again.
-    A longer order than ``lines_per_message`` is sent whole, in numbered parts.
+    An order leaves from its store's mailbox, or else from our main one, under that mailbox's GLN unless
+    ``sender_gln`` is given. A longer order than ``lines_per_message`` is sent whole, in numbered parts. An order
+    that another has replaced is not sent, as its goods would come twice, but listed in ``held_orders``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     with scratch_scope(), warehouse.transaction("export_order_messages") as transaction:
-        due = materialize(outbound.orders_to_send(_addressed_orders(warehouse), warehouse.read("registry")))
-        messages = materialize(
-            outbound.order_messages(
-                due,
-                warehouse.read("order_lines"),
-                warehouse.read("measure_units"),
-                warehouse.settings.gtin_type_id,
-                sender_gln,
-                lines_per_message,
-            )
-        )
-        transaction.append("outgoing_orders", messages)
-        transaction.append("registry", outbound.register_orders(messages))
+        _export_orders(warehouse, transaction, sender_gln, lines_per_message)
     return transaction.written("outgoing_orders")
 
 
@@ -72,25 +104,46 @@ def export_receipts_and_reports(
     *,
     message_format: str = MESSAGE_FORMAT,
     sender_gln: str | None = None,
+    lines_per_message: int = 1000,
     process_first: bool = True,
 ) -> DataFrame:
     """Write the receipts and acknowledgements that finished runs have queued as XML; returns the messages.
 
-    The commit notes the last run exported, so each goes out once. With ``process_first`` the pending events
-    are processed beforehand.
+    Each leaves from the mailbox that its event came to. The commit notes the last run exported, so each goes out
+    once. With ``process_first`` the pending events are processed beforehand.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     if process_first:
         process(Run(warehouse, message_format, keep_xml=True), "export_receipts_and_reports")
-    finished = warehouse.marks.get("finished_runs", 0)
-    due = f"run_id > {warehouse.marks.get('exported_runs', 0)} AND run_id <= {finished}"
-    queued = warehouse.read("receipt_queue").where(due)
-    receipts = warehouse.read("receipts").where(due).join(queued, "receipt_id", "left_semi")
-    answers = warehouse.read("acknowledgements").where(due)
-    orders, default_box_id = _addressed_orders(warehouse), warehouse.settings.default_box_id
-    with warehouse.transaction("export_receipts_and_reports") as transaction:
-        transaction.append("outgoing_replies", outbound.receipt_messages(receipts, orders, default_box_id, sender_gln))
-        transaction.append("outgoing_replies", outbound.report_messages(answers, orders, default_box_id))
-        transaction.append("registry", outbound.register_receipts(receipts))
-        transaction.marks["exported_runs"] = finished
+    with scratch_scope(), warehouse.transaction("export_receipts_and_reports") as transaction:
+        _export_replies(warehouse, transaction, sender_gln, lines_per_message)
     return transaction.written("outgoing_replies")
+
+
+def run_exchange_cycle(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    message_format: str = MESSAGE_FORMAT,
+    sender_gln: str | None = None,
+    lines_per_message: int = 1000,
+) -> DataFrame:
+    """The whole exchange with suppliers: load pages, process events, and write all that is due to go out.
+
+    Returns the orders (ORDERS), receipts (RECADV) and acknowledgements (STSMSG) written. An order that was changed
+    in this cycle goes out again with its new values. Each stage is a commit, and a cycle that was stopped after its
+    run goes on with the export, so nothing is lost or written twice.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    if not warehouse.marks.get("cycle_awaits_export"):
+        ingest(warehouse)
+        with scratch_scope(), warehouse.transaction("run_exchange_cycle") as transaction:
+            Run(warehouse, message_format, keep_xml=True).finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
+            transaction.marks["cycle_awaits_export"] = True
+    with scratch_scope(), warehouse.transaction("run_exchange_cycle") as transaction:
+        _export_orders(warehouse, transaction, sender_gln, lines_per_message)
+        _export_replies(warehouse, transaction, sender_gln, lines_per_message)
+        del transaction.marks["cycle_awaits_export"]
+    replies = transaction.written("outgoing_replies")
+    return replies.union(transaction.written("outgoing_orders").selectExpr("*", "'ORDERS' AS kind").to(replies.schema))

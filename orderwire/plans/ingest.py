@@ -1,49 +1,64 @@
 """Loading landed feed pages into the inbox, and keeping the inbox small."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.functions.times import read_instant, utc_day
 from orderwire.operators import feed
 from orderwire.operators.bodies import BODY_KEY
 from orderwire.operators.inbox import FEED_ORDER, HAS_BODY, route_pending
-from orderwire.operators.keyed import aggregate, first_per_key, overall
+from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal, overall
 from orderwire.operators.payloads import quarantine_rows
 from orderwire.operators.scans import files_with
-from orderwire.sources.scratch import materialize
+from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
+def known_events(warehouse: Warehouse) -> DataFrame:
+    """The event_id of every inbox row, archived ones included."""
+    return warehouse.read("inbox").select("event_id").union(warehouse.read("inbox_archive").select("event_id"))
+
+
+def _own_offsets(transaction: Transaction) -> DataFrame:
+    """(box_id, last_event_id, page_seq) of the mailboxes whose offset is still the one that a load left."""
+    offsets = transaction.read("boxes").select("box_id", "last_event_id")
+    return lookup_nulls_equal(transaction.read("feed_positions"), offsets, offsets.columns, "left_semi")
+
+
 def record_pages(transaction: Transaction, entries: DataFrame) -> None:
-    """Store what exploded pages lead to besides events: offsets, how far each feed is read, and quarantine."""
-    pages = entries.where("coalesce(pos, 0) = 0")
-    transaction.replace("boxes", feed.advance_offsets(transaction.read("boxes"), pages))
-    positions = transaction.read("feed_positions").union(pages.selectExpr("box_id", "page_seq"))
-    transaction.replace("feed_positions", aggregate(positions, ["box_id"], "max(page_seq) AS page_seq"))
-    refused = pages.where("verdict != 'VALID'")
-    transaction.append("page_quarantine", quarantine_rows(refused, "event_pages", "page_seq"))
+    """Store what exploded pages lead to besides events: offsets, which pages are read, and quarantine.
+
+    A page that lands late does not move an offset back.
+    """
+    pages, own = entries.where("coalesce(pos, 0) = 0"), _own_offsets(transaction)
+    boxes = feed.advance_offsets(transaction.read("boxes"), own.union(pages.select(*own.columns)))
+    transaction.replace("boxes", boxes)
+    transaction.replace("feed_positions", boxes.where("has_pages"))
+    new = pages.where("read_before IS NOT TRUE")
+    transaction.append("read_pages", new.select("page_seq").distinct())
+    transaction.append("page_quarantine", quarantine_rows(new.where("verdict != 'VALID'"), "event_pages", "page_seq"))
 
 
 def ingest(warehouse: Warehouse) -> DataFrame:
     """Commit one load and return the inbox rows that it added.
 
-    A mailbox's stored offset says where its first load starts. Later loads go on after the last page read,
-    which spares parsing old pages again and stays right when a page's offset names no landed event.
+    A mailbox whose offset is as the last load left it goes on with the pages not read yet, whatever their numbers.
+    An offset from elsewhere, at the first load or changed since, is looked up in all the mailbox's pages.
     """
-    boxes = warehouse.read("boxes").join(
-        warehouse.read("feed_positions").withColumnRenamed("page_seq", "last_page_seq"), "box_id", "left"
-    )
-
-    def unread(pages: DataFrame) -> DataFrame:
-        listed = pages.join(boxes.selectExpr("box_id", "last_page_seq"), "box_id")
-        return listed.where("last_page_seq IS NULL OR page_seq > last_page_seq")
-
-    pages = unread(files_with(warehouse.read("event_pages"), unread))
-    entries = materialize(feed.explode_pages(feed.parse_pages(pages)))
-    known = warehouse.read("inbox").select("event_id").union(warehouse.read("inbox_archive").select("event_id"))
-    events = feed.new_events(entries.where("event_id IS NOT NULL"), boxes.where("last_page_seq IS NULL"), known)
-    with warehouse.transaction("ingest_events") as transaction:
-        transaction.append("inbox", events)
+    with scratch_scope(), warehouse.transaction("ingest_events") as transaction:
+        resuming = _own_offsets(transaction).selectExpr("box_id", "true AS resumes")
+        boxes = warehouse.read("boxes").join(resuming, "box_id", "left")
+        read = warehouse.read("read_pages").selectExpr("page_seq", "true AS read_before")
+
+        def due(pages: DataFrame) -> DataFrame:
+            listed = pages.join(boxes.select("box_id", "resumes"), "box_id")
+            return listed.join(read, "page_seq", "left").where("(resumes AND read_before) IS NOT TRUE")
+
+        entries = materialize(feed.explode_pages(feed.parse_pages(due(files_with(warehouse.read("event_pages"), due)))))
+        with_id = entries.where("event_id IS NOT NULL")
+        transaction.append("inbox", feed.new_events(with_id, boxes.where("resumes IS NULL"), known_events(warehouse)))
         record_pages(transaction, entries)
     return transaction.written("inbox")
 
@@ -52,11 +67,36 @@ def ingest_events(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Load newly landed pages into the inbox, resuming each mailbox where it stopped.
 
     Returns the new events. Events, offsets and quarantined pages are one commit, so a load that stops
-    halfway loses nothing and a rerun adds nothing twice. Pages of unlisted mailboxes wait until they are listed.
+    halfway loses nothing and a rerun adds nothing twice. Pages of unlisted mailboxes wait until they are listed,
+    a page that lands late is still loaded, and an offset that was changed from outside is honoured.
     """
     return ingest(Warehouse(spark, input_dir, output_dir)).drop("document_xml")
 
 
+def rewind_mailboxes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, to: datetime = datetime(2024, 3, 20)
+) -> DataFrame:
+    """Load as usual, set the offsets back to the time ``to`` and load again, which recovers skipped events.
+
+    Returns the events that either load added, each with the offset from which its page's mailbox was read.
+    Stored events are not loaded twice and keep their flags. The three steps are a commit each and can be repeated.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    pages = warehouse.read("event_pages")
+
+    def load(number: int) -> DataFrame:
+        offsets = warehouse.read("boxes").selectExpr("box_id", "last_event_id AS offset_event_id")
+        asked = pages.select("page_seq", "box_id").distinct().join(offsets, "box_id").drop("box_id")
+        return ingest(warehouse).join(asked, "page_seq").selectExpr("*", f"{number} AS loaded_in_run")
+
+    first = load(1)
+    with scratch_scope(), warehouse.transaction("rewind_mailboxes") as transaction:
+        entries = feed.explode_events(feed.parse_pages(pages))
+        transaction.replace("boxes", feed.rewind_offsets(warehouse.read("boxes"), entries, to))
+        transaction.replace("feed_positions", warehouse.empty("feed_positions"))
+    return first.union(load(2)).select("event_id", "loaded_in_run", "box_id", "page_seq", "pos", "offset_event_id")
+
+
 def advance_mailbox_offsets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move each mailbox's offset to the one that its latest good page announces.
 

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.operators import effects, outcomes, reconcile
 from orderwire.operators.keyed import aggregate, last_per_key
@@ -18,7 +18,7 @@ from orderwire.vocabulary import MESSAGE_FORMAT
 def process(run: Run, job: str, chosen: list[Step] = steps.IN_PLACE) -> DataFrame:
     """Commit the whole of ``run`` and return its logged outcomes."""
     with scratch_scope(), run.warehouse.transaction(job) as transaction:
-        run.finish(transaction, [*steps.COMMON, *chosen, steps.flag_events])
+        run.finish(transaction, [*steps.COMMON, *chosen])
     return run.logged("outcomes")
 
 
@@ -77,8 +77,7 @@ def ingest_and_process(
     Each stage is a commit of its own, so after a stop between them a rerun ends with the same tables.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    with scratch_scope():
-        ingest(warehouse)
+    ingest(warehouse)
     logged = process(Run(warehouse, message_format, keep_xml=True), "ingest_and_process")
     totals = aggregate(
         warehouse.read("order_lines"), ["order_id"], "sum(volume) AS total_volume", "sum(net_sum) AS total_net_sum"
@@ -129,29 +128,35 @@ def retry_pending_events(
     )
 
 
-class _RunsWithReexports(Run):
-    """Up to ``runs`` successive runs worked out as one, with changed orders sent again in between."""
+class _Backlog(Run):
+    """All successive runs worked out as one, with changed orders sent again in between."""
 
-    def __init__(self, warehouse: Warehouse, message_format: str, runs: int | None):
+    def __init__(self, warehouse: Warehouse, message_format: str):
         super().__init__(warehouse, message_format, keep_xml=True)
         self.require_unstarted()
-        self._runs = runs
+        self.last_id = self.outcomes.selectExpr("max(run_id)").first()[0] or self.id
 
     def sequence(self, judged: DataFrame) -> DataFrame:
-        return outcomes.sequence_with_reexports(judged, self._runs)
+        return outcomes.sequence_with_reexports(judged)
 
     @cached_property
     def staged(self) -> DataFrame:
         return materialize(reconcile.carry_changes_forward(effects.stage_lines(self.outcomes, self.lines)))
 
-    @cached_property
-    def progress(self) -> Row:
-        """The last run id used, and whether events are left that a further run would apply."""
-        return self.outcomes.selectExpr("max(run_id) AS last_id", "bool_or(awaits_reexport) AS unfinished").first()
 
-    @property
-    def last_id(self) -> int:
-        return self.progress.last_id or self.id
+class _NextRuns(Run):
+    """The runs of a backlog up to ``last_id`` that are not stored yet, without outcomes that are ``logged`` already."""
+
+    def __init__(self, backlog: _Backlog, last_id: int, logged: DataFrame):
+        super().__init__(backlog.warehouse, backlog.message_format)
+        self.last_id = min(last_id, backlog.last_id)
+        due = f"run_id BETWEEN {self.id} AND {self.last_id}"
+        self.outcomes = backlog.outcomes.where(due).join(logged, ["event_id", "outcome"], "left_anti")
+        self.staged = backlog.staged.where(due)
+        self.documents, self.messages, self.lines = backlog.documents, backlog.messages, backlog.lines
+
+    def receipt_lines(self, staged: DataFrame | None = None) -> DataFrame:
+        return super().receipt_lines(self.staged if self.last_id > self.id else staged)
 
 
 def drain_backlog_with_reexport(
@@ -169,24 +174,27 @@ def drain_backlog_with_reexport(
     the one before left.
 
     The runs are not played one by one, so an order with a million changes costs no more passes than an order
-    with two. ``runs_per_commit`` commits after every so many runs instead of once at the end; a drain that is
-    stopped goes on from its last committed run.
+    with two. The first run, which settles most events, is committed by itself and the others together, or else
+    ``runs_per_commit`` at a time. A drain that is stopped goes on from its last committed run. An event that waits
+    for its turn is no error, and one that cannot succeed is logged once.
     """
     if runs_per_commit is not None and runs_per_commit < 1:
         raise ValueError("runs_per_commit must be at least 1")
     warehouse = Warehouse(spark, input_dir, output_dir)
     runs_before = warehouse.marks.get("draining_after_run", warehouse.marks.get("finished_runs", 0))
-    unfinished = True
-    while unfinished:
-        runs = _RunsWithReexports(warehouse, message_format, runs_per_commit)
-        with scratch_scope(), warehouse.transaction("drain_backlog_with_reexport") as transaction:
-            runs.finish(
-                transaction, [*steps.COMMON, steps.edit_lines, steps.detach_and_reattach_orders, steps.flag_events]
-            )
-            unfinished = runs.progress.unfinished
-            transaction.marks.pop("draining_after_run", None)
-            if unfinished:
-                transaction.marks["draining_after_run"] = runs_before
+    with scratch_scope():
+        backlog = _Backlog(warehouse, message_format)
+        logged = warehouse.read("outcomes").where(f"run_id > {runs_before} AND NOT processed")
+        stored = backlog.id - 1
+        while stored < backlog.last_id:
+            usual = 1 if stored == runs_before else backlog.last_id
+            runs = _NextRuns(backlog, stored + (runs_per_commit or usual), logged)
+            with warehouse.transaction("drain_backlog_with_reexport") as transaction:
+                runs.finish(transaction, [*steps.COMMON, steps.edit_lines, steps.detach_and_reattach_orders])
+                transaction.marks.pop("draining_after_run", None)
+                if runs.last_id < backlog.last_id:
+                    transaction.marks["draining_after_run"] = runs_before
+            stored = runs.last_id
 
     attempts = warehouse.read("outcomes").where(f"run_id > {runs_before}")
     attempts = attempts.selectExpr("event_id", "run_id", "outcome", "doc_id", "processed")

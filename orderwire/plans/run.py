@@ -13,7 +13,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from orderwire.operators import effects, inbox, matching, outcomes, reconcile, scans
+from orderwire.operators import effects, inbox, matching, outcomes, receipts, reconcile, scans
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -45,6 +45,8 @@ class Run:
         self.keep_xml = keep_xml
         self.visible = visible
         self.id: int = warehouse.marks.get("finished_runs", 0) + 1
+        # The last run id that this run uses up.
+        self.last_id = self.id
         so_far = warehouse.marks.get("open_run", {})
         self.start = warehouse.at(so_far.get("start", warehouse.commit))
         self._stored_steps: dict[str, str] = dict(so_far.get("steps", {}))
@@ -54,8 +56,6 @@ class Run:
     @cached_property
     def events(self) -> DataFrame:
         """The routed events to act on."""
-        if "stream_start" in self.warehouse.marks:
-            raise RuntimeError(f"A stream applies the events in {self.warehouse.output_dir}; they would act twice")
         return self._stage("events", lambda: inbox.route_pending(self.start.read("inbox"), self.message_format))
 
     @cached_property
@@ -81,7 +81,7 @@ class Run:
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per event with its final outcome."""
-        return self._stage("outcomes", self._decide)
+        return self._stage("outcomes", self.decide)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -98,10 +98,17 @@ class Run:
         """The pending notices that a message of ours went out, with the document it carried."""
         return self._stage("sending_notices", self._match_sending_notices)
 
-    @property
-    def last_id(self) -> int:
-        """The last run id that this run uses up."""
-        return self.id
+    def receipt_lines(self, staged: DataFrame | None = None) -> DataFrame:
+        """The lines of the run's goods receipts, from their orders as they stood when the run began."""
+        made = effects.create_receipts(self.outcomes)
+        return receipts.receipt_lines(
+            made,
+            self.messages,
+            scans.sift(self.start.read("order_lines"), made, ["order_id"]),
+            self.start.read("measure_units"),
+            self.start.settings.gtin_type_id,
+            staged,
+        )
 
     def read_messages(self, keep_xml: bool) -> DataFrame:
         """Parse the bodies that the events announce."""
@@ -115,6 +122,12 @@ class Run:
         """Bring in the order of events. A drain does this differently."""
         return outcomes.sequence_events(judged)
 
+    def decide(self) -> DataFrame:
+        """Work out every event's outcome."""
+        events = self.events.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")
+        judged = outcomes.judge_alone(events, outcomes.classify_messages(self.messages, self.lines))
+        return outcomes.settle(events, self.sequence(judged))
+
     def store(self, step: Step) -> None:
         """Commit ``step`` unless it is stored already, leaving the run open.
 
@@ -166,6 +179,7 @@ class Run:
 
     def _resolve_messages(self) -> DataFrame:
         parsed = self.documents.drop("document_xml") if self.keep_xml else self.read_messages(keep_xml=False)
+        parsed = parsed.where("readable").drop("readable")
         if scans.is_large(self.registry):
             parsed = parsed if self.keep_xml else materialize(parsed)
             orders = self.order_index(partial(matching.rows_named_by, parsed))
@@ -186,11 +200,6 @@ class Run:
             "comment",
         )
 
-    def _decide(self) -> DataFrame:
-        events = self.events.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")
-        judged = outcomes.judge_alone(events, outcomes.classify_messages(self.messages, self.lines))
-        return outcomes.settle(events, self.sequence(judged))
-
     def _match_sending_notices(self) -> DataFrame:
         notices = matching.match_outbox_events(inbox.pending_sending_notices(self.start.read("inbox")), self.registry)
         return notices.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")

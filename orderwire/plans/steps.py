@@ -80,6 +80,11 @@ def add_receipts(transaction: Transaction, run: Run) -> None:
     transaction.append("receipt_queue", effects.queue_receipts(receipts))
 
 
+@_stores("receipt lines")
+def add_receipt_lines(transaction: Transaction, run: Run) -> None:
+    transaction.append("receipt_lines", run.receipt_lines())
+
+
 @_stores("acknowledgements")
 def add_acknowledgements(transaction: Transaction, run: Run) -> None:
     transaction.append("acknowledgements", effects.acknowledgements(run.outcomes))
@@ -127,8 +132,10 @@ COMMON = [
     add_notes,
     add_status_history,
     add_receipts,
+    add_receipt_lines,
     add_acknowledgements,
     add_errors,
     add_outcomes,
+    flag_events,
 ]
 IN_PLACE = [edit_lines, detach_orders]

@@ -121,6 +121,19 @@ def create_goods_receipts(
     return run.logged("receipts").drop("run_id")
 
 
+def goods_receipt_lines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, message_format: str = MESSAGE_FORMAT
+) -> DataFrame:
+    """Store and return the lines of each goods receipt, and how the despatched quantity compares with the ordered one.
+
+    A receipt has every line of its order and each advice line that is not on it (NOT_ORDERED). The others are
+    NOT_ITEMISED if the advice lists no goods, or else OMITTED, UNKNOWN, SHORT, OVER or EQUAL.
+    """
+    run = Run(Warehouse(spark, input_dir, output_dir), message_format)
+    run.store(steps.add_receipt_lines)
+    return run.logged("receipt_lines").drop("run_id", "receipt_id", "line_no", "item_name", "unit_code", "rate")
+
+
 def message_audit_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, message_format: str = MESSAGE_FORMAT
 ) -> DataFrame:

@@ -48,6 +48,7 @@ INPUTS = {
     ),
     "boxes": Table("box_id STRING, last_event_id STRING, gln STRING", key=("box_id",)),
     "partners": Table("partner_id STRING, name STRING, gln STRING, box_id STRING", key=("partner_id",)),
+    "stores": Table("store_id STRING, box_id STRING, name STRING, gln STRING", key=("store_id",)),
     "partner_items": Table(
         """item_id STRING, partner_id STRING, product_id STRING,
         identifiers ARRAY<STRUCT<identifier_type_id: STRING, code: STRING>>""",
@@ -81,6 +82,12 @@ _LOGS = {
         """run_id BIGINT, event_id STRING, receipt_id STRING, order_id STRING, name STRING,
         receipt_date TIMESTAMP_NTZ, box_id STRING"""
     ),
+    "receipt_lines": Table(
+        """run_id BIGINT, receipt_id STRING, event_id STRING, line_id STRING, line_pos INT, receipt_line_id STRING,
+        order_id STRING, gtin STRING, product_id STRING, volume DECIMAL(18,6), price DECIMAL(30,10),
+        confirmed_quantity DECIMAL(18,6), despatched_quantity DECIMAL(18,6), verdict STRING, line_no INT,
+        item_name STRING, unit_code STRING, rate DECIMAL(18,6)"""
+    ),
     "receipt_queue": Table("run_id BIGINT, receipt_id STRING, order_id STRING, box_id STRING"),
     "errors": Table(
         """run_id BIGINT, event_id STRING, line_pos INT, outcome STRING, error_number INT, message STRING,
@@ -93,7 +100,8 @@ _LOGS = {
 
 # Tables that the other batch jobs write.
 _DERIVED = {
-    "feed_positions": Table("box_id STRING, page_seq BIGINT"),
+    "feed_positions": Table("box_id STRING, last_event_id STRING, page_seq BIGINT"),
+    "read_pages": Table("page_seq BIGINT"),
     "fetch_requests": Table(
         "kind STRING, box_id STRING, after_event_id STRING, message_id STRING, waiting_events BIGINT"
     ),
@@ -122,11 +130,13 @@ _DERIVED = {
         origin_date STRING"""
     ),
     "export_queue": Table("order_id STRING, reason STRING, earlier_messages BIGINT, box_id STRING"),
+    "held_orders": Table("order_id STRING, reason STRING, replaced_by STRING"),
     "outgoing_orders": Table(
-        "msg_id STRING, order_id STRING, part INT, parts INT, reason STRING, box_id STRING, xml STRING"
+        """msg_id STRING, order_id STRING, part INT, parts INT, reason STRING, from_box_id STRING, to_box_id STRING,
+        xml STRING"""
     ),
     "outgoing_replies": Table(
-        """msg_id STRING, kind STRING, event_id STRING, order_id STRING, from_box_id STRING, box_id STRING,
+        """msg_id STRING, kind STRING, order_id STRING, event_id STRING, from_box_id STRING, to_box_id STRING,
         xml STRING"""
     ),
     "price_history": Table(
@@ -140,7 +150,18 @@ _STREAMED = {
     "failed_events": Table(
         """event_id STRING, page_seq BIGINT, pos INT, is_processed BOOLEAN, box_id STRING, event_type STRING,
         event_ts TIMESTAMP, message_id STRING, circulation_id STRING, message_format STRING,
-        document_type STRING, route STRING, event_raw STRING"""
+        document_type STRING, route STRING, event_raw STRING, last_outcome STRING,
+        message STRUCT<readable: BOOLEAN, origin_number: STRING, origin_date: STRING, status: STRING,
+            lines: ARRAY<STRUCT<line_status: STRING, gtin: STRING, confirmed_quantity: STRING, net_price: STRING,
+                net_amount: STRING, vat_rate: STRING, vat_amount: STRING>>,
+            advice_number: STRING, despatched_at: TIMESTAMP_NTZ,
+            advice_lines: ARRAY<STRUCT<gtin: STRING, despatched_quantity: STRING>>,
+            sent_msg_id: STRING, report_text: STRING>"""
+    ),
+    "unlisted_entries": Table(
+        """page_seq BIGINT, box_id STRING, verdict STRING, payload STRING, last_event_id STRING, pos INT,
+        event_id STRING, entry STRUCT<event_id: STRING, box_id: STRING, party_id: STRING, event_datetime: STRING,
+            event_type: STRING, event_raw: STRING>"""
     ),
     "landed_documents": Table("box_id STRING, message_id STRING, root_name STRING, document_xml STRING"),
     "waiting_events": Table("event_id STRING, box_id STRING, message_id STRING, document_type STRING"),
@@ -160,20 +181,19 @@ _STREAMED = {
     "circulation_times": Table(
         "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP", key=("circulation_id",)
     ),
-    "unanswered_alerts": Table("circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP, alert STRING"),
-    "mailbox_slots": Table(
-        """box_id STRING, slot TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP, event_count BIGINT,
-        inbound_events BIGINT""",
-        key=("box_id", "slot"),
+    "unanswered_alerts": Table(
+        "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP, alert STRING", key=("circulation_id",)
     ),
     "mailbox_sessions": Table(
-        "box_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, event_count BIGINT, inbound_events BIGINT"
+        "box_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, event_count BIGINT, inbound_events BIGINT",
+        key=("box_id", "first_ts"),
     ),
     "hourly_notices": Table(
         "hour_start TIMESTAMP, box_id STRING, notices BIGINT, failures BIGINT", key=("hour_start", "box_id")
     ),
     "undelivered_spikes": Table(
-        "window_start TIMESTAMP, notices BIGINT, failures BIGINT, failure_share DOUBLE, failing_boxes BIGINT"
+        "window_start TIMESTAMP, notices BIGINT, failures BIGINT, failure_share DOUBLE, failing_boxes BIGINT",
+        key=("window_start",),
     ),
     "latest_prices": Table(
         """sender_gln STRING, gtin STRING, quote_day DATE, message_id STRING, net_price DECIMAL(18,6),

@@ -4,35 +4,50 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderwire.functions.codes import one_of
 from orderwire.operators import effects, feed, inbox, matching, outcomes
-from orderwire.operators.bodies import BODY_KEY, decode_bodies
-from orderwire.operators.keyed import lookup, with_keys_in
-from orderwire.operators.scans import Change, sift_payloads
+from orderwire.operators.bodies import BODY_KEY, MESSAGE_KEY, decode_bodies
+from orderwire.operators.keyed import aggregate, lookup, with_keys_in
+from orderwire.operators.scans import Change, sift, sift_payloads
 from orderwire.plans import steps
-from orderwire.plans.ingest import record_pages
+from orderwire.plans.ingest import known_events, record_pages
 from orderwire.plans.run import Run
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.streaming.runner import Stream, new_events, with_copy_counts
-from orderwire.vocabulary import MESSAGE_FORMAT
+from orderwire.vocabulary import CURABLE, MESSAGE_FORMAT
+
+_EVERY_PAGE = 2**63 - 1
 
 
 def _landing_entries(stream: Stream) -> DataFrame:
-    """The exploded pages of the listed mailboxes, with copy counts, for a stream that owns the inbox."""
+    """The exploded pages with copy counts, and a blank row whenever another job changes the mailboxes."""
     if stream.last_batch < 0 and stream.warehouse.is_stored("inbox"):
         raise RuntimeError(f"{stream.warehouse.output_dir} already has an inbox that this stream did not load")
-    pages = stream.read("event_pages").join(stream.warehouse.read("boxes"), "box_id", "left_semi")
-    return with_copy_counts(feed.explode_pages(feed.parse_pages(pages)))
-
-
-def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> DataFrame:
-    """Store a batch of ``_landing_entries``; returns the inbox rows that it adds."""
-    copies = batch.where("event_id IS NOT NULL").selectExpr(*inbox.COPY_KEY, "entry", "copies_so_far")
-    events = feed.as_inbox_rows(new_events(copies))
+    entries = with_copy_counts(feed.explode_pages(feed.parse_pages(stream.read("event_pages"))))
+    return entries.unionByName(stream.commits_to("boxes"), allowMissingColumns=True)
+
+
+def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> None:
+    """Store a batch of ``_landing_entries``. The entries of a mailbox wait in a table until it is listed."""
+    boxes, waiting = warehouse.read("boxes").select("box_id"), warehouse.read("unlisted_entries")
+    landed = batch.where("page_seq IS NOT NULL").select(*waiting.columns)
+    listed = landed.union(waiting).join(boxes, "box_id", "left_semi")
+    if not waiting.join(boxes, "box_id", "left_semi").isEmpty():
+        transaction.update("unlisted_entries", boxes, lambda rows: rows.join(boxes, "box_id", "left_anti"))
+    transaction.append("unlisted_entries", landed.join(boxes, "box_id", "left_anti"))
+
+    seen = aggregate(batch, ["event_id"], "max(copies_so_far) > count(page_seq) AS before").where("before")
+    loaded = seen.select("event_id")
+    # An event that has had to wait was seen, but only the inbox knows whether it was loaded.
+    doubtful = with_keys_in(waiting.select("event_id"), listed, ["event_id"])
+    if not doubtful.isEmpty():
+        stored = with_keys_in(sift(known_events(warehouse), doubtful, ["event_id"]), doubtful, ["event_id"])
+        loaded = loaded.join(doubtful, "event_id", "left_anti").union(stored)
+    first = inbox.first_copies(listed.where("event_id IS NOT NULL"), "entry")
     store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
-    store("inbox", events)
-    record_pages(transaction, batch.where("page_seq IS NOT NULL"))
-    return events
+    store("inbox", feed.as_inbox_rows(first.join(loaded, "event_id", "left_anti")))
+    record_pages(transaction, listed.selectExpr("*", "false AS read_before"))
 
 
 def stream_ingest_events(
@@ -46,7 +61,7 @@ def stream_ingest_events(
     """Load pages as they land into an inbox that starts empty, each event once; returns that inbox.
 
     Offsets are kept current and bad pages quarantined, but the stream itself resumes from its checkpoint.
-    It reads the mailboxes that are listed when it starts.
+    A mailbox that is listed later gets the pages that landed before.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_ingest_events", warehouse, files_per_batch, interval)
@@ -56,35 +71,70 @@ def stream_ingest_events(
 
 
 class _MicroBatchRun(Run):
-    """A run over a batch's pending events and the earlier failures, in the order they arrived."""
+    """A run over the events of ``arrived`` that were never tried and the curable failures, in order of arrival.
+
+    A failure is kept with its parsed message, and counts among the run's outcomes only if its outcome is new.
+    """
 
     event_order = outcomes.BY_ARRIVAL
 
-    def __init__(self, warehouse: Warehouse, arrived: DataFrame, starting_registry: DataFrame):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, message_format: str, arrived: DataFrame, starting_registry: DataFrame):
+        super().__init__(warehouse, message_format, keep_xml=True)
         self.require_unstarted()
         self._arrived = arrived
         self._starting_registry = starting_registry
 
+    @cached_property
+    def _due(self) -> DataFrame:
+        failed = self.start.read("failed_events")
+        open_ids = self._arrived.where("is_processed = false").select("event_id").union(failed.select("event_id"))
+        logged = self.start.read("outcomes").where(f"NOT {one_of('outcome', CURABLE)}")
+        settled = sift(logged.select("event_id"), open_ids, ["event_id"])
+
+        def untried(waiting: DataFrame) -> DataFrame:
+            tried = settled.union(failed.select("event_id"))
+            return inbox.route_copies(waiting.join(tried, "event_id", "left_anti"), self.message_format)
+
+        retried = failed.join(settled, "event_id", "left_anti")
+        return materialize(inbox.pending_events(self._arrived, untried).unionByName(retried, allowMissingColumns=True))
+
     @cached_property
     def events(self) -> DataFrame:
-        return self._arrived.where("NOT is_processed").unionByName(self.start.read("failed_events"))
+        return self._due.drop("message")
+
+    def read_messages(self, keep_xml: bool) -> DataFrame:
+        unread = self._due.where("message IS NULL")
+        kept = self.start.read("failed_events").where("message IS NOT NULL").selectExpr(*MESSAGE_KEY, "message.*")
+        kept = kept.dropDuplicates(MESSAGE_KEY).join(unread, MESSAGE_KEY, "left_anti")
+        return outcomes.read_messages(unread, self.start.read("bodies"), keep_xml).unionByName(kept, True)
 
     def order_index(self, named: Change) -> DataFrame:
         return matching.held_order_index(named(self.registry), named(self._starting_registry))
 
+    @cached_property
+    def _attempts(self) -> DataFrame:
+        return materialize(self.decide())
 
-def _apply(warehouse: Warehouse, transaction: Transaction, arrived: DataFrame) -> None:
-    """Store a run over the routed events that have ``arrived`` and those that failed before."""
-    stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
-    run = _MicroBatchRun(warehouse, arrived, stream_start.read("registry"))
-    run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
-    transaction.replace("failed_events", run.outcomes.where("NOT processed"))
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return self._attempts.where("outcome IS DISTINCT FROM last_outcome")
+
+    @property
+    def curable_failures(self) -> DataFrame:
+        """The next ``failed_events``."""
+        parsed = self.documents.selectExpr(
+            *MESSAGE_KEY, f"struct(* EXCEPT ({', '.join(MESSAGE_KEY)}, document_xml)) AS message"
+        )
+        failures = self._attempts.where(one_of("outcome", CURABLE)).drop("last_outcome")
+        return lookup(failures.withColumnRenamed("outcome", "last_outcome"), parsed, MESSAGE_KEY)
 
 
-def _require_unprocessed(stream: Stream) -> None:
-    if stream.last_batch < 0 and "finished_runs" in stream.warehouse.marks:
-        raise RuntimeError(f"Other runs have applied events in {stream.warehouse.output_dir}; they would act twice")
+def _apply(warehouse: Warehouse, transaction: Transaction, arrived: DataFrame, message_format: str) -> None:
+    """Store a run over the inbox rows that have ``arrived``."""
+    stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
+    run = _MicroBatchRun(warehouse, message_format, arrived, stream_start.read("registry"))
+    run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
+    transaction.replace("failed_events", run.curable_failures)
 
 
 def _order_standings(warehouse: Warehouse) -> DataFrame:
@@ -112,14 +162,23 @@ def stream_process_events(
 ) -> DataFrame:
     """Apply inbox events to orders as they arrive; returns where each order stands.
 
-    Each batch is a processing run whose events act in arrival order. Events that fail are kept in
-    ``failed_events`` and tried again with every later batch. That table, not the inbox's flags, then says what is
-    pending, so an output folder is processed either by a stream or by batch runs.
+    The stream follows the inbox files that land in the input folder and the commits of other jobs, such as a load.
+    They say how far the feed has come; the stored inbox says which events up to there are still pending. Each batch
+    is a run whose events act in arrival order, and are flagged and given their documents in the same commit.
+
+    An event that lacks its body, its order or a usable line is tried again with every batch, and so whenever an
+    order is registered. It is logged again only if its outcome changes. Other failures stay pending for a batch run.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_process_events", warehouse, files_per_batch, interval)
-    _require_unprocessed(stream)
-    stream.run_on_new_events(inbox.route_copies(stream.read("inbox"), message_format), partial(_apply, warehouse))
+    commits = stream.commits_to("inbox", "registry", "order_lines", "products", "measure_units")
+    pages = stream.landing("inbox").select("page_seq").union(commits.selectExpr(f"{_EVERY_PAGE}L"))
+
+    def apply(transaction: Transaction, reached: DataFrame) -> None:
+        arrived = warehouse.read("inbox").where(f"page_seq <= {reached.first()[0]}L")
+        _apply(warehouse, transaction, arrived, message_format)
+
+    stream.run(pages, apply, reduce=lambda batch: batch.selectExpr("max(page_seq) AS page_seq").dropna())
     return _order_standings(warehouse)
 
 
@@ -138,11 +197,10 @@ def stream_ingest_and_process(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_ingest_and_process", warehouse, files_per_batch, interval)
-    _require_unprocessed(stream)
 
     def load_and_apply(transaction: Transaction, batch: DataFrame) -> None:
-        events = _load(warehouse, transaction, batch)
-        _apply(warehouse, transaction, materialize(inbox.route_copies(events, message_format)))
+        _load(warehouse, transaction, batch)
+        _apply(warehouse, transaction, transaction.read("inbox"), message_format)
 
     stream.run(_landing_entries(stream), load_and_apply)
     return _order_standings(warehouse)

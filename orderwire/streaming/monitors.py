@@ -6,8 +6,10 @@ from orderwire.functions.codes import fold, is_code
 from orderwire.functions.times import slot_start
 from orderwire.operators import documents
 from orderwire.operators.inbox import COPY_KEY, EVENT_TIME, EXCHANGE_COLUMNS, IS_EXCHANGE, exchange_times, with_metadata
-from orderwire.operators.keyed import aggregate, last_per_key, with_keys_in
+from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
 from orderwire.operators.matching import IS_ORDER_ROW
+from orderwire.operators.scans import sift
+from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.streaming.runner import Stream, accumulate
 from orderwire.vocabulary import DELIVERED, INBOX_MESSAGE, OUTBOX_MESSAGE, READ_BY_PARTNER, UNDELIVERED
@@ -79,22 +81,28 @@ def stream_unanswered_alerts(
     """Alert on each sent order that got no response within ``deadline_hours``: UNANSWERED or ANSWERED_LATE.
 
     The clock is the greatest event time seen. A timely answer that reaches us late withdraws its alert.
+    A batch judges only the exchanges that it adds to and those whose deadline it passes.
     """
     stream = Stream("stream_unanswered_alerts", Warehouse(spark, input_dir, output_dir), files_per_batch, interval)
     deadline = f"unix_micros(sent_at) + {deadline_hours * 3600 * 10**6:d}"
 
     def alert(transaction: Transaction, events: DataFrame) -> None:
-        clock = _advance_clock(transaction, events)
+        before, clock = transaction.marks.get("alert_clock"), _advance_clock(transaction, events)
         if clock is None:
             return
+        key = ["circulation_id"]
         times = accumulate(transaction, "circulation_times", exchange_times(events), sent_at="min", answered_at="min")
-        transaction.upsert("circulation_times", times)
-        overdue = transaction.read("circulation_times").where(
+        expired = transaction.read("circulation_times").where(
+            "false" if before is None else f"{deadline} >= {before} AND {deadline} < {clock}"
+        )
+        touched = times.union(expired.join(times, key, "left_anti"))
+        overdue = touched.where(
             f"{deadline} < {clock} AND (answered_at IS NULL OR unix_micros(answered_at) > {deadline})"
         )
-        watched = with_keys_in(overdue, transaction.read("registry").where(IS_ORDER_ROW), ["circulation_id"])
+        watched = with_keys_in(overdue, sift(transaction.read("registry").where(IS_ORDER_ROW), overdue, key), key)
         kind = "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE')"
-        transaction.replace("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"))
+        transaction.upsert("circulation_times", times)
+        transaction.upsert("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"), instead_of=touched)
 
     copies = with_metadata(stream.read("inbox"), IS_EXCHANGE).selectExpr(*COPY_KEY, EVENT_TIME, *EXCHANGE_COLUMNS)
     stream.run_on_new_events(copies, alert)
@@ -120,12 +128,13 @@ def stream_mailbox_sessions(
     """Group each mailbox's events into bursts that end after more than ``gap_minutes`` of silence.
 
     A session window would sort all of a busy mailbox's events in one task. Instead they are summed into slots
-    one gap long, which no session boundary can fall inside, and sessions are strung together from the slots.
-    A late event may join two sessions into one.
+    one gap long, which no session boundary can fall inside, and strung together with the stored sessions
+    that lie within a gap of the batch. So a late event may join two sessions into one.
     """
     stream = Stream("stream_mailbox_sessions", Warehouse(spark, input_dir, output_dir), files_per_batch, interval)
-    in_time_order = "OVER (PARTITION BY box_id ORDER BY slot)"
-    continues = f"unix_micros(first_ts) - unix_micros(lag(last_ts) {in_time_order}) <= {gap_minutes * 60 * 10**6:d}"
+    gap = gap_minutes * 60 * 10**6
+    in_time_order = "PARTITION BY box_id ORDER BY first_ts"
+    active_until = f"max(last_ts) OVER ({in_time_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     combine = {"first_ts": "min", "last_ts": "max", "event_count": "sum", "inbound_events": "sum"}
 
     def group(transaction: Transaction, events: DataFrame) -> None:
@@ -137,14 +146,21 @@ def stream_mailbox_sessions(
             "1L AS event_count",
             "IF(is_inbound, 1L, 0L) AS inbound_events",
         )
-        transaction.upsert("mailbox_slots", accumulate(transaction, "mailbox_slots", timed, **combine))
-        slots = (
-            transaction.read("mailbox_slots")
-            .selectExpr("*", f"IF({continues}, 0, 1) AS opens")
-            .selectExpr("*", f"sum(opens) {in_time_order} AS session")
-        )
         totals = [f"{how}({column}) AS {column}" for column, how in combine.items()]
-        transaction.replace("mailbox_sessions", aggregate(slots, ["box_id", "session"], *totals))
+        reach = aggregate(
+            timed, ["box_id"], f"unix_micros(min(first_ts)) - {gap} AS low", f"unix_micros(max(last_ts)) + {gap} AS high"
+        )
+        touched = lookup(transaction.read("mailbox_sessions"), materialize(reach), ["box_id"], "inner").where(
+            "unix_micros(last_ts) >= low AND unix_micros(first_ts) <= high"
+        )
+        spans = (
+            aggregate(timed, ["box_id", "slot"], *totals)
+            .drop("slot")
+            .unionByName(touched.drop("low", "high"))
+            .selectExpr("*", f"IF(unix_micros(first_ts) - unix_micros({active_until}) <= {gap}, 0, 1) AS opens")
+            .selectExpr("*", f"sum(opens) OVER ({in_time_order}) AS session")
+        )
+        transaction.upsert("mailbox_sessions", aggregate(spans, ["box_id", "session"], *totals), instead_of=touched)
 
     copies = stream.read("inbox").selectExpr(
         *COPY_KEY, "box_id", EVENT_TIME, f"{is_code('event_type', INBOX_MESSAGE)} AS is_inbound"
@@ -173,15 +189,17 @@ def stream_undelivered_spikes(
         )
         hours = accumulate(transaction, "hourly_notices", notices, notices="sum", failures="sum")
         transaction.upsert("hourly_notices", hours)
+        window_start = f"window(hour_start, '{window_hours:d} hours', '1 hour').start AS window_start"
+        touched = materialize(hours.selectExpr(window_start).distinct())
         windows = aggregate(
-            transaction.read("hourly_notices"),
-            [f"window(hour_start, '{window_hours:d} hours', '1 hour') AS hours"],
+            transaction.read("hourly_notices").selectExpr("*", window_start).join(touched, "window_start", "left_semi"),
+            ["window_start"],
             "sum(notices) AS notices",
             "sum(failures) AS failures",
             "count(DISTINCT IF(failures > 0, box_id, NULL)) AS failing_boxes",
-        ).selectExpr("*", "hours.start AS window_start", "failures / notices AS failure_share")
+        ).selectExpr("*", "failures / notices AS failure_share")
         spikes = windows.where(f"failures >= {min_failures:d} AND failure_share >= {min_share!r}D")
-        transaction.replace("undelivered_spikes", spikes)
+        transaction.upsert("undelivered_spikes", spikes, instead_of=touched)
 
     stream.run_on_new_events(stream.read("inbox").selectExpr(*COPY_KEY, "box_id", "event_type", EVENT_TIME), alert)
     return stream.warehouse.read("undelivered_spikes")

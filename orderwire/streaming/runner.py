@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from orderwire.functions.codes import one_of, quote
 from orderwire.operators.inbox import FEED_ORDER
 from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal
-from orderwire.operators.scans import spread
+from orderwire.operators.scans import sift, spread
 from orderwire.sources.landing import stream_table
 from orderwire.sources.schemas import TABLES
 from orderwire.sources.scratch import materialize, scratch_scope
@@ -33,10 +34,21 @@ class Stream:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, table: str) -> DataFrame:
+    def landing(self, table: str) -> DataFrame:
         """An input table as a streaming DataFrame."""
-        rows = stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
-        return spread(rows, like=self.warehouse.given(table))
+        return stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
+
+    def read(self, table: str) -> DataFrame:
+        """``landing`` rows that are to be parsed."""
+        return spread(self.landing(table), like=self.warehouse.given(table))
+
+    def commits_to(self, *tables: str) -> DataFrame:
+        """A streaming row (commit) whenever another job writes to one of ``tables``."""
+        manifests = self.warehouse.spark.readStream.json(
+            self.warehouse.path("_commits/*.json"), "commit BIGINT, job STRING, wrote ARRAY<STRING>", multiLine=True
+        )
+        by_others = manifests.where(f"job != {quote(self.name)}")
+        return by_others.where(f"exists(wrote, name -> {one_of('name', tables)})").select("commit")
 
     @property
     def last_batch(self) -> int:
@@ -62,6 +74,8 @@ class Stream:
                 # Even a replayed batch is computed, or the stream's own state would miss it. It is read back
                 # through our session, as the stream's copy of that has adaptive execution off.
                 batch = materialize(reduce(batch) if reduce else batch, self.warehouse.spark)
+                if batch.isEmpty():
+                    return
                 self.warehouse.refresh()
                 while self.last_batch < batch_id:
                     try:
@@ -115,5 +129,5 @@ def accumulate(transaction: Transaction, table: str, rows: DataFrame, **combine:
     key = TABLES[table].key
     measures = [f"{how}({column}) AS {column}" for column, how in combine.items()]
     arrived = aggregate(rows, key, *measures)
-    stored = lookup_nulls_equal(transaction.read(table).selectExpr(*key, *combine), arrived, key, "left_semi")
-    return aggregate(arrived.union(stored), key, *measures)
+    stored = sift(transaction.read(table).selectExpr(*key, *combine), arrived, key)
+    return materialize(aggregate(arrived.union(lookup_nulls_equal(stored, arrived, key, "left_semi")), key, *measures))

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from xml.sax.saxutils import escape
 
 from tests.brute_force.run import (
@@ -23,11 +23,13 @@ from tests.brute_force.world import (
     first_of_each,
     fold,
     grouped,
+    instant,
     is_braced,
     json_object,
     local_time,
     number,
     present,
+    rounded,
 )
 
 
@@ -77,6 +79,63 @@ def expect_advance_mailbox_offsets(world):
         yield box.box_id, box.last_event_id, offset, page_seq, offset != box.last_event_id
 
 
+def expect_rewind_mailboxes(world):
+    asked = {page.page_seq: page.box_id for page in world.pages}
+    for load in 1, 2:
+        offsets, added = {box.box_id: box.last_event_id for box in world.boxes}, new_inbox_rows(world)
+        world.inbox += added
+        for row in added:
+            yield row.event_id, load, row.box_id, row.page_seq, row.pos, offsets[asked[row.page_seq]]
+        for box, (_, _, saved, _, _) in zip(world.boxes, list(expect_advance_mailbox_offsets(world))):
+            box.last_event_id, earlier = saved, None
+            for entry in entries_of(page for page in world.pages if page.box_id == box.box_id):
+                if (time := instant(entry.event_datetime)) and time >= datetime(2024, 3, 20, tzinfo=UTC):
+                    box.last_event_id = earlier
+                    break
+                earlier = entry.event_id
+
+
+def receipt_lines_of(world, results):
+    for result in (result for result in results if result.outcome == "DESPATCHED"):
+        event_id, order_id, advised = result.event.event_id, result.doc_id, result.document.advised
+        found = [world.order_line(order_id, gtin) for gtin, _ in advised]
+        for pos, (gtin, quantity) in enumerate(advised):
+            if found[pos] is None:
+                yield event_id, None, pos, order_id, gtin, None, None, None, None, quantity, "NOT_ORDERED"
+        for line in result.order_lines:
+            parts = [quantity for (_, quantity), on in zip(advised, found) if on and on.line_id == line.line_id]
+            sent = rounded(sum(parts), 6, 18) if parts and None not in parts else None
+            confirmed = rounded(line.volume / world.rate_of(line), 6, 18) if world.rate_of(line) else None
+            if not parts:
+                verdict = "OMITTED" if advised else "NOT_ITEMISED"
+            elif sent is None or confirmed is None:
+                verdict = "UNKNOWN"
+            else:
+                verdict = "EQUAL" if sent == confirmed else "SHORT" if sent < confirmed else "OVER"
+            gtin = None if world.gtin_of(line) is None else line.identifier_code
+            stored = line.product_id, line.volume, line.price
+            yield event_id, line.line_id, None, order_id, gtin, *stored, confirmed, sent, verdict
+
+
+def expect_goods_receipt_lines(world):
+    return receipt_lines_of(world, run(world))
+
+
+def orders_due(world):
+    replaced = {order.previous_order_id for order in world.purchase_orders if order.previous_order_id != order.order_id}
+    return set(world.orders) - {row.doc_id for row in world.order_rows} - replaced
+
+
+def expect_run_exchange_cycle(world):
+    world.inbox += new_inbox_rows(world)
+    for result in run(world):
+        kinds = {"ACCEPTED": ["STSMSG"], "REJECTED": ["STSMSG"], "DESPATCHED": ["STSMSG", "RECADV"]}
+        for kind in kinds.get(result.outcome, []):
+            yield kind, result.doc_id, result.event.event_id, world.mailbox_of(world.orders.get(result.doc_id))[0]
+    for order_id in orders_due(world):
+        yield "ORDERS", order_id, None, world.mailbox_of(world.orders[order_id])[0]
+
+
 def expect_list_fetch_requests(world):
     waiting = Counter((event.box_id, event.message_id) for event in world.pending if wants_body(event))
     missing = [pair for pair in waiting if None not in pair and pair not in world.body]

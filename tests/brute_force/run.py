@@ -98,6 +98,7 @@ def _act(world, result, changed):
     if result.doc_id is None:
         return "ORDER_NOT_FOUND"
     if result.route == "DESADV":
+        result.order_lines = [copy(line) for line in world.lines_of[result.doc_id]]
         return "DESPATCHED"
     if result.document.status in ("accepted", "rejected"):
         return result.document.status.upper()

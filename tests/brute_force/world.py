@@ -183,6 +183,7 @@ def _business_document(body, kind, element):
         origin_date=node["originOrder"].attribute("date"),
         origin_day=day(local_time(node["originOrder"].attribute("date"))),
         lines=[_line(pos, item) for pos, item in enumerate(items)] if kind == "ORDRSP" else [],
+        advised=[(item["gtin"].text, number(item["despatchedQuantity"].text)) for item in items],
     )
 
 

@@ -15,6 +15,8 @@ OPEN_COLUMNS = {
     "stream_ingest_events": ["event_raw"],
     "write_change_notes": ["note_id"],
     "create_goods_receipts": ["receipt_id"],
+    "goods_receipt_lines": ["receipt_line_id"],
+    "run_exchange_cycle": ["msg_id", "from_box_id", "xml"],
     "revise_orders": ["order_id"],
     "revise_order_lines": ["line_id"],
 }

@@ -36,6 +36,18 @@ def test_job_matches_its_sql(job, results, unruly_dir):
     assert_same_rows(in_utc, run_duckdb(duckdb_statements()[job], unruly_dir).fetchall())
 
 
+def test_jobs_give_the_same_results_on_the_paths_for_large_tables(spark, unruly_dir, as_if_large):
+    jobs = """apply_order_status apply_line_changes detach_registry mark_processed match_outbox_events
+        rewind_mailboxes run_exchange_cycle stream_process_events""".split()
+
+    def check(job):
+        result = JOBS[job](spark, unruly_dir).drop(*OPEN_COLUMNS.get(job, []))
+        assert_same_rows(result, EXPECTED[job](World(unruly_dir)))
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(check, jobs))
+
+
 @pytest.mark.parametrize("job", ["supplier_line_changes", "order_response_lines", "ingest_and_process"])
 def test_job_matches_brute_force_on_the_sample_data(job, spark, sample_data):
     folder = sample_data / "sf0.01"

@@ -9,13 +9,13 @@ from orderwire import plans
 from orderwire.sources.warehouse import Warehouse
 from tests.brute_force import EXPECTED, World
 from tests.brute_force import run as brute_force
-from tests.brute_force.batch import notes_of
+from tests.brute_force.batch import notes_of, receipt_lines_of
 from tests.compare import assert_business_tables, assert_same_rows, rows_of
 from tests.made_up import advice, line_item, response
 from tests.stops import stopped_at_commit
 
 WRITTEN = """purchase_orders order_lines registry inbox outcomes notes status_history receipts receipt_queue
-    acknowledgements errors""".split()
+    receipt_lines acknowledgements errors""".split()
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +137,8 @@ def test_revising_retires_the_order_and_leaves_its_lines(spark, tables, tmp_path
 
 def test_a_stopped_drain_goes_on_and_ends_like_runs_played_one_by_one(spark, unruly_dir, tmp_path):
     with stopped_at_commit(1, published=True):
-        plans.drain_backlog_with_reexport(spark, unruly_dir, tmp_path, runs_per_commit=1)
+        plans.drain_backlog_with_reexport(spark, unruly_dir, tmp_path)
+    assert Warehouse(spark, unruly_dir, tmp_path).marks["finished_runs"] == 1
     result = plans.drain_backlog_with_reexport(spark, unruly_dir, tmp_path)
     assert_same_rows(result, EXPECTED["drain_backlog_with_reexport"](World(unruly_dir)))
 
@@ -147,6 +148,12 @@ def test_a_stopped_drain_goes_on_and_ends_like_runs_played_one_by_one(spark, unr
     assert_business_tables(warehouse, world)
     notes = [note for results in runs for note in notes_of(world, results)]
     assert_same_rows(warehouse.read("notes").drop("run_id", "note_id"), notes)
+    lines = [(line[0], line[1], *line[6:]) for results in runs for line in receipt_lines_of(world, results)]
+    compared = "event_id line_id volume price confirmed_quantity despatched_quantity verdict".split()
+    assert_same_rows(rows_of(warehouse.read("receipt_lines"), *compared), lines)
+
+    plans.drain_backlog_with_reexport(spark, unruly_dir, tmp_path / "at once", runs_per_commit=len(runs))
+    assert_same_tables(warehouse, Warehouse(spark, unruly_dir, tmp_path / "at once"))
 
 
 def test_each_change_of_a_long_backlog_starts_from_the_one_before(spark, tables, tmp_path):
@@ -161,6 +168,6 @@ def test_each_change_of_a_long_backlog_starts_from_the_one_before(spark, tables,
 
     world, warehouse = World(folders[0]), Warehouse(spark, *folders)
     notes = [note for results in brute_force.drain(world) for note in notes_of(world, results)]
-    assert warehouse.commit == 1
+    assert warehouse.commit == 2
     assert_business_tables(warehouse, world)
     assert_same_rows(warehouse.read("notes").drop("run_id", "note_id"), notes)

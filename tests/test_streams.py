@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from orderwire import plans, streaming
+from orderwire.plans import upkeep
 from orderwire.sources.warehouse import Warehouse
 from orderwire.streaming.runner import Stream
 from tests.brute_force import EXPECTED, World
@@ -69,7 +70,10 @@ def test_processing_leaves_the_tables_of_one_run_in_arrival_order(interrupted):
     results = run(world, feed_order)
     assert_business_tables(warehouse, world)
     failed = [(result.event.event_id,) for result in results if not result.processed]
-    assert_same_rows(rows_of(warehouse.read("failed_events"), "event_id"), failed)
+    still_pending = plans.route_inbox_events(warehouse.spark, warehouse.input_dir, warehouse.output_dir)
+    assert_same_rows(rows_of(still_pending, "event_id"), failed)
+    documents = set(rows_of(warehouse.read("inbox").where("document_xml IS NOT NULL"), "event_id", "document_xml"))
+    assert documents == {(result.event.event_id, result.xml) for result in results if result.xml}
     despatched = [(result.event.event_id,) for result in results if result.outcome == "DESPATCHED"]
     assert_same_rows(rows_of(warehouse.read("receipts"), "event_id"), despatched)
 
@@ -136,9 +140,53 @@ def test_a_batch_is_handled_again_if_another_job_commits_first(spark, unruly_dir
     assert stream.warehouse.read("feed_positions").count() == stream.warehouse.read("event_pages").count()
 
 
-def test_a_stream_and_batch_runs_do_not_share_their_events(spark, interrupted):
+def test_no_event_acts_twice_when_a_batch_run_follows_a_stream(spark, interrupted):
     _, streamed = interrupted["stream_process_events"]
-    with pytest.raises(RuntimeError, match="act twice"):
-        plans.process_events(spark, streamed.input_dir, streamed.output_dir)
-    with pytest.raises(RuntimeError, match="act twice"):
-        streaming.stream_ingest_and_process(spark, streamed.input_dir, streamed.output_dir)
+    applied = set(rows_of(streamed.read("outcomes").where("processed"), "event_id"))
+    retried = set(rows_of(plans.process_events(spark, streamed.input_dir, streamed.output_dir), "event_id"))
+    assert applied and retried and not applied & retried
+
+
+def test_the_processing_stream_applies_what_the_loading_stream_stored(spark, interrupted):
+    (_, loaded), (standings, combined) = interrupted["stream_ingest_events"], interrupted["stream_ingest_and_process"]
+    assert_same_rows(streaming.stream_process_events(spark, loaded.input_dir, loaded.output_dir), standings)
+    assert_same_rows(Warehouse(spark, loaded.input_dir, loaded.output_dir).read("inbox"), combined.read("inbox"))
+    tiers = plans.compact_inbox(spark, loaded.input_dir, loaded.output_dir)
+    assert ("archive",) in rows_of(tiers, "tier")
+
+
+def test_a_mailbox_listed_later_gets_its_earlier_pages(spark, tables, tmp_path):
+    folders = write_standing_tables(tables, tmp_path / "in"), tmp_path / "out"
+
+    def loaded():
+        return sorted(rows_of(streaming.stream_ingest_events(spark, *folders), "event_id", "page_seq"))
+
+    land(folders[0], "event_pages", 0, [tables.page(1, entry("shared"), entry("waiting"), box_id="later")])
+    assert loaded() == []
+    land(folders[0], "event_pages", 1, [tables.page(2, entry("shared"))])
+    assert loaded() == [("shared", 2)]
+    tables.rows["boxes"] = [{"box_id": "later"}]
+    upkeep.merge_into_table(spark, *folders, table="boxes", changes_dir=tables.write(tmp_path / "new", "boxes"))
+    assert loaded() == [("shared", 2), ("waiting", 1)]
+    assert Warehouse(spark, *folders).read("unlisted_entries").isEmpty()
+
+
+def test_a_failure_is_parsed_and_logged_once_and_succeeds_when_its_cause_is_gone(spark, tables, tmp_path):
+    tables.order("PO-1")
+    tables.order("PO-2", registered=False)
+    events = [
+        tables.message("no body yet", response("Rejected")),
+        tables.message("no order yet", response("Accepted", order="PO-2")),
+        tables.event(entry("no handler", "MessageCheckingOk")),
+    ]
+    folders = write_standing_tables(tables, tmp_path / "in"), tmp_path / "out"
+    # The second batch no longer finds the body that the first has parsed, and lands all events once more.
+    for number, body in enumerate(reversed(tables.rows["bodies"])):
+        write_rows(f"{folders[0]}/bodies.parquet", "bodies", [body])
+        land(folders[0], "inbox", number, events)
+        streaming.stream_process_events(spark, *folders)
+    plans.export_order_messages(spark, *folders)
+    standings = rows_of(streaming.stream_process_events(spark, *folders), "order_id", "status_code", "applied_events")
+    assert sorted(standings) == [("PO-1", 10, 1), ("PO-2", 11, 1)]
+    assert rows_of(Warehouse(spark, *folders).read("errors"), "run_id") == [(1,)] * 3
+    assert len(list(folders[1].glob("errors/*"))) == 1 and not list(folders[1].glob("notes/*"))

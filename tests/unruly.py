@@ -60,6 +60,8 @@ def _add_master_data(tables, dice):
     tables.add("boxes", box_id="box-2", last_event_id=f"new-{dice.randrange(30)}", gln="GLN-2 ")
     tables.add("boxes", box_id="box-3", last_event_id="never landed")
     tables.add("boxes", box_id="idle", last_event_id="kept")
+    tables.add("stores", store_id="store-1", box_id="box-2", name=' "A" & <B> ', gln="0000000000048")
+    tables.add("stores", store_id="store-2", box_id="stray")
     tables.add("partners", partner_id="partner-2", gln="Sender-2 ", box_id="")
     tables.add("partners", partner_id="partner-3", name="No Box")
     tables.add("measure_units", unit_id="third", code="bx ", rate="0.333333")
@@ -166,6 +168,8 @@ def _document(dice, kind, order):
     groups = [
         [_line_item(dice, gtins) for _ in range(dice.randrange(4))] for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
     ]
+    if kind == "despatchAdvice":
+        groups = [[line.replace("confirmedQuantity", "despatchedQuantity") for line in lines] for lines in groups]
     status = dice.choice(["Changed"] * 5 + ["Accepted", "Rejected"] * 3 + [" Accepted", "", None])
     return element(
         kind,
