@@ -47,6 +47,22 @@ PATTERN_RULES = [
     ("^sessionid=", "block"),
 ]
 
+# What ``nearest_embeddings`` returns, for DuckDB, by scoring every pair.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """One of the tables documents, conversations, embeddings and pages."""
