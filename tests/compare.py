@@ -1,14 +1,12 @@
 """Comparing DataFrames with expected rows."""
 
 from collections import Counter
-
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from orderwire.sources.schemas import INPUTS
-
 # Result columns whose values the brute-force versions leave open; other tests check what must hold for them.
 OPEN_COLUMNS = {
     "ingest_events": ["event_raw"],
@@ -35,8 +33,8 @@ def naive(value):
 
 def run_duckdb(statement: str, folder: str):
     connection = duckdb.connect()
-    for table in INPUTS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection.execute(statement)
 
 
