@@ -148,7 +148,10 @@ def stream_mailbox_sessions(
         )
         totals = [f"{how}({column}) AS {column}" for column, how in combine.items()]
         reach = aggregate(
-            timed, ["box_id"], f"unix_micros(min(first_ts)) - {gap} AS low", f"unix_micros(max(last_ts)) + {gap} AS high"
+            timed,
+            ["box_id"],
+            f"unix_micros(min(first_ts)) - {gap} AS low",
+            f"unix_micros(max(last_ts)) + {gap} AS high",
         )
         touched = lookup(transaction.read("mailbox_sessions"), materialize(reach), ["box_id"], "inner").where(
             "unix_micros(last_ts) >= low AND unix_micros(first_ts) <= high"
