@@ -60,8 +60,8 @@ def documents(spark, rows):
 
 
 def library_ids(tokenizer_path: str, texts) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path), [text or "" for text in texts]
+    return [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def ids_crc32(ids) -> int:

@@ -31,7 +31,7 @@ def played_turn_by_turn(rows):
 
 def test_any_roles_and_texts_are_read_back_and_judged_like_a_plain_state_machine(spark):
     dice = random.Random(0)
-    pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_", "</s>", "[INST]", "\N{SYMBOL FOR ESCAPE}", "1;", "0;", "\n", "😀"]
+    pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_", "</s>", "[INST]", ChatTemplate.escape, "1;", "0;", "\n", "😀"]
     rows = [(1000, 0, "user", "x" * 2_000_000), (1000, 1, "assistant", None), (None, 0, "user", "")]
     for conv_id in range(150):
         for turn in range(dice.randrange(1, 7)):
@@ -78,7 +78,12 @@ def test_no_turns_give_no_conversation(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{"escape": "<"}, {"turn_close": "###"}, {"reserved": ("1;",)}, {"transitions": {START: {"a": "x"}, "x": {"a": "y"}}}],
+    [
+        {"escape": "<"},
+        {"turn_close": "###"},
+        {"reserved": ("1;",)},
+        {"transitions": {START: {"a": "x"}, "x": {"a": "y"}}},
+    ],
 )
 def test_an_ambiguous_template_is_refused(options):
     with pytest.raises(ValueError):

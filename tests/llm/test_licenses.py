@@ -65,7 +65,9 @@ def test_odd_rows_each_get_a_result(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("markup", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>"])
+@pytest.mark.parametrize(
+    "markup", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>"]
+)
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError):
         TemplateAutomaton([("label", markup)])

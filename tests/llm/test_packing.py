@@ -42,7 +42,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, byte_token
 
 
 def test_a_sequence_holds_documents_on_one_subject(spark, byte_tokenizer):
-    pieces = pack_documents(documents(spark, enumerate(on_subjects(20, 40))), byte_tokenizer, window=200, shard_bytes=2**16)
+    docs = documents(spark, enumerate(on_subjects(20, 40)))
+    pieces = pack_documents(docs, byte_tokenizer, window=200, shard_bytes=2**16)
     sequences = rows_of(assemble_sequences(pieces, window=200), "doc_ids", "length(token_bytes)")
     assert {size for _, size in sequences} == {800}
     assert np.mean([doc_id % 20 == doc_ids[0] % 20 for doc_ids, _ in sequences for doc_id in doc_ids[1:]]) > 0.7

@@ -33,7 +33,11 @@ def texts(folder):
 
 
 def test_license_report(spark, folder, texts):
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    phrases = {
+        "cc-by": ["cc", "by"],
+        "gpl": ["general", "public", "license"],
+        "reserved": ["all", "rights", "reserved"],
+    }
     expected = []
     for doc_id, text in texts.items():
         words = [word.encode().lower().decode() for word in re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text)]
@@ -104,7 +108,7 @@ def test_page_urls(spark, folder):
     assert_same_rows(queries.filter_page_urls(spark, folder), expected)
 
 
-def test_each_pipeline_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder, texts, byte_tokenizer, tmp_path):
+def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder, texts, byte_tokenizer, tmp_path):
     pieces = rows_of(corpus_pipeline.run(spark, folder, str(tmp_path)))
     passed, shortened, distinct = (
         dict(read(tmp_path, name, "doc_id", "text")) for name, _ in corpus_pipeline.STAGES[:-1]

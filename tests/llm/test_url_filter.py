@@ -47,5 +47,6 @@ def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
 
 def test_no_pages_or_no_rules(spark):
     assert judge_urls(pages_table(spark, []), compiled(spark, SITE_RULES, [])).isEmpty()
-    judged = judge_urls(pages_table(spark, [(1, "https://example.org/")]), compiled(spark, [], []), block_by_default=True)
+    pages = pages_table(spark, [(1, "https://example.org/")])
+    judged = judge_urls(pages, compiled(spark, [], []), block_by_default=True)
     assert rows_of(judged, "verdict") == [("block",)]
