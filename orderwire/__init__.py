@@ -5,4 +5,4 @@ Every job in ``plans``, ``streaming``, ``reports`` and ``models`` is called as
 The DataFrame-to-DataFrame building blocks behind them are in ``operators``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
