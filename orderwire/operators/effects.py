@@ -237,7 +237,7 @@ def error_log(outcomes: DataFrame, compared_lines: DataFrame) -> DataFrame:
 
 
 def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -> DataFrame:
-    """The next inbox: all copies of a successful event are flagged, and keep its document even if it failed.
+    """The next inbox: all copies of an event are marked as tried, keep its document, and are flagged on success.
 
     Rows that are flagged and hold their document cannot change, so the XML of earlier runs bypasses the joins.
     New XML joins last and moves once. Rows without a message are spread by their event id.
@@ -251,9 +251,10 @@ def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -
         .selectExpr("* EXCEPT (announced)", "coalesce(announced, concat('event ', event_id)) AS message")
         .join(messages.selectExpr(f"{message} AS message", "document_xml AS fetched"), "message", "left")
         .selectExpr(
-            "* EXCEPT (is_processed, document_xml, processed, message, fetched)",
+            "* EXCEPT (is_processed, document_xml, was_tried, processed, message, fetched)",
             "IF(processed, true, is_processed) AS is_processed",
             "coalesce(document_xml, fetched) AS document_xml",
+            "IF(processed IS NULL, was_tried, true) AS was_tried",
         )
     )
     return marked.unionByName(inbox.where(is_done))

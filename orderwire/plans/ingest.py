@@ -11,6 +11,7 @@ from orderwire.operators.inbox import FEED_ORDER, HAS_BODY, route_pending
 from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal, overall
 from orderwire.operators.payloads import quarantine_rows
 from orderwire.operators.scans import files_with
+from orderwire.sources.schemas import RUN_COLUMNS
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -70,7 +71,7 @@ def ingest_events(spark: SparkSession, input_dir: str, output_dir: str | None =
     halfway loses nothing and a rerun adds nothing twice. Pages of unlisted mailboxes wait until they are listed,
     a page that lands late is still loaded, and an offset that was changed from outside is honoured.
     """
-    return ingest(Warehouse(spark, input_dir, output_dir)).drop("document_xml")
+    return ingest(Warehouse(spark, input_dir, output_dir)).drop(*RUN_COLUMNS)
 
 
 def rewind_mailboxes(

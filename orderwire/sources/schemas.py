@@ -17,7 +17,9 @@ class Table:
 
 
 _INBOX = """event_id STRING, box_id STRING, party_id STRING, event_datetime STRING, event_type STRING,
-    event_raw STRING, is_processed BOOLEAN, page_seq BIGINT, pos INT, document_xml STRING"""
+    event_raw STRING, is_processed BOOLEAN, page_seq BIGINT, pos INT, document_xml STRING, was_tried BOOLEAN"""
+# The inbox columns that runs fill in.
+RUN_COLUMNS = ("document_xml", "was_tried")
 _ENVELOPE = "message_id STRING, msg_id STRING, sender_gln STRING, recipient_gln STRING, document_type STRING"
 _QUARANTINE = "source STRING, record_id STRING, verdict STRING, payload STRING"
 _SEQ = """STRUCT<untimed: BOOLEAN, event_ts: TIMESTAMP, unboxed: BOOLEAN, box_id: STRING,

@@ -15,7 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache, cached_property, partial, reduce
 from urllib.parse import unquote
 from uuid import uuid4
@@ -199,8 +199,12 @@ class Transaction:
         return self._with_new_rows(table, self._warehouse._scans(table, self._manifest))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._manifest["tables"][table] = _layout(from_input=False)
+        """Make ``rows`` the whole table. Files that land in the input folder from now on still add to it."""
+        layout = self._manifest["tables"][table] = _layout(from_input=False)
+        if table in INPUTS:
+            with suppress(FileNotFoundError):
+                given = self._warehouse.given(table).inputFiles()
+                layout.update(from_input=True, replaced=sorted(_name(table, file) for file in given))
         self._new_rows[table] = [rows.to(_schema(table))]
 
     def append(self, table: str, rows: DataFrame) -> None:

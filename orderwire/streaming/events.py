@@ -12,20 +12,23 @@ from orderwire.operators.scans import Change, sift, sift_payloads
 from orderwire.plans import steps
 from orderwire.plans.ingest import known_events, record_pages
 from orderwire.plans.run import Run
+from orderwire.sources.schemas import RUN_COLUMNS
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.streaming.runner import Stream, new_events, with_copy_counts
 from orderwire.vocabulary import CURABLE, MESSAGE_FORMAT
 
 _EVERY_PAGE = 2**63 - 1
+# A change to one of these tables may let a failed event succeed.
+_CURES = ("registry", "order_lines", "products", "measure_units")
 
 
-def _landing_entries(stream: Stream) -> DataFrame:
-    """The exploded pages with copy counts, and a blank row whenever another job changes the mailboxes."""
+def _landing_entries(stream: Stream, *watched: str) -> DataFrame:
+    """The exploded pages with copy counts, and a blank row whenever another job writes to boxes or ``watched``."""
     if stream.last_batch < 0 and stream.warehouse.is_stored("inbox"):
         raise RuntimeError(f"{stream.warehouse.output_dir} already has an inbox that this stream did not load")
     entries = with_copy_counts(feed.explode_pages(feed.parse_pages(stream.read("event_pages"))))
-    return entries.unionByName(stream.commits_to("boxes"), allowMissingColumns=True)
+    return entries.unionByName(stream.commits_to("boxes", *watched), allowMissingColumns=True)
 
 
 def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> None:
@@ -67,36 +70,33 @@ def stream_ingest_events(
     stream = Stream("stream_ingest_events", warehouse, files_per_batch, interval)
     stream.run(_landing_entries(stream), partial(_load, warehouse))
     loaded = warehouse.read("inbox") if warehouse.is_stored("inbox") else warehouse.empty("inbox")
-    return loaded.drop("is_processed", "document_xml")
+    return loaded.drop("is_processed", *RUN_COLUMNS)
 
 
 class _MicroBatchRun(Run):
-    """A run over the events of ``arrived`` that were never tried and the curable failures, in order of arrival.
+    """A run over the untried events up to ``last_page`` and the curable failures, in order of arrival.
 
     A failure is kept with its parsed message, and counts among the run's outcomes only if its outcome is new.
     """
 
     event_order = outcomes.BY_ARRIVAL
 
-    def __init__(self, warehouse: Warehouse, message_format: str, arrived: DataFrame, starting_registry: DataFrame):
+    def __init__(self, warehouse: Warehouse, transaction: Transaction, message_format: str, last_page: int):
         super().__init__(warehouse, message_format, keep_xml=True)
         self.require_unstarted()
-        self._arrived = arrived
-        self._starting_registry = starting_registry
+        self._inbox = transaction.read("inbox")
+        self._last_page = last_page
+        self._stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
 
     @cached_property
     def _due(self) -> DataFrame:
-        failed = self.start.read("failed_events")
-        open_ids = self._arrived.where("is_processed = false").select("event_id").union(failed.select("event_id"))
-        logged = self.start.read("outcomes").where(f"NOT {one_of('outcome', CURABLE)}")
-        settled = sift(logged.select("event_id"), open_ids, ["event_id"])
-
-        def untried(waiting: DataFrame) -> DataFrame:
-            tried = settled.union(failed.select("event_id"))
-            return inbox.route_copies(waiting.join(tried, "event_id", "left_anti"), self.message_format)
-
-        retried = failed.join(settled, "event_id", "left_anti")
-        return materialize(inbox.pending_events(self._arrived, untried).unionByName(retried, allowMissingColumns=True))
+        tried = self._inbox.where("was_tried")
+        # Without a position, a tried copy comes first and so keeps every copy that lands later from acting.
+        copies = self._inbox.where(f"was_tried IS NULL AND page_seq <= {self._last_page}L").unionByName(
+            tried.select("event_id"), allowMissingColumns=True
+        )
+        retried = self.start.read("failed_events").join(tried.where("is_processed = false"), "event_id", "left_semi")
+        return materialize(inbox.route_pending(copies, self.message_format).unionByName(retried, True))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -109,7 +109,7 @@ class _MicroBatchRun(Run):
         return outcomes.read_messages(unread, self.start.read("bodies"), keep_xml).unionByName(kept, True)
 
     def order_index(self, named: Change) -> DataFrame:
-        return matching.held_order_index(named(self.registry), named(self._starting_registry))
+        return matching.held_order_index(named(self.registry), named(self._stream_start.read("registry")))
 
     @cached_property
     def _attempts(self) -> DataFrame:
@@ -129,10 +129,9 @@ class _MicroBatchRun(Run):
         return lookup(failures.withColumnRenamed("outcome", "last_outcome"), parsed, MESSAGE_KEY)
 
 
-def _apply(warehouse: Warehouse, transaction: Transaction, arrived: DataFrame, message_format: str) -> None:
-    """Store a run over the inbox rows that have ``arrived``."""
-    stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
-    run = _MicroBatchRun(warehouse, message_format, arrived, stream_start.read("registry"))
+def _apply(warehouse: Warehouse, transaction: Transaction, message_format: str, last_page: int = _EVERY_PAGE) -> None:
+    """Store a run over the inbox up to ``last_page``."""
+    run = _MicroBatchRun(warehouse, transaction, message_format, last_page)
     run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
     transaction.replace("failed_events", run.curable_failures)
 
@@ -171,12 +170,11 @@ def stream_process_events(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_process_events", warehouse, files_per_batch, interval)
-    commits = stream.commits_to("inbox", "registry", "order_lines", "products", "measure_units")
+    commits = stream.commits_to("inbox", *_CURES)
     pages = stream.landing("inbox").select("page_seq").union(commits.selectExpr(f"{_EVERY_PAGE}L"))
 
     def apply(transaction: Transaction, reached: DataFrame) -> None:
-        arrived = warehouse.read("inbox").where(f"page_seq <= {reached.first()[0]}L")
-        _apply(warehouse, transaction, arrived, message_format)
+        _apply(warehouse, transaction, message_format, reached.first().page_seq)
 
     stream.run(pages, apply, reduce=lambda batch: batch.selectExpr("max(page_seq) AS page_seq").dropna())
     return _order_standings(warehouse)
@@ -200,9 +198,9 @@ def stream_ingest_and_process(
 
     def load_and_apply(transaction: Transaction, batch: DataFrame) -> None:
         _load(warehouse, transaction, batch)
-        _apply(warehouse, transaction, transaction.read("inbox"), message_format)
+        _apply(warehouse, transaction, message_format)
 
-    stream.run(_landing_entries(stream), load_and_apply)
+    stream.run(_landing_entries(stream, *_CURES), load_and_apply)
     return _order_standings(warehouse)
 
 

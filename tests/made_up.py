@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderwire.sources.schemas import INPUTS
+from orderwire.sources.schemas import INPUTS, RUN_COLUMNS
 
 GTIN = "0000000000031"
 
@@ -83,7 +83,7 @@ def outgoing(message_id, circulation_id="circ-1"):
 @cache
 def _arrow_schema(table):
     schema = to_arrow_schema(StructType.fromDDL(INPUTS[table].columns))
-    return pa.schema([field for field in schema if field.name != "document_xml"])
+    return pa.schema([field for field in schema if field.name not in RUN_COLUMNS])
 
 
 def write_rows(path, table, rows):

@@ -4,6 +4,7 @@ import pytest
 
 from orderwire import plans
 from orderwire.plans import upkeep
+from orderwire.sources.schemas import RUN_COLUMNS
 from orderwire.sources.warehouse import Warehouse
 from tests.brute_force import EXPECTED, World
 from tests.brute_force.world import fold
@@ -56,7 +57,7 @@ def test_notices_of_sending_go_to_the_history_or_the_error_log(after):
 
 def test_live_inbox_and_archive_together_hold_every_event_whole(spark, after, unruly_dir, tmp_path):
     rows, read = after(plans.compact_inbox)
-    tiers, columns = {row[0]: row[-1] for row in rows}, read("inbox").drop("document_xml").columns
+    tiers, columns = {row[0]: row[-1] for row in rows}, read("inbox").drop(*RUN_COLUMNS).columns
     archive = upkeep.rewrite_table(spark, unruly_dir, tmp_path, table="inbox_archive")
     for tier, stored in [("live", read("inbox")), ("archive", read("inbox_archive")), ("archive", archive)]:
         events = [event for event in World(unruly_dir).events if tiers[event.event_id] == tier]
