@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderwire.functions.codes import one_of
 from orderwire.operators.keyed import aggregate, with_keys_in
+from orderwire.sources.files import bytes_read
 from orderwire.sources.scratch import materialize
 
 Change = Callable[[DataFrame], DataFrame]
@@ -18,12 +19,6 @@ MAX_SIEVE_WORDS = 2**21
 MIN_BYTES_TO_SPREAD = 2**18
 
 
-def _bytes_read(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-
-
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
@@ -34,22 +29,22 @@ def _sql_settings(rows: DataFrame):
 
 def is_large(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are more than one task reads, so that sparing them pays for an extra job."""
-    return _bytes_read(rows) > _sql_settings(rows).filesMaxPartitionBytes()
+    return bytes_read(rows) > _sql_settings(rows).filesMaxPartitionBytes()
 
 
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` give every core of the cluster a full split to read."""
-    return _bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * _cores(rows)
+    return bytes_read(rows) >= _sql_settings(rows).filesMaxPartitionBytes() * _cores(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are within the session's broadcast threshold."""
-    return _bytes_read(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return bytes_read(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether ``rows`` are enough work to share, yet lie in too few files for a scan to use most cores."""
-    if rows.isStreaming or fills_cluster(rows) or _bytes_read(rows) < MIN_BYTES_TO_SPREAD:
+    if rows.isStreaming or fills_cluster(rows) or bytes_read(rows) < MIN_BYTES_TO_SPREAD:
         return False
     return len(rows.inputFiles()) < _cores(rows) / 2
 

@@ -12,7 +12,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwire.sources.files import HadoopPath
+from orderwire.sources.files import HadoopPath, bytes_read
+
+_INPUT_BYTES_PER_FILE = 2**23
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 _made_in_scope: ContextVar[list[HadoopPath] | None] = ContextVar("made_in_scope", default=None)
 
@@ -30,9 +33,22 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/orderwire-{purpose}-{uuid4().hex}"
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a result of little input from being written as one tiny file per shuffle partition.
+
+    Adaptive execution sees to that unless the session has it off. Then the finished rows are gathered here, as each
+    file costs a round trip to shared storage and swells the size by which a broadcast is decided.
+    """
+    settings = rows.sparkSession.conf
+    if all(settings.get(key) == "true" for key in _MERGING_SETTINGS):
+        return rows
+    files = bytes_read(rows) // _INPUT_BYTES_PER_FILE + 2
+    return rows.repartition(files) if files < int(settings.get("spark.sql.shuffle.partitions")) else rows
+
+
 def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, HadoopPath]:
     path = new_shared_folder(spark, "scratch")
-    rows.write.parquet(path)
+    _in_few_files(rows).write.parquet(path)
     folder, scope = HadoopPath(spark, path), _made_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.path)

@@ -113,6 +113,12 @@ def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
     assert not folder.exists() and kept.count() == 3
 
 
+def test_a_small_result_is_kept_in_few_files_without_adaptive_merging(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    kept = materialize(spark.range(1000).selectExpr("id % 500 AS key").distinct())
+    assert len(kept.inputFiles()) == 2 and kept.count() == 500
+
+
 def test_a_loop_keeps_only_its_last_pass(spark):
     passes = []
 
