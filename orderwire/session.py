@@ -25,6 +25,8 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     options = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # With no page to show it on, the long description of a plan is not worth making at every re-planning.
+        "spark.sql.ui.explainMode": "simple",
         # Recording the Python call site of every column costs a dozen JVM round trips each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A run compiles several hundred classes. These two let the next run or micro-batch reuse them.
