@@ -48,6 +48,16 @@ def first_copies(inbox: DataFrame, *columns: str, meta_of: str | None = None) ->
     return first_per_key(copies.selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
 
 
+def ruling_out(inbox: DataFrame, *known: DataFrame) -> DataFrame:
+    """``inbox`` such that none of the ``known`` events is pending, whatever copies of them have landed since.
+
+    Each gets a copy without position or flag, which comes before all others.
+    """
+    for events in known:
+        inbox = inbox.unionByName(events.select("event_id"), allowMissingColumns=True)
+    return inbox
+
+
 def pending_events(inbox: DataFrame, describe: Change) -> DataFrame:
     """The first copies that wait to be processed, as ``describe`` makes them. A null flag is not pending.
 

@@ -56,7 +56,8 @@ class Run:
     @cached_property
     def events(self) -> DataFrame:
         """The routed events to act on."""
-        return self._stage("events", lambda: inbox.route_pending(self.start.read("inbox"), self.message_format))
+        copies = inbox.ruling_out(self.start.read("inbox"), self.start.read("inbox_archive"))
+        return self._stage("events", lambda: inbox.route_pending(copies, self.message_format))
 
     @cached_property
     def registry(self) -> DataFrame:

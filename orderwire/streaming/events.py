@@ -87,16 +87,17 @@ class _MicroBatchRun(Run):
         self._inbox = transaction.read("inbox")
         self._last_page = last_page
         self._stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
+        # Batch runs keep no list of their failures, so after one the stream takes up all that is pending.
+        follows_on = transaction.marks.get("last_streamed_run") == self.id - 1
+        self._is_known = "was_tried" if follows_on else "was_tried AND is_processed"
+        self._failed = self.start.read("failed_events") if follows_on else warehouse.empty("failed_events")
+        transaction.marks["last_streamed_run"] = self.id
 
     @cached_property
     def _due(self) -> DataFrame:
-        tried = self._inbox.where("was_tried")
-        # Without a position, a tried copy comes first and so keeps every copy that lands later from acting.
-        copies = self._inbox.where(f"was_tried IS NULL AND page_seq <= {self._last_page}L").unionByName(
-            tried.select("event_id"), allowMissingColumns=True
-        )
-        retried = self.start.read("failed_events").join(tried.where("is_processed = false"), "event_id", "left_semi")
-        return materialize(inbox.route_pending(copies, self.message_format).unionByName(retried, True))
+        arrived = self._inbox.where(f"page_seq <= {self._last_page}L AND ({self._is_known}) IS NOT TRUE")
+        copies = inbox.ruling_out(arrived, self._inbox.where(self._is_known), self.start.read("inbox_archive"))
+        return materialize(inbox.route_pending(copies, self.message_format).unionByName(self._failed, True))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -104,7 +105,7 @@ class _MicroBatchRun(Run):
 
     def read_messages(self, keep_xml: bool) -> DataFrame:
         unread = self._due.where("message IS NULL")
-        kept = self.start.read("failed_events").where("message IS NOT NULL").selectExpr(*MESSAGE_KEY, "message.*")
+        kept = self._failed.where("message IS NOT NULL").selectExpr(*MESSAGE_KEY, "message.*")
         kept = kept.dropDuplicates(MESSAGE_KEY).join(unread, MESSAGE_KEY, "left_anti")
         return outcomes.read_messages(unread, self.start.read("bodies"), keep_xml).unionByName(kept, True)
 

@@ -155,16 +155,21 @@ def test_the_processing_stream_applies_what_the_loading_stream_stored(spark, int
     assert ("archive",) in rows_of(tiers, "tier")
 
 
-def test_files_that_land_after_a_compaction_act_and_an_earlier_copy_does_not(spark, tables, tmp_path):
+def test_a_stream_takes_over_from_a_batch_run_and_a_compaction(spark, tables, tmp_path):
     tables.order("PO-1")
-    accepted, rejected = tables.message("yes", response("Accepted")), tables.message("no", response("Rejected"))
+    archived = tables.message("archived", response("Accepted"), time="2023-01-01")
+    flagged, new = tables.message("flagged", response("Accepted")), tables.message("new", response("Accepted"))
     folders = write_standing_tables(tables, tmp_path / "in"), tmp_path / "out"
     tables.write(folders[0], "bodies")
-    land(folders[0], "inbox", 0, [accepted | {"page_seq": 9}])
-    streaming.stream_process_events(spark, *folders)
+    failed = tables.message("no body yet", response("Rejected"))
+    land(folders[0], "inbox", 0, [archived, flagged | {"page_seq": 9}, failed])
+    plans.process_events(spark, *folders)
     plans.compact_inbox(spark, *folders)
-    land(folders[0], "inbox", 1, [accepted, rejected])
-    assert rows_of(streaming.stream_process_events(spark, *folders), "last_event_id", "applied_events") == [("no", 2)]
+
+    tables.write(folders[0], "bodies")
+    land(folders[0], "inbox", 1, [archived, flagged, new])
+    standings = streaming.stream_process_events(spark, *folders)
+    assert rows_of(standings, "last_event_id", "applied_events") == [("no body yet", 4)]
 
 
 def test_a_mailbox_listed_later_gets_its_earlier_pages(spark, tables, tmp_path):
