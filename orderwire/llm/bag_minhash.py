@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 
 from orderwire.llm.arrays import bounds_of, mix, owners, ranges
-from orderwire.llm.words import plain_words
+from orderwire.llm.words import word_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
 _LOW_HALF, _HALF_BITS = np.uint64(0xFFFFFFFF), np.uint64(32)
@@ -49,11 +49,11 @@ class Bags(NamedTuple):
 
 def shingle_bags(texts: pa.Array, size: int) -> Bags:
     """All runs of ``size`` words. A shorter text is one shingle: its words, or if it has none its characters."""
-    words = plain_words(texts)
-    n_words = np.diff(words.bounds)
+    hashes, word_bounds = word_hashes(texts)
+    n_words = np.diff(word_bounds)
     padded_bounds = bounds_of(np.maximum(n_words, size))
     padded = np.zeros(padded_bounds[-1] + size, np.uint64)
-    padded[ranges(padded_bounds[:-1], n_words)] = words.hashes()
+    padded[ranges(padded_bounds[:-1], n_words)] = hashes
     for text in np.flatnonzero(n_words == 0):
         padded[padded_bounds[text]] = xxhash.xxh3_64_intdigest(texts[text].as_py().encode())
     windows = np.zeros(padded_bounds[-1], np.uint64)

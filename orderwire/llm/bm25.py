@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import bounds_of, flat_bytes, owners, ranges
-from orderwire.llm.words import plain_words
+from orderwire.llm.words import word_hashes
 from orderwire.llm.workers import map_batches, text_slices
 from orderwire.operators.keyed import aggregate
 
@@ -45,10 +45,9 @@ class CorpusStatistics(NamedTuple):
 
 def count_terms(texts: pa.Array) -> Postings:
     """The postings of ``texts``, which are numbered from 0."""
-    words = plain_words(texts)
-    terms = (words.hashes() & np.uint64(TERMS - 1)).view(np.int64)
-    pairs, counts = np.unique(terms << 32 | owners(words.bounds), return_counts=True)
-    return Postings(pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(words.bounds))
+    hashes, bounds = word_hashes(texts)
+    pairs, counts = np.unique((hashes.view(np.int64) & TERMS - 1) << 32 | owners(bounds), return_counts=True)
+    return Postings(pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(bounds))
 
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:

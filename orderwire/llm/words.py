@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes
+from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, mix
 
 # Which bytes belong to a word. Both tables count every character beyond ASCII as a letter.
 ALPHANUMERIC = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 NOT_BLANK = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -21,29 +22,44 @@ class Words(NamedTuple):
     bounds: np.ndarray
     vocabulary: pa.Array
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word, which unlike its id is the same in every batch."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).take(self.ids)
-
 
 def marked(data: np.ndarray, table: bytes) -> np.ndarray:
     """Which of the bytes ``data`` have a 1 in the 256-byte ``table``."""
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def _spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each longest run of bytes that are ``inside`` a word and belong to one text."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[bounds] = False
+    starts = np.flatnonzero(inside > joined[:-1])
+    return starts, np.flatnonzero(inside > joined[1:]) + 1 - starts
+
+
 def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     """The longest runs of ``word_bytes`` in each text."""
     data, bounds = flat_bytes(texts)
     inside = marked(data, word_bytes)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    coded = byte_strings(data[inside], bounds_of(lasts - starts + 1)).dictionary_encode()
+    starts, lengths = _spans(inside, bounds)
+    coded = byte_strings(data[inside], bounds_of(lengths)).dictionary_encode()
     return Words(coded.indices.to_numpy(), np.searchsorted(starts, bounds), coded.dictionary)
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Lower-cased words without ASCII punctuation, for comparing what texts say."""
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, in lower case and without ASCII punctuation, and the bounds of each text.
+
+    A word of up to 16 bytes is read as its first and its last eight, which needs no loop over words.
+    """
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    starts, lengths = _spans(marked(data, ALPHANUMERIC), bounds)
+    padded = data.tobytes() + bytes(8)
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=1)
+    hashes = mix(eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    begin, end = starts[longer], starts[longer] + lengths[longer]
+    hashes[longer] = mix(mix(hashes[longer] ^ eight_from[end - 8]) ^ (end - begin).view(np.uint64))
+    longest = end - begin > 16
+    spelled = map(padded.__getitem__, map(slice, begin[longest].tolist(), end[longest].tolist()))
+    hashes[longer[longest]] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+    return hashes, np.searchsorted(starts, bounds)
