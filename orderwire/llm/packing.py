@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, mix
 from orderwire.llm.bm25 import CorpusStatistics, InvertedIndex, corpus_statistics, count_terms
 from orderwire.llm.tokenizing import shared_encoder
-from orderwire.llm.workers import ids_and_texts, map_batches, map_texts, once_per_worker
+from orderwire.llm.workers import ids_and_texts, map_batches, map_texts, once_per_worker, shuffle_partitions
 from orderwire.operators.keyed import aggregate
 
 PIECE_COLUMNS = (
@@ -125,8 +125,10 @@ def pack_documents(
             sequence += -(-len(ids) // window)
 
     salted = texts.selectExpr("*", "xxhash64(doc_id, text) AS salt")
-    routed = map_texts(salted, route, "shard long, doc_id long, text string", 2**22)
-    return map_batches(routed.repartition("shard").sortWithinPartitions("shard", "doc_id", "text"), pack, PIECE_COLUMNS)
+    # Shards are of one size, so dealing them out in turn loads the tasks more evenly than hashing would.
+    tasks = min(n_shards, shuffle_partitions(spark))
+    routed = map_texts(salted, route, "shard int, doc_id long, text string", 2**22).repartitionById(tasks, "shard")
+    return map_batches(routed.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:

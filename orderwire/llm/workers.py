@@ -28,6 +28,11 @@ def ids_and_texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", f"{TEXT} AS text", *others)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``build()``, which a Python worker calls once for all tasks of a stage.
 
