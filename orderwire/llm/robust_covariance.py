@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from orderwire.llm.workers import map_batches
-from orderwire.operators.keyed import aggregate, lookup
+from orderwire.operators.keyed import aggregate, lookup, splittable
 from orderwire.sources.scratch import materialize
 
 _RINGS_PER_DOUBLING = 16
@@ -97,15 +97,16 @@ def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float
     ]
     # On a grid, a coordinate has few distinct values, so its exact median takes little memory.
     medians = (f"median(floor(point[{i}] / {grid}D + 0.5)) * {grid}D" for i, grid in enumerate(spread / 4))
-    models = aggregate(points, ["cohort"], f"array({', '.join(medians)}) AS center").selectExpr(
+    start = aggregate(points, ["cohort"], f"array({', '.join(medians)}) AS center").selectExpr(
         "*",
         f"array({', '.join(f'{value}D' for value in np.diag(1 / spread).ravel())}) AS whitening",
         "double('inf') AS log_determinant",
     )
-    settled = []
+    models, settled = materialize(start), []
     while not settled or not models.isEmpty():
+        # Were the sums to rely on the join's partitioning, all points of a cohort would have to stay in one task.
         rings = aggregate(
-            lookup(points, models, ["cohort"], "inner"),
+            splittable(lookup(points, models, ["cohort"], "inner")),
             ["cohort", f"floor(log2({squared_distance(size)} + 1e-3) * {_RINGS_PER_DOUBLING}) AS ring"],
             "max(log_determinant) AS log_determinant",
             f"array({', '.join(sums)}) AS moments",
