@@ -70,15 +70,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. Of buckets with the same members, one is enough."""
-    mixed = aggregate(
-        members,
-        ["bucket"],
-        "min(component) != max(component) AS mixed",
-        "struct(min(node), count(*), bit_xor(xxhash64(node))) AS membership",
-    ).where("mixed")
-    chosen = aggregate(mixed, ["membership"], "min(bucket) AS bucket")
-    return materialize(lookup(members, chosen, ["bucket"], "left_semi"))
+    """The members of buckets that span several components, with their bucket's ``least`` node."""
+    mixed = aggregate(members, ["bucket"], "min(component) != max(component) AS mixed", "min(node) AS least")
+    return lookup(members, mixed.where("mixed").drop("mixed"), ["bucket"], "inner")
 
 
 def _reaching_out(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -181,8 +175,11 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     bags = _bags_of(with_keys_in(signed.selectExpr("row AS node", "doc"), involved, ["node"]), texts, shingle_words)
     components = connected_components(_links_to_first(members, bags, threshold))
 
-    members = _unsettled(_with_component(members.where("n > 2").select("bucket", "node"), components))
-    members = _unsettled(materialize(lookup(members, _reaching_out(members, bags, threshold), ["node"], "inner")))
+    members = _with_component(members.where("n > 2").select("bucket", "node"), components)
+    members = materialize(_unsettled(members).drop("least"))
+    members = materialize(lookup(members, _reaching_out(members, bags, threshold), ["node"], "inner"))
+    # A family of near copies fills much the same bucket in every band, so buckets with one least node are joined.
+    members = materialize(_unsettled(members).selectExpr("least AS bucket", "node", "component", "weight").distinct())
     more_links = materialize(_links_in_tiles(_tiles(members), bags, threshold))
     if not more_links.isEmpty():
         components = connected_components(more_links.union(components))
