@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import arrow_lists, flat_lists
-from orderwire.llm.workers import map_batches, once_per_worker
+from orderwire.llm.workers import map_batches, once_per_worker, shuffle_partitions
 from orderwire.operators.keyed import aggregate
 from orderwire.sources.scratch import materialize
 
@@ -154,7 +154,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
-    query_groups, candidate_groups = queries.count() // block_rows + 1, candidates.count() // block_rows + 1
+    query_groups = queries.count() // block_rows + 1
+    candidate_groups = min(candidates.count() // block_rows + 1, shuffle_partitions(spark))
     by_length = [candidates["length"].desc(), "vec_id"]
     directions = leading_directions(candidates, energy)
     width = len(directions)
@@ -205,8 +206,10 @@ def top_inner_products(
         f"pmod(xxhash64(ids[0]), {candidate_groups}) AS candidate_group",
         f"explode(sequence(0L, {query_groups - 1})) AS query_group",
     )
+    # Spark's size estimates do not count the copies, so it must not broadcast either side on their strength.
     tiles = (
-        query_blocks.join(candidate_blocks, ["query_group", "candidate_group"])
+        query_blocks.hint("merge")
+        .join(candidate_blocks, ["query_group", "candidate_group"])
         .where("longest >= needed")
         .select("query_ids", "query_vectors", "floors", "ids", "vectors")
     )
