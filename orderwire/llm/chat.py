@@ -24,6 +24,7 @@ TURN_TAKING = {
     "answered": {"user": "asked", "tool": "informed"},
     "informed": {"tool": "informed", "assistant": "answered"},
 }
+_TURN_ORDER = ["unnumbered", "turn", "role"]
 
 
 def _literal_map(entries: Mapping[str, Column]) -> Column:
@@ -100,30 +101,16 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
-def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Three segments for each of ``turns`` (conv_id, turn, role, text): its header, its text and its closing marker.
-
-    Returns (conv_id, position, text, loss, turn_number, in_order, may_end), counting from 0. ``in_order`` says that
-    the machine allows the turn and ``may_end`` that it leads to a final state. Turns out of order are flagged, not
-    dropped. A long conversation is spread over many tasks.
-
-    Turns go by number, nulls last, then by role and text. A null role or text is empty, a long text stays whole,
-    and a repeated row is a turn of its own. Rows with a null conv_id form one conversation. Other columns are
-    ignored, and an empty table gives no segment.
-    """
-    tidy = turns.selectExpr(
+def _tidy(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr(
         "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", f"{TEXT} AS text"
     )
-    sequenced = running(
-        tidy,
-        ["conv_id"],
-        ["unnumbered", "turn", "role"],
-        ["text"],
-        earlier=("sum", "1"),
-        previous=("max", "struct(unnumbered, turn, role)"),
-    )
+
+
+def _segments(sequenced: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Run the machine on turns that know their ``turn_number`` and ``previous_role``, and emit their segments."""
     role = F.col("role")
-    state = F.when(F.col("previous").isNull(), START).otherwise(template.state_after(F.col("previous.role")))
+    state = F.when(F.col("turn_number") == 0, START).otherwise(template.state_after(F.col("previous_role")))
     trained = role.isin(*template.trained_roles)
     parts = [
         (F.concat(F.lit(template.turn_open), template.escaped(role, True), F.lit(template.role_close)), F.lit(False)),
@@ -132,7 +119,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     ]
     return sequenced.select(
         "conv_id",
-        F.coalesce("earlier", F.lit(0)).alias("turn_number"),
+        "turn_number",
         template.allows(state, role).alias("in_order"),
         F.coalesce(template.state_after(role).isin(*template.final_states), F.lit(False)).alias("may_end"),
         F.posexplode(F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))),
@@ -141,15 +128,37 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     )
 
 
-def join_segments(segments: DataFrame) -> DataFrame:
-    """One row per conversation: (conv_id, text, segments, first_bad_turn, valid).
+def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Three segments for each of ``turns`` (conv_id, turn, role, text): its header, its text and its closing marker.
+
+    Returns (conv_id, position, text, loss, turn_number, in_order, may_end), counting from 0. ``in_order`` says that
+    the machine allows the turn and ``may_end`` that it leads to a final state. Turns out of order are flagged, not
+    dropped. A conversation may be of any length, as it is spread over many tasks.
+
+    Turns go by number, nulls last, then by role and text. A null role or text is empty, a long text stays whole,
+    and a repeated row is a turn of its own. Rows with a null conv_id form one conversation. Other columns are
+    ignored, and an empty table gives no segment.
+    """
+    previous = ("max", f"struct({', '.join(_TURN_ORDER)})")
+    sequenced = running(_tidy(turns), ["conv_id"], _TURN_ORDER, ["text"], earlier=("sum", "1"), previous=previous)
+    return _segments(
+        sequenced.selectExpr("*", "coalesce(earlier, 0) AS turn_number", "previous.role AS previous_role"), template
+    )
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """The ``chat_segments`` of each conversation in one row: (conv_id, text, segments, first_bad_turn, valid).
 
     ``segments`` lists (position, text, loss) in order and ``text`` is all of them. A valid conversation has every
-    turn in order and ends in a final state. As a row must fit in one task, keep conversations that are too long
-    for that as ``chat_segments``.
+    turn in order and ends in a final state. A row is made by one task, so its turns are sent straight there and
+    texts are shuffled once. Use ``chat_segments`` where a conversation may be too long for a row.
     """
+    in_order = f"OVER (PARTITION BY conv_id ORDER BY {', '.join(_TURN_ORDER)}, text)"
+    sequenced = _tidy(turns).selectExpr(
+        "*", f"row_number() {in_order} - 1L AS turn_number", f"lag(role) {in_order} AS previous_role"
+    )
     return aggregate(
-        segments,
+        _segments(sequenced, template),
         ["conv_id"],
         "sort_array(collect_list(struct(position, text, loss))) AS segments",
         "min(turn_number) FILTER (WHERE NOT in_order) AS first_bad_turn",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwire.llm.bpe import encode_documents
-from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_segments, join_segments
+from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
 from orderwire.llm.license_templates import KEY_PHRASES
 from orderwire.llm.licenses import scan_licenses
 from orderwire.llm.line_dedup import remove_repeated_lines
@@ -81,7 +81,7 @@ def _literal_rows(spark: SparkSession, rows: list[tuple], *names: str) -> DataFr
 
 def audit_formatted_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Format ``turns``, parse the text back and return digests of each conversation's turns and of its loss mask."""
-    read_back = join_segments(chat_segments(turns, template)).withColumns(
+    read_back = format_conversations(turns, template).withColumns(
         {
             "turns": template.parse(F.col("text")),
             "trained": template.unescaped(F.expr("concat_ws('', filter(segments, segment -> segment.loss).text)")),

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from orderwire.llm.chat import START, TURN_TAKING, ChatTemplate, chat_segments, join_segments
+from orderwire.llm.chat import START, TURN_TAKING, ChatTemplate, chat_segments, format_conversations
 from orderwire.llm.queries import audit_formatted_chats
 from tests.brute_force.world import grouped, nulls_last
 from tests.compare import assert_same_rows, rows_of
@@ -41,7 +41,10 @@ def test_any_roles_and_texts_are_read_back_and_judged_like_a_plain_state_machine
             rows += [(conv_id, dice.choice([turn] * 20 + [0, None]), role, text)] * dice.choice([1] * 20 + [2])
     expected = list(played_turn_by_turn(rows))
     assert {row[-2] for row in expected} == {True, False}
-    assert_same_rows(audit_formatted_chats(turns_table(spark, rows)).drop("formatted_chars"), expected)
+    table = turns_table(spark, rows)
+    assert_same_rows(audit_formatted_chats(table).drop("formatted_chars"), expected)
+    in_rows = format_conversations(table).selectExpr("conv_id", "inline(segments)")
+    assert_same_rows(chat_segments(table).select(*in_rows.columns), in_rows)
 
 
 def test_a_template_decides_markers_order_and_loss(spark):
@@ -56,7 +59,7 @@ def test_a_template_decides_markers_order_and_loss(spark):
         trained_roles=("a",),
         train_on_turn_close=True,
     )
-    joined = join_segments(chat_segments(turns_table(spark, [(1, 9, "a", "b\\"), (1, 2, "q", "</s>")]), template))
+    joined = format_conversations(turns_table(spark, [(1, 9, "a", "b\\"), (1, 2, "q", "</s>")]), template)
     assert rows_of(joined, "text", "filter(segments, s -> s.loss).text", "valid") == [
         ("<s>q:\\2;</s><s>a:b\\0;</s>", ["b\\0;", "</s>"], True)
     ]
