@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwire.llm.workers import TEXT
-from orderwire.operators.keyed import aggregate
+from orderwire.operators.keyed import aggregate, lookup_nulls_equal
 from orderwire.operators.running import running
+from orderwire.sources.scratch import materialize
 
 START = "start"
 # For each state, the roles that may speak and the state that follows.
@@ -25,6 +26,13 @@ TURN_TAKING = {
     "informed": {"tool": "informed", "assistant": "answered"},
 }
 _TURN_ORDER = ["unnumbered", "turn", "role"]
+# A turn counts for its markers too, so that a row of empty turns is not endless.
+_TURN_BYTES = "octet_length(role) + octet_length(text) + 64L"
+_CONTENT = ("min(turn_number) AS first_turn", "sort_array(collect_list(struct(position, text, loss))) AS segments")
+_VERDICT = (
+    "min(turn_number) FILTER (WHERE NOT in_order) AS first_bad_turn",
+    "bool_and(in_order) AND max_by(may_end, position) AS valid",
+)
 
 
 def _literal_map(entries: Mapping[str, Column]) -> Column:
@@ -107,7 +115,34 @@ def _tidy(turns: DataFrame) -> DataFrame:
     )
 
 
-def _segments(sequenced: DataFrame, template: ChatTemplate) -> DataFrame:
+def _sequence_in_place(turns: DataFrame) -> DataFrame:
+    """Add ``turn_number`` and ``previous_role``, with each conversation in one task."""
+    in_order = f"OVER (PARTITION BY conv_id ORDER BY {', '.join(_TURN_ORDER)}, text)"
+    return turns.selectExpr("*", f"row_number() {in_order} - 1L AS turn_number", f"lag(role) {in_order} previous_role")
+
+
+def _sequence_in_ranges(turns: DataFrame) -> DataFrame:
+    """Add ``turn_number``, ``previous_role`` and ``bytes_before``, with a conversation spread over many tasks.
+
+    Ranges also end between the openings of texts, for a conversation whose turns share one number or have none.
+    """
+    return running(
+        turns.selectExpr("*", "left(text, 32) AS opening"),
+        ["conv_id"],
+        [*_TURN_ORDER, "opening"],
+        ["text"],
+        earlier=("sum", "1"),
+        earlier_bytes=("sum", _TURN_BYTES),
+        previous=("max", f"struct({', '.join(_TURN_ORDER)})"),
+    ).selectExpr(
+        *turns.columns,
+        "coalesce(earlier, 0) AS turn_number",
+        "previous.role AS previous_role",
+        "coalesce(earlier_bytes, 0) AS bytes_before",
+    )
+
+
+def _segments(sequenced: DataFrame, template: ChatTemplate, *carried: str) -> DataFrame:
     """Run the machine on turns that know their ``turn_number`` and ``previous_role``, and emit their segments."""
     role = F.col("role")
     state = F.when(F.col("turn_number") == 0, START).otherwise(template.state_after(F.col("previous_role")))
@@ -117,15 +152,15 @@ def _segments(sequenced: DataFrame, template: ChatTemplate) -> DataFrame:
         (template.escaped(F.col("text")), trained),
         (F.lit(template.turn_close), trained & F.lit(template.train_on_turn_close)),
     ]
+    position = f"turn_number * {len(parts)} + pos AS position"
     return sequenced.select(
         "conv_id",
         "turn_number",
+        *carried,
         template.allows(state, role).alias("in_order"),
         F.coalesce(template.state_after(role).isin(*template.final_states), F.lit(False)).alias("may_end"),
         F.posexplode(F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))),
-    ).selectExpr(
-        "conv_id", f"turn_number * {len(parts)} + pos AS position", "col.*", "turn_number", "in_order", "may_end"
-    )
+    ).selectExpr("conv_id", position, "col.*", "turn_number", "in_order", "may_end", *carried)
 
 
 def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -139,34 +174,42 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     and a repeated row is a turn of its own. Rows with a null conv_id form one conversation. Other columns are
     ignored, and an empty table gives no segment.
     """
-    previous = ("max", f"struct({', '.join(_TURN_ORDER)})")
-    sequenced = running(_tidy(turns), ["conv_id"], _TURN_ORDER, ["text"], earlier=("sum", "1"), previous=previous)
-    return _segments(
-        sequenced.selectExpr("*", "coalesce(earlier, 0) AS turn_number", "previous.role AS previous_role"), template
-    )
+    return _segments(_sequence_in_ranges(_tidy(turns)), template)
+
+
+def _in_one_row(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    segments = _segments(_sequence_in_place(turns), template)
+    return aggregate(segments, ["conv_id"], *_CONTENT, *_VERDICT).selectExpr("*", "true AS whole")
+
+
+def _in_several_rows(turns: DataFrame, template: ChatTemplate, row_bytes: int) -> DataFrame:
+    segments = _segments(_sequence_in_ranges(turns), template, "bytes_before")
+    parts = aggregate(segments, ["conv_id", f"bytes_before DIV {row_bytes:d} AS part"], *_CONTENT).drop("part")
+    verdicts = materialize(aggregate(segments, ["conv_id"], *_VERDICT))
+    return lookup_nulls_equal(parts, verdicts, ["conv_id"]).selectExpr("*", "false AS whole")
+
 
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, row_bytes: int = 2**20
+) -> DataFrame:
+    """The ``chat_segments`` gathered in rows: (conv_id, first_turn, whole, text, segments, first_bad_turn, valid).
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """The ``chat_segments`` of each conversation in one row: (conv_id, text, segments, first_bad_turn, valid).
+    ``segments`` lists (position, text, loss) in order and ``text`` is all of them. A conversation of up to
+    ``row_bytes`` is one ``whole`` row, and its texts are shuffled once. A longer one never meets in a task: it is cut
+    between turns into rows of about that size, which follow each other by ``first_turn``.
 
-    ``segments`` lists (position, text, loss) in order and ``text`` is all of them. A valid conversation has every
-    turn in order and ends in a final state. A row is made by one task, so its turns are sent straight there and
-    texts are shuffled once. Use ``chat_segments`` where a conversation may be too long for a row.
+    Every row carries the verdict on its entire conversation, which is valid if each turn is in order and it ends in
+    a final state. Nulls, ties, repeated rows, other columns and empty tables fare as in ``chat_segments``.
     """
-    in_order = f"OVER (PARTITION BY conv_id ORDER BY {', '.join(_TURN_ORDER)}, text)"
-    sequenced = _tidy(turns).selectExpr(
-        "*", f"row_number() {in_order} - 1L AS turn_number", f"lag(role) {in_order} AS previous_role"
-    )
-    return aggregate(
-        _segments(sequenced, template),
-        ["conv_id"],
-        "sort_array(collect_list(struct(position, text, loss))) AS segments",
-        "min(turn_number) FILTER (WHERE NOT in_order) AS first_bad_turn",
-        "max_by(may_end, position) AS complete",
-    ).selectExpr(
-        "conv_id",
-        "concat_ws('', segments.text) AS text",
-        "segments",
-        "first_bad_turn",
-        "complete AND first_bad_turn IS NULL AS valid",
+    if row_bytes < 1:
+        raise ValueError("row_bytes must be at least 1")
+    turns = _tidy(turns)
+    sizes = aggregate(turns, ["conv_id"], f"sum({_TURN_BYTES}) AS n_bytes")
+    long = materialize(sizes.where(f"n_bytes > {row_bytes:d}"))
+    rows = _in_one_row(lookup_nulls_equal(turns, long, ["conv_id"], "left_anti"), template)
+    if not long.isEmpty():
+        long_turns = lookup_nulls_equal(turns, long, ["conv_id"], "left_semi")
+        rows = rows.unionByName(_in_several_rows(long_turns, template, row_bytes))
+    return rows.selectExpr(
+        "conv_id", "first_turn", "whole", "concat_ws('', segments.text) AS text", "segments", "first_bad_turn", "valid"
     )

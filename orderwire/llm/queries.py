@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwire.llm.bpe import encode_documents
-from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
+from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate
 from orderwire.llm.license_templates import KEY_PHRASES
 from orderwire.llm.licenses import scan_licenses
 from orderwire.llm.line_dedup import remove_repeated_lines
@@ -15,6 +15,7 @@ from orderwire.llm.token_store import audit_token_store, write_token_store
 from orderwire.llm.tokenizing import tokenizer_file
 from orderwire.llm.top_k import quantize, top_inner_products
 from orderwire.llm.url_filter import compile_pattern_rules, compile_site_rules, judge_urls
+from orderwire.operators.keyed import aggregate
 from orderwire.operators.scans import spread
 from orderwire.session import apply_defaults
 from orderwire.sources.scratch import new_shared_folder
@@ -79,21 +80,38 @@ def _literal_rows(spark: SparkSession, rows: list[tuple], *names: str) -> DataFr
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
-def audit_formatted_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Format ``turns``, parse the text back and return digests of each conversation's turns and of its loss mask."""
-    read_back = format_conversations(turns, template).withColumns(
+def audit_formatted_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Parse the rows of ``format_conversations`` back and digest each conversation's turns and its loss mask.
+
+    Rows are parsed where they lie. As SHA-256 cannot be put together from parts, the two strings to be digested are
+    then joined for a conversation of several rows, and each must fit Spark's limit of 2 GB.
+    """
+    parsed = formatted.withColumns(
         {
             "turns": template.parse(F.col("text")),
             "trained": template.unescaped(F.expr("concat_ws('', filter(segments, segment -> segment.loss).text)")),
         }
+    ).selectExpr(
+        "* EXCEPT (text, segments, turns)",
+        "bigint(size(turns)) AS n_turns",
+        "bigint(length(text)) AS formatted_chars",
+        r"concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n')) AS spoken",
     )
-    return read_back.selectExpr(
+    joined = aggregate(
+        parsed.where("NOT whole"),
+        ["conv_id", "valid", "first_bad_turn"],
+        "sum(n_turns) AS n_turns",
+        "sum(formatted_chars) AS formatted_chars",
+        "sort_array(collect_list(struct(first_turn, spoken, trained))) AS parts",
+    ).selectExpr("* EXCEPT (parts)", "concat_ws('', parts.spoken) AS spoken", "concat_ws('', parts.trained) AS trained")
+    conversations = parsed.where("whole").select(*joined.columns).union(joined)
+    return conversations.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n')), 256) AS turns_sha256",
+        "n_turns",
+        "sha2(spoken, 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
-        "bigint(length(text)) AS formatted_chars",
+        "formatted_chars",
         "valid",
         "first_bad_turn",
     )

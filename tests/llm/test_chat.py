@@ -29,7 +29,8 @@ def played_turn_by_turn(rows):
         yield conv_id, len(turns), next(digests), len(trained), next(digests), state == "answered", first_bad
 
 
-def test_any_roles_and_texts_are_read_back_and_judged_like_a_plain_state_machine(spark):
+@pytest.mark.parametrize("row_bytes", [1, 250, 2**30])
+def test_any_roles_and_texts_are_read_back_and_judged_like_a_plain_state_machine(spark, row_bytes):
     dice = random.Random(0)
     pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_", "</s>", "[INST]", ChatTemplate.escape, "1;", "0;", "\n", "😀"]
     rows = [(1000, 0, "user", "x" * 2_000_000), (1000, 1, "assistant", None), (None, 0, "user", "")]
@@ -42,8 +43,9 @@ def test_any_roles_and_texts_are_read_back_and_judged_like_a_plain_state_machine
     expected = list(played_turn_by_turn(rows))
     assert {row[-2] for row in expected} == {True, False}
     table = turns_table(spark, rows)
-    assert_same_rows(audit_formatted_chats(table).drop("formatted_chars"), expected)
-    in_rows = format_conversations(table).selectExpr("conv_id", "inline(segments)")
+    formatted = format_conversations(table, row_bytes=row_bytes)
+    assert_same_rows(audit_formatted_chats(formatted).drop("formatted_chars"), expected)
+    in_rows = formatted.selectExpr("conv_id", "inline(segments)")
     assert_same_rows(chat_segments(table).select(*in_rows.columns), in_rows)
 
 
@@ -75,8 +77,21 @@ def test_one_huge_conversation_is_checked_across_tasks(spark, settings, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_huge_conversation_comes_in_small_rows_that_read_back_as_one(spark, settings, numbered):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(None, n if numbered else None, ["user", "assistant"][n % 2], f"turn {n}") for n in range(6000)]
+    rows += [(2, 0, "user", "hi"), (2, 1, "assistant", "hello")]
+    table = turns_table(spark, rows)
+    formatted = format_conversations(table, row_bytes=10_000)
+    lengths = grouped(rows_of(formatted, "conv_id", "length(text)"), lambda row: row[0])
+    assert len(lengths[2]) == 1 and max(length for _, length in lengths[None]) < 10_000
+    expected = [(*row[:5], sum(length for _, length in lengths[row[0]]), *row[5:]) for row in played_turn_by_turn(rows)]
+    assert_same_rows(audit_formatted_chats(formatted), expected)
+
+
 def test_no_turns_give_no_conversation(spark):
-    assert audit_formatted_chats(turns_table(spark, [])).isEmpty()
+    assert audit_formatted_chats(format_conversations(turns_table(spark, []))).isEmpty()
 
 
 @pytest.mark.parametrize(
