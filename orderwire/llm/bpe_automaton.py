@@ -12,13 +12,19 @@ states times tokens would be billions.
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
 from orderwire.llm.arrays import bounds_of
 
 Merge = tuple[int, int, int]
+# The labels that a word is in the middle of: each one's trie node, and the state in which it began.
+OpenLabels = tuple[tuple[int, int], ...]
+
+# An array step costs as much as a plain step for each of this many words, so the longest few are finished one by one.
+_FEW_WORDS = 8
 
 
 def _number_tokens(symbols: Sequence[int], merges: Sequence[Merge], n_tokens: int) -> tuple[list[int], list[int]]:
@@ -98,6 +104,27 @@ class TokenAutomaton:
         states = np.append(0, self._target[path])[:-1]
         return bool(self._length[path].all() and self._has_arc(states, path).all())
 
+    def _walk(self, open_labels: OpenLabels, symbols: Iterable[int]) -> Iterator[int]:
+        """The arc that ends at each further symbol of one word. Steps are remembered, as long words tend to repeat."""
+        tables = self._steps, self._label, self._refused, self._number, self._target
+        steps, label, refused, number, target = map(memoryview, tables)
+
+        @lru_cache(maxsize=2**16)
+        def advance(before: OpenLabels, symbol: int) -> tuple[OpenLabels, int]:
+            after, arc = [], -1
+            for node, state in before:
+                step = node * self._width + symbol
+                if steps[found := bisect_left(steps, step)] == step:
+                    after.append((found + 1, state))
+                    token = label[found + 1]
+                    if arc < 0 <= token and bisect_right(refused, state + number[token]) % 2 == 0:
+                        arc = token
+            return (*after, (0, target[arc])), arc
+
+        for symbol in symbols:
+            open_labels, arc = advance(open_labels, symbol)
+            yield arc
+
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words given as base tokens, and their bounds. All words advance together.
 
@@ -108,8 +135,8 @@ class TokenAutomaton:
         is_bound[bounds] = True
         arc_into = np.zeros(len(symbols) + 1, np.int32)
         place = np.flatnonzero(is_bound[:-1])
-        node, state = np.zeros_like(place), np.zeros_like(place)
-        while len(place):
+        node, state, n_words = np.zeros_like(place), np.zeros_like(place), len(place)
+        while n_words > _FEW_WORDS:
             step = node * self._width + symbols[place]
             found = np.searchsorted(self._steps, step)
             alive = np.flatnonzero(self._steps[found] == step)
@@ -121,12 +148,26 @@ class TokenAutomaton:
             going, taken = np.flatnonzero(~is_bound[place]), taken[~is_bound[place[taken]]]
             place = np.concatenate([place[going], place[taken]])
             node = np.concatenate([node[going], np.zeros_like(taken)])
-            state = np.concatenate([state[going], self._target[label[taken]]])
+            state, n_words = np.concatenate([state[going], self._target[label[taken]]]), len(taken)
+        for start in np.unique(place):
+            rest = slice(start, bounds[np.searchsorted(bounds, start, "right")])
+            open_labels = tuple(zip(node[place == start].tolist(), state[place == start].tolist()))
+            arc_into[1:][rest] = np.fromiter(self._walk(open_labels, memoryview(symbols[rest])), np.int32)
 
-        on_path = np.zeros(len(symbols) + 1, bool)
+        on_path = self._trace_back(arc_into, is_bound)
+        return arc_into[on_path], bounds_of(on_path[1:])[bounds]
+
+    def _trace_back(self, arc_into: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+        """Which places are passed when the arcs are followed back from the end of each word to its start."""
+        on_path = np.zeros_like(is_bound)
         place = np.flatnonzero(is_bound)[1:]
-        while len(place):
+        while len(place) > _FEW_WORDS:
             on_path[place] = True
             place = place - self._length[arc_into[place]]
             place = place[~is_bound[place]]
-        return arc_into[on_path], bounds_of(on_path[1:])[bounds]
+        length, arc, bound = map(memoryview, (self._length, arc_into, is_bound))
+        for at in place.tolist():
+            on_path[at] = True
+            while not bound[at := at - length[arc[at]]]:
+                on_path[at] = True
+        return on_path

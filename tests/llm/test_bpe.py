@@ -38,6 +38,8 @@ def test_the_automaton_accepts_and_finds_exactly_the_encodings(seed):
     words = [word for length in range(9) for word in product([0, 1], repeat=length)]
     found = automaton.encode(np.array([symbol for word in words for symbol in word]), bounds_of(list(map(len, words))))
     assert arrow_lists(*found).to_pylist() == [merged_one_by_one(word, merges) for word in words]
+    for word in words[1:]:
+        assert automaton.encode(np.array(word), bounds_of([len(word)]))[0].tolist() == merged_one_by_one(word, merges)
     for tokens in product(range(len(spelling)), repeat=3):
         word = [symbol for token in tokens for symbol in spelling[token]]
         assert automaton.accepts(tokens) == (merged_one_by_one(word, merges) == list(tokens))
@@ -54,6 +56,14 @@ def test_encoding_and_decoding_equal_the_library(spark, request, tokenizer):
     assert_same_rows(decode_documents(encoded, path), [(doc_id, decoded) for doc_id, _, decoded in expected])
 
 
+def test_very_long_words_among_short_ones_equal_the_library(word_tokenizer):
+    dice = random.Random(0)
+    long = ["a" * 1_000_001, "-=" * 200_000, *("".join(dice.choices(letters, k=50_000)) for letters in ("etao", "日本語"))]
+    texts = [*awkward_texts(50), *(f"before {word} after" for word in long)]
+    encoder = compile_encoder(Path(word_tokenizer).read_text(encoding="utf-8"))()
+    assert arrow_lists(*encoder.encode(pa.array(texts))).to_pylist() == library_ids(word_tokenizer, texts)
+
+
 def test_no_rows_null_lists_and_unknown_ids(spark, byte_tokenizer):
     assert encode_documents(documents(spark, []), byte_tokenizer).isEmpty()
     ((hello,), (half_a_face, *_)) = library_ids(byte_tokenizer, ["hello", "😀"])
