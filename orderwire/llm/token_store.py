@@ -51,8 +51,10 @@ def write_token_store(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
+    # Ranges may end between the openings of texts, so that an id with very many rows, such as null, fills many files.
+    sliced = ids_and_texts(docs).repartitionByRange("doc_id", F.substring("text", 1, 32))
     # Texts are sorted before they are tokenized, as they take less room than their ids.
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = sliced.sortWithinPartitions("doc_id", "text")
     map_texts(ordered, tokenize, COLUMNS, 2**23).write.options(**layout).orc(path)
 
 
@@ -75,14 +77,19 @@ def audit_token_store(spark: SparkSession, path: str) -> DataFrame:
             ids, bounds = flat_lists(batch["token_ids"])
             ids = ids.astype("<i4", copy=False)
             sums = [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())]
-            yield batch["doc_id"], batch["split"], range(seen, seen + len(sums)), bounds[1:] - bounds[:-1], sums
+            place = batch["doc_id"], batch["file"], batch["split"], range(seen, seen + len(sums))
+            yield *place, bounds[1:] - bounds[:-1], sums
             seen += len(sums)
 
-    # Rows with one id share a file, so their split and their number in the task give their stored order.
-    stored = read_token_store(spark, path).selectExpr("doc_id", "_metadata.file_block_start AS split", "token_ids")
-    sums = materialize(
-        map_batches(stored, checksum, "doc_id long, split long, number long, n_tokens long, ids_crc32 long")
+    # The stored order of rows with one id is that of their file's part number, their split and their place in it.
+    stored = read_token_store(spark, path).selectExpr(
+        "doc_id",
+        "bigint(split_part(_metadata.file_name, '-', 2)) AS file",
+        "_metadata.file_block_start AS split",
+        "token_ids",
     )
-    return running(
-        sums.selectExpr("0 AS store", "*"), ["store"], ["doc_id", "split", "number"], earlier=("sum", "n_tokens")
-    ).selectExpr("doc_id", "coalesce(earlier, 0) AS start", "n_tokens", "ids_crc32")
+    sums = materialize(
+        map_batches(stored, checksum, "doc_id long, file long, split long, number long, n_tokens long, ids_crc32 long")
+    ).selectExpr("0 AS store", "*")
+    placed = running(sums, ["store"], ["doc_id", "file", "split", "number"], earlier=("sum", "n_tokens"))
+    return placed.selectExpr("doc_id", "coalesce(earlier, 0) AS start", "n_tokens", "ids_crc32")

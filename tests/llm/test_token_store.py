@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from orderwire.llm.token_store import audit_token_store, read_token_store, write_token_store
 from tests.brute_force.world import nulls_first
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import awkward_texts, documents, ids_crc32, library_ids, odd_rows
+from tests.llm.corpus import awkward_texts, documents, ids_crc32, library_ids, odd_rows, prose
 
 
 def test_files_hold_every_document_in_order(spark, byte_tokenizer, tmp_path, settings):
@@ -49,3 +49,16 @@ def test_stripes_are_read_in_parallel_and_lookups_skip_row_groups(spark, byte_to
 def test_an_empty_table_gives_an_empty_store(spark, byte_tokenizer, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path / "store"), byte_tokenizer)
     assert audit_token_store(spark, str(tmp_path / "store")).isEmpty()
+
+
+def test_the_rows_of_a_hot_id_fill_several_files_and_keep_their_order(spark, settings, byte_tokenizer, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = sorted(prose(seed, 5 + seed % 20) for seed in range(1200))
+    rows = list(zip([None] * 800 + list(range(400)), texts))
+    path = str(tmp_path / "store")
+    write_token_store(documents(spark, rows[::-1]), path, byte_tokenizer)
+    files = read_token_store(spark, path).select("_metadata.file_name").groupBy("file_name").count()
+    assert max(size for _, size in rows_of(files)) < 300
+    ids = [[*encoded, 0] for encoded in library_ids(byte_tokenizer, texts)]
+    expected = zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), map(len, ids), map(ids_crc32, ids))
+    assert_same_rows(audit_token_store(spark, path), expected)
