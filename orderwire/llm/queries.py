@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from orderwire.llm.bpe import encode_documents
 from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate
+from orderwire.llm.importance import importance_scores
 from orderwire.llm.license_templates import KEY_PHRASES
 from orderwire.llm.licenses import scan_licenses
 from orderwire.llm.line_dedup import remove_repeated_lines
+from orderwire.llm.manifest import build_manifest, verify_documents
 from orderwire.llm.near_dedup import near_duplicate_classes
 from orderwire.llm.packing import pack_documents
 from orderwire.llm.quality import judge_quality
+from orderwire.llm.substring_dedup import remove_repeated_substrings
 from orderwire.llm.token_store import audit_token_store, write_token_store
 from orderwire.llm.tokenizing import tokenizer_file
 from orderwire.llm.top_k import quantize, top_inner_products
@@ -66,7 +69,7 @@ QUALIFY rank <= 5
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """One of the tables documents, conversations, embeddings and pages."""
+    """One of the tables documents, benchmark, conversations, embeddings and pages."""
     apply_defaults(spark)
     return spark.read.parquet(f"{input_dir}/{table}.parquet")
 
@@ -197,3 +200,33 @@ def encode_and_decode(spark: SparkSession, input_dir: str, *, tokenizer_dir: str
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def audit_delivery(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check each of the ``delivered`` documents against its proof."""
+    return verify_documents(spread(delivered), build_manifest(spread(docs), fan_out=8)).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(array_join(transform(proof, siblings -> siblings.before || siblings.after), ''), 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score all documents by their likeness to the benchmark texts, and rank the 5% that are drawn."""
+    target = read_corpus_table(spark, input_dir, "benchmark")
+    return importance_scores(_documents(spark, input_dir), target, share=0.05, min_words=20, seed=42)
+
+
+def deduplicate_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove every 400 bytes that occur twice, and return per document how much went and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, input_dir), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

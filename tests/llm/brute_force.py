@@ -1,7 +1,10 @@
 """The corpus operators restated as plain Python, sharing no code with the library."""
 
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -79,3 +82,91 @@ def judge_url(url: str | None, site_rules, pattern_rules) -> tuple:
     ]
     site, pattern = (max(fitting, default=(0, None, None)) for fitting in (sites, patterns))
     return host, path, site[2], pattern[2], site[1] or pattern[1] or "allow"
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(*values) -> str:
+    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def _tree(nodes: list[str], fan_out: int) -> tuple[str, list[list]]:
+    """The root over ``nodes``, and for each of them the siblings (before, after) on every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+    root, above = _tree([digest(*run) for run in runs], fan_out)
+    return root, [
+        [("".join(run[:slot]), "".join(run[slot + 1 :])), *suffix]
+        for run, suffix in zip(runs, above)
+        for slot in range(len(run))
+    ]
+
+
+def manifest(rows: list[tuple], fan_out: int = 8) -> list[tuple]:
+    """(doc_id, leaf, subroot, root, proof) for rows (doc_id, source, lang, n_chars, text)."""
+    by_language = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], leaf_of(*row))):
+        by_language[row[2]].append(row)
+    languages = sorted(by_language, key=lambda lang: (lang is not None, (lang or "").encode()))
+    trees = [_tree([leaf_of(*row) for row in by_language[lang]], fan_out) for lang in languages]
+    root, suffixes = _tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row[0], leaf_of(*row), subroot, root, proof + suffix)
+        for lang, (subroot, proofs), suffix in zip(languages, trees, suffixes)
+        for row, proof in zip(by_language[lang], proofs)
+    ]
+
+
+def fold_proof(leaf: str, proof: list) -> str:
+    for before, after in proof:
+        leaf = digest(before, leaf, after)
+    return leaf
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower_ascii(text or ""))
+
+
+def word_runs(text: str | None, size: int) -> list[bytes]:
+    words = plain_words(text)
+    return [" ".join(words[start : start + size]).encode() for start in range(len(words) - size + 1)]
+
+
+def importance_draw(rows: list[tuple], target: list, percent: int = 5, n_buckets: int = 10_000) -> list[tuple]:
+    """(doc_id, n_features, weight, score, rank, n_words) for rows (doc_id, text), spelling out every run."""
+
+    def buckets(text):
+        return [zlib.crc32(run) % n_buckets for size in (1, 2, 3) for run in word_runs(text, size)]
+
+    features = [buckets(text) for _, text in rows]
+    s, t = (Counter(bucket for each in side for bucket in each) for side in (features, map(buckets, target)))
+    s_all, t_all = s.total() + n_buckets, t.total() + n_buckets
+    gain = {b: math.floor(1000 * math.log((t[b] + 1) * s_all / ((s[b] + 1) * t_all))) for b in s}
+    scored = []
+    for (doc_id, text), own in zip(rows, features):
+        uniform = (int(digest("42:", "" if doc_id is None else str(doc_id))[:8], 16) + 0.5) / 2**32
+        weight = sum(gain[bucket] for bucket in own)
+        score = weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        scored.append([doc_id, len(own), weight, score, None, len(plain_words(text))])
+    eligible = sorted((row for row in scored if row[5] >= 20), key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, scored))
+
+
+def without_repeated_windows(texts: list[str | None], window: int) -> list[tuple]:
+    """Per text (n_bytes, removed spans as (start, length), kept bytes), from counting every window."""
+    encoded = [(text or "").encode() for text in texts]
+    seen = Counter(data[start : start + window] for data in encoded for start in range(len(data) - window + 1))
+    results = []
+    for data in encoded:
+        gone = bytearray(len(data))
+        for start in range(len(data) - window + 1):
+            if seen[data[start : start + window]] > 1:
+                gone[start : start + window] = b"x" * window
+        spans = [(found.start(), len(found[0])) for found in re.finditer(b"x+", gone)]
+        results.append((len(data), spans, bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)))
+    return results

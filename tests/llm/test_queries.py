@@ -108,6 +108,21 @@ def test_page_urls(spark, folder):
     assert_same_rows(queries.filter_page_urls(spark, folder), expected)
 
 
+def test_drawing_like_the_benchmark(spark, folder, texts):
+    target = [text for (text,) in read(folder, "benchmark.parquet", "text")]
+    expected = brute_force.importance_draw(list(texts.items()), target)
+    assert_same_rows(queries.draw_like_benchmark(spark, folder), expected)
+
+
+def test_substring_dedup(spark, folder, texts):
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, (n_bytes, spans, kept) in zip(texts, brute_force.without_repeated_windows(texts.values(), 400))
+    ]
+    assert any(0 < n_removed < n_bytes for _, n_bytes, n_removed, *_ in expected)
+    assert_same_rows(queries.deduplicate_substrings(spark, folder), expected)
+
+
 def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder, texts, byte_tokenizer, tmp_path):
     pieces = rows_of(corpus_pipeline.run(spark, folder, str(tmp_path)))
     passed, shortened, distinct = (
