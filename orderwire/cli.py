@@ -23,7 +23,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     else:
-        reading = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
+        read = kind.fromisoformat if kind in (date, datetime) else kind
+        is_optional = kind is not str and type(None) in typing.get_args(parameter.annotation)
+        reading = {"type": (lambda text: None if text == "none" else read(text)) if is_optional else read}
     if parameter.default is parameter.empty:
         presence = {"required": True}
     else:

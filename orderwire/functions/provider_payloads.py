@@ -23,10 +23,26 @@ ENTRY_FIELDS = {
     "event_datetime": "EventDateTime",
     "event_type": "EventType",
 }
-_ENTRY = pa.struct(dict.fromkeys([*ENTRY_FIELDS, "event_raw"], pa.string()))
+# Where an entry describes the message that we received, or the one that we sent.
+METADATA_PATHS = {
+    "message_id": "EventContent.InboxMessageMeta.MessageId",
+    "circulation_id": "EventContent.InboxMessageMeta.DocumentCirculationId",
+    "message_format": "EventContent.InboxMessageMeta.MessageFormat",
+    "document_type": "EventContent.InboxMessageMeta.DocumentDetails.DocumentType",
+    "sent_message_id": "EventContent.OutboxMessageMeta.MessageId",
+    "sent_circulation_id": "EventContent.OutboxMessageMeta.DocumentCirculationId",
+}
+_METADATA_KEYS = [path.split(".") for path in METADATA_PATHS.values()]
+_METADATA = pa.struct(dict.fromkeys(METADATA_PATHS, pa.string()))
+_ENTRY = pa.struct(dict.fromkeys([*ENTRY_FIELDS, "event_raw"], pa.string()) | {"meta": _METADATA})
 _PAGE = pa.struct({"last_event_id": pa.string(), "entries": pa.list_(_ENTRY)})
 
 
+def _read_entry(entry, source: str) -> tuple:
+    metadata = tuple([leaf(entry, *keys) for keys in _METADATA_KEYS])
+    return *[leaf(entry, key) for key in ENTRY_FIELDS.values()], source, metadata
+
+
 def _read_page(reader: JsonReader, payload: str) -> tuple | None:
     if (page := reader.object(payload)) is None:
         return None
@@ -35,14 +51,15 @@ def _read_page(reader: JsonReader, payload: str) -> tuple | None:
         return offset, [] if events is None else None
     written = list(reader.parts(payload))[1::2][[key for key, _ in page].index("Events")]
     entries = zip(events, reader.parts(written)) if isinstance(events, list) else [(events, written)]
-    return offset, [(*[leaf(entry, key) for key in ENTRY_FIELDS.values()], source) for entry, source in entries]
+    return offset, [_read_entry(entry, source) for entry, source in entries]
 
 
 def open_page(payload: Column | str) -> Column:
     """A feed page as (last_event_id, entries); null unless it is a valid JSON object.
 
-    An entry holds its ``ENTRY_FIELDS`` and, as ``event_raw``, its text exactly as written. A lone object in place
-    of the array of events is one entry, and absent events are none. For any other value ``entries`` is null.
+    An entry holds its ``ENTRY_FIELDS``, its text exactly as written as ``event_raw``, and its ``METADATA_PATHS`` as
+    ``meta``. A lone object in place of the array of events is one entry, and absent events are none. For any other
+    value ``entries`` is null.
     """
     return over_texts(_read_page, _PAGE, payload)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from orderwire.functions.provider_payloads import open_body
 from orderwire.functions.xml_tree import ROOT_NAME
 from orderwire.operators.inbox import HAS_BODY
-from orderwire.operators.scans import fits_broadcast, sift_payloads
+from orderwire.operators.scans import fits_broadcast
 
 BODY_KEY = ["box_id", "message_id"]
 # A body is read as the type of document that its event announces.
@@ -15,11 +15,10 @@ MESSAGE_KEY = [*BODY_KEY, "route"]
 def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
     """The bodies that routed ``events`` announce, once per route however many copies and events there are.
 
-    Unwanted bodies of a large table are shed as they are read. Copies are then dropped on the way into the one
-    shuffle that the join needs, or after the join if the requests are few enough to broadcast.
+    Copies are dropped on the way into the one shuffle that the join needs, or after the join if the requests are few
+    enough to broadcast.
     """
     requests = events.where(HAS_BODY).selectExpr(*MESSAGE_KEY).distinct()
-    bodies = sift_payloads(bodies, requests, BODY_KEY)
     if fits_broadcast(requests):
         return bodies.join(requests, BODY_KEY).dropDuplicates(MESSAGE_KEY)
     return bodies.dropDuplicates(BODY_KEY).join(requests, BODY_KEY)

@@ -6,20 +6,23 @@ from orderwire.functions.codes import fold, words
 from orderwire.operators.documents import explode_lines
 from orderwire.operators.keyed import first_per_key, lookup, with_keys_in
 from orderwire.operators.matching import LINE_ORDER, match_lines
+from orderwire.operators.pairs import all_pairs
 from orderwire.operators.similarity import similar_word_sets
 from orderwire.sources.scratch import materialize
 
 
-def _with_omitted(paired: DataFrame, responses: DataFrame, order_lines: DataFrame) -> DataFrame:
+def _with_omitted(paired: DataFrame, mentions: DataFrame, responses: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Response lines ``paired`` with order lines, as MATCHED or ADDED, plus each response's OMITTED order lines.
 
-    This is a full outer join written as a left join and an anti-join, which Spark can split on a hot key.
+    An order line is omitted unless it agrees with one of the response's ``mentions`` in their columns. This is a full
+    outer join written as a left join and an anti-join, which can be split on a hot key.
     """
-    key = ["message_id", "line_id"]
-    expected = order_lines.join(responses.selectExpr("message_id", "order_id"), "order_id")
-    omitted = lookup(expected, paired.where("line_id IS NOT NULL").selectExpr(*key).distinct(), key, "left_anti")
-    return paired.selectExpr("*", "IF(line_id IS NULL, 'ADDED', 'MATCHED') AS coverage").unionByName(
-        omitted.selectExpr("*", "'OMITTED' AS coverage"), allowMissingColumns=True
+    expected = all_pairs(order_lines, responses.selectExpr("message_id", "order_id"), ["order_id"])
+    omitted = lookup(expected, mentions.dropna().distinct(), mentions.columns, "left_anti")
+    return (
+        paired.selectExpr("*", "IF(line_id IS NULL, 'ADDED', 'MATCHED') AS coverage")
+        .unionByName(omitted.selectExpr("*", "'OMITTED' AS coverage"), allowMissingColumns=True)
+        .selectExpr(*paired.columns, "coverage")
     )
 
 
@@ -28,19 +31,20 @@ def coverage_by_gtin(responses: DataFrame, order_lines: DataFrame, gtin_type_id:
     paired = match_lines(explode_lines(responses), order_lines, gtin_type_id).selectExpr(
         "message_id", "line_pos", "line_id", "order_id", "gtin AS code"
     )
-    return _with_omitted(paired, responses, order_lines.selectExpr("order_id", "line_id", "identifier_code AS code"))
+    ordered = order_lines.selectExpr("order_id", "line_id", "identifier_code AS code")
+    return _with_omitted(paired, paired.select("message_id", "line_id"), responses, ordered)
 
 
 def coverage_by_buyer_code(responses: DataFrame, order_lines: DataFrame) -> DataFrame:
     """(message_id, line_pos, line_id, order_id, coverage), matching by product; a repeated product gives all pairs."""
     ordered = order_lines.selectExpr("order_id", "line_id", f"{fold('product_id')} AS product_key")
-    paired = (
-        explode_lines(responses)
-        .selectExpr("*", f"{fold('internal_buyer_code')} AS product_key")
-        .join(ordered, ["order_id", "product_key"], "left")
-        .selectExpr("message_id", "line_pos", "line_id", "order_id")
+    answered = explode_lines(responses).selectExpr(
+        "message_id", "line_pos", "order_id", f"{fold('internal_buyer_code')} AS product_key"
     )
-    return _with_omitted(paired, responses, ordered.drop("product_key"))
+    paired = all_pairs(answered, ordered, ["order_id", "product_key"], "left").selectExpr(
+        "message_id", "line_pos", "line_id", "order_id"
+    )
+    return _with_omitted(paired, answered.select("message_id", "product_key"), responses, ordered)
 
 
 def suggest_lines(lines: DataFrame, order_lines: DataFrame, min_similarity: float) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderwire import texts
 from orderwire.functions.codes import fold, one_of, quote, render, stable_id
 from orderwire.operators.bodies import MESSAGE_KEY
+from orderwire.operators.cures import with_lacks
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, lookup_nulls_equal
 from orderwire.operators.matching import IS_ORDER_ROW
 from orderwire.operators.reconcile import LINE_VALUES, describe_changes, reconcile_lines
@@ -236,28 +237,31 @@ def error_log(outcomes: DataFrame, compared_lines: DataFrame) -> DataFrame:
     )
 
 
-def mark_processed(inbox: DataFrame, outcomes: DataFrame, messages: DataFrame) -> DataFrame:
-    """The next inbox: all copies of an event are marked as tried, keep its document, and are flagged on success.
+def mark_processed(copies: DataFrame, attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Open ``copies`` after a run: all copies of an event keep its document, and are flagged if it succeeded.
 
-    Rows that are flagged and hold their document cannot change, so the XML of earlier runs bypasses the joins.
-    New XML joins last and moves once. Rows without a message are spread by their event id.
+    ``attempts`` has a row like an outcome for each pending event. The copies of one that is not ``processed`` are
+    marked ``waits``, and get what a retry needs: ``last_outcome``, what the event ``lacks`` and its parsed ``message``.
+    The XML joins last and moves once. Rows without a message are spread by their event id.
     """
-    is_done = "(is_processed AND document_xml IS NOT NULL) IS TRUE"
-    message = f"to_json(array({', '.join(MESSAGE_KEY)}))"
-    attempts = outcomes.selectExpr("event_id", "processed", f"IF(message_id IS NULL, NULL, {message}) AS announced")
-    marked = (
-        inbox.where(f"NOT {is_done}")
+    key = f"to_json(array({', '.join(MESSAGE_KEY)}))"
+    attempts = with_lacks(attempts).selectExpr(
+        "event_id", "processed", "outcome AS last_outcome", "lacks", f"IF(message_id IS NULL, NULL, {key}) AS announced"
+    )
+    fetched = messages.selectExpr(f"{key} AS announced", "document_xml AS xml", "struct(* EXCEPT (document_xml)) parsed")
+    return (
+        copies.drop("last_outcome", "lacks")
         .join(attempts, "event_id", "left")
-        .selectExpr("* EXCEPT (announced)", "coalesce(announced, concat('event ', event_id)) AS message")
-        .join(messages.selectExpr(f"{message} AS message", "document_xml AS fetched"), "message", "left")
+        .selectExpr("* EXCEPT (announced)", "coalesce(announced, concat('event ', event_id)) AS announced")
+        .join(fetched, "announced", "left")
         .selectExpr(
-            "* EXCEPT (is_processed, document_xml, was_tried, processed, message, fetched)",
+            "* EXCEPT (is_processed, document_xml, message, processed, announced, xml, parsed)",
             "IF(processed, true, is_processed) AS is_processed",
-            "coalesce(document_xml, fetched) AS document_xml",
-            "IF(processed IS NULL, was_tried, true) AS was_tried",
+            "coalesce(document_xml, xml) AS document_xml",
+            "coalesce(parsed, message) AS message",
+            "processed IS FALSE AS waits",
         )
     )
-    return marked.unionByName(inbox.where(is_done))
 
 
 def message_log(outcomes: DataFrame, messages: DataFrame) -> DataFrame:

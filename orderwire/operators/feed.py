@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from orderwire.functions.provider_payloads import open_page
-from orderwire.functions.times import read_instant
 from orderwire.operators.inbox import first_copies
-from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
+from orderwire.operators.keyed import aggregate, last_per_key, lookup
 from orderwire.operators.payloads import json_verdict
-from orderwire.operators.scans import sift, spread
+from orderwire.operators.scans import Change, spread
 from orderwire.sources.scratch import materialize
 
 
@@ -63,11 +62,10 @@ def events_after_offset(entries: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def new_events(entries: DataFrame, boxes: DataFrame, known: DataFrame) -> DataFrame:
-    """Inbox rows for the first unread entry of each event whose id is not in ``known``."""
-    unread = first_copies(events_after_offset(entries, boxes), "entry")
-    repeats = with_keys_in(sift(known, entries, ["event_id"]).distinct(), entries, ["event_id"])
-    return as_inbox_rows(unread.join(repeats, "event_id", "left_anti"))
+def new_entries(entries: DataFrame, boxes: DataFrame, known: Change) -> DataFrame:
+    """The first unread entry of each event, with its place, unless ``known`` picks its id out of the unread ones."""
+    unread = events_after_offset(entries, boxes)
+    return first_copies(spread(unread), "entry", "landing", "landed_at").join(known(unread), "event_id", "left_anti")
 
 
 def advance_offsets(boxes: DataFrame, parsed_pages: DataFrame) -> DataFrame:
@@ -89,11 +87,11 @@ def advance_offsets(boxes: DataFrame, parsed_pages: DataFrame) -> DataFrame:
 def rewind_offsets(boxes: DataFrame, entries: DataFrame, to: datetime) -> DataFrame:
     """``boxes`` with each offset just before the mailbox's first entry of the time ``to`` or later, UTC by default.
 
-    That is null if no entry comes before it. A mailbox without such an entry keeps its offset.
+    That is null if no entry comes before it. A mailbox without such an entry keeps its offset. Of ``entries`` only
+    box_id, page_seq, pos, event_id and event_ts are needed.
     """
     since = f"TIMESTAMP '{(to if to.tzinfo else to.replace(tzinfo=UTC)).isoformat()}'"
-    due = f"{read_instant('entry.event_datetime')} >= {since} AS due"
-    places = materialize(entries.selectExpr("box_id", "event_id", "struct(page_seq, pos) AS place", due))
+    places = entries.selectExpr("box_id", "event_id", "struct(page_seq, pos) AS place", f"event_ts >= {since} AS due")
     cuts = materialize(aggregate(places.where("due"), ["box_id"], "min(place) AS cut"))
     before = aggregate(
         lookup(places, cuts, ["box_id"], "inner"),

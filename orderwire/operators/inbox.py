@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from orderwire.functions.codes import is_code, one_of
 from orderwire.functions.json_text import json_values
+from orderwire.functions.provider_payloads import METADATA_PATHS
 from orderwire.functions.times import read_instant
 from orderwire.operators.keyed import first_per_key
-from orderwire.operators.scans import Change, sift, spread
 from orderwire.vocabulary import DOCUMENT_TYPES, INBOX_MESSAGE, MESSAGE_FORMAT, NOTICE_TYPES, OUTBOX_MESSAGE
 
 COPY_KEY = ("event_id", "page_seq", "pos")
@@ -23,56 +23,43 @@ HAS_BODY = one_of("route", [*DOCUMENT_TYPES, "UNKNOWN_DOC_TYPE"])
 IS_INCOMING = is_code("event_type", INBOX_MESSAGE)
 IS_SENDING = is_code("event_type", OUTBOX_MESSAGE)
 
-# Where an event's JSON describes the message that we received, or the one that we sent.
-_METADATA = {
-    "message_id": "EventContent.InboxMessageMeta.MessageId",
-    "circulation_id": "EventContent.InboxMessageMeta.DocumentCirculationId",
-    "message_format": "EventContent.InboxMessageMeta.MessageFormat",
-    "document_type": "EventContent.InboxMessageMeta.DocumentDetails.DocumentType",
-    "sent_message_id": "EventContent.OutboxMessageMeta.MessageId",
-    "sent_circulation_id": "EventContent.OutboxMessageMeta.DocumentCirculationId",
-}
 
+def with_stored_metadata(copies: DataFrame, wanted: str = "true") -> DataFrame:
+    """``copies`` with the struct ``meta``, as a load stored it, only where ``wanted`` holds."""
+    return copies.withColumn("meta", F.expr(f"IF({wanted}, meta, NULL)"))
 
-def with_metadata(events: DataFrame, wanted: str = "true") -> DataFrame:
-    """Add the struct ``meta`` with the fields of ``_METADATA``. Only the JSON of ``wanted`` events is parsed."""
-    return events.withColumn("meta", json_values(F.expr(f"IF({wanted}, event_raw, NULL)"), **_METADATA))
 
+def with_metadata(copies: DataFrame, wanted: str = "true") -> DataFrame:
+    """``with_stored_metadata``, parsing the JSON of those ``wanted`` copies whose file was written without ``meta``."""
+    parsed = json_values(F.expr(f"IF(meta IS NULL AND ({wanted}), event_raw, NULL)"), **METADATA_PATHS)
+    return copies.withColumn("meta", F.coalesce(F.expr(f"IF({wanted}, meta, NULL)"), parsed))
 
-def first_copies(inbox: DataFrame, *columns: str, meta_of: str | None = None) -> DataFrame:
-    """event_id, page_seq, pos and ``columns`` of each event, which may use ``meta`` where ``meta_of`` holds.
+
+def first_copies(copies: DataFrame, *columns: str) -> DataFrame:
+    """event_id, page_seq, pos and ``columns`` of each event.
 
     ``columns`` are evaluated before the shuffle, so the raw JSON does not travel unless it is asked for.
     """
-    copies = with_metadata(spread(inbox), meta_of) if meta_of else spread(inbox)
     return first_per_key(copies.selectExpr(*COPY_KEY, *columns), ["event_id"], FEED_ORDER)
 
 
-def ruling_out(inbox: DataFrame, *known: DataFrame) -> DataFrame:
-    """``inbox`` such that none of the ``known`` events is pending, whatever copies of them have landed since.
-
-    Each gets a copy without position or flag, which comes before all others.
-    """
-    for events in known:
-        inbox = inbox.unionByName(events.select("event_id"), allowMissingColumns=True)
-    return inbox
+def positions(copies: DataFrame) -> DataFrame:
+    """All that it takes to tell whether an event is pending."""
+    return copies.selectExpr(*COPY_KEY, "is_processed")
 
 
-def pending_events(inbox: DataFrame, describe: Change) -> DataFrame:
-    """The first copies that wait to be processed, as ``describe`` makes them. A null flag is not pending.
+def pending_events(waiting: DataFrame, others: DataFrame) -> DataFrame:
+    """Of the copies ``waiting``, whose flag is false, each event's first, unless one of ``others`` comes before it.
 
-    Only waiting copies are read in full. The others matter only if they come before one of those, so it is enough
-    to look at the positions of the few that may share its id.
+    ``others`` are the ``positions`` of copies whose flag is true or null. A bare event_id comes before any copy.
     """
-    waiting = inbox.where("is_processed = false")
-    others = inbox.where("is_processed IS NOT FALSE").selectExpr(*COPY_KEY, "is_processed")
-    copies = describe(spread(waiting)).unionByName(sift(others, waiting, ["event_id"]), allowMissingColumns=True)
+    copies = waiting.unionByName(others, allowMissingColumns=True)
     return first_per_key(copies, ["event_id"], f"{FEED_ORDER}, is_processed IS FALSE").where("NOT is_processed")
 
 
 def extract_message_meta(events: DataFrame) -> DataFrame:
-    """Add message_id, circulation_id, message_format and document_type for incoming messages."""
-    return with_metadata(events, IS_INCOMING).selectExpr(
+    """Add message_id, circulation_id, message_format and document_type, given ``meta`` for incoming messages only."""
+    return events.selectExpr(
         "* EXCEPT (meta)",
         "meta.message_id",
         "meta.circulation_id",
@@ -95,7 +82,7 @@ def route_events(events: DataFrame, message_format: str = MESSAGE_FORMAT) -> Dat
 
 
 def route_copies(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
-    """Inbox rows with their time, metadata and route.
+    """Inbox rows, given ``meta`` for incoming messages only, with their time, metadata and route.
 
     ``event_raw`` is kept only for unknown document types, whose error entries quote it.
     """
@@ -114,26 +101,17 @@ def route_copies(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> Data
     )
 
 
-def route_pending(inbox: DataFrame, message_format: str = MESSAGE_FORMAT) -> DataFrame:
-    """The pending events with the columns of ``route_copies``."""
-    return pending_events(inbox, lambda waiting: route_copies(waiting, message_format))
-
-
-def pending_sending_notices(inbox: DataFrame) -> DataFrame:
-    """The pending notices that a message of ours went out, with the provider's message and circulation ids."""
-
-    def describe(waiting: DataFrame) -> DataFrame:
-        return with_metadata(waiting, IS_SENDING).selectExpr(
-            *COPY_KEY,
-            "is_processed",
-            "box_id",
-            EVENT_TIME,
-            f"{IS_SENDING} AS is_sending",
-            "meta.sent_message_id AS message_id",
-            "meta.sent_circulation_id AS circulation_id",
-        )
-
-    return pending_events(inbox, describe).where("is_sending")
+def as_notices(copies: DataFrame) -> DataFrame:
+    """``copies`` with ``is_sending``, and the ids in their ``meta`` that the provider gave a message of ours."""
+    return copies.selectExpr(
+        *COPY_KEY,
+        "is_processed",
+        "box_id",
+        EVENT_TIME,
+        f"{IS_SENDING} AS is_sending",
+        "meta.sent_message_id AS message_id",
+        "meta.sent_circulation_id AS circulation_id",
+    )
 
 
 # Which events time an order's exchange, and their columns ``is_sending`` and ``circulation_id``.

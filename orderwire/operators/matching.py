@@ -12,14 +12,13 @@ from orderwire.functions.codes import fold, is_code, quote
 from orderwire.functions.times import read_date
 from orderwire.operators import documents
 from orderwire.operators.keyed import aggregate, first_per_key, last_per_key, lookup, with_keys_in
-from orderwire.operators.scans import sift
+from orderwire.sources.schemas import REGISTERED_AS, SENT_AS
 from orderwire.vocabulary import ORDER_DOC_TYPE
 
 IS_ORDER_ROW = is_code("doc_type", ORDER_DOC_TYPE)
 
 # Documents name an order by its number and calendar date.
 ORDER_KEY = ["order_number", "order_day"]
-REGISTERED_AS = [f"{fold('doc_name')} AS order_number", "CAST(doc_date AS DATE) AS order_day"]
 REFERRED_AS = [f"{fold('origin_number')} AS order_number", f"{read_date('origin_date')} AS order_day"]
 
 # Reports name a message that we sent by its id.
@@ -38,17 +37,14 @@ def order_index(registry: DataFrame, historic: bool = False) -> DataFrame:
     return aggregate(registry.where(IS_ORDER_ROW), REGISTERED_AS, f"max({order_id}) AS order_id")
 
 
-def held_order_index(registry: DataFrame, starting_registry: DataFrame) -> DataFrame:
-    """``order_index`` in which an order detached since the start keeps hold of its number and day.
+def held_order_index(registry: DataFrame, detached: DataFrame) -> DataFrame:
+    """``order_index`` in which the ``detached`` orders (order_number, order_day, doc_id) keep hold of their keys.
 
-    Documents for it find nothing until it is sent again, rather than a namesake that it used to hide.
+    Documents for such an order find nothing until it is sent again, rather than a namesake that it used to hide.
     """
-    rows = registry.selectExpr("*", "true AS live").union(starting_registry.selectExpr("*", "false"))
-    return aggregate(
-        rows.where(f"{IS_ORDER_ROW} AND doc_id IS NOT NULL"),
-        REGISTERED_AS,
-        "max_by(IF(live, doc_id, NULL), struct(doc_id, live)) AS order_id",
-    )
+    live = registry.where(f"{IS_ORDER_ROW} AND doc_id IS NOT NULL").selectExpr(*REGISTERED_AS, "doc_id", "true AS live")
+    rows = live.union(detached.selectExpr(*ORDER_KEY, "doc_id", "false"))
+    return aggregate(rows, ORDER_KEY, "max_by(IF(live, doc_id, NULL), struct(doc_id, live)) AS order_id")
 
 
 def rows_named_by(headers: DataFrame, registry: DataFrame) -> DataFrame:
@@ -64,12 +60,12 @@ def rows_reported_on(items: DataFrame, registry: DataFrame) -> DataFrame:
 def _rows_with_code(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     codes = other.selectExpr(f"{fold(other_column)} AS _code")
     coded = rows.selectExpr("*", f"{fold(column)} AS _code")
-    return with_keys_in(sift(coded, codes, ["_code"]), codes, ["_code"]).drop("_code")
+    return with_keys_in(coded, codes, ["_code"]).drop("_code")
 
 
 def lines_of(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The order lines whose order_id is that of one of ``orders``."""
-    return with_keys_in(sift(order_lines, orders, ["order_id"]), orders, ["order_id"])
+    return with_keys_in(order_lines, orders, ["order_id"])
 
 
 def match_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -142,7 +138,7 @@ def enrich_lines(lines: DataFrame, products: DataFrame, units: DataFrame) -> Dat
 
 def sent_message_index(registry: DataFrame) -> DataFrame:
     """(msg_key, doc_id, doc_type) of every sent message. Of ids that fold alike, the greatest counts."""
-    sent = registry.selectExpr(f"{fold('msg_id')} AS msg_key", "msg_id", "doc_id", "doc_type")
+    sent = registry.selectExpr(SENT_AS, "msg_id", "doc_id", "doc_type")
     return last_per_key(sent, ["msg_key"], "msg_id").drop("msg_id")
 
 

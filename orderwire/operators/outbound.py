@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwire.functions.codes import quote, stable_id
+from orderwire.functions.codes import quote
 from orderwire.operators.documents import MESSAGE_ROOT, REPORT_ROOT
 from orderwire.operators.keyed import aggregate, lookup, overall
 from orderwire.operators.matching import IS_ORDER_ROW, attach_units, lines_of
@@ -15,13 +15,21 @@ _NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def _text(value: str) -> str:
-    return f"regexp_replace({value}, r'{_NOT_XML}', ' ')"
+    return f"regexp_replace({value}, r'{_NOT_XML}', '')"
 
 
 def _time(local_time: str) -> str:
     return f"replace(CAST({local_time} AS STRING), ' ', 'T')"
 
 
+def _day(local_time: str) -> str:
+    return f"CAST(CAST({local_time} AS DATE) AS STRING)"
+
+
+def _number(value: str) -> str:
+    return f"CAST(try_cast({value} AS DECIMAL(18,6)) AS STRING)"
+
+
 def _element(**content: str) -> str:
     """A struct for ``to_xml``: ``_name`` is an attribute, ``_VALUE`` the text, and nulls are left out."""
     return f"named_struct({', '.join(f'{quote(name)}, {value}' for name, value in content.items())})"
@@ -36,28 +44,25 @@ def _business_message(document_type: str, **document: str) -> str:
     return _xml(MESSAGE_ROOT, _id="msg_id", interchangeHeader=header, **document)
 
 
-_PARTIES = {
-    "seller": _element(gln=_text("partner_gln"), name=_text("partner_name"), internalCode=_text("partner_id")),
-    "buyer": _element(gln=_text("sender_gln")),
-}
-_SHIP_TO = _element(gln=_text("store_gln"), name=_text("store_name"), internalCode=_text("store_id"))
+def _party(role: str) -> str:
+    return _element(gln=_text(f"{role}_gln"), name=_text(f"{role}_name"))
+
 
-# Quantities and prices go out in order units; in base units, with no unit named, if the rate is unusable.
-_RATE = "IF(rate != 0, rate, 1)"
+_PARTIES = {"seller": _party("partner"), "buyer": _party("sender"), "invoicee": _party("invoicee")}
 
 
 def _quantity(value: str) -> str:
-    measured = _element(_unitOfMeasure=f"IF(rate != 0, {_text('unit_code')}, NULL)", _VALUE=f"CAST({value} AS STRING)")
-    return f"IF({value} IS NULL, NULL, {measured})"
+    return f"IF({_number(value)} IS NULL, NULL, {_element(_unitOfMeasure=_text('unit_code'), _VALUE=_number(value))})"
 
 
+# Quantities and prices go out in order units, and are left out if the unit has no rate to convert by.
 _GOODS = {
     "gtin": _text("gtin"),
     "internalBuyerCode": _text("product_id"),
     "orderLineNumber": "line_no",
     "description": _text("item_name"),
-    "orderedQuantity": _quantity(f"CAST(volume / {_RATE} AS DECIMAL(38,6))"),
-    "netPrice": f"CAST(price * {_RATE} AS STRING)",
+    "orderedQuantity": _quantity("try_divide(volume, rate)"),
+    "netPrice": _number("try_multiply(price, nullif(rate, 0))"),
 }
 
 
@@ -67,19 +72,27 @@ def attach_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
     return orders.join(known, "store_id", "left")
 
 
-def attach_senders(rows: DataFrame, boxes: DataFrame, box_id: str, sender_gln: str | None = None) -> DataFrame:
-    """Add ``sender_box_id`` and ``sender_gln`` of our mailbox ``box_id``, unless ``sender_gln`` is given for all.
+def attach_senders(
+    rows: DataFrame, boxes: DataFrame, buyers: DataFrame, box_id: str, sender_gln: str | None = None
+) -> DataFrame:
+    """Add our mailbox ``box_id`` as ``sender_box_id``, with GLN and name of the ``sender`` behind it and the ``invoicee``.
 
-    In place of a mailbox that is not listed or has no GLN stands our main one: the first by id that has a GLN.
+    For a mailbox that is not listed or has no GLN stands the usable one with the lowest fallback rank, then id, if any.
+    The sender pays itself unless an invoicee is named. ``sender_gln``, if given, replaces the GLN of every mailbox.
     """
-    senders = boxes.where("trim(gln) != ''").selectExpr("struct(box_id, gln) AS sender")
+    senders = boxes.where("gln IS NOT NULL").join(buyers, "box_id", "left")
+    senders = senders.selectExpr("struct(fallback_rank, box_id, gln, name, invoicee_gln, invoicee_name) AS sender")
+    fallback = overall(senders.where("sender.fallback_rank IS NOT NULL"), "min(sender)")
     return (
         rows.join(senders, F.col(box_id) == F.col("sender.box_id"), "left")
-        .withColumn("sender", F.coalesce("sender", overall(senders, "min(sender)")))
+        .withColumn("sender", F.coalesce("sender", fallback))
         .selectExpr(
             "* EXCEPT (sender)",
             "sender.box_id AS sender_box_id",
             f"coalesce({quote(sender_gln)}, sender.gln) AS sender_gln",
+            "sender.name AS sender_name",
+            "coalesce(sender.invoicee_gln, sender_gln) AS invoicee_gln",
+            "IF(sender.invoicee_gln IS NULL, sender.name, sender.invoicee_name) AS invoicee_name",
         )
     )
 
@@ -120,19 +133,23 @@ def with_successors(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
     return lookup(orders, aggregate(successors, ["order_id"], "min(successor) AS replaced_by"), ["order_id"])
 
 
-def _in_parts(documents: DataFrame, lines: DataFrame, key: str, item: str, lines_per_message: int) -> DataFrame:
+def _in_parts(documents: DataFrame, lines: DataFrame, key: str, item: str, lines_per_message: int | None) -> DataFrame:
     """``documents`` with part, parts and ``items``: the expression ``item`` for that part's share of their ``lines``.
 
-    So no line is lost, and no message, row or task grows with the size of a document.
+    So no line is lost, and no message, row or task grows with the size of a document, unless None asks for one part.
     """
-    if lines_per_message < 1:
-        raise ValueError("lines_per_message must be at least 1")
+    if lines_per_message is not None and lines_per_message < 1:
+        raise ValueError("lines_per_message must be at least 1, or None")
+
+    def part_of(place: str) -> str:
+        return f"CAST({place} DIV {lines_per_message:d} + 1 AS INT)" if lines_per_message else "1"
+
     items = lines.selectExpr(key, "line_no IS NULL AS unnumbered", "line_no", "line_id", "line_pos", f"{item} AS item")
     numbered = running(items, [key], ["unnumbered", "line_no", "line_pos", "line_id"], place=("sum", "1L")).selectExpr(
-        key, "place", "item", f"CAST(coalesce(place, 0) DIV {lines_per_message:d} + 1 AS INT) AS part"
+        key, "place", "item", f"{part_of('coalesce(place, 0)')} AS part"
     )
     contents = aggregate(numbered, [key, "part"], "sort_array(collect_list(struct(place, item))).item AS items")
-    sizes = aggregate(items, [key], f"CAST((count(*) - 1) DIV {lines_per_message:d} + 1 AS INT) AS parts")
+    sizes = aggregate(items, [key], "count(*) AS n_lines").selectExpr(key, f"{part_of('(n_lines - 1)')} AS parts")
     return (
         documents.join(sizes, key, "left")
         .fillna({"parts": 1})
@@ -142,39 +159,36 @@ def _in_parts(documents: DataFrame, lines: DataFrame, key: str, item: str, lines
 
 
 def order_messages(
-    orders: DataFrame, order_lines: DataFrame, units: DataFrame, gtin_type_id: str, lines_per_message: int
+    orders: DataFrame, order_lines: DataFrame, units: DataFrame, gtin_type_id: str, lines_per_message: int | None
 ) -> DataFrame:
-    """ORDERS messages for ``orders_to_send`` with their supplier, store and sender: adds msg_id, part, parts and xml.
+    """ORDERS messages for ``orders_to_send`` with supplier, store and sender: adds msg_id, part, line_count and xml.
 
-    A line without a quantity, such as one that the supplier rejected, is marked Cancelled and its amounts are zero.
+    The id counts the order's earlier messages, so an order that is sent again has new ones.
     """
     lines = attach_units(lines_of(orders, order_lines), units).selectExpr(
         "*", f"IF(identifier_type_id = {quote(gtin_type_id)}, identifier_code, NULL) AS gtin", "0 AS line_pos"
     )
     item = _element(
-        _status="IF(volume = 0, 'Cancelled', NULL)",
         **_GOODS,
-        netAmount="CAST(IF(volume = 0, 0, net_sum) AS STRING)",
-        vATRate="CAST(CAST(vat * 100 AS DECIMAL(20,1)) AS STRING)",
-        vATAmount="CAST(IF(volume = 0, 0, vat_sum) AS STRING)",
+        netAmount=_number("net_sum"),
+        vATRate=f"IF(vat IS NULL, 'NOT_APPLICABLE', {_number('vat * 100')})",
+        vATAmount=_number("vat_sum"),
     )
     order = _element(
         _number=_text("name"),
-        _date=_time("order_date"),
-        _status="IF(earlier_messages = 0, 'Original', 'Replace')",
-        _part="part",
-        _parts="parts",
+        _date=_day("order_date"),
         **_PARTIES,
-        deliveryInfo=_element(requestedDeliveryDateTime=_time("due_date"), shipTo=_SHIP_TO),
+        deliveryInfo=_element(_date=_day("due_date"), shipTo=_party("store")),
         lineItems=_element(lineItem="items"),
     )
     return (
         _in_parts(orders, lines, "order_id", item, lines_per_message)
-        .selectExpr("*", f"{stable_id('order message', 'order_id', 'earlier_messages', 'part')} AS msg_id")
+        .selectExpr("*", "concat_ws('-', order_id, earlier_messages, part) AS msg_id")
         .selectExpr(
             "* EXCEPT (items)",
             "sender_box_id AS from_box_id",
             "box_id AS to_box_id",
+            "bigint(coalesce(array_size(items), 0)) AS line_count",
             f"{_business_message('ORDERS', order=order)} AS xml",
         )
     )
@@ -199,7 +213,7 @@ def address_replies(replies: DataFrame, addressed_orders: DataFrame, default_box
     )
 
 
-def receipt_messages(receipts: DataFrame, receipt_lines: DataFrame, lines_per_message: int) -> DataFrame:
+def receipt_messages(receipts: DataFrame, receipt_lines: DataFrame, lines_per_message: int | None) -> DataFrame:
     """A receiving advice (RECADV) with its lines for each addressed goods receipt that has a store and a sender."""
     item = _element(_status="verdict", **_GOODS, despatchedQuantity=_quantity("despatched_quantity"))
     advice = _element(
@@ -209,12 +223,12 @@ def receipt_messages(receipts: DataFrame, receipt_lines: DataFrame, lines_per_me
         _parts="parts",
         originOrder=_element(_number=_text("order_name"), _date=_time("order_date")),
         **_PARTIES,
-        deliveryInfo=_element(shipTo=_SHIP_TO),
+        deliveryInfo=_element(shipTo=_party("store")),
         lineItems=_element(lineItem="items"),
     )
     return (
         _in_parts(receipts, receipt_lines, "receipt_id", item, lines_per_message)
-        .selectExpr("*", f"{stable_id('receipt message', 'receipt_id', 'part')} AS msg_id", "'RECADV' AS kind")
+        .selectExpr("*", "'RECADV' AS kind", "concat_ws('-', event_id, kind, part) AS msg_id")
         .selectExpr("* EXCEPT (items)", f"{_business_message('RECADV', receivingAdvice=advice)} AS xml")
     )
 
@@ -237,7 +251,7 @@ def report_messages(acknowledgements: DataFrame) -> DataFrame:
     )
     return acknowledgements.selectExpr(
         "*",
-        f"{stable_id('report message', 'event_id')} AS msg_id",
         "'STSMSG' AS kind",
+        "concat_ws('-', event_id, kind, 1) AS msg_id",
         f"{_xml(REPORT_ROOT, reportItem=item)} AS xml",
     )

@@ -8,6 +8,7 @@ from orderwire.plans.changes import (
     suggest_lines_by_description,
     supplier_line_changes,
 )
+from orderwire.plans.confirmations import queue_resends, record_provider_ids
 from orderwire.plans.exports import (
     export_order_messages,
     export_receipts_and_reports,
@@ -88,6 +89,8 @@ __all__ = [
     "order_response_lines",
     "process_events",
     "queue_acknowledgements",
+    "queue_resends",
+    "record_provider_ids",
     "reexport_queue",
     "resolve_partner_mailboxes",
     "retry_pending_events",

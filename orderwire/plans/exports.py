@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.operators import outbound
 from orderwire.operators.matching import resolve_mailboxes
-from orderwire.operators.scans import sift
 from orderwire.plans import steps
 from orderwire.plans.ingest import ingest
 from orderwire.plans.processing import process
@@ -14,12 +13,17 @@ from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
-def _addressed_orders(warehouse: Warehouse) -> DataFrame:
+def _addressed_orders(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
     return resolve_mailboxes(
-        warehouse.read("purchase_orders"), warehouse.read("partners"), warehouse.settings.default_box_id
+        orders or warehouse.read("purchase_orders"), warehouse.read("partners"), warehouse.settings.default_box_id
     )
 
 
+def _with_parties(warehouse: Warehouse, rows: DataFrame, box_id: str, sender_gln: str | None) -> DataFrame:
+    rows = outbound.attach_stores(rows, warehouse.read("stores"))
+    return outbound.attach_senders(rows, warehouse.read("boxes"), warehouse.read("buyers"), box_id, sender_gln)
+
+
 def resolve_partner_mailboxes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the mailbox that each order is sent to: its supplier's, or else the default one."""
     return _addressed_orders(Warehouse(spark, input_dir, output_dir)).selectExpr(
@@ -37,15 +41,16 @@ def reexport_queue(
         return run.warehouse.save("export_queue", due)
 
 
-def _export_orders(warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int) -> None:
+def _export_orders(
+    warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int | None
+) -> None:
     due = outbound.orders_to_send(_addressed_orders(warehouse), warehouse.read("registry"))
     due = outbound.with_successors(due, warehouse.read("purchase_orders"))
-    due = outbound.attach_stores(due, warehouse.read("stores"))
-    due = materialize(outbound.attach_senders(due, warehouse.read("boxes"), "store_box_id", sender_gln))
+    due = materialize(_with_parties(warehouse, due, "store_box_id", sender_gln))
     messages = materialize(
         outbound.order_messages(
             due.where("replaced_by IS NULL"),
-            warehouse.read("order_lines"),
+            warehouse.near("order_lines", due.select("order_id")),
             warehouse.read("measure_units"),
             warehouse.settings.gtin_type_id,
             part_lines,
@@ -56,19 +61,20 @@ def _export_orders(warehouse: Warehouse, transaction: Transaction, sender_gln: s
     transaction.append("registry", outbound.register_orders(messages))
 
 
-def _export_replies(warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int) -> None:
+def _export_replies(
+    warehouse: Warehouse, transaction: Transaction, sender_gln: str | None, part_lines: int | None
+) -> None:
     exported, finished = warehouse.marks.get("exported_runs", 0), warehouse.marks.get("finished_runs", 0)
 
     def due(table: str) -> DataFrame:
         return warehouse.read(table).where(f"run_id > {exported} AND run_id <= {finished}")
 
     def addressed(replies: DataFrame) -> DataFrame:
-        orders = sift(_addressed_orders(warehouse), replies, ["order_id"])
+        orders = _addressed_orders(warehouse, warehouse.near("purchase_orders", replies.select("order_id")))
         return outbound.address_replies(replies, orders, warehouse.settings.default_box_id)
 
     receipts = addressed(due("receipts").join(due("receipt_queue"), "receipt_id", "left_semi"))
-    receipts = outbound.attach_stores(receipts, warehouse.read("stores"))
-    receipts = outbound.attach_senders(receipts, warehouse.read("boxes"), "from_box_id", sender_gln)
+    receipts = _with_parties(warehouse, receipts, "from_box_id", sender_gln)
     messages = materialize(outbound.receipt_messages(receipts, due("receipt_lines"), part_lines))
     transaction.append("outgoing_replies", messages)
     transaction.append("outgoing_replies", outbound.report_messages(addressed(due("acknowledgements"))))
@@ -82,19 +88,20 @@ def export_order_messages(
     output_dir: str | None = None,
     *,
     sender_gln: str | None = None,
-    lines_per_message: int = 1000,
+    lines_per_message: int | None = 100,
 ) -> DataFrame:
     """Write every new or detached order as XML for its supplier's mailbox; returns the messages.
 
     They are registered in the same commit, so an order is exported once and the answers to it resolve again.
-    An order leaves from its store's mailbox, or else from our main one, under that mailbox's GLN unless
-    ``sender_gln`` is given. A longer order than ``lines_per_message`` is sent whole, in numbered parts. An order
-    that another has replaced is not sent, as its goods would come twice, but listed in ``held_orders``.
+    An order leaves from its store's mailbox, or else from the best-ranked fallback, under that mailbox's GLN unless
+    ``sender_gln`` is given. A longer order than ``lines_per_message`` is sent whole, in numbered parts; None sends it
+    as one. An order that another has replaced is not sent, as its goods would come twice, but listed in ``held_orders``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     with scratch_scope(), warehouse.transaction("export_order_messages") as transaction:
         _export_orders(warehouse, transaction, sender_gln, lines_per_message)
-    return transaction.written("outgoing_orders")
+    messages = transaction.written("outgoing_orders")
+    return messages.select("order_id", "part", "msg_id", "from_box_id", "to_box_id", "line_count", "xml")
 
 
 def export_receipts_and_reports(
@@ -104,19 +111,20 @@ def export_receipts_and_reports(
     *,
     message_format: str = MESSAGE_FORMAT,
     sender_gln: str | None = None,
-    lines_per_message: int = 1000,
+    lines_per_receipt: int | None = 1000,
     process_first: bool = True,
 ) -> DataFrame:
     """Write the receipts and acknowledgements that finished runs have queued as XML; returns the messages.
 
     Each leaves from the mailbox that its event came to. The commit notes the last run exported, so each goes out
-    once. With ``process_first`` the pending events are processed beforehand.
+    once. A receipt is sent in parts of ``lines_per_receipt``, or as one for None. With ``process_first`` the pending
+    events are processed beforehand.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     if process_first:
         process(Run(warehouse, message_format, keep_xml=True), "export_receipts_and_reports")
     with scratch_scope(), warehouse.transaction("export_receipts_and_reports") as transaction:
-        _export_replies(warehouse, transaction, sender_gln, lines_per_message)
+        _export_replies(warehouse, transaction, sender_gln, lines_per_receipt)
     return transaction.written("outgoing_replies")
 
 
@@ -127,7 +135,8 @@ def run_exchange_cycle(
     *,
     message_format: str = MESSAGE_FORMAT,
     sender_gln: str | None = None,
-    lines_per_message: int = 1000,
+    lines_per_message: int | None = 100,
+    lines_per_receipt: int | None = 1000,
 ) -> DataFrame:
     """The whole exchange with suppliers: load pages, process events, and write all that is due to go out.
 
@@ -143,7 +152,7 @@ def run_exchange_cycle(
             transaction.marks["cycle_awaits_export"] = True
     with scratch_scope(), warehouse.transaction("run_exchange_cycle") as transaction:
         _export_orders(warehouse, transaction, sender_gln, lines_per_message)
-        _export_replies(warehouse, transaction, sender_gln, lines_per_message)
+        _export_replies(warehouse, transaction, sender_gln, lines_per_receipt)
         del transaction.marks["cycle_awaits_export"]
     replies = transaction.written("outgoing_replies")
     return replies.union(transaction.written("outgoing_orders").selectExpr("*", "'ORDERS' AS kind").to(replies.schema))

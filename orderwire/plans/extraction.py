@@ -7,16 +7,23 @@ from orderwire.operators import documents, inbox, matching, payloads
 from orderwire.operators.bodies import MESSAGE_KEY, decode_bodies, requested_bodies
 from orderwire.operators.keyed import aggregate, lookup
 from orderwire.operators.scans import parse_once
+from orderwire.plans.indexes import bodies_near
+from orderwire.plans.queue import WorkQueue
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
-def validate_payloads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort all landed pages and bodies into VALID, NON_OBJECT and MALFORMED, and quarantine the last two."""
+def validate_payloads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landed: str | None = None
+) -> DataFrame:
+    """Sort all landed pages and bodies into VALID, NON_OBJECT and MALFORMED, and quarantine the last two.
+
+    A condition ``landed`` on their partition columns, such as "day >= '2024-03-01'", leaves other folders unread.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
     pages, bodies = (
-        payloads.validate_payloads(warehouse.read(table)).selectExpr(
+        payloads.validate_payloads(warehouse.landed(table).rows(where=landed)).selectExpr(
             f"{quote(table)} AS source",
             f"CAST({key} AS STRING) AS record_id",
             "verdict",
@@ -29,10 +36,13 @@ def validate_payloads(spark: SparkSession, input_dir: str, output_dir: str | Non
     return verdicts.drop("payload")
 
 
-def convert_json_to_xml(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def convert_json_to_xml(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landed: str | None = None
+) -> DataFrame:
     """Convert each landed page to XML, for consumers that read only that; quarantine those that cannot be.
 
-    For any other JSON column, use ``operators.payloads.json_to_xml``.
+    ``landed`` picks partitions as in ``validate_payloads``. For any other JSON column, use
+    ``operators.payloads.json_to_xml``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
 
@@ -40,7 +50,7 @@ def convert_json_to_xml(spark: SparkSession, input_dir: str, output_dir: str | N
         return payloads.json_to_xml(pages).selectExpr("page_seq", "xml", "IF(xml IS NULL, payload, NULL) AS payload")
 
     with scratch_scope(), warehouse.transaction("convert_json_to_xml") as transaction:
-        converted = materialize(parse_once(warehouse.read("event_pages"), ["page_seq"], convert))
+        converted = materialize(parse_once(warehouse.landed("event_pages").rows(where=landed), ["page_seq"], convert))
         refused = payloads.quarantine_rows(converted.where("xml IS NULL"), "event_pages", "page_seq", "'UNCONVERTIBLE'")
         transaction.replace("converted_pages", converted)
         transaction.replace("conversion_quarantine", refused)
@@ -51,7 +61,7 @@ def route_inbox_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, message_format: str = MESSAGE_FORMAT
 ) -> DataFrame:
     """Say where each pending event goes, from its envelope alone and before any body is read."""
-    return inbox.route_pending(Warehouse(spark, input_dir, output_dir).read("inbox"), message_format).selectExpr(
+    return WorkQueue(Warehouse(spark, input_dir, output_dir)).route_pending(message_format).selectExpr(
         "event_id", "event_ts", "message_id", "circulation_id", "message_format", "document_type", "route"
     )
 
@@ -62,10 +72,10 @@ def decode_message_bodies(
     """Decode each pending message's body to XML, or say at which layer it fails; quarantine the bad ones."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     with scratch_scope(), warehouse.transaction("decode_message_bodies") as transaction:
-        routed = inbox.route_pending(warehouse.read("inbox"), message_format)
+        routed = WorkQueue(warehouse).route_pending(message_format)
         events = materialize(routed.where(inbox.HAS_BODY).selectExpr("event_id", *MESSAGE_KEY))
         decoded = materialize(
-            decode_bodies(requested_bodies(warehouse.read("bodies"), events)).selectExpr(
+            decode_bodies(requested_bodies(bodies_near(warehouse, events), events)).selectExpr(
                 *MESSAGE_KEY, "state", "document_xml", "IF(state = 'OK', NULL, payload) AS payload"
             )
         )

@@ -7,60 +7,84 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwire.functions.times import read_instant, utc_day
 from orderwire.operators import feed
 from orderwire.operators.bodies import BODY_KEY
-from orderwire.operators.inbox import FEED_ORDER, HAS_BODY, route_pending
-from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal, overall
+from orderwire.operators.inbox import FEED_ORDER, HAS_BODY
+from orderwire.operators.keyed import aggregate, first_per_key, lookup, lookup_nulls_equal, overall
 from orderwire.operators.payloads import quarantine_rows
-from orderwire.operators.scans import files_with
+from orderwire.plans import indexes
+from orderwire.plans.queue import EVENT_KEY, WorkQueue
 from orderwire.sources.schemas import RUN_COLUMNS
 from orderwire.sources.scratch import materialize, scratch_scope
-from orderwire.sources.warehouse import Transaction, Warehouse
+from orderwire.sources.warehouse import Tables, Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
+_OFFSET = ["box_id", "last_event_id"]
+_OPENS_PAGE = "was_read AND coalesce(pos, 0) = 0"
 
-def known_events(warehouse: Warehouse) -> DataFrame:
-    """The event_id of every inbox row, archived ones included."""
-    return warehouse.read("inbox").select("event_id").union(warehouse.read("inbox_archive").select("event_id"))
 
+def _mailboxes(tables: Tables) -> DataFrame:
+    """Each offset, with ``is_own`` if a load left it so, and then also ``has_pages`` and the ``page_seq`` it is from."""
+    positions = tables.read("feed_positions").selectExpr("*", "true AS is_own")
+    return lookup_nulls_equal(tables.read("boxes").select(*_OFFSET), positions, _OFFSET)
 
-def _own_offsets(transaction: Transaction) -> DataFrame:
-    """(box_id, last_event_id, page_seq) of the mailboxes whose offset is still the one that a load left."""
-    offsets = transaction.read("boxes").select("box_id", "last_event_id")
-    return lookup_nulls_equal(transaction.read("feed_positions"), offsets, offsets.columns, "left_semi")
 
+def record_pages(transaction: Transaction, job: str, entries: DataFrame, revisited: DataFrame | None = None) -> None:
+    """Store what exploded pages with ``was_read`` lead to besides events: offsets, the feed index and quarantine.
 
-def record_pages(transaction: Transaction, entries: DataFrame) -> None:
-    """Store what exploded pages lead to besides events: offsets, which pages are read, and quarantine.
-
-    A page that lands late does not move an offset back.
+    ``revisited`` index rows count for the offsets too. A page that lands late does not move an offset back.
     """
-    pages, own = entries.where("coalesce(pos, 0) = 0"), _own_offsets(transaction)
-    boxes = feed.advance_offsets(transaction.read("boxes"), own.union(pages.select(*own.columns)))
+    pages = _mailboxes(transaction).where("has_pages").select(*_OFFSET, "page_seq")
+    for source in filter(None, [entries, revisited]):
+        pages = pages.union(source.where(_OPENS_PAGE).select(*pages.columns))
+    boxes = feed.advance_offsets(transaction.read("boxes"), pages)
     transaction.replace("boxes", boxes)
-    transaction.replace("feed_positions", boxes.where("has_pages"))
-    new = pages.where("read_before IS NOT TRUE")
-    transaction.append("read_pages", new.select("page_seq").distinct())
-    transaction.append("page_quarantine", quarantine_rows(new.where("verdict != 'VALID'"), "event_pages", "page_seq"))
+    transaction.replace("feed_positions", boxes)
+    bad = entries.where("was_read AND verdict != 'VALID'")
+    transaction.append("page_quarantine", quarantine_rows(bad, "event_pages", "page_seq"))
+    indexes.index_entries(transaction, entries)
+    transaction.marks.setdefault("last_loads", {})[job] = transaction.commit
+
+
+def _revisited(warehouse: Warehouse, boxes: DataFrame) -> DataFrame | None:
+    """The feed index of the mailboxes that were listed, or whose offset was set, since the last load, if any."""
+    moved = boxes.where("is_own IS NULL").select("box_id")
+    if not warehouse.is_stored("feed_index") or moved.isEmpty():
+        return None
+    return warehouse.read("feed_index").join(materialize(moved), "box_id", "left_semi")
+
+
+def _with_indexed_entries_read(warehouse: Warehouse, due: DataFrame) -> DataFrame:
+    """``due`` entries, of which those that come from the feed index get their content from their pages."""
+    due = materialize(due)
+    indexed, place = due.where("entry IS NULL"), ["page_seq", "pos"]
+    again = feed.explode_events(feed.parse_pages(indexes.pages_of(warehouse, indexed)))
+    again = again.join(indexed, place, "left_semi").dropDuplicates(place)
+    return due.where("entry IS NOT NULL").union(again.select(*due.columns))
 
 
 def ingest(warehouse: Warehouse) -> DataFrame:
     """Commit one load and return the inbox rows that it added.
 
-    A mailbox whose offset is as the last load left it goes on with the pages not read yet, whatever their numbers.
-    An offset from elsewhere, at the first load or changed since, is looked up in all the mailbox's pages.
+    A load parses the pages in new files, whatever their numbers. An offset from elsewhere, at the first load or set
+    since, is looked up among those and in the feed index. An older page is parsed again only if an event behind such
+    an offset is missing from the inbox, or for the first time if its mailbox has only now been listed.
     """
     with scratch_scope(), warehouse.transaction("ingest_events") as transaction:
-        resuming = _own_offsets(transaction).selectExpr("box_id", "true AS resumes")
-        boxes = warehouse.read("boxes").join(resuming, "box_id", "left")
-        read = warehouse.read("read_pages").selectExpr("page_seq", "true AS read_before")
-
-        def due(pages: DataFrame) -> DataFrame:
-            listed = pages.join(boxes.select("box_id", "resumes"), "box_id")
-            return listed.join(read, "page_seq", "left").where("(resumes AND read_before) IS NOT TRUE")
-
-        entries = materialize(feed.explode_pages(feed.parse_pages(due(files_with(warehouse.read("event_pages"), due)))))
-        with_id = entries.where("event_id IS NOT NULL")
-        transaction.append("inbox", feed.new_events(with_id, boxes.where("resumes IS NULL"), known_events(warehouse)))
-        record_pages(transaction, entries)
+        boxes = _mailboxes(warehouse)
+        pages = indexes.unread_pages(warehouse, indexes.new_payloads(warehouse, "event_pages"))
+        if revisited := _revisited(warehouse, boxes):
+            waiting = lookup(revisited.where("NOT was_read"), revisited.where(_OPENS_PAGE), ["page_seq"], "left_anti")
+            pages = pages.union(indexes.pages_of(warehouse, materialize(waiting)))
+        pages = pages.join(warehouse.read("boxes").selectExpr("box_id", "true AS listed"), "box_id", "left").selectExpr(
+            "* EXCEPT (listed, payload)", "listed IS TRUE AS was_read", "IF(listed, payload, NULL) AS payload"
+        )
+        entries = materialize(feed.explode_pages(feed.parse_pages(pages)))
+
+        candidates = entries.unionByName(revisited, allowMissingColumns=True) if revisited else entries
+        searched = boxes.where("has_pages IS NOT TRUE")
+        due = feed.new_entries(candidates.where("event_id IS NOT NULL"), searched, WorkQueue(warehouse).known)
+        transaction.append("inbox", feed.as_inbox_rows(_with_indexed_entries_read(warehouse, due) if revisited else due))
+        record_pages(transaction, "ingest_events", entries, revisited)
+        transaction.mark_files_seen("event_pages")
     return transaction.written("inbox")
 
 
@@ -81,20 +105,22 @@ def rewind_mailboxes(
 
     Returns the events that either load added, each with the offset from which its page's mailbox was read.
     Stored events are not loaded twice and keep their flags. The three steps are a commit each and can be repeated.
+    The new offsets come from the feed index, and only the pages that hold a recovered event are parsed again.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    pages = warehouse.read("event_pages")
 
     def load(number: int) -> DataFrame:
         offsets = warehouse.read("boxes").selectExpr("box_id", "last_event_id AS offset_event_id")
-        asked = pages.select("page_seq", "box_id").distinct().join(offsets, "box_id").drop("box_id")
-        return ingest(warehouse).join(asked, "page_seq").selectExpr("*", f"{number} AS loaded_in_run")
+        added = ingest(warehouse)
+        pages = warehouse.read("feed_index").where(_OPENS_PAGE).select("page_seq", "box_id").distinct()
+        asked = pages.join(offsets, "box_id").drop("box_id")
+        return added.join(asked, "page_seq").selectExpr("*", f"{number} AS loaded_in_run")
 
     first = load(1)
     with scratch_scope(), warehouse.transaction("rewind_mailboxes") as transaction:
-        entries = feed.explode_events(feed.parse_pages(pages))
+        entries = warehouse.read("feed_index").where("event_id IS NOT NULL")
         transaction.replace("boxes", feed.rewind_offsets(warehouse.read("boxes"), entries, to))
-        transaction.replace("feed_positions", warehouse.empty("feed_positions"))
+        transaction.clear("feed_positions")
     return first.union(load(2)).select("event_id", "loaded_in_run", "box_id", "page_seq", "pos", "offset_event_id")
 
 
@@ -120,10 +146,9 @@ def list_fetch_requests(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     pages = warehouse.read("boxes").selectExpr("'PAGE' AS kind", "box_id", "last_event_id AS after_event_id")
-    waiting = route_pending(warehouse.read("inbox"), message_format).where(HAS_BODY).dropna(subset=BODY_KEY)
-    bodies = aggregate(waiting, BODY_KEY, "'BODY' AS kind", "count(*) AS waiting_events").join(
-        warehouse.read("bodies").selectExpr(*BODY_KEY).distinct(), BODY_KEY, "left_anti"
-    )
+    waiting = WorkQueue(warehouse).route_pending(message_format).where(HAS_BODY).dropna(subset=BODY_KEY)
+    wanted = materialize(aggregate(waiting, BODY_KEY, "'BODY' AS kind", "count(*) AS waiting_events"))
+    bodies = wanted.join(indexes.bodies_near(warehouse, wanted).selectExpr(*BODY_KEY).distinct(), BODY_KEY, "left_anti")
     return warehouse.save("fetch_requests", pages.unionByName(bodies, allowMissingColumns=True))
 
 
@@ -133,18 +158,33 @@ def compact_inbox(
     """Drop repeated events from the inbox and move old processed ones to an archive, in folders by day.
 
     Old means more than ``keep_days`` before the newest event's day. Returns each event's tier and how many
-    copies it had. Archived events still count as known when pages are loaded.
+    copies it had. An archived event stays known and finished, reports still count it, and a copy of it that has
+    landed since is dropped.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
+    queue, finished_ids = WorkQueue(warehouse), warehouse.read("finished_ids")
+    copies = queue.described(queue.open_copies).unionByName(warehouse.read("finished_events"), allowMissingColumns=True)
     events = materialize(
-        first_per_key(warehouse.read("inbox"), ["event_id"], FEED_ORDER, "count(*) AS copies").selectExpr(
-            "*", f"{utc_day(read_instant('event_datetime'))} AS event_day"
+        first_per_key(copies, EVENT_KEY, f"{FEED_ORDER}, is_processed IS FALSE, last_outcome IS NULL", "count(*) copies")
+        .join(finished_ids.selectExpr("event_id", "true AS was_finished"), EVENT_KEY, "left")
+        .join(warehouse.read("inbox_archive").selectExpr("event_id", "true AS in_archive").distinct(), EVENT_KEY, "left")
+        .selectExpr(
+            "*",
+            f"{utc_day(read_instant('event_datetime'))} AS event_day",
+            "is_processed IS FALSE AND was_finished IS NULL AS is_pending",
+            "in_archive IS TRUE AND NOT is_pending AS was_archived",
         )
     )
+    is_old = f"is_processed AND datediff(newest_day, event_day) > {keep_days:d}"
     tiered = events.withColumn("newest_day", overall(events, "max(event_day)")).selectExpr(
-        "*", f"IF(is_processed AND datediff(newest_day, event_day) > {keep_days:d}, 'archive', 'live') AS tier"
+        "*", f"IF(was_archived OR {is_old}, 'archive', 'live') AS tier"
     )
+    newly_archived = tiered.where("tier = 'archive' AND NOT was_archived")
+    newly_finished = events.where("NOT is_pending AND was_finished IS NULL").select(*EVENT_KEY)
     with warehouse.transaction("compact_inbox") as transaction:
-        transaction.replace("inbox", tiered.where("tier = 'live'"))
-        transaction.append("inbox_archive", tiered.where("tier = 'archive'").hint("rebalance", "event_day"))
+        transaction.replace("inbox", events.where("is_pending AND last_outcome IS NULL"))
+        transaction.replace("failed_events", events.where("is_pending AND last_outcome IS NOT NULL"))
+        transaction.replace("finished_events", tiered.where("NOT is_pending AND tier = 'live'"))
+        transaction.replace("finished_ids", finished_ids.union(newly_finished))
+        transaction.append("inbox_archive", newly_archived.hint("rebalance", "event_day"))
     return tiered.selectExpr("event_id", "page_seq", "pos", "is_processed", "copies", "event_day", "tier")

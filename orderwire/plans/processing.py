@@ -11,7 +11,7 @@ from orderwire.plans import steps
 from orderwire.plans.ingest import ingest
 from orderwire.plans.run import Run, Step
 from orderwire.sources.scratch import materialize, scratch_scope
-from orderwire.sources.warehouse import Warehouse
+from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
 
@@ -154,6 +154,15 @@ class _NextRuns(Run):
         self.outcomes = backlog.outcomes.where(due).join(logged, ["event_id", "outcome"], "left_anti")
         self.staged = backlog.staged.where(due)
         self.documents, self.messages, self.lines = backlog.documents, backlog.messages, backlog.lines
+        self._pending = backlog.outcomes.where(f"run_id >= {self.id} OR NOT processed")
+
+    def file_events(self, transaction: Transaction) -> None:
+        attempts = self._pending.selectExpr(
+            "* EXCEPT (outcome, processed)",
+            f"IF(run_id <= {self.last_id}, outcome, NULL) AS outcome",
+            f"processed AND run_id <= {self.last_id} AS processed",
+        )
+        self.queue.file(transaction, attempts, self.documents)
 
     def receipt_lines(self, staged: DataFrame | None = None) -> DataFrame:
         return super().receipt_lines(self.staged if self.last_id > self.id else staged)

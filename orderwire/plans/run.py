@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from orderwire.operators import effects, inbox, matching, outcomes, receipts, reconcile, scans
+from orderwire.operators import effects, inbox, matching, outcomes, receipts, reconcile
+from orderwire.operators.bodies import MESSAGE_KEY
+from orderwire.operators.keyed import last_per_key, lookup
+from orderwire.plans.indexes import bodies_near
+from orderwire.plans.queue import WorkQueue
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
@@ -53,11 +57,15 @@ class Run:
         self._kept_stages: dict[str, str] = dict(so_far.get("stages", {}))
         self._keep_stages_in: str | None = None
 
+    @cached_property
+    def queue(self) -> WorkQueue:
+        """The copies of events that the run looks at."""
+        return WorkQueue(self.start)
+
     @cached_property
     def events(self) -> DataFrame:
         """The routed events to act on."""
-        copies = inbox.ruling_out(self.start.read("inbox"), self.start.read("inbox_archive"))
-        return self._stage("events", lambda: inbox.route_pending(copies, self.message_format))
+        return self._stage("events", lambda: self.queue.route_pending(self.message_format))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -96,8 +104,16 @@ class Run:
 
     @cached_property
     def sending_notices(self) -> DataFrame:
-        """The pending notices that a message of ours went out, with the document it carried."""
-        return self._stage("sending_notices", self._match_sending_notices)
+        """The pending notices that a message of ours went out, with the document it carried.
+
+        Notices and provider ids that have come since the run began count too, as they alter no outcome.
+        """
+        notices = materialize(WorkQueue(self.warehouse).sending_notices())
+        sent = self.start.near("registry", notices.select("circulation_id"))
+        if self.warehouse.commit != self.start.commit:
+            sent = sent.union(self.warehouse.near("registry", notices.select("circulation_id")))
+        matched = matching.match_outbox_events(notices, sent.where(self.visible))
+        return materialize(matched.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq"))
 
     def receipt_lines(self, staged: DataFrame | None = None) -> DataFrame:
         """The lines of the run's goods receipts, from their orders as they stood when the run began."""
@@ -105,19 +121,37 @@ class Run:
         return receipts.receipt_lines(
             made,
             self.messages,
-            scans.sift(self.start.read("order_lines"), made, ["order_id"]),
+            self.start.near("order_lines", made.select("order_id")),
             self.start.read("measure_units"),
             self.start.settings.gtin_type_id,
             staged,
         )
 
     def read_messages(self, keep_xml: bool) -> DataFrame:
-        """Parse the bodies that the events announce."""
-        return outcomes.read_messages(self.events, self.start.read("bodies"), keep_xml)
+        """The messages that the events announce: from the wait list if they were parsed before, else from bodies.
 
-    def order_index(self, named: scans.Change) -> DataFrame:
-        """The orders by number and day, from the registry rows that ``named`` picks. Streams do this differently."""
-        return matching.order_index(named(self.registry))
+        For a body that was found unreadable, only the files that have landed since are searched.
+        """
+        if not self.start.is_stored("failed_events"):
+            return outcomes.read_messages(self.events, bodies_near(self.start, self.events), keep_xml)
+        kept = self.queue.failed.where("message IS NOT NULL").selectExpr("message.*", "document_xml")
+        kept = last_per_key(kept if keep_xml else kept.drop("document_xml"), MESSAGE_KEY, "readable")
+        events = lookup(self.events.where(inbox.HAS_BODY), kept.select(*MESSAGE_KEY, "readable"), MESSAGE_KEY)
+        unread = materialize(events.where("readable IS NOT TRUE").select(*MESSAGE_KEY, "readable"))
+        parsed = outcomes.read_messages(unread, bodies_near(self.start, unread.where("readable IS NULL")), keep_xml)
+        return parsed.unionByName(kept.where("readable"))
+
+    def order_index(self, registry: DataFrame, keys: DataFrame) -> DataFrame:
+        """The orders by number and day, from ``registry`` rows that cover ``keys``. Streams do this differently."""
+        return matching.order_index(registry)
+
+    def file_events(self, transaction: Transaction) -> None:
+        """Flag and file the open copies. Events that landed while the run was partly stored wait for the next."""
+        queue, attempts = self.queue, self.outcomes
+        if self._stored_steps:
+            queue = WorkQueue(transaction)
+            attempts = queue.pending().select("event_id").join(attempts, "event_id", "left").fillna({"processed": False})
+        queue.file(transaction, attempts, self.documents)
 
     def sequence(self, judged: DataFrame) -> DataFrame:
         """Bring in the order of events. A drain does this differently."""
@@ -181,26 +215,28 @@ class Run:
     def _resolve_messages(self) -> DataFrame:
         parsed = self.documents.drop("document_xml") if self.keep_xml else self.read_messages(keep_xml=False)
         parsed = parsed.where("readable").drop("readable")
-        if scans.is_large(self.registry):
-            parsed = parsed if self.keep_xml else materialize(parsed)
-            orders = self.order_index(partial(matching.rows_named_by, parsed))
-            reported_on = matching.rows_reported_on(parsed, self.registry)
+        is_large = self.start.is_large("registry")
+        if is_large and not self.keep_xml:
+            parsed = materialize(parsed)
+        keys = parsed.selectExpr(*matching.REFERRED_AS)
+        if is_large:
+            named = matching.rows_named_by(parsed, self._registry_near(keys))
+            reported_on = matching.rows_reported_on(parsed, self._registry_near(parsed.selectExpr(matching.REPORTED_AS)))
         else:
-            orders, reported_on = self.order_index(lambda rows: rows), self.registry
-        return outcomes.resolve_messages(parsed, orders, matching.sent_message_index(reported_on))
+            named = reported_on = self.registry
+        return outcomes.resolve_messages(parsed, self.order_index(named, keys), matching.sent_message_index(reported_on))
+
+    def _registry_near(self, keys: DataFrame) -> DataFrame:
+        return self.start.near("registry", keys).where(self.visible)
 
     def _compare_lines(self) -> DataFrame:
         changes = self.messages.where("order_id IS NOT NULL AND lines IS NOT NULL")
         return reconcile.compare_lines(
             changes.selectExpr("message_id", "order_id", "lines"),
-            matching.lines_of(changes, self.start.read("order_lines")),
+            matching.lines_of(changes, self.start.near("order_lines", changes.select("order_id"))),
             self.start.read("products"),
             self.start.read("measure_units"),
             self.start.settings.gtin_type_id,
             *reconcile.LINE_VALUES,
             "comment",
         )
-
-    def _match_sending_notices(self) -> DataFrame:
-        notices = matching.match_outbox_events(inbox.pending_sending_notices(self.start.read("inbox")), self.registry)
-        return notices.selectExpr("*", f"{self.id}L AS run_id", f"{self.event_order} AS seq")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from orderwire.operators import effects, revisions
+from orderwire.plans.indexes import index_bodies
 from orderwire.plans.run import Run, Step
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction
@@ -21,13 +22,14 @@ def set_order_status(transaction: Transaction, run: Run) -> None:
 
 @_stores("changed lines")
 def edit_lines(transaction: Transaction, run: Run) -> None:
-    mentioned = run.line_changes.select("line_id")
-    transaction.update("order_lines", mentioned, lambda lines: effects.apply_line_changes(lines, run.line_changes))
+    changed = effects.changed_documents(run.outcomes).toDF("order_id")
+    transaction.update("order_lines", changed, lambda lines: effects.apply_line_changes(lines, run.line_changes))
 
 
 @_stores("changed lines")
 def add_successor_lines(transaction: Transaction, run: Run) -> None:
-    transaction.append("order_lines", revisions.successor_lines(run.start.read("order_lines"), run.staged))
+    lines = run.start.near("order_lines", run.staged.select("order_id"))
+    transaction.append("order_lines", revisions.successor_lines(lines, run.staged))
 
 
 @_stores("changed orders")
@@ -49,10 +51,9 @@ def retire_orders(as_of: datetime) -> Step:
     """The step that retires changed orders under a name stamped with ``as_of`` and creates their successors."""
 
     def write(transaction: Transaction, run: Run) -> None:
-        versions = materialize(
-            revisions.order_versions(run.start.read("purchase_orders"), run.outcomes, run.registry, as_of)
-        )
         changed = effects.changed_documents(run.outcomes)
+        orders, sent = run.start.near("purchase_orders", changed.toDF("order_id")), run.start.near("registry", changed)
+        versions = materialize(revisions.order_versions(orders, run.outcomes, sent.where(run.visible), as_of))
         transaction.upsert("purchase_orders", versions)
         transaction.update("registry", changed, lambda rows: revisions.rename_registry_rows(rows, versions))
         transaction.append("status_history", revisions.version_history(versions))
@@ -111,8 +112,8 @@ def add_audit_log(transaction: Transaction, run: Run) -> None:
 
 @_stores("notices of sending")
 def link_sending_notices(transaction: Transaction, run: Run) -> None:
-    transaction.append("status_history", effects.sending_history(run.sending_notices))
-    transaction.append("errors", effects.sending_errors(run.sending_notices))
+    for table, entries in [("status_history", effects.sending_history), ("errors", effects.sending_errors)]:
+        transaction.append(table, entries(run.sending_notices).join(run.logged(table), "event_id", "left_anti"))
 
 
 @_stores("outcomes")
@@ -122,8 +123,8 @@ def add_outcomes(transaction: Transaction, run: Run) -> None:
 
 @_stores("inbox")
 def flag_events(transaction: Transaction, run: Run) -> None:
-    tried = run.outcomes.select("event_id")
-    transaction.update("inbox", tried, lambda inbox: effects.mark_processed(inbox, run.outcomes, run.documents))
+    run.file_events(transaction)
+    index_bodies(transaction)
 
 
 # What every finished run stores, however it treats changed orders and wherever its events came from.

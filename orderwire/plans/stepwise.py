@@ -12,7 +12,6 @@ from orderwire import texts
 from orderwire.functions.codes import quote
 from orderwire.operators import effects, revisions
 from orderwire.operators.reconcile import LINE_VALUES
-from orderwire.operators.scans import change_touched
 from orderwire.plans import steps
 from orderwire.plans.run import Run
 from orderwire.sources.warehouse import Warehouse
@@ -25,10 +24,8 @@ def apply_order_status(
     """Merge answers and advices into the order statuses; returns each order's old and new status and the cause."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.set_order_status)
-    orders, answered = run.start.read("purchase_orders"), effects.answered_orders(run.outcomes)
-    previous = "IF(outcome IS NULL, status_code, previous_status_code) AS previous_status_code"
-    return change_touched(orders, answered, lambda rows: effects.apply_order_status(rows, run.outcomes)).selectExpr(
-        "order_id", previous, "status_code", "event_id", "outcome"
+    return effects.apply_order_status(run.start.read("purchase_orders"), run.outcomes).selectExpr(
+        "order_id", "previous_status_code", "status_code", "event_id", "outcome"
     )
 
 
@@ -38,10 +35,8 @@ def apply_line_changes(
     """Merge changed quantities, prices and VAT into the order lines; returns every line's values afterwards."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.edit_lines)
-    lines, mentioned = run.start.read("order_lines"), run.line_changes.select("line_id")
-    return change_touched(lines, mentioned, lambda rows: effects.apply_line_changes(rows, run.line_changes)).selectExpr(
-        "line_id", "event_id", *LINE_VALUES
-    )
+    lines = effects.apply_line_changes(run.start.read("order_lines"), run.line_changes)
+    return lines.selectExpr("line_id", "event_id", *LINE_VALUES)
 
 
 def detach_registry(
@@ -50,10 +45,8 @@ def detach_registry(
     """Mark changed orders for re-export by detaching their registry rows; returns every row's ids afterwards."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
     run.store(steps.detach_orders)
-    changed = effects.changed_documents(run.outcomes)
-    return change_touched(run.registry, changed, lambda rows: effects.detach_registry(rows, run.outcomes)).selectExpr(
-        "msg_id", "doc_id", "doc_id_original", "detached_now IS TRUE AS detached_now"
-    )
+    registry = effects.detach_registry(run.registry, run.outcomes)
+    return registry.selectExpr("msg_id", "doc_id", "doc_id_original", "detached_now")
 
 
 def write_change_notes(
@@ -146,10 +139,12 @@ def message_audit_log(
 def match_outbox_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link each pending notice that a message went out to the document it carried.
 
-    Matches go to the status history and misses to the error log; both are returned.
+    Matches go to the status history and misses to the error log; both are returned. Each is logged once, so the job
+    can be run again when more notices have landed or ``record_provider_ids`` has turned a miss into a match.
     """
     run = Run(Warehouse(spark, input_dir, output_dir))
-    run.store(steps.link_sending_notices)
+    with run.warehouse.transaction("match_outbox_events") as transaction:
+        steps.link_sending_notices.write(transaction, run)
     return run.sending_notices.selectExpr(
         "event_id",
         "event_ts",

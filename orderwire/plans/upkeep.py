@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.operators.keyed import aggregate
-from orderwire.sources import landing
-from orderwire.sources.schemas import INPUTS
+from orderwire.plans.queue import merge_copies
+from orderwire.sources.landing import Landed
+from orderwire.sources.schemas import INPUTS, TABLES
 from orderwire.sources.warehouse import Warehouse
 
 
@@ -23,15 +24,26 @@ def merge_into_table(
     """
     if table not in INPUTS or not INPUTS[table].key:
         raise ValueError(f"{table} is not an input table with a key")
-    changes = landing.read_table(spark, str(changes_dir), table)
+    changes = Landed(spark, str(changes_dir), table).rows()
     if not aggregate(changes, INPUTS[table].key, "count(*) AS rows").where("rows > 1").isEmpty():
         raise ValueError(f"The changes to {table} have several rows for one key")
     with Warehouse(spark, input_dir, output_dir).transaction(f"merge into {table}") as transaction:
-        transaction.upsert(table, changes)
+        if table == "inbox":
+            merge_copies(transaction, changes)
+        else:
+            transaction.upsert(table, changes)
     return changes
 
 
 def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
-    """Rewrite a table that many small commits have added to as one folder of well-sized files."""
+    """Rewrite a table that many small commits have added to as well-sized files.
+
+    A large table stays partitioned by day. Its index is rebuilt, with a bucket for each core of the cluster.
+    """
+    if TABLES[table].raw:
+        raise ValueError(f"{table} holds raw payloads, which stay where they landed")
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.save(table, warehouse.read(table).hint("rebalance"))
+    with warehouse.transaction(f"rewrite {table}") as transaction:
+        for name in (table, *TABLES[table].includes):
+            transaction.rewrite(name)
+    return warehouse.read(table)

@@ -8,20 +8,26 @@ from orderwire.functions.json_tree import object_leaves
 from orderwire.functions.times import utc_day
 from orderwire.operators import feed
 from orderwire.operators.bodies import BODY_KEY
-from orderwire.operators.inbox import EVENT_TIME, IS_INCOMING, first_copies, with_metadata
+from orderwire.operators.inbox import EVENT_TIME, IS_INCOMING, with_stored_metadata
 from orderwire.operators.keyed import aggregate
 from orderwire.operators.running import running
+from orderwire.plans.queue import WorkQueue
 from orderwire.sources.warehouse import Warehouse
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
 
 
-def feed_page_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each mailbox's failed and empty fetches, entries without an id, and redelivered events."""
+def feed_page_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landed: str | None = None
+) -> DataFrame:
+    """Count each mailbox's failed and empty fetches, entries without an id, and redelivered events.
+
+    A condition ``landed`` on the pages' partition columns, such as "day >= '2024-03-01'", leaves other folders unread.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
     entries = (
-        feed.parse_pages(warehouse.read("event_pages"))
+        feed.parse_pages(warehouse.landed("event_pages").rows(where=landed))
         .selectExpr("page_seq", "box_id", "verdict", "entries.event_id AS ids")
         .dropDuplicates(["page_seq"])
         .selectExpr("*", "verdict = 'VALID' AND array_size(ids) = 0 AS is_empty")
@@ -47,7 +53,7 @@ def feed_page_audit(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def event_schema_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the JSON paths that each event type carries and on which days, to spot changes in the feed."""
-    events = first_copies(Warehouse(spark, input_dir, output_dir).read("inbox"), "event_type", "event_raw", EVENT_TIME)
+    events = WorkQueue(Warehouse(spark, input_dir, output_dir)).events("event_type", "event_raw", EVENT_TIME)
     leaves = events.select(
         F.expr(f"{fold('event_type')} AS event_type"),
         F.expr(f"{utc_day('event_ts')} AS day"),
@@ -68,9 +74,10 @@ def reconcile_events_and_bodies(spark: SparkSession, input_dir: str, output_dir:
     warehouse = Warehouse(spark, input_dir, output_dir)
     landed = feed.as_inbox_rows(feed.explode_events(feed.parse_pages(warehouse.read("event_pages"))))
     announcements = (
-        first_copies(warehouse.read("inbox"), "box_id", "meta.message_id", meta_of=IS_INCOMING)
+        WorkQueue(warehouse)
+        .events("box_id", "meta.message_id", meta_of=IS_INCOMING)
         .selectExpr("event_id", *BODY_KEY)
-        .union(with_metadata(landed, IS_INCOMING).selectExpr("event_id", "box_id", "meta.message_id"))
+        .union(with_stored_metadata(landed, IS_INCOMING).selectExpr("event_id", "box_id", "meta.message_id"))
     )
     bodies = warehouse.read("bodies").selectExpr(*BODY_KEY, "payload IS NOT NULL AS filled")
     problem = """CASE WHEN event_count = 0 THEN 'NO_EVENT' WHEN filled IS NULL THEN 'NO_BODY'
@@ -89,7 +96,7 @@ def reconcile_events_and_bodies(spark: SparkSession, input_dir: str, output_dir:
 
 def late_event_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure per mailbox how often, and by how much, an event is older than one that arrived before it."""
-    events = first_copies(Warehouse(spark, input_dir, output_dir).read("inbox"), "box_id", EVENT_TIME)
+    events = WorkQueue(Warehouse(spark, input_dir, output_dir)).events("box_id", EVENT_TIME)
     timed = events.selectExpr("box_id", "page_seq", "pos", "unix_micros(event_ts) AS micros")
     return aggregate(
         running(timed, ["box_id"], ["page_seq", "pos"], newest=("max", "micros")),
@@ -108,9 +115,9 @@ def approx_distinct_circulations(spark: SparkSession, input_dir: str, output_dir
     Events are summed into one HyperLogLog sketch per mailbox and week, and the totals are unions of those.
     """
     circulation = "coalesce(meta.circulation_id, meta.sent_circulation_id) AS circulation_id"
-    inbox = Warehouse(spark, input_dir, output_dir).read("inbox")
+    queue = WorkQueue(Warehouse(spark, input_dir, output_dir))
     weekly = aggregate(
-        first_copies(inbox, "box_id", EVENT_TIME, circulation, meta_of="true").dropna(),
+        queue.events("box_id", EVENT_TIME, circulation, meta_of="true").dropna(),
         ["box_id", f"trunc({utc_day('event_ts')}, 'WEEK') AS week_start"],
         "count(*) AS event_count",
         f"hll_sketch_agg(xxhash64(circulation_id), {_SKETCH_SIZE_LOG2}) AS sketch",

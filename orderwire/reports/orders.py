@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwire.operators.history import with_document_history
-from orderwire.operators.inbox import EVENT_TIME, EXCHANGE_COLUMNS, IS_EXCHANGE, exchange_times, first_copies
+from orderwire.operators.inbox import EVENT_TIME, EXCHANGE_COLUMNS, IS_EXCHANGE, exchange_times
 from orderwire.operators.keyed import aggregate, overall
 from orderwire.operators.matching import IS_ORDER_ROW
 from orderwire.operators.outbound import sending_record
+from orderwire.plans.queue import WorkQueue
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Warehouse
 
@@ -118,7 +119,7 @@ def approx_response_latency(spark: SparkSession, input_dir: str, output_dir: str
     """Estimate each supplier's median, 90th and 99th percentile of the seconds from sending to first response."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     latencies = aggregate(
-        exchange_times(first_copies(warehouse.read("inbox"), EVENT_TIME, *EXCHANGE_COLUMNS, meta_of=IS_EXCHANGE)),
+        exchange_times(WorkQueue(warehouse).events(EVENT_TIME, *EXCHANGE_COLUMNS, meta_of=IS_EXCHANGE)),
         ["circulation_id"],
         "(unix_micros(min(answered_at)) - unix_micros(min(sent_at))) / 1e6 AS seconds",
     ).where("seconds >= 0")

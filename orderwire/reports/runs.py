@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderwire.functions.codes import one_of
 from orderwire.functions.times import utc_day
 from orderwire.operators import effects
-from orderwire.operators.inbox import EVENT_TIME, first_copies
+from orderwire.operators.inbox import EVENT_TIME
 from orderwire.operators.keyed import aggregate, lookup, overall
 from orderwire.operators.running import running
 from orderwire.plans.run import Run
@@ -21,7 +21,7 @@ def pending_backlog_aging(
 ) -> DataFrame:
     """Count what the run leaves stuck, by mailbox, cause and age in days before the inbox's newest event."""
     run = Run(Warehouse(spark, input_dir, output_dir), message_format)
-    newest_day = overall(first_copies(run.start.read("inbox"), EVENT_TIME), f"max({_EVENT_DAY})")
+    newest_day = overall(run.queue.events(EVENT_TIME), f"max({_EVENT_DAY})")
     band = """CASE WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
                    WHEN age > 30 THEN '31+' ELSE 'unknown' END"""
     stuck = run.outcomes.where("NOT processed").withColumn("age", F.datediff(newest_day, F.expr(_EVENT_DAY)))

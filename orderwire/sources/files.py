@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on whatever file system the cluster is set up with."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ def bytes_read(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def literal_pattern(path: str) -> str:
+    """``path`` such that Spark's readers do not take any of its characters for a wildcard."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class HadoopPath:
     """A path on HDFS, an object store or a local disk."""
 
@@ -26,8 +32,33 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.path)
 
-    def size(self) -> int:
-        return self.file_system.getContentSummary(self.path).getLength()
+    def qualified(self) -> str:
+        """The path with its file system, which means the same to every part of Spark."""
+        return self.file_system.makeQualified(self.path).toString()
+
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self.file_system.makeQualified(self.path).toUri().getPath()
+
+    def version(self) -> str:
+        """What tells this file from another that takes its place."""
+        status = self.file_system.getFileStatus(self.path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def folders(self) -> list[str]:
+        """The names of the folders in this one."""
+        return [status.getPath().getName() for status in self.file_system.listStatus(self.path) if status.isDirectory()]
+
+    def has_parquet_rows(self) -> bool:
+        """Whether Spark has written a row to this folder. For no rows it leaves at most one file, without row groups."""
+        written = self.file_system.globStatus(self._new_path(self.path, "[^_.]*"))
+        if len(written) != 1 or written[0].isDirectory():
+            return len(written) > 0
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return not reader.readFooter(self.file_system.getConf(), written[0]).getBlocks().isEmpty()
+
+    def remove(self) -> None:
+        self.file_system.delete(self.path, True)
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
@@ -36,13 +67,20 @@ class HadoopPath:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Create this file. It must not exist yet."""
+        self._create(self.path, text)
+
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        """``write_text`` so that readers see all of it or nothing."""
         draft = self._new_path(self.path.getParent(), f".draft-{uuid4().hex}")
-        stream = self.file_system.create(draft, False)
+        self._create(draft, text)
+        if self.exists() or not self.file_system.rename(draft, self.path):
+            raise FileExistsError(f"{self.path.toString()} was written by another job")
+
+    def _create(self, path, text: str) -> None:
+        stream = self.file_system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(draft, self.path):
-            raise FileExistsError(f"{self.path.toString()} was written by another job")

@@ -1,12 +1,23 @@
-"""Reading the input folder, where each table is a file or folder named ``<table>.<format>``."""
+"""Reading the input folder, where each table is a file or folder named ``<table>.<format>``.
+
+A folder may be divided in any way. If all of it is partitioned alike, as in ``bodies.parquet/day=2024-03-01``, Spark
+prunes it by those columns. They are no part of the table unless its schema declares them.
+"""
+
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwire.sources.files import HadoopPath
-from orderwire.sources.schemas import INPUTS
+from orderwire.operators.keyed import aggregate
+from orderwire.sources.files import HadoopPath, literal_pattern
+from orderwire.sources.schemas import INPUTS, schema_of
+from orderwire.sources.scratch import materialize
 
 FORMATS = ("parquet", "orc", "json")
 
+_LANDED_AT = "unix_seconds(_metadata.file_modification_time)"
+
 
 def _format_of(spark: SparkSession, folder: str, table: str) -> str:
     for file_format in FORMATS:
@@ -15,21 +26,94 @@ def _format_of(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"No {table}.{{{','.join(FORMATS)}}} in {folder}")
 
 
-def read_table(spark: SparkSession, folder: str, table: str, files: list[str] | None = None) -> DataFrame:
-    """The input table, or some of its ``files``, with its declared schema. A JSON line that does not fit fails."""
-    file_format = _format_of(spark, folder, table)
-    root = f"{folder}/{table}.{file_format}"
-    options = {"basePath": root} if files else {}
-    return spark.read.load(files or root, file_format, INPUTS[table].columns, mode="FAILFAST", **options)
+def _partition_names(file: str) -> tuple[str | None, ...]:
+    """The column that each folder above ``file`` is named after; None for a plain folder."""
+    return tuple(unquote(folder.partition("=")[0]) if "=" in folder else None for folder in file.split("/")[:-1])
+
+
+class Landed:
+    """The files that an input table has at one moment, read with its declared schema. A JSON line must fit that."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str):
+        self._spark, self._table, self._names = spark, INPUTS[table], schema_of(table).names
+        self._format = _format_of(spark, folder, table)
+        self._root = f"{folder}/{table}.{self._format}"
+        self._is_lone_file = HadoopPath(spark, self._root).is_file()
+        self._unpartitioned = self._load(spark.read, self._root, ())
+
+    @cached_property
+    def files(self) -> list[str]:
+        """Each file's path from the table's root.
+
+        Raw payloads in a lone file can only grow by its being replaced, so each version of it counts as a new file.
+        """
+        if self._is_lone_file:
+            return [HadoopPath(self._spark, self._root).version() if self._table.raw else ""]
+        prefix = HadoopPath(self._spark, self._root).absolute() + "/"
+        return sorted(unquote(urlsplit(file).path).removeprefix(prefix) for file in self._unpartitioned.inputFiles())
 
+    @cached_property
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns that name the folders, if they do so for every file."""
+        layouts = set(map(_partition_names, self.files))
+        if len(layouts) == 1 and None not in (names := next(iter(layouts))):
+            return names
+        if declared := set(self._names).intersection(name for names in layouts for name in names):
+            raise ValueError(f"Only some files in {self._root} are partitioned by {', '.join(sorted(declared))}")
+        return ()
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The input table as a stream of its files, oldest first."""
-    file_format = _format_of(spark, folder, table)
-    name = f"{table}.{file_format}"
-    if HadoopPath(spark, f"{folder}/{name}").is_file():
+    def rows(self, files: list[str] | None = None, where: str | None = None) -> DataFrame:
+        """The rows of all or some ``files``. The condition ``where`` may use the partition columns, as strings."""
+        scan = self._scan(files).where(where) if where else self._scan(files)
+        return scan.selectExpr(*self._names) if self.partition_columns else scan
+
+    def located(self, files: list[str] | None = None) -> DataFrame:
+        """``rows`` with the place to find them again: ``landing``, their partition if any, and ``landed_at``."""
+        return self._locate(self._scan(files))
+
+    def located_at(self, places: DataFrame) -> DataFrame:
+        """The ``located`` rows of the partitions that ``places`` name, skipping files older than all of them.
+
+        Spark prunes the partitions at run time. What it broadcasts for that has at most a row per partition.
+        """
+        wanted = materialize(aggregate(places, ["landing"], "count(*) AS places", "min(landed_at) AS landed_at"))
+        since, named = wanted.selectExpr("min(landed_at)", "bool_and(landing IS NOT NULL)").first()
+        rows = self._locate(self._whole.where("false" if since is None else f"{_LANDED_AT} >= {since}"))
+        if not (named and self.partition_columns):
+            return rows
+        return rows.join(wanted.where("places > 0").hint("broadcast"), "landing", "left_semi").selectExpr(*rows.columns)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The ``located`` rows as a stream of the files that have landed and will land, oldest first."""
+        folder, _, name = self._root.rpartition("/")
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
-        name = "{" + name + "}"
-    # By default, a file that is a week older than the newest would be passed over.
-    options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    return spark.readStream.load(f"{folder}/{name}", file_format, INPUTS[table].columns, mode="FAILFAST", **options)
+        path = f"{folder}/{{{name}}}" if self._is_lone_file else self._root
+        # By default, a file that is a week older than the newest would be passed over.
+        options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+        return self._locate(self._load(self._spark.readStream, path, self.partition_columns, **options))
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        if not self.partition_columns:
+            return self._unpartitioned
+        return self._load(self._spark.read, self._root, self.partition_columns)
+
+    def _scan(self, files: list[str] | None) -> DataFrame:
+        if files is None:
+            return self._whole
+        if not files:
+            return self._whole.where("false")
+        if len(files) == len(self.files) and not self.partition_columns:
+            return self._unpartitioned
+        paths = [f"{self._root}/{literal_pattern(file)}" for file in files]
+        return self._load(self._spark.read, paths, self.partition_columns)
+
+    def _load(self, reader, paths: str | list[str], partition_columns: tuple[str, ...], **options) -> DataFrame:
+        further = [f"`{name}` STRING" for name in partition_columns if name not in self._names]
+        options |= {"basePath": self._root} if partition_columns else {"recursiveFileLookup": True}
+        return reader.load(paths, self._format, ", ".join([self._table.columns, *further]), mode="FAILFAST", **options)
+
+    def _locate(self, scan: DataFrame) -> DataFrame:
+        values = ", ".join(f"string(`{name}`)" for name in self.partition_columns)
+        landing = f"concat_ws('/', {values})" if values else "string(NULL)"
+        return scan.selectExpr(*self._names, f"{landing} AS landing", f"{_LANDED_AT} AS landed_at")

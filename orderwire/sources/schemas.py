@@ -1,25 +1,58 @@
 """The declared schema of every table. Nothing is inferred, or GTINs would turn into numbers."""
 
 from dataclasses import dataclass
+from functools import cache
+
+from pyspark.sql.types import StructType
+
+from orderwire.functions.codes import fold
+from orderwire.functions.times import read_instant
 
 
 @dataclass(frozen=True)
 class Table:
-    """Columns in DDL form, the key that upserts go by, and the column that names sub-folders.
-
-    Rows that meet ``finished`` will not change again, and are kept in other files than those that will.
-    """
+    """Columns in DDL form, the key that upserts go by, and how the rows are laid out."""
 
     columns: str
     key: tuple[str, ...] = ()
+    # Payloads that stay where they landed and are never changed.
+    raw: bool = False
+    # Tables that rows move on to, and that are read as part of this one.
+    includes: tuple[str, ...] = ()
+    # A column that names sub-folders, or one that the files are bucketed by.
     partition_by: str | None = None
-    finished: str | None = None
+    bucket_by: str | None = None
+    # Once large, the table is partitioned by the day of the time ``period``. Without one, it may be ``dated_by`` a
+    # column and the columns of other tables that this refers to.
+    period: str | None = None
+    dated_by: tuple[str, dict[str, str]] | None = None
+    # The keys, each a tuple of columns or named expressions, by which its index finds a row's partition.
+    found_by: tuple[tuple[str, ...], ...] = ()
+
+    @property
+    def is_dated(self) -> bool:
+        return bool(self.period or self.dated_by)
+
+    def indexed_as(self, names: list[str]) -> tuple[str, ...] | None:
+        """The key among ``found_by`` whose parts have these ``names``, if any."""
+        return next((key for key in self.found_by if [part.split()[-1] for part in key] == names), None)
 
 
-_INBOX = """event_id STRING, box_id STRING, party_id STRING, event_datetime STRING, event_type STRING,
-    event_raw STRING, is_processed BOOLEAN, page_seq BIGINT, pos INT, document_xml STRING, was_tried BOOLEAN"""
-# The inbox columns that runs fill in.
-RUN_COLUMNS = ("document_xml", "was_tried")
+def _kept_current(columns: str, key: tuple[str, ...], period: str) -> Table:
+    return Table(columns, key, period=period, found_by=(key,))
+
+
+# Documents name a registered order by its number and calendar date, and reports name a message by its id.
+REGISTERED_AS = (f"{fold('doc_name')} AS order_number", "CAST(doc_date AS DATE) AS order_day")
+SENT_AS = f"{fold('msg_id')} AS msg_key"
+
+_META = """STRUCT<message_id: STRING, circulation_id: STRING, message_format: STRING, document_type: STRING,
+    sent_message_id: STRING, sent_circulation_id: STRING>"""
+_INBOX = f"""event_id STRING, box_id STRING, party_id STRING, event_datetime STRING, event_type STRING,
+    event_raw STRING, is_processed BOOLEAN, page_seq BIGINT, pos INT, document_xml STRING, meta {_META}"""
+# The inbox columns that loads and runs fill in. Files that were written without them are read all the same.
+RUN_COLUMNS = ("document_xml", "meta")
+_PLACE = "landing STRING, landed_at BIGINT"
 _ENVELOPE = "message_id STRING, msg_id STRING, sender_gln STRING, recipient_gln STRING, document_type STRING"
 _QUARANTINE = "source STRING, record_id STRING, verdict STRING, payload STRING"
 _SEQ = """STRUCT<untimed: BOOLEAN, event_ts: TIMESTAMP, unboxed: BOOLEAN, box_id: STRING,
@@ -27,18 +60,31 @@ _SEQ = """STRUCT<untimed: BOOLEAN, event_ts: TIMESTAMP, unboxed: BOOLEAN, box_id
 
 # Tables that are found in the input folder.
 INPUTS = {
-    "event_pages": Table("page_seq BIGINT, box_id STRING, payload STRING"),
-    "bodies": Table("message_id STRING, box_id STRING, payload STRING"),
-    "inbox": Table(_INBOX, key=("page_seq", "pos", "event_id"), finished="is_processed IS NOT FALSE"),
+    "event_pages": Table("page_seq BIGINT, box_id STRING, payload STRING", raw=True),
+    "bodies": Table("message_id STRING, box_id STRING, payload STRING", raw=True),
+    "send_results": Table(
+        "attempt_seq BIGINT, msg_id STRING, box_id STRING, attempted_at TIMESTAMP_NTZ, http_status INT, payload STRING",
+        raw=True,
+    ),
+    "inbox": Table(
+        _INBOX,
+        key=("page_seq", "pos", "event_id"),
+        includes=("failed_events", "finished_events"),
+        period=read_instant("event_datetime"),
+        found_by=(("page_seq", "pos", "event_id"),),
+    ),
     "registry": Table(
         """msg_id STRING, doc_id STRING, doc_id_original STRING, doc_type STRING, doc_name STRING,
         doc_date TIMESTAMP_NTZ, message_id STRING, circulation_id STRING""",
         key=("msg_id",),
+        period="doc_date",
+        found_by=(("msg_id",), (SENT_AS,), ("doc_id",), REGISTERED_AS, ("circulation_id",)),
     ),
-    "purchase_orders": Table(
+    "purchase_orders": _kept_current(
         """order_id STRING, status_code INT, name STRING, order_date TIMESTAMP_NTZ, due_date TIMESTAMP_NTZ,
         partner_id STRING, store_id STRING, previous_order_id STRING""",
         key=("order_id",),
+        period="order_date",
     ),
     "order_lines": Table(
         """line_id STRING, order_id STRING, product_id STRING, unit_id STRING, state_code INT,
@@ -47,10 +93,15 @@ INPUTS = {
         net_sum DECIMAL(18,4), vat DECIMAL(18,3), vat_sum DECIMAL(18,4), edit_index INT, comment STRING,
         line_no INT""",
         key=("line_id",),
+        dated_by=("order_id", {"purchase_orders": "order_id", "registry": "doc_id"}),
+        found_by=(("order_id",),),
     ),
     "boxes": Table("box_id STRING, last_event_id STRING, gln STRING", key=("box_id",)),
     "partners": Table("partner_id STRING, name STRING, gln STRING, box_id STRING", key=("partner_id",)),
     "stores": Table("store_id STRING, box_id STRING, name STRING, gln STRING", key=("store_id",)),
+    "buyers": Table(
+        "box_id STRING, name STRING, invoicee_gln STRING, invoicee_name STRING, fallback_rank INT", key=("box_id",)
+    ),
     "partner_items": Table(
         """item_id STRING, partner_id STRING, product_id STRING,
         identifiers ARRAY<STRUCT<identifier_type_id: STRING, code: STRING>>""",
@@ -93,21 +144,47 @@ _LOGS = {
     "receipt_queue": Table("run_id BIGINT, receipt_id STRING, order_id STRING, box_id STRING"),
     "errors": Table(
         """run_id BIGINT, event_id STRING, line_pos INT, outcome STRING, error_number INT, message STRING,
-        event_raw STRING"""
+        event_raw STRING, msg_id STRING, attempt_seq BIGINT"""
     ),
     "audit_log": Table(
         "run_id BIGINT, event_id STRING, message_id STRING, order_id STRING, log_text STRING, log_xml STRING"
     ),
 }
 
+# Where events go once a run has seen them, and the indexes of the raw payloads.
+_BOOKKEEPING = {
+    "failed_events": Table(
+        f"""{_INBOX}, last_outcome STRING, lacks ARRAY<STRING>,
+        message STRUCT<box_id: STRING, message_id: STRING, route: STRING, readable: BOOLEAN, origin_number: STRING,
+            origin_date: STRING, status: STRING,
+            lines: ARRAY<STRUCT<line_status: STRING, gtin: STRING, confirmed_quantity: STRING, net_price: STRING,
+                net_amount: STRING, vat_rate: STRING, vat_amount: STRING>>,
+            advice_number: STRING, despatched_at: TIMESTAMP_NTZ,
+            advice_lines: ARRAY<STRUCT<gtin: STRING, despatched_quantity: STRING>>,
+            sent_msg_id: STRING, report_text: STRING>""",
+        key=("event_id",),
+        period=read_instant("event_datetime"),
+        found_by=(("event_id",), ("explode(lacks) AS cure",)),
+    ),
+    "finished_events": Table(_INBOX),
+    "finished_ids": Table("event_id STRING", bucket_by="event_id"),
+    "inbox_archive": Table(f"{_INBOX}, event_day DATE", partition_by="event_day"),
+    "body_index": Table(f"key BIGINT, {_PLACE}", bucket_by="key"),
+    "feed_index": Table(
+        f"""box_id STRING, page_seq BIGINT, pos INT, event_id STRING, event_ts TIMESTAMP, last_event_id STRING,
+        was_read BOOLEAN, {_PLACE}"""
+    ),
+    "feed_positions": Table("box_id STRING, last_event_id STRING, page_seq BIGINT, has_pages BOOLEAN"),
+    "send_attempts": Table(
+        "attempt_seq BIGINT, msg_id STRING, box_id STRING, http_status INT, message_id STRING, circulation_id STRING"
+    ),
+}
+
 # Tables that the other batch jobs write.
 _DERIVED = {
-    "feed_positions": Table("box_id STRING, last_event_id STRING, page_seq BIGINT"),
-    "read_pages": Table("page_seq BIGINT"),
     "fetch_requests": Table(
         "kind STRING, box_id STRING, after_event_id STRING, message_id STRING, waiting_events BIGINT"
     ),
-    "inbox_archive": Table(f"{_INBOX}, event_day DATE", partition_by="event_day"),
     "page_quarantine": Table(_QUARANTINE),
     "body_quarantine": Table(_QUARANTINE),
     "payload_quarantine": Table(_QUARANTINE),
@@ -132,10 +209,11 @@ _DERIVED = {
         origin_date STRING"""
     ),
     "export_queue": Table("order_id STRING, reason STRING, earlier_messages BIGINT, box_id STRING"),
+    "resend_queue": Table("msg_id STRING, doc_id STRING, doc_type STRING, reason STRING, failures BIGINT, box_id STRING"),
     "held_orders": Table("order_id STRING, reason STRING, replaced_by STRING"),
     "outgoing_orders": Table(
         """msg_id STRING, order_id STRING, part INT, parts INT, reason STRING, from_box_id STRING, to_box_id STRING,
-        xml STRING"""
+        line_count BIGINT, xml STRING"""
     ),
     "outgoing_replies": Table(
         """msg_id STRING, kind STRING, order_id STRING, event_id STRING, from_box_id STRING, to_box_id STRING,
@@ -149,59 +227,80 @@ _DERIVED = {
 
 # Tables that streams keep current.
 _STREAMED = {
-    "failed_events": Table(
-        """event_id STRING, page_seq BIGINT, pos INT, is_processed BOOLEAN, box_id STRING, event_type STRING,
-        event_ts TIMESTAMP, message_id STRING, circulation_id STRING, message_format STRING,
-        document_type STRING, route STRING, event_raw STRING, last_outcome STRING,
-        message STRUCT<readable: BOOLEAN, origin_number: STRING, origin_date: STRING, status: STRING,
-            lines: ARRAY<STRUCT<line_status: STRING, gtin: STRING, confirmed_quantity: STRING, net_price: STRING,
-                net_amount: STRING, vat_rate: STRING, vat_amount: STRING>>,
-            advice_number: STRING, despatched_at: TIMESTAMP_NTZ,
-            advice_lines: ARRAY<STRUCT<gtin: STRING, despatched_quantity: STRING>>,
-            sent_msg_id: STRING, report_text: STRING>"""
+    "detached_orders": _kept_current(
+        "order_number STRING, order_day DATE, doc_id STRING", key=("order_number", "order_day"), period="order_day"
     ),
     "unlisted_entries": Table(
-        """page_seq BIGINT, box_id STRING, verdict STRING, payload STRING, last_event_id STRING, pos INT,
+        f"""page_seq BIGINT, box_id STRING, {_PLACE}, verdict STRING, payload STRING, last_event_id STRING, pos INT,
         event_id STRING, entry STRUCT<event_id: STRING, box_id: STRING, party_id: STRING, event_datetime: STRING,
-            event_type: STRING, event_raw: STRING>"""
+            event_type: STRING, event_raw: STRING, meta: {_META}>"""
+    ),
+    "landed_documents": _kept_current(
+        "box_id STRING, message_id STRING, root_name STRING, document_xml STRING, landed_at BIGINT",
+        key=("box_id", "message_id"),
+        period="timestamp_seconds(landed_at)",
     ),
-    "landed_documents": Table("box_id STRING, message_id STRING, root_name STRING, document_xml STRING"),
     "waiting_events": Table("event_id STRING, box_id STRING, message_id STRING, document_type STRING"),
     "event_documents": Table(
         """event_id STRING, box_id STRING, message_id STRING, document_type STRING, readable BOOLEAN,
         root_name STRING, document_xml STRING"""
     ),
-    "hourly_event_counts": Table(
+    "hourly_event_counts": _kept_current(
         "box_id STRING, event_type STRING, hour_start TIMESTAMP, event_count BIGINT",
         key=("box_id", "event_type", "hour_start"),
+        period="hour_start",
     ),
-    "delivery_states": Table(
+    "delivery_states": _kept_current(
         """message_id STRING, sent_at TIMESTAMP, delivered_at TIMESTAMP, read_at TIMESTAMP, failures BIGINT,
         state STRING""",
         key=("message_id",),
+        period="least(sent_at, delivered_at, read_at)",
     ),
-    "circulation_times": Table(
-        "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP", key=("circulation_id",)
+    "circulation_times": _kept_current(
+        "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP",
+        key=("circulation_id",),
+        period="least(sent_at, answered_at)",
     ),
-    "unanswered_alerts": Table(
-        "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP, alert STRING", key=("circulation_id",)
+    "unregistered_circulations": Table("circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP"),
+    "unanswered_alerts": _kept_current(
+        "circulation_id STRING, sent_at TIMESTAMP, answered_at TIMESTAMP, alert STRING",
+        key=("circulation_id",),
+        period="sent_at",
     ),
-    "mailbox_sessions": Table(
+    "mailbox_sessions": _kept_current(
         "box_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, event_count BIGINT, inbound_events BIGINT",
         key=("box_id", "first_ts"),
+        period="first_ts",
     ),
-    "hourly_notices": Table(
-        "hour_start TIMESTAMP, box_id STRING, notices BIGINT, failures BIGINT", key=("hour_start", "box_id")
+    "hourly_notices": _kept_current(
+        "hour_start TIMESTAMP, box_id STRING, notices BIGINT, failures BIGINT",
+        key=("hour_start", "box_id"),
+        period="hour_start",
     ),
-    "undelivered_spikes": Table(
+    "undelivered_spikes": _kept_current(
         "window_start TIMESTAMP, notices BIGINT, failures BIGINT, failure_share DOUBLE, failing_boxes BIGINT",
         key=("window_start",),
+        period="window_start",
     ),
-    "latest_prices": Table(
+    "latest_prices": _kept_current(
         """sender_gln STRING, gtin STRING, quote_day DATE, message_id STRING, net_price DECIMAL(18,6),
         vat_rate DECIMAL(18,6)""",
         key=("sender_gln", "gtin"),
+        period="quote_day",
     ),
 }
 
-TABLES = INPUTS | _LOGS | _DERIVED | _STREAMED
+
+def index_of(table: str) -> str:
+    """The table that lists, for the hash of each key of a partitioned ``table``, the days on which it has rows."""
+    return f"{table}_index"
+
+
+TABLES = INPUTS | _LOGS | _BOOKKEEPING | _DERIVED | _STREAMED
+TABLES |= {index_of(name): Table("key BIGINT, period STRING", bucket_by="key") for name in TABLES if TABLES[name].is_dated}
+
+
+@cache
+def schema_of(table: str) -> StructType:
+    """The columns of ``table``; this needs an active session."""
+    return StructType.fromDDL(TABLES[table].columns)

@@ -59,7 +59,7 @@ def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, HadoopPath]
 
 def _remove(made: list[HadoopPath]) -> None:
     for folder in made:
-        folder.file_system.delete(folder.path, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

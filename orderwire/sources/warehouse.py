@@ -1,79 +1,187 @@
 """The tables of one installation: the input folder as the starting state, plus what jobs have written since.
 
-A run changes ten tables, and they must change together. So each write goes to a new Parquet folder,
+A run changes a dozen tables, and they must change together. So each write goes to a new Parquet folder,
 ``<output>/<table>/<commit>-<token>``, and one small JSON manifest in ``<output>/_commits`` then lists the folders
 that make up every table. A job that stops before its manifest has changed nothing and can simply be run again.
 
-Rows are changed by writing the files that hold them anew; the manifest names the files so replaced. Reading a table
-is therefore always a plain scan. Nothing committed is ever overwritten or removed, and neither is any input.
+The first change to a table takes over the rows of its input files; files that land later are taken over by the next.
+A small table is written anew each time. A large one is partitioned by day, with a bucketed index from its keys to
+those days, and a change replaces only the partitions that it touches. Reading is always a plain scan. Nothing
+committed is ever overwritten or removed, and neither is any input.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from functools import cache, cached_property, partial, reduce
-from urllib.parse import unquote
+from functools import cached_property, reduce
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
 
 from orderwire.operators import scans
-from orderwire.operators.keyed import lookup_nulls_equal
+from orderwire.operators.keyed import aggregate, lookup, lookup_nulls_equal, with_keys_in
 from orderwire.session import apply_defaults
-from orderwire.sources import landing
+from orderwire.sources.buckets import read_bucketed, write_bucketed
 from orderwire.sources.files import HadoopPath
-from orderwire.sources.schemas import INPUTS, TABLES
+from orderwire.sources.landing import Landed
+from orderwire.sources.schemas import INPUTS, TABLES, index_of, schema_of
 from orderwire.sources.scratch import new_shared_folder
 
-# A Parquet file without rows is smaller than this.
-_EMPTY_FILE_BYTES = 2**12
 
+def _new_layout() -> dict:
+    return {"folders": [], "periods": {}}
 
-@cache
-def _schema(table: str) -> StructType:
-    return StructType.fromDDL(TABLES[table].columns)
 
+class Tables:
+    """Reading the tables that one manifest describes."""
 
-def _layout(from_input: bool) -> dict:
-    return {"from_input": from_input, "folders": [], "replaced": []}
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, manifest: dict, known: dict):
+        self.spark, self.input_dir, self.output_dir = spark, input_dir, output_dir
+        self._manifest = manifest
+        # Listings and scans, shared with the views and transactions that derive from this one.
+        self._known = known
+        self._new_rows: dict[str, list[DataFrame]] = {}
+
+    @property
+    def commit(self) -> int:
+        """The number of the commit in view; 0 for the input as given."""
+        return self._manifest["commit"]
+
+    @property
+    def marks(self) -> dict:
+        """Small progress notes, such as a stream's last batch, that are committed with the tables."""
+        return self._manifest["marks"]
+
+    def path(self, relative: str) -> str:
+        """The full path of something in the output folder."""
+        return f"{self.output_dir}/{relative}"
+
+    def landed(self, table: str) -> Landed:
+        """The files of ``table`` in the input folder."""
+        return self._once(("landed", table), lambda: Landed(self.spark, self.input_dir, table))
+
+    def new_files(self, table: str) -> list[str]:
+        """The input files that are not taken over yet or, if they hold raw payloads, not indexed."""
+        if (listing := self._manifest["listings"].get(table)) is None:
+            return self.landed(table).files
+        seen = self._once(listing, lambda: set(json.loads(HadoopPath(self.spark, self.path(listing)).read_text())))
+        return [file for file in self.landed(table).files if file not in seen]
+
+    def is_stored(self, table: str) -> bool:
+        """Whether some job has written to ``table``."""
+        return table in self._manifest["tables"]
 
+    def is_large(self, table: str) -> bool:
+        """Whether ``table`` is partitioned, or large enough for its next change to see to that."""
+        return bool(self._layout(table)["periods"]) or scans.is_large(self.read_own(table))
 
-def _name(table: str, file: str) -> str:
-    """The path of one of ``table``'s files within the input or output folder."""
-    return re.fullmatch(rf".*/({table}(\.\w+|/\d+-\w+)(/.*)?)", file)[1]
+    def version(self, table: str) -> str:
+        """A digest that changes whenever a file of the input ``table`` lands or a job writes to it."""
+        return sha256(json.dumps([self.landed(table).files, self._folders(table)]).encode()).hexdigest()
 
+    def empty(self, table: str) -> DataFrame:
+        """No rows, with the columns of ``table``. The optimizer drops joins and unions with it."""
+        return self._once(("empty", table), lambda: self.spark.range(1).to(schema_of(table)).where("false"))
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of ``table``; none if it is not an input and nothing has written it."""
+        included = [part for other in TABLES[table].includes for part in self._parts(other)]
+        return self._union(table, [*self._parts(table), *(part.to(schema_of(table)) for part in included)])
 
-def _folder(name: str) -> str:
-    return "/".join(name.split("/")[:2])
+    def read_own(self, table: str) -> DataFrame:
+        """``read`` without the rows that have moved on to the tables that ``table`` includes."""
+        return self._union(table, self._parts(table))
 
+    def near(self, table: str, keys: DataFrame) -> DataFrame:
+        """All rows of ``table`` that have one of ``keys``, among others: the partitions without one are not read.
 
-class Warehouse:
+        ``keys`` has the columns of the table's key or of one of its ``found_by``. A key of only nulls is ignored.
+        """
+        if not self._layout(table)["periods"]:
+            return self.read_own(table)
+        return self._union(table, self._parts(table, self._periods_with(table, keys.dropna("all"))))
+
+    def changed_since(self, earlier: Tables, table: str, *columns: str) -> DataFrame:
+        """The values of ``columns`` that ``table`` has gained or lost since it was taken over in the view ``earlier``."""
+        then, now = set(earlier._folders(table)), set(self._folders(table))
+        new = self._union(table, [*self._input_parts(table), *self._scans(table, now - then)])
+        gone = self._union(table, self._scans(table, then - now))
+        both = new.selectExpr(*columns, "1 AS _count").union(gone.selectExpr(*columns, "-1"))
+        return aggregate(both, both.columns[:-1], "sum(_count) AS _count").where("_count != 0").drop("_count")
+
+    def _once(self, key, make):
+        return self._known[key] if key in self._known else self._known.setdefault(key, make())
+
+    def _layout(self, table: str) -> dict:
+        return self._manifest["tables"].get(table) or _new_layout()
+
+    def _folders(self, table: str, periods: Iterable[str] | None = None) -> list[str]:
+        """The folders outside any partition, and those of all or some ``periods``."""
+        layout = self._layout(table)
+        chosen = layout["periods"] if periods is None else periods
+        return [*layout["folders"], *(folder for period in chosen for folder in layout["periods"][period])]
+
+    def _parts(self, table: str, periods: Iterable[str] | None = None) -> list[DataFrame]:
+        stored = self._scans(table, self._folders(table, periods))
+        return [*self._input_parts(table), *stored, *self._new_rows.get(table, [])]
+
+    def _input_parts(self, table: str) -> list[DataFrame]:
+        if table not in INPUTS:
+            return []
+        if INPUTS[table].raw:
+            return [self.landed(table).rows()]
+        files = self.new_files(table)
+        return [self._once(("input", table, *files), lambda: self.landed(table).rows(files))] if files else []
+
+    def _scans(self, table: str, folders: Iterable[str]) -> list[DataFrame]:
+        """One scan of all ``folders``, if there are any."""
+        declared, paths = TABLES[table], sorted(map(self.path, folders))
+
+        def scan() -> DataFrame:
+            if declared.bucket_by:
+                buckets = self._layout(table)["buckets"]
+                return read_bucketed(self.spark, paths, declared.columns, declared.bucket_by, buckets)
+            reader = self.spark.read.schema(declared.columns)
+            if declared.partition_by:
+                # Spark discovers partitions under one root at a time.
+                return reduce(DataFrame.union, map(reader.parquet, paths))
+            return reader.parquet(*paths, recursiveFileLookup=True)
+
+        return [self._once((table, *paths), scan)] if paths else []
+
+    def _union(self, table: str, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
+
+    def _periods_with(self, table: str, keys: DataFrame) -> list[str]:
+        """The days whose partition may hold one of ``keys``: from the index, or else from a scan of those columns."""
+        periods = self._layout(table)["periods"]
+        if not periods:
+            return []
+        if indexed := TABLES[table].indexed_as(keys.columns):
+            hashed = keys.to(self.empty(table).selectExpr(*indexed).schema).selectExpr("xxhash64(*) AS key")
+            found = with_keys_in(self.read(index_of(table)), hashed, ["key"])
+        else:
+            (scan,) = self._scans(table, [folder for folders in periods.values() for folder in folders])
+            dated = scan.selectExpr(*keys.columns, "regexp_extract(_metadata.file_path, '.*/period=(.*)/') AS period")
+            found = lookup_nulls_equal(dated, keys.distinct(), keys.columns, "left_semi")
+        return sorted(set(found.selectExpr("collect_set(period)").first()[0]) & set(periods))
+
+
+class Warehouse(Tables):
     """The tables as of one commit. Without ``output_dir``, writes go to a new shared folder."""
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         apply_defaults(spark)
-        self.spark = spark
-        self.input_dir = str(input_dir).rstrip("/")
-        self.output_dir = str(output_dir).rstrip("/") if output_dir else new_shared_folder(spark, "output")
-        self._scanned: dict[tuple[str, ...], DataFrame] = {}
-        self._manifest = self._load(self._latest_commit() if output_dir else 0)
-
-    @property
-    def commit(self) -> int:
-        """The number of the commit in view; 0 for the input as given."""
-        return self._manifest["commit"]
-
-    @property
-    def marks(self) -> dict:
-        """Small progress notes, such as a stream's last batch, that were committed with the tables."""
-        return self._manifest["marks"]
+        folder = HadoopPath(spark, str(output_dir) if output_dir else new_shared_folder(spark, "output"))
+        super().__init__(spark, str(input_dir).rstrip("/"), folder.qualified(), self._load(0), {})
+        if output_dir:
+            self.refresh()
 
     @cached_property
     def settings(self) -> Row:
@@ -83,31 +191,9 @@ class Warehouse:
             raise ValueError("edi_settings must have exactly one row")
         return rows[0]
 
-    def given(self, table: str) -> DataFrame:
-        """``table`` as it is in the input folder."""
-        if (table,) not in self._scanned:
-            self._scanned[table,] = landing.read_table(self.spark, self.input_dir, table)
-        return self._scanned[table,]
-
-    def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``; none if it is not an input and nothing has written it."""
-        return self._union(table, self._scans(table, self._manifest))
-
-    def empty(self, table: str) -> DataFrame:
-        """No rows, with the columns of ``table``. The optimizer drops joins and unions with it."""
-        return self.spark.range(1).to(_schema(table)).where("false")
-
-    def path(self, relative: str) -> str:
-        """The full path of something in the output folder."""
-        return f"{self.output_dir}/{relative}"
-
-    def is_stored(self, table: str) -> bool:
-        """Whether some job has written to ``table``."""
-        return table in self._manifest["tables"]
-
     def refresh(self) -> None:
         """Move this view to the latest commit and to the files that are now in the input folder."""
-        self._scanned = {}
+        self._known = {}
         self._manifest = self._load(self._latest_commit(self.commit))
 
     def at(self, commit: int) -> Warehouse:
@@ -136,35 +222,6 @@ class Warehouse:
             transaction.replace(table, rows)
         return self.read(table)
 
-    def _union(self, table: str, parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
-
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
-        if (key := (table, *paths)) not in self._scanned:
-            reader = self.spark.read.schema(TABLES[table].columns)
-            if TABLES[table].partition_by:
-                # Spark discovers partitions under one root at a time.
-                self._scanned[key] = reduce(DataFrame.union, map(reader.parquet, paths))
-            else:
-                self._scanned[key] = reader.parquet(*paths, recursiveFileLookup=True)
-        return self._scanned[key]
-
-    def _scans(self, table: str, manifest: dict, only: set[str] | None = None) -> list[DataFrame]:
-        """A scan of ``table``'s live files in the input folder and one of those in the output folder, if any."""
-        layout, sources, found = manifest["tables"].get(table, _layout(table in INPUTS)), [], []
-        if layout["from_input"]:
-            sources.append((self.given(table), partial(landing.read_table, self.spark, self.input_dir, table)))
-        if layout["folders"]:
-            sources.append((self._scan(table, [*map(self.path, layout["folders"])]), partial(self._scan, table)))
-        if only is None and not layout["replaced"]:
-            return [whole for whole, _ in sources]
-        for whole, read_files in sources:
-            names = {file: _name(table, file) for file in whole.inputFiles()}
-            live = set(names.values()).difference(layout["replaced"]) if only is None else only
-            if files := [unquote(file) for file, name in names.items() if name in live]:
-                found.append(whole if len(files) == len(names) else read_files(files))
-        return found
-
     def _manifest_file(self, commit: int) -> HadoopPath:
         return HadoopPath(self.spark, self.path(f"_commits/{commit:010d}.json"))
 
@@ -180,104 +237,159 @@ class Warehouse:
 
     def _load(self, commit: int) -> dict:
         if commit == 0:
-            return {"commit": 0, "marks": {}, "tables": {}}
-        return json.loads(self._manifest_file(commit).read_text())
+            return {"commit": 0, "marks": {}, "listings": {}, "tables": {}}
+        manifest = json.loads(self._manifest_file(commit).read_text())
+        if "listings" not in manifest:
+            raise ValueError(f"{self.output_dir} was written by an older version; export its tables with that one")
+        return manifest
 
 
-class Transaction:
-    """Writes that become visible together. Rows are fitted to the table's columns by name; missing ones are null."""
+class Transaction(Tables):
+    """Writes that become visible together, and the tables as they are with these writes so far.
 
-    def __init__(self, warehouse: Warehouse, manifest: dict):
-        self.marks: dict = manifest["marks"]
-        self._warehouse = warehouse
-        self._manifest = manifest
-        self._new_rows: dict[str, list[DataFrame]] = {}
-        self._written: dict[str, DataFrame] = {}
+    Rows are fitted to the table's columns by name; missing ones are null.
+    """
 
-    def read(self, table: str) -> DataFrame:
-        """``table`` with this transaction's writes so far."""
-        return self._with_new_rows(table, self._warehouse._scans(table, self._manifest))
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Files that land in the input folder from now on still add to it."""
-        layout = self._manifest["tables"][table] = _layout(from_input=False)
-        if table in INPUTS:
-            with suppress(FileNotFoundError):
-                given = self._warehouse.given(table).inputFiles()
-                layout.update(from_input=True, replaced=sorted(_name(table, file) for file in given))
-        self._new_rows[table] = [rows.to(_schema(table))]
+    def __init__(self, before: Warehouse, manifest: dict):
+        super().__init__(before.spark, before.input_dir, before.output_dir, manifest, before._known)
+        self._before = before
+        self._to_partition: set[str] = set()
+        self._written: dict[str, str] = {}
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._new_rows.setdefault(table, []).append(rows.to(_schema(table)))
+        """Add ``rows`` to the table. They stay outside its partitions until it is next changed."""
+        self._manifest["tables"].setdefault(table, _new_layout())
+        self._new_rows.setdefault(table, []).append(rows.to(schema_of(table)))
+
+    def clear(self, table: str) -> None:
+        """Drop the table's own rows. Files that land in the input folder from now on still add to it."""
+        self._manifest["tables"][table] = _new_layout()
+        self._manifest["tables"].pop(index_of(table), None)
+        self._new_rows.pop(table, None)
+        with suppress(FileNotFoundError):
+            self.mark_files_seen(table)
 
-    def update(self, table: str, touched: DataFrame, change: scans.Change) -> None:
-        """Apply to the table a ``change`` that concerns only rows which agree with one of ``touched`` in its columns.
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        for name in (table, *TABLES[table].includes):
+            self.clear(name)
+        self._store_anew(table, rows)
 
-        A small table is written anew. Of a large one only the files with such a row are, and most of their other
-        rows are copied without passing through ``change``.
-        """
-        stored = self._warehouse._scans(table, self._manifest)
-        if any(map(scans.is_large, stored)):
-            likely = scans.sieve(touched)
-            change = partial(scans.change_where, condition=likely, change=change)
+    def rewrite(self, table: str) -> None:
+        """Write the table's own rows again as well-sized files, with a new index if it has one."""
+        rows = self.read_own(table).hint("rebalance")
+        self.clear(table)
+        self._store_anew(table, rows)
 
-            def matching(rows: DataFrame) -> DataFrame:
-                return lookup_nulls_equal(rows.where(likely), touched, touched.columns, "left_semi")
+    def update(self, table: str, touched: DataFrame | None, change: scans.Change) -> None:
+        """Apply a ``change`` that concerns only rows which agree with one of ``touched`` in its columns.
 
-            picked = {_name(table, file) for scan in stored for file in scans.files_holding(scan, matching)}
-            staying = {_name(table, file) for scan in stored for file in scan.inputFiles()} - picked
-            stored = self._warehouse._scans(table, self._manifest, picked)
-        else:
-            picked, staying = {_name(table, file) for scan in stored for file in scan.inputFiles()}, set()
-        self._new_rows[table] = [change(self._with_new_rows(table, stored)).to(_schema(table))]
-
-        layout = self._layout_of(table)
-        spent = set(layout["folders"]).difference(map(_folder, staying))
-        layout["folders"] = [folder for folder in layout["folders"] if folder not in spent]
-        layout["replaced"] = sorted(name for name in picked.union(layout["replaced"]) if _folder(name) not in spent)
+        It gets the partitions that hold such a row, and the rows that are in no partition yet.
+        """
+        periods = self._periods_with(table, touched) if touched else []
+        rows = self._union(table, self._parts(table, periods))
+        is_large, layout = self.is_large(table), self._manifest["tables"].setdefault(table, _new_layout())
+        layout["folders"] = []
+        for period in periods:
+            del layout["periods"][period]
+        self.mark_files_seen(table)
+        self._new_rows[table] = [change(rows).to(schema_of(table))]
+        if is_large and TABLES[table].is_dated:
+            self._to_partition.add(table)
 
     def upsert(self, table: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have their key, or else a key of ``instead_of``."""
-        key, rows = TABLES[table].key, rows.to(_schema(table))
+        key, rows = TABLES[table].key, rows.to(schema_of(table))
         touched = (rows if instead_of is None else instead_of).select(*key)
         self.update(table, touched, lambda old: lookup_nulls_equal(old, touched, key, "left_anti").unionByName(rows))
 
+    def mark_files_seen(self, table: str) -> None:
+        """Note that none of the table's input files is new any more."""
+        if table in INPUTS and self.new_files(table):
+            listing = f"{self.new_folder('_listings')}.json"
+            HadoopPath(self.spark, self.path(listing)).write_text(json.dumps(self.landed(table).files))
+            self._manifest["listings"][table], self._known[listing] = listing, set(self.landed(table).files)
+
     def written(self, table: str) -> DataFrame:
         """After the commit: the rows that this transaction stored in ``table``."""
-        return self._written[table] if table in self._written else self._warehouse.empty(table)
+        return self._union(table, self._scans(table, [self._written[table]] if table in self._written else []))
 
     def new_folder(self, name: str) -> str:
         """An unused folder, relative to the output folder."""
-        return f"{name}/{self._manifest['commit']:010d}-{uuid4().hex[:12]}"
-
-    def _with_new_rows(self, table: str, stored: list[DataFrame]) -> DataFrame:
-        return self._warehouse._union(table, [*stored, *self._new_rows.get(table, [])])
-
-    def _layout_of(self, table: str) -> dict:
-        return self._manifest["tables"].setdefault(table, _layout(table in INPUTS))
-
-    def _write_folder(self, table: str) -> None:
-        folder, rows, declared = self.new_folder(table), self._with_new_rows(table, []), TABLES[table]
-        path, layout = self._warehouse.path(folder), self._layout_of(table)
-        if declared.finished:
-            rows.selectExpr("*", f"{declared.finished} AS finished").write.parquet(path, partitionBy="finished")
+        return f"{name}/{self.commit:010d}-{uuid4().hex[:12]}"
+
+    def _store_anew(self, table: str, rows: DataFrame) -> None:
+        self.append(table, rows)
+        if TABLES[table].is_dated and scans.is_large(rows):
+            self._to_partition.add(table)
+
+    def _with_period(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add the day that names each row's partition: its own, or the first that the tables it is dated by give."""
+        declared = TABLES[table]
+        if declared.dated_by:
+            column, sources = declared.dated_by
+            dates = (
+                self._before.near(other, rows.selectExpr(f"{column} AS {name}")).selectExpr(
+                    f"{name} AS {column}", f"{choice} AS choice", f"{TABLES[other].period} AS time"
+                )
+                for choice, (other, name) in enumerate(sources.items())
+            )
+            first = aggregate(reduce(DataFrame.union, dates).dropna(), [column], "min(struct(choice, time)).time time")
+            rows = lookup(rows, first, [column])
+        period = f"coalesce(string(date({declared.period or 'time'})), 'undated') AS period"
+        return rows.selectExpr(*schema_of(table).names, period)
+
+    def _write_partitions(self, table: str, rows: DataFrame, folder: str) -> bool:
+        """Write ``rows`` by day and index the keys that have come to a day; false if there was no row."""
+        self._with_period(table, rows).hint("rebalance", "period").write.parquet(self.path(folder), partitionBy="period")
+        days = [name.removeprefix("period=") for name in HadoopPath(self.spark, self.path(folder)).folders()]
+        if not days:
+            return False
+        for day in days:
+            self._layout(table)["periods"].setdefault(day, []).append(f"{folder}/period={day}")
+
+        def entries(folders: list[str]) -> DataFrame:
+            period = "regexp_extract(_metadata.file_path, '.*/period=(.*)/') AS period"
+            parts = [
+                scan.selectExpr(period, *key).selectExpr("xxhash64(* EXCEPT (period)) AS key", "period")
+                for scan in self._scans(table, folders)
+                for key in TABLES[table].found_by
+            ]
+            return self._union(index_of(table), parts)
+
+        earlier = self._before._layout(table)["periods"]
+        indexed = entries([old for day in days for old in earlier.get(day, []) if old not in self._folders(table, [day])])
+        self._write_folder(index_of(table), entries([folder]).subtract(indexed))
+        return True
+
+    def _write_plain(self, table: str, rows: DataFrame, folder: str) -> bool:
+        declared, layout, path = TABLES[table], self._layout(table), self.path(folder)
+        if declared.bucket_by:
+            buckets = layout.setdefault("buckets", self.spark.sparkContext.defaultParallelism)
+            write_bucketed(rows, path, declared.bucket_by, buckets)
         else:
             rows.write.parquet(path, partitionBy=declared.partition_by)
-        made, scan = HadoopPath(self._warehouse.spark, path), self._warehouse._scan(table, [path])
-        if made.size() < _EMPTY_FILE_BYTES and scan.isEmpty():
-            made.file_system.delete(made.path, True)
-        else:
+        if has_rows := HadoopPath(self.spark, path).has_parquet_rows():
             layout["folders"].append(folder)
-            self._written[table] = scan
+        return has_rows
+
+    def _write_folder(self, table: str, rows: DataFrame) -> None:
+        folder, write = self.new_folder(table), self._write_partitions if table in self._to_partition else self._write_plain
+        if write(table, rows, folder):
+            self._written[table] = folder
+        else:
+            HadoopPath(self.spark, self.path(folder)).remove()
 
     def _write_folders(self) -> None:
+        for table in self._to_partition:
+            self._manifest["tables"].setdefault(index_of(table), _new_layout())
         # The writes are independent and many are small, so together they fill the cluster better.
         with ThreadPoolExecutor(len(TABLES)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self._warehouse.spark)(self._write_folder), table)
-                for table in self._new_rows
+                pool.submit(inheritable_thread_target(self.spark)(self._write_folder), table, self._union(table, parts))
+                for table, parts in self._new_rows.items()
             ]
         for finished in writes:
             finished.result()
+        self._new_rows = {}
         self._manifest["wrote"] = sorted(self._written)

@@ -5,6 +5,7 @@ from orderwire.streaming.events import (
     stream_ingest_and_process,
     stream_ingest_events,
     stream_process_events,
+    stream_retry_on_arrival,
 )
 from orderwire.streaming.monitors import (
     stream_delivery_state,
@@ -24,6 +25,7 @@ __all__ = [
     "stream_latest_prices",
     "stream_mailbox_sessions",
     "stream_process_events",
+    "stream_retry_on_arrival",
     "stream_unanswered_alerts",
     "stream_undelivered_spikes",
 ]

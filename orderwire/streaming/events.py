@@ -1,56 +1,17 @@
 """The continuous forms of loading and processing events."""
 
-from functools import cached_property, partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwire.functions.codes import one_of
-from orderwire.operators import effects, feed, inbox, matching, outcomes
-from orderwire.operators.bodies import BODY_KEY, MESSAGE_KEY, decode_bodies
-from orderwire.operators.keyed import aggregate, lookup, with_keys_in
-from orderwire.operators.scans import Change, sift, sift_payloads
-from orderwire.plans import steps
-from orderwire.plans.ingest import known_events, record_pages
-from orderwire.plans.run import Run
+from orderwire.operators import effects, inbox
+from orderwire.operators.bodies import BODY_KEY, decode_bodies
+from orderwire.operators.keyed import last_per_key, lookup, with_keys_in
 from orderwire.sources.schemas import RUN_COLUMNS
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
+from orderwire.streaming.applying import CURING_TABLES, MicroBatchRun, apply_arrivals
+from orderwire.streaming.loading import landing_entries, load_batch
 from orderwire.streaming.runner import Stream, new_events, with_copy_counts
-from orderwire.vocabulary import CURABLE, MESSAGE_FORMAT
-
-_EVERY_PAGE = 2**63 - 1
-# A change to one of these tables may let a failed event succeed.
-_CURES = ("registry", "order_lines", "products", "measure_units")
-
-
-def _landing_entries(stream: Stream, *watched: str) -> DataFrame:
-    """The exploded pages with copy counts, and a blank row whenever another job writes to boxes or ``watched``."""
-    if stream.last_batch < 0 and stream.warehouse.is_stored("inbox"):
-        raise RuntimeError(f"{stream.warehouse.output_dir} already has an inbox that this stream did not load")
-    entries = with_copy_counts(feed.explode_pages(feed.parse_pages(stream.read("event_pages"))))
-    return entries.unionByName(stream.commits_to("boxes", *watched), allowMissingColumns=True)
-
-
-def _load(warehouse: Warehouse, transaction: Transaction, batch: DataFrame) -> None:
-    """Store a batch of ``_landing_entries``. The entries of a mailbox wait in a table until it is listed."""
-    boxes, waiting = warehouse.read("boxes").select("box_id"), warehouse.read("unlisted_entries")
-    landed = batch.where("page_seq IS NOT NULL").select(*waiting.columns)
-    listed = landed.union(waiting).join(boxes, "box_id", "left_semi")
-    if not waiting.join(boxes, "box_id", "left_semi").isEmpty():
-        transaction.update("unlisted_entries", boxes, lambda rows: rows.join(boxes, "box_id", "left_anti"))
-    transaction.append("unlisted_entries", landed.join(boxes, "box_id", "left_anti"))
-
-    seen = aggregate(batch, ["event_id"], "max(copies_so_far) > count(page_seq) AS before").where("before")
-    loaded = seen.select("event_id")
-    # An event that has had to wait was seen, but only the inbox knows whether it was loaded.
-    doubtful = with_keys_in(waiting.select("event_id"), listed, ["event_id"])
-    if not doubtful.isEmpty():
-        stored = with_keys_in(sift(known_events(warehouse), doubtful, ["event_id"]), doubtful, ["event_id"])
-        loaded = loaded.join(doubtful, "event_id", "left_anti").union(stored)
-    first = inbox.first_copies(listed.where("event_id IS NOT NULL"), "entry")
-    store = transaction.append if warehouse.is_stored("inbox") else transaction.replace
-    store("inbox", feed.as_inbox_rows(first.join(loaded, "event_id", "left_anti")))
-    record_pages(transaction, listed.selectExpr("*", "false AS read_before"))
+from orderwire.vocabulary import MESSAGE_FORMAT
 
 
 def stream_ingest_events(
@@ -61,82 +22,22 @@ def stream_ingest_events(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Load pages as they land into an inbox that starts empty, each event once; returns that inbox.
+    """Load pages into the inbox as they land, each event once; returns the inbox.
 
-    Offsets are kept current and bad pages quarantined, but the stream itself resumes from its checkpoint.
-    A mailbox that is listed later gets the pages that landed before.
+    In a new output folder the inbox starts empty. After ``ingest_events`` the stream goes on with the pages that are
+    not read yet, and the two may take turns. Offsets are kept current and bad pages quarantined, but the stream itself
+    resumes from its checkpoint. A mailbox that is listed later gets the pages that landed before.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_ingest_events", warehouse, files_per_batch, interval)
-    stream.run(_landing_entries(stream), partial(_load, warehouse))
+    stream.run(
+        stream.woken_by(landing_entries(stream), "boxes"),
+        lambda transaction, batch: transaction.append("inbox", load_batch(stream, transaction, batch)),
+    )
     loaded = warehouse.read("inbox") if warehouse.is_stored("inbox") else warehouse.empty("inbox")
     return loaded.drop("is_processed", *RUN_COLUMNS)
 
 
-class _MicroBatchRun(Run):
-    """A run over the untried events up to ``last_page`` and the curable failures, in order of arrival.
-
-    A failure is kept with its parsed message, and counts among the run's outcomes only if its outcome is new.
-    """
-
-    event_order = outcomes.BY_ARRIVAL
-
-    def __init__(self, warehouse: Warehouse, transaction: Transaction, message_format: str, last_page: int):
-        super().__init__(warehouse, message_format, keep_xml=True)
-        self.require_unstarted()
-        self._inbox = transaction.read("inbox")
-        self._last_page = last_page
-        self._stream_start = warehouse.at(transaction.marks.setdefault("stream_start", warehouse.commit))
-        # Batch runs keep no list of their failures, so after one the stream takes up all that is pending.
-        follows_on = transaction.marks.get("last_streamed_run") == self.id - 1
-        self._is_known = "was_tried" if follows_on else "was_tried AND is_processed"
-        self._failed = self.start.read("failed_events") if follows_on else warehouse.empty("failed_events")
-        transaction.marks["last_streamed_run"] = self.id
-
-    @cached_property
-    def _due(self) -> DataFrame:
-        arrived = self._inbox.where(f"page_seq <= {self._last_page}L AND ({self._is_known}) IS NOT TRUE")
-        copies = inbox.ruling_out(arrived, self._inbox.where(self._is_known), self.start.read("inbox_archive"))
-        return materialize(inbox.route_pending(copies, self.message_format).unionByName(self._failed, True))
-
-    @cached_property
-    def events(self) -> DataFrame:
-        return self._due.drop("message")
-
-    def read_messages(self, keep_xml: bool) -> DataFrame:
-        unread = self._due.where("message IS NULL")
-        kept = self._failed.where("message IS NOT NULL").selectExpr(*MESSAGE_KEY, "message.*")
-        kept = kept.dropDuplicates(MESSAGE_KEY).join(unread, MESSAGE_KEY, "left_anti")
-        return outcomes.read_messages(unread, self.start.read("bodies"), keep_xml).unionByName(kept, True)
-
-    def order_index(self, named: Change) -> DataFrame:
-        return matching.held_order_index(named(self.registry), named(self._stream_start.read("registry")))
-
-    @cached_property
-    def _attempts(self) -> DataFrame:
-        return materialize(self.decide())
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        return self._attempts.where("outcome IS DISTINCT FROM last_outcome")
-
-    @property
-    def curable_failures(self) -> DataFrame:
-        """The next ``failed_events``."""
-        parsed = self.documents.selectExpr(
-            *MESSAGE_KEY, f"struct(* EXCEPT ({', '.join(MESSAGE_KEY)}, document_xml)) AS message"
-        )
-        failures = self._attempts.where(one_of("outcome", CURABLE)).drop("last_outcome")
-        return lookup(failures.withColumnRenamed("outcome", "last_outcome"), parsed, MESSAGE_KEY)
-
-
-def _apply(warehouse: Warehouse, transaction: Transaction, message_format: str, last_page: int = _EVERY_PAGE) -> None:
-    """Store a run over the inbox up to ``last_page``."""
-    run = _MicroBatchRun(warehouse, transaction, message_format, last_page)
-    run.finish(transaction, [*steps.COMMON, *steps.IN_PLACE])
-    transaction.replace("failed_events", run.curable_failures)
-
-
 def _order_standings(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read("purchase_orders")
@@ -166,19 +67,37 @@ def stream_process_events(
     They say how far the feed has come; the stored inbox says which events up to there are still pending. Each batch
     is a run whose events act in arrival order, and are flagged and given their documents in the same commit.
 
-    An event that lacks its body, its order or a usable line is tried again with every batch, and so whenever an
-    order is registered. It is logged again only if its outcome changes. Other failures stay pending for a batch run.
+    An event that lacks its body, its order or a usable line waits, and is tried again when that lands as a file or is
+    written by another job. It is logged again only if its outcome changes. Other failures stay pending for a batch run.
+    Answers to a changed order wait until it has been sent again.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_process_events", warehouse, files_per_batch, interval)
-    commits = stream.commits_to("inbox", *_CURES)
-    pages = stream.landing("inbox").select("page_seq").union(commits.selectExpr(f"{_EVERY_PAGE}L"))
+    apply_arrivals(stream, message_format, hold_changed=True)
+    return _order_standings(warehouse)
 
-    def apply(transaction: Transaction, reached: DataFrame) -> None:
-        _apply(warehouse, transaction, message_format, reached.first().page_seq)
 
-    stream.run(pages, apply, reduce=lambda batch: batch.selectExpr("max(page_seq) AS page_seq").dropna())
-    return _order_standings(warehouse)
+def stream_retry_on_arrival(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    message_format: str = MESSAGE_FORMAT,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Apply waiting events as soon as their body or their order's registry row lands, without any new event.
+
+    Returns each event with the run that processed it and its outcome and doc_id then; all null while it waits, which it
+    may for ever. Each batch has exactly the effect of a batch run in arrival order. So, unlike in
+    ``stream_process_events``, the number and day of a changed order pass to a namesake from the next batch on.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    stream = Stream("stream_retry_on_arrival", warehouse, files_per_batch, interval)
+    apply_arrivals(stream, message_format, hold_changed=False)
+    success = "IF(processed, struct(run_id AS processed_in_run, outcome, doc_id), NULL) AS success"
+    attempts = warehouse.read("outcomes").selectExpr("event_id", "run_id", success)
+    return last_per_key(attempts, ["event_id"], "run_id").selectExpr("event_id", "success.*")
 
 
 def stream_ingest_and_process(
@@ -198,16 +117,16 @@ def stream_ingest_and_process(
     stream = Stream("stream_ingest_and_process", warehouse, files_per_batch, interval)
 
     def load_and_apply(transaction: Transaction, batch: DataFrame) -> None:
-        _load(warehouse, transaction, batch)
-        _apply(warehouse, transaction, message_format)
+        transaction.append("inbox", materialize(load_batch(stream, transaction, batch)))
+        MicroBatchRun(stream, transaction, message_format, hold_changed=True).apply()
 
-    stream.run(_landing_entries(stream, *_CURES), load_and_apply)
+    stream.run(stream.woken_by(landing_entries(stream), "boxes", *CURING_TABLES), load_and_apply)
     return _order_standings(warehouse)
 
 
 def _landed_earlier(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """The documents of earlier batches that ``events`` name, each once."""
-    documents = sift_payloads(warehouse.read("landed_documents"), events, BODY_KEY)
+    documents = warehouse.near("landed_documents", events.select(*BODY_KEY))
     return with_keys_in(documents, events, BODY_KEY).dropDuplicates(BODY_KEY)
 
 
@@ -227,9 +146,10 @@ def stream_attach_bodies(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     stream = Stream("stream_attach_bodies", warehouse, files_per_batch, interval)
-    routed = inbox.route_events(inbox.extract_message_meta(stream.read("inbox")), message_format)
+    described = inbox.extract_message_meta(inbox.with_metadata(stream.read("inbox"), inbox.IS_INCOMING))
+    routed = inbox.route_events(described, message_format)
     copies = with_copy_counts(routed.selectExpr(*inbox.COPY_KEY, *BODY_KEY, "document_type", "route"))
-    decoded = decode_bodies(stream.read("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml")
+    decoded = decode_bodies(stream.read("bodies")).selectExpr(*BODY_KEY, "doc.root_name", "document_xml", "landed_at")
 
     def without_repeats(batch: DataFrame) -> DataFrame:
         """A row for each new event and each distinct body. One shuffle serves both, as only events have an id."""
@@ -244,7 +164,7 @@ def stream_attach_bodies(
         documents = landed.unionByName(_landed_earlier(warehouse, announced).join(landed, BODY_KEY, "left_anti"))
         events = announced.union(warehouse.read("waiting_events"))
         pairs = lookup(events, documents, BODY_KEY, "inner").selectExpr("*", "root_name IS NOT NULL AS readable")
-        transaction.append("landed_documents", landed)
+        transaction.update("landed_documents", None, lambda unpartitioned: unpartitioned.unionByName(landed))
         transaction.append("event_documents", pairs)
         transaction.replace("waiting_events", lookup(events, documents, BODY_KEY, "left_anti"))
 

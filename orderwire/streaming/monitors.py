@@ -8,7 +8,6 @@ from orderwire.operators import documents
 from orderwire.operators.inbox import COPY_KEY, EVENT_TIME, EXCHANGE_COLUMNS, IS_EXCHANGE, exchange_times, with_metadata
 from orderwire.operators.keyed import aggregate, last_per_key, lookup, with_keys_in
 from orderwire.operators.matching import IS_ORDER_ROW
-from orderwire.operators.scans import sift
 from orderwire.sources.scratch import materialize
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.streaming.runner import Stream, accumulate
@@ -81,7 +80,8 @@ def stream_unanswered_alerts(
     """Alert on each sent order that got no response within ``deadline_hours``: UNANSWERED or ANSWERED_LATE.
 
     The clock is the greatest event time seen. A timely answer that reaches us late withdraws its alert.
-    A batch judges only the exchanges that it adds to and those whose deadline it passes.
+    A batch judges only the exchanges that it adds to, those whose deadline it passes, and overdue ones that the
+    registry did not know. So an order is watched even if ``record_provider_ids`` comes after its deadline.
     """
     stream = Stream("stream_unanswered_alerts", Warehouse(spark, input_dir, output_dir), files_per_batch, interval)
     deadline = f"unix_micros(sent_at) + {deadline_hours * 3600 * 10**6:d}"
@@ -95,17 +95,19 @@ def stream_unanswered_alerts(
         expired = transaction.read("circulation_times").where(
             "false" if before is None else f"{deadline} >= {before} AND {deadline} < {clock}"
         )
-        touched = times.union(expired.join(times, key, "left_anti"))
+        touched = times.union(expired.union(transaction.read("unregistered_circulations")).join(times, key, "left_anti"))
         overdue = touched.where(
             f"{deadline} < {clock} AND (answered_at IS NULL OR unix_micros(answered_at) > {deadline})"
         )
-        watched = with_keys_in(overdue, sift(transaction.read("registry").where(IS_ORDER_ROW), overdue, key), key)
+        registry = with_keys_in(transaction.near("registry", overdue.select(*key)), overdue, key)
+        watched = with_keys_in(overdue, registry.where(IS_ORDER_ROW), key)
+        transaction.replace("unregistered_circulations", overdue.join(registry.select(*key).distinct(), key, "left_anti"))
         kind = "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE')"
         transaction.upsert("circulation_times", times)
         transaction.upsert("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"), instead_of=touched)
 
     copies = with_metadata(stream.read("inbox"), IS_EXCHANGE).selectExpr(*COPY_KEY, EVENT_TIME, *EXCHANGE_COLUMNS)
-    stream.run_on_new_events(copies, alert)
+    stream.run_on_new_events(copies, alert, woken_by=["registry"])
     return stream.warehouse.read("unanswered_alerts")
 
 

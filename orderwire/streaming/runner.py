@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from orderwire.functions.codes import one_of, quote
 from orderwire.operators.inbox import FEED_ORDER
 from orderwire.operators.keyed import aggregate, first_per_key, lookup_nulls_equal
-from orderwire.operators.scans import sift, spread
-from orderwire.sources.landing import stream_table
+from orderwire.operators.scans import Change, spread
 from orderwire.sources.schemas import TABLES
 from orderwire.sources.scratch import materialize, scratch_scope
 from orderwire.sources.warehouse import Transaction, Warehouse
@@ -35,12 +34,12 @@ class Stream:
     interval: str | None = None
 
     def landing(self, table: str) -> DataFrame:
-        """An input table as a streaming DataFrame."""
-        return stream_table(self.warehouse.spark, self.warehouse.input_dir, table, self.files_per_batch)
+        """An input table as a streaming DataFrame, with the place where each row landed."""
+        return self.warehouse.landed(table).stream(self.files_per_batch)
 
     def read(self, table: str) -> DataFrame:
         """``landing`` rows that are to be parsed."""
-        return spread(self.landing(table), like=self.warehouse.given(table))
+        return spread(self.landing(table), like=self.warehouse.landed(table).rows())
 
     def commits_to(self, *tables: str) -> DataFrame:
         """A streaming row (commit) whenever another job writes to one of ``tables``."""
@@ -50,18 +49,28 @@ class Stream:
         by_others = manifests.where(f"job != {quote(self.name)}")
         return by_others.where(f"exists(wrote, name -> {one_of('name', tables)})").select("commit")
 
+    def woken_by(self, rows: DataFrame, *tables: str) -> DataFrame:
+        """``rows`` and blank ones that start a batch when a file of ``tables`` lands or another job writes to them.
+
+        No column of those files is read for it.
+        """
+        for signals in [self.commits_to(*tables), *(self.warehouse.landed(table).stream() for table in tables)]:
+            rows = rows.unionByName(signals.select(), allowMissingColumns=True)
+        return rows
+
     @property
     def last_batch(self) -> int:
         """The id of the last committed batch; -1 before the first."""
         return self.warehouse.marks.get(self.name, -1)
 
     def run(
-        self, rows: DataFrame, handle: BatchHandler, reduce: Callable[[DataFrame], DataFrame] | None = None
+        self, rows: DataFrame, handle: BatchHandler, reduce: Change | None = None, files_of: Sequence[str] = ()
     ) -> None:
         """Give each micro-batch of ``rows``, after ``reduce``, to ``handle`` in a transaction of its own.
 
         The batch's id is committed with its writes, so a batch that Spark replays after a stop is skipped.
         If another job, such as an export, commits first, the batch is handled again on top of that commit.
+        A batch without rows is skipped, unless one of the tables ``files_of`` has a new file.
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
@@ -74,9 +83,9 @@ class Stream:
                 # Even a replayed batch is computed, or the stream's own state would miss it. It is read back
                 # through our session, as the stream's copy of that has adaptive execution off.
                 batch = materialize(reduce(batch) if reduce else batch, self.warehouse.spark)
-                if batch.isEmpty():
-                    return
                 self.warehouse.refresh()
+                if not any(map(self.warehouse.new_files, files_of)) and batch.isEmpty():
+                    return
                 while self.last_batch < batch_id:
                     try:
                         commit(batch, batch_id)
@@ -96,9 +105,10 @@ class Stream:
         finally:
             query.stop()
 
-    def run_on_new_events(self, copies: DataFrame, handle: BatchHandler) -> None:
+    def run_on_new_events(self, copies: DataFrame, handle: BatchHandler, woken_by: Sequence[str] = ()) -> None:
         """``run`` for a stream of event copies, handing on only the first copy of each event."""
-        self.run(with_copy_counts(copies), handle, reduce=new_events)
+        counted = with_copy_counts(copies)
+        self.run(self.woken_by(counted, *woken_by) if woken_by else counted, handle, reduce=new_events)
 
 
 def with_copy_counts(copies: DataFrame) -> DataFrame:
@@ -129,5 +139,5 @@ def accumulate(transaction: Transaction, table: str, rows: DataFrame, **combine:
     key = TABLES[table].key
     measures = [f"{how}({column}) AS {column}" for column, how in combine.items()]
     arrived = aggregate(rows, key, *measures)
-    stored = sift(transaction.read(table).selectExpr(*key, *combine), arrived, key)
+    stored = transaction.near(table, arrived.select(*key)).selectExpr(*key, *combine)
     return materialize(aggregate(arrived.union(lookup_nulls_equal(stored, arrived, key, "left_semi")), key, *measures))

@@ -30,5 +30,3 @@ CONFIRMING = ("ACCEPTED", "DESPATCHED")
 ACKNOWLEDGED = (*CONFIRMING, "REJECTED")
 APPLIED = (*ACKNOWLEDGED, "CHANGED")
 PROCESSED = (*APPLIED, "ACK_ONLY", "STATUS_APPLIED", "STATUS_IGNORED")
-# Failures that a body, an order or master data arriving later can cure.
-CURABLE = ("BAD_BODY", "ORDER_NOT_FOUND", "LINE_NOT_FOUND", "INVALID_LINE")

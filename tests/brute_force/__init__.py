@@ -3,12 +3,12 @@
 Events are really applied one after another to mutable tables, numbers are exact, and every search is a scan.
 """
 
-from tests.brute_force import analysis, batch, streams
+from tests.brute_force import analysis, batch, outgoing, streams
 from tests.brute_force.world import World
 
 EXPECTED = {
     name.removeprefix("expect_"): function
-    for module in (batch, streams, analysis)
+    for module in (batch, outgoing, streams, analysis)
     for name, function in vars(module).items()
     if name.startswith("expect_")
 }

@@ -126,16 +126,6 @@ def orders_due(world):
     return set(world.orders) - {row.doc_id for row in world.order_rows} - replaced
 
 
-def expect_run_exchange_cycle(world):
-    world.inbox += new_inbox_rows(world)
-    for result in run(world):
-        kinds = {"ACCEPTED": ["STSMSG"], "REJECTED": ["STSMSG"], "DESPATCHED": ["STSMSG", "RECADV"]}
-        for kind in kinds.get(result.outcome, []):
-            yield kind, result.doc_id, result.event.event_id, world.mailbox_of(world.orders.get(result.doc_id))[0]
-    for order_id in orders_due(world):
-        yield "ORDERS", order_id, None, world.mailbox_of(world.orders[order_id])[0]
-
-
 def expect_list_fetch_requests(world):
     waiting = Counter((event.box_id, event.message_id) for event in world.pending if wants_body(event))
     missing = [pair for pair in waiting if None not in pair and pair not in world.body]

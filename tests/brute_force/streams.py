@@ -39,6 +39,37 @@ def expect_stream_process_events(world):
         yield order.order_id, order.status_code, last, len(results), any(r.outcome == "CHANGED" for r in results)
 
 
+def successes_by_run(world, arrivals):
+    """Each pending event's (run, outcome, doc_id), when a run in arrival order follows each step of ``arrivals``."""
+    successes = {event.event_id: (None, None, None) for event in world.pending}
+    for number, _ in enumerate(arrivals, 1):
+        successes |= {r.event.event_id: (number, r.outcome, r.doc_id) for r in run(world, feed_order) if r.processed}
+    return [(event_id, *success) for event_id, success in successes.items()]
+
+
+def in_waves(world, is_early):
+    """Show the inbox and the early registry rows, then the bodies, then the whole registry."""
+    bodies, world.body = world.body, {}
+    world.see(list(filter(is_early, world.registry)))
+    yield
+    world.body = bodies
+    yield
+    world.see(world.registry)
+    yield
+
+
+def up_to_pages(world, last_pages):
+    """Show the events up to each of ``last_pages`` in turn."""
+    events = world.events
+    for last_page in last_pages:
+        world.events = [event for event in events if event.page_seq <= last_page]
+        yield
+
+
+def expect_stream_retry_on_arrival(world):
+    return successes_by_run(world, ["all at once"])
+
+
 def expect_stream_attach_bodies(world):
     for event in filter(wants_body, world.events):
         if body := world.body.get((event.box_id, event.message_id)):

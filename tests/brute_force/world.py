@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 decimal.DefaultContext.prec = decimal.getcontext().prec = 80
 
 TABLES = """event_pages inbox bodies registry purchase_orders order_lines boxes partners partner_items products
-    measure_units edi_settings""".split()
+    measure_units edi_settings stores buyers send_results""".split()
 
 
 def fold(code):
@@ -310,6 +310,15 @@ class World:
         own = self.partner[order.partner_id].box_id if order and order.partner_id in self.partner else None
         return (self.settings.default_box_id, True) if own is None else (own, False)
 
+    def store_of(self, order):
+        return next((store for store in self.stores if store.store_id == order.store_id), None)
+
+    def sending_mailbox_of(self, order):
+        able, store = {box.box_id: box for box in self.boxes if box.gln is not None}, self.store_of(order)
+        ranked = sorted((b.fallback_rank, b.box_id) for b in self.buyers if b.fallback_rank is not None)
+        choices = [store and store.box_id, *(box_id for _, box_id in ranked)]
+        return next((able[box_id] for box_id in choices if box_id in able), Record(box_id=None, gln=None))
+
     @property
     def changes(self):
         """(response, order id) of each Changed response that has an order."""

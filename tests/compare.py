@@ -14,7 +14,8 @@ OPEN_COLUMNS = {
     "write_change_notes": ["note_id"],
     "create_goods_receipts": ["receipt_id"],
     "goods_receipt_lines": ["receipt_line_id"],
-    "run_exchange_cycle": ["msg_id", "from_box_id", "xml"],
+    "export_order_messages": ["xml"],
+    "run_exchange_cycle": ["xml"],
     "revise_orders": ["order_id"],
     "revise_order_lines": ["line_id"],
 }

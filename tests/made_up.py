@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -94,6 +95,20 @@ def write_rows(path, table, rows):
     pq.write_table(pa.Table.from_pylist(typed, schema), path)
 
 
+def land(folder, table, number, rows, name=None):
+    """Add a file to a table's folder, dated so that a stream takes it as the ``number``-th."""
+    path = f"{folder}/{table}.parquet/{name or f'part-{number}.parquet'}"
+    write_rows(path, table, rows)
+    os.utime(path, (1_700_000_000 + number,) * 2)
+
+
+def spoil(path):
+    """Overwrite a file with zeros, keeping its size and time, so that whoever opens it fails."""
+    before = os.stat(path)
+    Path(path).write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Tables:
     """Input tables that start with one mailbox, supplier, product and a few units, and no traffic."""
 
@@ -153,6 +168,12 @@ class Tables:
         payload = json.dumps({"Events": entries, "LastEventId": last} | members)
         return self.add("event_pages", page_seq=page_seq, box_id=box_id, payload=payload)
 
+    def attempt(self, msg_id, message_id=None, circulation_id=None, **columns):
+        """The provider's next answer: a confirmation if it gives both ids and ``columns`` do not say otherwise."""
+        payload = json.dumps({"MessageId": message_id, "DocumentCirculationId": circulation_id})
+        usual = {"attempt_seq": len(self.rows["send_results"]), "box_id": "box-1", "http_status": 200}
+        return self.add("send_results", msg_id=msg_id, **usual | {"payload": payload} | columns)
+
     def write(self, folder, *tables):
         """Write ``tables``, by default all, as single files; returns the folder."""
         for table in tables or self.rows:

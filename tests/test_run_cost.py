@@ -1,57 +1,87 @@
-"""A run moves and rewrites what is pending, not the history that lies beside it."""
+"""Once the input has been taken over, a run costs what is pending, however long the history beside it is."""
+
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from hashlib import shake_128
 
 import pytest
 
 from orderwire import plans, streaming
+from orderwire.plans import upkeep
 from orderwire.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.made_up import Tables, advice, line_item, response, write_rows
+from tests.made_up import Tables, advice, land, line_item, response
 
-HISTORY = 20_000
+SHORT, LONG = 300, 9000
 GROWING = ("inbox", "bodies", "registry", "purchase_orders", "order_lines")
 
 
-@pytest.fixture(scope="module")
-def input_dir(spark, tmp_path_factory):
-    """A long finished history in one file per table, and an order with three pending events in another."""
-    old, new, folder = Tables(), Tables(), tmp_path_factory.mktemp("history")
-    for number in range(HISTORY):
-        old.order(f"old-{number}")
-        old.line(f"old-{number}")
-        old.message(f"old-{number}", response("Accepted", order=f"old-{number}"))["is_processed"] = True
-    new.order("PO-1")
-    new.line("PO-1")
-    for event in (
-        new.message("advice", advice(), "Desadv"),
-        new.message("change", response("Changed", line_item())),
-        new.message("stray", response("Accepted", order="unknown")),
-    ):
-        event["page_seq"] += HISTORY
+def prepare(spark, folder, history):
+    """Folders after a run over ``history`` finished orders of earlier days, two open ones and a failing event."""
+    tables = Tables()
+    for number in range(history):
+        # A made-up remark that does not compress, so that the files are as large as real ones.
+        name, remark = f"old-{number}", shake_128(b"%d" % number).hexdigest(200)
+        tables.order(name, date=datetime(2023, 12, 1 + number % 3))
+        tables.line(name, comment=remark)
+        tables.message(name, response("Accepted", line_item(comment=remark), order=name))["is_processed"] = True
+    for order_id in "PO-1", "PO-2":
+        tables.order(order_id)
+        tables.line(order_id)
+    tables.message("stray", response("Accepted", order="unknown"))
     for table in GROWING:
-        write_rows(folder / f"{table}.parquet/old.parquet", table, old.rows[table])
-        write_rows(folder / f"{table}.parquet/new.parquet", table, new.rows[table])
-    return new.write(folder, *set(new.rows) - set(GROWING))
+        land(folder / "in", table, 0, tables.rows[table])
+    folders = tables.write(folder / "in", *set(tables.rows) - set(GROWING)), folder / "out"
+    plans.process_events(spark, *folders)
+    return folders
+
 
+def land_answers(folder, number):
+    tables, order_id = Tables(), f"PO-{number}"
+    tables.message(f"advice {number}", advice(order_id), "Desadv")["page_seq"] = LONG + number
+    tables.message(f"change {number}", response("Changed", line_item(), order=order_id))["page_seq"] = LONG + number
+    for table in "inbox", "bodies":
+        land(folder, table, number, tables.rows[table])
 
-def shuffled_rows(spark):
-    """The rows that each recent stage has written to a shuffle."""
+
+def cost_of(spark, job, folders):
+    """The bytes that the stages of ``job`` read, and the rows that they shuffle and write."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
-    stages = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
 
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+        return iter(jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+
+    before, cost = next(newest_first()).stageId(), Counter()
+    job(spark, *folders)
+    for stage in newest_first():
+        if stage.stageId() <= before:
+            return cost
+        cost.update(read=stage.inputBytes(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    return cost
 
-@pytest.mark.parametrize("first_run", [plans.process_events, streaming.stream_process_events])
-def test_two_runs_neither_shuffle_nor_rewrite_history(spark, input_dir, tmp_path, as_if_large, settings, first_run):
+
+def test_thirty_times_the_history_costs_a_run_and_a_stream_no_more(spark, tmp_path, as_if_large, settings):
+    with ThreadPoolExecutor() as pool:
+        both = list(pool.map(lambda history: prepare(spark, tmp_path / str(history), history), [SHORT, LONG]))
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    earlier = max(shuffled_rows(spark), default=-1)
-    first_run(spark, input_dir, tmp_path)
-    assert rows_of(plans.process_events(spark, input_dir, tmp_path), "event_id") == [("stray",)]
-    assert 0 < sum(rows for stage, rows in shuffled_rows(spark).items() if stage > earlier) < HISTORY / 10
+    history_bytes = sum(file.stat().st_size for file in (tmp_path / str(LONG) / "in").rglob("part-*"))
 
-    warehouse = Warehouse(spark, input_dir, tmp_path)
-    assert rows_of(warehouse.read("order_lines").where("volume != 100"), "line_id") == [("PO-1/1",)]
-    for table in GROWING:
-        assert any(file.endswith("/old.parquet") for file in warehouse.read(table).inputFiles())
+    for number, job in enumerate([plans.process_events, streaming.stream_process_events], 1):
+        for folders in both:
+            land_answers(folders[0], number)
+        short, long = (cost_of(spark, job, folders) for folders in both)
+        assert 0 < long["written"] == short["written"] < SHORT
+        assert long["shuffled"] == pytest.approx(short["shuffled"], rel=0.1) and long["shuffled"] < LONG / 10
+        # What is read of the history is its indexes, a few bytes per key.
+        assert long["read"] - short["read"] < history_bytes / 5
+        if number == 1:
+            for table in "purchase_orders", "order_lines", "registry":
+                upkeep.rewrite_table(spark, *both[1], table=table)
+
+    warehouse = Warehouse(spark, *both[1])
+    assert sorted(rows_of(warehouse.read("order_lines").where("volume != 100"), "line_id")) == [("PO-1/1",), ("PO-2/1",)]
+    assert [warehouse.read(table).count() for table in GROWING[2:]] == [LONG + 2] * 3

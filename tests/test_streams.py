@@ -1,6 +1,5 @@
 """Streams end with the same tables however their input is cut into batches and wherever they are stopped."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -12,22 +11,16 @@ from orderwire.sources.warehouse import Warehouse
 from orderwire.streaming.runner import Stream
 from tests.brute_force import EXPECTED, World
 from tests.brute_force.run import run
+from tests.brute_force.streams import successes_by_run, up_to_pages
 from tests.brute_force.world import feed_order
 from tests.compare import OPEN_COLUMNS, assert_business_tables, assert_same_rows, rows_of
-from tests.made_up import advice, entry, incoming, outgoing, response, write_rows
+from tests.made_up import advice, entry, incoming, land, outgoing, response, write_rows
 from tests.stops import stopped_at_commit
 from tests.unruly import unruly_tables
 
 LANDED = ("event_pages", "inbox", "bodies")
 
 
-def land(folder, table, number, rows):
-    """Add a file to a table's folder, dated so that a stream takes it as the ``number``-th."""
-    path = f"{folder}/{table}.parquet/part-{number}.parquet"
-    write_rows(path, table, rows)
-    os.utime(path, (1_700_000_000 + number,) * 2)
-
-
 def write_standing_tables(tables, folder):
     return tables.write(folder, *(table for table in tables.rows if table not in LANDED))
 
@@ -61,7 +54,13 @@ def interrupted(spark, tmp_path_factory):
 def test_batches_and_restarts_change_nothing(interrupted, job):
     result, warehouse = interrupted[job]
     assert warehouse.commit == 3
-    assert_same_rows(result.drop(*OPEN_COLUMNS.get(job, [])), EXPECTED[job](World(warehouse.input_dir)))
+    world = World(warehouse.input_dir)
+    if job == "stream_retry_on_arrival":
+        pages = sorted(row.page_seq for row in world.inbox)
+        expected = successes_by_run(world, up_to_pages(world, [pages[len(pages) * n // 3 - 1] for n in (1, 2, 3)]))
+    else:
+        expected = EXPECTED[job](world)
+    assert_same_rows(result.drop(*OPEN_COLUMNS.get(job, [])), expected)
 
 
 def test_processing_leaves_the_tables_of_one_run_in_arrival_order(interrupted):

@@ -1,9 +1,11 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from orderwire.operators.keyed import with_keys_in
 from orderwire.sources.scratch import iterate, materialize, new_shared_folder, scratch_scope
 from orderwire.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -53,15 +55,18 @@ def test_the_second_of_two_writers_is_refused(spark, reopen):
     assert statuses(reopen()) == [("first", 1)]
 
 
-def test_a_large_table_rewrites_only_touched_files_and_is_read_by_a_scan(spark, tmp_path, as_if_large, capsys):
+def test_a_large_table_rewrites_only_touched_days_and_is_read_by_a_scan(spark, tmp_path, as_if_large, capsys):
     folders = tmp_path / "it's 100% in", tmp_path / "out put"
-    for number in range(3):
-        rows = [{"order_id": f"PO-{number}{letter}", "status_code": 1} for letter in "ab"]
-        write_rows(folders[0] / f"purchase_orders.parquet/{number}.parquet", "purchase_orders", rows)
+    for day in 1, 2, 3:
+        rows = [{"order_id": f"PO-{day}{n}", "status_code": 1, "order_date": datetime(2024, 1, day)} for n in "ab"]
+        write_rows(folders[0] / f"purchase_orders.parquet/{day}.parquet", "purchase_orders", rows)
     expected = dict(statuses(Warehouse(spark, *folders)))
-    for order_id, status_code, rows_written in [("PO-0a", 10, 2), ("PO-0b", 11, 1), ("PO-1a", 12, 2), ("new", 13, 1)]:
+    # The first change takes over the input. Later ones stay on a day, move an order to another, and add one.
+    changes = [("PO-1a", 1, 6), ("PO-1b", 1, 2), ("PO-2a", 1, 2), ("PO-2a", 1, 4), ("new", 3, 1)]
+    for status_code, (order_id, day, rows_written) in enumerate(changes, 10):
         with Warehouse(spark, *folders).transaction("test") as transaction:
-            transaction.upsert("purchase_orders", order(spark, order_id, status_code))
+            changed = order(spark, order_id, status_code).selectExpr("*", f"TIMESTAMP_NTZ '2024-01-0{day}' order_date")
+            transaction.upsert("purchase_orders", changed)
         expected[order_id] = status_code
         assert transaction.written("purchase_orders").count() == rows_written
         assert statuses(Warehouse(spark, *folders)) == sorted(expected.items())
@@ -70,6 +75,18 @@ def test_a_large_table_rewrites_only_touched_files_and_is_read_by_a_scan(spark,
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_a_bucketed_table_of_several_commits_is_joined_without_being_shuffled(spark, reopen, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "37"})
+    for first in 0, 500:
+        with reopen().transaction("test") as transaction:
+            transaction.append("finished_ids", spark.range(first, first + 500).selectExpr("string(id) AS event_id"))
+    wanted = spark.range(0, 2000, 250).selectExpr("string(id) AS event_id")
+    found = with_keys_in(reopen().read("finished_ids"), wanted, ["event_id"])
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Bucketed: true")[0]
+    assert_same_rows(found, [("0",), ("250",), ("500",), ("750",)])
+
+
 def test_upserts_apply_in_turn_and_match_null_keys(spark, reopen):
     with reopen().transaction("test") as transaction:
         for layer in [("PO-1", 10), (None, 10), ("PO-3", 10)], [("PO-1", 11), (None, 11)]:

@@ -62,6 +62,9 @@ def _add_master_data(tables, dice):
     tables.add("boxes", box_id="idle", last_event_id="kept")
     tables.add("stores", store_id="store-1", box_id="box-2", name=' "A" & <B> ', gln="0000000000048")
     tables.add("stores", store_id="store-2", box_id="stray")
+    tables.add("buyers", box_id="box-1", name=" Main & Co ", invoicee_name="unused", fallback_rank=2)
+    tables.add("buyers", box_id="box-2", name="", invoicee_gln="0000000000055", fallback_rank=2)
+    tables.add("buyers", box_id="box-3", name="Cannot send", fallback_rank=1)
     tables.add("partners", partner_id="partner-2", gln="Sender-2 ", box_id="")
     tables.add("partners", partner_id="partner-3", name="No Box")
     tables.add("measure_units", unit_id="third", code="bx ", rate="0.333333")
@@ -254,6 +257,23 @@ def _entry(tables, dice, event_id, orders):
     return entry(event_id, event_type, dice.event_time(), dice.rarely(dice.choice(BOXES), None), content)
 
 
+def _add_sendings(tables, dice):
+    """Messages that wait for the provider's ids, answers of every kind to all messages, and notices about them."""
+    for number in range(40):
+        ids = dice.rarely({}, {"message_id": f"given-{number}"}, {"circulation_id": f"circ-{number}"}, chance=0.3)
+        tables.register(dice.rarely(f"receipt-{number}", None), msg_id=str(number), doc_type="tp_Receipts", **ids)
+        for kind in dice.choices(["MessageUndelivered"] * 5 + NOTICES, k=dice.randrange(4)):
+            content, event_id = outgoing(f"given-{number}", f"circ-{number}"), f"notice-{dice.randrange(300)}"
+            tables.event(entry(event_id, dice.spelled(kind), dice.event_time(), content=content), dice.random() < 0.5)
+    for row in [*tables.rows["registry"], {"msg_id": "unknown"}] * 2:
+        message_id = dice.rarely(row.get("message_id") or f"given-{row['msg_id']}", "other", "", None, chance=0.2)
+        circulation_id = dice.rarely(row.get("circulation_id") or f"circ-{row['msg_id']}", "other", None)
+        odd = dice.rarely({}, {"http_status": 503}, {"http_status": None}, {"payload": '{"MessageId": "'}, chance=0.4)
+        if dice.random() < 0.7:
+            tables.attempt(row["msg_id"], message_id, circulation_id, box_id=dice.choice([*BOXES, None]), **odd)
+    tables.rows["send_results"] += dice.sample(tables.rows["send_results"], 10)
+
+
 def unruly_tables(seed: int) -> Tables:
     dice, tables = _Dice(seed), Tables()
     _add_master_data(tables, dice)
@@ -281,6 +301,7 @@ def unruly_tables(seed: int) -> Tables:
     for place, payload in enumerate(BROKEN_JSON + ODD_JSON):
         tables.add("event_pages", page_seq=1001 + 9 * place, box_id=dice.choice(BOXES), payload=payload)
     tables.rows["event_pages"] += dice.sample(tables.rows["event_pages"], 8)
+    _add_sendings(tables, dice)
 
     for rows in tables.rows.values():
         dice.shuffle(rows)
