@@ -10,6 +10,7 @@ Both sides are cut into blocks, and a task compares one block of each at a time.
 """
 
 from collections.abc import Iterator
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,13 @@ from orderwire.llm.workers import map_batches, once_per_worker, shuffle_partitio
 from orderwire.operators.keyed import aggregate
 from orderwire.sources.scratch import materialize
 
-_NO_SCORE = np.iinfo(np.int64).min
+# A score beyond 64 bits is held as the nearer of these two. The lower is also the floor of a query without k scores.
+_NO_SCORE, _TOO_HIGH = -(2**63), 2**63 - 1
 # Bounds are widened by this share of the product of lengths, far beyond any rounding error.
 _SLACK = 1e-9
 _SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-# No inner product of vectors with a squared length under this overflows 64 bits.
-_MAX_SQUARED_LENGTH = "9.2e18"
+# No sum in the inner product of two vectors up to this length overflows 64 bits.
+_SAFE_LENGTH = 2.0**31
 
 
 class Block(NamedTuple):
@@ -39,16 +41,19 @@ class Block(NamedTuple):
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with each component x of ``embeddings`` (vec_id, embedding) as floor(scale * x).
 
-    An embedding is left out if it is null, or has a component that is null, not finite or beyond 64 bits.
+    The integers are held as doubles, which is exact at any size. An embedding is left out if it is null, or has a
+    component that is null or not finite.
     """
-    return embeddings.where(f"forall(embedding, x -> abs({scale} * double(x)) < 9.2e18)").selectExpr(
-        "vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+    scaled = f"{scale} * double(x)"
+    return embeddings.where("forall(embedding, x -> abs(x) < double('inf'))").selectExpr(
+        "vec_id", f"transform(embedding, x -> IF(abs({scaled}) < {2**52}, double(floor({scaled})), {scaled})) AS vector"
     )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    whole = typed.where(f"vec_id IS NOT NULL AND {_SQUARED_LENGTH} < {_MAX_SQUARED_LENGTH}")
+    kind = "double" if dict(vectors.dtypes)["vector"] == "array<double>" else "long"
+    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", f"CAST(vector AS array<{kind}>) AS vector")
+    whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
     single = aggregate(whole, ["vec_id"], "min(vector) AS vector")
     return materialize(single.selectExpr("*", f"sqrt({_SQUARED_LENGTH}) AS length"))
 
@@ -57,7 +62,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows of at least ``width`` components, filled up with zeros."""
     values, bounds = flat_lists(vectors)
     sizes = np.diff(bounds)
-    matrix = np.zeros((len(sizes), sizes.max(initial=width)), np.int64)
+    matrix = np.zeros((len(sizes), sizes.max(initial=width)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix
 
@@ -72,7 +77,7 @@ def leading_directions(candidates: DataFrame, energy: float) -> np.ndarray:
     def add_up(batches):
         gram = np.zeros((0, 0))
         for batch in batches:
-            matrix = _matrix(batch["vector"], len(gram)).astype(float)
+            matrix = _matrix(batch["vector"], len(gram)).clip(-_SAFE_LENGTH, _SAFE_LENGTH)
             gram = np.pad(gram, (0, matrix.shape[1] - len(gram))) + matrix.T @ matrix
         rows, columns = np.tril_indices(len(gram))
         yield rows, columns, gram[rows, columns]
@@ -94,6 +99,15 @@ def _summaries(vectors: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray,
     return lengths, np.column_stack([leading, rests, lengths * _SLACK**0.5])
 
 
+def _exact_scores(a: np.ndarray, b: np.ndarray, is_safe: np.ndarray) -> np.ndarray:
+    """The inner products of the rows of ``a`` and ``b``: in 64 bits where that ``is_safe``, else in unbounded integers."""
+    scores = np.empty(len(a), np.int64)
+    scores[is_safe] = np.einsum("ij,ij->i", a[is_safe].astype(np.int64), b[is_safe].astype(np.int64))
+    for pair in np.flatnonzero(~is_safe):
+        scores[pair] = min(max(sum(map(mul, map(int, a[pair]), map(int, b[pair]))), _NO_SCORE), _TOO_HIGH)
+    return scores
+
+
 def search_block(
     queries: Block, floors: np.ndarray, candidates: Block, directions: np.ndarray, k: int, skip_own_id: bool
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -107,21 +121,24 @@ def search_block(
     pairs_at_once = 2**20 // len(directions) + 1
     start = 0
     while start < len(lengths):
-        open_queries = np.flatnonzero(query_lengths * lengths[start] * (1 + _SLACK) >= floors)
+        # A bound that has overflowed is not a number, and rules nothing out.
+        needed = np.where(floors == _NO_SCORE, -np.inf, floors)
+        open_queries = np.flatnonzero(~(query_lengths * lengths[start] * (1 + _SLACK) < needed))
         if not len(open_queries):
             break
         # Steps start small, so that floors have risen before many pairs are tried at once.
         stop = start + min(start + 16, 512)
         bounds = query_rows[open_queries] @ candidate_rows[start:stop].T
-        query, candidate = np.nonzero(bounds >= floors[open_queries, None])
+        query, candidate = np.nonzero(~(bounds < needed[open_queries, None]))
         query, candidate, found = open_queries[query], candidate + start, [best]
         for at in range(0, len(query), pairs_at_once):
             q, c = query[at : at + pairs_at_once], candidate[at : at + pairs_at_once]
-            scores = np.einsum("ij,ij->i", queries.vectors[q], candidates.vectors[c])
+            is_safe = np.maximum(query_lengths[q], lengths[c]) <= _SAFE_LENGTH
+            scores = _exact_scores(queries.vectors[q], candidates.vectors[c], is_safe)
             own = skip_own_id & (queries.ids[q] == candidates.ids[c])
             found.append(np.column_stack([q, candidates.ids[c], scores])[(scores >= floors[q]) & ~own])
         best = np.concatenate(found)
-        best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
+        best = best[np.lexsort((best[:, 1], ~best[:, 2], best[:, 0]))]
         place = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
         floors[best[place == k - 1, 0]] = best[place == k - 1, 2]
         best, start = best[place < k], stop
@@ -147,13 +164,15 @@ def top_inner_products(
     smaller vec_id. ``energy`` and ``block_rows`` affect only the cost. One block is broadcast, and the submitting
     machine sees a matrix of dimension squared.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length exceeds 64 bits.
+    A row takes no part if its id, its vector or a component is null. Components may be of any size, and
+    the job fails only if a score that it would return does not fit 64 bits.
     Shorter vectors, also empty ones, are filled up with zeros. An id that repeats counts once, with its first
     vector in sort order. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
+    query_type, candidate_type = (dict(side.dtypes)["vector"] for side in (queries, candidates))
     query_groups = queries.count() // block_rows + 1
     candidate_groups = min(candidates.count() // block_rows + 1, shuffle_partitions(spark))
     by_length = [candidates["length"].desc(), "vec_id"]
@@ -190,7 +209,7 @@ def top_inner_products(
         .groupBy("query_group")
         .applyInArrow(
             pack_queries,
-            "query_group long, needed double, query_ids array<long>, query_vectors array<array<long>>,"
+            f"query_group long, needed double, query_ids array<long>, query_vectors array<{query_type}>,"
             " floors array<long>",
         )
         .selectExpr("*", f"explode(sequence(0L, {candidate_groups - 1})) AS candidate_group")
@@ -199,7 +218,7 @@ def top_inner_products(
         map_batches(
             candidates.repartitionByRange(*by_length).sortWithinPartitions(*by_length),
             pack_candidates,
-            "longest double, ids array<long>, vectors array<array<long>>",
+            f"longest double, ids array<long>, vectors array<{candidate_type}>",
         )
     ).selectExpr(
         "*",
@@ -213,6 +232,7 @@ def top_inner_products(
         .where("longest >= needed")
         .select("query_ids", "query_vectors", "floors", "ids", "vectors")
     )
+    overflow = "raise_error(concat('The score of ', query_id, ' and ', vec_id, ' does not fit 64 bits'))"
     return (
         map_batches(tiles, search, "query_id long, vec_id long, score long")
         .selectExpr(
@@ -222,4 +242,5 @@ def top_inner_products(
             "score",
         )
         .where(f"rank <= {k}")
+        .selectExpr("* EXCEPT (score)", f"IF(score IN ({_NO_SCORE}L, {_TOO_HIGH}L), {overflow}, score) AS score")
     )

@@ -25,7 +25,7 @@ def test_results_equal_those_of_scoring_everything(spark, k, block_rows, energy)
     vectors = spread_out.astype(int).tolist() + tied + [[], [0] * 12, [-7], [1] * 20, [2_000_000_001] * 2]
     candidates = list(zip(dice.permutation(len(vectors)).tolist(), vectors))
     queries = candidates[::7] + candidates[-5:-1] + [(900, [-1] * 30)]
-    left_out = [(None, [999] * 12), (901, None), (902, [999, None]), (903, [2**62])]
+    left_out = [(None, [999] * 12), (901, None), (902, [999, None])]
     found = top_inner_products(
         vector_table(spark, queries + left_out),
         vector_table(spark, candidates + candidates[:50] + left_out),
@@ -53,6 +53,15 @@ def test_bounds_spare_most_exact_products(monkeypatch):
 
 
 def test_quantizing_rounds_down_and_leaves_out_what_is_not_finite(spark):
-    embeddings = [[0.5, -0.001, 0.999], [], None, [None], [float("nan")], [float("-inf")], [1e30]]
+    embeddings = [[0.5, -0.001, 0.999], [], None, [None], [float("nan")], [float("-inf")], [2.0**100]]
     table = spark.createDataFrame(list(enumerate(embeddings)), "vec_id long, embedding array<float>")
-    assert sorted(rows_of(quantize(table))) == [(0, [128, -1, 255]), (1, [])]
+    assert sorted(rows_of(quantize(table))) == [(0, [128, -1, 255]), (1, []), (6, [2**108])]
+
+
+def test_vectors_of_any_length_take_part_and_only_a_returned_score_must_fit(spark):
+    embeddings = [[1.0, 0.0], [2e7, 0.0], [3.0, 2.0**100], [-(2.0**100), 0.0], [2.0, 0.0]]
+    vectors = quantize(spark.createDataFrame(list(enumerate(embeddings)), "vec_id long, embedding array<float>"))
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, k=3)
+    assert sorted(rows_of(found)) == [(0, 1, 1, 20_000_000 * 256**2), (0, 2, 2, 3 * 256**2), (0, 3, 4, 2 * 256**2)]
+    with pytest.raises(Exception, match="0 and 3 does not fit"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, k=4).collect()
