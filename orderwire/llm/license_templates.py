@@ -9,7 +9,11 @@ KEY_PHRASES = (
 
 _GRANTED = '<<var;name="verb";match="licensed|released|distributed|published|available">> under'
 _UNDER_THE = f"{_GRANTED} <<beginOptional>>the terms of<<endOptional>> <<beginOptional>>the<<endOptional>>"
-_TAG = "SPDX-License-Identifier:"
+
+# A tag names a license by one of these SPDX identifiers. An ending such as "-only" is not told apart.
+TAG = "SPDX-License-Identifier:"
+_IDENTIFIERS = """0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1
+LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib""".split()
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name="work">> to deal
 in the <<var;name="noun";match="Software|Materials">> without restriction, including
@@ -44,14 +48,13 @@ source code form or as a compiled binary, for any purpose, commercial or non-com
 means.<<endOptional>>"""
 
 LICENSES = (
+    *((identifier.lower(), f"{TAG} {identifier}") for identifier in _IDENTIFIERS),
     ("mit", _MIT),
     ("mit", f"{_UNDER_THE} MIT License"),
-    ("mit", f"{_TAG} MIT"),
     ("isc", _ISC),
     ("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("apache-2.0", f"{_UNDER_THE} Apache License, <<beginOptional>>Version<<endOptional>> 2.0"),
-    ("apache-2.0", f"{_TAG} Apache-2.0"),
     ("gpl-2.0", f"{_GPL_NOTICE} 2"),
     ("gpl-2.0", f'{_UNDER_THE} GNU General Public License, <<var;name="version";match="version 2|v2">>'),
     ("gpl-3.0", f"{_GPL_NOTICE} 3"),

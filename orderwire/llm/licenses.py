@@ -3,8 +3,10 @@
 Templates use the markup of the SPDX license list. Plain wording is mandatory; case and punctuation do not count.
 
 - ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out, and may nest.
-- ``<<var;name="noun";match="Software|Materials">>`` stands for one of the listed phrases.
-- Any other ``<<var;...>>`` stands for up to 20 words of any kind, or as many as its attribute ``words`` says.
+- ``<<var;name="verb";match="is (hereby )?granted|may">>`` stands for the phrases that its pattern spells out with
+  groups, ``|``, ``?`` and classes such as ``[sc]``. A pattern that needs more than these is refused.
+- With the pattern ``.*`` or none, it stands for any number of words, and with ``.+`` for at least one. The attribute
+  ``words`` sets a most. Without that, the region ends at the first place from which the template can be completed.
 """
 
 import re
@@ -16,13 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import arrow_lists, ranges
-from orderwire.llm.license_templates import KEY_PHRASES, LICENSES
+from orderwire.llm.license_templates import KEY_PHRASES, LICENSES, TAG
 from orderwire.llm.words import ALPHANUMERIC, Words, split_words
 from orderwire.llm.workers import ids_and_texts, map_texts
 
-REPLACEABLE_WORDS = 20
-
 _MARKUP = re.compile(r'<<(beginOptional|endOptional|var)((?:;\w+="[^"]*")*)>>')
+_CHOICE = re.compile(r"(?:\((?:\?:)?(?P<group>[^()]*)\)|\[(?P<letters>\w+)]|(?P<one>[\w ,-])(?=\?))(?P<optional>\??)")
 _START = 0
 # Arc labels: a word that no template has, any word, and then the templates' own words.
 _OTHER, _ANY, _FIRST_WORD = range(3)
@@ -32,6 +33,18 @@ def _words_of(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
+def _phrases(pattern: str) -> set[str]:
+    """Everything that ``pattern`` matches, spelled out from its innermost choice outwards."""
+    pattern = re.sub(r"\\s\+?|\\\W", " ", pattern)
+    if choice := _CHOICE.search(pattern):
+        options = [*choice["letters"]] if choice["letters"] else (choice["one"] or choice["group"]).split("|")
+        options += [""] * len(choice["optional"])
+        return set().union(*(_phrases(pattern[: choice.start()] + each + pattern[choice.end() :]) for each in options))
+    if re.search(r"[][(){}.*+?^$\\]", pattern):
+        raise ValueError(f"The pattern {pattern!r} cannot be matched word by word")
+    return set(pattern.split("|"))
+
+
 class TemplateAutomaton:
     """One nondeterministic automaton over words for all templates, with a state per template word."""
 
@@ -40,17 +53,26 @@ class TemplateAutomaton:
         self._vocabulary: dict[bytes, int] = {}
         self._arcs: list[tuple[int, int, int]] = []
         self._n_states = 1
-        accepting = {state: self.labels.index(label) for label, markup in templates for state in self._compile(markup)}
+        accepting, template_of = {}, [-1]
+        for number, (label, markup) in enumerate(templates):
+            accepting |= dict.fromkeys(self._compile(markup), self.labels.index(label))
+            template_of += [number] * (self._n_states - len(template_of))
+        self._template_of = np.array(template_of)
+        self._is_tag = np.array([markup.startswith(TAG) for _, markup in templates], bool)
 
         self._accepts = np.array([accepting.get(state, -1) for state in range(self._n_states)])
         self._width = _FIRST_WORD + len(self._vocabulary)
         sources, words, self._targets = np.array(sorted(self._arcs), np.int64).reshape(-1, 3).T
         self._moves = sources * self._width + words
         self._opens = np.isin(np.arange(self._width), words[sources == _START])
+        # A state that loops on any word is a gap. Only a few words lead out of one.
+        self._is_gap = np.isin(np.arange(self._n_states), sources[sources == self._targets])
+        exits = words[self._is_gap[sources] & (sources != self._targets)]
+        self._leaves_gap = np.isin(np.arange(self._width), exits) | (_ANY in exits)
 
     def _compile(self, markup: str) -> set[int]:
         """Add a template and return its accepting states. ``ends`` are the states that have read it so far."""
-        ends, skipping, free = {_START}, [], set()
+        ends, skipping, free = {_START}, [], {}
         parts = _MARKUP.split(markup)
         for wording, tag, attributes in zip(parts[::3], parts[1::3], parts[2::3]):
             ends = self._add_phrase(ends, wording)
@@ -61,18 +83,21 @@ class TemplateAutomaton:
                 if not skipping:
                     raise ValueError(f"An optional region ends before it begins in {markup!r}")
                 ends = ends | skipping.pop()
-            elif re.fullmatch(r"[\w |-]+", options.get("match", "")):
-                ends = set().union(*(self._add_phrase(ends, phrase) for phrase in options["match"].split("|")))
+            elif (pattern := options.get("match", ".*")) not in (".*", ".+"):
+                ends = set().union(*(self._add_phrase(ends, phrase) for phrase in sorted(_phrases(pattern))))
             else:
                 # Free words at either end of a template would match anything, so they are left out of a match.
-                reached = ends - {_START}
-                for _ in range(int(options.get("words", REPLACEABLE_WORDS))):
+                before, reached, ends = ends, ends - {_START}, ends & {_START} if pattern == ".+" else ends
+                for _ in range(int(options.get("words", 1))):
                     reached = self._add_state(reached, _ANY)
-                    ends, free = ends | reached, free | reached
+                    ends = ends | reached
+                    free |= dict.fromkeys(reached, {end for state in before for end in free.get(state, [state])})
+                if "words" not in options:
+                    self._arcs += [(state, _ANY, state) for state in reached]
         ends = self._add_phrase(ends, parts[-1])
         if skipping or _START in ends:
             raise ValueError(f"An optional region is left open, or no wording is mandatory, in {markup!r}")
-        return ends - free
+        return {end for state in ends for end in free.get(state, [state])}
 
     def _add_phrase(self, ends: set[int], phrase: str) -> set[int]:
         words = _words_of(pa.array([phrase]))
@@ -88,31 +113,39 @@ class TemplateAutomaton:
     def find(self, words: Words) -> np.ndarray:
         """Rows (start, stop, label number) in order, with places counted over all texts.
 
-        Runs from all places advance together. Of a label's matches with one start or one stop, the longest counts.
+        Runs from all places advance together, and one in a gap leaps to the next word that may end it. Of a label's
+        matches with one start or one stop the longest counts, and so does the longest identifier after a tag.
         """
         known = pc.index_in(words.vocabulary, pa.array(list(self._vocabulary), pa.large_binary()))
         symbols = pc.add(known, _FIRST_WORD).fill_null(_OTHER).to_numpy().take(words.ids)
-        ends_text = np.zeros(len(symbols) + 1, bool)
-        ends_text[words.bounds] = True
-        start = np.flatnonzero(self._opens.take(symbols))
-        state, read, found = np.full(len(start), _START), 0, [np.empty((0, 3), np.int64)]
+        landings = np.append(np.flatnonzero(self._leaves_gap.take(symbols)), len(symbols))
+        at = start = np.flatnonzero(self._opens.take(symbols))
+        state, found = np.full(len(start), _START), [np.empty((0, 3), np.int64)]
         while len(start):
-            moves = np.concatenate([state * self._width + symbols[start + read], state * self._width + _ANY])
+            moves = np.concatenate([state * self._width + symbols[at], state * self._width + _ANY])
             first = np.searchsorted(self._moves, moves)
             arcs = np.searchsorted(self._moves, moves, "right") - first
-            runs = np.repeat(np.tile(start, 2), arcs) * self._n_states + self._targets[ranges(first, arcs)]
-            start, state = np.divmod(np.unique(runs), self._n_states)
-            read += 1
-            label = self._accepts[state]
-            found.append(np.column_stack([start, start + read, label])[label >= 0])
-            going = ~ends_text[start + read]
-            start, state = start[going], state[going]
-
-        matches = np.concatenate(found[::-1])
+            run = np.repeat(np.tile(np.arange(len(start)), 2), arcs)
+            runs = np.column_stack([start[run], at[run] + 1, self._targets[ranges(first, arcs)]])
+            runs = runs[np.lexsort(runs.T)]
+            start, at, state = runs[np.diff(runs, axis=0, prepend=-1).any(axis=1)].T
+            accepted, attempt = self._accepts[state] >= 0, start * len(self._is_tag) + self._template_of[state]
+            found.append(np.column_stack([start, at, state])[accepted])
+            # Once a template has matched, only the runs that may add optional wording right there go on.
+            in_gap, place = self._is_gap[state], attempt * (len(symbols) + 1) + at
+            going = ~np.isin(attempt, attempt[accepted]) | (np.isin(place, place[accepted]) & ~in_gap)
+            at = np.where(in_gap, landings[np.searchsorted(landings, at)], at)
+            going &= at < words.bounds[np.searchsorted(words.bounds, start, "right")]
+            start, at, state = start[going], at[going], state[going]
+
+        start, stop, state = np.concatenate(found).T
+        label = self._accepts[state]
+        rivals = np.where(self._is_tag[self._template_of[state]], len(self.labels), label)
+        matches = np.column_stack([start, stop, label, rivals])[np.argsort(start - stop, kind="stable")]
         for end in 0, 1:
-            _, longest = np.unique(matches[:, end] * len(self.labels) + matches[:, 2], return_index=True)
+            _, longest = np.unique(matches[:, end] * (len(self.labels) + 1) + matches[:, 3], return_index=True)
             matches = matches[longest]
-        return matches[np.lexsort(matches.T[::-1])]
+        return matches[np.lexsort(matches.T[::-1]), :3]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = KEY_PHRASES + LICENSES) -> DataFrame:

@@ -26,6 +26,12 @@ def test_replaceable_and_optional_wording_may_vary_but_mandatory_wording_may_not
     expected = {
         BSD.format(""): ["bsd-2-clause"],
         BSD.format(ENDORSEMENT): ["bsd-3-clause"],
+        BSD.format("").replace("FRIENDS", "friends as well " * 3000): ["bsd-2-clause"],
+        f"{BSD.format('')} and then {BSD.format('')}": ["bsd-2-clause"] * 2,
+        BSD.format("").replace("WARRANTIES", ""): [],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "SPDX-License-Identifier: GPL-3.0-only SPDX-License-Identifier: BSD-3-Clause": ["gpl-3.0", "bsd-3-clause"],
         BSD.format("You owe us a coffee."): [],
         BSD.format("").replace("are permitted", "are not permitted"): [],
         "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
@@ -57,6 +63,22 @@ def test_the_automaton_matches_like_a_regular_expression():
     assert matched > 100
 
 
+@pytest.mark.parametrize(
+    "pattern, accepted, refused",
+    [
+        ("(hereby )?permitted", ["permitted", "hereby permitted"], ["strictly forbidden", "hereby", ""]),
+        ("(?:a|the) licen[sc]es?|free", ["a licence", "the licenses", "free"], ["licence", "a free"]),
+        (".+", ["x", "for for x " * 50], [""]),
+        (".*", ["", "x y z"], []),
+    ],
+)
+def test_a_replaceable_region_takes_what_its_pattern_says(pattern, accepted, refused):
+    automaton = TemplateAutomaton([("label", f'use is <<var;name="v";match="{pattern}">> for all')])
+    for phrase in accepted + refused:
+        found = automaton.find(split_words(pa.array([f"use is {phrase} for all"]), ALPHANUMERIC))
+        assert len(found) == (phrase in accepted)
+
+
 def test_odd_rows_each_get_a_result(spark):
     rows = odd_rows() + list(enumerate(awkward_texts(200)))
     expected = [(doc_id, len(re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text or "")), 0, 0.0) for doc_id, text in rows]
@@ -66,7 +88,8 @@ def test_odd_rows_each_get_a_result(spark):
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>"]
+    "markup",
+    ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>", 'a <<var;match="[0-9]+">> b'],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError):
