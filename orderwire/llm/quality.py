@@ -7,25 +7,25 @@ usual for one source, such as the symbols in program code, is not held against i
 
 from pyspark.sql import DataFrame
 
-from orderwire.llm.robust_covariance import chi_squared_quantile, fit_cohorts, squared_distance
+from orderwire.llm.robust_covariance import fit_cohorts, shrink_to_parents, squared_distance
 from orderwire.llm.text_statistics import COUNTS, count_texts
 from orderwire.llm.workers import ids_and_texts, map_texts
-from orderwire.operators.keyed import aggregate, lookup, with_keys_in
+from orderwire.operators.keyed import lookup
 from orderwire.sources.scratch import materialize
 
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-# The coordinates of a document's point, each with the spread that is unremarkable in any cohort.
-# Logarithms and the arcsine of the root make the variance of a size or a share independent of its level.
-FEATURES = {
-    "ln(n_words)": 1.0,
-    "ln(word_chars / n_words)": 0.1,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.07,
-    "asin(sqrt(n_digits / word_chars))": 0.09,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
-}
+# The coordinates of a document's point. Logarithms and the arcsine of the root make the variance of a size or a share
+# independent of its level. Most prose has no symbol or digit, which would leave them no spread to be measured by, so
+# they are counted with the punctuation and the capitals.
+FEATURES = (
+    "ln(n_words)",
+    "ln(n_lines)",
+    "ln(word_chars / n_words)",
+    "asin(sqrt(n_distinct_words / n_words))",
+    "asin(sqrt(n_marks / word_chars))",
+    "asin(sqrt((n_capitals + n_digits) / word_chars))",
+)
 
 # A document's cohorts from the narrowest to the widest: its language and source, its language, and the corpus.
 _OWN_COHORT = "to_json(array(string(lang), string(source)))"
@@ -33,7 +33,7 @@ _COHORTS = f"array({_OWN_COHORT}, to_json(array(lang)), '[]')"
 _VARIANT = f"xxhash64(coalesce(text, ''), {_OWN_COHORT})"
 
 
-def _verdicts(docs: DataFrame, false_alarms: float, min_cohort: int) -> DataFrame:
+def _verdicts(docs: DataFrame, false_alarms: float) -> DataFrame:
     def count(batch):
         return batch["doc_id"], batch["variant"], batch["lang"], batch["source"], *count_texts(batch["text"])
 
@@ -44,21 +44,17 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_cohort: int) -> DataFram
         .selectExpr("* EXCEPT (lang, source)", f"{_COHORTS} AS cohorts", f"{BASE_FAILED} AS base_failed")
         .selectExpr("*", f"IF(base_failed, NULL, array({', '.join(FEATURES)})) AS point")
     )
-    eligible = described.where("NOT base_failed")
-
-    groups = aggregate(eligible, ["cohorts"], "count(*) AS n").selectExpr(
-        "cohorts[0] AS own", "n", "posexplode(cohorts) AS (width, cohort)"
-    )
-    large = aggregate(groups, ["cohort"], "sum(n) AS size").where(f"size >= {min_cohort} OR cohort = '[]'")
-    judged_by = materialize(
-        aggregate(lookup(groups, large, ["cohort"], "inner"), ["own"], "min_by(cohort, width) AS cohort")
+    members = described.where("NOT base_failed").selectExpr(
+        "cohorts[0] AS cohort", "posexplode(cohorts) AS (width, ancestor)", "point"
     )
-    points = with_keys_in(eligible.selectExpr("explode(cohorts) AS cohort", "point"), judged_by, ["cohort"])
-    models = lookup(judged_by, fit_cohorts(materialize(points), list(FEATURES.values())), ["cohort"], "inner")
+    # Copies count once, or a large group of them would be the most concentrated part of its cohort.
+    fits = fit_cohorts(materialize(members.selectExpr("ancestor AS cohort", "point").distinct()), len(FEATURES))
+    models = materialize(shrink_to_parents(members.drop("point").distinct(), fits, len(FEATURES)))
 
-    cutoff = chi_squared_quantile(1 - false_alarms, len(FEATURES)) ** 0.5
+    # Texts have far heavier tails than a normal distribution, so the cut-off is Chebyshev's, which holds for any.
+    cutoff = (len(FEATURES) / false_alarms) ** 0.5
     return (
-        lookup(described.selectExpr("*", "IF(base_failed, NULL, cohorts[0]) AS own"), models, ["own"])
+        lookup(described.selectExpr("*", "IF(base_failed, NULL, cohorts[0]) AS cohort"), models, ["cohort"])
         .selectExpr(
             "doc_id", "variant", *COUNTS, "base_failed", "cohort", f"sqrt({squared_distance(len(FEATURES))}) distance"
         )
@@ -66,23 +62,23 @@ def _verdicts(docs: DataFrame, false_alarms: float, min_cohort: int) -> DataFram
     )
 
 
-def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-4, min_cohort: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, *, false_alarms: float = 0.03) -> DataFrame:
     """For each of ``docs`` (doc_id, text, lang, source): its ``COUNTS``, base_failed, cohort, distance and kept.
 
     A document under 50 words, or with over half of its words in repeated three-word windows, fails the base rules.
-    It has no cohort or distance and does not shape any estimate. The others are kept up to the distance that a
-    normal distribution exceeds with probability ``false_alarms``. A language and source with under ``min_cohort``
-    such documents is judged by its whole language, and a language that small by the corpus.
+    It has no cohort or distance and does not shape any estimate. The others are kept up to the distance that at most
+    the share ``false_alarms`` of any distribution with the estimated covariance exceeds. The estimate of a small
+    language and source is drawn smoothly towards that of its language, and this towards the corpus's.
 
     A null or empty text has no words and fails, and a long one is counted whole. A null language or source is a
     value like any other. Each row gets a result, also one that repeats or has a null id, and equal documents get
     equal verdicts. Other columns are ignored, and an empty table gives no row.
     """
-    return _verdicts(docs, false_alarms, min_cohort).drop("variant")
+    return _verdicts(docs, false_alarms).drop("variant")
 
 
-def drop_low_quality(docs: DataFrame, *, false_alarms: float = 1e-4, min_cohort: int = 50) -> DataFrame:
+def drop_low_quality(docs: DataFrame, *, false_alarms: float = 0.03) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns, whatever these are called."""
-    rejected = _verdicts(docs, false_alarms, min_cohort).where("NOT kept").selectExpr("struct(doc_id, variant) AS key")
+    rejected = _verdicts(docs, false_alarms).where("NOT kept").selectExpr("struct(doc_id, variant) AS key")
     rows = docs.selectExpr(f"struct(CAST(doc_id AS long) AS doc_id, {_VARIANT} AS variant) AS key", "struct(*) AS row")
     return rows.join(rejected, "key", "left_anti").select("row.*")

@@ -148,10 +148,10 @@ def nearest_embeddings(spark: SparkSession, input_dir: str, *, query_every: int
 
 
 def report_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's statistics and whether it is kept."""
-    return judge_quality(_documents(spark, input_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    """Each document's statistics, whether it is kept, and its distance from its cohort."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(_documents(spark, input_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "cohort", "distance")
 
 
 def filter_page_urls(spark: SparkSession, input_dir: str) -> DataFrame:

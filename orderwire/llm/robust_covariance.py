@@ -1,16 +1,15 @@
 """Minimum-covariance-determinant (MCD) estimates for many cohorts of any size at once, from all their points.
 
-The estimate is the mean and covariance of the most concentrated half of a cohort, which outliers cannot drag along.
-It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from the coordinate-wise median: take the half
-nearest to the current estimate, and estimate anew. A least spread per coordinate is added to every covariance, as
-in the regularised MCD of Boudt et al. (2020), so that coordinates which are mostly constant do no harm.
+The estimate is the mean and covariance of the most concentrated share of a cohort, which outliers cannot drag along.
+It is found by concentration steps (Rousseeuw and Van Driessen, 1999): take the share nearest to the current estimate,
+and estimate anew. They run from four starts side by side, and the smallest determinant wins. Every scale comes from
+the points themselves.
 
-A step is one aggregation. Points are summed up in thin rings of equal Mahalanobis distance, and the half is made of
-the inner rings and a share of the next. So a cohort comes down to a few hundred rows before it meets in one task.
+A step is one aggregation. Points are summed up in thin rings of equal Mahalanobis distance, and the share is made of
+the inner rings and a part of the next. So a cohort comes down to a few hundred rows before it meets in one task.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -18,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from orderwire.llm.workers import map_batches
-from orderwire.operators.keyed import aggregate, lookup, splittable
+from orderwire.operators.keyed import aggregate, first_per_key, lookup, splittable
 from orderwire.sources.scratch import materialize
 
 _RINGS_PER_DOUBLING = 16
@@ -26,6 +25,8 @@ _RINGS_PER_DOUBLING = 16
 _TOLERANCE = 0.01
 # The final estimate takes in all points within this quantile of the settled one.
 _REWEIGHTING_QUANTILE = 0.975
+# Coordinates that differ by less count as equal. That keeps a covariance invertible where a coordinate is constant.
+_RESOLUTION = 2**-10
 
 
 def chi_squared_cdf(x: float, degrees: int) -> float:
@@ -58,67 +59,114 @@ def squared_distance(dimensions: int) -> str:
     return " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
 
 
-def _estimate(moments: np.ndarray, factor: float, least_spread: np.ndarray) -> tuple[list, list, float]:
-    """Center, whitening matrix and log-determinant from a count, sums and sums of products."""
-    size = len(least_spread)
+def _mean_and_covariance(moments: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """From a count, ``size`` sums and the sums of products."""
     center, products = moments[1 : size + 1] / moments[0], np.zeros((size, size))
     products[np.triu_indices(size)] = products.T[np.triu_indices(size)] = moments[size + 1 :] / moments[0]
-    root = np.linalg.cholesky(factor * (products - np.outer(center, center)) + np.diag(least_spread**2))
-    return center.tolist(), np.linalg.inv(root).ravel().tolist(), 2 * np.log(np.diag(root)).sum()
+    return center, products - np.outer(center, center)
+
+
+def _whitening(covariance: np.ndarray) -> tuple[list, float]:
+    """The inverse Cholesky factor, row by row, and the logarithm of the determinant."""
+    root = np.linalg.cholesky(covariance + _RESOLUTION**2 * np.eye(len(covariance)))
+    return np.linalg.inv(root).ravel().tolist(), 2 * np.log(np.diag(root)).sum()
+
+
+def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
+    return map_batches(rows, lambda batches: (map(list, zip(*map(function, *b.columns))) for b in batches), schema)
+
+
+def _starts(points: DataFrame, size: int) -> DataFrame:
+    """Each quartile with the spread between the outer two, and a start that puts all points into one ring."""
+    # On a grid, a coordinate has few distinct values, so its exact quartiles take little memory.
+    on_grid = (f"floor(point[{i}] / {_RESOLUTION}D)" for i in range(size))
+    quartiles = (f"percentile({value}, array(0.25, 0.5, 0.75)) AS q{i}" for i, value in enumerate(on_grid))
+    centers = (f"q{i}[start % 3] * {_RESOLUTION}D" for i in range(size))
+    scales = [f"IF(start = 3, 0, 1 / {_RESOLUTION}D / (q{i}[2] - q{i}[0] + 1))" for i in range(size)]
+    diagonal = (scales[i] if i == j else "0D" for i in range(size) for j in range(size))
+    return (
+        aggregate(points, ["cohort"], *quartiles)
+        .selectExpr("*", "explode(sequence(0, 3)) AS start")
+        .selectExpr(
+            "cohort",
+            "start",
+            f"array({', '.join(centers)}) AS center",
+            f"array({', '.join(diagonal)}) AS whitening",
+            "double('inf') AS log_determinant",
+        )
+    )
 
 
-def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float = 0.5) -> DataFrame:
-    """(cohort, center, whitening) for ``points`` (cohort, point), neither of which may hold a null.
+def fit_cohorts(points: DataFrame, size: int, support: float = 0.75) -> DataFrame:
+    """One row per cohort of ``points`` (cohort, point of ``size`` coordinates), which may hold no null.
 
-    ``whitening`` is the inverse Cholesky factor of the covariance, row by row. ``support`` is the share of a cohort
-    that is trusted not to be outliers.
+    It has the number ``n`` of points, their reweighted MCD ``center`` and ``covariance``, the ``plain_covariance`` of
+    all, and the ``log_determinant`` of the best subset. ``support`` is the share that is trusted not to be outliers.
     """
-    spread, size = np.array(least_spread, float), len(least_spread)
     raw_factor, final_factor = _consistency(support, size), _consistency(_REWEIGHTING_QUANTILE, size)
-    outer_ring = math.log2(chi_squared_quantile(_REWEIGHTING_QUANTILE, size)) * _RINGS_PER_DOUBLING
+    outer_ring = math.log2(chi_squared_quantile(_REWEIGHTING_QUANTILE, size) * raw_factor) * _RINGS_PER_DOUBLING
 
-    def concentrate(cohort, log_determinant, rings) -> tuple:
+    def concentrate(cohort, start, before, rings) -> tuple:
         numbers = rings.values.field("ring").to_numpy()
         moments = rings.values.field("moments").flatten().to_numpy().reshape(len(numbers), -1)
         counts = moments[:, 0]
-        inner = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
-        estimate = _estimate(inner @ moments, raw_factor, spread)
-        if estimate[2] < log_determinant.as_py() - _TOLERANCE:
-            return cohort.as_py(), *estimate, False
-        return cohort.as_py(), *_estimate(np.maximum(inner, numbers < outer_ring) @ moments, final_factor, spread), True
-
-    def step(batches):
-        return (map(list, zip(*map(concentrate, *batch.columns))) for batch in batches)
+        inner = np.clip((math.ceil(support * counts.sum()) - (np.cumsum(counts) - counts)) / counts, 0, 1)
+        center, covariance = _mean_and_covariance(inner @ moments, size)
+        whitening, log_determinant = _whitening(covariance)
+        if done := bool(log_determinant >= before.as_py() - _TOLERANCE):
+            center, covariance = _mean_and_covariance(np.maximum(inner, numbers < outer_ring) @ moments, size)
+        plain = _mean_and_covariance(moments.sum(axis=0), size)[1]
+        estimate = (part.ravel().tolist() for part in (center, final_factor * covariance, plain))
+        return cohort.as_py(), start.as_py(), done, whitening, log_determinant, counts.sum(), *estimate
 
     sums = [
         "double(count(*))",
         *(f"sum(point[{i}])" for i in range(size)),
         *(f"sum(point[{i}] * point[{j}])" for i, j in combinations_with_replacement(range(size), 2)),
     ]
-    # On a grid, a coordinate has few distinct values, so its exact median takes little memory.
-    medians = (f"median(floor(point[{i}] / {grid}D + 0.5)) * {grid}D" for i, grid in enumerate(spread / 4))
-    start = aggregate(points, ["cohort"], f"array({', '.join(medians)}) AS center").selectExpr(
-        "*",
-        f"array({', '.join(f'{value}D' for value in np.diag(1 / spread).ravel())}) AS whitening",
-        "double('inf') AS log_determinant",
-    )
-    models, settled = materialize(start), []
+    schema = """cohort string, start int, done boolean, whitening array<double>, log_determinant double, n double,
+        center array<double>, covariance array<double>, plain_covariance array<double>"""
+    models, settled = materialize(_starts(points, size)), []
     while not settled or not models.isEmpty():
         # Were the sums to rely on the join's partitioning, all points of a cohort would have to stay in one task.
         rings = aggregate(
             splittable(lookup(points, models, ["cohort"], "inner")),
-            ["cohort", f"floor(log2({squared_distance(size)} + 1e-3) * {_RINGS_PER_DOUBLING}) AS ring"],
+            ["cohort", "start", f"floor(log2({squared_distance(size)} + 1e-3) * {_RINGS_PER_DOUBLING}) AS ring"],
             "max(log_determinant) AS log_determinant",
             f"array({', '.join(sums)}) AS moments",
         )
-        cohorts = aggregate(
+        fits = aggregate(
             rings,
-            ["cohort"],
+            ["cohort", "start"],
             "max(log_determinant) AS log_determinant",
             "sort_array(collect_list(struct(ring, moments))) AS rings",
         )
-        schema = "cohort string, center array<double>, whitening array<double>, log_determinant double, done boolean"
-        stepped = materialize(map_batches(cohorts, step, schema))
-        settled.append(stepped.where("done").select("cohort", "center", "whitening"))
+        stepped = materialize(_map_rows(fits, concentrate, schema))
+        settled.append(stepped.where("done").drop("done", "whitening"))
         models = stepped.where("NOT done")
-    return reduce(DataFrame.union, settled)
+    return first_per_key(reduce(DataFrame.union, settled), ["cohort"], "log_determinant, start").drop("start")
+
+
+def shrink_to_parents(lineage: DataFrame, fits: DataFrame, size: int) -> DataFrame:
+    """(cohort, center, whitening) for the cohorts of ``lineage`` (cohort, ancestor, width), from ``fit_cohorts``.
+
+    A cohort is its own narrowest ancestor. Each estimate is mixed with that of the next wider one, half and half at
+    four points per coordinate. So a few points, among which an outlier could hide, lean on their parent, many stand
+    alone, and there is no size at which anything switches. The widest leans on its plain covariance.
+    """
+
+    def blend(cohort, chain) -> tuple:
+        widest_first = chain.as_py()
+        center, covariance = (np.array(widest_first[0][name]) for name in ("center", "plain_covariance"))
+        for fit in widest_first:
+            own = 1 / (1 + (4 * size / fit["n"]) ** 4)
+            center += own * (fit["center"] - center)
+            covariance += own * (fit["covariance"] - covariance)
+        return cohort.as_py(), center.tolist(), _whitening(covariance.reshape(size, size))[0]
+
+    chains = aggregate(
+        lookup(lineage, fits.withColumnRenamed("cohort", "ancestor"), ["ancestor"], "inner"),
+        ["cohort"],
+        "sort_array(collect_list(struct(width, n, center, covariance, plain_covariance)), false) AS chain",
+    )
+    return _map_rows(chains, blend, "cohort string, center array<double>, whitening array<double>")

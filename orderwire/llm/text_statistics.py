@@ -1,5 +1,7 @@
 """Counts that describe a text, for quality rules. A word is a run of characters other than ASCII white space."""
 
+from string import punctuation
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,8 +10,10 @@ from orderwire.llm.words import NOT_BLANK, Words, marked, split_words
 
 COUNTS = (
     "n_words",
+    "n_distinct_words",
     "word_chars",  # Code points in words.
     "n_symbols",  # Characters among #*$%&|<>.
+    "n_marks",  # ASCII punctuation, those symbols included.
     "n_capitals",  # A to Z.
     "n_digits",  # 0 to 9.
     "n_lines",  # Lines with a word.
@@ -23,6 +27,7 @@ def _byte_table(members: bytes) -> bytes:
 
 
 _SYMBOLS = _byte_table(b"#*$%&|<>")
+_MARKS = _byte_table(punctuation.encode())
 _CAPITALS = _byte_table(bytes(range(ord("A"), ord("Z") + 1)))
 _DIGITS = _byte_table(b"0123456789")
 _BLANK_OR_CONTINUING = _byte_table(b" \t\n\v\f\r" + bytes(range(0x80, 0xC0)))
@@ -37,6 +42,11 @@ def _word_chars(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds) - _per_list(marked(data, _BLANK_OR_CONTINUING), bounds)
 
 
+def _distinct_words(words: Words) -> np.ndarray:
+    ordered = np.sort(owners(words.bounds) << 32 | words.ids)
+    return _per_list(np.diff(ordered, prepend=-1) != 0, words.bounds)
+
+
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = split_words(texts, _NOT_LINE_FEED)
     worded = (_word_chars(*flat_bytes(lines.vocabulary)) > 0).take(lines.ids)
@@ -68,8 +78,9 @@ def count_texts(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(texts, NOT_BLANK)
     return [
         np.diff(words.bounds),
+        _distinct_words(words),
         _word_chars(data, bounds),
-        *(_per_list(marked(data, table), bounds) for table in (_SYMBOLS, _CAPITALS, _DIGITS)),
+        *(_per_list(marked(data, table), bounds) for table in (_SYMBOLS, _MARKS, _CAPITALS, _DIGITS)),
         *_line_counts(texts),
         _repeat_words(words),
     ]

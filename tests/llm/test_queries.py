@@ -58,7 +58,7 @@ def test_nearest_embeddings(spark, folder):
 
 
 def test_quality_verdicts_agree_with_labels_that_the_rules_never_saw(spark, folder, texts):
-    report = rows_of(queries.report_quality(spark, folder))
+    report = rows_of(queries.report_quality(spark, folder).drop("cohort", "distance"))
     assert_same_rows([row[:-1] for row in report], [(i, *brute_force.base_counts(text)) for i, text in texts.items()])
     kept = {doc_id: is_kept for doc_id, *_, base_failed, is_kept in report if not base_failed}
     for quality, rows in grouped(read(folder, "labels.parquet", "doc_id", "quality"), lambda row: row[1]).items():
@@ -137,7 +137,7 @@ def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder,
 
 
 def test_the_pipeline_takes_odd_rows_and_no_rows(spark, byte_tokenizer, tmp_path):
-    rows = [*odd_rows()[:3], *odd_rows()[4:], *[(seed, prose(seed, 70), None, None) for seed in range(20)]]
+    rows = [*odd_rows(), *[(seed, prose(seed, 70), None, None) for seed in range(20)]]
 
     def packed_ids(name, table):
         documents(spark, table).write.parquet(f"{tmp_path}/{name}/documents.parquet")
@@ -145,5 +145,5 @@ def test_the_pipeline_takes_odd_rows_and_no_rows(spark, byte_tokenizer, tmp_path
 
     with ThreadPoolExecutor() as pool:
         odd, empty = pool.map(packed_ids, ["odd", "empty"], [rows, []])
-    assert_same_rows(odd, [(doc_id,) for doc_id in [-5, -6, -6, None, *range(20)]])
+    assert_same_rows(odd, [(doc_id,) for doc_id in [-4, -5, -6, -6, None, *range(20)]])
     assert empty == []
