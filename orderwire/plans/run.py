@@ -100,7 +100,7 @@ class Run:
     @cached_property
     def line_changes(self) -> DataFrame:
         """The new values of the order lines that the applied changes mention."""
-        return self._stage("line_changes", lambda: effects.line_changes(self.staged))
+        return effects.line_changes(self.staged)
 
     @cached_property
     def sending_notices(self) -> DataFrame:
