@@ -248,7 +248,9 @@ def mark_processed(copies: DataFrame, attempts: DataFrame, messages: DataFrame)
     attempts = with_lacks(attempts).selectExpr(
         "event_id", "processed", "outcome AS last_outcome", "lacks", f"IF(message_id IS NULL, NULL, {key}) AS announced"
     )
-    fetched = messages.selectExpr(f"{key} AS announced", "document_xml AS xml", "struct(* EXCEPT (document_xml)) parsed")
+    fetched = messages.selectExpr(
+        f"{key} AS announced", "document_xml AS xml", "struct(* EXCEPT (document_xml)) AS parsed"
+    )
     return (
         copies.drop("last_outcome", "lacks")
         .join(attempts, "event_id", "left")

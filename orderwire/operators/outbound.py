@@ -75,7 +75,7 @@ def attach_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def attach_senders(
     rows: DataFrame, boxes: DataFrame, buyers: DataFrame, box_id: str, sender_gln: str | None = None
 ) -> DataFrame:
-    """Add our mailbox ``box_id`` as ``sender_box_id``, with GLN and name of the ``sender`` behind it and the ``invoicee``.
+    """Add our mailbox ``box_id`` as ``sender_box_id``, with GLN and name of its ``sender`` and ``invoicee``.
 
     For a mailbox that is not listed or has no GLN stands the usable one with the lowest fallback rank, then id, if any.
     The sender pays itself unless an invoicee is named. ``sender_gln``, if given, replaces the GLN of every mailbox.

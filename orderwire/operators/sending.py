@@ -15,7 +15,7 @@ PROVIDER_IDS = ["message_id", "circulation_id"]
 _ACCEPTED = "http_status <=> 200"
 _CONFIRMS = "message_id IS NOT NULL"
 
-# The columns that ``first_sendings`` and ``due_for_resending`` need of each event, and the events whose ``meta`` counts.
+# The columns that ``first_sendings`` and ``due_for_resending`` need of each event, and those whose ``meta`` counts.
 SENDING_COLUMNS = ("meta.sent_message_id AS message_id", "meta.sent_circulation_id AS circulation_id", EVENT_TIME)
 TELLS_OF_ARRIVAL = f"{IS_INCOMING} OR {is_code('event_type', DELIVERED, READ_BY_PARTNER, UNDELIVERED)}"
 ARRIVAL_COLUMNS = (

@@ -26,7 +26,7 @@ def record_provider_ids(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Returns every registry row's ids and verdict: FILLED in now, KEPT as they were, in CONFLICT with all confirmations,
     or UNCONFIRMED; and when the provider said that it went out. A stored id is never overwritten. Attempts that failed
-    or conflict go to the error log, once each. A confirmation that is ahead of its registry row is kept until that comes.
+    or conflict go to the error log, once each. A confirmation ahead of its registry row is kept until that comes.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     with warehouse.transaction("record_provider_ids") as transaction:
@@ -34,7 +34,8 @@ def record_provider_ids(spark: SparkSession, input_dir: str, output_dir: str | N
         confirmed = materialize(sending.confirm_messages(warehouse.read("registry"), attempts))
         logged = warehouse.read("errors").where("attempt_seq IS NOT NULL")
         transaction.upsert("registry", confirmed.where("verdict = 'FILLED'"))
-        transaction.append("errors", sending.attempt_errors(attempts, confirmed).join(logged, "attempt_seq", "left_anti"))
+        errors = sending.attempt_errors(attempts, confirmed)
+        transaction.append("errors", errors.join(logged, "attempt_seq", "left_anti"))
     sendings = sending.first_sendings(WorkQueue(warehouse).events(*sending.SENDING_COLUMNS, meta_of=IS_SENDING))
     return lookup(confirmed, sendings, sending.PROVIDER_IDS).select(
         "msg_id", *sending.PROVIDER_IDS, "verdict", "attempts", "attempt_seq", "sent_at"

@@ -95,7 +95,7 @@ def export_order_messages(
     They are registered in the same commit, so an order is exported once and the answers to it resolve again.
     An order leaves from its store's mailbox, or else from the best-ranked fallback, under that mailbox's GLN unless
     ``sender_gln`` is given. A longer order than ``lines_per_message`` is sent whole, in numbered parts; None sends it
-    as one. An order that another has replaced is not sent, as its goods would come twice, but listed in ``held_orders``.
+    as one. A replaced order is not sent, as its goods would come twice, but listed in ``held_orders``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     with scratch_scope(), warehouse.transaction("export_order_messages") as transaction:

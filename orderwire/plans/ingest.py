@@ -22,7 +22,7 @@ _OPENS_PAGE = "was_read AND coalesce(pos, 0) = 0"
 
 
 def _mailboxes(tables: Tables) -> DataFrame:
-    """Each offset, with ``is_own`` if a load left it so, and then also ``has_pages`` and the ``page_seq`` it is from."""
+    """Each offset, with ``is_own`` if a load left it so, and then also ``has_pages`` and its ``page_seq``."""
     positions = tables.read("feed_positions").selectExpr("*", "true AS is_own")
     return lookup_nulls_equal(tables.read("boxes").select(*_OFFSET), positions, _OFFSET)
 
@@ -82,7 +82,9 @@ def ingest(warehouse: Warehouse) -> DataFrame:
         candidates = entries.unionByName(revisited, allowMissingColumns=True) if revisited else entries
         searched = boxes.where("has_pages IS NOT TRUE")
         due = feed.new_entries(candidates.where("event_id IS NOT NULL"), searched, WorkQueue(warehouse).known)
-        transaction.append("inbox", feed.as_inbox_rows(_with_indexed_entries_read(warehouse, due) if revisited else due))
+        if revisited:
+            due = _with_indexed_entries_read(warehouse, due)
+        transaction.append("inbox", feed.as_inbox_rows(due))
         record_pages(transaction, "ingest_events", entries, revisited)
         transaction.mark_files_seen("event_pages")
     return transaction.written("inbox")
@@ -164,10 +166,12 @@ def compact_inbox(
     warehouse = Warehouse(spark, input_dir, output_dir)
     queue, finished_ids = WorkQueue(warehouse), warehouse.read("finished_ids")
     copies = queue.described(queue.open_copies).unionByName(warehouse.read("finished_events"), allowMissingColumns=True)
+    archived = warehouse.read("inbox_archive").selectExpr("event_id", "true AS in_archive").distinct()
+    filed_first = f"{FEED_ORDER}, is_processed IS FALSE, last_outcome IS NULL"
     events = materialize(
-        first_per_key(copies, EVENT_KEY, f"{FEED_ORDER}, is_processed IS FALSE, last_outcome IS NULL", "count(*) copies")
+        first_per_key(copies, EVENT_KEY, filed_first, "count(*) AS copies")
         .join(finished_ids.selectExpr("event_id", "true AS was_finished"), EVENT_KEY, "left")
-        .join(warehouse.read("inbox_archive").selectExpr("event_id", "true AS in_archive").distinct(), EVENT_KEY, "left")
+        .join(archived, EVENT_KEY, "left")
         .selectExpr(
             "*",
             f"{utc_day(read_instant('event_datetime'))} AS event_day",

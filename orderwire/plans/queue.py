@@ -37,11 +37,11 @@ class WorkQueue:
 
     def route_pending(self, message_format: str) -> DataFrame:
         """The pending events with the columns of ``route_copies``."""
-        return self.pending(lambda copies: inbox.route_copies(self.described(copies, inbox.IS_INCOMING), message_format))
+        return self.pending(lambda rows: inbox.route_copies(self.described(rows, inbox.IS_INCOMING), message_format))
 
     def sending_notices(self) -> DataFrame:
         """The pending notices that a message of ours went out, with the provider's message and circulation ids."""
-        return self.pending(lambda copies: inbox.as_notices(self.described(copies, inbox.IS_SENDING))).where("is_sending")
+        return self.pending(lambda rows: inbox.as_notices(self.described(rows, inbox.IS_SENDING))).where("is_sending")
 
     def pending(self, describe: Change = inbox.positions) -> DataFrame:
         """The first copy of each pending event, as ``describe`` makes it. Only copies that wait are read in full."""
@@ -68,11 +68,11 @@ class WorkQueue:
         return inbox.first_copies(copies, *columns)
 
     def described(self, copies: DataFrame, wanted: str = "true") -> DataFrame:
-        """Open ``copies`` with ``meta`` where ``wanted``. JSON is parsed only if a copy has come without that column."""
+        """Open ``copies`` with ``meta`` where ``wanted``. JSON is parsed only if a copy has come without it."""
         return (inbox.with_metadata if self._lacks_metadata else inbox.with_stored_metadata)(copies, wanted)
 
     def file(self, transaction: Transaction, attempts: DataFrame, documents: DataFrame) -> None:
-        """Move the open copies to the wait list or among the finished, given a row of ``attempts`` per pending event."""
+        """Move the open copies to the wait list or among the finished, given ``attempts`` for all pending events."""
         marked = effects.mark_processed(spread(self.open_copies), attempts, documents)
         failed, finished = (self.described(marked.where(condition)) for condition in ("waits", "NOT waits"))
         done = lookup(self.open_copies, attempts.where("NOT processed"), EVENT_KEY, "left_anti").select(*EVENT_KEY)

@@ -150,7 +150,8 @@ class Run:
         queue, attempts = self.queue, self.outcomes
         if self._stored_steps:
             queue = WorkQueue(transaction)
-            attempts = queue.pending().select("event_id").join(attempts, "event_id", "left").fillna({"processed": False})
+            pending = queue.pending().select("event_id")
+            attempts = pending.join(attempts, "event_id", "left").fillna({"processed": False})
         queue.file(transaction, attempts, self.documents)
 
     def sequence(self, judged: DataFrame) -> DataFrame:
@@ -221,10 +222,12 @@ class Run:
         keys = parsed.selectExpr(*matching.REFERRED_AS)
         if is_large:
             named = matching.rows_named_by(parsed, self._registry_near(keys))
-            reported_on = matching.rows_reported_on(parsed, self._registry_near(parsed.selectExpr(matching.REPORTED_AS)))
+            sent = self._registry_near(parsed.selectExpr(matching.REPORTED_AS))
+            reported_on = matching.rows_reported_on(parsed, sent)
         else:
             named = reported_on = self.registry
-        return outcomes.resolve_messages(parsed, self.order_index(named, keys), matching.sent_message_index(reported_on))
+        orders = self.order_index(named, keys)
+        return outcomes.resolve_messages(parsed, orders, matching.sent_message_index(reported_on))
 
     def _registry_near(self, keys: DataFrame) -> DataFrame:
         return self.start.near("registry", keys).where(self.visible)

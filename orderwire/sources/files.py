@@ -50,7 +50,7 @@ class HadoopPath:
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path) if status.isDirectory()]
 
     def has_parquet_rows(self) -> bool:
-        """Whether Spark has written a row to this folder. For no rows it leaves at most one file, without row groups."""
+        """Whether Spark has written a row to this folder. For none it leaves at most one file, without row groups."""
         written = self.file_system.globStatus(self._new_path(self.path, "[^_.]*"))
         if len(written) != 1 or written[0].isDirectory():
             return len(written) > 0

@@ -209,7 +209,9 @@ _DERIVED = {
         origin_date STRING"""
     ),
     "export_queue": Table("order_id STRING, reason STRING, earlier_messages BIGINT, box_id STRING"),
-    "resend_queue": Table("msg_id STRING, doc_id STRING, doc_type STRING, reason STRING, failures BIGINT, box_id STRING"),
+    "resend_queue": Table(
+        "msg_id STRING, doc_id STRING, doc_type STRING, reason STRING, failures BIGINT, box_id STRING"
+    ),
     "held_orders": Table("order_id STRING, reason STRING, replaced_by STRING"),
     "outgoing_orders": Table(
         """msg_id STRING, order_id STRING, part INT, parts INT, reason STRING, from_box_id STRING, to_box_id STRING,
@@ -296,8 +298,9 @@ def index_of(table: str) -> str:
     return f"{table}_index"
 
 
+_INDEX = Table("key BIGINT, period STRING", bucket_by="key")
 TABLES = INPUTS | _LOGS | _BOOKKEEPING | _DERIVED | _STREAMED
-TABLES |= {index_of(name): Table("key BIGINT, period STRING", bucket_by="key") for name in TABLES if TABLES[name].is_dated}
+TABLES |= {index_of(name): _INDEX for name, table in TABLES.items() if table.is_dated}
 
 
 @cache

@@ -108,7 +108,7 @@ class Tables:
         return self._union(table, self._parts(table, self._periods_with(table, keys.dropna("all"))))
 
     def changed_since(self, earlier: Tables, table: str, *columns: str) -> DataFrame:
-        """The values of ``columns`` that ``table`` has gained or lost since it was taken over in the view ``earlier``."""
+        """The values of ``columns`` that ``table`` has gained or lost since ``earlier``, which took it over."""
         then, now = set(earlier._folders(table)), set(self._folders(table))
         new = self._union(table, [*self._input_parts(table), *self._scans(table, now - then)])
         gone = self._union(table, self._scans(table, then - now))
@@ -341,7 +341,8 @@ class Transaction(Tables):
 
     def _write_partitions(self, table: str, rows: DataFrame, folder: str) -> bool:
         """Write ``rows`` by day and index the keys that have come to a day; false if there was no row."""
-        self._with_period(table, rows).hint("rebalance", "period").write.parquet(self.path(folder), partitionBy="period")
+        by_day = self._with_period(table, rows).hint("rebalance", "period")
+        by_day.write.parquet(self.path(folder), partitionBy="period")
         days = [name.removeprefix("period=") for name in HadoopPath(self.spark, self.path(folder)).folders()]
         if not days:
             return False
@@ -358,7 +359,9 @@ class Transaction(Tables):
             return self._union(index_of(table), parts)
 
         earlier = self._before._layout(table)["periods"]
-        indexed = entries([old for day in days for old in earlier.get(day, []) if old not in self._folders(table, [day])])
+        replaced = [old for day in days for old in earlier.get(day, []) if old not in self._folders(table, [day])]
+        # What the replaced folders held is listed already, unless the index starts anew.
+        indexed = entries(replaced if self._layout(index_of(table))["folders"] else [])
         self._write_folder(index_of(table), entries([folder]).subtract(indexed))
         return True
 
@@ -374,7 +377,8 @@ class Transaction(Tables):
         return has_rows
 
     def _write_folder(self, table: str, rows: DataFrame) -> None:
-        folder, write = self.new_folder(table), self._write_partitions if table in self._to_partition else self._write_plain
+        folder = self.new_folder(table)
+        write = self._write_partitions if table in self._to_partition else self._write_plain
         if write(table, rows, folder):
             self._written[table] = folder
         else:

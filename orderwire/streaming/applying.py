@@ -33,11 +33,12 @@ class MicroBatchRun(Run):
     event_order = outcomes.BY_ARRIVAL
 
     def __init__(
-        self, stream: Stream, transaction: Transaction, message_format: str, hold_changed: bool, arrived: str | None = None
+        self, stream: Stream, transaction: Transaction, message_format: str, hold_changed: bool, arrived: str | None
     ):
         super().__init__(stream.warehouse, message_format, keep_xml=True)
         self.require_unstarted()
-        self._job, self._transaction, self._hold_changed, self._arrived = stream.name, transaction, hold_changed, arrived
+        self._job, self._transaction = stream.name, transaction
+        self._hold_changed, self._arrived = hold_changed, arrived
         self._master_data = [self.start.version(table) for table in _MASTER_DATA]
 
     def apply(self) -> None:
@@ -120,8 +121,8 @@ def apply_arrivals(stream: Stream, message_format: str, hold_changed: bool) -> N
         return summary.where("rows > 0")
 
     def apply(transaction: Transaction, reached: DataFrame) -> None:
-        arrived = None
-        if stream.files_per_batch and (batch := reached.first()) and batch.page_seq is not None and not batch.was_loaded:
+        arrived, batch = None, stream.files_per_batch and reached.first()
+        if batch and batch.page_seq is not None and not batch.was_loaded:
             arrived = f"page_seq <= {batch.page_seq}L"
         MicroBatchRun(stream, transaction, message_format, hold_changed, arrived).apply()
 

@@ -118,7 +118,7 @@ def stream_ingest_and_process(
 
     def load_and_apply(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append("inbox", materialize(load_batch(stream, transaction, batch)))
-        MicroBatchRun(stream, transaction, message_format, hold_changed=True).apply()
+        MicroBatchRun(stream, transaction, message_format, hold_changed=True, arrived=None).apply()
 
     stream.run(stream.woken_by(landing_entries(stream), "boxes", *CURING_TABLES), load_and_apply)
     return _order_standings(warehouse)

@@ -29,9 +29,10 @@ def _is_behind(tables: Tables, stream: Stream) -> bool:
 
 def _seeds(stream: Stream) -> DataFrame:
     warehouse, folder = stream.warehouse, stream.warehouse.path(f"_streams/{stream.name}-seeds")
-    if _is_behind(warehouse, stream) and not HadoopPath(warehouse.spark, f"{folder}/{warehouse.commit}/_SUCCESS").exists():
+    current = f"{folder}/{warehouse.commit}"
+    if _is_behind(warehouse, stream) and not HadoopPath(warehouse.spark, f"{current}/_SUCCESS").exists():
         known = WorkQueue(warehouse).known().selectExpr("event_id", f"{warehouse.commit}L AS seeded_at")
-        known.write.parquet(f"{folder}/{warehouse.commit}", mode="append")
+        known.write.parquet(current, mode="append")
     return warehouse.spark.readStream.schema(_SEEDS).parquet(f"{folder}/*/*.parquet")
 
 

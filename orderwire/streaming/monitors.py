@@ -95,13 +95,14 @@ def stream_unanswered_alerts(
         expired = transaction.read("circulation_times").where(
             "false" if before is None else f"{deadline} >= {before} AND {deadline} < {clock}"
         )
-        touched = times.union(expired.union(transaction.read("unregistered_circulations")).join(times, key, "left_anti"))
+        unregistered = transaction.read("unregistered_circulations")
+        touched = times.union(expired.union(unregistered).join(times, key, "left_anti"))
         overdue = touched.where(
             f"{deadline} < {clock} AND (answered_at IS NULL OR unix_micros(answered_at) > {deadline})"
         )
         registry = with_keys_in(transaction.near("registry", overdue.select(*key)), overdue, key)
-        watched = with_keys_in(overdue, registry.where(IS_ORDER_ROW), key)
-        transaction.replace("unregistered_circulations", overdue.join(registry.select(*key).distinct(), key, "left_anti"))
+        watched, known = with_keys_in(overdue, registry.where(IS_ORDER_ROW), key), registry.select(*key).distinct()
+        transaction.replace("unregistered_circulations", overdue.join(known, key, "left_anti"))
         kind = "IF(answered_at IS NULL, 'UNANSWERED', 'ANSWERED_LATE')"
         transaction.upsert("circulation_times", times)
         transaction.upsert("unanswered_alerts", watched.selectExpr("*", f"{kind} AS alert"), instead_of=touched)

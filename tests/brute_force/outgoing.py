@@ -57,7 +57,8 @@ def order_content(world, order, msg_id, lines):
 
 def expect_export_order_messages(world):
     for order, part, msg_id, lines in order_parts(world):
-        yield order.order_id, part, msg_id, world.sending_mailbox_of(order).box_id, world.mailbox_of(order)[0], len(lines)
+        mailboxes = world.sending_mailbox_of(order).box_id, world.mailbox_of(order)[0]
+        yield order.order_id, part, msg_id, *mailboxes, len(lines)
 
 
 def expect_run_exchange_cycle(world):
@@ -104,7 +105,8 @@ def expect_queue_resends(world):
     answered = set(present(e.circulation_id for e in world.events if fold(e.document_type) in ("ordrsp", "desadv")))
     for row in world.registry:
         tries, kinds = attempts[row.msg_id], [] if row.message_id is None else [e.type for e in notices[row.message_id]]
-        if row.doc_id is None or row.circulation_id in answered or {"messagedelivered", "messagereadbypartner"} & {*kinds}:
+        has_arrived = row.circulation_id in answered or {"messagedelivered", "messagereadbypartner"} & {*kinds}
+        if row.doc_id is None or has_arrived:
             continue
         message, box_id = (row.msg_id, row.doc_id, row.doc_type), tries[-1].box_id if tries else None
         if row.message_id is None and tries and all(attempt.http_status != 200 for attempt in tries):

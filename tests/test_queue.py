@@ -15,7 +15,7 @@ def test_a_finished_event_never_acts_again_and_no_finished_row_is_read_to_know_i
     finished = [
         tables.message("archived", response("Accepted"), time="2023-01-01"),
         tables.event(entry("archived notice", "NewOutboxMessage", "2023-01-01", content=outgoing("unknown"))),
-        tables.event(entry("archived, no body", "NewInboxMessage", "2023-01-01", content=incoming("x", "Ordrsp")), True),
+        tables.event(entry("no body", "NewInboxMessage", "2023-01-01", content=incoming("x", "Ordrsp")), True),
         tables.message("recent", response("Accepted")),
     ]
     failing = tables.event(entry("failing", "NewInboxMessage", content=incoming("missing", "Ordrsp")))

@@ -31,7 +31,12 @@ def test_a_file_alone_wakes_just_the_failures_that_lack_it(spark, tables, tmp_pa
     assert rows_of(streaming.stream_retry_on_arrival(spark, *folders), "outcome") == [(None,)] * 5
 
     tried, decide = [], MicroBatchRun.decide
-    monkeypatch.setattr(MicroBatchRun, "decide", lambda run: tried.extend(rows_of(run.events, "event_id")) or decide(run))
+
+    def note_and_decide(run):
+        tried.extend(rows_of(run.events, "event_id"))
+        return decide(run)
+
+    monkeypatch.setattr(MicroBatchRun, "decide", note_and_decide)
     for run_id, arriving in enumerate([("bodies", "order_lines"), ("registry", "products")], 2):
         tried.clear()
         for table in arriving:
