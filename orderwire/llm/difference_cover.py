@@ -46,7 +46,8 @@ class SuffixSorter:
             return
         sample = np.unique(self._dice.choice(suffixes, oversampling * n_buckets))
         splitters = self._sorted(sample)[np.arange(1, n_buckets) * len(sample) // n_buckets]
-        numbers = np.concatenate([self._bucket_numbers(part, splitters) for part in np.array_split(suffixes, n_buckets)])
+        parts = np.array_split(suffixes, n_buckets)
+        numbers = np.concatenate([self._bucket_numbers(part, splitters) for part in parts])
         for number in range(n_buckets):
             yield self._sorted(suffixes[numbers == number])
 

@@ -111,7 +111,7 @@ def build_manifest(docs: DataFrame, *, fan_out: int = 8, columns: Sequence[str]
     for step, suffixes in downward.sweep():
         if step > 0:
             nodes = aggregate(received[step], LABEL, _CHILDREN).join(suffixes, list(LABEL))
-            children = nodes.selectExpr("subroot", "root", "proof", "children.digest digests", "explode(children) child")
+            children = nodes.selectExpr("*", "children.digest AS digests", "explode(children) AS child")
             downward.push(_to_child(children, f"array_prepend(proof, {siblings})"))
     return suffixes.selectExpr("doc_id", "digest AS leaf", "subroot", "root", "proof")
 
@@ -126,7 +126,8 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, *, columns: Sequence[
     """
     delivered = docs.selectExpr("bigint(doc_id) AS doc_id", f"{leaf_digest(columns)} AS leaf", "true AS delivered")
     both = delivered.union(manifest.selectExpr("doc_id", "leaf", "false"))
-    leaves = materialize(aggregate(both, ["doc_id", "leaf"], "bool_or(delivered) delivered", "bool_or(!delivered) listed"))
+    sides = "bool_or(delivered) AS delivered", "bool_or(NOT delivered) AS listed"
+    leaves = materialize(aggregate(both, ["doc_id", "leaf"], *sides))
     per_id = aggregate(leaves, ["doc_id"], "min(leaf) FILTER (WHERE NOT listed) AS found", "bool_or(listed) AS known")
     gone = leaves.where("NOT delivered").selectExpr("doc_id", "leaf", "true AS is_gone")
     replacements = materialize(lookup_nulls_equal(gone, per_id.drop("known"), ["doc_id"]))

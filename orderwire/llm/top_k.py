@@ -100,7 +100,7 @@ def _summaries(vectors: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray,
 
 
 def _exact_scores(a: np.ndarray, b: np.ndarray, is_safe: np.ndarray) -> np.ndarray:
-    """The inner products of the rows of ``a`` and ``b``: in 64 bits where that ``is_safe``, else in unbounded integers."""
+    """The inner products of each two rows: in 64 bits where that ``is_safe``, else in unbounded integers."""
     scores = np.empty(len(a), np.int64)
     scores[is_safe] = np.einsum("ij,ij->i", a[is_safe].astype(np.int64), b[is_safe].astype(np.int64))
     for pair in np.flatnonzero(~is_safe):
