@@ -4,16 +4,17 @@ In a suffix array, suffixes that begin with the same window of bytes are neighbo
 which need not be merged because equal windows never lie in different ones:
 
 1. Texts are cut into stretches of suffixes that share an anchor. A stretch that is alone with its anchor has no
-   neighbour to find, so its bytes are never moved. Equal stretches are counted and go on as one.
+   neighbour to find, and equal stretches are counted and go on as one. The bytes of neither are ever moved.
 2. Spark deals the stretches into shards by anchor. A shard is sorted one suffix bucket at a time with a difference
    cover, and neighbours are compared as each bucket comes out.
-3. The stretches of an anchor that would overfill a shard, such as the edges of a passage in a third of all documents,
+3. The stretches of an anchor that would crowd a shard, such as the edges of a passage in a third of all documents,
    are cut again by longer anchors. At the latest this ends when an anchor is a whole window.
 
-Hashes only decide where a suffix is sorted. Whether it repeats is decided by its bytes.
+Anchors only decide where a suffix is sorted, so a collision among them cannot change the result.
 """
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from orderwire.sources.scratch import materialize
 
 # Each further cut leaves an anchor this many times fewer places to start at.
 _NARROWING = 16
+# An anchor is crowded if fewer than this many like it would fill a shard.
+_ANCHORS_PER_SHARD = 8
 _STRETCHES_AT_ONCE = 2**13
 
 
@@ -37,36 +40,43 @@ def _fields(lists: pa.Array, *names: str) -> tuple[np.ndarray, ...]:
     return rows, *(lists.flatten().field(name).to_numpy() for name in names)
 
 
+def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[memoryview]:
+    return map(memoryview(data).__getitem__, map(slice, starts.tolist(), (starts + sizes).tolist()))
+
+
 def _shared_stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """(key, start, anchor, data, copies, digest) of the stretches of ``texts`` that are not alone with their anchor."""
-    key = f"key {texts.schema['key'].dataType.simpleString()}"
+    """(key, start, size, anchor, digest, copies) of the stretches of ``texts`` that are not alone with their anchor."""
 
     def locate(batches):
         for batch in batches:
-            for found in find_stretches(*flat_bytes(batch["data"]), window, reach):
-                uses = batch["copies"].to_numpy()[found.text] + found.recurs
-                yield batch["key"].take(found.text), found.start, found.size, found.anchor, uses
+            data, bounds = flat_bytes(batch["data"])
+            for text, start, size, anchor, recurs in find_stretches(data, bounds, window, reach):
+                digests = [sha256(piece).digest()[:16] for piece in _pieces(data, bounds[text] + start, size)]
+                yield batch["key"].take(text), start, size, anchor, digests, batch["copies"].take(text), recurs
+
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, start int, size int, anchor long, digest binary, copies long, recurs boolean"
+    located = materialize(map_batches(texts, locate, schema))
+    shared = aggregate(located, ["anchor"], "sum(copies + int(recurs)) AS uses").where("uses > 1").select("anchor")
+    return materialize(lookup(located.drop("recurs"), shared, ["anchor"], "left_semi"))
+
+
+def _spelled_once(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, anchor, data, copies) of each distinct stretch, whose key is now its digest."""
 
     def cut_out(batches):
         for batch in batches:
-            data, bounds = flat_bytes(batch["data"])
-            wanted = _fields(batch["wanted"], "start", "size", "anchor")
-            for done in range(0, len(wanted[0]), _STRETCHES_AT_ONCE):
-                rows, starts, sizes, anchors = (column[done : done + _STRETCHES_AT_ONCE] for column in wanted)
-                pieces = [data[at : at + size] for at, size in zip((bounds[rows] + starts).tolist(), sizes.tolist())]
-                spelled = byte_strings(np.concatenate(pieces), bounds_of(sizes))
-                yield batch["key"].take(rows), starts, anchors, spelled, batch["copies"].take(rows)
-
-    located = materialize(map_batches(texts, locate, f"{key}, start int, size int, anchor long, uses long"))
-    shared = aggregate(located, ["anchor"], "sum(uses) AS uses").where("uses > 1").select("anchor")
-    wanted = aggregate(
-        lookup(located, shared, ["anchor"], "left_semi"),
-        ["key"],
-        "sort_array(collect_set(struct(start, size, anchor))) AS wanted",
-    )
-    holding = lookup(texts, materialize(wanted), ["key"], "inner")
-    stretches = map_batches(holding, cut_out, f"{key}, start int, anchor long, data binary, copies long")
-    return materialize(stretches.selectExpr("*", "unhex(sha2(data, 256)) AS digest"))
+            (data, bounds), digests = flat_bytes(batch["data"]), batch["wanted"].flatten().field("digest")
+            rows, starts, sizes, anchors, copies = _fields(batch["wanted"], "start", "size", "anchor", "copies")
+            for some in (slice(done, done + _STRETCHES_AT_ONCE) for done in range(0, len(rows), _STRETCHES_AT_ONCE)):
+                pieces = _pieces(data, bounds[rows[some]] + starts[some], sizes[some])
+                spelled = np.frombuffer(b"".join(pieces), np.uint8)
+                yield digests[some], anchors[some], byte_strings(spelled, bounds_of(sizes[some])), copies[some]
+
+    firsts = aggregate(stretches, ["anchor", "digest"], "sum(copies) AS copies", "min(struct(key, start, size)) AS at")
+    wanted = aggregate(firsts, ["at.key"], "collect_list(struct(at.start, at.size, anchor, copies, digest)) AS wanted")
+    holding = lookup(texts.select("key", "data"), materialize(wanted), ["key"], "inner").dropDuplicates(["key"])
+    return materialize(map_batches(holding, cut_out, "key binary, anchor long, data binary, copies long"))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -110,9 +120,9 @@ def _sort_shards(stretches: DataFrame, window: int, shard_bytes: int, bucket_suf
 def _covered(texts: DataFrame, window: int, reach: int, shard_bytes: int, bucket_suffixes: int) -> DataFrame:
     """Spans (key, start, stop) that together are what repeated windows cover in ``texts`` (key, data, copies)."""
     found = _shared_stretches(texts, window, reach)
-    distinct = materialize(aggregate(found, ["anchor", "digest AS key", "data"], "sum(copies) AS copies"))
-    loads = aggregate(distinct, ["anchor"], "sum(length(data)) AS load")
-    crowded = materialize(loads.where(f"load > {shard_bytes} AND {reach} > 1").select("anchor"))
+    distinct = _spelled_once(found, texts)
+    loads = aggregate(found.select("anchor", "digest", "size").distinct(), ["anchor"], "sum(size) AS load")
+    crowded = materialize(loads.where(f"load * {_ANCHORS_PER_SHARD} > {shard_bytes} AND {reach} > 1").select("anchor"))
     spans = _sort_shards(lookup(distinct, crowded, ["anchor"], "left_anti"), window, shard_bytes, bucket_suffixes)
     if not crowded.isEmpty():
         again = materialize(lookup(distinct, crowded, ["anchor"], "left_semi").drop("anchor"))

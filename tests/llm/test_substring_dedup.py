@@ -48,9 +48,11 @@ def test_buckets_spell_the_suffix_array_and_stay_small_despite_long_ties(text):
 
 @pytest.mark.parametrize("window, reach", [(1, 1), (5, 3), (40, 26), (40, 1), (40, 40)])
 def test_every_window_is_in_one_stretch_and_equal_ones_share_a_marked_anchor(window, reach):
-    texts = [text.encode() for text in ["", "ab" * 22, prose(0, 12_000), "", *awkward_texts(80), prose(0, 300), "z" * 99]]
+    texts = [*map(str.encode, ["", "ab" * 22, prose(0, 12_000), "", *awkward_texts(80), prose(0, 300), "z" * 99])]
     stretches = [row for found in find_stretches(*flat_bytes(pa.array(texts)), window, reach) for row in zip(*found)]
-    windows = [(n, at, anchor) for n, start, size, anchor, _ in stretches for at in range(start, start + size - window + 1)]
+    windows = [
+        (n, at, anchor) for n, start, size, anchor, _ in stretches for at in range(start, start + size - window + 1)
+    ]
     assert [row[:2] for row in windows] == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - window + 1)]
     holders = grouped(stretches, lambda stretch: stretch[3])
     for equal in grouped(windows, lambda row: texts[row[0]][row[1] : row[1] + window]).values():
@@ -79,13 +81,14 @@ def test_repeats_of_every_kind_and_odd_rows(spark):
         prose("right", 30),
         fibonacci_word(400).decode(),
     ]
-    assert_matches_brute_force(spark, [*enumerate(texts), *odd_rows()], 100, shard_bytes=4000, bucket_suffixes=64)
+    assert_matches_brute_force(spark, [*enumerate(texts), *odd_rows()], 100, bucket_suffixes=64)
 
 
 def test_a_passage_in_most_documents_is_split_until_it_fits_the_shards(spark):
     long, short = prose("long passage", 120), prose("short passage", 80)[:390]
-    texts = [f"{prose(n, 70)}{[long, short, ''][n % 3]}{prose(-n - 0.5, 70)}" for n in range(240)] + [prose(2, 99)] * 120
-    assert_matches_brute_force(spark, list(enumerate(texts)), 400, shard_bytes=5000)
+    texts = [f"{prose(n, 70)}{[long, short, ''][n % 3]}{prose(-n - 0.5, 70)}" for n in range(240)]
+    texts += [prose(2, 99)] * 120
+    assert_matches_brute_force(spark, list(enumerate(texts)), 400, shard_bytes=20_000)
 
 
 def test_short_windows(spark):
