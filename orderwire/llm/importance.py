@@ -5,17 +5,21 @@ of how much likelier the target's model finds it than the corpus's. Adding Gumbe
 scores draws without replacement, in proportion to that ratio. Weights are whole thousandths and the noise comes from
 the id, so the draw depends neither on the partitioning nor on a task being run again.
 
-The corpus is scanned twice, to count and to score, and no text is shuffled or stored.
+The corpus is scanned once. Its buckets are stored, to be counted and then scored, and neither they nor any text is
+shuffled.
 """
 
 import math
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes
 from orderwire.llm.ngram_checksums import run_checksums
-from orderwire.llm.workers import DOCUMENT_KEY, TEXT, map_batches, map_texts, once_per_worker, text_slices
+from orderwire.llm.workers import DOCUMENT_KEY, TEXT, map_batches, map_texts, once_per_worker
 from orderwire.operators.keyed import aggregate, first_per_key
 from orderwire.operators.running import running
 from orderwire.sources.scratch import materialize
@@ -26,18 +30,37 @@ _PER_UNIT = 1000
 _SLICE_BYTES = 2**17
 
 
-def bucket_counts(docs: DataFrame, n_buckets: int, max_words: int) -> np.ndarray:
-    """How many of the runs of up to ``max_words`` words in all texts of ``docs`` fall into each bucket."""
+def _features(texts: DataFrame, n_buckets: int, max_words: int) -> DataFrame:
+    """(doc, n_words, buckets) for ``texts`` (doc, text): each run's bucket, in as few bytes as hold one."""
+
+    def scan(batch):
+        lists, numbers = [], np.arange(batch.num_rows + 1)
+        for checksums, text_of in run_checksums(batch["text"], max_words):
+            buckets = (checksums % n_buckets).astype(np.min_scalar_type(n_buckets))
+            lists.append((buckets, np.searchsorted(text_of, numbers)))
+        nothing = pa.scalar(b"", pa.large_binary())
+        joined = pc.binary_join_element_wise(*(byte_strings(*each) for each in lists), nothing)
+        return batch["doc"], np.diff(lists[0][1]), joined
+
+    return map_texts(texts, scan, f"doc {dict(texts.dtypes)['doc']}, n_words long, buckets binary", _SLICE_BYTES)
+
+
+def _buckets(features: pa.RecordBatch, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    (data, bounds), kind = flat_bytes(features["buckets"]), np.min_scalar_type(n_buckets)
+    return data.view(kind), bounds // kind.itemsize
+
+
+def _bucket_counts(features: DataFrame, n_buckets: int) -> np.ndarray:
+    """How many runs fall into each bucket. Each task sums up its rows before the shuffle."""
 
     def count(batches):
         counts = np.zeros(n_buckets, np.int64)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            for checksums, _ in run_checksums(batch["text"], max_words):
-                counts += np.bincount(checksums % n_buckets, minlength=n_buckets)
+        for batch in batches:
+            counts += np.bincount(_buckets(batch, n_buckets)[0], minlength=n_buckets)
         used = np.flatnonzero(counts)
         yield used, counts[used]
 
-    per_task = map_batches(docs.selectExpr(f"{TEXT} AS text"), count, "bucket int, n long")
+    per_task = map_batches(features.select("buckets"), count, "bucket int, n long")
     totals = aggregate(per_task, ["bucket"], "sum(n) AS n").toArrow()
     counts = np.zeros(n_buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
@@ -55,25 +78,23 @@ def _draw(
 ) -> DataFrame:
     if not 0 <= share <= 1 or max_words < 1 or n_buckets < 1:
         raise ValueError("share must lie between 0 and 1, and max_words and n_buckets must be at least 1")
-    fitted = bucket_gains(*(bucket_counts(texts, n_buckets, max_words) for texts in (docs, target)))
+    features = materialize(_features(docs.selectExpr(f"{DOCUMENT_KEY} AS doc", f"{TEXT} text"), n_buckets, max_words))
+    wanted = _features(target.selectExpr("0 AS doc", f"{TEXT} AS text"), n_buckets, max_words)
+    fitted = bucket_gains(_bucket_counts(features, n_buckets), _bucket_counts(wanted, n_buckets))
     gains = once_per_worker(docs.sparkSession, lambda: fitted)
 
-    def weigh(batch):
-        sizes, weights = [], np.zeros(batch.num_rows, np.int64)
-        for checksums, text_of in run_checksums(batch["text"], max_words):
-            bounds = np.searchsorted(text_of, np.arange(batch.num_rows + 1))
-            sizes.append(np.diff(bounds))
-            weights += np.diff(np.append(0, gains().take(checksums % n_buckets).cumsum())[bounds])
-        return batch["doc"], sizes[0], sum(sizes), weights
+    def weigh(batches):
+        for batch in batches:
+            buckets, bounds = _buckets(batch, n_buckets)
+            yield batch["doc"], batch["n_words"], np.diff(bounds), np.diff(bounds_of(gains()[buckets])[bounds])
 
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS doc", f"{TEXT} AS text")
     schema = "doc struct<doc_id long, variant long>, n_words long, n_features long, weight long"
     hashed = f"bigint(conv(left(sha2(concat_ws('', '{seed:d}:', string(doc.doc_id)), 256), 8), 16, 10))"
     noise = f"floor(-{_PER_UNIT}D * ln(-ln(({hashed} + 0.5D) / {2**32}D)))"
     scored = materialize(
-        map_texts(texts, weigh, schema, _SLICE_BYTES).selectExpr(
-            "*", f"weight + {noise} AS score", f"n_words >= {min_words:d} AS eligible", "monotonically_increasing_id() row"
-        )
+        map_batches(features, weigh, schema)
+        .selectExpr("*", f"weight + {noise} AS score", f"n_words >= {min_words:d} AS eligible")
+        .selectExpr("*", "monotonically_increasing_id() AS row")
     )
     eligible = scored.where("eligible").selectExpr("*", "-score AS shortfall", "doc.doc_id IS NULL AS unnamed")
     drawn = math.floor(Fraction(str(share)) * eligible.count())
@@ -95,7 +116,7 @@ def importance_scores(
     n_buckets: int = 10_000,
     seed: int = 42,
 ) -> DataFrame:
-    """(doc_id, n_features, weight, score, rank, n_words) for each of ``docs`` (doc_id, text), against ``target`` (text).
+    """(doc_id, n_features, weight, score, rank, n_words) for ``docs`` (doc_id, text), against ``target`` (text).
 
     Features are all runs of 1 to ``max_words`` words. Of the documents with ``min_words`` or more, the ``share`` with
     the highest scores is drawn, rounded down. They get a ``rank`` from 1; for the others it is null.
