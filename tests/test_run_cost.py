@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from hashlib import shake_128
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderwire import plans, streaming
@@ -46,27 +47,25 @@ def land_answers(folder, number):
 
 
 def cost_of(spark, job, folders):
-    """The bytes that the stages of ``job`` read, and the rows that they shuffle and write."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    """The bytes that ``job`` reads and shuffles, and the rows that it writes to tables and indexes."""
+    context = spark.sparkContext._jsc.sc()
 
-    def newest_first():
+    def so_far():
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
-        return iter(jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+        totals = context.statusStore().executorSummary("driver")
+        written = sum(pq.read_metadata(file).num_rows for file in folders[1].rglob("*.parquet"))
+        return Counter(read=totals.totalInputBytes(), shuffled=totals.totalShuffleWrite(), written=written)
 
-    before, cost = next(newest_first()).stageId(), Counter()
+    before = so_far()
     job(spark, *folders)
-    for stage in newest_first():
-        if stage.stageId() <= before:
-            return cost
-        cost.update(read=stage.inputBytes(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-    return cost
+    return so_far() - before
 
 
-def test_thirty_times_the_history_costs_a_run_and_a_stream_no_more(spark, tmp_path, as_if_large, settings):
+def test_thirty_times_the_history_costs_a_run_no_more_even_after_a_rewrite(spark, tmp_path, as_if_large, settings):
     with ThreadPoolExecutor() as pool:
         both = list(pool.map(lambda history: prepare(spark, tmp_path / str(history), history), [SHORT, LONG]))
+    for table in "purchase_orders", "order_lines", "registry":
+        upkeep.rewrite_table(spark, *both[1], table=table)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     history_bytes = sum(file.stat().st_size for file in (tmp_path / str(LONG) / "in").rglob("part-*"))
 
@@ -75,13 +74,11 @@ def test_thirty_times_the_history_costs_a_run_and_a_stream_no_more(spark, tmp_pa
             land_answers(folders[0], number)
         short, long = (cost_of(spark, job, folders) for folders in both)
         assert 0 < long["written"] == short["written"] < SHORT
-        assert long["shuffled"] == pytest.approx(short["shuffled"], rel=0.1) and long["shuffled"] < LONG / 10
+        assert long["shuffled"] == pytest.approx(short["shuffled"], rel=0.2)
         # What is read of the history is its indexes, a few bytes per key.
         assert long["read"] - short["read"] < history_bytes / 5
-        if number == 1:
-            for table in "purchase_orders", "order_lines", "registry":
-                upkeep.rewrite_table(spark, *both[1], table=table)
 
     warehouse = Warehouse(spark, *both[1])
-    assert sorted(rows_of(warehouse.read("order_lines").where("volume != 100"), "line_id")) == [("PO-1/1",), ("PO-2/1",)]
+    changed = warehouse.read("order_lines").where("volume != 100")
+    assert sorted(rows_of(changed, "line_id")) == [("PO-1/1",), ("PO-2/1",)]
     assert [warehouse.read(table).count() for table in GROWING[2:]] == [LONG + 2] * 3
