@@ -67,11 +67,20 @@ class Tables:
         return self._once(("landed", table), lambda: Landed(self.spark, self.input_dir, table))
 
     def new_files(self, table: str) -> list[str]:
-        """The input files that are not taken over yet or, if they hold raw payloads, not indexed."""
+        """The input files that are not taken over yet or, if they hold raw payloads, not indexed.
+
+        A table that jobs have stored need not be in the input folder.
+        """
+        try:
+            files = self.landed(table).files
+        except FileNotFoundError:
+            if not self.is_stored(table):
+                raise
+            return []
         if (listing := self._manifest["listings"].get(table)) is None:
-            return self.landed(table).files
+            return files
         seen = self._once(listing, lambda: set(json.loads(HadoopPath(self.spark, self.path(listing)).read_text())))
-        return [file for file in self.landed(table).files if file not in seen]
+        return [file for file in files if file not in seen]
 
     def is_stored(self, table: str) -> bool:
         """Whether some job has written to ``table``."""
