@@ -1,107 +1,276 @@
-"""BM25 relevance: statistics over the whole corpus, and an inverted index over one shard of it."""
+"""Exact BM25 search of a whole corpus, with documents as queries, through an index that is sharded by document.
 
+A term is the 64-bit hash of a word. How many documents have each term is a table, which is never collected. A task
+builds the inverted index of one shard, and then that table and the queries stream past it in packed blocks. So it
+holds one shard and one block, whatever the size of the corpus, and scores do not depend on the number of shards.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from io import BytesIO
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderwire.llm.arrays import bounds_of, flat_bytes, owners, ranges
+from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, owners, ranges
 from orderwire.llm.words import word_hashes
-from orderwire.llm.workers import map_batches, text_slices
+from orderwire.llm.workers import Columns, map_batches
 from orderwire.operators.keyed import aggregate
+from orderwire.sources.scratch import materialize
 
-# Words are hashed to this many terms, which bounds the statistics at 8 MB for a corpus of any size.
-TERMS = 2**20
+# A document's distinct terms and how often it has each. ``load`` is what it counts for in the size of a shard.
+TERM_COLUMNS = "n_words long, load long, terms binary, counts binary"
 # The customary BM25 constants k1 and b.
 SATURATION, LENGTH_DISCOUNT = 1.2, 0.75
 
+# What a row counts for besides its terms, so that a shard of tiny documents is not endless.
+_ROW_LOAD = 32
+# Weights are multiples of this, so that single precision sums them alike in any order, up to a score of 16,384.
+_WEIGHT_STEP = 2**-10
+# A term that this share of a shard has is scored sooner by a matrix product than through its postings.
+_COMMON_SHARE = 0.05
+_SCORES_AT_ONCE = 2**21
+_TERMS_AT_ONCE = 2**21
+# The order in which a task meets the rows of a shard.
+_DOCUMENTS, _FREQUENCIES, _QUERIES = range(3)
 
-class Postings(NamedTuple):
-    """How often each term occurs in each document that has it, ordered by term; and the words per document."""
-
-    terms: np.ndarray
-    docs: np.ndarray
-    counts: np.ndarray
-    doc_words: np.ndarray
+Block = dict[str, np.ndarray]
 
 
 class CorpusStatistics(NamedTuple):
-    """The number of documents that have each term, and the size of the corpus."""
+    """Packed blocks with the number of documents that have each shared term, and the size of the corpus."""
 
-    frequencies: np.ndarray
+    frequencies: DataFrame
     n_docs: int
     n_words: int
-    n_bytes: int
 
-    def weights(self, postings: Postings) -> np.ndarray:
-        """What each posting adds to its document's score for a query with its term."""
-        having = self.frequencies.take(postings.terms)
-        rarity = np.log((self.n_docs + 1) / (having + 0.5))
-        relative_length = postings.doc_words * (self.n_docs / max(self.n_words, 1))
-        damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * relative_length)
-        return rarity * postings.counts * (SATURATION + 1) / (postings.counts + damping.take(postings.docs))
+
+def _packed(**arrays: np.ndarray) -> bytes:
+    buffer = BytesIO()
+    np.savez_compressed(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def _unpacked(row: dict) -> Block:
+    return dict(np.load(BytesIO(row["block"])))
+
+
+def _terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(column)
+    return data.view(np.int64), bounds // 8
+
+
+def _inverted(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``terms`` in ascending order, how often each occurs, and the order that sorts ``terms``."""
+    return *np.unique(terms, return_counts=True), np.argsort(terms)
 
 
-def count_terms(texts: pa.Array) -> Postings:
-    """The postings of ``texts``, which are numbered from 0."""
+def count_terms(texts: pa.Array) -> Columns:
+    """The ``TERM_COLUMNS`` of ``texts``, which hold no null."""
     hashes, bounds = word_hashes(texts)
-    pairs, counts = np.unique((hashes.view(np.int64) & TERMS - 1) << 32 | owners(bounds), return_counts=True)
-    return Postings(pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(bounds))
+    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    pairs, counts = np.unique(owners(bounds) << 32 | coded.indices.to_numpy(), return_counts=True)
+    term_bounds = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
+    return (
+        np.diff(bounds),
+        np.diff(term_bounds) + _ROW_LOAD,
+        byte_strings(coded.dictionary.to_numpy().take(pairs & 0xFFFFFFFF), term_bounds),
+        byte_strings(counts.astype(np.int32), term_bounds),
+    )
 
 
-def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over every row of ``texts`` (text, never null). Each task sums up its rows before the shuffle."""
+def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
+    """Count over every row of ``docs`` (``TERM_COLUMNS``). Each task sums up its rows before the shuffle."""
 
     def count(batches):
-        counters = np.zeros(TERMS + 3, np.int64)
-        for batch in text_slices(batches, 2**22):
-            postings = count_terms(batch["text"])
-            np.add.at(counters, postings.terms, 1)
-            counters[TERMS:] += batch.num_rows, postings.doc_words.sum(), len(flat_bytes(batch["text"])[0])
-        used = np.flatnonzero(counters)
-        yield used, counters[used]
+        held = []
+        for batch in batches:
+            held.append(_terms_of(batch["terms"])[0])
+            if sum(map(len, held)) >= _TERMS_AT_ONCE:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held = []
+        if held:
+            yield np.unique(np.concatenate(held), return_counts=True)
 
-    counted = map_batches(texts.select("text"), count, "counter int, n long")
-    totals = aggregate(counted, ["counter"], "sum(n) AS n").toArrow()
-    counters = np.zeros(TERMS + 3, np.int64)
-    counters[totals["counter"].to_numpy()] = totals["n"].to_numpy()
-    return CorpusStatistics(counters[:TERMS], *counters[TERMS:].tolist())
+    def pack(batches):
+        for batch in batches:
+            yield [[_packed(terms=batch["term"].to_numpy(), n_docs=batch["n"].to_numpy())]]
+
+    counted = aggregate(map_batches(docs.select("terms"), count, "term long, n long"), ["term"], "sum(n) AS n")
+    frequencies = materialize(map_batches(counted.where("n > 1"), pack, "block binary"))
+    return CorpusStatistics(frequencies, *docs.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first())
 
 
 class InvertedIndex:
-    """Scores the unused documents of a shard against any one of its documents."""
-
-    def __init__(self, postings: Postings, statistics: CorpusStatistics):
-        n_docs = len(postings.doc_words)
-        terms = np.cumsum(np.diff(postings.terms, prepend=postings.terms[:1]) != 0)
-        holders = np.bincount(terms)
-        shared = np.flatnonzero(holders.take(terms) > 1)
-        self._n_terms = len(holders)
-        self._terms, self._docs = terms.take(shared), postings.docs.take(shared)
-        self._weights = statistics.weights(postings).take(shared)
-        self._queries = np.sort(self._docs << 32 | self._terms) & 0xFFFFFFFF
-        self._query_bounds = bounds_of(np.bincount(self._docs, minlength=n_docs))
-        self._penalty = np.zeros(n_docs)
-        self.unused = n_docs
-        self._compact()
-
-    def use(self, doc: int) -> None:
-        """Take ``doc`` out of all later results."""
-        self._penalty[doc] = -np.inf
-        self.unused -= 1
-
-    def search(self, seed: int) -> np.ndarray:
-        """Each document's BM25 score for all terms of ``seed``; minus infinity for a used one."""
-        if self.unused < 0.7 * self._listed:
-            self._compact()
-        terms = self._queries[self._query_bounds[seed] : self._query_bounds[seed + 1]]
-        hits = ranges(self._starts.take(terms), self._lengths.take(terms))
-        return np.bincount(self._docs.take(hits), self._weights.take(hits), len(self._penalty)) + self._penalty
-
-    def _compact(self) -> None:
-        live = np.flatnonzero(self._penalty.take(self._docs) == 0)
-        self._terms, self._docs, self._weights = self._terms.take(live), self._docs.take(live), self._weights.take(live)
-        self._lengths = np.bincount(self._terms, minlength=self._n_terms)
+    """The postings of one shard. Give it the corpus's frequencies with ``count`` and call ``weigh``; then search."""
+
+    def __init__(self, docs: list[dict]):
+        terms, bounds = _terms_of(pa.array([doc["terms"] for doc in docs], pa.large_binary()))
+        self._vocabulary, self._lengths, order = _inverted(terms)
         self._starts = bounds_of(self._lengths)
-        self._listed = self.unused
+        self._docs = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds)).take(order)
+        self._counts = np.frombuffer(b"".join(doc["counts"] for doc in docs), np.int32).take(order)
+        self._doc_words = np.array([doc["n_words"] for doc in docs])
+        self._having = np.ones(len(self._vocabulary))
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Where each of ``terms`` stands in the shard's vocabulary; -1 if it does not."""
+        if not len(self._vocabulary):
+            return np.full(len(terms), -1)
+        places = np.searchsorted(self._vocabulary, terms)
+        return np.where(self._vocabulary.take(places, mode="clip") == terms, places, -1)
+
+    def count(self, terms: np.ndarray, n_docs: np.ndarray) -> None:
+        """Note how many documents of the corpus have each of ``terms``. One that is never named occurs once."""
+        places = self.places(terms)
+        self._having[places[places >= 0]] = n_docs[places >= 0]
+
+    def weigh(self, n_docs: int, n_words: int) -> None:
+        """Work out what each posting adds to its document's score, in a corpus of this size."""
+        rarity = np.log((n_docs + 1) / (self._having + 0.5)) * (SATURATION + 1) / _WEIGHT_STEP
+        damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * self._doc_words * (n_docs / max(n_words, 1)))
+        weights = self._counts.astype(np.float32)
+        weights /= weights + damping.astype(np.float32)[self._docs]
+        weights *= np.repeat(rarity.astype(np.float32), self._lengths)
+        self._weights = np.rint(weights, out=weights) * np.float32(_WEIGHT_STEP)
+        common = np.flatnonzero(self._lengths >= _COMMON_SHARE * len(self._doc_words))
+        self._row = np.full(len(self._vocabulary), -1)
+        self._row[common] = np.arange(len(common))
+        self._common = np.zeros((len(common), len(self._doc_words)), np.float32)
+        for row, start, stop in zip(self._common, self._starts[common], self._starts[common + 1]):
+            row[self._docs[start:stop]] = self._weights[start:stop]
+
+    def scores(self, queries: list[np.ndarray]) -> np.ndarray:
+        """A row of all documents' scores for each of ``queries``, which are the ``places`` of distinct terms."""
+        queries = [places[places >= 0] for places in queries]
+        rows = [self._row.take(places) for places in queries]
+        asked = np.zeros((len(queries), len(self._common)), np.float32)
+        for marks, row in zip(asked, rows):
+            marks[row[row >= 0]] = 1
+        scores = asked @ self._common
+        for totals, places, row in zip(scores, queries, rows):
+            rare = places[row < 0]
+            postings = ranges(self._starts.take(rare), self._lengths.take(rare))
+            np.add.at(totals, self._docs.take(postings), self._weights.take(postings))
+        return scores
+
+
+def map_shards(
+    docs: DataFrame,
+    statistics: CorpusStatistics,
+    n_shards: int,
+    work: Callable[[list[dict], InvertedIndex, Iterable[Block]], Iterator[Columns]],
+    schema: str,
+    blocks: DataFrame | None = None,
+) -> DataFrame:
+    """Index ``docs`` (doc, ``TERM_COLUMNS``) in shards and call ``work`` for each one that has a document.
+
+    It gets the shard's rows in order of doc, their index, and all of the packed ``blocks``, one at a time.
+    """
+    n_docs, n_words = statistics.n_docs, statistics.n_words
+
+    def run(batches):
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            members, queries = [], ()
+            for part, group in groupby(rows, itemgetter("part")):
+                if part == _DOCUMENTS:
+                    members = list(group)
+                    index = InvertedIndex(members)
+                elif part == _QUERIES:
+                    queries = map(_unpacked, group)
+                    break
+                elif members:
+                    for row in group:
+                        index.count(**_unpacked(row))
+            if members:
+                index.weigh(n_docs, n_words)
+                yield from work(members, index, queries)
+
+    dealt = docs.selectExpr(f"int(pmod(xxhash64(doc), {n_shards})) AS shard", f"{_DOCUMENTS} AS part", "*")
+    for part, shared in (_FREQUENCIES, statistics.frequencies), (_QUERIES, blocks):
+        if shared is not None:
+            copies = shared.selectExpr(f"explode(sequence(0, {n_shards - 1})) AS shard", f"{part} AS part", "block")
+            dealt = dealt.unionByName(copies, allowMissingColumns=True)
+    shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "part", "doc")
+    return map_batches(shards, run, schema)
+
+
+def _query_blocks(seeds: DataFrame, n_shards: int, salt: int) -> DataFrame:
+    """One packed block of seeds for each home shard. It is itself inverted, so that it names each term once."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("seed")
+        terms, bounds = _terms_of(rows["terms"].combine_chunks())
+        vocabulary, lengths, order = _inverted(terms)
+        askers = owners(bounds).astype(np.min_scalar_type(rows.num_rows)).take(order)
+        about = {name: rows[name].to_numpy() for name in ("home", "seed", "room")}
+        block = _packed(terms=vocabulary, lengths=lengths.astype(np.int32), askers=askers, **about)
+        return pa.table({"block": [block]})
+
+    homed = seeds.selectExpr(f"int(pmod(xxhash64(seed, 'home', {salt}), {n_shards})) AS home", "seed", "room", "terms")
+    return homed.groupBy("home").applyInArrow(pack, "block binary")
+
+
+def _queries_in(block: Block, index: InvertedIndex) -> list[np.ndarray]:
+    """The ``places`` in ``index`` of each seed's terms."""
+    places = np.repeat(index.places(block["terms"]), block["lengths"]).take(np.argsort(block["askers"], kind="stable"))
+    return np.split(places, np.cumsum(np.bincount(block["askers"], minlength=len(block["seed"])))[:-1])
+
+
+def _reserve(scores: np.ndarray, rooms: np.ndarray, sizes: np.ndarray, promised: np.ndarray) -> list[int]:
+    """Promise each seed in turn the best documents not yet ``promised`` that fill its room; as cells of ``scores``."""
+    cells = []
+    for seed, room in enumerate(rooms.tolist()):
+        offers = np.where(promised, -1, scores[seed])
+        while room > 0 and offers[best := offers.argmax()] >= 0:
+            offers[best], promised[best] = -1, True
+            room -= sizes[best]
+            cells.append(seed * len(sizes) + best)
+    return cells
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The cells of the ``k`` highest ``scores`` in each row, of equal ones the first."""
+    cells = np.empty((min(k, scores.shape[1]), len(scores)), np.int64)
+    flat, values = scores.reshape(-1), np.empty(cells.shape, scores.dtype)
+    for rank in range(len(cells)):
+        cells[rank] = np.arange(len(scores)) * scores.shape[1] + scores.argmax(axis=1)
+        values[rank], flat[cells[rank]] = flat[cells[rank]], -1
+    flat[cells] = values
+    return cells.ravel()
+
+
+def search(
+    seeds: DataFrame, docs: DataFrame, statistics: CorpusStatistics, *, k: int, n_shards: int, salt: int = 0
+) -> DataFrame:
+    """The ``k`` best of all ``docs`` (doc, size, ``TERM_COLUMNS``) for each of ``seeds`` (seed, room, terms).
+
+    Returns (seed, room, doc, size, score, reserved, rank from 1). Equal scores go to the smaller doc.
+
+    Many seeds may want the same few documents. So a seed with ``room`` above 0 also gets a *reserve* from one shard,
+    chosen by ``salt``: the best documents there that no other seed has reserved, until their sizes fill the room.
+    """
+
+    def answer(members, index, blocks):
+        ids, sizes = (np.array([member[name] for member in members]) for name in ("doc", "size"))
+        promised, step = np.zeros(len(ids), bool), _SCORES_AT_ONCE // max(len(ids), 2**13) + 1
+        for block in blocks:
+            queries, is_home = _queries_in(block, index), block["home"][0] == members[0]["shard"]
+            for start in range(0, len(queries), step):
+                scores, rooms = index.scores(queries[start : start + step]), block["room"][start : start + step]
+                reserved = np.array(_reserve(scores, rooms, sizes, promised) if is_home else [], np.int64)
+                cells = np.union1d(_highest(scores, k), reserved)
+                seed, doc = np.divmod(cells, len(ids))
+                found = ids[doc], sizes[doc], scores[seed, doc], np.isin(cells, reserved)
+                yield block["seed"][start + seed], rooms[seed], *found
+
+    schema = "seed long, room long, doc long, size long, score float, reserved boolean"
+    members = docs.select("doc", "size", "n_words", "terms", "counts")
+    return (
+        map_shards(members, statistics, n_shards, answer, schema, _query_blocks(seeds, n_shards, salt))
+        .selectExpr("*", "row_number() OVER (PARTITION BY seed ORDER BY score DESC, doc) AS rank")
+        .where(f"rank <= {k} OR reserved")
+    )

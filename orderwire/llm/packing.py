@@ -1,138 +1,197 @@
 """Packing documents into training sequences so that each sequence holds related texts.
 
-The corpus is dealt into shards by each document's most telling term, so documents on one subject tend to meet.
-Every shard has a BM25 index, weighted by statistics of the whole corpus. The document that opens a sequence is its
-seed: the index ranks the shard's unused documents against it, and the best ones fill the sequence. The one that
-overflows is cut, and its rest seeds the next sequence. Only the last sequence of an index needs padding.
+Whole windows of a long document need no neighbours. What is left of each document goes into a pool, which is
+emptied in rounds. In each, some of the pool open a sequence and become its *seed*. Every seed with room searches
+all shards of a BM25 index over the unused documents and claims the best. A document that several claim goes to one
+of them, and each seed takes what it has won in order of score. The document that overflows is cut, and its rest
+stays in the pool. Once the pool is a small part of one shard, a single task serves the seeds one by one.
 
-A document belongs to one index, so no two tasks can claim it and no coordination is needed.
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
-from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, mix
-from orderwire.llm.bm25 import CorpusStatistics, InvertedIndex, corpus_statistics, count_terms
+from orderwire.llm.arrays import byte_strings, flat_lists, owners
+from orderwire.llm.bm25 import TERM_COLUMNS, CorpusStatistics, corpus_statistics, count_terms, map_shards, search
 from orderwire.llm.tokenizing import shared_encoder
-from orderwire.llm.workers import ids_and_texts, map_batches, map_texts, once_per_worker, shuffle_partitions
-from orderwire.operators.keyed import aggregate
+from orderwire.llm.workers import DOCUMENT_KEY, TEXT, map_texts
+from orderwire.operators.keyed import aggregate, first_per_key, lookup
+from orderwire.operators.running import running
+from orderwire.sources.scratch import iterate, materialize
 
 PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
 )
-# What a row counts for besides its text, so that a shard of tiny documents is not endless.
-_ROW_BYTES = 256
+# The first ``length`` of a document's last ``size`` ids lie in the sequence of ``seed``, from ``offset`` on.
+_PLACEMENT_COLUMNS = "doc long, size long, length long, seed long, offset long"
+# A round opens this share of the sequences that the pool can fill, so that the last seeds still have a choice.
+_OPENED_SHARE = 0.8
+# A pool of this share of a shard is finished by one task.
+_LAST_SHARE = 1 / 8
 
 
-def _choose_shards(batch: pa.RecordBatch, statistics: CorpusStatistics, n_shards: int) -> np.ndarray:
-    """The shard of each document's heaviest term among those that another document has too.
+def _settle(hits: DataFrame, neighbours: int, strict: bool) -> DataFrame:
+    """Placements from the ``hits`` of a search.
 
-    A term whose documents could fill over a quarter of a shard is spread over several by the document's ``salt``,
-    and documents without such a term are spread over all.
+    A document goes first to the seeds that need it even if they win all their better ones, then to those that have
+    it among their best, then to the one that has it in reserve. Among equals, the highest score wins.
     """
-    postings = count_terms(batch["text"])
-    weights = statistics.weights(postings) * (statistics.frequencies.take(postings.terms) > 1)
-    heaviest = np.zeros(batch.num_rows)
-    np.maximum.at(heaviest, postings.docs, weights)
-    best = np.flatnonzero((weights == heaviest.take(postings.docs)) & (weights > 0))
-    subject = np.full(batch.num_rows, -1)
-    np.maximum.at(subject, postings.docs[best], postings.terms[best])
-    having = np.where(subject < 0, statistics.n_docs, statistics.frequencies[subject])
-    ways = np.ceil(having * (4 * n_shards / statistics.n_docs)).astype(np.int64)
-    part = (batch["salt"].to_numpy() % ways).view(np.uint64)
-    return (mix(mix(subject) + part) % np.uint64(n_shards)).view(np.int64)
-
-
-def _index_loads(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by shard, regrouped by shard. A shard of over ``max_bytes`` comes in several loads."""
-    held, held_shard, held_bytes = [], None, 0
-    for batch in batches:
-        start = 0
-        for row, (shard, size) in enumerate(zip(batch["shard"].tolist(), pc.binary_length(batch["text"]).tolist())):
-            if held_bytes and (shard != held_shard or held_bytes + size > max_bytes):
-                yield pa.concat_batches([*held, batch.slice(start, row - start)])
-                held, held_bytes, start = [], 0, row
-            held_shard, held_bytes = shard, held_bytes + size + _ROW_BYTES
-        held.append(batch.slice(start))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _retrieval_order(index: InvertedIndex, lengths: list[int], window: int) -> np.ndarray:
-    """The documents in the order in which they are laid end to end. Equal scores go to the earlier document."""
-    order, filled = [0], lengths[0]
-    index.use(0)
-    while index.unused:
-        scores = index.search(order[-1])
-        # After a sequence that came out even, a single neighbour is taken: the next seed.
-        goal = filled + max(-filled % window, 1)
-        while index.unused and filled < goal:
-            neighbour = int(scores.argmax())
-            scores[neighbour] = -np.inf
-            index.use(neighbour)
-            order.append(neighbour)
-            filled += lengths[neighbour]
-    return np.array(order)
+    before = "sum(size) OVER (PARTITION BY seed ORDER BY score DESC, doc ROWS UNBOUNDED PRECEDING) - size"
+    claims = hits.selectExpr("*", f"CASE WHEN rank > {neighbours} THEN 2 WHEN {before} >= room THEN 1 ELSE 0 END turn")
+    won = first_per_key(claims.where("turn = 0") if strict else claims, ["doc"], "turn, -score, seed")
+    return won.selectExpr("doc", "size", "seed", f"room - ({before}) AS room").where("room > 0")
+
+
+def _place_last(pool: DataFrame, statistics: CorpusStatistics, window: int) -> DataFrame:
+    """Placements for all of a small ``pool``: the open sequences are filled, and then new ones, one by one."""
+
+    def place(members, index, _):
+        sizes = np.array([member["size"] for member in members])
+        waiting, placed = [seed for seed, member in enumerate(members) if member["filled"]], []
+        while sizes.any():
+            seed = waiting.pop() if waiting else np.flatnonzero(sizes)[0]
+            filled, terms = members[seed]["filled"], np.frombuffer(members[seed]["terms"], np.int64)
+            scores = np.where(sizes > 0, index.scores([index.places(terms)])[0], -1)
+            scores[seed] = np.inf if sizes[seed] else -1
+            while filled < window and scores[best := scores.argmax()] >= 0:
+                length = min(sizes[best], window - filled)
+                placed.append((members[best]["doc"], sizes[best], length, members[seed]["doc"], filled))
+                sizes[best], scores[best], filled = sizes[best] - length, -1, filled + length
+        yield np.array(placed, np.int64).reshape(-1, 5).T.copy()
+
+    return map_shards(pool, statistics, 1, place, _PLACEMENT_COLUMNS)
+
+
+def place_documents(
+    docs: DataFrame, statistics: CorpusStatistics, *, window: int, neighbours: int, strict: bool, shard_load: int
+) -> DataFrame:
+    """Fill sequences with ``docs`` (doc, size from 1 to ``window`` - 1, ``TERM_COLUMNS``); doc is unique.
+
+    Returns (doc, size, length, seed, offset, round): in that round, the first ``length`` of the document's last
+    ``size`` ids went to ``offset`` in the sequence that the document ``seed`` opened.
+    """
+    rounds, placements = count(), []
+
+    def place_some(pool: DataFrame, number: int) -> DataFrame:
+        load, tokens, n_open, n_unused = pool.selectExpr(
+            "coalesce(sum(load), 0)", "sum(size + filled)", "count_if(size = 0)", "count_if(size > 0)"
+        ).first()
+        if load <= shard_load * _LAST_SHARE or n_open + n_unused == 1:
+            return _place_last(pool, statistics, window)
+        share = (max(_OPENED_SHARE * tokens / window, 1) - n_open) / n_unused
+        opens = f"size > 0 AND pmod(xxhash64(doc, {number}), {2**40}) < {share * 2**40}D"
+        seeds = pool.where(f"size = 0 OR {opens}").selectExpr("doc AS seed", f"{window} - filled - size room", "terms")
+        unused = pool.where(f"size > 0 AND NOT ({opens})")
+        hits = search(seeds, unused, statistics, k=neighbours, n_shards=load // shard_load + 1, salt=number)
+        return (
+            _settle(hits, neighbours, strict)
+            .selectExpr("doc", "size", "least(size, room) AS length", "seed", f"{window} - room AS offset")
+            .union(pool.where(opens).selectExpr("doc", "size", "size", "doc", "0L"))
+        )
+
+    def play_round(pool: DataFrame) -> DataFrame:
+        number = next(rounds)
+        placed = materialize(place_some(pool, number).selectExpr("*", f"{number} AS round"))
+        placements.append(placed)
+        moves = placed.selectExpr("stack(2, doc, length, 0L, seed, 0L, length) AS (doc, used, added)")
+        return (
+            lookup(pool, aggregate(moves, ["doc"], "sum(used) AS used", "sum(added) AS added"), ["doc"])
+            .selectExpr(
+                "* EXCEPT (size, filled, used, added)",
+                "size - coalesce(used, 0) AS size",
+                "filled + coalesce(added, 0) AS filled",
+            )
+            .where(f"size > 0 OR filled BETWEEN 1 AND {window - 1}")
+        )
+
+    # A seed stays in the pool, with no size, for as long as its sequence is partly filled.
+    iterate(docs.selectExpr("*", "0L AS filled"), play_round, "size > 0")
+    return reduce(DataFrame.union, placements)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, *, window: int = 2048, end_id: int = 1, shard_bytes: int = 2**22
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    window: int = 2048,
+    end_id: int = 1,
+    neighbours: int = 5,
+    strict: bool = False,
+    shard_load: int = 6_000_000,
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text), each followed by ``end_id``, into sequences of at most ``window`` tokens.
 
     Returns one row per piece: ``length`` ids of the document from ``start`` on, out of its ``doc_tokens``, lie in
     sequence ``sequence_id`` from ``offset`` on. ``token_bytes`` holds them as little-endian 32-bit integers.
-    Sequence ids are unique but not consecutive. ``shard_bytes`` is the mean text per shard: more finds closer
-    neighbours, at a proportional cost per search. The result does not depend on how the input is partitioned.
+    Sequence ids are unique but not consecutive. The result does not depend on how the input is partitioned.
+
+    In a round, a seed claims its best ``neighbours`` among all unused documents. If it loses them to other seeds,
+    or they leave room, it fills up with the best that one shard has reserved for it, so that few rounds are needed.
+    With ``strict`` it searches again instead, and never passes over a better unused document; that takes many
+    rounds where seeds want the same documents. ``shard_load`` is about the number of postings that a task holds.
 
     A null or empty text is ``end_id`` alone, and a long one spans several sequences. Every row is packed, also one
     that repeats or has a null id. Equal scores go to the smaller doc_id. Other columns are ignored, and an empty
     table gives no piece.
     """
-    spark, texts = docs.sparkSession, ids_and_texts(docs)
-    counted = corpus_statistics(texts)
-    n_shards = (counted.n_bytes + counted.n_docs * _ROW_BYTES) // shard_bytes + 1
-    statistics, encoder = once_per_worker(spark, lambda: counted), shared_encoder(spark, tokenizer_path)
-
-    def route(batch):
-        return _choose_shards(batch, statistics(), n_shards), batch["doc_id"], batch["text"]
-
-    def pack(batches):
-        sequence = 0
-        for load in _index_loads(batches, 2 * shard_bytes):
-            ids, bounds = encoder().encode(load["text"], end_id)
-            lengths = np.diff(bounds)
-            order = _retrieval_order(InvertedIndex(count_terms(load["text"]), statistics()), lengths.tolist(), window)
-            stream, _ = flat_bytes(byte_strings(ids.astype("<i4", copy=False), bounds).take(order))
-            doc_bounds = bounds_of(lengths[order])
-            cuts = np.union1d(doc_bounds, np.arange(0, len(ids), window))
-            starts = cuts[:-1]
-            turn = np.searchsorted(doc_bounds, starts, "right") - 1
-            sequence = max(sequence, load["shard"][0].as_py() << 32)
-            yield (
-                load["doc_id"].take(order[turn]),
-                starts - doc_bounds[turn],
-                np.diff(cuts),
-                lengths[order[turn]],
-                sequence + starts // window,
-                starts % window,
-                byte_strings(stream, cuts * 4),
-            )
-            sequence += -(-len(ids) // window)
-
-    salted = texts.selectExpr("*", "xxhash64(doc_id, text) AS salt")
-    # Shards are of one size, so dealing them out in turn loads the tasks more evenly than hashing would.
-    tasks = min(n_shards, shuffle_partitions(spark))
-    routed = map_texts(salted, route, "shard int, doc_id long, text string", 2**22).repartitionById(tasks, "shard")
-    return map_batches(routed.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECE_COLUMNS)
+    if min(window, neighbours, shard_load) < 1:
+        raise ValueError("window, neighbours and shard_load must be at least 1")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", f"{TEXT} AS text")
+
+    def measure(batch):
+        return batch["key"], np.diff(encoder().encode(batch["text"])[1]) + 1, *count_terms(batch["text"])
+
+    # Ids take more room than their texts, so they are made again here instead of being kept through the rounds.
+    def cut(batch):
+        ids, bounds = encoder().encode(batch["text"], end_id)
+        (starts, piece_bounds), (sequences, _), (offsets, _) = map(flat_lists, batch.columns[2:])
+        doc = owners(piece_bounds)
+        cuts = np.append(bounds[doc] + starts, len(ids))
+        token_bytes = byte_strings(ids.astype("<i4", copy=False), cuts)
+        return batch["doc_id"].take(doc), starts, np.diff(cuts), np.diff(bounds)[doc], sequences, offsets, token_bytes
+
+    schema = f"key struct<doc_id long, variant long>, n_tokens long, {TERM_COLUMNS}"
+    measured = map_texts(texts, measure, schema, 2**22)
+    measured = materialize(measured.selectExpr("*", "monotonically_increasing_id() AS row"))
+    # A document's number is the id of the sequence that it may seed, and follows those of its whole windows.
+    lengths = measured.selectExpr("0 AS everything", "key", "row", "n_tokens", f"n_tokens DIV {window} AS n_whole")
+    numbered = materialize(
+        running(lengths, ["everything"], ["key", "row"], earlier=("sum", "n_whole + 1")).selectExpr(
+            "key", "row", "n_tokens", "n_whole", "coalesce(earlier, 0) + n_whole AS doc"
+        )
+    )
+    pool = lookup(measured, numbered.select("row", "doc"), ["row"], "inner").selectExpr(
+        "* EXCEPT (key, row, n_tokens)", f"n_tokens % {window} AS size"
+    )
+    settings = {"window": window, "neighbours": neighbours, "strict": strict, "shard_load": shard_load}
+    placed = place_documents(pool.where("size > 0"), corpus_statistics(measured), **settings)
+
+    tails = aggregate(placed, ["doc"], "sort_array(collect_list(struct(size, seed, offset)), false) AS tail")
+    plans = (
+        lookup(numbered, tails, ["doc"])
+        .selectExpr("*", "slice(sequence(0L, n_whole), 1, int(n_whole)) AS whole")
+        .selectExpr(
+            "key",
+            f"transform(whole, n -> n * {window}) || nvl(transform(tail.size, n -> n_tokens - n), array()) AS starts",
+            "transform(whole, n -> doc - n_whole + n) || nvl(tail.seed, array()) AS sequences",
+            "transform(whole, n -> 0L) || nvl(tail.offset, array()) AS offsets",
+        )
+    )
+    planned = texts.dropDuplicates(["key"]).join(plans, "key")
+    return map_texts(planned.select("key.doc_id", "text", "starts", "sequences", "offsets"), cut, PIECE_COLUMNS, 2**22)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join ``pieces`` into (sequence_id, n_tokens, doc_ids, offsets, token_bytes), padded to ``window`` ids."""
+    """Join ``pieces`` into (sequence_id, n_tokens, doc_ids, offsets, token_bytes), padded to ``window`` ids.
+
+    A sequence has at most ``window`` pieces, so no group is large. A null doc_id stays null in ``doc_ids``, and one
+    that repeats is listed for each piece. Other columns are ignored, and no pieces give no sequence.
+    """
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', CAST({window} - n_tokens AS int)))"
     return aggregate(
         pieces,

@@ -3,10 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
+import pytest
 
-from orderwire.llm.bm25 import InvertedIndex, corpus_statistics, count_terms
-from orderwire.llm.packing import assemble_sequences, pack_documents
+from orderwire.llm.bm25 import TERM_COLUMNS, corpus_statistics, count_terms, search
+from orderwire.llm.packing import assemble_sequences, pack_documents, place_documents
+from orderwire.llm.workers import ids_and_texts, map_texts
+from orderwire.sources.scratch import materialize
 from tests.brute_force.world import grouped
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import awkward_texts, documents, library_ids, odd_rows, prose
@@ -22,7 +24,7 @@ def on_subjects(n_subjects, per_subject):
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, byte_tokenizer):
     rows = odd_rows() + list(enumerate(awkward_texts(100) + on_subjects(10, 30) + [prose("hot", 40)] * 300))
     table = documents(spark, rows)
-    packed = pack_documents(table, byte_tokenizer, window=128, end_id=9, shard_bytes=100_000)
+    packed = pack_documents(table, byte_tokenizer, window=128, end_id=9, shard_load=60_000)
     pieces = packed.collect()
 
     whole = [[*ids, 9] for ids in library_ids(byte_tokenizer, [text for _, text in rows])]
@@ -36,34 +38,70 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, byte_token
         ends = np.cumsum([piece.length for piece in sequence]).tolist()
         assert [piece.offset for piece in sequence] == [0, *ends[:-1]] and ends[-1] <= 128
     assert sum(map(len, whole)) > 0.99 * 128 * len(sequences)
-    assert len({piece.sequence_id >> 32 for piece in pieces if (piece.doc_id or 0) >= 400}) > 3
-    again = pack_documents(table.repartition(3), byte_tokenizer, window=128, end_id=9, shard_bytes=100_000)
+    again = pack_documents(table.repartition(3), byte_tokenizer, window=128, end_id=9, shard_load=60_000)
     assert_same_rows(again, map(tuple, pieces))
 
 
 def test_a_sequence_holds_documents_on_one_subject(spark, byte_tokenizer):
     docs = documents(spark, enumerate(on_subjects(20, 40)))
-    pieces = pack_documents(docs, byte_tokenizer, window=200, shard_bytes=2**16)
+    pieces = pack_documents(docs, byte_tokenizer, window=200, shard_load=20_000)
     sequences = rows_of(assemble_sequences(pieces, window=200), "doc_ids", "length(token_bytes)")
     assert {size for _, size in sequences} == {800}
     assert np.mean([doc_id % 20 == doc_ids[0] % 20 for doc_ids, _ in sequences for doc_id in doc_ids[1:]]) > 0.7
 
 
-def test_the_index_scores_by_the_bm25_formula_with_the_whole_corpus_statistics(spark):
-    texts = on_subjects(4, 10)
+def bm25_of(texts):
+    """The score of one of ``texts`` for another as the query, straight from the formula."""
     bags = [Counter(text.split()) for text in texts]
     having, mean_length = Counter(word for bag in bags for word in bag), np.mean([bag.total() for bag in bags])
+    rarity = {word: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for word, n in having.items()}
 
-    def score(query, bag):
-        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
-        rarity = {word: math.log(1 + (len(bags) - having[word] + 0.5) / (having[word] + 0.5)) for word in query}
-        return sum(rarity[word] * bag[word] * 2.2 / (bag[word] + damping) for word in query)
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * bags[doc].total() / mean_length)
+        return sum(rarity[word] * bags[doc][word] * 2.2 / (bags[doc][word] + damping) for word in bags[seed])
 
-    index = InvertedIndex(count_terms(pa.array(texts[:15])), corpus_statistics(documents(spark, enumerate(texts))))
-    for seed in range(14):
-        index.use(seed)
-        expected = [score(bags[seed], bags[doc]) if doc > seed else -math.inf for doc in range(15)]
-        assert np.allclose(index.search(seed), expected)
+    return score
+
+
+def indexed(spark, texts, size):
+    def count(batch):
+        return batch["doc_id"], *count_terms(batch["text"])
+
+    counted = map_texts(ids_and_texts(documents(spark, enumerate(texts))), count, f"doc long, {TERM_COLUMNS}")
+    docs = materialize(counted.selectExpr("*", f"bigint({size}) AS size"))
+    return docs, corpus_statistics(docs)
+
+
+@pytest.mark.parametrize("n_shards", [1, 7, 70])
+def test_a_search_finds_the_best_of_the_whole_corpus_however_it_is_sharded(spark, n_shards):
+    texts = [f"{text} {prose(seed, seed % 60, 'abc')}" for seed, text in enumerate(on_subjects(40, 15))]
+    (docs, statistics), score = indexed(spark, texts, 1), bm25_of(texts)
+    seeds = docs.where("doc % 20 = 0").selectExpr("doc AS seed", "0L AS room", "terms")
+    hits = rows_of(search(seeds, docs, statistics, k=6, n_shards=n_shards), "seed", "rank", "doc", "score")
+    best = {seed: sorted((score(seed, doc) for doc in range(600)), reverse=True) for seed in range(0, 600, 20)}
+    assert len({(seed, doc) for seed, _, doc, _ in hits}) == len(hits) == 6 * len(best)
+    for seed, rank, doc, found in hits:
+        assert [score(seed, doc), best[seed][rank - 1]] == pytest.approx([found] * 2, abs=0.01)
+
+
+def test_a_strict_seed_never_passes_over_a_better_unused_document(spark):
+    texts = on_subjects(12, 8)
+    (docs, statistics), score = indexed(spark, texts, "3 + doc % 5"), bm25_of(texts)
+    placed = place_documents(docs, statistics, window=16, neighbours=5, strict=True, shard_load=2500).collect()
+    used_up = {piece.doc: piece.round for piece in placed if piece.length == piece.size}
+    assert len(used_up) == len(texts) and max(used_up.values()) > 1
+    busy = {(piece.doc, piece.round) for piece in placed}
+    for piece in placed:
+        unused = [doc for doc, last in used_up.items() if last > piece.round and (doc, piece.round) not in busy]
+        if piece.offset:
+            assert all(score(piece.seed, doc) <= score(piece.seed, piece.doc) + 0.01 for doc in unused)
+
+
+def test_copies_that_all_want_the_same_neighbours_are_placed_in_few_rounds(spark):
+    docs, statistics = indexed(spark, [prose("hot", 40)] * 3000, 5)
+    placed = place_documents(docs, statistics, window=32, neighbours=5, strict=False, shard_load=50_000)
+    tokens, sequences, last_round = placed.selectExpr("sum(length)", "count(DISTINCT seed)", "max(round)").first()
+    assert (tokens, sequences) == (15_000, math.ceil(15_000 / 32)) and last_round < 6
 
 
 def test_tables_without_words(spark, byte_tokenizer):
