@@ -13,19 +13,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, owners, ranges
 from orderwire.llm.words import word_hashes
-from orderwire.llm.workers import Columns, map_batches
+from orderwire.llm.workers import Columns, map_batches, text_slices
 from orderwire.operators.keyed import aggregate
 from orderwire.sources.scratch import materialize
 
 # A document's distinct terms and how often it has each. ``load`` is what it counts for in the size of a shard.
-TERM_COLUMNS = "n_words long, load long, terms binary, counts binary"
+TERM_COLUMNS = "n_words long, load long, terms struct<codes binary, spelled binary>, counts binary"
 # The customary BM25 constants k1 and b.
 SATURATION, LENGTH_DISCOUNT = 1.2, 0.75
 
+# The commonest terms are stored as two-byte codes. This last code stands for any other, which is spelled out.
+_OTHER_TERM = 2**16 - 1
 # What a row counts for besides its terms, so that a shard of tiny documents is not endless.
 _ROW_LOAD = 32
 # Weights are multiples of this, so that single precision sums them alike in any order, up to a score of 16,384.
@@ -33,7 +36,6 @@ _WEIGHT_STEP = 2**-10
 # A term that this share of a shard has is scored sooner by a matrix product than through its postings.
 _COMMON_SHARE = 0.05
 _SCORES_AT_ONCE = 2**21
-_TERMS_AT_ONCE = 2**21
 # The order in which a task meets the rows of a shard.
 _DOCUMENTS, _FREQUENCIES, _QUERIES = range(3)
 
@@ -41,9 +43,10 @@ Block = dict[str, np.ndarray]
 
 
 class CorpusStatistics(NamedTuple):
-    """Packed blocks with the number of documents that have each shared term, and the size of the corpus."""
+    """Packed blocks with the number of documents per shared term, the terms that have a code, and the corpus size."""
 
     frequencies: DataFrame
+    coded_terms: np.ndarray
     n_docs: int
     n_words: int
 
@@ -58,9 +61,12 @@ def _unpacked(row: dict) -> Block:
     return dict(np.load(BytesIO(row["block"])))
 
 
-def _terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(column)
-    return data.view(np.int64), bounds // 8
+def stored_terms(column: pa.StructArray, coded_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in a column ``terms``, and the bounds of each row's."""
+    (codes, bounds), (spelled, _) = map(flat_bytes, column.flatten())
+    terms = np.append(coded_terms, 0).take(codes.view(np.uint16), mode="clip")
+    terms[codes.view(np.uint16) == _OTHER_TERM] = spelled.view(np.int64)
+    return terms, bounds // 2
 
 
 def _inverted(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,47 +74,55 @@ def _inverted(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.unique(terms, return_counts=True), np.argsort(terms)
 
 
-def count_terms(texts: pa.Array) -> Columns:
-    """The ``TERM_COLUMNS`` of ``texts``, which hold no null."""
+def _postings(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text in turn, how often it has each, their bounds, and the words per text."""
     hashes, bounds = word_hashes(texts)
-    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    pairs, counts = np.unique(owners(bounds) << 32 | coded.indices.to_numpy(), return_counts=True)
-    term_bounds = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
-    return (
-        np.diff(bounds),
-        np.diff(term_bounds) + _ROW_LOAD,
-        byte_strings(coded.dictionary.to_numpy().take(pairs & 0xFFFFFFFF), term_bounds),
-        byte_strings(counts.astype(np.int32), term_bounds),
-    )
+    words = pa.array(hashes.view(np.int64)).dictionary_encode()
+    pairs, counts = np.unique(owners(bounds) << 32 | words.indices.to_numpy(), return_counts=True)
+    terms = pa.DictionaryArray.from_arrays(pairs & 0xFFFFFFFF, words.dictionary)
+    return terms, counts, np.searchsorted(pairs >> 32, np.arange(len(bounds))), np.diff(bounds)
 
 
-def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count over every row of ``docs`` (``TERM_COLUMNS``). Each task sums up its rows before the shuffle."""
+def count_terms(texts: pa.Array, coded_terms: np.ndarray) -> Columns:
+    """The ``TERM_COLUMNS`` of ``texts``, which hold no null."""
+    terms, counts, bounds, n_words = _postings(texts)
+    known = pc.index_in(terms.dictionary, pa.array(coded_terms)).fill_null(_OTHER_TERM)
+    codes = known.take(terms.indices).to_numpy().astype(np.uint16)
+    others = np.flatnonzero(codes == _OTHER_TERM)
+    spelled = byte_strings(terms.take(others).dictionary_decode().to_numpy(), np.searchsorted(others, bounds))
+    stored = pa.StructArray.from_arrays([byte_strings(codes, bounds), spelled], ["codes", "spelled"])
+    return n_words, np.diff(bounds) + _ROW_LOAD, stored, byte_strings(counts.astype(np.int32), bounds)
+
+
+def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
+    """Count over every row of ``texts`` (text, never null). Only the 65,535 commonest terms are collected."""
 
     def count(batches):
-        held = []
-        for batch in batches:
-            held.append(_terms_of(batch["terms"])[0])
-            if sum(map(len, held)) >= _TERMS_AT_ONCE:
-                yield np.unique(np.concatenate(held), return_counts=True)
-                held = []
-        if held:
-            yield np.unique(np.concatenate(held), return_counts=True)
+        for batch in text_slices(batches, 2**23):
+            terms, _, _, n_words = _postings(batch["text"])
+            having = np.bincount(terms.indices.to_numpy())
+            yield terms.dictionary, having, np.zeros_like(having)
+            yield [None], [batch.num_rows], [n_words.sum()]
 
     def pack(batches):
         for batch in batches:
-            yield [[_packed(terms=batch["term"].to_numpy(), n_docs=batch["n"].to_numpy())]]
+            yield [[_packed(terms=batch["term"].to_numpy(), n_docs=batch["n_docs"].to_numpy())]]
 
-    counted = aggregate(map_batches(docs.select("terms"), count, "term long, n long"), ["term"], "sum(n) AS n")
-    frequencies = materialize(map_batches(counted.where("n > 1"), pack, "block binary"))
-    return CorpusStatistics(frequencies, *docs.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first())
+    # The row without a term is about the whole corpus.
+    counted = map_batches(texts.select("text"), count, "term long, n_docs long, n_words long")
+    totals = aggregate(counted, ["term"], "sum(n_docs) AS n_docs", "sum(n_words) AS n_words")
+    totals = materialize(totals.where("term IS NULL OR n_docs > 1"))
+    shared = totals.where("term IS NOT NULL").drop("n_words")
+    commonest = shared.orderBy(-shared["n_docs"], "term").limit(_OTHER_TERM).toArrow()["term"].to_numpy()
+    size = totals.where("term IS NULL").select("n_docs", "n_words").first() or (0, 0)
+    return CorpusStatistics(materialize(map_batches(shared, pack, "block binary")), commonest, *size)
 
 
 class InvertedIndex:
     """The postings of one shard. Give it the corpus's frequencies with ``count`` and call ``weigh``; then search."""
 
-    def __init__(self, docs: list[dict]):
-        terms, bounds = _terms_of(pa.array([doc["terms"] for doc in docs], pa.large_binary()))
+    def __init__(self, docs: list[dict], coded_terms: np.ndarray):
+        terms, bounds = stored_terms(pa.array([doc["terms"] for doc in docs]), coded_terms)
         self._vocabulary, self._lengths, order = _inverted(terms)
         self._starts = bounds_of(self._lengths)
         self._docs = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds)).take(order)
@@ -170,7 +184,7 @@ def map_shards(
 
     It gets the shard's rows in order of doc, their index, and all of the packed ``blocks``, one at a time.
     """
-    n_docs, n_words = statistics.n_docs, statistics.n_words
+    frequencies, coded_terms, n_docs, n_words = statistics
 
     def run(batches):
         for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
@@ -178,7 +192,7 @@ def map_shards(
             for part, group in groupby(rows, itemgetter("part")):
                 if part == _DOCUMENTS:
                     members = list(group)
-                    index = InvertedIndex(members)
+                    index = InvertedIndex(members, coded_terms)
                 elif part == _QUERIES:
                     queries = map(_unpacked, group)
                     break
@@ -190,7 +204,7 @@ def map_shards(
                 yield from work(members, index, queries)
 
     dealt = docs.selectExpr(f"int(pmod(xxhash64(doc), {n_shards})) AS shard", f"{_DOCUMENTS} AS part", "*")
-    for part, shared in (_FREQUENCIES, statistics.frequencies), (_QUERIES, blocks):
+    for part, shared in (_FREQUENCIES, frequencies), (_QUERIES, blocks):
         if shared is not None:
             copies = shared.selectExpr(f"explode(sequence(0, {n_shards - 1})) AS shard", f"{part} AS part", "block")
             dealt = dealt.unionByName(copies, allowMissingColumns=True)
@@ -198,12 +212,12 @@ def map_shards(
     return map_batches(shards, run, schema)
 
 
-def _query_blocks(seeds: DataFrame, n_shards: int, salt: int) -> DataFrame:
+def _query_blocks(seeds: DataFrame, coded_terms: np.ndarray, n_shards: int, salt: int) -> DataFrame:
     """One packed block of seeds for each home shard. It is itself inverted, so that it names each term once."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("seed")
-        terms, bounds = _terms_of(rows["terms"].combine_chunks())
+        terms, bounds = stored_terms(rows["terms"].combine_chunks(), coded_terms)
         vocabulary, lengths, order = _inverted(terms)
         askers = owners(bounds).astype(np.min_scalar_type(rows.num_rows)).take(order)
         about = {name: rows[name].to_numpy() for name in ("home", "seed", "room")}
@@ -269,8 +283,9 @@ def search(
 
     schema = "seed long, room long, doc long, size long, score float, reserved boolean"
     members = docs.select("doc", "size", "n_words", "terms", "counts")
+    blocks = _query_blocks(seeds, statistics.coded_terms, n_shards, salt)
     return (
-        map_shards(members, statistics, n_shards, answer, schema, _query_blocks(seeds, n_shards, salt))
+        map_shards(members, statistics, n_shards, answer, schema, blocks)
         .selectExpr("*", "row_number() OVER (PARTITION BY seed ORDER BY score DESC, doc) AS rank")
         .where(f"rank <= {k} OR reserved")
     )

@@ -13,12 +13,21 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import byte_strings, flat_lists, owners
-from orderwire.llm.bm25 import TERM_COLUMNS, CorpusStatistics, corpus_statistics, count_terms, map_shards, search
+from orderwire.llm.bm25 import (
+    TERM_COLUMNS,
+    CorpusStatistics,
+    corpus_statistics,
+    count_terms,
+    map_shards,
+    search,
+    stored_terms,
+)
 from orderwire.llm.tokenizing import shared_encoder
-from orderwire.llm.workers import DOCUMENT_KEY, TEXT, map_texts
+from orderwire.llm.workers import DOCUMENT_KEY, TEXT, map_texts, shuffles_released
 from orderwire.operators.keyed import aggregate, first_per_key, lookup
 from orderwire.operators.running import running
 from orderwire.sources.scratch import iterate, materialize
@@ -34,6 +43,13 @@ _OPENED_SHARE = 0.8
 _LAST_SHARE = 1 / 8
 
 
+def _numbers(texts: DataFrame) -> DataFrame:
+    """(key, doc): the rows of ``texts`` numbered from 0 in order of their key."""
+    copies = aggregate(texts, ["key"], "count(*) AS n").selectExpr("0 AS everything", "*")
+    counted = running(copies, ["everything"], ["key"], earlier=("sum", "n"))
+    return materialize(counted.selectExpr("key", "explode(sequence(nvl(earlier, 0), nvl(earlier, 0) + n - 1)) AS doc"))
+
+
 def _settle(hits: DataFrame, neighbours: int, strict: bool) -> DataFrame:
     """Placements from the ``hits`` of a search.
 
@@ -48,13 +64,14 @@ def _settle(hits: DataFrame, neighbours: int, strict: bool) -> DataFrame:
 
 def _place_last(pool: DataFrame, statistics: CorpusStatistics, window: int) -> DataFrame:
     """Placements for all of a small ``pool``: the open sequences are filled, and then new ones, one by one."""
+    coded_terms = statistics.coded_terms
 
     def place(members, index, _):
         sizes = np.array([member["size"] for member in members])
         waiting, placed = [seed for seed, member in enumerate(members) if member["filled"]], []
         while sizes.any():
             seed = waiting.pop() if waiting else np.flatnonzero(sizes)[0]
-            filled, terms = members[seed]["filled"], np.frombuffer(members[seed]["terms"], np.int64)
+            filled, terms = members[seed]["filled"], stored_terms(pa.array([members[seed]["terms"]]), coded_terms)[0]
             scores = np.where(sizes > 0, index.scores([index.places(terms)])[0], -1)
             scores[seed] = np.inf if sizes[seed] else -1
             while filled < window and scores[best := scores.argmax()] >= 0:
@@ -144,7 +161,7 @@ def pack_documents(
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", f"{TEXT} AS text")
 
     def measure(batch):
-        return batch["key"], np.diff(encoder().encode(batch["text"])[1]) + 1, *count_terms(batch["text"])
+        return batch["doc"], np.diff(encoder().encode(batch["text"])[1]) + 1, *count_terms(batch["text"], coded_terms)
 
     # Ids take more room than their texts, so they are made again here instead of being kept through the rounds.
     def cut(batch):
@@ -155,35 +172,31 @@ def pack_documents(
         token_bytes = byte_strings(ids.astype("<i4", copy=False), cuts)
         return batch["doc_id"].take(doc), starts, np.diff(cuts), np.diff(bounds)[doc], sequences, offsets, token_bytes
 
-    schema = f"key struct<doc_id long, variant long>, n_tokens long, {TERM_COLUMNS}"
-    measured = map_texts(texts, measure, schema, 2**22)
-    measured = materialize(measured.selectExpr("*", "monotonically_increasing_id() AS row"))
-    # A document's number is the id of the sequence that it may seed, and follows those of its whole windows.
-    lengths = measured.selectExpr("0 AS everything", "key", "row", "n_tokens", f"n_tokens DIV {window} AS n_whole")
-    numbered = materialize(
-        running(lengths, ["everything"], ["key", "row"], earlier=("sum", "n_whole + 1")).selectExpr(
-            "key", "row", "n_tokens", "n_whole", "coalesce(earlier, 0) + n_whole AS doc"
+    with shuffles_released(docs.sparkSession):
+        statistics, numbers = corpus_statistics(texts), _numbers(texts)
+        coded_terms, distinct = statistics.coded_terms, texts.dropDuplicates(["key"])
+        numbered = distinct.join(numbers, "key").select("doc", "text")
+        measured = materialize(map_texts(numbered, measure, f"doc long, n_tokens long, {TERM_COLUMNS}", 2**22))
+        pool = measured.selectExpr("* EXCEPT (n_tokens)", f"n_tokens % {window} AS size").where("size > 0")
+        placed = place_documents(
+            pool, statistics, window=window, neighbours=neighbours, strict=strict, shard_load=shard_load
         )
-    )
-    pool = lookup(measured, numbered.select("row", "doc"), ["row"], "inner").selectExpr(
-        "* EXCEPT (key, row, n_tokens)", f"n_tokens % {window} AS size"
-    )
-    settings = {"window": window, "neighbours": neighbours, "strict": strict, "shard_load": shard_load}
-    placed = place_documents(pool.where("size > 0"), corpus_statistics(measured), **settings)
 
+    # A sequence has its seed's number for an id. Those of whole windows lie beyond all documents' numbers.
     tails = aggregate(placed, ["doc"], "sort_array(collect_list(struct(size, seed, offset)), false) AS tail")
     plans = (
-        lookup(numbered, tails, ["doc"])
-        .selectExpr("*", "slice(sequence(0L, n_whole), 1, int(n_whole)) AS whole")
+        numbers.join(measured.select("doc", "n_tokens"), "doc")
+        .join(tails, "doc", "left")
+        .selectExpr("*", f"array_remove(sequence(0L, n_tokens DIV {window}), n_tokens DIV {window}) AS whole")
         .selectExpr(
             "key",
             f"transform(whole, n -> n * {window}) || nvl(transform(tail.size, n -> n_tokens - n), array()) AS starts",
-            "transform(whole, n -> doc - n_whole + n) || nvl(tail.seed, array()) AS sequences",
+            f"transform(whole, n -> doc + (n + 1) * {statistics.n_docs}) || nvl(tail.seed, array()) AS sequences",
             "transform(whole, n -> 0L) || nvl(tail.offset, array()) AS offsets",
         )
     )
-    planned = texts.dropDuplicates(["key"]).join(plans, "key")
-    return map_texts(planned.select("key.doc_id", "text", "starts", "sequences", "offsets"), cut, PIECE_COLUMNS, 2**22)
+    planned = distinct.join(plans, "key").select("key.doc_id", "text", "starts", "sequences", "offsets")
+    return map_texts(planned, cut, PIECE_COLUMNS, 2**22)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ DOCUMENT_KEY = "named_struct('doc_id', CAST(doc_id AS long), 'variant', xxhash64
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2**23
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -33,6 +35,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle as soon as the query ends, unless the session has chosen for itself.
+
+    This suits a chain of steps that each write their result, and whose shuffles would otherwise pile up.
+    """
+    is_open = spark.conf.get(_CLEANUP_SETTING, None) is None
+    if is_open:
+        spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``build()``, which a Python worker calls once for all tasks of a stage.
 

@@ -64,12 +64,16 @@ def bm25_of(texts):
 
 
 def indexed(spark, texts, size):
+    table = ids_and_texts(documents(spark, enumerate(texts)))
+    counted = corpus_statistics(table)
+    # Half of the codes are taken away, so that shared terms are stored in both ways.
+    coded_terms = counted.coded_terms[::2].copy()
+
     def count(batch):
-        return batch["doc_id"], *count_terms(batch["text"])
+        return batch["doc_id"], *count_terms(batch["text"], coded_terms)
 
-    counted = map_texts(ids_and_texts(documents(spark, enumerate(texts))), count, f"doc long, {TERM_COLUMNS}")
-    docs = materialize(counted.selectExpr("*", f"bigint({size}) AS size"))
-    return docs, corpus_statistics(docs)
+    docs = map_texts(table, count, f"doc long, {TERM_COLUMNS}").selectExpr("*", f"bigint({size}) AS size")
+    return materialize(docs), counted._replace(coded_terms=coded_terms)
 
 
 @pytest.mark.parametrize("n_shards", [1, 7, 70])
