@@ -32,16 +32,18 @@ _LEAST_SHINGLES = 512
 
 
 def _sign(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """(doc, bag, buckets, row) for each row of ``texts`` (doc, text); ``row`` is unique."""
+    """(doc, owner, bag, buckets, row) for each row of ``texts`` (doc, owner, text); ``row`` is unique."""
     hit = threshold**ROWS_PER_BAND
     n_bands = 1 if hit == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-hit))
 
     def sign(batch):
         bags = shingle_bags(batch["text"], shingle_words)
         keys = band_keys(signatures(bags, n_bands * ROWS_PER_BAND), ROWS_PER_BAND)
-        return batch["doc"], bags.digests(), arrow_lists(keys.ravel(), np.arange(len(keys) + 1) * n_bands)
+        buckets = arrow_lists(keys.ravel(), np.arange(len(keys) + 1) * n_bands)
+        return batch["doc"], batch["owner"], bags.digests(), buckets
 
-    schema = "doc struct<doc_id long, variant long>, bag binary, buckets array<long>"
+    key = "struct<doc_id long, variant long>"
+    schema = f"doc {key}, owner {key}, bag binary, buckets array<long>"
     return materialize(map_texts(texts, sign, schema, 2**19).selectExpr("*", "monotonically_increasing_id() AS row"))
 
 
@@ -61,8 +63,8 @@ def _links_to_first(members: DataFrame, bags: DataFrame, threshold: float) -> Da
     both = lookup(lookup(pairs, bags.toDF("b", "b_units"), ["b"], "inner"), bags.toDF("a", "a_units"), ["a"], "inner")
     # The overlap is bound to a variable so that it is computed once.
     similarity = "shared / (size(a_units) + size(b_units) - shared)"
-    similar = f"exists(array(size(array_intersect(a_units, b_units))), shared -> {similarity} >= {threshold}D)"
-    return both.where(similar).select("a", "b")
+    measured = f"explode(transform(array(size(array_intersect(a_units, b_units))), shared -> {similarity}))"
+    return both.selectExpr("a", "b", f"{measured} AS similarity").where(f"similarity >= {threshold}D")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -140,30 +142,43 @@ def overlaps(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _links_in_tiles(tiles: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between components, fewer than a tile has members, that connect whatever is similar in it."""
+    """Links (a, b, similarity), fewer than a tile has members, that connect whatever is similar in it."""
 
     def span(tile: pa.Table) -> pa.Table:
         units, bounds = flat_lists(tile["units"].combine_chunks())
         shared, weights = overlaps(units, bounds), np.diff(bounds)
-        similar = shared / (weights[:, None] + weights - shared) >= threshold
-        root, unseen = np.arange(len(weights)), similar.any(axis=1)
+        similarity = shared / (weights[:, None] + weights - shared)
+        similar = similarity >= threshold
+        parent, unseen = np.arange(len(weights)), similar.any(axis=1)
         for start in np.flatnonzero(unseen):
-            frontier = [start] if unseen[start] else []
+            frontier = np.array([start] if unseen[start] else [], int)
             while len(frontier):
-                root[frontier], unseen[frontier] = start, False
-                frontier = np.flatnonzero(similar[frontier].any(axis=0) & unseen)
-        component = tile["component"].to_numpy()
-        new = component != component[root]
-        return pa.table({"a": component[root][new], "b": component[new]})
+                unseen[frontier] = False
+                reached = np.flatnonzero(similar[frontier].any(axis=0) & unseen)
+                parent[reached] = frontier[similarity[np.ix_(frontier, reached)].argmax(axis=0)]
+                frontier = reached
+        node, component = tile["node"].to_numpy(), tile["component"].to_numpy()
+        new = np.flatnonzero(component != component[parent])
+        return pa.table({"a": node[parent[new]], "b": node[new], "similarity": similarity[parent[new], new]})
 
-    return lookup(tiles, bags, ["node"], "inner").groupBy("bucket", "low", "high").applyInArrow(span, "a long, b long")
+    filled = lookup(tiles, bags, ["node"], "inner")
+    return filled.groupBy("bucket", "low", "high").applyInArrow(span, "a long, b long, similarity double")
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """(doc, class_size, keeper, kept) for each row, where ``keeper`` is the doc that stays of its class."""
+def _classes(
+    docs: DataFrame, shingle_words: int, threshold: float, versions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The classes of the texts in ``docs`` and ``versions``, and the verified links that connect each.
+
+    Each text has a row (owner, row, class_size, keeper, kept), where ``owner`` is its document and ``keeper`` the
+    one that stays of its class. Links (a, b, similarity) name two values of ``row``.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS doc", f"{TEXT} AS text")
+    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS owner", "doc_id", "text")
+    if versions is not None:
+        texts = texts.union(versions.select("owner", "owner.doc_id", "text"))
+    texts = texts.selectExpr(f"{DOCUMENT_KEY} AS doc", "owner", f"{TEXT} AS text")
     signed = _sign(texts, shingle_words, threshold)
     nodes = materialize(aggregate(signed, ["bag"], "min(row) AS node"))
     speakers = signed.selectExpr("row AS node", "doc", "buckets").join(nodes, "node", "left_semi")
@@ -173,7 +188,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
 
     involved = members.selectExpr("explode(array(first, node)) AS node")
     bags = _bags_of(with_keys_in(signed.selectExpr("row AS node", "doc"), involved, ["node"]), texts, shingle_words)
-    components = connected_components(_links_to_first(members, bags, threshold))
+    links = materialize(_links_to_first(members, bags, threshold))
+    components = connected_components(links)
 
     members = _with_component(members.where("n > 2").select("bucket", "node"), components)
     members = materialize(_unsettled(members).drop("least"))
@@ -182,37 +198,62 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     members = materialize(_unsettled(members).selectExpr("least AS bucket", "node", "component", "weight").distinct())
     more_links = materialize(_links_in_tiles(_tiles(members), bags, threshold))
     if not more_links.isEmpty():
-        components = connected_components(more_links.union(components))
+        components = connected_components(more_links.select("a", "b").union(components))
 
-    rows = materialize(
-        lookup(signed, _with_component(nodes, components), ["bag"], "inner").select("doc", "row", "component")
-    )
-    classes = aggregate(rows, ["component"], "count(*) AS class_size", "min(struct(doc.doc_id IS NULL, doc, row)) best")
-    return lookup(rows, classes, ["component"], "inner").selectExpr(
-        "doc", "class_size", "best.doc AS keeper", "row = best.row AS kept"
+    rows = lookup(signed, _with_component(nodes, components), ["bag"], "inner")
+    rows = materialize(rows.select("owner", "row", "node", "component"))
+    first = "min(struct(owner.doc_id IS NULL, owner, row)) AS best"
+    classes = lookup(rows, aggregate(rows, ["component"], "count(*) AS class_size", first), ["component"], "inner")
+    copies = rows.where("row != node").selectExpr("node AS a", "row AS b", "1D AS similarity")
+    return (
+        classes.selectExpr("owner", "row", "class_size", "best.owner AS keeper", "row = best.row AS kept"),
+        copies.union(links).union(more_links),
     )
 
 
 def near_duplicate_classes(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, class_id, class_size, kept) for each row of ``docs`` (doc_id, text).
+    """(doc_id, class_id, class_size, kept, n_links, similarity) for each row of ``docs`` (doc_id, text).
 
-    ``class_id`` is the smallest id in the class, and exactly one row with that id is ``kept``. Words are compared
+    ``class_id`` is the smallest id in the class, and exactly one row with that id is ``kept``. ``n_links`` counts
+    the row's ``near_duplicate_links``, and ``similarity`` is their highest, null without any. Words are compared
     in lower case and without ASCII punctuation. A text shorter than a shingle matches only the same words, and one
     without words only the same characters; null is empty. Long texts are read whole.
 
     A row that repeats is a copy like any other. Null ids come last, so a class of only those has a null class_id.
     Other columns are ignored, and an empty table gives no row.
     """
-    return _classes(docs, shingle_words, threshold).selectExpr(
-        "doc.doc_id", "keeper.doc_id AS class_id", "class_size", "kept"
+    classes, links = _classes(docs, shingle_words, threshold)
+    ends = links.selectExpr("explode(array(a, b)) AS row", "similarity")
+    return lookup(classes, aggregate(ends, ["row"], "count(*) n", "max(similarity) similarity"), ["row"]).selectExpr(
+        "owner.doc_id", "keeper.doc_id AS class_id", "class_size", "kept", "coalesce(n, 0) AS n_links", "similarity"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_links(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """(class_id, doc_id, other_id, similarity): verified pairs that connect each of the ``near_duplicate_classes``.
+
+    They show why a document is in its class: a path of them leads to the one that is kept. They are not all similar
+    pairs, which can be quadratically many, and which ones they are depends on the order of the rows. Odd rows fare
+    as in the classes, so a repeated row is linked to its own id.
+    """
+    classes, links = _classes(docs, shingle_words, threshold)
+    ones = classes.selectExpr("row AS b", "keeper.doc_id AS class_id", "owner.doc_id")
+    others = classes.selectExpr("row AS a", "owner.doc_id AS other_id")
+    named = lookup(lookup(links, ones, ["b"], "inner"), others, ["a"], "inner")
+    return named.select("class_id", "doc_id", "other_id", "similarity")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, versions: DataFrame | None = None
+) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_classes``, with all columns, whatever they are called.
 
     Of rows that are equal in id and text, the one stays whose other columns come first as JSON.
+
+    ``versions`` (owner, text) are further texts of the documents whose ``DOCUMENT_KEY`` is ``owner``, such as those
+    from before an edit that made near copies differ. A document stays if it comes first in each of its texts' classes.
     """
-    keepers = _classes(docs, shingle_words, threshold).where("kept").select("doc")
+    classes, _ = _classes(docs, shingle_words, threshold, versions)
+    later = classes.where("owner != keeper").selectExpr("owner AS doc").distinct()
     rows = docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "to_json(struct(* EXCEPT (text))) AS others", "struct(*) AS row")
-    return first_per_key(rows, ["doc"], "others").join(keepers, "doc", "left_semi").select("row.*")
+    return first_per_key(rows, ["doc"], "others").join(later, "doc", "left_anti").select("row.*")

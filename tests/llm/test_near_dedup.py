@@ -64,10 +64,23 @@ def test_classes_equal_those_of_comparing_every_two(spark, monkeypatch):
 
     found = rows_of(near_dedup.near_duplicate_classes(documents(spark, rows)))
     assert_same_rows([row[:3] for row in found], zip([row[0] for row in rows], smallest, map(len, classes)))
-    kept = [(doc_id, class_id) for doc_id, class_id, _, is_kept in found if is_kept]
+    kept = [(doc_id, class_id) for doc_id, class_id, _, is_kept, *_ in found if is_kept]
+    assert all((size > 1) == (n_links > 0) == ((best or 0) >= 0.8) for _, _, size, _, n_links, best in found)
     assert_same_rows(kept, [(class_id, class_id) for class_id in dict(zip(classes, smallest)).values()])
 
 
+def test_links_are_true_and_connect_each_class(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 8000)
+    texts = crowded_corpus()
+    classes, reached = similarity_classes(texts), [{doc_id} for doc_id in range(len(texts))]
+    for class_id, a, b, similarity in rows_of(near_dedup.near_duplicate_links(documents(spark, enumerate(texts)))):
+        assert similarity == pytest.approx(weighted_jaccard(shingle_counts(texts[a], 5), shingle_counts(texts[b], 5)))
+        assert similarity >= 0.8 and class_id == min(classes[a])
+        for doc_id in (joined := reached[a] | reached[b]):
+            reached[doc_id] = joined
+    assert reached == list(map(set, classes))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, odd = prose(0, 100), odd_rows()
     table = documents(spark, [(3, text), (1, text + " more", "fr", None), (1, text + " more", "de", None), *odd])
