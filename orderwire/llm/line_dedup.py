@@ -86,6 +86,22 @@ def _deletions(docs: DataFrame, min_chars: int, first_span: int) -> DataFrame:
     )
 
 
+def texts_before(shortened: DataFrame, originals: DataFrame) -> DataFrame:
+    """(owner, text): the text in ``originals`` of each ``shortened`` document that lost lines, by its present key.
+
+    Ids may repeat or be null, so an original must also be longer and hold the document's longest line.
+    """
+    longest = f"array_max(transform({_LINES}, line -> struct(octet_length(line), xxhash64(line) AS line))).line"
+    rests = shortened.selectExpr(f"{DOCUMENT_KEY} AS owner", "octet_length(text) AS n_bytes", f"{longest} AS longest")
+    rests = materialize(rests.selectExpr("*", "named_struct('doc_id', owner.doc_id) AS id").distinct())
+    return (
+        originals.selectExpr("named_struct('doc_id', bigint(doc_id)) AS id", "text")
+        .join(rests, "id")
+        .where(f"octet_length(text) > n_bytes AND exists({_LINES}, line -> xxhash64(line) = longest)")
+        .select("owner", "text")
+    )
+
+
 def repeated_runs(docs: DataFrame, *, min_chars: int = 20, first_span: int = 16) -> DataFrame:
     """The maximal runs of lines that ``remove_repeated_lines`` deletes: (doc_id, first_line, n_lines, copied_from).
 
@@ -94,8 +110,12 @@ def repeated_runs(docs: DataFrame, *, min_chars: int = 20, first_span: int = 16)
     return _deletions(docs, min_chars, first_span).selectExpr("doc.doc_id", "first_line", "n_lines", "copied_from")
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 20, first_span: int = 16) -> DataFrame:
-    """``docs`` (doc_id, text) without later copies of repeated runs. A document left with only white space goes.
+def remove_repeated_lines(
+    docs: DataFrame, *, min_chars: int = 20, min_words_left: int = 1, first_span: int = 16
+) -> DataFrame:
+    """``docs`` (doc_id, text) without later copies of repeated runs.
+
+    A document that loses lines goes if under ``min_words_left`` words remain of it. With 0, every row stays.
 
     Lines end at line feeds and must be equal exactly. ``first_span`` affects only the cost; see ``suffix_array``.
     A column n_chars is set to the new length where the text changes. Other columns pass through, whatever they are
@@ -116,7 +136,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 20, first_span: i
         lookup(rows, masks, ["doc"])
         .selectExpr("row", "deleted", "row.text")
         .selectExpr("row", rf"array_join(zip_with(deleted, {_LINES}, (gone, line) -> IF(gone, NULL, line)), '\n') rest")
-        .where(r"rest IS NULL OR rest RLIKE r'\S'")
+        .where(rf"rest IS NULL OR rest RLIKE r'^(?:\s*+\S++){{{min_words_left}}}'")
     )
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if "n_chars" in docs.columns:

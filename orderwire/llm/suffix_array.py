@@ -111,6 +111,7 @@ def suffix_array(symbols: DataFrame, first_span: int = 16) -> tuple[DataFrame, D
     ``string`` tells the strings of a doc apart. ``lcp`` counts the symbols shared with the next smaller suffix.
     The first sort compares ``first_span`` symbols, and each round of prefix doubling twice as many as the one
     before. A round reads only the strings that are as long as its span, so one huge string costs no others a thing.
+    A round that moves no rank is the last, as no later one could move any.
     """
     suffixes = _rank_by_head(symbols, first_span)
     total, longest = suffixes.selectExpr("count(*)", "coalesce(max(string_length), 0)").first()
@@ -118,6 +119,8 @@ def suffix_array(symbols: DataFrame, first_span: int = 16) -> tuple[DataFrame, D
     while span < longest:
         finished.append(suffixes.where(f"string_length < {span}"))
         suffixes = _double(suffixes.where(f"string_length >= {span}"), span, isqrt(total) + 1)
+        if suffixes.where(f"agreed = {span}").isEmpty():
+            break
         span *= 2
     suffixes = reduce(DataFrame.unionByName, finished, suffixes)
     return suffixes.select(*symbols.columns, "string", "rank"), _common_prefixes(suffixes, first_span)
