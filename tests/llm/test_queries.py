@@ -130,9 +130,11 @@ def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder,
     )
     assert 0.7 * len(texts) < len(passed) < len(texts) and passed.items() <= texts.items()
     rests = brute_force.without_repeated_lines(list(passed.values()), 20)
-    assert shortened == {doc_id: rest for doc_id, rest in zip(passed, rests) if rest.strip()}
-    rows = list(shortened.items())
-    assert distinct == dict(rows[min(members)] for members in brute_force.similarity_classes(list(shortened.values())))
+    assert shortened == {doc_id: rest for doc_id, rest in zip(passed, rests) if len(rest.split()) >= 50}
+    versions = [*shortened.items(), *((i, passed[i]) for i in shortened if passed[i] != shortened[i])]
+    classes = brute_force.similarity_classes([text for _, text in versions])
+    later = {i for (i, _), members in zip(versions, classes) if i > min(versions[member][0] for member in members)}
+    assert later and distinct == {doc_id: text for doc_id, text in shortened.items() if doc_id not in later}
     assert_pieces_spell(pieces, distinct, byte_tokenizer)
 
 
