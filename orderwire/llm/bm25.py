@@ -7,13 +7,15 @@ holds one shard and one block, whatever the size of the corpus, and scores do no
 
 from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, owners, ranges
@@ -61,6 +63,29 @@ def _unpacked(row: dict) -> Block:
     return dict(np.load(BytesIO(row["block"])))
 
 
+def _open(uri: str) -> pq.ParquetFile:
+    file_system, path = FileSystem.from_uri(uri)
+    return pq.ParquetFile(path, filesystem=file_system, buffer_size=2**20)
+
+
+def _files_for_tasks(table: DataFrame) -> list[str]:
+    """The files of a written ``table``; none if they lie on storage that only Spark can open."""
+    files = table.inputFiles()
+    try:
+        for uri in files[:1]:
+            _open(uri).close()
+    except (OSError, pa.ArrowException):
+        return []
+    return files
+
+
+def _blocks_in(files: list[str]) -> Iterator[Block]:
+    for uri in files:
+        with _open(uri) as file:
+            for batch in file.iter_batches(1, use_threads=False):
+                yield from map(_unpacked, batch.to_pylist())
+
+
 def stored_terms(column: pa.StructArray, coded_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes in a column ``terms``, and the bounds of each row's."""
     (codes, bounds), (spelled, _) = map(flat_bytes, column.flatten())
@@ -182,32 +207,33 @@ def map_shards(
 ) -> DataFrame:
     """Index ``docs`` (doc, ``TERM_COLUMNS``) in shards and call ``work`` for each one that has a document.
 
-    It gets the shard's rows in order of doc, their index, and all of the packed ``blocks``, one at a time.
+    It gets the shard's rows in order of doc, their index, and all of the written table ``blocks``, one at a time.
+    Tasks read those and the frequencies where they lie. Only if Arrow cannot open that storage does each shard get
+    a copy through the shuffle.
     """
     frequencies, coded_terms, n_docs, n_words = statistics
+    shared = {_FREQUENCIES: frequencies} | ({} if blocks is None else {_QUERIES: blocks})
+    files = {part: _files_for_tasks(table) for part, table in shared.items()}
 
     def run(batches):
         for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
-            members, queries = [], ()
-            for part, group in groupby(rows, itemgetter("part")):
-                if part == _DOCUMENTS:
-                    members = list(group)
-                    index = InvertedIndex(members, coded_terms)
-                elif part == _QUERIES:
-                    queries = map(_unpacked, group)
-                    break
-                elif members:
-                    for row in group:
-                        index.count(**_unpacked(row))
-            if members:
-                index.weigh(n_docs, n_words)
-                yield from work(members, index, queries)
+            parts = chain(groupby(rows, itemgetter("part")), [(_QUERIES, ())])
+            part, members = next(parts)
+            if part != _DOCUMENTS:
+                continue
+            members = list(members)
+            index, (part, copies) = InvertedIndex(members, coded_terms), next(parts)
+            for block in map(_unpacked, copies) if part == _FREQUENCIES else _blocks_in(files[_FREQUENCIES]):
+                index.count(**block)
+            index.weigh(n_docs, n_words)
+            queries = map(_unpacked, copies if part == _QUERIES else next(parts)[1])
+            yield from work(members, index, chain(queries, _blocks_in(files.get(_QUERIES, []))))
 
     dealt = docs.selectExpr(f"int(pmod(xxhash64(doc), {n_shards})) AS shard", f"{_DOCUMENTS} AS part", "*")
-    for part, shared in (_FREQUENCIES, frequencies), (_QUERIES, blocks):
-        if shared is not None:
-            copies = shared.selectExpr(f"explode(sequence(0, {n_shards - 1})) AS shard", f"{part} AS part", "block")
-            dealt = dealt.unionByName(copies, allowMissingColumns=True)
+    for part, table in shared.items():
+        if not files[part]:
+            copied = table.selectExpr(f"explode(sequence(0, {n_shards - 1})) AS shard", f"{part} AS part", "block")
+            dealt = dealt.unionByName(copied, allowMissingColumns=True)
     shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "part", "doc")
     return map_batches(shards, run, schema)
 
@@ -225,7 +251,7 @@ def _query_blocks(seeds: DataFrame, coded_terms: np.ndarray, n_shards: int, salt
         return pa.table({"block": [block]})
 
     homed = seeds.selectExpr(f"int(pmod(xxhash64(seed, 'home', {salt}), {n_shards})) AS home", "seed", "room", "terms")
-    return homed.groupBy("home").applyInArrow(pack, "block binary")
+    return materialize(homed.groupBy("home").applyInArrow(pack, "block binary"))
 
 
 def _queries_in(block: Block, index: InvertedIndex) -> list[np.ndarray]:
