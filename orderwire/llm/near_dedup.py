@@ -181,15 +181,22 @@ def _classes(
     texts = texts.selectExpr(f"{DOCUMENT_KEY} AS doc", "owner", f"{TEXT} AS text")
     signed = _sign(texts, shingle_words, threshold)
     nodes = materialize(aggregate(signed, ["bag"], "min(row) AS node"))
-    speakers = signed.selectExpr("row AS node", "doc", "buckets").join(nodes, "node", "left_semi")
-    entries = speakers.selectExpr("explode(buckets) AS bucket", "node")
-    firsts = aggregate(entries, ["bucket"], "min(node) AS first", "count(*) AS n").where("n > 1")
+    speakers = signed.selectExpr("row AS node", "owner", "buckets").join(nodes, "node", "left_semi")
+    entries = speakers.selectExpr("explode(buckets) AS bucket", "node", "xxhash64(owner) AS owner")
+    # The texts of one document are in one class anyway, so a bucket of only those needs no comparing.
+    several = "count(*) > 1" if versions is None else "min(owner) != max(owner)"
+    firsts = aggregate(entries, ["bucket"], "min(node) AS first", "count(*) AS n", f"{several} AS several")
+    entries, firsts = entries.drop("owner"), firsts.where("several").drop("several")
     members = materialize(lookup(entries, firsts, ["bucket"], "inner").where("node != first"))
 
     involved = members.selectExpr("explode(array(first, node)) AS node")
     bags = _bags_of(with_keys_in(signed.selectExpr("row AS node", "doc"), involved, ["node"]), texts, shingle_words)
     links = materialize(_links_to_first(members, bags, threshold))
-    components = connected_components(links)
+    edges = links.select("a", "b")
+    if versions is not None:
+        owned = lookup(signed, nodes, ["bag"], "inner").selectExpr("owner", "node AS b")
+        edges = edges.union(owned.join(aggregate(owned, ["owner"], "min(b) AS a"), "owner").select("a", "b"))
+    components = connected_components(edges)
 
     members = _with_component(members.where("n > 2").select("bucket", "node"), components)
     members = materialize(_unsettled(members).drop("least"))
@@ -251,7 +258,7 @@ def drop_near_duplicates(
     Of rows that are equal in id and text, the one stays whose other columns come first as JSON.
 
     ``versions`` (owner, text) are further texts of the documents whose ``DOCUMENT_KEY`` is ``owner``, such as those
-    from before an edit that made near copies differ. A document stays if it comes first in each of its texts' classes.
+    from before an edit that made near copies differ. Documents are linked if any two of their texts are.
     """
     classes, _ = _classes(docs, shingle_words, threshold, versions)
     later = classes.where("owner != keeper").selectExpr("owner AS doc").distinct()

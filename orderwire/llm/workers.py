@@ -35,15 +35,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle as soon as the query ends, unless the session has chosen for itself.
+def release_shuffles(spark: SparkSession) -> bool:
+    """Have Spark free each query's shuffle as soon as the query ends. False if the session has chosen already.
 
     This suits a chain of steps that each write their result, and whose shuffles would otherwise pile up.
     """
     is_open = spark.conf.get(_CLEANUP_SETTING, None) is None
     if is_open:
         spark.conf.set(_CLEANUP_SETTING, "true")
+    return is_open
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """``release_shuffles`` for the time of a block."""
+    is_open = release_shuffles(spark)
     try:
         yield
     finally:

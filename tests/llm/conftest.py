@@ -20,3 +20,10 @@ def byte_tokenizer() -> str:
 @pytest.fixture(scope="session")
 def word_tokenizer() -> str:
     return _tokenizer(WORD_TOKENIZER)
+
+
+@pytest.fixture(autouse=True)
+def shuffles_kept_again(spark):
+    """The pipeline turns this on for the rest of the session, which all tests share."""
+    yield
+    spark.conf.unset("spark.sql.classic.shuffleDependency.fileCleanup.enabled")

@@ -133,7 +133,11 @@ def test_each_stage_does_its_whole_job_on_what_the_last_one_kept(spark, folder,
     assert shortened == {doc_id: rest for doc_id, rest in zip(passed, rests) if len(rest.split()) >= 50}
     versions = [*shortened.items(), *((i, passed[i]) for i in shortened if passed[i] != shortened[i])]
     classes = brute_force.similarity_classes([text for _, text in versions])
-    later = {i for (i, _), members in zip(versions, classes) if i > min(versions[member][0] for member in members)}
+    linked = {doc_id: {doc_id} for doc_id in shortened}
+    for members in classes:
+        joined = set().union(*(linked[versions[member][0]] for member in members))
+        linked |= dict.fromkeys(joined, joined)
+    later = {doc_id for doc_id, others in linked.items() if doc_id > min(others)}
     assert later and distinct == {doc_id: text for doc_id, text in shortened.items() if doc_id not in later}
     assert_pieces_spell(pieces, distinct, byte_tokenizer)
 
