@@ -6,7 +6,9 @@ singular vectors of the candidates, which gathers most of their length in the le
 over those, plus the product of the lengths of the two rests, bounds a score from above. Only pairs whose bound
 reaches the k-th best get their exact score.
 
-Both sides are cut into blocks, and a task compares one block of each at a time.
+Candidates are dealt once into *stripes*, one per task that the session runs, each a file of blocks by falling length.
+A task holds one block of queries and reads a stripe where it lies, for as long as the length bound leaves a query
+open. So what is shuffled grows with the queries plus the candidates, not with their product.
 """
 
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderwire.llm.arrays import arrow_lists, flat_lists
+from orderwire.llm.in_place import files_for_tasks, open_file
 from orderwire.llm.workers import map_batches, once_per_worker, shuffle_partitions
 from orderwire.operators.keyed import aggregate
 from orderwire.sources.scratch import materialize
@@ -108,6 +111,20 @@ def _exact_scores(a: np.ndarray, b: np.ndarray, is_safe: np.ndarray) -> np.ndarr
     return scores
 
 
+def _keep_best(found: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """Each query's best ``k`` of the rows (query number, candidate id, score). Its floor is raised to the k-th."""
+    found = found[np.lexsort((found[:, 1], ~found[:, 2], found[:, 0]))]
+    place = np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
+    floors[found[place == k - 1, 0]] = found[place == k - 1, 2]
+    return found[place < k]
+
+
+def _least_length(queries: Block, floors: np.ndarray) -> float:
+    """No candidate shorter than this reaches the floor of any of ``queries``."""
+    lengths = np.linalg.norm(queries.vectors.astype(float), axis=1)
+    return (floors / np.maximum(lengths, 1) * (1 - _SLACK)).min()
+
+
 def search_block(
     queries: Block, floors: np.ndarray, candidates: Block, directions: np.ndarray, k: int, skip_own_id: bool
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +154,32 @@ def search_block(
             scores = _exact_scores(queries.vectors[q], candidates.vectors[c], is_safe)
             own = skip_own_id & (queries.ids[q] == candidates.ids[c])
             found.append(np.column_stack([q, candidates.ids[c], scores])[(scores >= floors[q]) & ~own])
-        best = np.concatenate(found)
-        best = best[np.lexsort((best[:, 1], ~best[:, 2], best[:, 0]))]
-        place = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
-        floors[best[place == k - 1, 0]] = best[place == k - 1, 2]
-        best, start = best[place < k], stop
+        best, start = _keep_best(np.concatenate(found), floors, k), stop
     return best, floors
 
 
+def search_stripe(
+    queries: Block,
+    floors: np.ndarray,
+    blocks: Iterator[Block],
+    longest: np.ndarray,
+    directions: np.ndarray,
+    k: int,
+    skip_own_id: bool,
+) -> np.ndarray:
+    """The rows of ``search_block`` for several ``blocks``, of which each has a ``longest`` vector of known length.
+
+    Floors carry over from block to block, and no further block is read once all that remain are too short.
+    """
+    best = np.empty((0, 3), np.int64)
+    for longest_ahead in np.maximum.accumulate(longest[::-1])[::-1]:
+        if longest_ahead < _least_length(queries, floors):
+            break
+        found, floors = search_block(queries, floors, next(blocks), directions, k, skip_own_id)
+        best = _keep_best(np.concatenate([best, found]), floors, k)
+    return best
+
+
 def _one_row(values: pa.Array | np.ndarray) -> pa.Array:
     return arrow_lists(values, np.array([0, len(values)]))
 
@@ -162,7 +197,8 @@ def top_inner_products(
 
     Returns (query_id, rank from 1, vec_id, score); all candidates if there are fewer than ``k``. Ties go to the
     smaller vec_id. ``energy`` and ``block_rows`` affect only the cost. One block is broadcast, and the submitting
-    machine sees a matrix of dimension squared.
+    machine sees a matrix of dimension squared. Only if Arrow cannot open the storage of ``spark.checkpoint.dir``
+    does each block of queries get a copy of the candidates through the shuffle.
 
     A row takes no part if its id, its vector or a component is null. Components may be of any size, and
     the job fails only if a score that it would return does not fit 64 bits.
@@ -174,7 +210,8 @@ def top_inner_products(
     spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
     query_type, candidate_type = (dict(side.dtypes)["vector"] for side in (queries, candidates))
     query_groups = queries.count() // block_rows + 1
-    candidate_groups = min(candidates.count() // block_rows + 1, shuffle_partitions(spark))
+    n_tasks = shuffle_partitions(spark)
+    n_stripes = min(candidates.count() // block_rows + 1, n_tasks)
     by_length = [candidates["length"].desc(), "vec_id"]
     directions = leading_directions(candidates, energy)
     width = len(directions)
@@ -187,8 +224,7 @@ def top_inner_products(
         ids, vectors = rows["vec_id"].combine_chunks(), rows["vector"].combine_chunks()
         block = _block(ids, vectors, width)
         _, floors = search_block(block, np.full(len(ids), _NO_SCORE), *shared(), k, skip_own_id)
-        needed = floors / np.maximum(np.linalg.norm(block.vectors.astype(float), axis=1), 1) * (1 - _SLACK)
-        packed = [rows["query_group"][:1], [needed.min()], _one_row(ids), _one_row(vectors), _one_row(floors)]
+        packed = [rows["query_group"][:1], [_least_length(block, floors)], *map(_one_row, (ids, vectors, floors))]
         return pa.table(packed, ["query_group", "needed", "query_ids", "query_vectors", "floors"])
 
     def pack_candidates(batches: Iterator[pa.RecordBatch]):
@@ -196,13 +232,21 @@ def top_inner_products(
             for rows in (batch.slice(start, block_rows) for start in range(0, batch.num_rows, block_rows)):
                 yield rows["length"][:1], _one_row(rows["vec_id"]), _one_row(rows["vector"])
 
+    def search_tile(tile: pa.RecordBatch, rows: Iterator[pa.RecordBatch], lengths: pa.Array):
+        asking = _block(tile["query_ids"][0].values, tile["query_vectors"][0].values, width)
+        blocks = (_block(row["ids"][0].values, row["vectors"][0].values, width) for row in rows)
+        floors = tile["floors"][0].values.to_numpy()
+        best = search_stripe(asking, floors, blocks, lengths.to_numpy(), shared()[1], k, skip_own_id)
+        return asking.ids[best[:, 0]], best[:, 1], best[:, 2]
+
     def search(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for tile in zip(*batch.columns):
-                query_ids, query_vectors, floors, ids, vectors = (cell.values for cell in tile)
-                asking, offered = _block(query_ids, query_vectors, width), _block(ids, vectors, width)
-                best, _ = search_block(asking, floors.to_numpy(), offered, shared()[1], k, skip_own_id)
-                yield asking.ids[best[:, 0]], best[:, 1], best[:, 2]
+        for tile in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            if files:
+                with open_file(files[tile["stripe"][0].as_py()]) as file:
+                    lengths = file.read(["longest"], use_threads=False)["longest"]
+                    yield search_tile(tile, file.iter_batches(1, use_threads=False), lengths)
+            else:
+                yield search_tile(tile, iter([tile]), tile["longest"])
 
     query_blocks = (
         queries.selectExpr(f"pmod(xxhash64(vec_id), {query_groups}) AS query_group", "vec_id", "vector")
@@ -212,26 +256,27 @@ def top_inner_products(
             f"query_group long, needed double, query_ids array<long>, query_vectors array<{query_type}>,"
             " floors array<long>",
         )
-        .selectExpr("*", f"explode(sequence(0L, {candidate_groups - 1})) AS candidate_group")
     )
-    candidate_blocks = materialize(
+    stripes = materialize(
         map_batches(
-            candidates.repartitionByRange(*by_length).sortWithinPartitions(*by_length),
+            candidates.repartition(n_stripes, "vec_id").sortWithinPartitions(*by_length),
             pack_candidates,
             f"longest double, ids array<long>, vectors array<{candidate_type}>",
         )
-    ).selectExpr(
-        "*",
-        f"pmod(xxhash64(ids[0]), {candidate_groups}) AS candidate_group",
-        f"explode(sequence(0L, {query_groups - 1})) AS query_group",
-    )
-    # Spark's size estimates do not count the copies, so it must not broadcast either side on their strength.
-    tiles = (
-        query_blocks.hint("merge")
-        .join(candidate_blocks, ["query_group", "candidate_group"])
-        .where("longest >= needed")
-        .select("query_ids", "query_vectors", "floors", "ids", "vectors")
     )
+    files = files_for_tasks(stripes)
+    tiles = query_blocks.selectExpr("*", f"explode(sequence(0L, {(len(files) or n_stripes) - 1})) AS stripe")
+    if files:
+        tiles = tiles.selectExpr("*", f"int((query_group * {len(files)} + stripe) % {n_tasks}) AS task")
+        tiles = tiles.repartitionById(min(n_tasks, query_groups * len(files)), "task")
+    else:
+        copies = stripes.selectExpr(
+            "*",
+            f"pmod(xxhash64(ids[0]), {n_stripes}) AS stripe",
+            f"explode(sequence(0L, {query_groups - 1})) AS query_group",
+        )
+        # Spark's size estimates do not count the copies, so it must not broadcast either side on their strength.
+        tiles = tiles.hint("merge").join(copies, ["query_group", "stripe"]).where("longest >= needed")
     overflow = "raise_error(concat('The score of ', query_id, ' and ', vec_id, ' does not fit 64 bits'))"
     return (
         map_batches(tiles, search, "query_id long, vec_id long, score long")

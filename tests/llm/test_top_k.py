@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderwire.llm.top_k import Block, quantize, search_block, top_inner_products
+from orderwire.llm.top_k import Block, quantize, search_block, search_stripe, top_inner_products
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -17,8 +17,12 @@ def by_scoring_everything(queries, candidates, k):
         yield from ((query_id, rank + 1, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k]))
 
 
-@pytest.mark.parametrize("k, block_rows, energy", [(5, 64, 0.85), (40, 30, 0.3)])
-def test_results_equal_those_of_scoring_everything(spark, k, block_rows, energy):
+@pytest.mark.parametrize(
+    "k, block_rows, energy, shuffled", [(5, 64, 0.85, False), (40, 30, 0.3, False), (5, 30, 0.85, True)]
+)
+def test_results_equal_those_of_scoring_everything(spark, monkeypatch, k, block_rows, energy, shuffled):
+    if shuffled:
+        monkeypatch.setattr("orderwire.llm.top_k.files_for_tasks", lambda table: [])
     dice = np.random.default_rng(0)
     spread_out = dice.normal(size=(300, 12)) * dice.lognormal(3, 1, (300, 1)) * 0.7 ** np.arange(12)
     tied = dice.integers(-1, 2, (100, 12)).tolist() + [[90] * 12] * 100
@@ -52,6 +56,30 @@ def test_bounds_spare_most_exact_products(monkeypatch):
     assert sum(scored) < 0.05 * 100 * 3000
 
 
+def test_blocks_that_are_too_short_are_not_read_in_whatever_order_they_lie():
+    lengths = np.array([50, 2, 100, 3, 1])
+    blocks = (Block(np.array([length]), np.array([[length, 0]])) for length in lengths)
+    query = Block(np.array([0]), np.array([[1, 0]]))
+    assert search_stripe(query, np.array([-(2**63)]), blocks, lengths, np.eye(2), 1, False).tolist() == [[0, 100, 100]]
+    assert len(list(blocks)) == 2
+
+
+def test_shuffled_bytes_grow_with_queries_plus_candidates(spark):
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def shuffled_for(n_vectors):
+        rows = list(enumerate(np.random.default_rng(2).integers(-999, 999, (n_vectors, 16)).tolist()))
+        before, table = shuffled_so_far(), vector_table(spark, rows)
+        assert len(rows_of(top_inner_products(table.where("vec_id % 2 = 0"), table, block_rows=25))) == n_vectors * 2.5
+        return shuffled_so_far() - before
+
+    assert 0 < shuffled_for(2000) < 5 * shuffled_for(400)
+
+
 def test_quantizing_rounds_down_and_leaves_out_what_is_not_finite(spark):
     embeddings = [[0.5, -0.001, 0.999], [], None, [None], [float("nan")], [float("-inf")], [2.0**100]]
     table = spark.createDataFrame(list(enumerate(embeddings)), "vec_id long, embedding array<float>")
