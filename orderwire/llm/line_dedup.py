@@ -7,7 +7,7 @@ while a blank line or a lone brace goes only as part of a longer repeat. The fir
 Everything here is a DataFrame expression. Texts are shuffled once, to meet their deletions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwire.llm.suffix_array import suffix_array
@@ -66,8 +66,11 @@ def _later_copies(runs: DataFrame, prefixes: DataFrame) -> DataFrame:
     return lookup(runs, members, ["depth", "rank"], "inner").where("struct(doc, pos) != original")
 
 
-def _deletions(docs: DataFrame, min_chars: int, first_span: int) -> DataFrame:
-    """(doc, first_line, n_lines, lines_between, copied_from): later copies that touch or overlap, made one."""
+def _deletions(docs: DataFrame, min_chars: int, first_span: int) -> tuple[DataFrame, DataFrame]:
+    """(doc, first_line, n_lines, lines_between, copied_from): later copies that touch or overlap, made one.
+
+    With them comes (doc, n_later): how many of a document's lines equal an earlier line, deleted or not.
+    """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
     suffixes, prefixes = suffix_array(_repeated_lines(docs), first_span)
@@ -76,7 +79,7 @@ def _deletions(docs: DataFrame, min_chars: int, first_span: int) -> DataFrame:
     numbered = copies.selectExpr("*", f"coalesce(max(pos + depth) OVER ({in_order} 1 PRECEDING), 0) reach").selectExpr(
         "*", f"count_if(pos > reach) OVER ({in_order} CURRENT ROW) AS number"
     )
-    return aggregate(
+    runs = aggregate(
         numbered,
         ["doc", "number"],
         "min(pos) AS first_line",
@@ -84,6 +87,34 @@ def _deletions(docs: DataFrame, min_chars: int, first_span: int) -> DataFrame:
         "max(pos - reach) AS lines_between",
         "min(original.doc.doc_id) AS copied_from",
     )
+    firsts = aggregate(suffixes, ["symbol"], "min(doc) AS doc").selectExpr("doc", "-1 AS later")
+    return runs, aggregate(firsts.union(suffixes.selectExpr("doc", "1")), ["doc"], "sum(later) AS n_later")
+
+
+def _masks(runs: DataFrame) -> DataFrame:
+    """(doc, deleted, n_deleted): a flag for each line up to the last deleted one."""
+    return aggregate(
+        runs,
+        ["doc"],
+        "flatten(transform(sort_array(collect_list(struct(first_line, lines_between, n_lines))),"
+        " run -> array_repeat(false, int(run.lines_between)) || array_repeat(true, int(run.n_lines)))) AS deleted",
+        "sum(n_lines) AS n_deleted",
+    )
+
+
+def _with_rest(docs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each of ``docs`` as a struct ``row``, beside its mask and the text that this leaves; null if no line goes."""
+    rows = lookup(docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "struct(*) AS row"), masks, ["doc"])
+    rest = rf"array_join(zip_with(deleted, {_LINES}, (gone, line) -> IF(gone, NULL, line)), '\n') AS rest"
+    return rows.selectExpr("*", "row.text").selectExpr("*", rest)
+
+
+def _shortened_row(docs: DataFrame) -> Column:
+    row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
+    return row
 
 
 def texts_before(shortened: DataFrame, originals: DataFrame) -> DataFrame:
@@ -107,7 +138,8 @@ def repeated_runs(docs: DataFrame, *, min_chars: int = 20, first_span: int = 16)
 
     Lines count from 0. ``copied_from`` is the smallest id among the documents that hold an original of the run.
     """
-    return _deletions(docs, min_chars, first_span).selectExpr("doc.doc_id", "first_line", "n_lines", "copied_from")
+    runs, _ = _deletions(docs, min_chars, first_span)
+    return runs.selectExpr("doc.doc_id", "first_line", "n_lines", "copied_from")
 
 
 def remove_repeated_lines(
@@ -125,21 +157,23 @@ def remove_repeated_lines(
     text are one document, so they fare alike and are no copies of each other; different texts under one id are
     ordered by a hash. An empty table gives no row.
     """
-    masks = aggregate(
-        _deletions(docs, min_chars, first_span),
-        ["doc"],
-        "flatten(transform(sort_array(collect_list(struct(first_line, lines_between, n_lines))),"
-        " run -> array_repeat(false, int(run.lines_between)) || array_repeat(true, int(run.n_lines)))) AS deleted",
-    )
-    rows = docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "struct(*) AS row")
-    shortened = (
-        lookup(rows, masks, ["doc"])
-        .selectExpr("row", "deleted", "row.text")
-        .selectExpr("row", rf"array_join(zip_with(deleted, {_LINES}, (gone, line) -> IF(gone, NULL, line)), '\n') rest")
-        .where(rf"rest IS NULL OR rest RLIKE r'^(?:\s*+\S++){{{min_words_left}}}'")
+    runs, _ = _deletions(docs, min_chars, first_span)
+    kept = _with_rest(docs, _masks(runs)).where(rf"rest IS NULL OR rest RLIKE r'^(?:\s*+\S++){{{min_words_left}}}'")
+    return kept.select(_shortened_row(docs).alias("row")).select("row.*")
+
+
+def report_repeated_lines(docs: DataFrame, *, min_chars: int = 20, first_span: int = 16) -> DataFrame:
+    """Every row of ``docs`` as ``remove_repeated_lines`` leaves it, with an account of what was done to it.
+
+    ``n_deleted_lines`` went. ``n_spared_lines`` also equal an earlier line, but stay because they lie in no repeat
+    of ``min_chars``. A document is ``emptied`` if it lost lines and only white space remains. These three replace
+    any columns of their names. Odd rows and empty tables fare as in ``remove_repeated_lines``.
+    """
+    runs, later = _deletions(docs, min_chars, first_span)
+    row = (
+        _shortened_row(docs)
+        .withField("n_deleted_lines", F.expr("coalesce(n_deleted, 0)"))
+        .withField("n_spared_lines", F.expr("coalesce(n_later, 0) - coalesce(n_deleted, 0)"))
+        .withField("emptied", F.expr(r"rest IS NOT NULL AND rest NOT RLIKE r'\S'"))
     )
-    row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
-    return shortened.select(row.alias("row")).select("row.*")
+    return _with_rest(docs, lookup(later, _masks(runs), ["doc"])).select(row.alias("row")).select("row.*")

@@ -8,7 +8,7 @@ from orderwire.llm.chat import DEFAULT_TEMPLATE, ChatTemplate
 from orderwire.llm.importance import importance_scores
 from orderwire.llm.license_templates import KEY_PHRASES
 from orderwire.llm.licenses import scan_licenses
-from orderwire.llm.line_dedup import remove_repeated_lines
+from orderwire.llm.line_dedup import report_repeated_lines
 from orderwire.llm.manifest import build_manifest, verify_documents
 from orderwire.llm.near_dedup import near_duplicate_classes
 from orderwire.llm.packing import pack_documents
@@ -137,8 +137,8 @@ def report_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The documents without later copies of repeated runs of lines."""
-    return remove_repeated_lines(read_corpus_table(spark, input_dir, "documents"))
+    """Every document without later copies of repeated runs of lines, and how many lines were deleted and spared."""
+    return report_repeated_lines(read_corpus_table(spark, input_dir, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, input_dir: str, *, query_every: int = 50) -> DataFrame:

@@ -3,7 +3,7 @@ from os.path import commonprefix
 
 import pytest
 
-from orderwire.llm.line_dedup import remove_repeated_lines, repeated_runs
+from orderwire.llm.line_dedup import remove_repeated_lines, repeated_runs, report_repeated_lines
 from orderwire.llm.suffix_array import suffix_array
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import without_repeated_lines
@@ -55,6 +55,22 @@ def test_deleted_runs_are_maximal_and_name_their_source(spark):
     assert sorted(rows_of(repeated_runs(documents(spark, rows)))) == [(5, 2, 5, 3), (5, 8, 5, 3)]
 
 
+def test_the_report_keeps_every_row_and_counts_deleted_and_spared_lines(spark):
+    long = "a line that is long enough by itself"
+    cases = [
+        ((None, f"{long}\n}}"), (f"{long}\n}}", 0, 0, False)),
+        ((1, None), (None, 0, 0, False)),
+        ((2, ""), ("", 0, 1, False)),
+        *[((3, f"}}\nnew\n{long}\n}}"), ("}\nnew", 2, 1, False))] * 2,
+        ((4, f" \n{long}"), (" ", 1, 0, True)),
+        ((5, "x\nx\nx"), ("x\nx\nx", 0, 2, False)),
+    ]
+    report = report_repeated_lines(documents(spark, [row for row, _ in cases]).selectExpr("*", "'x' AS emptied"))
+    found = rows_of(report, "doc_id", "text", "n_deleted_lines", "n_spared_lines", "emptied")
+    assert_same_rows(found, [(doc_id, *result) for (doc_id, _), result in cases])
+    assert set(CLASHING) < set(report.columns)
+
+
 def test_an_empty_table_stays_empty(spark):
     result = remove_repeated_lines(documents(spark, []))
     assert result.isEmpty() and set(CLASHING) < set(result.columns)
