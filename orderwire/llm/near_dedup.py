@@ -5,7 +5,8 @@ bags are one *node*. Nodes whose BagMinHash signatures agree in a band share a *
 on the bags themselves. No bucket is capped, and none is expanded into pairs:
 
 1. Each member is compared with its bucket's first one. That settles nearly all buckets, however large.
-2. Where members still lie in different components, those go that share too little with all other components.
+2. Where members still lie in different components, those go that share too little with all other components, given
+   that any partner adds shingles of its own to the union. That settles a family just short of the threshold.
 3. The rest is compared exactly in tiles of bounded size, which return a spanning forest. Members of a bucket's
    largest component meet only the others.
 """
@@ -78,13 +79,22 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _reaching_out(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """(node, weight) of the members that could have a link: enough of their bag is found in other components."""
+    """(node, weight, shared) of the members that could have a link: enough of their bag is in other components."""
     units = lookup(bags, members.select("node", "component").distinct(), ["node"], "inner").selectExpr(
         "node", "component", "size(units) AS weight", "explode(units) AS unit"
     )
     crossing = aggregate(units, ["unit"], "min(component) != max(component) AS crossing").where("crossing")
     counted = aggregate(lookup(units, crossing, ["unit"], "left_semi"), ["node", "weight"], "count(*) AS shared")
-    return counted.where(f"shared / weight >= {threshold}D").drop("shared")
+    return counted.where(f"shared / weight >= {threshold}D")
+
+
+def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``members`` (bucket, weight, shared) that could be similar to the most favourable partner in their bucket.
+
+    What a partner shares with no other component enlarges the union of the two bags, but never their overlap.
+    """
+    least = aggregate(members, ["bucket"], "min(weight - shared) AS unshared")
+    return lookup(members, least, ["bucket"], "inner").where(f"shared / (weight + unshared) >= {threshold}D")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -201,8 +211,9 @@ def _classes(
     members = _with_component(members.where("n > 2").select("bucket", "node"), components)
     members = materialize(_unsettled(members).drop("least"))
     members = materialize(lookup(members, _reaching_out(members, bags, threshold), ["node"], "inner"))
+    members = _unsettled(_within_reach(members, threshold))
     # A family of near copies fills much the same bucket in every band, so buckets with one least node are joined.
-    members = materialize(_unsettled(members).selectExpr("least AS bucket", "node", "component", "weight").distinct())
+    members = materialize(members.selectExpr("least AS bucket", "node", "component", "weight").distinct())
     more_links = materialize(_links_in_tiles(_tiles(members), bags, threshold))
     if not more_links.isEmpty():
         components = connected_components(more_links.select("a", "b").union(components))

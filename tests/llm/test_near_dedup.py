@@ -81,6 +81,15 @@ def test_links_are_true_and_connect_each_class(spark, monkeypatch):
     assert reached == list(map(set, classes))
 
 
+def test_a_family_just_short_of_the_threshold_needs_no_tile(spark, monkeypatch):
+    tiled, make_tiles = [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members: tiled.append(members.count()) or make_tiles(members))
+    texts = [f"{prose('form letter', 104)} {prose(seed, 13, 'bcdfghjkmpquvwxyz0123456789')}" for seed in range(150)]
+    assert max(map(len, similarity_classes(texts))) == 1
+    classes = near_dedup.near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(classes, "class_size") == [(1,)] * len(texts) and tiled == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, odd = prose(0, 100), odd_rows()
     table = documents(spark, [(3, text), (1, text + " more", "fr", None), (1, text + " more", "de", None), *odd])
