@@ -15,8 +15,13 @@ PERIOD = 72
 COVER = (0, 1, 3, 6, 13, 20, 27, 31, 35, 36)
 
 _SAMPLED_AHEAD = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
-_COMMON_SHIFT = (_SAMPLED_AHEAD[:, None] & _SAMPLED_AHEAD).argmax(axis=2).astype(np.uint8)
-_MARK_NUMBER = np.cumsum(_SAMPLED_AHEAD[0]) - 1
+_COMMON_SHIFT = (_SAMPLED_AHEAD[:, None] & _SAMPLED_AHEAD).argmax(axis=2)
+# For two remainders: which sampled place, counted from the start of its period, their common shift takes the first to.
+_SAMPLE_REACHED = (np.cumsum(np.tile(_SAMPLED_AHEAD[0], 2)) - 1)[np.arange(PERIOD)[:, None] + _COMMON_SHIFT]
+
+# So many bytes compare as one integer, far sooner than as a string, and they tell most suffixes apart.
+_WORD = 8
+_BYTES_AT_ONCE = 2**16
 
 
 def _opens_group(ordered: np.ndarray) -> np.ndarray:
@@ -34,7 +39,7 @@ class SuffixSorter:
 
     def __init__(self, text: np.ndarray):
         self._padded = text.tobytes() + bytes(3 * PERIOD)
-        self._heads = self._strings(PERIOD)
+        self._heads, self._words = self._view(f"S{PERIOD}"), self._view(f"<u{_WORD}")
         self._dice = np.random.default_rng(0)
         self._ranks = self._rank_sample(np.add.outer(np.arange(len(text) // PERIOD + 2) * PERIOD, COVER).ravel())
 
@@ -53,21 +58,37 @@ class SuffixSorter:
 
     def agreeing(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """The numbers of the pairs of suffixes that have their first ``length`` bytes in common."""
-        width = min(length, PERIOD)
-        strings, pairs = self._strings(width), np.arange(len(a))
-        for offset in (length - width, *range(0, length - width, width)):
-            pairs = pairs[strings[a[pairs] + offset] == strings[b[pairs] + offset]]
-        return pairs
-
-    def _strings(self, width: int) -> np.ndarray:
-        """A view of the ``width`` bytes from each place on."""
-        return np.ndarray(len(self._padded) - width + 1, f"S{width}", self._padded, strides=1)
+        pairs = np.arange(len(a))
+        for offset in (length - _WORD, 0) if length >= _WORD else ():
+            pairs = pairs[self._words[a[pairs] + offset] == self._words[b[pairs] + offset]]
+        a, b, alike = a[pairs], b[pairs], np.ones(len(pairs), bool)
+        strings, step = self._view(f"S{length}"), _BYTES_AT_ONCE // length + 1
+        for done in range(0, len(pairs), step):
+            ones, others = (strings[side[done : done + step]].view(np.uint8) for side in (a, b))
+            alike[done + np.flatnonzero(ones != others) // length] = False
+        return pairs[alike]
+
+    def _view(self, kind: str) -> np.ndarray:
+        """The bytes from each place on as one value of type ``kind``, without a copy."""
+        return np.ndarray(len(self._padded) - np.dtype(kind).itemsize + 1, kind, self._padded, strides=1)
+
+    def _by_head(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts ``places`` by a period of bytes, and where in it these bytes change."""
+        words = self._words[places].byteswap()
+        order = np.argsort(words)
+        tied, opens = np.flatnonzero(_is_tied(_opens_group(words[order]))), np.ones(len(places), bool)
+        members = order[tied]
+        heads = self._heads[places[members]]
+        # They are nearly in order by now, which the stable sort makes use of.
+        order[tied] = members[np.argsort(heads, kind="stable")]
+        ordered = places[order[tied]]
+        opens[tied[self.agreeing(ordered[:-1], ordered[1:], PERIOD) + 1]] = False
+        return order, opens
 
     def _rank_sample(self, sample: np.ndarray) -> np.ndarray:
         """Rank by a period of bytes, then double: a whole number of periods on, a sampled place is sampled again."""
-        heads, size = self._heads[sample], len(sample)
-        order, ranks = np.argsort(heads, kind="stable"), np.empty(size, np.int64)
-        tied, opens, step = np.arange(size), _opens_group(heads[order]), len(COVER)
+        (order, opens), size = self._by_head(sample), len(sample)
+        ranks, tied, step = np.empty(size, np.int64), np.arange(size), len(COVER)
         while len(tied):
             ranks[order[tied]] = np.maximum.accumulate(np.where(opens, tied, 0))
             tied = tied[_is_tied(opens)]
@@ -81,16 +102,16 @@ class SuffixSorter:
 
     def _compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for each pair of suffixes that agree for a period."""
-        shift = _COMMON_SHIFT[a % PERIOD, b % PERIOD]
-        periods, marks = np.divmod(np.stack([a, b]) + shift, PERIOD)
-        a_ranks, b_ranks = self._ranks.take(periods * len(COVER) + _MARK_NUMBER.take(marks))
+        a_period, b_period = a // PERIOD, b // PERIOD
+        a, b = a - a_period * PERIOD, b - b_period * PERIOD
+        a_ranks = self._ranks.take(a_period * len(COVER) + _SAMPLE_REACHED.take(a * PERIOD + b))
+        b_ranks = self._ranks.take(b_period * len(COVER) + _SAMPLE_REACHED.take(b * PERIOD + a))
         return np.sign(a_ranks - b_ranks)
 
     def _sorted(self, suffixes: np.ndarray) -> np.ndarray:
         """Sort by a period of bytes, then by a quicksort on sample ranks that splits all ties in the same round."""
-        heads = self._heads[suffixes]
-        by_head = np.argsort(heads, kind="stable")
-        order, tied, opens = suffixes[by_head], np.arange(len(suffixes)), _opens_group(heads[by_head])
+        by_head, opens = self._by_head(suffixes)
+        order, tied = suffixes[by_head], np.arange(len(suffixes))
         while (still := _is_tied(opens)).any():
             tied, starts = tied[still], np.flatnonzero(opens[still])
             members, sizes = order[tied], np.diff(starts, append=len(tied))
@@ -102,8 +123,11 @@ class SuffixSorter:
 
     def _bucket_numbers(self, suffixes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         """How many of the sorted ``splitters`` are smaller than each suffix."""
-        heads, limits = self._heads[suffixes], self._heads[splitters]
-        low, high = (np.searchsorted(limits, heads, side) for side in ("left", "right"))
+        words, limits = self._words[suffixes].byteswap(), self._words[splitters].byteswap()
+        low = np.searchsorted(limits, words)
+        high, close = low.copy(), np.flatnonzero(limits.take(low, mode="clip") == words)
+        heads, limits = self._heads[suffixes[close]], self._heads[splitters]
+        low[close], high[close] = (np.searchsorted(limits, heads, side) for side in ("left", "right"))
         while len(unsure := np.flatnonzero(low < high)):
             middle = (low[unsure] + high[unsure]) // 2
             above = self._compare(suffixes[unsure], splitters[middle]) > 0
