@@ -14,11 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, owners, ranges
+from orderwire.llm.arrays import bounds_of, byte_strings, flat_bytes, owners
+from orderwire.llm.in_place import files_for_tasks, open_file
 from orderwire.llm.words import word_hashes
 from orderwire.llm.workers import Columns, map_batches, text_slices
 from orderwire.operators.keyed import aggregate
@@ -37,7 +36,8 @@ _ROW_LOAD = 32
 _WEIGHT_STEP = 2**-10
 # A term that this share of a shard has is scored sooner by a matrix product than through its postings.
 _COMMON_SHARE = 0.05
-_SCORES_AT_ONCE = 2**21
+_SCORES_AT_ONCE = 2**22
+_POSTING = np.dtype([("doc", np.int32), ("weight", np.float32)], align=True)
 # The order in which a task meets the rows of a shard.
 _DOCUMENTS, _FREQUENCIES, _QUERIES = range(3)
 
@@ -63,25 +63,9 @@ def _unpacked(row: dict) -> Block:
     return dict(np.load(BytesIO(row["block"])))
 
 
-def _open(uri: str) -> pq.ParquetFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return pq.ParquetFile(path, filesystem=file_system, buffer_size=2**20)
-
-
-def _files_for_tasks(table: DataFrame) -> list[str]:
-    """The files of a written ``table``; none if they lie on storage that only Spark can open."""
-    files = table.inputFiles()
-    try:
-        for uri in files[:1]:
-            _open(uri).close()
-    except (OSError, pa.ArrowException):
-        return []
-    return files
-
-
 def _blocks_in(files: list[str]) -> Iterator[Block]:
     for uri in files:
-        with _open(uri) as file:
+        with open_file(uri) as file:
             for batch in file.iter_batches(1, use_threads=False):
                 yield from map(_unpacked, batch.to_pylist())
 
@@ -150,8 +134,10 @@ class InvertedIndex:
         terms, bounds = stored_terms(pa.array([doc["terms"] for doc in docs]), coded_terms)
         self._vocabulary, self._lengths, order = _inverted(terms)
         self._starts = bounds_of(self._lengths)
-        self._docs = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds)).take(order)
-        self._counts = np.frombuffer(b"".join(doc["counts"] for doc in docs), np.int32).take(order)
+        self._postings = np.empty(len(terms), _POSTING)
+        self._postings["doc"] = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds)).take(order)
+        # A posting holds its count until it is weighed.
+        self._postings["weight"] = np.frombuffer(b"".join(doc["counts"] for doc in docs), np.int32).take(order)
         self._doc_words = np.array([doc["n_words"] for doc in docs])
         self._having = np.ones(len(self._vocabulary))
 
@@ -171,16 +157,16 @@ class InvertedIndex:
         """Work out what each posting adds to its document's score, in a corpus of this size."""
         rarity = np.log((n_docs + 1) / (self._having + 0.5)) * (SATURATION + 1) / _WEIGHT_STEP
         damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * self._doc_words * (n_docs / max(n_words, 1)))
-        weights = self._counts.astype(np.float32)
-        weights /= weights + damping.astype(np.float32)[self._docs]
+        docs, weights = self._postings["doc"], self._postings["weight"]
+        weights /= weights + damping.astype(np.float32)[docs]
         weights *= np.repeat(rarity.astype(np.float32), self._lengths)
-        self._weights = np.rint(weights, out=weights) * np.float32(_WEIGHT_STEP)
+        np.multiply(np.rint(weights), np.float32(_WEIGHT_STEP), out=weights)
         common = np.flatnonzero(self._lengths >= _COMMON_SHARE * len(self._doc_words))
         self._row = np.full(len(self._vocabulary), -1)
         self._row[common] = np.arange(len(common))
         self._common = np.zeros((len(common), len(self._doc_words)), np.float32)
         for row, start, stop in zip(self._common, self._starts[common], self._starts[common + 1]):
-            row[self._docs[start:stop]] = self._weights[start:stop]
+            row[docs[start:stop]] = weights[start:stop]
 
     def scores(self, queries: list[np.ndarray]) -> np.ndarray:
         """A row of all documents' scores for each of ``queries``, which are the ``places`` of distinct terms."""
@@ -189,11 +175,12 @@ class InvertedIndex:
         asked = np.zeros((len(queries), len(self._common)), np.float32)
         for marks, row in zip(asked, rows):
             marks[row[row >= 0]] = 1
-        scores = asked @ self._common
+        scores, stored = asked @ self._common, memoryview(self._postings.view(np.int64))
         for totals, places, row in zip(scores, queries, rows):
             rare = places[row < 0]
-            postings = ranges(self._starts.take(rare), self._lengths.take(rare))
-            np.add.at(totals, self._docs.take(postings), self._weights.take(postings))
+            spans = map(slice, self._starts.take(rare).tolist(), self._starts.take(rare + 1).tolist())
+            postings = np.frombuffer(b"".join(map(stored.__getitem__, spans)), _POSTING)
+            np.add.at(totals, postings["doc"], postings["weight"])
         return scores
 
 
@@ -213,7 +200,7 @@ def map_shards(
     """
     frequencies, coded_terms, n_docs, n_words = statistics
     shared = {_FREQUENCIES: frequencies} | ({} if blocks is None else {_QUERIES: blocks})
-    files = {part: _files_for_tasks(table) for part, table in shared.items()}
+    files = {part: files_for_tasks(table) for part, table in shared.items()}
 
     def run(batches):
         for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):

@@ -79,7 +79,7 @@ def indexed(spark, texts, size):
 @pytest.mark.parametrize("n_shards, shuffled", [(1, False), (7, False), (70, False), (7, True)])
 def test_a_search_finds_the_best_of_the_whole_corpus_however_it_is_sharded(spark, monkeypatch, n_shards, shuffled):
     if shuffled:
-        monkeypatch.setattr("orderwire.llm.bm25._files_for_tasks", lambda table: [])
+        monkeypatch.setattr("orderwire.llm.bm25.files_for_tasks", lambda table: [])
     texts = [f"{text} {prose(seed, seed % 60, 'abc')}" for seed, text in enumerate(on_subjects(40, 15))]
     (docs, statistics), score = indexed(spark, texts, 1), bm25_of(texts)
     seeds = docs.where("doc % 20 = 0").selectExpr("doc AS seed", "0L AS room", "terms")
