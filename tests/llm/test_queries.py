@@ -49,6 +49,23 @@ def test_license_report(spark, folder, texts):
     assert {"mit", "apache-2.0", "gpl,gpl-3.0", "cc-by,cc-by-nc-4.0"} <= {row[6] for row in report}
 
 
+def test_line_dedup(spark, folder, texts):
+    rests, seen, expected = brute_force.without_repeated_lines(list(texts.values()), 20), set(), []
+    for (doc_id, text), rest in zip(texts.items(), rests):
+        lines = text.split("\n")
+        expected.append((doc_id, rest, len(lines) - len(set(lines) - seen), rest != text and not rest.strip()))
+        seen.update(lines)
+    found = queries.deduplicate_lines(spark, folder)
+    assert_same_rows(rows_of(found, "doc_id", "text", "n_deleted_lines + n_spared_lines", "emptied"), expected)
+
+
+def test_near_duplicate_classes(spark, folder, texts):
+    ids, classes = list(texts), brute_force.similarity_classes(list(texts.values()))
+    expected = [(doc_id, ids[min(members)], len(members)) for doc_id, members in zip(ids, classes)]
+    found = queries.group_near_duplicates(spark, folder)
+    assert_same_rows(rows_of(found, "doc_id", "class_id", "class_size"), expected)
+
+
 def test_nearest_embeddings(spark, folder):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
