@@ -7,7 +7,7 @@ import pytest
 
 from orderwire.llm.bm25 import TERM_COLUMNS, corpus_statistics, count_terms, search
 from orderwire.llm.packing import assemble_sequences, pack_documents, place_documents
-from orderwire.llm.workers import ids_and_texts, map_texts
+from orderwire.llm.workers import ids_and_texts, map_batches, map_texts
 from orderwire.sources.scratch import materialize
 from tests.brute_force.world import grouped
 from tests.compare import assert_same_rows, rows_of
@@ -114,3 +114,17 @@ def test_tables_without_words(spark, byte_tokenizer):
     assert pack_documents(documents(spark, []), byte_tokenizer).isEmpty()
     pieces = pack_documents(documents(spark, [(1, None), (2, "")]), byte_tokenizer)
     assert sorted(rows_of(pieces, "doc_id", "length", "offset")) == [(1, 1, 0), (2, 1, 1)]
+
+
+def test_a_search_hands_on_only_the_best_hits_however_many_shards_there_are(spark, monkeypatch):
+    docs, statistics = indexed(spark, on_subjects(10, 20), 1)
+    seeds = docs.where("doc % 20 = 0").selectExpr("doc AS seed", "0L AS room", "terms")
+    steps = []
+
+    def recorded(*arguments):
+        steps.append(map_batches(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr("orderwire.llm.bm25.map_batches", recorded)
+    assert search(seeds, docs, statistics, k=3, n_shards=8).count() == 30
+    assert max(step.count() for step in steps) == 30
