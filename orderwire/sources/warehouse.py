@@ -31,7 +31,7 @@ from orderwire.sources.buckets import read_bucketed, write_bucketed
 from orderwire.sources.files import HadoopPath
 from orderwire.sources.landing import Landed
 from orderwire.sources.schemas import INPUTS, TABLES, index_of, schema_of
-from orderwire.sources.scratch import new_shared_folder
+from orderwire.sources.scratch import DENSE_CODEC, new_shared_folder
 
 
 def _new_layout() -> dict:
@@ -351,7 +351,7 @@ class Transaction(Tables):
     def _write_partitions(self, table: str, rows: DataFrame, folder: str) -> bool:
         """Write ``rows`` by day and index the keys that have come to a day; false if there was no row."""
         by_day = self._with_period(table, rows).hint("rebalance", "period")
-        by_day.write.parquet(self.path(folder), partitionBy="period")
+        by_day.write.parquet(self.path(folder), partitionBy="period", compression=DENSE_CODEC)
         days = [name.removeprefix("period=") for name in HadoopPath(self.spark, self.path(folder)).folders()]
         if not days:
             return False
@@ -380,7 +380,7 @@ class Transaction(Tables):
             buckets = layout.setdefault("buckets", self.spark.sparkContext.defaultParallelism)
             write_bucketed(rows, path, declared.bucket_by, buckets)
         else:
-            rows.write.parquet(path, partitionBy=declared.partition_by)
+            rows.write.parquet(path, partitionBy=declared.partition_by, compression=DENSE_CODEC)
         if has_rows := HadoopPath(self.spark, path).has_parquet_rows():
             layout["folders"].append(folder)
         return has_rows

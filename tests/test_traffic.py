@@ -2,13 +2,14 @@
 
 from hashlib import shake_128
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderwire.plans import steps
 from orderwire.plans.run import Run
 from orderwire.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.made_up import advice, element, line_item
+from tests.made_up import advice, element, line_item, response
 
 ORDERS = [f"PO-{number}" for number in range(40)]
 FILLER_BYTES = 20_000
@@ -50,3 +51,15 @@ def test_lines_of_orders_without_a_receipt_are_shuffled_once(spark, tables, star
     assert rows_of(run.outcomes, "outcome") == [("DESPATCHED",)]
     assert times_shuffled(spark, lambda: run.store(steps.add_receipt_lines)) < 1.5
     assert rows_of(run.logged("receipt_lines"), "line_id") == [("PO-0/1",)]
+
+
+def test_documents_and_tables_are_stored_densely(tables, start_run, tmp_path):
+    tables.line("PO-0")
+    tables.message("answer", response("Accepted", line_item(), order="PO-0"))
+    run = start_run()
+    for step in steps.set_order_status, steps.add_outcomes:
+        run.store(step)
+    patterns = "purchase_orders/**/part-*", "outcomes/**/part-*", "_runs/*/documents/part-*"
+    for pattern in patterns:
+        files = [pq.read_metadata(file) for file in (tmp_path / "out").glob(pattern)]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
