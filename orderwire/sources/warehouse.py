@@ -25,7 +25,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderwire.operators import scans
-from orderwire.operators.keyed import aggregate, lookup, lookup_nulls_equal, with_keys_in
+from orderwire.operators.keyed import aggregate, lookup_nulls_equal, with_keys_in
 from orderwire.session import apply_defaults
 from orderwire.sources.buckets import read_bucketed, write_bucketed
 from orderwire.sources.files import HadoopPath
@@ -302,7 +302,8 @@ class Transaction(Tables):
         for period in periods:
             del layout["periods"][period]
         self.mark_files_seen(table)
-        self._new_rows[table] = [change(rows).to(schema_of(table))]
+        parts = self._changed_apart(table, rows, touched, change) if is_large else [change(rows)]
+        self._new_rows[table] = [part.to(schema_of(table)) for part in parts]
         if is_large and TABLES[table].is_dated:
             self._to_partition.add(table)
 
@@ -332,9 +333,22 @@ class Transaction(Tables):
         if TABLES[table].is_dated and scans.is_large(rows):
             self._to_partition.add(table)
 
-    def _with_period(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add the day that names each row's partition: its own, or the first that the tables it is dated by give."""
-        declared = TABLES[table]
+    def _changed_apart(
+        self, table: str, rows: DataFrame, touched: DataFrame | None, change: scans.Change
+    ) -> list[DataFrame]:
+        """``change`` applied to ``rows``, in parts. If they are touched by what dates them, it gets only those.
+
+        The others then stay where the shuffle by that column has put them, and learn their day there.
+        """
+        dated_by = TABLES[table].dated_by
+        if not (touched and dated_by and touched.columns == [dated_by[0]]):
+            return [change(rows)]
+        flagged = lookup_nulls_equal(rows, touched.distinct().selectExpr("*", "true AS _touched"), touched.columns)
+        return [flagged.where("_touched IS NULL").drop("_touched"), change(flagged.where("_touched").drop("_touched"))]
+
+    def _with_period(self, table: str, parts: list[DataFrame]) -> DataFrame:
+        """All ``parts`` with each row's day: its own, or the first that the tables it is dated by give."""
+        declared, rows = TABLES[table], self._union(table, parts)
         if declared.dated_by:
             column, sources = declared.dated_by
             dates = (
@@ -344,13 +358,13 @@ class Transaction(Tables):
                 for choice, (other, name) in enumerate(sources.items())
             )
             first = aggregate(reduce(DataFrame.union, dates).dropna(), [column], "min(struct(choice, time)).time time")
-            rows = lookup(rows, first, [column])
+            rows = self._union(table, [lookup_nulls_equal(part, first, [column]) for part in parts])
         period = f"coalesce(string(date({declared.period or 'time'})), 'undated') AS period"
         return rows.selectExpr(*schema_of(table).names, period)
 
-    def _write_partitions(self, table: str, rows: DataFrame, folder: str) -> bool:
-        """Write ``rows`` by day and index the keys that have come to a day; false if there was no row."""
-        by_day = self._with_period(table, rows).hint("rebalance", "period")
+    def _write_partitions(self, table: str, parts: list[DataFrame], folder: str) -> bool:
+        """Write ``parts`` by day and index the keys that have come to a day; false if there was no row."""
+        by_day = self._with_period(table, parts).hint("rebalance", "period")
         by_day.write.parquet(self.path(folder), partitionBy="period", compression=DENSE_CODEC)
         days = [name.removeprefix("period=") for name in HadoopPath(self.spark, self.path(folder)).folders()]
         if not days:
@@ -371,11 +385,11 @@ class Transaction(Tables):
         replaced = [old for day in days for old in earlier.get(day, []) if old not in self._folders(table, [day])]
         # What the replaced folders held is listed already, unless the index starts anew.
         indexed = entries(replaced if self._layout(index_of(table))["folders"] else [])
-        self._write_folder(index_of(table), entries([folder]).subtract(indexed))
+        self._write_folder(index_of(table), [entries([folder]).subtract(indexed)])
         return True
 
-    def _write_plain(self, table: str, rows: DataFrame, folder: str) -> bool:
-        declared, layout, path = TABLES[table], self._layout(table), self.path(folder)
+    def _write_plain(self, table: str, parts: list[DataFrame], folder: str) -> bool:
+        declared, layout, path, rows = TABLES[table], self._layout(table), self.path(folder), self._union(table, parts)
         if declared.bucket_by:
             buckets = layout.setdefault("buckets", self.spark.sparkContext.defaultParallelism)
             write_bucketed(rows, path, declared.bucket_by, buckets)
@@ -385,10 +399,10 @@ class Transaction(Tables):
             layout["folders"].append(folder)
         return has_rows
 
-    def _write_folder(self, table: str, rows: DataFrame) -> None:
+    def _write_folder(self, table: str, parts: list[DataFrame]) -> None:
         folder = self.new_folder(table)
         write = self._write_partitions if table in self._to_partition else self._write_plain
-        if write(table, rows, folder):
+        if write(table, parts, folder):
             self._written[table] = folder
         else:
             HadoopPath(self.spark, self.path(folder)).remove()
@@ -399,7 +413,7 @@ class Transaction(Tables):
         # The writes are independent and many are small, so together they fill the cluster better.
         with ThreadPoolExecutor(len(TABLES)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write_folder), table, self._union(table, parts))
+                pool.submit(inheritable_thread_target(self.spark)(self._write_folder), table, parts)
                 for table, parts in self._new_rows.items()
             ]
         for finished in writes:

@@ -63,3 +63,15 @@ def test_documents_and_tables_are_stored_densely(tables, start_run, tmp_path):
     for pattern in patterns:
         files = [pq.read_metadata(file) for file in (tmp_path / "out").glob(pattern)]
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_lines_of_unchanged_orders_are_shuffled_only_to_learn_their_day_and_to_go_there(spark, tables, start_run):
+    for order_id in ORDERS:
+        tables.line(order_id, article=filler(order_id))
+    tables.message("change", response("Changed", line_item(), order="PO-0"))
+    run = start_run()
+    assert rows_of(run.outcomes, "outcome") == [("CHANGED",)]
+    assert times_shuffled(spark, lambda: run.store(steps.edit_lines)) < 2.5
+    lines = run.warehouse.read("order_lines")
+    assert sorted(rows_of(lines, "order_id", "article")) == sorted((name, filler(name)) for name in ORDERS)
+    assert rows_of(lines.where("volume != 100"), "line_id") == [("PO-0/1",)]
