@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from orderwire.functions.provider_payloads import open_body
 from orderwire.functions.xml_tree import ROOT_NAME
+from orderwire.operators import scans
 from orderwire.operators.inbox import HAS_BODY
-from orderwire.operators.scans import fits_broadcast
 
 BODY_KEY = ["box_id", "message_id"]
 # A body is read as the type of document that its event announces.
@@ -19,11 +19,24 @@ def requested_bodies(bodies: DataFrame, events: DataFrame) -> DataFrame:
     enough to broadcast.
     """
     requests = events.where(HAS_BODY).selectExpr(*MESSAGE_KEY).distinct()
-    if fits_broadcast(requests):
+    if scans.fits_broadcast(requests):
         return bodies.join(requests, BODY_KEY).dropDuplicates(MESSAGE_KEY)
     return bodies.dropDuplicates(BODY_KEY).join(requests, BODY_KEY)
 
 
+def parse_requested(bodies: DataFrame, events: DataFrame, parse: scans.Change) -> DataFrame:
+    """A row-by-row ``parse`` of the ``requested_bodies``, which passes their key on and does not read ``route``.
+
+    Base64 compresses far worse than what it encodes. So if at least half of many bodies are asked for, all are
+    parsed where they lie and only the results are shuffled.
+    """
+    if scans.is_large(bodies):
+        requests = events.where(HAS_BODY).selectExpr(*MESSAGE_KEY)
+        if 2 * requests.selectExpr("approx_count_distinct(message_id)").first()[0] >= bodies.count():
+            return parse(bodies).dropDuplicates(BODY_KEY).join(requests.distinct(), BODY_KEY)
+    return parse(requested_bodies(bodies, events))
+
+
 def decode_bodies(bodies: DataFrame, shape: dict | None = None, keep_xml: bool = True) -> DataFrame:
     """Add ``state``, ``doc``, the document read by ``shape`` (by default its root's name), and ``document_xml``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from orderwire.functions.codes import fold, folded, is_code, one_of, quote
 from orderwire.functions.times import read_local_time
 from orderwire.operators import documents
-from orderwire.operators.bodies import MESSAGE_KEY, decode_bodies, requested_bodies
+from orderwire.operators.bodies import MESSAGE_KEY, decode_bodies, parse_requested
 from orderwire.operators.keyed import aggregate, lookup
 from orderwire.operators.matching import REFERRED_AS, REPORTED_AS
 from orderwire.operators.reconcile import RESPONSE_FIELDS, gate_messages
@@ -38,22 +38,37 @@ def read_messages(events: DataFrame, bodies: DataFrame, keep_xml: bool = False)
     If the body is not ``readable`` or holds another kind of document, the fields of the announced kind are null.
     """
     sent_msg_id, report_text = documents.first_status_item("doc.report")
+
+    def parse(raw: DataFrame) -> DataFrame:
+        return decode_bodies(raw, _MESSAGE_SHAPE, keep_xml).selectExpr(
+            *(name for name in MESSAGE_KEY if name in raw.columns),
+            "doc IS NOT NULL AS readable",
+            *(f"doc.{kind}.{name} AS {kind}_{name}" for kind in ("response", "advice") for name in documents.ORIGIN),
+            "doc.response.status",
+            f"IF({is_code('doc.response.status', 'Changed')}, doc.response.lines, NULL) AS lines",
+            "doc.advice.number AS advice_number",
+            f"{read_local_time('doc.advice.document_date')} AS despatched_at",
+            "doc.advice.lines AS advice_lines",
+            f"{sent_msg_id} AS sent_msg_id",
+            f"{report_text} AS report_text",
+            "document_xml",
+        )
+
     origin = [
-        f"CASE route WHEN 'ORDRSP' THEN doc.response.{name} WHEN 'DESADV' THEN doc.advice.{name} END AS {name}"
+        f"CASE route WHEN 'ORDRSP' THEN response_{name} WHEN 'DESADV' THEN advice_{name} END AS {name}"
         for name in documents.ORIGIN
     ]
-    is_change = f"route = 'ORDRSP' AND {is_code('doc.response.status', 'Changed')}"
-    return decode_bodies(requested_bodies(bodies, events), _MESSAGE_SHAPE, keep_xml).selectExpr(
+    return parse_requested(bodies, events, parse).selectExpr(
         *MESSAGE_KEY,
-        "doc IS NOT NULL AS readable",
+        "readable",
         *origin,
-        "doc.response.status",
-        f"IF({is_change}, doc.response.lines, NULL) AS lines",
-        "doc.advice.number AS advice_number",
-        f"{read_local_time('doc.advice.document_date')} AS despatched_at",
-        "IF(route = 'DESADV', doc.advice.lines, NULL) AS advice_lines",
-        f"IF(route = 'STSMSG', {sent_msg_id}, NULL) AS sent_msg_id",
-        f"{report_text} AS report_text",
+        "status",
+        "IF(route = 'ORDRSP', lines, NULL) AS lines",
+        "advice_number",
+        "despatched_at",
+        "IF(route = 'DESADV', advice_lines, NULL) AS advice_lines",
+        "IF(route = 'STSMSG', sent_msg_id, NULL) AS sent_msg_id",
+        "report_text",
         *(["document_xml"] if keep_xml else []),
     )
 

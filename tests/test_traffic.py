@@ -75,3 +75,13 @@ def test_lines_of_unchanged_orders_are_shuffled_only_to_learn_their_day_and_to_g
     lines = run.warehouse.read("order_lines")
     assert sorted(rows_of(lines, "order_id", "article")) == sorted((name, filler(name)) for name in ORDERS)
     assert rows_of(lines.where("volume != 100"), "line_id") == [("PO-0/1",)]
+
+
+def test_bodies_that_are_mostly_wanted_are_parsed_where_they_lie(spark, tables, start_run):
+    for order_id in ORDERS:
+        tables.message(order_id, response("Accepted", line_item(comment=filler(order_id)), order=order_id))
+    tables.rows["bodies"].append(tables.rows["bodies"][0])
+    tables.rows["inbox"][-1]["is_processed"] = True
+    messages = start_run().read_messages(keep_xml=False)
+    assert times_shuffled(spark, messages.collect) < 0.5
+    assert sorted(rows_of(messages, "origin_number")) == sorted((order_id,) for order_id in ORDERS[:-1])
