@@ -16,11 +16,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from orderwire.operators import effects, inbox
+from orderwire.operators import effects, inbox, scans
 from orderwire.operators.keyed import lookup, lookup_nulls_equal, with_keys_in
 from orderwire.operators.scans import Change, spread
 from orderwire.sources.schemas import INPUTS, schema_of
-from orderwire.sources.scratch import materialize
+from orderwire.sources.scratch import DENSE_CODEC, materialize
 from orderwire.sources.warehouse import Tables, Transaction
 
 EVENT_KEY = ["event_id"]
@@ -74,6 +74,9 @@ class WorkQueue:
     def file(self, transaction: Transaction, attempts: DataFrame, documents: DataFrame) -> None:
         """Move the open copies to the wait list or among the finished, given ``attempts`` for all pending events."""
         marked = effects.mark_processed(spread(self.open_copies), attempts, documents)
+        if scans.is_large(marked):
+            # Two tables are written from these rows, and each would shuffle all events and documents for itself.
+            marked = materialize(marked, codec=DENSE_CODEC)
         failed, finished = (self.described(marked.where(condition)) for condition in ("waits", "NOT waits"))
         done = lookup(self.open_copies, attempts.where("NOT processed"), EVENT_KEY, "left_anti").select(*EVENT_KEY)
         if self._tables.is_stored("finished_ids"):

@@ -85,3 +85,14 @@ def test_bodies_that_are_mostly_wanted_are_parsed_where_they_lie(spark, tables,
     messages = start_run().read_messages(keep_xml=False)
     assert times_shuffled(spark, messages.collect) < 0.5
     assert sorted(rows_of(messages, "origin_number")) == sorted((order_id,) for order_id in ORDERS[:-1])
+
+
+def test_documents_are_shuffled_once_for_finished_and_failed_events_together(spark, tables, start_run):
+    for order_id in ORDERS:
+        named = "unknown" if order_id == "PO-0" else order_id
+        tables.message(order_id, response("Accepted", line_item(comment=filler(order_id)), order=named))
+    run = start_run()
+    assert run.outcomes.count() == len(ORDERS)
+    assert times_shuffled(spark, lambda: run.store(steps.flag_events)) < 1.5
+    filed = [run.warehouse.read(table).dropna(subset="document_xml") for table in ("finished_events", "failed_events")]
+    assert [rows.count() for rows in filed] == [len(ORDERS) - 1, 1]
