@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
-from orderwire.llm.bm25 import TERM_COLUMNS, corpus_statistics, count_terms, search
+from orderwire.llm.bm25 import TERM_COLUMNS, InvertedIndex, corpus_statistics, count_terms, search
 from orderwire.llm.packing import assemble_sequences, pack_documents, place_documents
 from orderwire.llm.workers import ids_and_texts, map_batches, map_texts
 from orderwire.sources.scratch import materialize
@@ -128,3 +129,28 @@ def test_a_search_hands_on_only_the_best_hits_however_many_shards_there_are(spar
     monkeypatch.setattr("orderwire.llm.bm25.map_batches", recorded)
     assert search(seeds, docs, statistics, k=3, n_shards=8).count() == 30
     assert max(step.count() for step in steps) == 30
+
+
+def test_a_worker_measures_about_a_megabyte_of_text_at_a_time(spark, byte_tokenizer, settings, monkeypatch):
+    def count_few(texts, coded_terms):
+        assert pc.sum(pc.binary_length(texts)).as_py() < 1.2 * 2**20
+        return count_terms(texts, coded_terms)
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("orderwire.llm.packing.count_terms", count_few)
+    text = "one two three " * 4000
+    pieces = pack_documents(documents(spark, enumerate([text] * 50)).coalesce(1), byte_tokenizer)
+    assert pieces.selectExpr("sum(length)").first()[0] == 50 * (len(library_ids(byte_tokenizer, [text])[0]) + 1)
+
+
+@pytest.mark.parametrize("posting_cost", [0, 5, 10**6])
+def test_scores_are_the_same_whichever_terms_the_matrix_product_covers(monkeypatch, posting_cost):
+    monkeypatch.setattr("orderwire.llm.bm25._POSTING_COST", posting_cost)
+    dice = np.random.default_rng(0)
+    steps = dice.integers(1, 9000, (50, 200)) * (dice.random((50, 200)) < dice.random((50, 1)) ** 3)
+    terms, holders = steps.nonzero()
+    postings = {"lengths": np.bincount(terms, minlength=50), "holders": holders, "steps": steps[terms, holders]}
+    index = InvertedIndex({"terms": np.arange(50), "doc": np.arange(200), **postings})
+    asked, space = dice.random((30, 50)) < 0.3, np.full((30, 200), np.nan, np.float32)
+    index.scores([np.append(np.flatnonzero(marks), -1) for marks in asked], space)
+    assert np.array_equal(space * 1024, asked @ steps)
