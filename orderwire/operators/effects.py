@@ -242,7 +242,7 @@ def mark_processed(copies: DataFrame, attempts: DataFrame, messages: DataFrame)
 
     ``attempts`` has a row like an outcome for each pending event. The copies of one that is not ``processed`` are
     marked ``waits``, and get what a retry needs: ``last_outcome``, what the event ``lacks`` and its parsed ``message``.
-    The XML joins last and moves once. Rows without a message are spread by their event id.
+    The XML joins last and moves once. Rows without a message skip that join.
     """
     key = f"to_json(array({', '.join(MESSAGE_KEY)}))"
     attempts = with_lacks(attempts).selectExpr(
@@ -251,16 +251,18 @@ def mark_processed(copies: DataFrame, attempts: DataFrame, messages: DataFrame)
     fetched = messages.selectExpr(
         f"{key} AS announced", "document_xml AS xml", "struct(* EXCEPT (document_xml)) AS parsed"
     )
+    tried = copies.drop("last_outcome", "lacks").join(attempts, "event_id", "left")
+    # Keys are JSON arrays. Naming both sides keeps the condition above the join, so the branches share its shuffles.
+    has_message = "coalesce(announced, concat('event ', event_id), '') LIKE '[%'"
     return (
-        copies.drop("last_outcome", "lacks")
-        .join(attempts, "event_id", "left")
-        .selectExpr("* EXCEPT (announced)", "coalesce(announced, concat('event ', event_id)) AS announced")
+        tried.where(has_message)
         .join(fetched, "announced", "left")
+        .unionByName(tried.where(f"NOT ({has_message})"), allowMissingColumns=True)
         .selectExpr(
             "* EXCEPT (is_processed, document_xml, message, processed, announced, xml, parsed)",
             "IF(processed, true, is_processed) AS is_processed",
             "coalesce(document_xml, xml) AS document_xml",
-            "coalesce(parsed, message) AS message",
+            "IF(processed IS FALSE, coalesce(parsed, message), NULL) AS message",
             "processed IS FALSE AS waits",
         )
     )

@@ -75,7 +75,7 @@ class Run:
     @cached_property
     def documents(self) -> DataFrame:
         """The events' documents, parsed and with their decoded XML."""
-        return self._stage("documents", lambda: self.read_messages(keep_xml=True), DENSE_CODEC)
+        return self._stage("documents", lambda: self.read_messages(keep_xml=True))
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -202,13 +202,13 @@ class Run:
                 raise RuntimeError(f"Run {self.id} has stored '{stored}', which rules out '{step.name}'")
         return [step for step in steps if step.effect not in self._stored_steps]
 
-    def _stage(self, name: str, work_out: Callable[[], DataFrame], codec: str | None = None) -> DataFrame:
+    def _stage(self, name: str, work_out: Callable[[], DataFrame]) -> DataFrame:
         reader = self.warehouse.spark.read
         if name not in self._kept_stages:
             rows = work_out()
             if self._keep_stages_in is None:
-                return materialize(rows, codec=codec)
-            rows.write.parquet(self.warehouse.path(f"{self._keep_stages_in}/{name}"), compression=codec)
+                return materialize(rows, codec=DENSE_CODEC)
+            rows.write.parquet(self.warehouse.path(f"{self._keep_stages_in}/{name}"), compression=DENSE_CODEC)
             self._kept_stages[name] = f"{self._keep_stages_in}/{name}"
             reader = reader.schema(rows.schema)
         return reader.parquet(self.warehouse.path(self._kept_stages[name]))

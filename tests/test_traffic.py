@@ -96,3 +96,15 @@ def test_documents_are_shuffled_once_for_finished_and_failed_events_together(spa
     assert times_shuffled(spark, lambda: run.store(steps.flag_events)) < 1.5
     filed = [run.warehouse.read(table).dropna(subset="document_xml") for table in ("finished_events", "failed_events")]
     assert [rows.count() for rows in filed] == [len(ORDERS) - 1, 1]
+
+
+def test_events_without_a_document_are_shuffled_once_to_be_filed(spark, tables, start_run):
+    for order_id in ORDERS:
+        tables.message(order_id, response("Accepted", line_item(), order=order_id))
+    for row in tables.rows["inbox"][1:]:
+        row.update(event_type="MessageDelivered", party_id=filler(row["event_id"]))
+    run = start_run()
+    assert sorted(rows_of(run.outcomes, "outcome")) == [("ACCEPTED",)] + [("ACK_ONLY",)] * (len(ORDERS) - 1)
+    assert times_shuffled(spark, lambda: run.store(steps.flag_events)) < 1.5
+    filed = rows_of(run.warehouse.read("finished_events"), "is_processed", "document_xml IS NULL")
+    assert sorted(filed) == [(True, False)] + [(True, True)] * (len(ORDERS) - 1)
