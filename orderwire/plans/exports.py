@@ -8,7 +8,7 @@ from orderwire.plans import steps
 from orderwire.plans.ingest import ingest
 from orderwire.plans.processing import process
 from orderwire.plans.run import Run
-from orderwire.sources.scratch import materialize, scratch_scope
+from orderwire.sources.scratch import DENSE_CODEC, materialize, scratch_scope
 from orderwire.sources.warehouse import Transaction, Warehouse
 from orderwire.vocabulary import MESSAGE_FORMAT
 
@@ -54,7 +54,8 @@ def _export_orders(
             warehouse.read("measure_units"),
             warehouse.settings.gtin_type_id,
             part_lines,
-        )
+        ),
+        codec=DENSE_CODEC,
     )
     transaction.replace("held_orders", due.where("replaced_by IS NOT NULL"))
     transaction.append("outgoing_orders", messages)

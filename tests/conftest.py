@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderwire.session import build_session
+from orderwire.sources import scratch
 from tests.made_up import Tables
 from tests.unruly import unruly_tables
 
@@ -65,3 +66,16 @@ def as_if_large(monkeypatch):
     """Take the paths that are meant for large tables."""
     for check in "is_large", "fills_cluster":
         monkeypatch.setattr(f"orderwire.operators.scans.{check}", lambda rows: True)
+
+
+@pytest.fixture
+def scratch_codecs(monkeypatch):
+    """A function that gives the codecs of the intermediate results with some columns that the test has written."""
+    written, write = [], scratch._write
+
+    def recorded(rows, spark, codec=None):
+        written.append((set(rows.columns), codec))
+        return write(rows, spark, codec)
+
+    monkeypatch.setattr(scratch, "_write", recorded)
+    return lambda *columns: {codec for names, codec in written if names.issuperset(columns)}
