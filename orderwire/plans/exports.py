@@ -76,7 +76,7 @@ def _export_replies(
 
     receipts = addressed(due("receipts").join(due("receipt_queue"), "receipt_id", "left_semi"))
     receipts = _with_parties(warehouse, receipts, "from_box_id", sender_gln)
-    messages = materialize(outbound.receipt_messages(receipts, due("receipt_lines"), part_lines))
+    messages = materialize(outbound.receipt_messages(receipts, due("receipt_lines"), part_lines), codec=DENSE_CODEC)
     transaction.append("outgoing_replies", messages)
     transaction.append("outgoing_replies", outbound.report_messages(addressed(due("acknowledgements"))))
     transaction.append("registry", outbound.register_receipts(messages))
