@@ -14,7 +14,7 @@ from orderwire.plans import steps
 from orderwire.plans.indexes import new_payloads
 from orderwire.plans.queue import EVENT_KEY, WorkQueue
 from orderwire.plans.run import Run
-from orderwire.sources.scratch import materialize
+from orderwire.sources.scratch import DENSE_CODEC, materialize
 from orderwire.sources.warehouse import Transaction
 from orderwire.streaming.runner import Stream
 
@@ -78,7 +78,7 @@ class MicroBatchRun(Run):
     def outcomes(self) -> DataFrame:
         before = self.queue.failed.selectExpr("event_id", "last_outcome AS outcome").distinct()
         changed = lookup(self._attempts, before, before.columns, "left_anti")
-        return materialize(changed) if self.start.is_stored("failed_events") else self._attempts
+        return materialize(changed, codec=DENSE_CODEC) if self.start.is_stored("failed_events") else self._attempts
 
     def order_index(self, registry: DataFrame, keys: DataFrame) -> DataFrame:
         if not self._hold_changed:
@@ -90,7 +90,7 @@ class MicroBatchRun(Run):
 
     @cached_property
     def _attempts(self) -> DataFrame:
-        return materialize(self.decide())
+        return materialize(self.decide(), codec=DENSE_CODEC)
 
     def _cures_since(self, last: dict) -> DataFrame:
         now, then = self.start, self.start.at(last["commit"])

@@ -98,3 +98,11 @@ def test_a_loading_stream_and_batch_loads_take_turns_and_repeat_no_event(spark,
     assert rows_of(warehouse.read("boxes"), "last_event_id") == [("new 5",)]
     assert warehouse.read("page_quarantine").count() == 1
     assert warehouse.marks["seeded_at"] == {"stream_ingest_events": 4}
+
+
+def test_a_batch_sets_its_outcomes_aside_densely(spark, tables, tmp_path, scratch_codecs):
+    tables.order("PO-1")
+    tables.message("answer", response("Accepted", order="PO-1"))
+    orders = streaming.stream_process_events(spark, tables.write(tmp_path / "in"), tmp_path / "out")
+    assert rows_of(orders, "order_id", "applied_events") == [("PO-1", 1)]
+    assert scratch_codecs("outcome", "processed", "seq") == {"zstd"}
